@@ -1,0 +1,75 @@
+"""An equi-join for keys that are hot on both sides.
+
+Adaptive execution balances a join by the size of its input. When a key has many rows on both
+sides, the work is their product, and a partition of modest size can hold most of it.
+"""
+
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shelfmatch.sources.scratch import materialize_measured
+
+# Rows of one key that a tile takes from each side.
+TILE_SIDE = 2048
+
+# Shuffled rows that one task should sort.
+INPUT_ROWS_PER_TASK = 2_000_000
+
+MAX_TASKS = 200_000
+
+
+def task_count(spark: SparkSession, loads: float) -> int:
+    """How many tasks to use for work that would fill ``loads`` of them: at least one per core."""
+    return max(spark.sparkContext.defaultParallelism, min(math.ceil(loads), MAX_TASKS))
+
+
+def _place(rows: DataFrame, spread_by: str, own: str, other: str) -> DataFrame:
+    """Send each row to one band along its own side of the grid, and to every tile of that band."""
+    return (
+        rows.withColumn(f"{own}_band", F.pmod(F.xxhash64(spread_by), F.col(f"{own}_bands")).cast("int"))
+        .withColumn(f"{other}_band", F.explode(F.sequence(F.lit(0), F.col(f"{other}_bands") - 1)))
+        .drop("left_bands", "right_bands")
+    )
+
+
+def tiled_join(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    *,
+    left_id: str,
+    right_id: str,
+    right_sizes: DataFrame,
+    pairs_per_task: int,
+    tile_side: int = TILE_SIDE,
+) -> DataFrame:
+    """Inner-join on ``keys``, with the rows of each key cut into tiles of bounded size.
+
+    ``right_sizes`` has the keys and ``size``, their number of rows in ``right``. ``left_id`` and
+    ``right_id`` name columns that tell the rows of a key apart. Salts are hashes of those, so a
+    retried task sends every row to the same place. A filter applied to the result is evaluated
+    inside the join, and pairs that fail it are never built.
+    """
+
+    def bands(size: str) -> Column:
+        return F.ceil(F.col(size) / tile_side).cast("int")
+
+    sizes = left.groupBy(*keys).agg(F.count("*").alias("left_size")).join(right_sizes, list(keys))
+    grid, totals = materialize_measured(
+        sizes.select(*keys, "left_size", "size").withColumns(
+            {"left_bands": bands("left_size"), "right_bands": bands("size")}
+        ),
+        "tiles",
+        pairs=F.sum(F.col("left_size").cast("double") * F.col("size")),
+        rows=F.sum(F.col("left_size").cast("double") * F.col("right_bands") + F.col("size") * F.col("left_bands")),
+    )
+    grid = grid.drop("left_size", "size")
+    loads = (totals["pairs"] or 0) / pairs_per_task + (totals["rows"] or 0) / INPUT_ROWS_PER_TASK
+    tasks = task_count(left.sparkSession, loads)
+    tile = [*keys, "left_band", "right_band"]
+    left_tiles = _place(left.join(grid, list(keys)), left_id, "left", "right").repartition(tasks, *tile)
+    right_tiles = _place(right.join(grid, list(keys)), right_id, "right", "left").repartition(tasks, *tile)
+    return left_tiles.hint("merge").join(right_tiles, tile).drop("left_band", "right_band")
