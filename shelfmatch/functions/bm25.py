@@ -14,10 +14,14 @@ from shelfmatch.functions.tokens import stored_length
 
 # A term's score is rounded before it is weighted, and weights count in tenths. That way
 # 0.7x + 0.3x, 2 * 0.5x and 1.0x are the same number of points.
-TERM_SCALE = 1e10
+TERM_SCALE = 1e11
 WEIGHT_SCALE = 10.0
 POINTS_PER_SCORE = TERM_SCALE * WEIGHT_SCALE
 
+# Totals are rounded to a multiple of this, a score of 1e-9, so that different terms whose
+# logarithms add up to the same value tie as well.
+TOTAL_STEP = 1000
+
 
 @dataclass(frozen=True)
 class Bm25:
@@ -47,5 +51,11 @@ def to_points(term_score: Column, boost: Column) -> Column:
     return F.rint(F.rint(term_score * TERM_SCALE) * (boost * WEIGHT_SCALE)).cast("long")
 
 
+def total_points(term_score: Column, boost: Column) -> Column:
+    """The aggregate that ranks a pair: the sum of its terms' points, to the nearest ``TOTAL_STEP``."""
+    shifted = F.sum(to_points(term_score, boost)) + TOTAL_STEP // 2
+    return shifted - shifted % TOTAL_STEP
+
+
 def to_score(points: Column) -> Column:
     return points / POINTS_PER_SCORE

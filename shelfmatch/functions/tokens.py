@@ -1,7 +1,5 @@
 """Search tokens and the counts that scoring needs."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -44,18 +42,17 @@ def stored_length(token_count: Column) -> Column:
     return F.when(token_count <= EXACT_LENGTH_LIMIT, token_count).otherwise(token_count - rest % step)
 
 
-def count_terms(tokens_by_field: Mapping[str, Column]) -> Column:
+def count_terms(field_names: Column, token_lists: Column) -> Column:
     """One ``(field, term, tf, token_count)`` struct per distinct token of each field of a row.
 
-    Counting happens inside the row, as run lengths of the sorted tokens, so building postings
-    takes no shuffle and stays O(n log n) on very long texts.
+    The arguments are parallel arrays. Counting happens inside the row, as run lengths of the sorted
+    tokens, so building postings takes no shuffle and stays O(n log n) on very long texts.
     """
 
-    def with_run_edges(field: Column) -> Column:
-        tokens = field["tokens"]
+    def with_run_edges(tokens: Column, field: Column) -> Column:
         positions = F.sequence(F.lit(0), F.size(tokens))
         edges = F.filter(positions, lambda at: ~F.get(tokens, at).eqNullSafe(F.get(tokens, at - 1)))
-        return field.withField("edges", edges)
+        return F.struct(F.get(field_names, field).alias("name"), tokens.alias("tokens"), edges.alias("edges"))
 
     def runs(field: Column) -> Column:
         tokens, edges = field["tokens"], field["edges"]
@@ -69,8 +66,5 @@ def count_terms(tokens_by_field: Mapping[str, Column]) -> Column:
             ),
         )
 
-    fields = [
-        F.struct(F.lit(name).alias("name"), F.sort_array(tokens).alias("tokens"))
-        for name, tokens in tokens_by_field.items()
-    ]
-    return F.flatten(F.transform(F.transform(F.array(*fields), with_run_edges), runs))
+    in_order = F.transform(token_lists, lambda tokens: F.sort_array(tokens))
+    return F.flatten(F.transform(F.transform(in_order, with_run_edges), runs))

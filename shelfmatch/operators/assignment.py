@@ -1,24 +1,32 @@
 """One-to-one assignment of offers to catalog items."""
 
-from functools import reduce
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmatch.operators.ranking import first_per_key
-from shelfmatch.sources.scratch import materialize, materialize_measured
+from shelfmatch.sources.scratch import materialize, materialize_measured, scratch_folder, write_table
 
 
 def assign_greedily(candidates: DataFrame) -> DataFrame:
-    """The pairs that result from taking candidates best first, skipping those with an end already taken."""
+    """The candidates that are taken when going through them best first, skipping those with an end already taken.
+
+    The order is by ``score`` descending, then ``query_id``, then ``id_product``. Nothing is sorted
+    globally: a candidate that is the best one left at both of its ends would be taken in that order
+    too, so each pass takes all of those at once (Preis, 1999). Passes are needed only as far as
+    one decision hangs on another, which for items that share their k candidates is k times.
+    """
     best_first = (F.desc("score"), "query_id", "id_product")
-    remaining, taken = materialize(candidates, "candidates"), []
-    while True:
-        of_item = first_per_key(remaining, ["query_id"], *best_first)
-        of_offer = first_per_key(remaining, ["id_product"], *best_first)
-        winners = materialize(of_item.join(of_offer, ["query_id", "id_product"], "left_semi"), "winners")
-        taken.append(winners)
-        free = remaining.join(winners, "query_id", "left_anti").join(winners, "id_product", "left_anti")
-        remaining, left = materialize_measured(free, "candidates", pairs=F.count("*"))
+    spark = candidates.sparkSession
+    taken = scratch_folder(spark, "assigned")
+    free = materialize(candidates, "candidates")
+    for number in count():
+        of_item = first_per_key(free, ["query_id"], *best_first)
+        of_offer = first_per_key(free, ["id_product"], *best_first)
+        winners = write_table(of_item.join(of_offer, ["query_id", "id_product"], "left_semi"), f"{taken}/{number}")
+        untouched = free.join(winners, "query_id", "left_anti").join(winners, "id_product", "left_anti")
+        free, left = materialize_measured(untouched, "candidates", pairs=F.count("*"))
         if left["pairs"] == 0:
-            return reduce(DataFrame.unionByName, taken).select(*candidates.columns)
+            break
+    return spark.read.schema(candidates.schema).parquet(taken, recursiveFileLookup=True)

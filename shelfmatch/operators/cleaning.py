@@ -22,11 +22,6 @@ def string_columns(frame: DataFrame) -> list[str]:
     return [field.name for field in frame.schema if isinstance(field.dataType, StringType)]
 
 
-def trim_cells(frame: DataFrame) -> DataFrame:
-    """Drop the padding of every string column; empty cells become null."""
-    return map_columns(frame, string_columns(frame), text.trim_cell)
-
-
 def upper_strings(frame: DataFrame) -> DataFrame:
     """Upper-case every string column and leave other types alone."""
     return map_columns(frame, string_columns(frame), F.upper)

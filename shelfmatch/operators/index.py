@@ -8,7 +8,7 @@ Postings travel inside their document. Unnesting them costs no shuffle, and repl
 replaces its postings. Both statistics are plain sums, so an update can adjust them by difference.
 """
 
-from collections.abc import Iterable
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -42,16 +42,15 @@ class IndexFields:
     def searchable(self) -> tuple[str, ...]:
         return (*self.text, *self.prices)
 
-    def terms(self, names: Iterable[str]) -> Column:
+    def terms(self, names: Collection[str]) -> Column:
         """The counted terms of the named fields of a document or a query."""
-        return count_terms({name: self._tokens(name) for name in names})
-
-    def _tokens(self, name: str) -> Column:
-        if name in self.prices:
-            return F.array_compact(F.array(price_key(F.col(name)).cast("string")))
-        if name in self.text:
-            return tokenize(name)
-        raise ValueError(f"{name!r} is not indexed; the index has {', '.join(self.searchable)}")
+        unknown = [name for name in names if name not in self.searchable]
+        if unknown:
+            raise ValueError(f"{', '.join(unknown)} is not indexed; the index has {', '.join(self.searchable)}")
+        text, prices = ([name for name in kind if name in names] for kind in (self.text, self.prices))
+        words = F.transform(F.array(*text).cast("array<string>"), tokenize)
+        amounts = F.array(*(F.array_compact(F.array(price_key(F.col(name)).cast("string"))) for name in prices))
+        return count_terms(F.lit(text + prices), F.concat(words, amounts))
 
 
 DESCRIPTION_INDEX = IndexFields("id_product", ("desc_product",))

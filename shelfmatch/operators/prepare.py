@@ -5,16 +5,16 @@ their steps and in the order of them, and the differences show in the matches: i
 query ``SOFA`` misses the offer ``Sofá``. ``symmetric_description`` removes that gap.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmatch.columns import NAME_FIELDS, PRODUCT_FIELDS, SLOTS
+from shelfmatch.columns import NAME_FIELDS, SLOTS
 from shelfmatch.functions.prices import parse_price, round_price
 from shelfmatch.functions.text import clean_text, fold_accents, remove_terms, trim_cell
-from shelfmatch.operators.cleaning import map_columns, trim_cells
+from shelfmatch.operators.cleaning import map_columns, string_columns
 from shelfmatch.operators.ranking import first_per_key
 
 Rule = Callable[[Column], Column]
@@ -48,6 +48,23 @@ def _plain_name(text: Column) -> Column:
 _DETAIL_RULES = {**dict.fromkeys(NAME_FIELDS, _plain_name), **dict.fromkeys(SLOTS, _plain_capitals)}
 
 
+def _clean_cells(rows: DataFrame, rules: Mapping[str, Rule]) -> DataFrame:
+    """Trim each named cell and apply its rule.
+
+    Cells that share a rule go through it as one array. The plan then holds each long rule once
+    and not ten times, which matters in every micro-batch and small job.
+    """
+    groups = {rule: [name for name in rules if rules[name] is rule] for rule in rules.values()}
+    arrays, cells = {}, {}
+    for number, (rule, names) in enumerate(groups.items()):
+        if len(names) == 1:
+            cells[names[0]] = rule(trim_cell(names[0]))
+        else:
+            arrays[f"_group_{number}"] = F.transform(F.transform(F.array(*names), trim_cell), rule)
+            cells |= {name: F.col(f"_group_{number}")[place] for place, name in enumerate(names)}
+    return rows.withColumns(arrays).withColumns(cells).drop(*arrays)
+
+
 @dataclass(frozen=True)
 class OfferRules:
     """How raw offers become documents: a rule for the id, and one for each stored field."""
@@ -64,7 +81,7 @@ class OfferRules:
         return rows.select(self.offer_id(F.col("id_product")).alias("id_product"), *carried, *self.fields)
 
     def clean_fields(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumns({name: rule(trim_cell(name)) for name, rule in self.fields.items()})
+        return _clean_cells(rows, self.fields)
 
     def prepare(self, rows: DataFrame, *carried: str) -> DataFrame:
         """Clean every row and keep the ``carried`` columns. No shuffle, so it also fits a stream."""
@@ -99,20 +116,20 @@ ATTRIBUTE_OFFERS = OfferRules(
 )
 
 
-def _as_queries(rows: DataFrame) -> DataFrame:
+def _as_queries(rows: DataFrame, rules: Mapping[str, Rule]) -> DataFrame:
     """Skus repeat and go missing, so a query is known by the position of its row."""
-    return trim_cells(rows).withColumnRenamed("row_id", "query_id")
+    trimmed = map_columns(rows, [name for name in string_columns(rows) if name not in rules], trim_cell)
+    return _clean_cells(trimmed, rules).withColumnRenamed("row_id", "query_id")
 
 
 def prepare_text_catalog(rows: DataFrame, description: Rule = catalog_description) -> DataFrame:
     """One query per catalog row. Extra columns are carried along."""
-    return map_columns(_as_queries(rows), ["desc_product"], description)
+    return _as_queries(rows, {"desc_product": description})
 
 
 def prepare_attribute_catalog(rows: DataFrame) -> DataFrame:
     """One query per catalog row. Unlike offers, it keeps noise words and an unrounded price."""
-    rules = {"sku": F.upper, "desc_product": _plain_name, "preco_medio": parse_price, **_DETAIL_RULES}
-    return _as_queries(rows).withColumns({name: rules[name](F.col(name)) for name in ("sku", *PRODUCT_FIELDS)})
+    return _as_queries(rows, {"sku": F.upper, "desc_product": _plain_name, "preco_medio": parse_price, **_DETAIL_RULES})
 
 
 def first_row_per_sku(catalog: DataFrame) -> DataFrame:

@@ -4,27 +4,28 @@ Words such as "de", colors and yes/no slots link nearly every query to a fixed s
 documents. This plan returns the same hits as scoring all those pairs, but scores only a few
 times k of them:
 
-1. Look up each query's rarest terms and score the most promising documents found. The k-th best of
-   them is the query's *bar*: no true hit lies below it.
-2. Look up only the terms that can still lift a document over the bar. The common terms that are
-   left, all together, cannot (Turtle and Flood, 1995).
-3. In that join, keep a document only if an upper bound of its score reaches the bar. The bound
-   comes from a small Bloom filter of the document's terms, which can only overestimate.
-4. Score what is left exactly.
-
-Step 1 may look at any part of the data without harm: a poor bar costs time, never hits.
-Terms are compared by their 64-bit hashes here, which keeps the shuffled rows narrow.
+1. Join on each query's rarest terms and score the most promising documents found. The k-th best of
+   them sets the query's *bar*: no true hit lies below it.
+2. Join on only those terms that can still lift a document over the bar. The common terms that are
+   left cannot, even all together (Turtle and Flood, 1995).
+3. Inside that join, keep a pair only if an upper bound of its score reaches the bar. The bound
+   comes from a Bloom filter of the document's terms, which can only overestimate.
+4. Score the remaining pairs exactly.
+
+Step 1 reads a sample, which is harmless: a poor bar costs time, never hits. Terms are compared by
+their 64-bit hashes and documents by their place in key order, which keeps shuffled rows narrow.
 """
 
 import operator
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfmatch.functions.bm25 import POINTS_PER_SCORE, WEIGHT_SCALE, to_points
+from shelfmatch.functions import bloom
+from shelfmatch.functions.bm25 import TOTAL_STEP, to_points
 from shelfmatch.functions.lookup import lookup
 from shelfmatch.operators.ranking import top_k
 from shelfmatch.operators.scoring import best_pairs
@@ -32,50 +33,29 @@ from shelfmatch.operators.spec import SearchSpec
 from shelfmatch.operators.tiles import tiled_join
 from shelfmatch.sources.scratch import materialize
 
-# A document's Bloom filter is this many longs, and each term sets one bit in each of them.
-SIGNATURE_WORDS = 4
-
-# Query terms that are tested against the filter. Any further ones are assumed to be present.
+# Query terms that are tested against a document's filter. Any further ones are assumed to be present.
 TESTED_TERMS = 12
 
-# Step 1 reads SEED_FACTOR * sqrt(k * reachable postings) postings per query. More would raise the
-# bar a little, at the price of sorting them; the square root balances the two costs.
-SEED_FACTOR = 2.0
+# Step 1 reads about SEED_FACTOR * sqrt(k * reachable postings) postings per query. More would raise
+# the bar a little, at the price of sorting them; the square root balances the two costs.
+SEED_FACTOR = 1.5
 
-SEED_PAIRS_PER_TASK = 10_000_000
+# Joined pairs per task: step 1 sorts them all, step 3 discards nearly all at once.
+SEED_PAIRS_PER_TASK = 5_000_000
 FILTERED_PAIRS_PER_TASK = 100_000_000
 
+_FILTER_COLUMNS = [f"filter_{word}" for word in range(bloom.WORDS)]
 
-def _bit_position(term: Column, word: int) -> Column:
-    """Shifts of a long use only the low six bits of this number."""
-    return F.shiftright(term, 6 * word)
-
-
-def _signature_hash(term: Column) -> Column:
-    return F.hash(term)
-
-
-def _signature_word(terms: Column, word: int) -> Column:
-    def with_term(bits: Column, term: Column) -> Column:
-        position = _bit_position(_signature_hash(term), word)
-        return bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), position))
 
-    return F.aggregate(terms, F.lit(0).cast("long"), with_term)
-
-
-def _may_hold(signature_hash: Column) -> Column:
-    """1 if the document's filter has all the bits of a term, else 0."""
-    bits = (
-        F.call_function("shiftright", F.col(f"signature_{word}"), _bit_position(signature_hash, word))
-        for word in range(SIGNATURE_WORDS)
-    )
-    return reduce(Column.bitwiseAND, bits).bitwiseAND(1)
+def _or_zero(number: Column | str) -> Column:
+    """Numbers that cannot be null let the bound compile to code without null checks."""
+    return F.coalesce(number, F.lit(0))
 
 
 def _vectors(documents: DataFrame, mean_lengths: Mapping[str, float], spec: SearchSpec, most_hits: int) -> DataFrame:
-    """Each document as hashed ``terms`` and their ``impacts``, with its highest impact and its filter.
+    """Each document as hashed ``terms`` and their ``impacts``, with its ``peak`` impact and its filter.
 
-    Of documents that look the same to this search, only the ``most_hits`` lowest ids can be hits.
+    Of documents that look the same to this search, only the ``most_hits`` lowest keys can be hits.
     """
 
     def impact(term: Column) -> Column:
@@ -83,58 +63,54 @@ def _vectors(documents: DataFrame, mean_lengths: Mapping[str, float], spec: Sear
 
     weighted = documents.withColumn("terms", F.filter("terms", lambda term: term["field"].isin(*spec.weights)))
     vectors = weighted.select(
-        "doc",
+        F.col("doc").alias("key"),
         "category",
         F.transform("terms", lambda term: F.xxhash64(term["field"], term["term"])).alias("terms"),
         F.transform("terms", impact).alias("impacts"),
     ).withColumn("digest", F.xxhash64("terms"))
-    distinct = top_k(vectors, ["digest", "category", "terms", "impacts"], ["doc"], most_hits, "copy")
-    return distinct.drop("digest", "copy").withColumns(
-        {
-            "peak": F.array_max("impacts"),
-            **{f"signature_{word}": _signature_word(F.col("terms"), word) for word in range(SIGNATURE_WORDS)},
-        }
-    )
+    eligible = top_k(vectors, ["digest", "category", "terms", "impacts"], ["key"], most_hits, "copy")
+    in_key_order = eligible.drop("digest", "copy").repartitionByRange("key").sortWithinPartitions("key")
+    hashes = F.transform("terms", lambda term: F.hash(term))
+    filters = {name: bloom.bloom_word(hashes, word) for word, name in enumerate(_FILTER_COLUMNS)}
+    return in_key_order.withColumns({"doc": F.monotonically_increasing_id(), "peak": F.array_max("impacts"), **filters})
 
 
 def _postings(vectors: DataFrame) -> DataFrame:
-    """Columns of the bound are declared not null, so that it compiles to straight-line code."""
-    unnested = vectors.select("*", F.posexplode("terms").alias("at", "term"))
-    return unnested.select(
+    return vectors.select("*", F.posexplode("terms").alias("at", "term")).select(
         "term",
         "category",
-        "doc",
-        F.coalesce(F.get("impacts", "at"), F.lit(0.0)).alias("impact"),
-        F.coalesce("peak", F.lit(0.0)).alias("peak"),
-        *(F.coalesce(f"signature_{word}", F.lit(0)).alias(f"signature_{word}") for word in range(SIGNATURE_WORDS)),
+        _or_zero(F.get("impacts", "at")).alias("impact"),
+        *(_or_zero(name).alias(name) for name in ("doc", "peak", *_FILTER_COLUMNS)),
+        (F.pmod(F.hash("key"), F.lit(2**30)) / 2**30).alias("draw"),
     )
 
 
-def _query_plans(lookups: DataFrame, lists: DataFrame) -> DataFrame:
-    """One row per query, with its ``steps``: its terms, those that yield most per posting first.
+def _plans(lookups: DataFrame, lists: DataFrame, min_fields: int) -> DataFrame:
+    """One row per query with its ``steps``: its terms, those that yield most per posting first.
 
     A step has ``top``, the most that its term adds to any admitted document, and ``ceiling``, the
     same for this and all later steps together. ``share`` is the part of its postings that seeds the bar.
     """
+    query = ["query_id", "scope", "hits_wanted"]
     terms = (
         lookups.withColumn("term", F.xxhash64("field", "term"))
         .join(lists, ["term", "category"])
         .repartition("query_id")
-        .groupBy("query_id", "scope", "hits_wanted", "term", "boost", "idf", "field_bit")
+        .groupBy(*query, "term", "boost", "idf", "field_bit")
         .agg(F.sum("size").alias("size"), F.max("top_impact").alias("top_impact"))
         .withColumn("top", to_points(F.col("idf") * F.col("top_impact"), F.col("boost")))
     )
     in_order = Window.partitionBy("query_id").orderBy(F.desc(F.col("top") / F.col("size")), "size", "term")
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
     def before(total: Column) -> Column:
-        return F.coalesce(total.over(earlier), F.lit(0))
+        return _or_zero(total.over(in_order.rowsBetween(Window.unboundedPreceding, -1)))
 
     wanted = F.col("hits_wanted").cast("double")
-    budget = F.greatest(4 * wanted + 16, SEED_FACTOR * F.sqrt(wanted * F.sum("size").over(whole)))
+    least = 3 * wanted + 16
+    budget_left = least + SEED_FACTOR * F.sqrt(wanted * F.sum("size").over(whole)) - before(F.sum("size"))
     # Short lists often hold the same few documents, so go on until one list alone can fill the ranking.
-    seeds = (before(F.sum("size")) < budget) | (before(F.max("size")) < wanted)
+    seeds = (budget_left > 0) | (before(F.max("size")) < wanted)
     step = F.struct(
         F.row_number().over(in_order).alias("position"),
         "term",
@@ -143,53 +119,58 @@ def _query_plans(lookups: DataFrame, lists: DataFrame) -> DataFrame:
         "field_bit",
         "top",
         (F.sum("top").over(whole) - before(F.sum("top"))).alias("ceiling"),
-        F.when(seeds, budget / F.col("size")).otherwise(0.0).alias("share"),
+        F.when(seeds, F.greatest(budget_left, least) / F.col("size")).otherwise(0.0).alias("share"),
     )
-    steps = terms.select("query_id", "scope", "hits_wanted", step.alias("step"))
-    return steps.groupBy("query_id", "scope", "hits_wanted").agg(F.sort_array(F.collect_list("step")).alias("steps"))
-
-
-def _later_step_columns() -> dict[str, Column]:
-    """For a probe, the numbers that bound what its query's later steps can add."""
-    zero = F.lit(0.0)
-    columns = {}
-    for slot in range(TESTED_TERMS):
-        step = F.get("steps", F.col("position") + slot)
-        columns[f"hash_{slot}"] = _signature_hash(step["term"])
-        columns[f"top_{slot}"] = F.coalesce(step["top"].cast("double"), zero)
-        columns[f"rate_{slot}"] = F.coalesce(step["boost"] * step["idf"] * POINTS_PER_SCORE, zero)
-    untested = F.get("steps", F.col("position") + TESTED_TERMS)
-    return {**columns, "untested": F.coalesce(untested["ceiling"].cast("double"), zero)}
-
-
-def _bound() -> Column:
-    """The most points that a document can have if the probed term is the first step that it holds.
-
-    A document that also holds an earlier step is found through that one, with a higher bound.
-    """
-    later = (
-        _may_hold(F.col(f"hash_{slot}")) * F.least(F.col(f"top_{slot}"), F.col(f"rate_{slot}") * F.col("peak") + 100)
-        for slot in range(TESTED_TERMS)
+    plans = (
+        terms.select(*query, step.alias("step"))
+        .groupBy(*query)
+        .agg(F.sort_array(F.collect_list("step")).alias("steps"), F.bit_or("step.field_bit").alias("fields"))
     )
-    own = to_points(F.col("idf") * F.col("impact"), F.col("boost"))
-    return reduce(operator.add, later, F.col("untested")) + own
+    return plans.where(F.bit_count("fields") >= min_fields).drop("fields")
 
 
 @dataclass(frozen=True)
-class _Tables:
+class _PrunedSearch:
+    """``lists`` has the ``size`` and ``top_impact`` of each term's postings in each category."""
+
     vectors: DataFrame
     lists: DataFrame
     plans: DataFrame
     admitted: DataFrame
+    spec: SearchSpec
+    most_hits: int
+
+    @cached_property
+    def later_steps(self) -> dict[str, Column]:
+        """The steps that follow a probed one, as flat columns."""
+        columns = {"untested": _or_zero(F.get("steps", F.col("position") + TESTED_TERMS)["ceiling"])}
+        for slot in range(TESTED_TERMS):
+            step = F.get("steps", F.col("position") + slot)
+            columns[f"hash_{slot}"] = F.hash(step["term"])
+            columns |= {f"{name}_{slot}": _or_zero(step[name]) for name in ("top", "idf", "boost")}
+        return columns
+
+    @cached_property
+    def bound(self) -> Column:
+        """The most points that a pair can have if the probed term is the first step that the document holds.
+
+        A document that also holds an earlier step is found through that one, with a higher bound.
+        """
+        words = [F.col(name) for name in _FILTER_COLUMNS]
+
+        def gain(slot: int) -> Column:
+            at_peak = to_points(F.col(f"idf_{slot}") * F.col("peak"), F.col(f"boost_{slot}"))
+            return F.when(bloom.may_hold(words, F.col(f"hash_{slot}")), F.least(f"top_{slot}", at_peak)).otherwise(0)
+
+        own = to_points(F.col("idf") * F.col("impact"), F.col("boost"))
+        return reduce(operator.add, map(gain, range(TESTED_TERMS)), own + F.col("untested"))
 
     def probe(self, plans: DataFrame, wanted: Column, pairs_per_task: int) -> DataFrame:
         """Join the ``wanted`` steps of ``plans`` to the postings of their terms."""
         steps = plans.select("*", F.inline("steps")).where(wanted)
-        probes = steps.withColumns(_later_step_columns()).drop("steps").join(self.admitted, "scope")
-        postings = _postings(self.vectors).withColumn("draw", F.pmod(F.hash("doc"), F.lit(2**30)) / 2**30)
         return tiled_join(
-            probes,
-            postings,
+            steps.withColumns(self.later_steps).drop("steps").join(self.admitted, "scope"),
+            _postings(self.vectors),
             ["term", "category"],
             left_id="query_id",
             right_id="doc",
@@ -197,13 +178,33 @@ class _Tables:
             pairs_per_task=pairs_per_task,
         )
 
-    def verify(self, pairs: DataFrame, min_fields: int, most_hits: int) -> DataFrame:
+    def verify(self, pairs: DataFrame) -> DataFrame:
         """Score distinct ``(query_id, doc)`` pairs exactly and rank them."""
-        impacts = self.vectors.select("doc", F.map_from_arrays("terms", "impacts").alias("impacts"))
-        both = pairs.join(impacts, "doc").join(self.plans, "query_id")
-        terms = both.select("query_id", "doc", "hits_wanted", "impacts", F.inline("steps"))
-        impact = F.try_element_at("impacts", "term")
-        return best_pairs(terms.where(impact.isNotNull()), F.col("idf") * impact, "doc", min_fields, most_hits)
+        impacts = self.vectors.select("doc", F.col("terms").alias("held"), "impacts")
+        terms = pairs.join(impacts, "doc").join(self.plans, "query_id").select("*", F.inline("steps"))
+        shared = terms.where(F.array_contains("held", F.col("term")))
+        impact = F.get("impacts", F.array_position("held", F.col("term")).cast("int") - 1)
+        return best_pairs(shared, F.col("idf") * impact, "doc", self.spec.min_fields, self.most_hits)
+
+    def seed_hits(self) -> DataFrame:
+        sampled = self.probe(self.plans, F.col("share") > 0, SEED_PAIRS_PER_TASK).where(F.col("draw") < F.col("share"))
+        bounded = sampled.select("query_id", "position", "doc", self.bound.alias("bound"))
+        promising, count = [F.desc("bound"), "doc"], self.most_hits * 3 // 2 + 4
+        per_step = top_k(bounded, ["query_id", "position"], promising, count, "place")
+        found = per_step.repartition("query_id").groupBy("query_id", "doc").agg(F.max("bound").alias("bound"))
+        return self.verify(top_k(found, ["query_id"], promising, count, "place").select("query_id", "doc"))
+
+    def challengers(self, seed_hits: DataFrame) -> DataFrame:
+        """The pairs that may beat a query's last seed hit. A query with too few seed hits has no bar."""
+        last = seed_hits.where(F.col("hit_rank") == F.col("hits_wanted"))
+        lowest_tie = F.col("points") - TOTAL_STEP // 2
+        bars = last.select("query_id", lowest_tie.alias("bar"), F.col("doc").alias("bar_doc"))
+        plans = self.plans.join(bars, "query_id", "left").fillna({"bar": -TOTAL_STEP, "bar_doc": 0})
+        needed = F.col("bar") if self.spec.slack == 1 else F.col("bar") * self.spec.slack
+        reached = self.probe(plans, F.col("ceiling") >= needed, FILTERED_PAIRS_PER_TASK)
+        # A tie is enough only for a document whose key comes before that of the last seed hit.
+        handicap = F.when(F.col("doc") < F.col("bar_doc"), 0).otherwise(TOTAL_STEP)
+        return reached.where(self.bound >= needed + handicap).select("query_id", "doc")
 
 
 def pruned_search(
@@ -213,26 +214,10 @@ def pruned_search(
     vectors = materialize(_vectors(documents, mean_lengths, spec, most_hits), "vectors")
     by_term = _postings(vectors).groupBy("term", "category")
     lists = materialize(by_term.agg(F.count("*").alias("size"), F.max("impact").alias("top_impact")), "lists")
-    plans = materialize(_query_plans(lookups, lists), "plans")
+    plans = materialize(_plans(lookups, lists, spec.min_fields), "plans")
     admitted = materialize(lookups.select("scope", "category").distinct(), "admitted")
-    tables = _Tables(vectors, lists, plans, admitted)
-
-    sampled = tables.probe(plans, F.col("share") > 0, SEED_PAIRS_PER_TASK).where(F.col("draw") < F.col("share"))
-    bounded = sampled.select("query_id", "position", "doc", _bound().alias("bound"))
-    promising = [F.desc("bound"), "doc"]
-    seed_count = min(2 * most_hits + 4, 2**31 - 1)
-    per_step = top_k(bounded, ["query_id", "position"], promising, seed_count, "place")
-    found = per_step.repartition("query_id").groupBy("query_id", "doc").agg(F.max("bound").alias("bound"))
-    seeds = top_k(found, ["query_id"], promising, seed_count, "place").select("query_id", "doc")
-    seed_hits = materialize(tables.verify(seeds, spec.min_fields, most_hits), "seeds")
-
-    bars = seed_hits.where(F.col("hit_rank") == F.col("hits_wanted")).select(
-        "query_id", F.col("points").alias("bar"), F.col("doc").alias("bar_doc")
-    )
-    barred = plans.join(bars, "query_id", "left").withColumn("bar", F.coalesce("bar", F.lit(-1)))
-    bar = F.col("bar")
-    reached = tables.probe(barred, F.col("ceiling") >= bar * spec.slack, FILTERED_PAIRS_PER_TASK)
-    clears = (_bound() >= bar) & ((F.col("doc") <= F.col("bar_doc")) | (_bound() > bar))
-    clears = _bound() >= bar + F.coalesce((F.col("doc") > F.col("bar_doc")).cast("int"), F.lit(0))
-    candidates = reached.where(clears).select("query_id", "doc").unionByName(seed_hits.select("query_id", "doc"))
-    return tables.verify(candidates.repartition("doc").distinct(), spec.min_fields, most_hits)
+
+    search = _PrunedSearch(vectors, lists, plans, admitted, spec, most_hits)
+    seed_hits = materialize(search.seed_hits().drop("matched_fields"), "seeds")
+    hits = search.verify(search.challengers(seed_hits).union(seed_hits.select("query_id", "doc")).distinct())
+    return hits.join(vectors.select("doc", "key"), "doc").drop("doc").withColumnRenamed("key", "doc")

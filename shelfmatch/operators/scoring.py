@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmatch.functions.bm25 import Bm25, to_points, to_score
+from shelfmatch.functions.bm25 import Bm25, to_points, to_score, total_points
 from shelfmatch.functions.lookup import lookup
 from shelfmatch.operators.index import SearchIndex
 from shelfmatch.operators.ranking import top_k
@@ -64,7 +64,7 @@ def pair_points(
 ) -> DataFrame:
     """The weighted ``points`` of each distinct given pair that shares a term."""
     terms = shared_terms(pairs, queries, index, weights)
-    return terms.groupBy(*pairs.columns).agg(F.sum(to_points(term_score(scoring), F.col("boost"))).alias("points"))
+    return terms.groupBy(*pairs.columns).agg(total_points(term_score(scoring), F.col("boost")).alias("points"))
 
 
 def best_pairs(term_rows: DataFrame, score: Column, key: str, min_fields: int, most_hits: int) -> DataFrame:
@@ -73,7 +73,7 @@ def best_pairs(term_rows: DataFrame, score: Column, key: str, min_fields: int, m
     ``most_hits`` is the largest ``hits_wanted``. Equal points go to the lower key.
     """
     pairs = term_rows.groupBy("query_id", key, "hits_wanted").agg(
-        F.sum(to_points(score, F.col("boost"))).alias("points"),
+        total_points(score, F.col("boost")).alias("points"),
         F.bit_count(F.bit_or("field_bit")).alias("matched_fields"),
     )
     if min_fields > 1:

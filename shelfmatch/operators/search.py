@@ -23,6 +23,9 @@ from shelfmatch.sources.scratch import materialize_measured
 # Joined postings that a core adds up in less time than the extra stages of pruning take.
 DIRECT_POSTINGS_PER_CORE = 3_000_000
 
+# Documents with more tokens than this on average fill up their Bloom filters, and pruning stops paying.
+LONG_DOCUMENT = 100
+
 # The direct plan broadcasts the query terms, and is chosen only when they measure less than this.
 BROADCAST_BYTES = 64 * 2**20
 _LOOKUP_ROW_BYTES = 128
@@ -84,11 +87,13 @@ def search(queries: DataFrame, index: SearchIndex, spec: SearchSpec) -> DataFram
         reach=F.coalesce(F.sum("reach"), F.lit(0.0)),
         bytes=F.coalesce(F.sum(F.octet_length("term") + F.octet_length("category") + _LOOKUP_ROW_BYTES), F.lit(0)),
         most_hits=F.coalesce(F.max("hits_wanted"), F.lit(1)),
+        avgdl=F.coalesce(F.max("avgdl"), F.lit(0.0)),
     )
     documents = _documents(index, spec)
     small = work["bytes"] <= BROADCAST_BYTES
     cheap = work["reach"] <= DIRECT_POSTINGS_PER_CORE * queries.sparkSession.sparkContext.defaultParallelism
-    if spec.prune or (spec.prune is None and not (small and cheap)):
+    direct = small and (cheap or work["avgdl"] > LONG_DOCUMENT)
+    if spec.prune or (spec.prune is None and not direct):
         hits = pruned_search(lookups, documents, index.mean_lengths(), spec, work["most_hits"])
     else:
         lookups = F.broadcast(lookups) if small else lookups

@@ -158,7 +158,7 @@ def field_scores(
         weighted AS MATERIALIZED (
             SELECT field, term, id_product, offered,
                    (ln(1 + (n - df + 0.5e0) / (df + 0.5e0)) * ({k1}e0 + 1) * tf
-                    / (tf + {k1}e0 * (1 - {b}e0 + {b}e0 * {length} / avgdl)))::DECIMAL(18, 12) AS term_score
+                    / (tf + {k1}e0 * (1 - {b}e0 + {b}e0 * {length} / avgdl)))::DECIMAL(18, 11) AS term_score
             FROM (SELECT *, count(*) OVER (PARTITION BY field, term) AS df FROM held) JOIN sizes USING (field)
         ),
         wanted AS MATERIALIZED (FROM {postings("asking", "query_id, asked", text_fields)} JOIN admitted USING (asked))
@@ -183,7 +183,8 @@ def weight(weights: dict[str, float]) -> str:
 
 def pair_scores(queries: str, offers: str, weights: dict[str, float], admits: str = "true", exact: bool = False) -> str:
     return f"""(
-        SELECT query_id, id_product, sum({weight(weights)} * field_score)::DOUBLE AS score, count(*)::INT AS matched_fields
+        SELECT query_id, id_product, round(sum({weight(weights)} * field_score), 9)::DOUBLE AS score,
+               count(*)::INT AS matched_fields
         FROM {field_scores(queries, offers, list(weights), admits, exact=exact)}
         GROUP BY ALL
     )"""

@@ -4,30 +4,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmatch.columns import SLOTS
+from shelfmatch.sources import filesystem
+from shelfmatch.sources.csv_output import BYTE_ORDER_MARK
 from shelfmatch.sources.scratch import materialize_measured
 
 _LABELS = ", ".join(f"{slot}: string" for slot in SLOTS)
-LABEL_MAP_SCHEMA = f"array<struct<categoria: string, atributos: struct<{_LABELS}>>>"
+ENTRY_SCHEMA = f"categoria string, atributos struct<{_LABELS}>"
 
 
 class LabelMapError(ValueError):
-    """The label map is not one JSON array."""
+    """The label map is not one JSON array of entries."""
 
 
 def read_label_entries(spark: SparkSession, path: str) -> DataFrame:
     """The entries of the file as ``entry_no, categoria, atributos``.
 
-    The file is read at once, so a missing or malformed one fails here and not after a long match.
+    The file looks like ``[{"categoria": "SOFAS", "atributos": {"atributo_1": "LUGARES"}}]``. It is
+    read at once, so a missing or malformed one fails here and not in the middle of a report.
     """
-    entries = F.from_json("value", LABEL_MAP_SCHEMA, {"mode": "FAILFAST"})
-    text = spark.read.text(path, wholetext=True).select(F.ltrim("value", F.lit("\ufeff")).alias("value"))
+    if not filesystem.exists(spark, path):
+        raise FileNotFoundError(f"there is no label map at {path}")
+    text = F.ltrim("value", F.lit(BYTE_ORDER_MARK))
+    # As the member of an object, the array must end with the text, and any misfit sets ``_corrupt_record``.
+    wrapped = F.concat(F.lit('{"entries": '), text, F.lit("}"))
+    document = F.from_json(wrapped, f"entries array<struct<{ENTRY_SCHEMA}>>, _corrupt_record string")
     parsed, totals = materialize_measured(
-        text.select(F.when(F.json_array_length("value").isNotNull(), entries).alias("entries")),
+        spark.read.text(path, wholetext=True).select(document.alias("document")),
         "labels",
         files=F.count("*"),
-        arrays=F.count("entries"),
+        sound=F.count_if(F.col("document.entries").isNotNull() & F.col("document._corrupt_record").isNull()),
     )
-    if (totals["files"], totals["arrays"]) != (1, 1):
-        raise LabelMapError(f"{path} must be one file that holds a JSON array")
-    listed = parsed.select(F.posexplode("entries").alias("at", "entry"))
+    if (totals["files"], totals["sound"]) != (1, 1):
+        raise LabelMapError(f"{path} must be one file that holds a JSON array of categories and their labels")
+    listed = parsed.select(F.posexplode("document.entries").alias("at", "entry"))
     return listed.select((F.col("at") + 1).cast("long").alias("entry_no"), "entry.*")
