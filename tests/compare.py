@@ -1,7 +1,10 @@
 """Comparing results, with each other and with DuckDB."""
 
+import io
 import math
+import re
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -44,3 +47,14 @@ def assert_matches_sql(frame: DataFrame, statement: str, folder: str) -> None:
     columns, rows = run_sql(statement, folder)
     assert frame.columns == columns
     assert_same_rows(frame, rows)
+
+
+def physical_plan(frame: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as shown:
+        frame.explain()
+    return shown.getvalue()
+
+
+def assert_stays_in_spark(frame: DataFrame) -> None:
+    """The plan runs no Python and joins by keys only."""
+    assert not re.findall("EvalPython|InPandas|InArrow|CartesianProduct|NestedLoopJoin", physical_plan(frame))
