@@ -51,6 +51,11 @@ def to_points(term_score: Column, boost: Column) -> Column:
     return F.rint(F.rint(term_score * TERM_SCALE) * (boost * WEIGHT_SCALE)).cast("long")
 
 
+def rounding_margin(boost: Column) -> Column:
+    """More than ``to_points`` can lie above the unrounded product."""
+    return boost * WEIGHT_SCALE + 1
+
+
 def total_points(term_score: Column, boost: Column) -> Column:
     """The aggregate that ranks a pair: the sum of its terms' points, to the nearest ``TOTAL_STEP``."""
     shifted = F.sum(to_points(term_score, boost)) + TOTAL_STEP // 2

@@ -8,6 +8,9 @@ prediction can be traced to the rule that made it.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfmatch.operators.arrays import unnest
+from shelfmatch.operators.joins import broadcast_or_shuffle, table_bytes
+
 # A clue's confidence is discounted as if it had been wrong this many more times.
 SMOOTHING = 2
 
@@ -24,7 +27,7 @@ def learn_rules(examples: DataFrame, min_confidence: float = 0.0) -> DataFrame:
     For each clue and target, the rule names the most frequent answer. Null answers teach nothing.
     """
     answers = examples.select("clues", F.explode("answers").alias("target", "value")).where(F.col("value").isNotNull())
-    counts = answers.select(F.explode("clues").alias("clue"), "target", "value").groupBy("clue", "target", "value").count()
+    counts = unnest(answers, "clues", "clue").groupBy("clue", "target", "value").count()
     rules = counts.groupBy("clue", "target").agg(
         F.min_by("value", F.struct(-F.col("count"), "value")).alias("value"),
         (F.max("count") / (F.sum("count") + SMOOTHING)).alias("confidence"),
@@ -33,7 +36,8 @@ def learn_rules(examples: DataFrame, min_confidence: float = 0.0) -> DataFrame:
 
 
 def apply_rules(rows: DataFrame, rules: DataFrame, key: str) -> DataFrame:
-    """For each row and target that some rule covers: ``key, target, value, confidence``."""
-    fired = rows.select(key, F.explode("clues").alias("clue")).join(rules, "clue")
+    """For each row and target that a stored table of ``rules`` covers: ``key, target, value, confidence``."""
+    (size,) = rules.agg(table_bytes("clue", "target", "value")).first()
+    fired = unnest(rows.select(key, "clues"), "clues", "clue").join(broadcast_or_shuffle(rules, size), "clue")
     best = fired.groupBy(key, "target").agg(F.max(F.struct("confidence", "value")).alias("rule"))
     return best.select(key, "target", "rule.value", "rule.confidence")

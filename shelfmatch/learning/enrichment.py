@@ -30,7 +30,7 @@ def _fill(offers: DataFrame, known: DataFrame, fields: Sequence[str], by_categor
     answers = F.map_from_arrays(F.lit(list(fields)), F.array(*fields))
     rules = learn_rules(_with_clues(known, by_category).withColumn("answers", answers), min_confidence)
     incomplete = offers.where(F.array_size(F.array_compact(F.array(*fields))) < len(fields))
-    predictions = apply_rules(_with_clues(incomplete, by_category), rules, "id_product")
+    predictions = apply_rules(_with_clues(incomplete, by_category), materialize(rules, "rules"), "id_product")
     guesses = predictions.groupBy("id_product").agg(
         F.map_from_entries(F.collect_list(F.struct("target", "value"))).alias("guess")  # One entry per field.
     )

@@ -94,23 +94,21 @@ class SearchIndex:
         length = stored_length(F.col("token_count")).alias("stored_length")
         return postings.where(self._is_text).select("field", "term", self.fields.key, "tf", "token_count", length)
 
-    def vocabulary(self) -> DataFrame:
-        """Every term with what scoring needs to know of it: ``df``, ``idf`` and its field's ``avgdl``."""
-        return self.term_stats.join(F.broadcast(self.field_stats), "field").select(  # One row per declared field.
-            "field",
-            "term",
-            "df",
-            "total_tf",
-            F.when(self._is_text, bm25.idf(F.col("df"), F.col("n_docs"))).otherwise(1.0).alias("idf"),
-            (F.col("total_tokens") / F.col("n_docs")).alias("avgdl"),
-        )
+    def with_statistics(self, terms: DataFrame) -> DataFrame:
+        """Add ``df``, ``idf`` and ``avgdl`` to rows with a ``field`` and a ``term``. Unknown terms are dropped."""
+        known = self._with_field_stats(terms).join(self.term_stats, ["field", "term"])
+        idf = F.when(self._is_text, bm25.idf(F.col("df"), F.col("n_docs"))).otherwise(1.0)
+        avgdl = F.col("total_tokens") / F.col("n_docs")
+        return known.select(*terms.columns, "df", idf.alias("idf"), avgdl.alias("avgdl"))
 
     def mean_lengths(self) -> dict[str, float]:
         """``avgdl`` by field. The table behind it has at most one row per declared field."""
         return {row.field: row.total_tokens / row.n_docs for row in self.field_stats.collect()}
 
     def term_statistics(self) -> DataFrame:
-        return self.vocabulary().where(self._is_text).select("field", "term", "df", "total_tf", "idf")
+        """Every term of the text fields with its counts and its rarity weight."""
+        terms = self._with_field_stats(self.term_stats.where(self._is_text))
+        return terms.select(*self.term_stats.columns, bm25.idf(F.col("df"), F.col("n_docs")).alias("idf"))
 
     def field_statistics(self) -> DataFrame:
         """One row per text field, also for a field that no document fills."""
@@ -120,6 +118,9 @@ class SearchIndex:
         avgdl = F.try_divide("total_tokens", "n_docs").alias("avgdl")
         return counts.select("field", "n_docs", "total_tokens", avgdl, "distinct_terms")
 
+    def _with_field_stats(self, rows: DataFrame) -> DataFrame:
+        return rows.join(F.broadcast(self.field_stats), "field")  # At most one row per declared field.
+
     @property
     def _is_text(self) -> Column:
         return F.col("field").isin(*self.fields.text)

@@ -1,8 +1,4 @@
-"""An equi-join for keys that are hot on both sides.
-
-Adaptive execution balances a join by the size of its input. When a key has many rows on both
-sides, the work is their product, and a partition of modest size can hold most of it.
-"""
+"""Joins that Spark's own estimates would get wrong."""
 
 import math
 from collections.abc import Sequence
@@ -12,6 +8,10 @@ from pyspark.sql import functions as F
 
 from shelfmatch.sources.scratch import materialize_measured
 
+# The most that is ever broadcast on purpose, and what a row costs in a hash table besides its text.
+BROADCAST_BYTES = 64 * 2**20
+ROW_OVERHEAD_BYTES = 128
+
 # Rows of one key that a tile takes from each side.
 TILE_SIDE = 2048
 
@@ -26,6 +26,24 @@ def task_count(spark: SparkSession, loads: float) -> int:
     return max(spark.sparkContext.defaultParallelism, min(math.ceil(loads), MAX_TASKS))
 
 
+def table_bytes(*text_columns: str) -> Column:
+    """An aggregate for the memory that a table would take when broadcast."""
+    text = F.octet_length(F.concat_ws("", *text_columns))
+    return F.coalesce(F.sum(text + ROW_OVERHEAD_BYTES), F.lit(0))
+
+
+def fits_broadcast(size: int) -> bool:
+    return size <= BROADCAST_BYTES
+
+
+def broadcast_or_shuffle(frame: DataFrame, size: int) -> DataFrame:
+    """Fix how ``frame`` is joined by its measured ``table_bytes``.
+
+    Left alone, Catalyst may broadcast the other side: it takes exploded rows to be as few as their source.
+    """
+    return F.broadcast(frame) if fits_broadcast(size) else frame.hint("merge")
+
+
 def _place(rows: DataFrame, spread_by: str, own: str, other: str) -> DataFrame:
     """Send each row to one band along its own side of the grid, and to every tile of that band."""
     return (
@@ -48,6 +66,9 @@ def tiled_join(
 ) -> DataFrame:
     """Inner-join on ``keys``, with the rows of each key cut into tiles of bounded size.
 
+    Adaptive execution balances a join by the size of its input. When a key has many rows on both
+    sides, the work is their product, and a partition of modest size can hold most of it.
+
     ``right_sizes`` has the keys and ``size``, their number of rows in ``right``. ``left_id`` and
     ``right_id`` name columns that tell the rows of a key apart. Salts are hashes of those, so a
     retried task sends every row to the same place. A filter applied to the result is evaluated

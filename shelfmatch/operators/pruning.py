@@ -25,12 +25,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmatch.functions import bloom
-from shelfmatch.functions.bm25 import TOTAL_STEP, to_points
+from shelfmatch.functions.bm25 import POINTS_PER_SCORE, TOTAL_STEP, rounding_margin, to_points
 from shelfmatch.functions.lookup import lookup
+from shelfmatch.operators.joins import tiled_join
 from shelfmatch.operators.ranking import top_k
 from shelfmatch.operators.scoring import best_pairs
 from shelfmatch.operators.spec import SearchSpec
-from shelfmatch.operators.tiles import tiled_join
 from shelfmatch.sources.scratch import materialize
 
 # Query terms that are tested against a document's filter. Any further ones are assumed to be present.
@@ -44,6 +44,9 @@ SEED_FACTOR = 1.5
 SEED_PAIRS_PER_TASK = 5_000_000
 FILTERED_PAIRS_PER_TASK = 100_000_000
 
+# Bounds are added up as doubles, whose relative error stays below this.
+_DOUBLE_ERROR = 1e-14
+
 _FILTER_COLUMNS = [f"filter_{word}" for word in range(bloom.WORDS)]
 
 
@@ -118,13 +121,18 @@ def _plans(lookups: DataFrame, lists: DataFrame, min_fields: int) -> DataFrame:
         "idf",
         "field_bit",
         "top",
+        (F.col("boost") * F.col("idf") * POINTS_PER_SCORE).alias("rate"),
         (F.sum("top").over(whole) - before(F.sum("top"))).alias("ceiling"),
         F.when(seeds, F.greatest(budget_left, least) / F.col("size")).otherwise(0.0).alias("share"),
     )
     plans = (
         terms.select(*query, step.alias("step"))
         .groupBy(*query)
-        .agg(F.sort_array(F.collect_list("step")).alias("steps"), F.bit_or("step.field_bit").alias("fields"))
+        .agg(
+            F.sort_array(F.collect_list("step")).alias("steps"),  # No more than the words of one catalog row.
+            F.max("step.boost").alias("top_boost"),
+            F.bit_or("step.field_bit").alias("fields"),
+        )
     )
     return plans.where(F.bit_count("fields") >= min_fields).drop("fields")
 
@@ -142,12 +150,16 @@ class _PrunedSearch:
 
     @cached_property
     def later_steps(self) -> dict[str, Column]:
-        """The steps that follow a probed one, as flat columns."""
-        columns = {"untested": _or_zero(F.get("steps", F.col("position") + TESTED_TERMS)["ceiling"])}
+        """The steps that follow a probed one, as flat columns. A ``rate`` is points per unit of impact."""
+        columns = {
+            "untested": _or_zero(F.get("steps", F.col("position") + TESTED_TERMS)["ceiling"].cast("double")),
+            "margin": _or_zero(rounding_margin(F.col("top_boost"))),
+        }
         for slot in range(TESTED_TERMS):
             step = F.get("steps", F.col("position") + slot)
             columns[f"hash_{slot}"] = F.hash(step["term"])
-            columns |= {f"{name}_{slot}": _or_zero(step[name]) for name in ("top", "idf", "boost")}
+            columns[f"top_{slot}"] = _or_zero(step["top"].cast("double"))
+            columns[f"rate_{slot}"] = _or_zero(step["rate"])
         return columns
 
     @cached_property
@@ -159,7 +171,7 @@ class _PrunedSearch:
         words = [F.col(name) for name in _FILTER_COLUMNS]
 
         def gain(slot: int) -> Column:
-            at_peak = to_points(F.col(f"idf_{slot}") * F.col("peak"), F.col(f"boost_{slot}"))
+            at_peak = F.col(f"rate_{slot}") * F.col("peak") + F.col("margin")
             return F.when(bloom.may_hold(words, F.col(f"hash_{slot}")), F.least(f"top_{slot}", at_peak)).otherwise(0)
 
         own = to_points(F.col("idf") * F.col("impact"), F.col("boost"))
@@ -200,7 +212,7 @@ class _PrunedSearch:
         lowest_tie = F.col("points") - TOTAL_STEP // 2
         bars = last.select("query_id", lowest_tie.alias("bar"), F.col("doc").alias("bar_doc"))
         plans = self.plans.join(bars, "query_id", "left").fillna({"bar": -TOTAL_STEP, "bar_doc": 0})
-        needed = F.col("bar") if self.spec.slack == 1 else F.col("bar") * self.spec.slack
+        needed = F.col("bar") * (self.spec.slack - _DOUBLE_ERROR)
         reached = self.probe(plans, F.col("ceiling") >= needed, FILTERED_PAIRS_PER_TASK)
         # A tie is enough only for a document whose key comes before that of the last seed hit.
         handicap = F.when(F.col("doc") < F.col("bar_doc"), 0).otherwise(TOTAL_STEP)

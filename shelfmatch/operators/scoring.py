@@ -19,7 +19,7 @@ def query_terms(queries: DataFrame, index: SearchIndex, weights: Mapping[str, fl
     """
     terms = queries.select("query_id", *carried, F.inline(index.fields.terms(weights)))
     bits = {name: 2**position for position, name in enumerate(weights)}
-    return terms.join(index.vocabulary(), ["field", "term"]).select(
+    return index.with_statistics(terms).select(
         "query_id",
         *carried,
         "field",
@@ -44,7 +44,7 @@ def shared_terms(pairs: DataFrame, queries: DataFrame, index: SearchIndex, weigh
     The document is part of the join key, so a common term costs no more than a rare one.
     """
     key = index.fields.key
-    postings = index.entries.join(pairs, key, "left_semi").select(key, F.inline("terms"))
+    postings = index.entries.join(pairs.select(key).distinct(), key).select(key, F.inline("terms"))
     return pairs.join(query_terms(queries, index, weights), "query_id").join(postings, [key, "field", "term"])
 
 

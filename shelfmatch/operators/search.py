@@ -3,8 +3,8 @@
 Matching by description is the one-field case of matching by weighted attributes, so there is a
 single search. It has two plans that return the same rows. The direct plan joins query terms to
 postings and adds them up. Its work is the number of postings that the queries reach, which grows
-with catalog times corpus; beyond a budget, ``pruning`` takes over and scores only the documents
-that can still be hits.
+with catalog times corpus. Beyond a budget, or when the query terms are too many to broadcast,
+``pruning`` takes over and scores only the documents that can still be hits.
 """
 
 from pyspark.sql import DataFrame
@@ -14,10 +14,10 @@ from shelfmatch.functions.bm25 import to_score
 from shelfmatch.functions.text import null_to_empty
 from shelfmatch.operators.categories import admitted_categories
 from shelfmatch.operators.index import SearchIndex
+from shelfmatch.operators.joins import broadcast_or_shuffle, fits_broadcast, table_bytes, task_count
 from shelfmatch.operators.pruning import pruned_search
 from shelfmatch.operators.scoring import best_pairs, query_terms, term_score
 from shelfmatch.operators.spec import CategoryFilter, SearchSpec
-from shelfmatch.operators.tiles import task_count
 from shelfmatch.sources.scratch import materialize_measured
 
 # Joined postings that a core adds up in less time than the extra stages of pruning take.
@@ -26,10 +26,6 @@ DIRECT_POSTINGS_PER_CORE = 3_000_000
 # Documents with more tokens than this on average fill up their Bloom filters, and pruning stops paying.
 LONG_DOCUMENT = 100
 
-# The direct plan broadcasts the query terms, and is chosen only when they measure less than this.
-BROADCAST_BYTES = 64 * 2**20
-_LOOKUP_ROW_BYTES = 128
-
 
 def _lookups(queries: DataFrame, index: SearchIndex, spec: SearchSpec) -> DataFrame:
     """Each query term once per document ``category`` that its query's own category, ``scope``, admits.
@@ -85,18 +81,17 @@ def search(queries: DataFrame, index: SearchIndex, spec: SearchSpec) -> DataFram
         _lookups(queries, index, spec),
         "lookups",
         reach=F.coalesce(F.sum("reach"), F.lit(0.0)),
-        bytes=F.coalesce(F.sum(F.octet_length("term") + F.octet_length("category") + _LOOKUP_ROW_BYTES), F.lit(0)),
+        bytes=table_bytes("term", "category"),
         most_hits=F.coalesce(F.max("hits_wanted"), F.lit(1)),
         avgdl=F.coalesce(F.max("avgdl"), F.lit(0.0)),
     )
     documents = _documents(index, spec)
-    small = work["bytes"] <= BROADCAST_BYTES
     cheap = work["reach"] <= DIRECT_POSTINGS_PER_CORE * queries.sparkSession.sparkContext.defaultParallelism
-    direct = small and (cheap or work["avgdl"] > LONG_DOCUMENT)
+    direct = fits_broadcast(work["bytes"]) and (cheap or work["avgdl"] > LONG_DOCUMENT)
     if spec.prune or (spec.prune is None and not direct):
         hits = pruned_search(lookups, documents, index.mean_lengths(), spec, work["most_hits"])
     else:
-        lookups = F.broadcast(lookups) if small else lookups
+        lookups = broadcast_or_shuffle(lookups, work["bytes"])
         hits = _direct_search(lookups, documents, spec, work["most_hits"], work["reach"])
     score = to_score(F.col("points")).alias("score")
     return hits.select("query_id", F.col("doc").alias(index.fields.key), "hit_rank", score, "matched_fields")

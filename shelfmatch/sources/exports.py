@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmatch.functions.text import empty_to_null, null_to_empty, strip
+from shelfmatch.operators.arrays import unnest
 from shelfmatch.sources.layouts import LAYOUTS, Layout
 
 
@@ -97,7 +98,7 @@ def read_records(files: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
     records = _inspect(files.where(F.col("layout").isin([layout.name for layout in layouts]))).select(
         "file_id", "layout", places.alias("places"), F.size("header").alias("width"), "records"
     )
-    split = records.select("*", F.posexplode("records").alias("at", "record")).withColumn("cells", _split("record"))
+    split = unnest(records, "records", "record", position="at").withColumn("cells", _split(F.col("record")))
     picked = split.withColumn("values", F.transform("places", lambda place: _value(F.get("cells", place))))
     return picked.select(
         "file_id",

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfmatch.operators.assignment import assign_greedily
 from shelfmatch.operators.components import connected_components
 from shelfmatch.operators.sequences import previous_value, running_total
-from shelfmatch.operators.tiles import tiled_join
+from shelfmatch.operators.joins import tiled_join
 from tests import brute_force
 from tests.compare import assert_same_rows
 from tests.frames import frame

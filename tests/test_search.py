@@ -6,7 +6,6 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from shelfmatch.operators import search as search_module
 from shelfmatch.operators.index import ATTRIBUTE_INDEX, DESCRIPTION_INDEX, build_index
 from shelfmatch.operators.search import queries_with_hits, search
 from shelfmatch.operators.spec import COMPETITOR_SEARCH, SAME_PRODUCT_SEARCH, TEXT_SEARCH, CategoryFilter, SearchSpec
@@ -99,9 +98,9 @@ def test_the_direct_plan_shuffles_hits_but_no_pairs(market):
     assert "Partial" in plan and "WindowGroupLimit" in plan
 
 
-@pytest.mark.parametrize("limit", ["BROADCAST_BYTES", "DIRECT_POSTINGS_PER_CORE"])
+@pytest.mark.parametrize("limit", ["joins.BROADCAST_BYTES", "search.DIRECT_POSTINGS_PER_CORE"])
 def test_work_beyond_a_limit_takes_the_pruned_plan(market, monkeypatch, limit):
-    monkeypatch.setattr(search_module, limit, 100)
+    monkeypatch.setattr(f"shelfmatch.operators.{limit}", 100)
     assert "left_band" in physical_plan(search(*market, SPECS["text"]))
 
 
