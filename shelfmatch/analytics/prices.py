@@ -87,8 +87,8 @@ def price_changes(offers: DataFrame, updates: DataFrame) -> DataFrame:
     seen = updates.select(
         "update_id", "id_product", "captured_at", positive_price(F.col("preco_medio")).alias("new_price")
     )
-    # A repeated update sorts right after its first copy, where it changes nothing.
-    history = previous_value(seen.dropna(), ["id_product"], ["captured_at", "update_id"], "new_price", "previous")
+    seen = seen.distinct().dropna()
+    history = previous_value(seen, ["id_product"], ["captured_at", "update_id"], "new_price", "previous")
     loaded = offers.select("id_product", positive_price(F.col("preco_medio")).alias("old_price"))
     firsts = history.where(F.col("previous").isNull()).drop("previous").join(loaded, "id_product")
     steps = history.withColumnRenamed("previous", "old_price").unionByName(firsts)

@@ -12,8 +12,9 @@ from pyspark.ml.linalg import Matrices
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmatch.learning.features import FEATURES
+from shelfmatch.learning.features import FEATURES, pair_features
 from shelfmatch.learning.holdout import held_out
+from shelfmatch.operators.index import SearchIndex
 from shelfmatch.sources.revisions import current_revision, new_revision
 from shelfmatch.sources.scratch import materialize
 
@@ -103,3 +104,9 @@ def learn_probabilities(pairs: DataFrame, folder: str) -> ProbabilityResult:
     (loss,) = scored.where("held_out").agg(F.avg(-F.log(chance_of_verdict))).first()
     log.info("held-out log loss: %s", loss)
     return ProbabilityResult(model, scored, loss)
+
+
+def rate_hits(hits: DataFrame, catalog: DataFrame, index: SearchIndex, model: MatchModel) -> DataFrame:
+    """Add a model's ``probability`` to hits. Unlike their scores, it can be compared across catalog rows."""
+    features = pair_features(materialize(hits, "hits"), catalog, index)
+    return features.select(*hits.columns, model.probability().alias("probability"))

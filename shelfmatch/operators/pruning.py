@@ -212,8 +212,8 @@ class _PrunedSearch:
         lowest_tie = F.col("points") - TOTAL_STEP // 2
         bars = last.select("query_id", lowest_tie.alias("bar"), F.col("doc").alias("bar_doc"))
         plans = self.plans.join(bars, "query_id", "left").fillna({"bar": -TOTAL_STEP, "bar_doc": 0})
-        needed = F.col("bar") * (self.spec.slack - _DOUBLE_ERROR)
-        reached = self.probe(plans, F.col("ceiling") >= needed, FILTERED_PAIRS_PER_TASK)
+        needed = F.col("bar") * (1 - _DOUBLE_ERROR)
+        reached = self.probe(plans, F.col("ceiling") >= needed * self.spec.slack, FILTERED_PAIRS_PER_TASK)
         # A tie is enough only for a document whose key comes before that of the last seed hit.
         handicap = F.when(F.col("doc") < F.col("bar_doc"), 0).otherwise(TOTAL_STEP)
         return reached.where(self.bound >= needed + handicap).select("query_id", "doc")

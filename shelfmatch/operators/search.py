@@ -21,7 +21,10 @@ from shelfmatch.operators.spec import CategoryFilter, SearchSpec
 from shelfmatch.sources.scratch import materialize_measured
 
 # Joined postings that a core adds up in less time than the extra stages of pruning take.
-DIRECT_POSTINGS_PER_CORE = 3_000_000
+DIRECT_POSTINGS_PER_CORE = 6_000_000
+
+# Joined postings whose sums fit comfortably into the memory of a task.
+DIRECT_POSTINGS_PER_TASK = 2_000_000
 
 # Documents with more tokens than this on average fill up their Bloom filters, and pruning stops paying.
 LONG_DOCUMENT = 100
@@ -63,7 +66,7 @@ def _direct_search(
     Documents are partitioned by id, so a common term is spread evenly and all the terms of a pair
     meet in one task. Only each task's best hits are shuffled.
     """
-    tasks = task_count(lookups.sparkSession, reach / DIRECT_POSTINGS_PER_CORE)
+    tasks = task_count(lookups.sparkSession, reach / DIRECT_POSTINGS_PER_TASK)
     postings = documents.repartition(tasks, "doc").select("doc", "category", F.inline("terms"))
     shared = postings.join(lookups, ["field", "term", "category"])
     return best_pairs(shared, term_score(spec.scoring), "doc", spec.min_fields, most_hits)

@@ -32,7 +32,8 @@ class DeliveryResult:
 
 
 def _set_aside(files: DataFrame, records: DataFrame, folder: str) -> DataFrame:
-    bad_files = validate_files(files).where(F.col("status") != "ok").select("file_id", "layout", F.col("status").alias("reason"))
+    checked = materialize(validate_files(files).select("file_id", "layout", "status"), "statuses")
+    bad_files = checked.where(F.col("status") != "ok").withColumnRenamed("status", "reason")
     ragged = records.where("ragged").select("file_id", "record_no", "layout", F.lit("ragged").alias("reason"))
     revision = new_revision(files.sparkSession, folder)
     rejected = write_table(ragged.unionByName(bad_files, allowMissingColumns=True), revision.path)

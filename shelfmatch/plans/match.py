@@ -67,11 +67,17 @@ def match_catalog_file(
     min_fields: int | None = None,
     stamp: str | None = None,
 ) -> MatchResult:
-    """``run_match`` from a catalog CSV. The index decides the mode, and so every setting that is left out."""
+    """``run_match`` from a catalog CSV, reading the saved CSV back as a check.
+
+    The index decides the mode, and with it every setting that is left out.
+    """
     mode = mode_of(IndexStore(spark, index_path).open().fields)
     chosen = {"k": k, "weights": weights, "category_filter": category_filter, "min_fields": min_fields}
     spec = replace(mode.search, **{name: value for name, value in chosen.items() if value is not None})
-    return run_match(read_catalog(spark, catalog_path, mode), index_path, output, spec, stamp)
+    result = run_match(read_catalog(spark, catalog_path, mode), index_path, output, spec, stamp)
+    if not result.saved.csv_is_intact():
+        log.warning("%s does not read back with the same values; use the run's Parquet table", result.saved.csv_path)
+    return result
 
 
 def rematch(

@@ -1,13 +1,16 @@
 """Learning from match verdicts and from labelled offers."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfmatch.learning.categories import learn_categories
 from shelfmatch.learning.enrichment import enrich_offers
 from shelfmatch.learning.evaluation import evaluate_searches, tune_bm25
 from shelfmatch.learning.features import pair_features, settled_verdicts
-from shelfmatch.learning.match_model import learn_probabilities, learn_profile
+from shelfmatch.learning.match_model import learn_probabilities, learn_profile, rate_hits
 from shelfmatch.operators.index import DESCRIPTION_INDEX, build_index
+from shelfmatch.operators.matching import RANKING_COLUMNS, with_skus
 from shelfmatch.operators.spec import COMPETITOR_SEARCH, SAME_PRODUCT_SEARCH
 from shelfmatch.queries.inputs import Inputs
 from shelfmatch.sources.scratch import scratch_folder
@@ -42,12 +45,28 @@ def learn_field_weights(spark: SparkSession, folder: str) -> DataFrame:
     return learn_profile(_reviewed_pairs(Inputs(spark, folder)), scratch_folder(spark, "profile")).as_frame(spark)
 
 
+def match_with_learned_weights(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 best offers of every catalog row under a weight profile fitted to the verdicts."""
+    inputs = Inputs(spark, folder)
+    profile = learn_profile(_reviewed_pairs(inputs), scratch_folder(spark, "profile"))
+    return inputs.attribute_matches(replace(SAME_PRODUCT_SEARCH, weights=profile.weights)).select(*RANKING_COLUMNS)
+
+
 def predict_match_probability(spark: SparkSession, folder: str) -> DataFrame:
     """The modelled chance that each pair with a verdict is the same product, marking the held-out pairs."""
     result = learn_probabilities(_reviewed_pairs(Inputs(spark, folder)), scratch_folder(spark, "model"))
     return result.pairs.select("sku", "id_product", "is_match", "held_out", "probability")
 
 
+def score_unreviewed_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The same-product hits that have no verdict yet, each with its modelled chance of being accepted."""
+    inputs = Inputs(spark, folder)
+    model = learn_probabilities(_reviewed_pairs(inputs), scratch_folder(spark, "model")).model
+    hits = with_skus(inputs.attribute_hits(SAME_PRODUCT_SEARCH), inputs.attribute_catalog)
+    open_hits = hits.join(inputs.verdicts, ["sku", "id_product"], "left_anti").select(*hits.columns)
+    return rate_hits(open_hits, inputs.attribute_catalog, inputs.attribute_index, model)
+
+
 def predict_missing_category(spark: SparkSession, folder: str) -> DataFrame:
     """A predicted category for every stored offer, marking the labelled offers that were held out."""
     return learn_categories(Inputs(spark, folder).attribute_offers, scratch_folder(spark, "model")).offers

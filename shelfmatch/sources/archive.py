@@ -10,7 +10,8 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfmatch.sources.csv_output import read_csv, write_csv
@@ -29,6 +30,11 @@ def run_stamp(stamp: str | None = None) -> str:
     return stamp
 
 
+def _checksum(rows: DataFrame) -> Column:
+    """An aggregate of all values that does not depend on the order of rows."""
+    return F.sum(F.xxhash64(*rows.columns).cast("decimal(20, 0)")).cast("string").alias("checksum")
+
+
 @dataclass(frozen=True)
 class SavedRun:
     revision: Revision
@@ -43,6 +49,11 @@ class SavedRun:
     def read_csv(self) -> DataFrame:
         return read_csv(self.revision.spark, self.csv_path, self.csv_schema())
 
+    def csv_is_intact(self) -> bool:
+        """Whether the CSV reads back with exactly the values that were written."""
+        rows = self.read_csv()
+        return rows.agg(_checksum(rows)).first().checksum == self.revision.record()["checksum"]
+
     def read_ranked(self) -> DataFrame:
         return self.revision.spark.read.parquet(f"{self.revision.path}/ranked")
 
@@ -59,9 +70,9 @@ class MatchArchive:
         revision = new_revision(self.spark, self._run_folder(run_stamp(stamp), k))
         ranked = write_table(matches, f"{revision.path}/ranked")
         shown = ranked.select(*(csv_columns or ranked.columns))
-        run = SavedRun(revision)
-        write_csv(shown, run.csv_path)
-        revision.commit(csv_schema=shown.schema.jsonValue())
+        run, written = SavedRun(revision), Observation()
+        write_csv(shown.observe(written, _checksum(shown)), run.csv_path)
+        revision.commit(csv_schema=shown.schema.jsonValue(), **written.get)
         return run
 
     def run(self, stamp: str, k: int) -> SavedRun:

@@ -9,6 +9,7 @@ OUTPUT_DIALECT = {
     "header": True,
     "quote": '"',
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',  # The default is NUL, which would then vanish from quoted values.
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }

@@ -4,6 +4,7 @@ from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from dataclasses import replace
 from importlib import import_module
+from statistics import mean
 
 import pytest
 
@@ -11,7 +12,15 @@ from shelfmatch.analytics.prices import QUANTILES
 from shelfmatch.cli import ready_made_queries
 from shelfmatch.operators.search import search
 from shelfmatch.operators.spec import APPROXIMATE_SLACK, TEXT_SEARCH
-from shelfmatch.queries import attribute_matching, attribute_matching_sql, learning, market, shared_sql, text_matching
+from shelfmatch.queries import (
+    attribute_matching,
+    attribute_matching_sql,
+    learning,
+    learning_sql,
+    market,
+    shared_sql,
+    text_matching,
+)
 from shelfmatch.queries.inputs import Inputs
 from tests import brute_force
 from tests.compare import assert_matches_sql, assert_same_rows, assert_stays_in_spark, run_sql
@@ -98,6 +107,24 @@ def test_price_quantiles_are_within_one_percent_of_their_rank(spark, data_dir):
             assert below < up_to and below / len(prices) <= quantile + 0.01 and up_to / len(prices) >= quantile - 0.01
 
 
+def test_learned_weights_find_most_accepted_offers(spark, tables):
+    _, accepted = run_sql(f"SELECT sku, id_product FROM ({learning_sql.SCORE_REVIEWED_PAIRS}) WHERE is_match", tables)
+    found = learning.match_with_learned_weights(spark, tables).select("sku", "id_product").collect()
+    assert len(set(accepted) & set(map(tuple, found))) > 0.7 * len(accepted)
+
+
+def test_exactly_the_hits_without_a_verdict_get_a_probability(spark, tables):
+    _, expected = run_sql(
+        f"""WITH found AS ({attribute_matching_sql.MATCH_SAME_PRODUCT}), decided AS ({learning_sql.SCORE_REVIEWED_PAIRS})
+        SELECT * EXCLUDE (normalized_score) FROM found ANTI JOIN decided USING (sku, id_product)""",
+        tables,
+    )
+    rated = learning.score_unreviewed_matches(spark, tables).collect()
+    assert_same_rows([row[:-1] for row in rated], expected)
+    first, last = (mean(row.probability for row in rated if row.hit_rank == rank) for rank in (1, 20))
+    assert 0 < last < first < 1
+
+
 @pytest.mark.parametrize(
     ("query", "key"),
     [

@@ -141,7 +141,7 @@ def test_a_missing_label_map_fails(spark, tmp_path):
 
 @pytest.mark.parametrize("separator", [",", ";"])
 def test_csv_output_reads_back_unchanged(spark, tmp_path, separator):
-    texts = ["007", " a ", '"', 'a\\"b', "a\\", "a,b;c", "a\nb", "a\r\nb", "#é", None]
+    texts = ["007", " a ", '"', 'a\\"b', "a\\", "a,b;c", "a\nb", "a\r\nb", "#é", "a,\0", None]
     table = frame(spark, "text string, score double", [(text, number / 3) for number, text in enumerate(texts)])
     write_csv(table, str(tmp_path / "out"), separator=separator)
     assert_same_rows(read_csv(spark, str(tmp_path / "out"), table.schema, separator=separator), table, tolerance=0)
@@ -162,6 +162,13 @@ def test_saving_a_run_again_replaces_that_run_only(spark, tmp_path):
         archive.run("../elsewhere", 5)
 
 
+def test_a_changed_csv_is_noticed(spark, tmp_path):
+    run = MatchArchive(spark, str(tmp_path)).save(frame(spark, "sku string, score double", [("007", 0.1)]), k=1)
+    assert run.csv_is_intact()
+    write(Path(run.csv_path) / "stray.csv", "sku,score\r\n007,0.1\r\n")
+    assert not run.csv_is_intact()
+
+
 def test_a_batch_counts_once_and_only_when_complete(spark, tmp_path):
     table = BatchedTable(spark, str(tmp_path))
     table.append(0, spark.range(2))
