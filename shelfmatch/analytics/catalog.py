@@ -28,7 +28,9 @@ def list_clauses(
     def clause(name: str) -> Column:
         text, price = (F.lit(None), F.col(name)) if name in fields.prices else (F.col(name), F.lit(None))
         return F.struct(
-            F.lit(name).alias("field"), text.cast("string").alias("text_value"), price.cast("double").alias("price_value")
+            F.lit(name).alias("field"),
+            text.cast("string").alias("text_value"),
+            price.cast("double").alias("price_value"),
         )
 
     names = dict.fromkeys(name for weights in profiles.values() for name in weights)

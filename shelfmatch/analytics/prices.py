@@ -21,7 +21,9 @@ def count_equal_prices(catalog: DataFrame, offers: DataFrame) -> DataFrame:
     """
     price = price_key(F.col("preco_medio")).alias("price")
     counts = offers.groupBy(price, null_to_empty("categoria").alias("offer_categoria")).count()
-    items = catalog.select("query_id", "sku", "preco_medio", price, null_to_empty("categoria").alias("catalog_categoria"))
+    items = catalog.select(
+        "query_id", "sku", "preco_medio", price, null_to_empty("categoria").alias("catalog_categoria")
+    )
     items = items.where(F.col("price").isNotNull())
     asked = ["price", "catalog_categoria"]
     anywhere = counts.groupBy("price").agg(F.sum("count").alias("equal_offers"))
@@ -65,7 +67,9 @@ def price_bands(offers: DataFrame) -> DataFrame:
     """Per category, the count and range of positive prices and their approximate quantiles."""
     price = F.col("price")
     bands = (
-        offers.select(null_to_empty("categoria").alias("categoria"), positive_price(F.col("preco_medio")).alias("price"))
+        offers.select(
+            null_to_empty("categoria").alias("categoria"), positive_price(F.col("preco_medio")).alias("price")
+        )
         .groupBy("categoria")
         .agg(
             F.count(price).alias("offers"),

@@ -108,7 +108,9 @@ def _deliver(spark: SparkSession, args: Namespace) -> None:
 
 def _train(spark: SparkSession, args: Namespace) -> None:
     """Learn a weight profile for match --weights from a Parquet table of verdicts."""
-    train_profile(spark.read.parquet(args.verdicts), read_catalog(spark, args.catalog, ATTRIBUTES), args.index, args.output)
+    train_profile(
+        spark.read.parquet(args.verdicts), read_catalog(spark, args.catalog, ATTRIBUTES), args.index, args.output
+    )
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:

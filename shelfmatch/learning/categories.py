@@ -31,7 +31,9 @@ def _with_clues(offers: DataFrame) -> DataFrame:
 def predict_categories(offers: DataFrame, rules: DataFrame) -> DataFrame:
     """Add ``predicted_categoria`` to prepared offers, from their descriptions and slots."""
     predictions = apply_rules(_with_clues(offers), rules, "id_product")
-    return offers.join(predictions.select("id_product", F.col("value").alias("predicted_categoria")), "id_product", "left")
+    return offers.join(
+        predictions.select("id_product", F.col("value").alias("predicted_categoria")), "id_product", "left"
+    )
 
 
 def load_category_rules(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,7 +17,9 @@ SMOOTHING = 2
 
 def phrase_clues(tokens: Column) -> Column:
     """The words of a description, its pairs of adjacent words, and its first word, which names the product."""
-    pairs = F.transform(tokens, lambda word, at: F.concat(F.coalesce(F.get(tokens, at - 1), F.lit("^")), F.lit(" "), word))
+    pairs = F.transform(
+        tokens, lambda word, at: F.concat(F.coalesce(F.get(tokens, at - 1), F.lit("^")), F.lit(" "), word)
+    )
     return F.array_union(tokens, pairs)
 
 

@@ -25,7 +25,9 @@ def _with_clues(offers: DataFrame, by_category: bool) -> DataFrame:
     return clued.where(F.col("categoria").isNotNull()).withColumn("clues", scoped)
 
 
-def _fill(offers: DataFrame, known: DataFrame, fields: Sequence[str], by_category: bool, min_confidence: float) -> DataFrame:
+def _fill(
+    offers: DataFrame, known: DataFrame, fields: Sequence[str], by_category: bool, min_confidence: float
+) -> DataFrame:
     """Fill the null ``fields`` of ``offers`` by rules learned from ``known``, and note them in ``inferred``."""
     answers = F.map_from_arrays(F.lit(list(fields)), F.array(*fields))
     rules = learn_rules(_with_clues(known, by_category).withColumn("answers", answers), min_confidence)
@@ -41,7 +43,9 @@ def _fill(offers: DataFrame, known: DataFrame, fields: Sequence[str], by_categor
     return offers.join(guesses, "id_product", "left").withColumns({**filled, **noted}).drop("guess")
 
 
-def enrich_offers(text_rows: DataFrame, attribute_offers: DataFrame, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
+def enrich_offers(
+    text_rows: DataFrame, attribute_offers: DataFrame, min_confidence: float = MIN_CONFIDENCE
+) -> DataFrame:
     """Turn raw description-only offers into documents for the attribute index.
 
     An offer that the prepared ``attribute_offers`` also have takes its fields from there. What is
@@ -49,7 +53,9 @@ def enrich_offers(text_rows: DataFrame, attribute_offers: DataFrame, min_confide
     by rules of the offer's own category, since ``4 GAVETAS`` fills a different slot in each.
     ``inferred_fields`` names the fields that were filled that way, separated by commas.
     """
-    known = materialize(map_columns(drop_placeholders(attribute_offers), (*NAME_FIELDS, *SLOTS), empty_to_null), "known")
+    known = materialize(
+        map_columns(drop_placeholders(attribute_offers), (*NAME_FIELDS, *SLOTS), empty_to_null), "known"
+    )
     described = ATTRIBUTE_OFFERS.only("desc_product").documents(text_rows)
     offers = described.join(known.select("id_product", *DETAIL_FIELDS), "id_product", "left")
     offers = offers.withColumn("inferred", F.array().cast("array<string>"))

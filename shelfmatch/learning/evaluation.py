@@ -90,7 +90,9 @@ def count_comparisons(scores: DataFrame, margin: int) -> DataFrame:
     events = (
         scores.groupBy(*group, "points", "is_match")
         .count()
-        .select(*group, "count", F.inline(F.when(F.col("is_match"), readings).otherwise(F.array(event(place, "rejected")))))
+        .select(
+            *group, "count", F.inline(F.when(F.col("is_match"), readings).otherwise(F.array(event(place, "rejected"))))
+        )
     )
 
     def offers(kind: str) -> Column:
@@ -104,7 +106,9 @@ def count_comparisons(scores: DataFrame, margin: int) -> DataFrame:
     )
 
 
-def tune_bm25(catalog: DataFrame, index: SearchIndex, verdicts: DataFrame, grid: Sequence[Bm25] = BM25_GRID) -> DataFrame:
+def tune_bm25(
+    catalog: DataFrame, index: SearchIndex, verdicts: DataFrame, grid: Sequence[Bm25] = BM25_GRID
+) -> DataFrame:
     """For each BM25 setting, how often an accepted offer's description outscores a rejected one's for the same item.
 
     ``best`` marks the highest ``concordance``; a tie goes to the setting that comes first in ``grid``.

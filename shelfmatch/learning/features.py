@@ -39,7 +39,10 @@ def pair_features(pairs: DataFrame, catalog: DataFrame, index: SearchIndex) -> D
     terms = shared_terms(pairs.select(*pair), catalog, index, dict.fromkeys(FEATURES, 1.0))
     points = terms.select(*pair, "field", to_points(term_score(Bm25()), F.col("repeats")).alias("points"))
     scores = points.groupBy(*pair).agg(
-        *(to_score(F.sum(F.when(F.col("field") == field, F.col("points")))).alias(name) for field, name in FEATURES.items())
+        *(
+            to_score(F.sum(F.when(F.col("field") == field, F.col("points")))).alias(name)
+            for field, name in FEATURES.items()
+        )
     )
     features = pairs.join(scores, pair, "left").fillna(0.0, list(FEATURES.values()))
     return features.select(*pairs.columns, *FEATURES.values()).withColumn("price_equal", F.col("price_equal") > 0)

@@ -126,7 +126,9 @@ def similar_items(catalog: DataFrame, spec: SearchSpec = COMPETITOR_SEARCH) -> D
     # One hit more than wanted, as an item may find itself.
     hits = search(queries, index, replace(spec, k=spec.k + 1)).join(queries.select("query_id", "sku"), "query_id")
     others = hits.where(F.col("sku") != F.col("similar_sku"))
-    return top_k(others, ["query_id"], ["hit_rank"], spec.k, "hit_rank").select("sku", "similar_sku", "hit_rank", "score")
+    return top_k(others, ["query_id"], ["hit_rank"], spec.k, "hit_rank").select(
+        "sku", "similar_sku", "hit_rank", "score"
+    )
 
 
 def rerank(

@@ -33,7 +33,12 @@ def _store(rows: DataFrame, rules: OfferRules, order: str, write: Callable[[Data
     kept = ["id_product", *(["update_id"] if order == "update_id" else []), *rules.fields]
     index = write(rules.clean_fields(latest.where(~no_id).select(*kept)))
     result = LoadResult(index, counted.get["read"] or 0, counted.get["without_id"] or 0)
-    log.info("read %d rows, %d without an id; the index holds %d offers", result.rows_read, result.rows_without_id, index.size)
+    log.info(
+        "read %d rows, %d without an id; the index holds %d offers",
+        result.rows_read,
+        result.rows_without_id,
+        index.size,
+    )
     return result
 
 
@@ -54,7 +59,9 @@ def merge_rows(rows: DataFrame, index_path: str) -> LoadResult:
     return _store(rows, mode_of(store.open().fields).offer_rules, order, store.merge)
 
 
-def load_corpus(spark: SparkSession, corpus_path: str, index_path: str, mode: Mode, multi_line: bool = True) -> LoadResult:
+def load_corpus(
+    spark: SparkSession, corpus_path: str, index_path: str, mode: Mode, multi_line: bool = True
+) -> LoadResult:
     """``load_rows`` from a CSV file or folder."""
     return load_rows(read_rows(spark, corpus_path, mode.corpus_layout, multi_line=multi_line), index_path, mode)
 

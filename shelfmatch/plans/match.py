@@ -39,7 +39,9 @@ def read_catalog(spark: SparkSession, catalog_path: str, mode: Mode) -> DataFram
     return mode.prepare_catalog(read_numbered_rows(spark, catalog_path, mode.catalog_layout))
 
 
-def run_match(catalog: DataFrame, index_path: str, output: str, spec: SearchSpec, stamp: str | None = None) -> MatchResult:
+def run_match(
+    catalog: DataFrame, index_path: str, output: str, spec: SearchSpec, stamp: str | None = None
+) -> MatchResult:
     """Match a prepared catalog and save the run in the archive at ``output``, under its stamp and k."""
     spark = catalog.sparkSession
     index = IndexStore(spark, index_path).open()

@@ -81,7 +81,8 @@ def explain_match_scores(spark: SparkSession, folder: str) -> DataFrame:
 def rematch_after_updates(spark: SparkSession, folder: str) -> DataFrame:
     """Which competitor hits entered, left, moved or stayed once the offer updates are merged."""
     inputs = Inputs(spark, folder)
-    catalog, index_path, output = inputs.attribute_catalog, inputs.store_index(ATTRIBUTES), scratch_folder(spark, "runs")
+    catalog = inputs.attribute_catalog
+    index_path, output = inputs.store_index(ATTRIBUTES), scratch_folder(spark, "runs")
     run_match(catalog, index_path, output, COMPETITOR_SEARCH, OLD_RUN)
     return rematch(catalog, inputs.products("offer_updates"), index_path, output, COMPETITOR_SEARCH, OLD_RUN, NEW_RUN)
 

@@ -2,7 +2,9 @@
 
 from shelfmatch.queries import shared_sql as sql
 
-_EMPTY_AS_NULL = ", ".join(f"nullif({name}, '') AS {name}" for name in ("catalog_desc", "similar_desc", *sql.TEXT_FIELDS[1:]))
+_EMPTY_AS_NULL = ", ".join(
+    f"nullif({name}, '') AS {name}" for name in ("catalog_desc", "similar_desc", *sql.TEXT_FIELDS[1:])
+)
 MATCH_ATTRIBUTES = f"{sql.WITH_COMPETITOR_HITS} SELECT * EXCLUDE (matched_fields) REPLACE ({_EMPTY_AS_NULL}) FROM hits"
 
 MATCH_SAME_PRODUCT = f"{sql.WITH_ATTRIBUTES} SELECT {sql.RANKING} FROM {sql.SAME_PRODUCT_HITS}"
@@ -13,7 +15,9 @@ SELECT {sql.RANKING} FROM {sql.matches("items", "offers", sql.COMPETITOR, 20, "a
 MATCH_MIN_CLAUSES = f"""{sql.WITH_ATTRIBUTES}
 SELECT {sql.RANKING}, matched_fields FROM {sql.matches("items", "offers", sql.COMPETITOR, 20, sql.SHARED_WORD, 3)}"""
 
-_KNOWN_SLOTS = ", ".join(f"if({slot} IN ('NAO INFORMADO', 'NAO SE APLICA', 'N/D'), NULL, {slot}) AS {slot}" for slot in sql.SLOTS)
+_KNOWN_SLOTS = ", ".join(
+    f"if({slot} IN ('NAO INFORMADO', 'NAO SE APLICA', 'N/D'), NULL, {slot}) AS {slot}" for slot in sql.SLOTS
+)
 MATCH_WITHOUT_PLACEHOLDERS = f"""
 WITH items AS MATERIALIZED (SELECT * REPLACE ({_KNOWN_SLOTS}) FROM {sql.ATTRIBUTE_ITEMS}),
 offers AS MATERIALIZED (SELECT * REPLACE ({_KNOWN_SLOTS}) FROM {sql.ATTRIBUTE_OFFERS})
@@ -27,7 +31,8 @@ WITH items AS MATERIALIZED (
 asking_items AS (SELECT * EXCLUDE (id_product) FROM items),
 other_items AS (SELECT * EXCLUDE (query_id) FROM items),
 scores AS {sql.pair_scores("asking_items", "other_items", sql.COMPETITOR, sql.SHARED_WORD)}
-SELECT query_id AS sku, id_product AS similar_sku, hit_rank, score FROM {sql.best("scores", 20, "query_id <> id_product")}"""
+SELECT query_id AS sku, id_product AS similar_sku, hit_rank, score
+FROM {sql.best("scores", 20, "query_id <> id_product")}"""
 
 RERANK_TEXT_HITS = f"""{sql.WITH_ATTRIBUTES},
 shortlist AS MATERIALIZED (
@@ -41,7 +46,8 @@ FROM {sql.best("rescored", 20)} JOIN items USING (query_id)"""
 EXPLAIN_MATCH_SCORES = f"""{sql.WITH_COMPETITOR_HITS}
 SELECT query_id, id_product, field, shared_terms, field_score::DOUBLE AS field_score,
        {sql.weight(sql.COMPETITOR)}::DOUBLE AS weight, weight * field_score AS contribution
-FROM {sql.field_scores("items", "offers", list(sql.COMPETITOR), sql.SHARED_WORD)} SEMI JOIN hits USING (query_id, id_product)"""
+FROM {sql.field_scores("items", "offers", list(sql.COMPETITOR), sql.SHARED_WORD)}
+SEMI JOIN hits USING (query_id, id_product)"""
 
 REMATCH_AFTER_UPDATES = f"""{sql.WITH_COMPETITOR_HITS},
 updated AS MATERIALIZED {sql.upserted("offers", sql.ATTRIBUTE_UPDATES)},
@@ -78,6 +84,7 @@ UNION ALL
 ({sql.WITH_COMPETITOR_HITS}, categories AS (SELECT DISTINCT categoria AS offered FROM offers)
 SELECT 'attributes', query_id, sku,
        CASE WHEN len({sql.tokens(_SEARCHED_TEXT)}) = 0 AND coalesce(preco_medio, 0) = 0 THEN 'nothing_to_search'
-            WHEN categoria <> '' AND NOT EXISTS (FROM categories WHERE {sql.shares_category_word("categoria", "offered")})
+            WHEN categoria <> '' AND NOT EXISTS (FROM categories
+            WHERE {sql.shares_category_word("categoria", "offered")})
             THEN 'no_offer_in_category' ELSE 'nothing_shared' END
 FROM items ANTI JOIN hits USING (query_id))"""

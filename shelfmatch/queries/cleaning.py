@@ -19,7 +19,9 @@ def fold_accents(spark: SparkSession, folder: str) -> DataFrame:
 def clean_text(spark: SparkSession, folder: str) -> DataFrame:
     """Every raw offer with its color cleaned in place and its description cleaned into ``desc_clean``."""
     offers = read_table(spark, folder, "attribute_offers").select("row_id", "cor", "desc_product")
-    return offers.transform(cleaning.clean_text, "cor").transform(cleaning.clean_text, "desc_product", into="desc_clean")
+    return offers.transform(cleaning.clean_text, "cor").transform(
+        cleaning.clean_text, "desc_product", into="desc_clean"
+    )
 
 
 def remove_noise_terms(spark: SparkSession, folder: str) -> DataFrame:

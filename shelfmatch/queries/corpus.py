@@ -28,7 +28,9 @@ def _before_and_after_updates(inputs: Inputs, mode: Mode) -> tuple[SearchIndex,
 
 
 def _reloaded_offers(inputs: Inputs, mode: Mode) -> DataFrame:
-    return offer_status(*_before_and_after_updates(inputs, mode)).select("id_product", *mode.offer_rules.fields, "status")
+    return offer_status(*_before_and_after_updates(inputs, mode)).select(
+        "id_product", *mode.offer_rules.fields, "status"
+    )
 
 
 def load_counts(spark: SparkSession, folder: str) -> DataFrame:

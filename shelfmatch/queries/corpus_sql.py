@@ -29,7 +29,8 @@ FROM (
 GROUP BY term HAVING df_before <> df_after"""
 
 _WITH_POSTINGS = f"""
-WITH offers AS MATERIALIZED {sql.ATTRIBUTE_OFFERS}, postings AS {sql.postings("offers", "id_product", sql.TEXT_FIELDS)}"""
+WITH offers AS MATERIALIZED {sql.ATTRIBUTE_OFFERS},
+postings AS {sql.postings("offers", "id_product", sql.TEXT_FIELDS)}"""
 
 TERM_POSTINGS = f"{_WITH_POSTINGS} SELECT *, {sql.stored_length('token_count')} AS stored_length FROM postings"
 
@@ -53,7 +54,8 @@ _LABELLED_SLOTS = ", ".join(
     for number, slot in enumerate(sql.SLOTS, start=1)
 )
 LABEL_OFFER_ATTRIBUTES = f"""
-SELECT id_product, categoria, {_LABELLED_SLOTS} FROM {sql.ATTRIBUTE_OFFERS} LEFT JOIN {sql.LABEL_MAP} USING (categoria)"""
+SELECT id_product, categoria, {_LABELLED_SLOTS} FROM {sql.ATTRIBUTE_OFFERS}
+LEFT JOIN {sql.LABEL_MAP} USING (categoria)"""
 
 SLOT_VALUE_PROFILE = f"""
 WITH cells AS (

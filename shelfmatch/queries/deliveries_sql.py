@@ -37,7 +37,8 @@ lines AS MATERIALIZED (SELECT file_id, record_no, list(value ORDER BY column_no)
 files AS MATERIALIZED (
     SELECT file_id, layout, required, header,
            if(header IS NULL, NULL, len(list_filter(
-               required, lambda name: len(list_filter(header, lambda found: found = name)) <> 1)))::INT AS missing_columns,
+               required, lambda name: len(list_filter(header, lambda found: found = name)) <> 1)))::INT
+                   AS missing_columns,
            CASE WHEN required IS NULL THEN 'unknown_layout' WHEN header IS NULL THEN 'empty'
                 WHEN missing_columns > 0 THEN 'missing_columns' ELSE 'ok' END AS status
     FROM csv_exports LEFT JOIN layouts USING (layout)

@@ -7,7 +7,8 @@ _WITH_VERDICTS = f"""{sql.WITH_ATTRIBUTES},
 verdicts AS MATERIALIZED (
     SELECT query_id, sku, id_product, arg_max(is_match, review_id) AS is_match
     FROM (
-        SELECT review_id, {sql.upper(sql.strip("sku"))} AS sku, {sql.upper(sql.strip("id_product"))} AS id_product, is_match
+        SELECT review_id, {sql.upper(sql.strip("sku"))} AS sku, {sql.upper(sql.strip("id_product"))} AS id_product,
+               is_match
         FROM match_reviews WHERE is_match IS NOT NULL
     )
     JOIN (SELECT sku, min(query_id) AS query_id FROM items GROUP BY sku) USING (sku)
@@ -33,20 +34,23 @@ hits AS MATERIALIZED (
 accepted AS (FROM verdicts WHERE is_match),
 cuts AS (SELECT profile, unnest([1, 10, 20]) AS k FROM (VALUES ('competitor'), ('same_product')) profiles(profile)),
 per_item AS (
-    SELECT profile, k, count(*) AS judged, count(*) FILTER (is_match) AS right_hits, min(hit_rank) FILTER (is_match) AS earliest
+    SELECT profile, k, count(*) AS judged, count(*) FILTER (is_match) AS right_hits,
+           min(hit_rank) FILTER (is_match) AS earliest
     FROM hits JOIN verdicts USING (query_id, id_product) JOIN cuts USING (profile)
     WHERE hit_rank <= k AND query_id IN (SELECT query_id FROM accepted)
     GROUP BY profile, k, query_id
 )
 SELECT profile, k, (SELECT count(DISTINCT sku) FROM accepted) AS skus, coalesce(sum(judged), 0)::BIGINT AS judged_hits,
-       coalesce(sum(right_hits), 0)::BIGINT AS accepted_hits, accepted_hits / nullif(judged_hits, 0) AS judged_precision,
+       coalesce(sum(right_hits), 0)::BIGINT AS accepted_hits,
+       accepted_hits / nullif(judged_hits, 0) AS judged_precision,
        accepted_hits / (SELECT nullif(count(*), 0) FROM accepted) AS recall,
        coalesce(sum(1 / earliest), 0) / (SELECT nullif(count(DISTINCT sku), 0) FROM accepted) AS mrr
 FROM cuts LEFT JOIN per_item USING (profile, k) GROUP BY profile, k"""
 
 _SCORES_BY_SETTING = " UNION ALL ".join(
     f"""SELECT {k1}::DOUBLE AS k1, {b}::DOUBLE AS b, sku, is_match, coalesce(field_score, 0) AS score
-    FROM verdicts LEFT JOIN {sql.field_scores("judged", "offers", ["desc_product"], k1=k1, b=b)} USING (query_id, id_product)"""
+    FROM verdicts LEFT JOIN {sql.field_scores("judged", "offers", ["desc_product"], k1=k1, b=b)}
+        USING (query_id, id_product)"""
     for k1 in (0.6, 1.2, 2.0)
     for b in (0.25, 0.75, 1.0)
 )

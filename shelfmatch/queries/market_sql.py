@@ -4,27 +4,32 @@ from shelfmatch.queries import shared_sql as sql
 
 EQUAL_PRICE_OFFERS = f"""{sql.WITH_ATTRIBUTES}
 SELECT query_id, sku, items.preco_medio, count(id_product) AS equal_offers,
-       count(id_product) FILTER {sql.shares_category_word("items.categoria", "offers.categoria")} AS equal_offers_in_category
+       count(id_product) FILTER {sql.shares_category_word("items.categoria", "offers.categoria")}
+           AS equal_offers_in_category
 FROM items LEFT JOIN offers ON items.preco_medio::FLOAT = offers.preco_medio::FLOAT
 WHERE items.preco_medio <> 0
 GROUP BY ALL"""
 
 COMPETITOR_PRICE_POSITION = f"""{sql.WITH_COMPETITOR_HITS}
 SELECT query_id, sku, preco_medio AS catalog_price, count(price)::INT AS competitors, min(price) AS min_price,
-       median(price) AS median_price, max(price) AS max_price, first(id_product ORDER BY price, id_product) AS cheapest_offer,
+       median(price) AS median_price, max(price) AS max_price,
+       first(id_product ORDER BY price, id_product) AS cheapest_offer,
        if(competitors > 0 AND preco_medio > 0, count(*) FILTER (price < preco_medio), NULL)::INT AS cheaper_offers,
        if(preco_medio > 0, 100 * preco_medio / median_price, NULL) AS price_index
 FROM items
-LEFT JOIN (SELECT query_id, id_product, preco_medio AS price FROM hits WHERE score > 0 AND preco_medio > 0) USING (query_id)
+LEFT JOIN (SELECT query_id, id_product, preco_medio AS price FROM hits WHERE score > 0 AND preco_medio > 0)
+    USING (query_id)
 GROUP BY query_id, sku, preco_medio"""
 
 OFFER_PRICE_CHANGES = f"""
 WITH steps AS (
     SELECT update_id, id_product, captured_at,
-           coalesce(lag(preco_medio) OVER (PARTITION BY id_product ORDER BY captured_at, update_id), loaded) AS old_price,
+           coalesce(lag(preco_medio) OVER (PARTITION BY id_product ORDER BY captured_at, update_id), loaded)
+               AS old_price,
            preco_medio AS new_price
     FROM {sql.EVERY_UPDATE}
-    LEFT JOIN (SELECT id_product, preco_medio AS loaded FROM {sql.ATTRIBUTE_OFFERS} WHERE preco_medio > 0) USING (id_product)
+    LEFT JOIN (SELECT id_product, preco_medio AS loaded FROM {sql.ATTRIBUTE_OFFERS} WHERE preco_medio > 0)
+        USING (id_product)
     WHERE id_product IS NOT NULL AND captured_at IS NOT NULL AND preco_medio > 0
 )
 SELECT *, 100 * (new_price - old_price) / old_price AS change_pct FROM steps WHERE old_price <> new_price"""
@@ -36,7 +41,8 @@ scored AS (
     FROM hits JOIN items USING (query_id) WHERE score > 0
 )
 SELECT catalog_categoria, marca, count(*) AS hits, count(DISTINCT query_id) AS catalog_rows,
-       count(DISTINCT id_product) AS offers, count(*) / sum(count(*)) OVER (PARTITION BY catalog_categoria) AS hit_share,
+       count(DISTINCT id_product) AS offers,
+       count(*) / sum(count(*)) OVER (PARTITION BY catalog_categoria) AS hit_share,
        avg(preco_medio) FILTER (mention = 1 AND preco_medio > 0) AS mean_price
 FROM scored GROUP BY catalog_categoria, marca"""
 
@@ -46,7 +52,8 @@ market AS (
            count(*) FILTER (id_product IN (SELECT id_product FROM hits WHERE score > 0)) AS matched_offers
     FROM offers GROUP BY 1, 2
 ),
-own AS (SELECT coalesce(categoria, '') AS categoria, coalesce(marca, '') AS marca, count(DISTINCT sku) AS skus FROM items GROUP BY 1, 2)
+own AS (SELECT coalesce(categoria, '') AS categoria, coalesce(marca, '') AS marca, count(DISTINCT sku) AS skus
+FROM items GROUP BY 1, 2)
 SELECT market.*, (offers - matched_offers) / offers AS unmatched_share, coalesce(skus, 0) AS catalog_skus
 FROM market LEFT JOIN own USING (categoria, marca)"""
 
@@ -66,7 +73,8 @@ cells AS (
     FROM hits JOIN items USING (query_id) WHERE items.categoria <> ''
 )
 SELECT categoria, slot, {sql.label("labels", "slot")} AS label, count(*) AS hits,
-       count(*) FILTER (own <> '' AND found <> '') AS comparable, count(*) FILTER (own <> '' AND own = found) AS agreeing,
+       count(*) FILTER (own <> '' AND found <> '') AS comparable,
+       count(*) FILTER (own <> '' AND own = found) AS agreeing,
        agreeing / nullif(comparable, 0) AS agreement
 FROM cells LEFT JOIN {sql.LABEL_MAP} USING (categoria) GROUP BY categoria, slot, labels"""
 

@@ -93,7 +93,9 @@ def last_per_id(rows: str) -> str:
 
 
 def text_offer_rows(source: str, position: str = "row_id", description: str = denoise(cell("desc_product"))) -> str:
-    return f"(SELECT {position} AS position, {cell('id_product')} AS id_product, {description} AS desc_product FROM {source})"
+    return f"""(
+        SELECT {position} AS position, {cell("id_product")} AS id_product, {description} AS desc_product FROM {source}
+    )"""
 
 
 def _details() -> str:
@@ -123,7 +125,9 @@ def attribute_queries(source: str) -> str:
 
 
 def postings(rows: str, key: str, fields: list[str]) -> str:
-    tokenized = " UNION ALL ".join(f"SELECT {key}, '{name}' AS field, {tokens(name)} AS words FROM {rows}" for name in fields)
+    tokenized = " UNION ALL ".join(
+        f"SELECT {key}, '{name}' AS field, {tokens(name)} AS words FROM {rows}" for name in fields
+    )
     return f"""(
         SELECT field, term, {key}, count(*)::INT AS tf, token_count
         FROM (SELECT {key}, field, unnest(words) AS term, len(words)::INT AS token_count FROM ({tokenized}))
@@ -132,7 +136,13 @@ def postings(rows: str, key: str, fields: list[str]) -> str:
 
 
 def field_scores(
-    queries: str, offers: str, fields: list[str], admits: str = "true", k1: float = 1.2, b: float = 0.75, exact: bool = False
+    queries: str,
+    offers: str,
+    fields: list[str],
+    admits: str = "true",
+    k1: float = 1.2,
+    b: float = 0.75,
+    exact: bool = False,
 ) -> str:
     """``query_id, id_product, field, shared_terms, field_score`` wherever a field matches.
 
@@ -145,7 +155,8 @@ def field_scores(
     equal_prices = """
         UNION ALL
         SELECT query_id, id_product, 'preco_medio', NULL, 1
-        FROM asking q JOIN answering d ON q.preco_medio::FLOAT = d.preco_medio::FLOAT JOIN admitted USING (asked, offered)
+        FROM asking q JOIN answering d ON q.preco_medio::FLOAT = d.preco_medio::FLOAT
+        JOIN admitted USING (asked, offered)
         WHERE q.preco_medio <> 0 AND d.preco_medio <> 0"""
     return f"""(
         WITH asking AS MATERIALIZED (SELECT *, {category} AS asked FROM {queries}),
@@ -178,7 +189,8 @@ SHARED_WORD = shares_category_word("asked", "offered")
 
 
 def weight(weights: dict[str, float]) -> str:
-    return "(CASE field " + " ".join(f"WHEN '{name}' THEN {value}" for name, value in weights.items()) + " END)::DECIMAL(2, 1)"
+    cases = " ".join(f"WHEN '{name}' THEN {value}" for name, value in weights.items())
+    return f"(CASE field {cases} END)::DECIMAL(2, 1)"
 
 
 def pair_scores(queries: str, offers: str, weights: dict[str, float], admits: str = "true", exact: bool = False) -> str:
@@ -197,10 +209,13 @@ def best(scores: str, k: int, where: str = "true") -> str:
     )"""
 
 
-def matches(queries: str, offers: str, weights: dict[str, float], k: int, admits: str = "true", min_fields: int = 1) -> str:
+def matches(
+    queries: str, offers: str, weights: dict[str, float], k: int, admits: str = "true", min_fields: int = 1
+) -> str:
     """The hits with both sides' texts, the normalized score, the offer's other fields and ``matched_fields``."""
     return f"""(
-        SELECT query_id, hit_rank, q.sku, q.desc_product AS catalog_desc, id_product, d.desc_product AS similar_desc, score,
+        SELECT query_id, hit_rank, q.sku, q.desc_product AS catalog_desc, id_product, d.desc_product AS similar_desc,
+               score,
                CASE WHEN {same_text("q.desc_product", "d.desc_product")} THEN 100
                     ELSE coalesce(100 * score / nullif(max(score) OVER (PARTITION BY query_id), 0), 0)
                END AS normalized_score,
@@ -218,7 +233,10 @@ def report(hits: str, items: str) -> str:
     def shown(value: str) -> str:
         return f"nullif(trim({value}, ' '), '')"
 
-    names = (f"nullif(c.{name}, '') AS catalog_{name}, {shown(f'h.{name}')} AS {name}" for name in ("categoria", "marca", "cor"))
+    names = (
+        f"nullif(c.{name}, '') AS catalog_{name}, {shown(f'h.{name}')} AS {name}"
+        for name in ("categoria", "marca", "cor")
+    )
     slots = (
         f"{label('lc.labels', number)} || ': ' || coalesce(nullif(c.{slot}, ''), 'None') AS catalog_{slot}, "
         f"{label('lh.labels', number)} || ': ' || coalesce({shown(f'h.{slot}')}, 'None') AS {slot}"
@@ -243,7 +261,9 @@ LABEL_MAP = f"""(
 TEXT_OFFERS = last_per_id(text_offer_rows("text_offers"))
 TEXT_UPDATES = last_per_id(text_offer_rows("offer_updates", "update_id"))
 TEXT_ITEMS = text_queries("text_catalog")
-SYMMETRIC_OFFERS = last_per_id(text_offer_rows("text_offers", description=upper(clean(denoise(fold(cell("desc_product")))))))
+SYMMETRIC_OFFERS = last_per_id(
+    text_offer_rows("text_offers", description=upper(clean(denoise(fold(cell("desc_product"))))))
+)
 
 ATTRIBUTE_OFFERS = last_per_id(attribute_offer_rows(renumbered("attribute_offers")))
 ATTRIBUTE_UPDATES = last_per_id(attribute_offer_rows(renumbered("offer_updates"), "update_id"))
@@ -262,12 +282,13 @@ def upserted(stored: str, delivered: str) -> str:
     )"""
 
 
+COMPETITOR_HITS = matches("items", "offers", COMPETITOR, 20, SHARED_WORD)
+SAME_PRODUCT_HITS = matches("items", "offers", SAME_PRODUCT, 20, SHARED_WORD)
+
 # Openings of a statement that define ``items`` and ``offers``, and in the last two also ``hits``.
 WITH_TEXT = f"WITH items AS MATERIALIZED {TEXT_ITEMS}, offers AS MATERIALIZED {TEXT_OFFERS}"
 WITH_ATTRIBUTES = f"WITH items AS MATERIALIZED {ATTRIBUTE_ITEMS}, offers AS MATERIALIZED {ATTRIBUTE_OFFERS}"
 WITH_TEXT_HITS = f"{WITH_TEXT}, hits AS MATERIALIZED {matches('items', 'offers', DESCRIPTION, 100)}"
-WITH_COMPETITOR_HITS = f"{WITH_ATTRIBUTES}, hits AS MATERIALIZED {matches('items', 'offers', COMPETITOR, 20, SHARED_WORD)}"
-
-SAME_PRODUCT_HITS = matches("items", "offers", SAME_PRODUCT, 20, SHARED_WORD)
+WITH_COMPETITOR_HITS = f"{WITH_ATTRIBUTES}, hits AS MATERIALIZED {COMPETITOR_HITS}"
 
 RANKING = "query_id, sku, id_product, hit_rank, score, normalized_score"

@@ -11,8 +11,9 @@ SELECT * EXCLUDE (matched_fields)
 FROM (VALUES ('20260427_0900', 100), ('20260427_0900', 1), ('20260428_0900', 1)) runs(run_stamp, k)
 JOIN hits ON hit_rank <= k"""
 
+_SYMMETRIC_NAME = sql.upper(sql.clean(sql.denoise(sql.fold(sql.cell("nome")))))
 MATCH_TEXT_SYMMETRIC = f"""
-WITH items AS MATERIALIZED {sql.text_queries("text_catalog", sql.upper(sql.clean(sql.denoise(sql.fold(sql.cell("nome"))))))},
+WITH items AS MATERIALIZED {sql.text_queries("text_catalog", _SYMMETRIC_NAME)},
 offers AS MATERIALIZED {sql.SYMMETRIC_OFFERS}
 SELECT {sql.RANKING} FROM {sql.matches("items", "offers", sql.DESCRIPTION, 100)}"""
 
@@ -40,9 +41,11 @@ MATCH_OFFERS_TO_CATALOG = routes(sql.TEXT_OFFERS, "id_product")
 SEARCH_DESCRIPTIONS = f"""
 WITH offers AS MATERIALIZED {sql.TEXT_OFFERS},
 requests AS (SELECT DISTINCT request_id AS query_id, query_text AS desc_product, max_hits FROM search_requests)
-SELECT query_id AS request_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, id_product)::INT AS hit_rank,
+SELECT query_id AS request_id,
+       row_number() OVER (PARTITION BY query_id ORDER BY score DESC, id_product)::INT AS hit_rank,
        id_product, offers.desc_product AS similar_desc, score
-FROM {sql.pair_scores("requests", "offers", sql.DESCRIPTION)} JOIN requests USING (query_id) JOIN offers USING (id_product)
+FROM {sql.pair_scores("requests", "offers", sql.DESCRIPTION)} JOIN requests USING (query_id)
+JOIN offers USING (id_product)
 QUALIFY hit_rank <= coalesce(max_hits, 10)"""
 
 SEARCH_LONG_TEXTS = f"""

@@ -34,7 +34,9 @@ def routes_table(spark: SparkSession, output: str) -> BatchedTable:
     return BatchedTable(spark, f"{output}/routes")
 
 
-def start_routing(updates: DataFrame, catalog_names: SearchIndex, output: str, interval: str | None = None) -> StreamingQuery:
+def start_routing(
+    updates: DataFrame, catalog_names: SearchIndex, output: str, interval: str | None = None
+) -> StreamingQuery:
     """Append each update once to ``routes_table``, with the catalog row whose name fits it best.
 
     ``catalog_names`` comes from ``operators.matching.index_catalog_names``.
@@ -55,7 +57,9 @@ def watch_list(catalog: DataFrame, hits: DataFrame) -> DataFrame:
     return competitors.join(items, "query_id").where(F.col("catalog_price") > 0)
 
 
-def start_undercut_alerts(updates: DataFrame, watched: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
+def start_undercut_alerts(
+    updates: DataFrame, watched: DataFrame, output: str, interval: str | None = None
+) -> StreamingQuery:
     """Append an alert to ``read_alerts`` for each update that prices a watched offer below its item.
 
     Every batch reads ``watched``, so pass a stored ``watch_list``. Repeats are removed after the

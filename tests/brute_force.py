@@ -36,7 +36,11 @@ def stored_length(count: int) -> int:
 
 def _field_scores(name: str, value: object, offers: Sequence[Mapping], words: Mapping) -> dict[str, float]:
     if name == "preco_medio":
-        same = (offer for offer in offers if value and offer[name] and struct.pack("f", value) == struct.pack("f", offer[name]))
+        same = (
+            offer
+            for offer in offers
+            if value and offer[name] and struct.pack("f", value) == struct.pack("f", offer[name])
+        )
         return {offer["id_product"]: 1.0 for offer in same}
     filled = {key: tokens for key, tokens in words[name].items() if tokens}
     mean_length = sum(map(len, filled.values())) / max(len(filled), 1)

@@ -22,7 +22,9 @@ def _same(left: object, right: object, tolerance: float) -> bool:
     return left == right
 
 
-def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame | Iterable[Sequence], tolerance: float = 1e-8) -> None:
+def assert_same_rows(
+    actual: DataFrame | Iterable[Sequence], expected: DataFrame | Iterable[Sequence], tolerance: float = 1e-8
+) -> None:
     """The same rows in any order, with floats equal within ``tolerance``."""
     found, wanted = (
         sorted(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows), key=_sort_key)

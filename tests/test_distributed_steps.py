@@ -29,7 +29,9 @@ def test_a_tiled_join_gives_every_pair_once_and_spreads_a_hot_key(spark):
     left = frame(spark, "key int, a int", [(0 if number < 150 else number % 9, number) for number in range(200)])
     right = frame(spark, "key int, b int", [(0 if number < 150 else number % 7, number) for number in range(200)])
     sizes = right.groupBy("key").agg(F.count("*").alias("size"))
-    joined = tiled_join(left, right, ["key"], left_id="a", right_id="b", right_sizes=sizes, pairs_per_task=2000, tile_side=16)
+    joined = tiled_join(
+        left, right, ["key"], left_id="a", right_id="b", right_sizes=sizes, pairs_per_task=2000, tile_side=16
+    )
     rows = joined.select("key", "a", "b", F.spark_partition_id()).collect()
     assert_same_rows([row[:3] for row in rows], left.join(right, "key"))
     assert max(Counter(row[3] for row in rows).values()) < len(rows) / 4
@@ -44,7 +46,9 @@ def test_sequences_carry_over_from_chunk_to_chunk(spark, many_chunks):
     totals = running_total(table, ["key"], ["step"], F.col("value"), "total").drop("value")
     assert_same_rows(totals, [(key, *step) for key, values in groups.items() for step in enumerate(accumulate(values))])
     previous = previous_value(table, ["key"], ["step"], "value", "previous").drop("value")
-    assert_same_rows(previous, [(key, *step) for key, values in groups.items() for step in enumerate([None, *values[:-1]])])
+    assert_same_rows(
+        previous, [(key, *step) for key, values in groups.items() for step in enumerate([None, *values[:-1]])]
+    )
 
 
 def test_components_of_chains_hubs_and_random_edges(spark):

@@ -94,7 +94,9 @@ def test_prices_are_read_in_brazilian_notation(spark):
 
 
 def test_bad_prices_are_null_and_never_fail(spark):
-    values = ["R$1.299,90", "R$\xa01,00", "r$ 1,00", "sob consulta", "1,2,3", "12d", "NaN", "Infinity", "1e999", "", None]
+    values = [
+        "R$1.299,90", "R$\xa01,00", "r$ 1,00", "sob consulta", "1,2,3", "12d", "NaN", "Infinity", "1e999", "", None
+    ]
     assert evaluate(spark, parse_price, values) == dict.fromkeys(values)
 
 

@@ -12,7 +12,9 @@ from shelfmatch.sources.revisions import Revision
 from tests.compare import assert_same_rows, physical_plan
 from tests.frames import frame
 
-FIRST_LOAD = [(1, "a", "mesa velha"), (2, "b", "sofa azul"), (3, "a", "mesa mesa azul"), (4, None, "x"), (5, "c", "rack")]
+FIRST_LOAD = [
+    (1, "a", "mesa velha"), (2, "b", "sofa azul"), (3, "a", "mesa mesa azul"), (4, None, "x"), (5, "c", "rack")
+]
 
 
 def rows(spark, values, order="row_id"):
@@ -46,7 +48,9 @@ def test_a_merge_replaces_adds_and_keeps(spark, path):
 
 def test_late_updates_never_win_also_after_compaction(spark, path, monkeypatch):
     monkeypatch.setattr(index_store, "MAX_LAYERS", 3)
-    for updates in ([(7, "a", "sete"), (5, "d", "cinco")], [(6, "a", "seis"), (8, "d", "oito")], [(7, "d", "x"), (9, "c", "nove")]):
+    for updates in (
+        [(7, "a", "sete"), (5, "d", "cinco")], [(6, "a", "seis"), (8, "d", "oito")], [(7, "d", "x"), (9, "c", "nove")]
+    ):
         index = merge_rows(rows(spark, updates, "update_id"), path).index
     assert_like_a_fresh_load(index, [("a", "sete"), ("b", "sofa azul"), ("c", "nove"), ("d", "oito")])
     assert not any("revision=1/" in file for file in index.entries.inputFiles())

@@ -34,7 +34,10 @@ FILES = {
         "c;Mesa Faro;R$ 10,00;Mesas;Alfa;Cinza;;;;;;\n"
     ),
     "attribute_catalog/4.csv": (
-        f'{CATALOG_HEADER}\n,Mesa,,,,,,,,,,\n10,Sofá Lisboa,"R$ 1.299,90",Sofás,Alfa,Cinza,2,,,,,\n09,Sofá,,Sofás,,Azul,,,,,,\n'
+        f"{CATALOG_HEADER}\n"
+        ",Mesa,,,,,,,,,,\n"
+        '10,Sofá Lisboa,"R$ 1.299,90",Sofás,Alfa,Cinza,2,,,,,\n'
+        "09,Sofá,,Sofás,,Azul,,,,,,\n"
     ),
     "labels.json": json.dumps([{"categoria": "SOFAS", "atributos": {"atributo_1": "LUGARES"}}]),
 }
@@ -61,7 +64,9 @@ def test_text_matches_are_saved_and_read_back_alike(spark, home):
     loaded = load_corpus(spark, str(home / "in/text_corpus"), str(home / "index"), TEXT)
     assert (loaded.rows_read, loaded.rows_without_id, loaded.index.size) == (4, 1, 2)
 
-    result = match_catalog_file(spark, str(home / "in/text_catalog"), str(home / "index"), str(home / "runs"), stamp=STAMP)
+    result = match_catalog_file(
+        spark, str(home / "in/text_catalog"), str(home / "index"), str(home / "runs"), stamp=STAMP
+    )
     rows = read_parts(home / f"runs/run_stamp={STAMP}/k=100/revision=1/csv")
     assert list(rows[0]) == ["sku", "catalog_desc", "id_product", "similar_desc", "score", "normalized_score"]
     found = {(row["sku"], row["id_product"], row["similar_desc"]) for row in rows}
@@ -84,7 +89,14 @@ def test_attribute_files_become_a_sorted_report(home, caplog):
     catalog = home / "in/attribute_catalog"
     run("load", mode="attributes", corpus=home / "in/attribute_corpus", index=home / "index")
     run("match", catalog=catalog, index=home / "index", output=home / "runs", weights="same_product", stamp=STAMP)
-    run("report", matches=home / "runs", stamp=STAMP, catalog=catalog, labels=home / "in/labels.json", output=home / "out")
+    run(
+        "report",
+        matches=home / "runs",
+        stamp=STAMP,
+        catalog=catalog,
+        labels=home / "in/labels.json",
+        output=home / "out",
+    )
 
     folder = home / f"out/run_stamp={STAMP}/revision=1"
     assert all(part.read_bytes().startswith(b"\xef\xbb\xbfcatalog_sku,") for part in folder.glob("*.csv"))
@@ -97,7 +109,8 @@ def test_attribute_files_become_a_sorted_report(home, caplog):
 
 def test_a_learned_profile_is_accepted_for_matching(spark, home):
     verdicts = [(1, "10", "a", True), (2, "10", "b", False), (3, "09", "a", True), (4, "09", "b", False)]
-    frame(spark, "review_id long, sku string, id_product string, is_match boolean", verdicts).write.parquet(str(home / "v"))
+    reviews = frame(spark, "review_id long, sku string, id_product string, is_match boolean", verdicts)
+    reviews.write.parquet(str(home / "v"))
     shared = {"catalog": home / "in/attribute_catalog", "index": home / "index"}
     run("load", mode="attributes", corpus=home / "in/attribute_corpus", index=home / "index")
     run("train", verdicts=home / "v", output=home / "profile", **shared)
@@ -112,10 +125,18 @@ def test_a_delivery_sets_bad_files_and_records_aside(spark, home, capsys):
     run("check", files=home / "in")
     assert "6.csv" in capsys.readouterr().out
 
-    run("deliver", mode="attributes", files=home / "in", labels=home / "in/labels.json", output=home / "out", stamp=STAMP)
+    run(
+        "deliver",
+        mode="attributes",
+        files=home / "in",
+        labels=home / "in/labels.json",
+        output=home / "out",
+        stamp=STAMP,
+    )
     rejected = spark.read.parquet(str(home / f"out/rejected/run_stamp={STAMP}/revision=1"))
     assert_same_rows(rejected, [(5, 1, "attribute_corpus", "ragged"), (6, None, "attribute_corpus", "missing_columns")])
-    assert {row["id_product"] for row in read_parts(home / f"out/report/run_stamp={STAMP}/revision=1")} == {"A", "B", "C"}
+    report = read_parts(home / f"out/report/run_stamp={STAMP}/revision=1")
+    assert {row["id_product"] for row in report} == {"A", "B", "C"}
 
 
 def test_a_stopped_run_continues_with_the_unfinished_batches(spark, home):

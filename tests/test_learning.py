@@ -64,7 +64,8 @@ def test_learned_weights_are_as_good_as_the_best_non_negative_ones(spark, pairs,
     model = learn_profile(pairs, str(tmp_path))
     scores, accepted = design(pairs.collect())
     assert min(model.weights.values()) >= 0
-    assert log_loss(scores @ [*model.weights.values(), model.intercept], accepted) < lowest_loss(scores, accepted) + 0.001
+    loss = log_loss(scores @ [*model.weights.values(), model.intercept], accepted)
+    assert loss < lowest_loss(scores, accepted) + 0.001
     assert MatchModel.load(spark, str(tmp_path)) == model == learn_profile(pairs.repartition(3), str(tmp_path))
 
 
@@ -114,10 +115,15 @@ def test_categories_are_predicted_for_held_out_and_later_offers(spark, offers, t
     assert len(rows) == offers.count() and all(row.categoria for row in held)
     assert 0.15 <= len(held) / len(labelled) <= 0.25
     assert {row.predicted_categoria for row in rows} <= {row.categoria for row in labelled if not row.held_out}
-    assert result.held_out_accuracy == pytest.approx(np.mean([row.predicted_categoria == row.categoria for row in held]))
-    assert np.mean([row.predicted_categoria == row.categoria for row in held if brute_force.tokenize(row.desc_product)]) > 0.9
-
-    later = predict_categories(offers_frame(spark, [("n1", "TAPETE NOVO"), ("n2",)]), load_category_rules(spark, str(tmp_path)))
+    assert result.held_out_accuracy == pytest.approx(
+        np.mean([row.predicted_categoria == row.categoria for row in held])
+    )
+    described = [row for row in held if brute_force.tokenize(row.desc_product)]
+    assert np.mean([row.predicted_categoria == row.categoria for row in described]) > 0.9
+
+    later = predict_categories(
+        offers_frame(spark, [("n1", "TAPETE NOVO"), ("n2",)]), load_category_rules(spark, str(tmp_path))
+    )
     predicted = dict(later.select("id_product", "predicted_categoria").collect())
     assert predicted["n1"] == "TAPETES" and predicted["n2"] is not None
 
@@ -135,7 +141,12 @@ def test_enrichment_recovers_hidden_fields_from_descriptions(offers):
     truth = {row.id_product: row for row in drop_placeholders(offers.where(hide)).collect()}
     assert len(enriched) == len(truth)
     for fields, least_filled, least_right in [(NAME_FIELDS, 0.6, 0.85), (SLOTS, 0.35, 0.8)]:
-        cells = [(row[name], truth[row.id_product][name]) for row in enriched for name in fields if truth[row.id_product][name]]
+        cells = [
+            (row[name], truth[row.id_product][name])
+            for row in enriched
+            for name in fields
+            if truth[row.id_product][name]
+        ]
         guesses = [guess == value for guess, value in cells if guess is not None]
         assert len(guesses) / len(cells) > least_filled and np.mean(guesses) > least_right
 
@@ -143,19 +154,27 @@ def test_enrichment_recovers_hidden_fields_from_descriptions(offers):
 def test_enrichment_prefers_known_values_and_names_what_it_inferred(spark):
     known = [(f"K{number}", "MESA AZUL", 5.0, "MESAS", None, "AZUL", "OVAL") for number in range(20)]
     known.append(("X", "MESA", 7.0, "MESAS", "ALFA", "PRETO", "NAO INFORMADO"))
-    rows = frame(spark, "row_id long, id_product string, desc_product string", [(1, "x", "Mesa azul"), (2, "y", "Azul"), (3, "z")])
+    rows = frame(
+        spark,
+        "row_id long, id_product string, desc_product string",
+        [(1, "x", "Mesa azul"), (2, "y", "Azul"), (3, "z")],
+    )
     enriched = enrich_offers(rows, offers_frame(spark, known))
     expected = [
         ("X", 7.0, "MESAS", "PRETO", "OVAL", "atributo_1"),
         ("Y", None, "MESAS", "AZUL", "OVAL", "categoria,cor,atributo_1"),
         ("Z", None, None, None, None, ""),
     ]
-    assert_same_rows(enriched.select("id_product", "preco_medio", "categoria", "cor", "atributo_1", "inferred_fields"), expected)
+    assert_same_rows(
+        enriched.select("id_product", "preco_medio", "categoria", "cor", "atributo_1", "inferred_fields"), expected
+    )
 
 
 def test_comparisons_are_counted_without_forming_pairs(spark):
     rng = random.Random(2)
-    rows = [(0, item, rng.random() < 0.4, rng.randrange(12)) for item, size in enumerate([1, 300, 9]) for _ in range(size)]
+    rows = [
+        (0, item, rng.random() < 0.4, rng.randrange(12)) for item, size in enumerate([1, 300, 9]) for _ in range(size)
+    ]
     expected = []
     for item in range(3):
         good, bad = ([row[3] for row in rows if row[1:3] == (item, verdict)] for verdict in (True, False))

@@ -118,7 +118,9 @@ def test_requests_are_answered_once_with_the_hits_they_ask_for(spark, text_index
 
 
 def test_rows_without_hits_are_listed_with_the_reason(spark, attribute_index):
-    items = [("none", "--", 0.0, "LAREIRAS"), ("lost", "SOFA", None, "LAREIRAS"), ("alien", "XYZ", 1.0, "SOFAS"), ITEMS[2]]
+    items = [
+        ("none", "--", 0.0, "LAREIRAS"), ("lost", "SOFA", None, "LAREIRAS"), ("alien", "XYZ", 1.0, "SOFAS"), ITEMS[2]
+    ]
     unmatched = unmatched_items(catalog_frame(spark, items), attribute_index, COMPETITOR_SEARCH)
     expected = [(1, "none", "nothing_to_search"), (2, "lost", "no_offer_in_category"), (3, "alien", "nothing_shared")]
     assert_same_rows(unmatched, expected)
@@ -136,7 +138,9 @@ def test_slots_get_the_labels_of_the_last_entry_of_their_exact_category(spark, l
 
 
 def test_a_repeated_sku_reports_each_offer_once_beside_the_row_that_scored_it(spark, attribute_index, labels):
-    catalog = catalog_frame(spark, [("s", "LISBOA", None, "SOFAS", "", None, "9"), ("s", "X", None, "SOFAS", None, "CINZA")])
+    catalog = catalog_frame(
+        spark, [("s", "LISBOA", None, "SOFAS", "", None, "9"), ("s", "X", None, "SOFAS", None, "CINZA")]
+    )
     report = side_by_side(match_catalog(catalog, attribute_index, COMPETITOR_SEARCH), catalog, labels)
     assert tuple(report.columns) == REPORT_COLUMNS and len(REPORT_COLUMNS) == 26
     shown = report.select("similar_desc", "score", "catalog_marca", "catalog_cor", "catalog_atributo_1", "atributo_1")

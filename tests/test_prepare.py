@@ -10,7 +10,15 @@ RAW_PRODUCT = (" Anúncio Cômoda 1,80m ", "R$ 1,005", '{"items":["Cômodas"]}',
 
 
 def test_the_last_row_of_an_id_is_stored_even_if_empty(spark):
-    rows = [(1, "a", "first"), (4, " a ", None), (2, "A", "Outlet Sofá"), (3, "007", "x"), (5, "7", "y"), (6, " ", "z"), (7,)]
+    rows = [
+        (1, "a", "first"),
+        (4, " a ", None),
+        (2, "A", "Outlet Sofá"),
+        (3, "007", "x"),
+        (5, "7", "y"),
+        (6, " ", "z"),
+        (7,),
+    ]
     documents = prepare.TEXT_OFFERS.documents(frame(spark, "row_id long, id_product string, desc_product string", rows))
     assert_same_rows(documents, [("a", None), ("A", " Sofá"), ("007", "x"), ("7", "y")])
 

@@ -2,6 +2,7 @@
 
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from importlib import import_module
 from statistics import mean
@@ -26,12 +27,24 @@ from tests import brute_force
 from tests.compare import assert_matches_sql, assert_same_rows, assert_stays_in_spark, run_sql
 
 QUERIES = ready_made_queries()
-STATEMENTS = {name: getattr(import_module(f"{query.__module__}_sql"), name.upper(), None) for name, query in QUERIES.items()}
+STATEMENTS = {
+    name: getattr(import_module(f"{query.__module__}_sql"), name.upper(), None) for name, query in QUERIES.items()
+}
+
+
+@pytest.fixture(scope="module")
+def started(request, spark, tables):
+    """The selected queries, run side by side: on small tables one alone leaves most cores idle."""
+    selected = [item for item in request.session.items if item.originalname == "test_query_equals_its_statement"]
+    names = [item.callspec.params["name"] for item in selected]
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(QUERIES[name], spark, tables) for name in names}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if STATEMENTS[name]])
-def test_query_equals_its_statement(spark, tables, name):
-    result = QUERIES[name](spark, tables)
+def test_query_equals_its_statement(started, tables, name):
+    result = started[name].result()
     assert_stays_in_spark(result)
     assert_matches_sql(result, STATEMENTS[name], tables)
 
@@ -39,7 +52,8 @@ def test_query_equals_its_statement(spark, tables, name):
 def test_offers_are_assigned_in_order_of_score(spark, tables):
     _, candidates = run_sql(
         f"""SELECT query_id, id_product, score FROM ({attribute_matching_sql.MATCH_SAME_PRODUCT})
-        WHERE query_id IN (SELECT min(query_id) FROM {shared_sql.ATTRIBUTE_ITEMS} WHERE sku IS NOT NULL GROUP BY sku)""",
+        WHERE query_id IN (SELECT min(query_id) FROM {shared_sql.ATTRIBUTE_ITEMS}
+        WHERE sku IS NOT NULL GROUP BY sku)""",
         tables,
     )
     taken = market.assign_offers_one_to_one(spark, tables).select("query_id", "id_product", "score")
@@ -115,7 +129,8 @@ def test_learned_weights_find_most_accepted_offers(spark, tables):
 
 def test_exactly_the_hits_without_a_verdict_get_a_probability(spark, tables):
     _, expected = run_sql(
-        f"""WITH found AS ({attribute_matching_sql.MATCH_SAME_PRODUCT}), decided AS ({learning_sql.SCORE_REVIEWED_PAIRS})
+        f"""WITH found AS ({attribute_matching_sql.MATCH_SAME_PRODUCT}),
+        decided AS ({learning_sql.SCORE_REVIEWED_PAIRS})
         SELECT * EXCLUDE (normalized_score) FROM found ANTI JOIN decided USING (sku, id_product)""",
         tables,
     )

@@ -32,7 +32,8 @@ def random_product(rng: random.Random) -> tuple:
     category = pick("MESAS DE CENTRO", "MESAS", "CADEIRAS DE BALANCO", "PUFES", "??")
     if rng.random() < 0.15:
         return " ".join(words), None, category
-    slots = pick("1", "2"), pick("MDF", "MDF/MDP", "ACO"), pick("SIM", "NAO"), f"{rng.randrange(9)} X {rng.randrange(9)}"
+    slots = [pick("1", "2"), pick("MDF", "MDF/MDP", "ACO"), pick("SIM", "NAO")]
+    slots.append(f"{rng.randrange(9)} X {rng.randrange(9)}")
     price = rng.choice([None, 0.0, 99.9, 1299.9, 1299.89])
     return " ".join(words) or None, price, category, pick("ALFA", "BETA"), pick("AZUL", "AZUL CLARO", "PRETO"), *slots
 
@@ -113,4 +114,8 @@ def test_impossible_searches_are_refused(market):
     with pytest.raises(ValueError, match="loja is not indexed"):
         search(catalog, index, SearchSpec({"loja": 1.0}, k=1))
     with pytest.raises(ValueError, match="no category"):
-        search(catalog, replace(index, fields=DESCRIPTION_INDEX), replace(TEXT_SEARCH, category_filter=CategoryFilter.TOKEN))
+        search(
+            catalog,
+            replace(index, fields=DESCRIPTION_INDEX),
+            replace(TEXT_SEARCH, category_filter=CategoryFilter.TOKEN),
+        )

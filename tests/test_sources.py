@@ -34,7 +34,9 @@ def test_csv_input_keeps_ids_quotes_and_line_breaks(spark, tmp_path):
     text = f'{BOM}nome ; EAN;Obs\r\n"Mesa; \\"Nova\\"\nAzul" ;007;x\r\n\r\n  Rack  ;0012;\nSofá;;"a\\\\b"\r\n'
     rows = read_numbered_rows(spark, write(tmp_path / "catalog.csv", text), TEXT_CATALOG)
     assert rows.columns == ["row_id", "sku", "desc_product", "Obs"]
-    assert_same_rows(rows, [(1, "007", 'Mesa; "Nova"\nAzul', "x"), (2, "0012", "Rack", None), (3, None, "Sofá", "a\\b")])
+    assert_same_rows(
+        rows, [(1, "007", 'Mesa; "Nova"\nAzul', "x"), (2, "0012", "Rack", None), (3, None, "Sofá", "a\\b")]
+    )
 
 
 @pytest.mark.parametrize("multi_line", [True, False])
@@ -128,7 +130,9 @@ def test_the_label_map_is_read_in_order(spark, tmp_path):
     assert_same_rows(found, [(1, "SOFAS", "RETRÁTIL?"), (2, "PUFES", None)])
 
 
-@pytest.mark.parametrize("text", ['[{"categoria": "SOFAS"', "", '{"categoria": "SOFAS"}', "[1]", '[{"atributos": 3}]', "[] x"])
+@pytest.mark.parametrize(
+    "text", ['[{"categoria": "SOFAS"', "", '{"categoria": "SOFAS"}', "[1]", '[{"atributos": 3}]', "[] x"]
+)
 def test_a_malformed_label_map_fails(spark, tmp_path, text):
     with pytest.raises(LabelMapError):
         read_label_entries(spark, write(tmp_path / "labels.json", text))

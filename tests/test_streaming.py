@@ -43,7 +43,9 @@ def feed(spark, tmp_path, monkeypatch):
         for rows in deliveries:
             frame(spark, schema, rows).write.parquet(inbox, mode="append")
             if fail_once and rows is deliveries[-1]:
-                with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped by the test"):
+                with monkeypatch.context() as patch, pytest.raises(
+                    StreamingQueryException, match="stopped by the test"
+                ):
                     patch.setattr(Revision, "commit", commit_and_fail)
                     run()
             run()
@@ -72,19 +74,29 @@ def test_every_update_is_routed_once(spark, feed):
     names = index_catalog_names(catalog_frame(spark, [("rack", "RACK"), ("mesa", "MESA"), ("mesa2", "MESA")]))
     output = feed(feeds.OFFER_UPDATES, UPDATES, lambda stream, folder: offers.start_routing(stream, names, folder))
     routes = offers.routes_table(spark, output).read()
-    assert_same_rows(routes.select("update_id", "id_product", "sku"), [(5, "a", "mesa"), (2, "a", "rack"), (7, "z", None)])
+    assert_same_rows(
+        routes.select("update_id", "id_product", "sku"), [(5, "a", "mesa"), (2, "a", "rack"), (7, "z", None)]
+    )
 
 
 def test_each_undercutting_update_alerts_once(spark, feed):
-    catalog = catalog_frame(spark, [("dear", "X", 100.0), ("equal", "X", 80.0), ("free", "X", 0.0), ("zero", "X", 100.0)])
-    hits = frame(spark, "query_id long, id_product string, score double", [(1, "A", 1.0), (2, "A", 1.0), (3, "A", 1.0), (4, "A", 0.0)])
+    catalog = catalog_frame(
+        spark, [("dear", "X", 100.0), ("equal", "X", 80.0), ("free", "X", 0.0), ("zero", "X", 100.0)]
+    )
+    hits = frame(
+        spark,
+        "query_id long, id_product string, score double",
+        [(1, "A", 1.0), (2, "A", 1.0), (3, "A", 1.0), (4, "A", 0.0)],
+    )
     watched = offers.watch_list(catalog, hits)
 
     def start(stream, folder):
         return offers.start_undercut_alerts(stream, watched, folder)
 
     alerts = offers.read_alerts(spark, feed(feeds.OFFER_UPDATES, UPDATES, start, fail_once=False))
-    assert_same_rows(alerts.select("update_id", "sku", "undercut_pct"), [(5, "dear", 20.0), (2, "dear", 60.0), (2, "equal", 50.0)])
+    assert_same_rows(
+        alerts.select("update_id", "sku", "undercut_pct"), [(5, "dear", 20.0), (2, "dear", 60.0), (2, "equal", 50.0)]
+    )
 
 
 def test_late_updates_correct_their_own_day(spark, feed):
@@ -96,14 +108,21 @@ def test_late_updates_correct_their_own_day(spark, feed):
 
 def test_arriving_items_get_their_hits_once(spark, feed, store):
     items = [[(1, "s", "Mesa", None, "Mesas")], [(2, "s", None, None, None, None, "Azul"), (3, None, "Geladeira")]]
-    output = feed(feeds.CATALOG_ITEMS, items, lambda stream, folder: searches.start_catalog_matching(stream, store.path, folder))
+    output = feed(
+        feeds.CATALOG_ITEMS, items, lambda stream, folder: searches.start_catalog_matching(stream, store.path, folder)
+    )
     hits = searches.hits_table(spark, output).read()
     assert_same_rows(hits.select("query_id", "hit_rank", "id_product"), [(1, 1, "A"), (2, 1, "A"), (2, 2, "B")])
 
 
 def test_every_request_is_answered_and_logged_once(spark, feed, store):
-    requests = [[(1, MONDAY, "azul", None), (2, None, "nada", 3)], [(1, MONDAY, "azul", None), (3, MONDAY - DAY, "rack azul", 1)]]
-    output = feed(feeds.SEARCH_REQUESTS, requests, lambda stream, folder: searches.start_answering(stream, store.path, folder))
+    requests = [
+        [(1, MONDAY, "azul", None), (2, None, "nada", 3)],
+        [(1, MONDAY, "azul", None), (3, MONDAY - DAY, "rack azul", 1)],
+    ]
+    output = feed(
+        feeds.SEARCH_REQUESTS, requests, lambda stream, folder: searches.start_answering(stream, store.path, folder)
+    )
     log = searches.request_log(spark, output).read().drop("best_score")
     assert_same_rows(log, [(1, MONDAY, 2, "A"), (2, None, 0, None), (3, MONDAY - DAY, 1, "B")])
     assert searches.hits_table(spark, output).read().count() == 3
