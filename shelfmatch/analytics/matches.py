@@ -10,14 +10,13 @@ from shelfmatch.operators.index import SearchIndex
 from shelfmatch.operators.labels import slot_label
 from shelfmatch.operators.scoring import field_scores
 from shelfmatch.operators.spec import SearchSpec
-from shelfmatch.sources.scratch import materialize
 
 PAIR = ["query_id", "id_product"]
 
 
 def explain_hits(hits: DataFrame, catalog: DataFrame, index: SearchIndex, spec: SearchSpec) -> DataFrame:
     """One row per hit and matching field, with the ``contribution`` that the field made to the score."""
-    scores = field_scores(materialize(hits.select(*PAIR), "hits"), catalog, index, spec.weights, spec.scoring)
+    scores = field_scores(hits.select(*PAIR), catalog, index, spec.weights, spec.scoring)
     weight = lookup(spec.weights, "field")
     return scores.withColumns(
         {

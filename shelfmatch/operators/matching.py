@@ -138,10 +138,10 @@ def rerank(
 
     The second stage has no category filter, so an offer with a wrong or missing category can win.
     """
-    hits = search(catalog, index, first).select(
+    shortlist = search(catalog, index, first).select(
         "query_id", "id_product", F.col("hit_rank").alias("text_rank"), F.col("score").alias("text_score")
     )
-    rescored = pair_points(materialize(hits, "shortlist"), catalog, index, second.weights, second.scoring)
+    rescored = pair_points(shortlist, catalog, index, second.weights, second.scoring)
     best = top_k(rescored, ["query_id"], [F.desc("points"), "id_product"], second.k, "hit_rank")
     return best.join(catalog.select("query_id", "sku"), "query_id").select(
         "query_id", "sku", "id_product", "hit_rank", to_score(F.col("points")).alias("score"), "text_rank", "text_score"

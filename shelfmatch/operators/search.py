@@ -18,7 +18,7 @@ from shelfmatch.operators.joins import broadcast_or_shuffle, fits_broadcast, tab
 from shelfmatch.operators.pruning import pruned_search
 from shelfmatch.operators.scoring import best_pairs, query_terms, term_score
 from shelfmatch.operators.spec import CategoryFilter, SearchSpec
-from shelfmatch.sources.scratch import materialize_measured
+from shelfmatch.sources.scratch import materialize_measured, scratch_folder, scratch_scope, write_table
 
 # Joined postings that a core adds up in less time than the extra stages of pruning take.
 DIRECT_POSTINGS_PER_CORE = 6_000_000
@@ -63,23 +63,18 @@ def _direct_search(
 ) -> DataFrame:
     """Score every document that shares a term.
 
-    Documents are partitioned by id, so a common term is spread evenly and all the terms of a pair
-    meet in one task. Only each task's best hits are shuffled.
+    The postings that some query asks for are partitioned by document, so a common term is spread
+    evenly and all the terms of a pair meet in one task. Pairs are never shuffled, only each task's best hits.
     """
+    keys = ["field", "term", "category"]
+    postings = documents.select("doc", "category", F.inline("terms")).join(lookups, keys, "left_semi")
     tasks = task_count(lookups.sparkSession, reach / DIRECT_POSTINGS_PER_TASK)
-    postings = documents.repartition(tasks, "doc").select("doc", "category", F.inline("terms"))
-    shared = postings.join(lookups, ["field", "term", "category"])
+    shared = postings.repartition(tasks, "doc").join(lookups, keys)
     return best_pairs(shared, term_score(spec.scoring), "doc", spec.min_fields, most_hits)
 
 
-def search(queries: DataFrame, index: SearchIndex, spec: SearchSpec) -> DataFrame:
-    """The best documents of each query: ``query_id``, the index's key, ``hit_rank, score, matched_fields``.
-
-    ``queries`` has a distinct ``query_id`` and the weighted fields under the index's names. A hit
-    passes the category filter and matches in at least ``spec.min_fields`` fields. Its score is the
-    weighted sum of its field scores, with statistics over the whole index. Equal scores go to the
-    lower key. A query without hits gives no rows.
-    """
+def plan_search(queries: DataFrame, index: SearchIndex, spec: SearchSpec) -> DataFrame:
+    """Measure the work, pick a plan for it, and return the hits of ``search`` not yet computed."""
     lookups, work = materialize_measured(
         _lookups(queries, index, spec),
         "lookups",
@@ -100,6 +95,22 @@ def search(queries: DataFrame, index: SearchIndex, spec: SearchSpec) -> DataFram
     return hits.select("query_id", F.col("doc").alias(index.fields.key), "hit_rank", score, "matched_fields")
 
 
+def search(queries: DataFrame, index: SearchIndex, spec: SearchSpec) -> DataFrame:
+    """The best documents of each query: ``query_id``, the index's key, ``hit_rank, score, matched_fields``.
+
+    ``queries`` has a distinct ``query_id`` and the weighted fields under the index's names. A hit
+    passes the category filter and matches in at least ``spec.min_fields`` fields. Its score is the
+    weighted sum of its field scores, with statistics over the whole index. Equal scores go to the
+    lower key. A query without hits gives no rows.
+
+    The search runs at once and its hits are written down. Their size is then known, so that
+    fetching the documents of a few hits does not shuffle the corpus.
+    """
+    path = f"{scratch_folder(queries.sparkSession, 'hits')}/rows"
+    with scratch_scope():
+        return write_table(plan_search(queries, index, spec), path)
+
+
 def queries_with_hits(queries: DataFrame, index: SearchIndex, spec: SearchSpec) -> DataFrame:
     """The ``query_id`` of every query that ``search`` would find something for.
 

@@ -39,7 +39,7 @@ SAME_PRODUCT_WEIGHTS = {
 WEIGHT_PROFILES = {"competitor": COMPETITOR_WEIGHTS, "same_product": SAME_PRODUCT_WEIGHTS}
 
 # The ``slack`` of an approximate search.
-APPROXIMATE_SLACK = 1.15
+APPROXIMATE_SLACK = 1.3
 
 # Matching fields are tracked as the bits of one long.
 MAX_FIELDS = 63

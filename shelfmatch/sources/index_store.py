@@ -23,7 +23,7 @@ from shelfmatch.operators.index import (
     with_terms,
 )
 from shelfmatch.sources.revisions import Revision, current_revision, new_revision
-from shelfmatch.sources.scratch import write_table
+from shelfmatch.sources.scratch import materialize, scratch_scope, write_table
 
 # With this many layers, the next merge first folds them into one.
 MAX_LAYERS = 32
@@ -62,6 +62,7 @@ class IndexStore:
         index = SearchIndex(fields, entries, count_term_stats(entries), count_field_stats(entries), counted.get["size"])
         return self._commit(revision, index, [revision.number])
 
+    @scratch_scope()
     def merge(self, documents: DataFrame) -> SearchIndex:
         """Upsert whole ``documents``, which have distinct keys. Documents they do not mention stay.
 
@@ -72,19 +73,22 @@ class IndexStore:
             self.compact()
         before, layers = self.open(), self._layers()
         key = before.fields.key
-        stored = before.entries.select(key, F.col("update_id").alias("stored_update"), "stored_in")
+        # With the delivery's size known, a small one is found in the corpus by one scan and no shuffle.
+        delivered = materialize(_with_update_id(documents), "delivery")
+        touched = materialize(before.entries.join(delivered, key, "left_semi"), "touched")
+
+        stored = touched.select(key, F.col("update_id").alias("stored_update"), "stored_in")
         outdated = F.coalesce(F.col("update_id") <= F.col("stored_update"), F.lit(False))
         counted = Observation()
         accepted = (
-            _with_update_id(documents)
-            .join(stored, key, "left")
+            delivered.join(stored, key, "left")
             .where(~outdated)
             .observe(counted, F.count_if(F.col("stored_in").isNull()).alias("added"))
             .select(*before.documents.columns)
         )
         revision = new_revision(self.spark, self.path)
         entries = self._write_entries(accepted, before.fields, revision)
-        term_stats, field_stats = adjusted_stats(before, entries, before.entries.join(entries, key, "left_semi"))
+        term_stats, field_stats = adjusted_stats(before, entries, touched.join(entries, key, "left_semi"))
         changes = SearchIndex(before.fields, entries, term_stats, field_stats, before.size + counted.get["added"])
         return self._commit(revision, changes, [*layers, revision.number])
 

@@ -1,10 +1,8 @@
 """Comparing results, with each other and with DuckDB."""
 
-import io
 import math
 import re
 from collections.abc import Iterable, Sequence
-from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -52,9 +50,7 @@ def assert_matches_sql(frame: DataFrame, statement: str, folder: str) -> None:
 
 
 def physical_plan(frame: DataFrame) -> str:
-    with redirect_stdout(io.StringIO()) as shown:
-        frame.explain()
-    return shown.getvalue()
+    return frame._jdf.queryExecution().executedPlan().toString()
 
 
 def assert_stays_in_spark(frame: DataFrame) -> None:

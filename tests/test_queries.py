@@ -6,8 +6,10 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from importlib import import_module
 from statistics import mean
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from shelfmatch.analytics.prices import QUANTILES
 from shelfmatch.cli import ready_made_queries
@@ -34,10 +36,19 @@ STATEMENTS = {
 
 @pytest.fixture(scope="module")
 def started(request, spark, tables):
-    """The selected queries, run side by side: on small tables one alone leaves most cores idle."""
+    """The selected queries, run side by side: on small tables one alone leaves most cores idle.
+
+    The plan of every table that they write on the way is checked too.
+    """
+    write = DataFrameWriter.parquet
+
+    def checked_write(writer, *args, **options):
+        assert_stays_in_spark(writer._df)
+        write(writer, *args, **options)
+
     selected = [item for item in request.session.items if item.originalname == "test_query_equals_its_statement"]
     names = [item.callspec.params["name"] for item in selected]
-    with ThreadPoolExecutor(4) as pool:
+    with patch.object(DataFrameWriter, "parquet", checked_write), ThreadPoolExecutor(4) as pool:
         yield {name: pool.submit(QUERIES[name], spark, tables) for name in names}
         pool.shutdown(cancel_futures=True)
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfmatch.operators.index import ATTRIBUTE_INDEX, DESCRIPTION_INDEX, build_index
-from shelfmatch.operators.search import queries_with_hits, search
+from shelfmatch.operators.search import plan_search, queries_with_hits, search
 from shelfmatch.operators.spec import COMPETITOR_SEARCH, SAME_PRODUCT_SEARCH, TEXT_SEARCH, CategoryFilter, SearchSpec
 from shelfmatch.queries.inputs import Inputs
 from tests import brute_force
@@ -94,7 +94,7 @@ def test_an_empty_index_gives_no_hits(spark, market, prune):
 
 
 def test_the_direct_plan_shuffles_hits_but_no_pairs(market):
-    plan = physical_plan(search(*market, SPECS["text"]))
+    plan = physical_plan(plan_search(*market, SPECS["text"]))
     assert plan.count("Exchange hashpartitioning") == 2
     assert "Partial" in plan and "WindowGroupLimit" in plan
 
@@ -102,7 +102,7 @@ def test_the_direct_plan_shuffles_hits_but_no_pairs(market):
 @pytest.mark.parametrize("limit", ["joins.BROADCAST_BYTES", "search.DIRECT_POSTINGS_PER_CORE"])
 def test_work_beyond_a_limit_takes_the_pruned_plan(market, monkeypatch, limit):
     monkeypatch.setattr(f"shelfmatch.operators.{limit}", 100)
-    assert "left_band" in physical_plan(search(*market, SPECS["text"]))
+    assert "left_band" in physical_plan(plan_search(*market, SPECS["text"]))
 
 
 def test_impossible_searches_are_refused(market):
