@@ -13,6 +13,7 @@ from shelfmatch.operators.categories import admitted_categories
 from shelfmatch.operators.index import ATTRIBUTE_INDEX, IndexFields, SearchIndex
 from shelfmatch.operators.search import queries_with_hits
 from shelfmatch.operators.spec import WEIGHT_PROFILES, CategoryFilter, SearchSpec
+from shelfmatch.sources.scratch import materialize
 
 # A sketch has 2 ** 13 registers, for a standard error of about 1.2%.
 SKETCH_BITS = 13
@@ -98,7 +99,7 @@ def estimate_reach(catalog: DataFrame, offers: DataFrame) -> DataFrame:
     postings_reached = F.coalesce(F.sum("df"), F.lit(0))
     estimate = F.greatest(F.hll_sketch_estimate(F.hll_union_agg("sketch", True)), F.max("df"))
     return (
-        asked.join(sketches, "term", "left")
+        asked.join(materialize(sketches, "sketches"), "term", "left")
         .groupBy("query_id", "sku")
         .agg(
             F.count("term").cast("int").alias("terms"),

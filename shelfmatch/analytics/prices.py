@@ -7,6 +7,7 @@ from shelfmatch.functions.prices import positive_price, price_key
 from shelfmatch.functions.text import null_to_empty
 from shelfmatch.operators.categories import admitted_categories
 from shelfmatch.operators.sequences import previous_value
+from shelfmatch.sources.scratch import materialize
 
 QUANTILES = {"p05": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
 
@@ -20,23 +21,27 @@ def count_equal_prices(catalog: DataFrame, offers: DataFrame) -> DataFrame:
     Offers are counted per price and category first, so a popular price never multiplies rows.
     """
     price = price_key(F.col("preco_medio")).alias("price")
-    counts = offers.groupBy(price, null_to_empty("categoria").alias("offer_categoria")).count()
-    items = catalog.select(
-        "query_id", "sku", "preco_medio", price, null_to_empty("categoria").alias("catalog_categoria")
+    market = offers.groupBy(price, null_to_empty("categoria").alias("categoria")).count()
+    market = materialize(market, "prices")
+    items = catalog.select("query_id", "sku", "preco_medio", price, null_to_empty("categoria").alias("scope"))
+    admitted = admitted_categories(catalog, market).select(
+        F.col("catalog_categoria").alias("scope"),
+        F.col("offer_categoria").alias("categoria"),
+        F.lit(True).alias("admitted"),
     )
-    items = items.where(F.col("price").isNotNull())
-    asked = ["price", "catalog_categoria"]
-    anywhere = counts.groupBy("price").agg(F.sum("count").alias("equal_offers"))
-    in_category = (
-        items.select(*asked)
+    counts = (
+        items.select("price", "scope")
         .distinct()
-        .join(admitted_categories(catalog, offers), "catalog_categoria")
-        .join(counts, ["price", "offer_categoria"])
-        .groupBy(*asked)
-        .agg(F.sum("count").alias("equal_offers_in_category"))
+        .join(market, "price")
+        .join(admitted, ["scope", "categoria"], "left")
+        .groupBy("price", "scope")
+        .agg(
+            F.sum("count").alias("equal_offers"),
+            F.sum(F.when(F.col("admitted"), F.col("count"))).alias("equal_offers_in_category"),
+        )
     )
     totals = ["equal_offers", "equal_offers_in_category"]
-    counted = items.join(anywhere, "price", "left").join(in_category, asked, "left")
+    counted = items.where(F.col("price").isNotNull()).join(materialize(counts, "counts"), ["price", "scope"], "left")
     return counted.select("query_id", "sku", "preco_medio", *totals).fillna(0, totals)
 
 

@@ -28,7 +28,7 @@ def settled_verdicts(reviews: DataFrame, catalog: DataFrame, offers: DataFrame)
         .groupBy(upper_id("sku").alias("sku"), upper_id("id_product").alias("id_product"))
         .agg(F.max_by("is_match", "review_id").alias("is_match"))
     )
-    items = catalog.groupBy("sku").agg(F.min("query_id").alias("query_id"))
+    items = materialize(catalog.groupBy("sku").agg(F.min("query_id").alias("query_id")), "items")
     known = verdicts.join(items, "sku").join(offers, "id_product", "left_semi")
     return materialize(known.select("query_id", "sku", "id_product", "is_match"), "verdicts")
 

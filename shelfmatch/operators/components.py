@@ -1,4 +1,4 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020)."""
+"""Connected components by randomized contraction (Bögeholz, Brand and Todor, 2020)."""
 
 from itertools import count
 

@@ -18,7 +18,7 @@ from shelfmatch.columns import TEXT_FIELDS
 from shelfmatch.functions import bm25
 from shelfmatch.functions.prices import price_key
 from shelfmatch.functions.tokens import count_terms, stored_length, tokenize
-from shelfmatch.sources.scratch import materialize_measured
+from shelfmatch.sources.scratch import materialize, materialize_measured
 
 TERM_STATS_SCHEMA = "field string, term string, df long, total_tf long"
 FIELD_STATS_SCHEMA = "field string, n_docs long, total_tokens long"
@@ -78,6 +78,8 @@ def count_field_stats(entries: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class SearchIndex:
+    """The three tables of an index, what they cover, and ``size``, the number of documents."""
+
     fields: IndexFields
     entries: DataFrame
     term_stats: DataFrame
@@ -129,7 +131,9 @@ class SearchIndex:
 def build_index(documents: DataFrame, fields: IndexFields) -> SearchIndex:
     """Index documents with distinct keys for this application. ``IndexStore`` keeps one for later jobs."""
     entries, totals = materialize_measured(with_terms(documents, fields), "entries", size=F.count("*"))
-    return SearchIndex(fields, entries, count_term_stats(entries), count_field_stats(entries), totals["size"])
+    term_stats = materialize(count_term_stats(entries), "term-stats")
+    field_stats = materialize(count_field_stats(entries), "field-stats")
+    return SearchIndex(fields, entries, term_stats, field_stats, totals["size"])
 
 
 def _adjust(stats: DataFrame, added: DataFrame, removed: DataFrame, documents: str, tokens: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 They are written as Parquet tables. A written table outlives any executor, can be read column by
 column, and tells Catalyst its true size, so later joins are planned on facts and not on estimates.
+Writing an aggregate down also lets adaptive execution split a hot key in a join with it, which it
+cannot do while the join reuses the aggregate's partitioning.
 """
 
 import tempfile
