@@ -2,31 +2,58 @@
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmatch.operators.ranking import first_per_key
-from shelfmatch.sources.scratch import materialize, materialize_measured, scratch_folder, write_table
+from shelfmatch.sources.scratch import materialize_measured, scratch_folder, write_table
+
+PAIR = ["query_id", "id_product"]
+
+# When a pass settles fewer candidates than this, the next one also walks through this many in order.
+WALKED_CANDIDATES = 2048
+
+
+def _best_first() -> list[Column]:
+    return [(-F.col("score")).alias("cost"), *map(F.col, PAIR)]
+
+
+def _best_at_both_ends(free: DataFrame) -> DataFrame:
+    """Nothing can get in the way of these candidates, so they are all taken at once (Preis, 1999)."""
+    of_item, of_offer = (first_per_key(free, [end], *_best_first()).select(*PAIR) for end in PAIR)
+    return of_item.join(of_offer, PAIR, "left_semi")
+
+
+def _taken_from_the_top(free: DataFrame) -> DataFrame:
+    """The winners among the best few candidates, whose fate no other candidate can change."""
+
+    def consider(taken: Column, pair: Column) -> Column:
+        item_used, offer_used = (F.array_contains(taken[end], pair[end]) for end in PAIR)
+        return F.when(item_used | offer_used, taken).otherwise(F.array_append(taken, pair))
+
+    top = free.select(F.struct(*_best_first()).alias("pair")).orderBy("pair").limit(WALKED_CANDIDATES)
+    in_order = top.agg(F.sort_array(F.collect_list("pair")).alias("pairs"))
+    return in_order.select(F.inline(F.aggregate("pairs", F.slice("pairs", 1, 0), consider))).select(*PAIR)
 
 
 def assign_greedily(candidates: DataFrame) -> DataFrame:
     """The candidates that are taken when going through them best first, skipping those with an end already taken.
 
-    The order is by ``score`` descending, then ``query_id``, then ``id_product``. Nothing is sorted
-    globally: a candidate that is the best one left at both of its ends would be taken in that order
-    too, so each pass takes all of those at once (Preis, 1999). Passes are needed only as far as
-    one decision hangs on another, which for items that share their k candidates is k times.
+    The order is by ``score`` descending, then ``query_id``, then ``id_product``. The result is
+    reached in parallel passes, until no candidate is left. Where each decision hangs on the one
+    before, a pass would settle almost nothing; walking through the best candidates keeps such chains moving.
     """
-    best_first = (F.desc("score"), "query_id", "id_product")
     spark = candidates.sparkSession
     taken = scratch_folder(spark, "assigned")
-    free = materialize(candidates, "candidates")
+    free, left = materialize_measured(candidates, "candidates", pairs=F.count("*"))
+    stalled = False
     for number in count():
-        of_item = first_per_key(free, ["query_id"], *best_first)
-        of_offer = first_per_key(free, ["id_product"], *best_first)
-        winners = write_table(of_item.join(of_offer, ["query_id", "id_product"], "left_semi"), f"{taken}/{number}")
+        winners = _best_at_both_ends(free).union(_taken_from_the_top(free)) if stalled else _best_at_both_ends(free)
+        winners = write_table(free.join(winners, PAIR, "left_semi"), f"{taken}/{number}")
         untouched = free.join(winners, "query_id", "left_anti").join(winners, "id_product", "left_anti")
+        before = left["pairs"]
         free, left = materialize_measured(untouched, "candidates", pairs=F.count("*"))
         if left["pairs"] == 0:
             break
+        stalled = before - left["pairs"] < WALKED_CANDIDATES
     return spark.read.schema(candidates.schema).parquet(taken, recursiveFileLookup=True)

@@ -38,7 +38,7 @@ def read_rows(spark: SparkSession, path: str, layout: Layout, *, multi_line: boo
     missing = [header for header in layout.headers.values() if header.lower() not in found]
     if missing:
         raise MissingColumnsError(
-            f"{path} is not a {layout.name} file: it lacks {', '.join(missing)} "
+            f"{path} does not fit the layout {layout.name}: it lacks {', '.join(missing)} "
             f"(found {raw.columns} with separator {layout.separator!r})"
         )
 
@@ -57,5 +57,6 @@ def read_numbered_rows(spark: SparkSession, path: str, layout: Layout, *, multi_
     rows = read_rows(spark, path, layout, multi_line=multi_line)
     if dict(rows.dtypes)["row_id"] == "bigint":
         return rows
-    numbered = running_total(rows.withColumnRenamed("row_id", "_place"), [], ["_place"], F.lit(1), "row_id")
+    placed = rows.withColumnRenamed("row_id", "_place").withColumn("_source", F.lit(path))
+    numbered = running_total(placed, ["_source"], ["_place"], F.lit(1), "row_id")
     return numbered.select(*map(named_column, rows.columns))

@@ -73,3 +73,9 @@ def test_assignment_equals_taking_pairs_in_order(spark):
     others = [(item, f"o{offer}", float(rng.randrange(6))) for item in range(60) for offer in rng.sample(range(40), 4)]
     taken = assign_greedily(frame(spark, "query_id long, id_product string, score double", copies + others))
     assert_same_rows(taken, brute_force.assign(copies + others))
+
+
+def test_assignment_gets_through_a_long_chain_of_dependent_decisions(spark):
+    chain = [((step + 1) // 2, f"o{step // 2}", 5000.0 - step) for step in range(5000)]
+    taken = assign_greedily(frame(spark, "query_id long, id_product string, score double", chain))
+    assert_same_rows(taken, brute_force.assign(chain))
