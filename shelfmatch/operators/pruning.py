@@ -27,18 +27,20 @@ from pyspark.sql import functions as F
 from shelfmatch.functions import bloom
 from shelfmatch.functions.bm25 import POINTS_PER_SCORE, TOTAL_STEP, rounding_margin, to_points
 from shelfmatch.functions.lookup import lookup
-from shelfmatch.operators.joins import tiled_join
+from shelfmatch.operators.joins import fits_broadcast, table_bytes, tiled_join
 from shelfmatch.operators.ranking import top_k
-from shelfmatch.operators.scoring import best_pairs
+from shelfmatch.operators.scoring import best_pairs, sum_pairs
 from shelfmatch.operators.spec import SearchSpec
-from shelfmatch.sources.scratch import materialize
+from shelfmatch.sources.scratch import materialize, materialize_measured
 
 # Query terms that are tested against a document's filter. Any further ones are assumed to be present.
 TESTED_TERMS = 12
 
-# Step 1 reads about SEED_FACTOR * sqrt(k * reachable postings) postings per query. More would raise
-# the bar a little, at the price of sorting them; the square root balances the two costs.
+# Step 1 reads about SEED_FACTOR * sqrt((k + SEED_PADDING) * reachable postings) postings per query.
+# More would raise the bar a little, at the price of sorting them; the square root balances the two
+# costs. The padding is for small k, where the bar hangs on very few documents.
 SEED_FACTOR = 1.5
+SEED_PADDING = 8
 
 # Joined pairs per task: step 1 sorts them all, step 3 discards nearly all at once.
 SEED_PAIRS_PER_TASK = 5_000_000
@@ -47,6 +49,10 @@ FILTERED_PAIRS_PER_TASK = 100_000_000
 # Bounds are added up as doubles, whose relative error stays below this.
 _DOUBLE_ERROR = 1e-14
 
+# The bar of a query that has fewer seed hits than it wants. Every pair clears it.
+_NO_BAR = -2 * TOTAL_STEP
+
+_BYTES_PER_TERM = 16
 _FILTER_COLUMNS = [f"filter_{word}" for word in range(bloom.WORDS)]
 
 
@@ -110,8 +116,8 @@ def _plans(lookups: DataFrame, lists: DataFrame, min_fields: int) -> DataFrame:
         return _or_zero(total.over(in_order.rowsBetween(Window.unboundedPreceding, -1)))
 
     wanted = F.col("hits_wanted").cast("double")
-    least = 3 * wanted + 16
-    budget_left = least + SEED_FACTOR * F.sqrt(wanted * F.sum("size").over(whole)) - before(F.sum("size"))
+    least, reachable = 3 * wanted + 16, F.sum("size").over(whole)
+    budget_left = least + SEED_FACTOR * F.sqrt((wanted + SEED_PADDING) * reachable) - before(F.sum("size"))
     # Short lists often hold the same few documents, so go on until one list alone can fill the ranking.
     seeds = (budget_left > 0) | (before(F.max("size")) < wanted)
     step = F.struct(
@@ -142,6 +148,7 @@ class _PrunedSearch:
     """``lists`` has the ``size`` and ``top_impact`` of each term's postings in each category."""
 
     vectors: DataFrame
+    vector_bytes: int
     lists: DataFrame
     plans: DataFrame
     admitted: DataFrame
@@ -163,10 +170,10 @@ class _PrunedSearch:
         return columns
 
     @cached_property
-    def bound(self) -> Column:
-        """The most points that a pair can have if the probed term is the first step that the document holds.
+    def tested_bound(self) -> Column:
+        """The most points that a pair can get from the probed step and the tested ones after it.
 
-        A document that also holds an earlier step is found through that one, with a higher bound.
+        Earlier steps can be ignored: a document that holds one is also found through that, with a higher bound.
         """
         words = [F.col(name) for name in _FILTER_COLUMNS]
 
@@ -175,7 +182,7 @@ class _PrunedSearch:
             return F.when(bloom.may_hold(words, F.col(f"hash_{slot}")), F.least(f"top_{slot}", at_peak)).otherwise(0)
 
         own = to_points(F.col("idf") * F.col("impact"), F.col("boost"))
-        return reduce(operator.add, map(gain, range(TESTED_TERMS)), own + F.col("untested"))
+        return reduce(operator.add, map(gain, range(TESTED_TERMS)), own)
 
     def probe(self, plans: DataFrame, wanted: Column, pairs_per_task: int) -> DataFrame:
         """Join the ``wanted`` steps of ``plans`` to the postings of their terms."""
@@ -190,46 +197,60 @@ class _PrunedSearch:
             pairs_per_task=pairs_per_task,
         )
 
-    def verify(self, pairs: DataFrame) -> DataFrame:
-        """Score distinct ``(query_id, doc)`` pairs exactly and rank them."""
+    def verify(self, pairs: DataFrame, plans: DataFrame) -> DataFrame:
+        """Score distinct ``(query_id, doc)`` pairs exactly, and rank those that reach the ``bar`` in ``plans``."""
         impacts = self.vectors.select("doc", F.col("terms").alias("held"), "impacts")
-        terms = pairs.join(impacts, "doc").join(self.plans, "query_id").select("*", F.inline("steps"))
-        shared = terms.where(F.array_contains("held", F.col("term")))
+        # What is joined first travels with every pair through the second join, unless that is a broadcast.
+        if fits_broadcast(self.vector_bytes):
+            both = pairs.join(plans, "query_id").join(F.broadcast(impacts), "doc")
+        else:
+            both = pairs.join(impacts, "doc").join(plans, "query_id")
+        shared = both.select("*", F.inline("steps")).where(F.array_contains("held", F.col("term")))
         impact = F.get("impacts", F.array_position("held", F.col("term")).cast("int") - 1)
-        return best_pairs(shared, F.col("idf") * impact, "doc", self.spec.min_fields, self.most_hits)
+        scored = sum_pairs(shared, F.col("idf") * impact, "bar").where(F.col("points") >= F.col("bar"))
+        return best_pairs(scored.drop("bar"), self.spec.min_fields, self.most_hits)
 
     def seed_hits(self) -> DataFrame:
+        """Step 1: the best hits among a sample of the documents that hold each query's first steps."""
         sampled = self.probe(self.plans, F.col("share") > 0, SEED_PAIRS_PER_TASK).where(F.col("draw") < F.col("share"))
-        bounded = sampled.select("query_id", "position", "doc", self.bound.alias("bound"))
+        bounded = sampled.select("query_id", "position", "doc", self.tested_bound.alias("bound"))
         promising, count = [F.desc("bound"), "doc"], self.most_hits * 3 // 2 + 4
         per_step = top_k(bounded, ["query_id", "position"], promising, count, "place")
         found = per_step.repartition("query_id").groupBy("query_id", "doc").agg(F.max("bound").alias("bound"))
-        return self.verify(top_k(found, ["query_id"], promising, count, "place").select("query_id", "doc"))
+        seeds = top_k(found, ["query_id"], promising, count, "place").select("query_id", "doc")
+        return self.verify(seeds, self.plans.withColumn("bar", F.lit(_NO_BAR)))
 
-    def challengers(self, seed_hits: DataFrame) -> DataFrame:
-        """The pairs that may beat a query's last seed hit. A query with too few seed hits has no bar."""
+    def with_bars(self, seed_hits: DataFrame) -> DataFrame:
+        """The plans with ``bar``, the fewest points that tie with the last seed hit, and that hit's ``bar_doc``."""
         last = seed_hits.where(F.col("hit_rank") == F.col("hits_wanted"))
-        lowest_tie = F.col("points") - TOTAL_STEP // 2
-        bars = last.select("query_id", lowest_tie.alias("bar"), F.col("doc").alias("bar_doc"))
-        plans = self.plans.join(bars, "query_id", "left").fillna({"bar": -TOTAL_STEP, "bar_doc": 0})
+        bars = last.select("query_id", (F.col("points") - TOTAL_STEP // 2).alias("bar"), F.col("doc").alias("bar_doc"))
+        return self.plans.join(bars, "query_id", "left").fillna({"bar": _NO_BAR, "bar_doc": 0})
+
+    def challengers(self, plans: DataFrame) -> DataFrame:
+        """Steps 2 and 3: the pairs that may beat their query's last seed hit."""
         needed = F.col("bar") * (1 - _DOUBLE_ERROR)
         reached = self.probe(plans, F.col("ceiling") >= needed * self.spec.slack, FILTERED_PAIRS_PER_TASK)
         # A tie is enough only for a document whose key comes before that of the last seed hit.
         handicap = F.when(F.col("doc") < F.col("bar_doc"), 0).otherwise(TOTAL_STEP)
-        return reached.where(self.bound >= needed + handicap).select("query_id", "doc")
+        return reached.where(self.tested_bound + F.col("untested") >= needed + handicap).select("query_id", "doc")
 
 
 def pruned_search(
     lookups: DataFrame, documents: DataFrame, mean_lengths: Mapping[str, float], spec: SearchSpec, most_hits: int
 ) -> DataFrame:
     """Rank ``documents`` (``doc, category, terms``) for the query terms in ``lookups``."""
-    vectors = materialize(_vectors(documents, mean_lengths, spec, most_hits), "vectors")
+    vectors, measured = materialize_measured(
+        _vectors(documents, mean_lengths, spec, most_hits),
+        "vectors",
+        bytes=table_bytes() + _BYTES_PER_TERM * _or_zero(F.sum(F.size("terms"))),
+    )
     by_term = _postings(vectors).groupBy("term", "category")
     lists = materialize(by_term.agg(F.count("*").alias("size"), F.max("impact").alias("top_impact")), "lists")
     plans = materialize(_plans(lookups, lists, spec.min_fields), "plans")
     admitted = materialize(lookups.select("scope", "category").distinct(), "admitted")
+    search = _PrunedSearch(vectors, measured["bytes"], lists, plans, admitted, spec, most_hits)
 
-    search = _PrunedSearch(vectors, lists, plans, admitted, spec, most_hits)
-    seed_hits = materialize(search.seed_hits().drop("matched_fields"), "seeds")
-    hits = search.verify(search.challengers(seed_hits).union(seed_hits.select("query_id", "doc")).distinct())
+    seed_hits = materialize(search.seed_hits(), "seeds")
+    barred = materialize(search.with_bars(seed_hits), "bars")
+    hits = search.verify(search.challengers(barred).union(seed_hits.select("query_id", "doc")).distinct(), barred)
     return hits.join(vectors.select("doc", "key"), "doc").drop("doc").withColumnRenamed("key", "doc")

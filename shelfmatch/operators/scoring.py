@@ -67,16 +67,16 @@ def pair_points(
     return terms.groupBy(*pairs.columns).agg(total_points(term_score(scoring), F.col("boost")).alias("points"))
 
 
-def best_pairs(term_rows: DataFrame, score: Column, key: str, min_fields: int, most_hits: int) -> DataFrame:
-    """Add up the shared terms of each pair, and keep the ``hits_wanted`` best pairs of each query.
-
-    ``most_hits`` is the largest ``hits_wanted``. Equal points go to the lower key.
-    """
-    pairs = term_rows.groupBy("query_id", key, "hits_wanted").agg(
+def sum_pairs(term_rows: DataFrame, score: Column, *carried: str) -> DataFrame:
+    """Add up the shared terms of each ``(query_id, doc)`` into ``points`` and ``matched_fields``."""
+    return term_rows.groupBy("query_id", "doc", "hits_wanted", *carried).agg(
         total_points(score, F.col("boost")).alias("points"),
         F.bit_count(F.bit_or("field_bit")).alias("matched_fields"),
     )
-    if min_fields > 1:
-        pairs = pairs.where(F.col("matched_fields") >= min_fields)
-    ranked = top_k(pairs, ["query_id"], [F.desc("points"), key], most_hits, "hit_rank")
+
+
+def best_pairs(pairs: DataFrame, min_fields: int, most_hits: int) -> DataFrame:
+    """The ``hits_wanted`` best pairs of each query, at most ``most_hits``. Equal points go to the lower ``doc``."""
+    eligible = pairs.where(F.col("matched_fields") >= min_fields)
+    ranked = top_k(eligible, ["query_id"], [F.desc("points"), "doc"], most_hits, "hit_rank")
     return ranked.where(F.col("hit_rank") <= F.col("hits_wanted"))

@@ -16,7 +16,7 @@ from shelfmatch.operators.categories import admitted_categories
 from shelfmatch.operators.index import SearchIndex
 from shelfmatch.operators.joins import broadcast_or_shuffle, fits_broadcast, table_bytes, task_count
 from shelfmatch.operators.pruning import pruned_search
-from shelfmatch.operators.scoring import best_pairs, query_terms, term_score
+from shelfmatch.operators.scoring import best_pairs, query_terms, sum_pairs, term_score
 from shelfmatch.operators.spec import CategoryFilter, SearchSpec
 from shelfmatch.sources.scratch import materialize_measured, scratch_folder, scratch_scope, write_table
 
@@ -70,7 +70,7 @@ def _direct_search(
     postings = documents.select("doc", "category", F.inline("terms")).join(lookups, keys, "left_semi")
     tasks = task_count(lookups.sparkSession, reach / DIRECT_POSTINGS_PER_TASK)
     shared = postings.repartition(tasks, "doc").join(lookups, keys)
-    return best_pairs(shared, term_score(spec.scoring), "doc", spec.min_fields, most_hits)
+    return best_pairs(sum_pairs(shared, term_score(spec.scoring)), spec.min_fields, most_hits)
 
 
 def plan_search(queries: DataFrame, index: SearchIndex, spec: SearchSpec) -> DataFrame:

@@ -7,9 +7,7 @@ from shelfmatch.session import get_session
 
 @pytest.fixture(scope="session")
 def spark():
-    session = get_session(
-        {"spark.master": "local[*]", "spark.sql.shuffle.partitions": "8", "spark.buffer.pageSize": "2m"}
-    )
+    session = get_session({"spark.master": "local[*]", "spark.sql.shuffle.partitions": "8"})
     session.sparkContext.setLogLevel("ERROR")
     return session
 
