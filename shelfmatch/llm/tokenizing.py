@@ -42,6 +42,7 @@ def _fragments(texts: pa.Array, cut_words: bool) -> pa.Array:
     if cut_words:
         gaps = np.flatnonzero((content[:-1] == ord(" ")) | (content[:-1] == ord("\n")))
         cuts[gaps] = _VISIBLE[content[gaps + 1]]
+        cuts[offsets - 1] = False  # What follows a text's last byte belongs to the next text.
         signs = np.flatnonzero((content[1:] > ord(" ")) & (content[1:] < ord("A"))) + 1
         cuts[signs] = _MARK[content[signs]] & _LETTER[content[signs - 1]]
     cuts[offsets] = True
