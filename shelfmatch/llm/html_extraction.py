@@ -3,7 +3,8 @@
 Content has many characters per tag and few of them in links. Every node gets such a density, and a
 *density sum*, that of its children together. The container with the largest sum is content. The least
 density on the path from it to the body is the threshold for further content: each node that reaches it,
-as all its ancestors do, contributes the container with the largest sum below it.
+as all its ancestors do, contributes the container with the largest sum below it, if that continues
+the article. A line of small print passes the threshold on a page full of links, but continues nothing.
 
 Text in what the page itself calls furniture counts as link text, and is never returned.
 """
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmatch.llm.arrays import small_batches
-from shelfmatch.llm.html_tree import BLOCKS, CONTAINERS, TEXT, Node, parse_page
+from shelfmatch.llm.html_tree import BLOCKS, CONTAINERS, PARAGRAPHS, TEXT, Node, parse_page
 from shelfmatch.llm.rows import utf8
 
 # A container with this many links, which hold this share of its text, is a menu.
@@ -29,6 +30,9 @@ DECLARED_WEIGHT = 4.0
 DECLARING_TAGS = ("article", "main")
 HEADINGS = ("h1", "h2", "h3")
 
+# Further content continues the article if it is built alike, stands beside it, or has this share of its sum.
+RIVAL_SHARE = 0.5
+
 _BATCH_BYTES = 2**21
 
 
@@ -65,6 +69,7 @@ class _Page:
             composite_density(size, count - 1, link_size, link_count, share)
             for size, count, link_size, link_count in zip(chars, tags, link_chars, link_tags)
         ]
+        self.sums = self._density_sums()
         self.densest = self._find_densest()
 
     def _find_furniture(self, own: list[int], chars: list[int]) -> list[bool]:
@@ -81,14 +86,18 @@ class _Page:
             dropped[here] = dropped[node.parent] or named or (menu and node.tag in CONTAINERS)
         return dropped
 
-    def _find_densest(self) -> list[int]:
-        """For each node, the container with the largest density sum in its subtree, or else the node itself."""
+    def _density_sums(self) -> list[float]:
         nodes = self.nodes
         sums, weights = [0.0] * len(nodes), [1.0] * len(nodes)
         for here, node in enumerate(nodes[1:], start=1):
             weights[here] = DECLARED_WEIGHT if node.tag in DECLARING_TAGS else weights[node.parent]
             if nodes[node.parent].tag in CONTAINERS:
                 sums[node.parent] += weights[node.parent] * self.density[here]
+        return sums
+
+    def _find_densest(self) -> list[int]:
+        """For each node, the container with the largest density sum in its subtree, or else the node itself."""
+        nodes, sums = self.nodes, self.sums
         densest = list(range(len(nodes)))
         for here in range(len(nodes) - 1, 0, -1):
             parent = nodes[here].parent
@@ -100,6 +109,12 @@ class _Page:
             yield here
             here = self.nodes[here].parent
 
+    def _continues(self, here: int, best: int) -> bool:
+        node, main = self.nodes[here], self.nodes[best]
+        alike = (node.tag, node.classes) == (main.tag, main.classes) and (node.classes != "" or node.tag == "section")
+        beside = node.tag in PARAGRAPHS and node.parent == main.parent != 0
+        return alike or beside or self.sums[here] >= RIVAL_SHARE * self.sums[best]
+
     def content(self) -> range:
         """The nodes from the first selected subtree to the last. An ``article`` is selected as a whole."""
         nodes, path = self.nodes, list(self._ancestry(self.densest[0]))
@@ -108,7 +123,7 @@ class _Page:
         selected, here = [scope if nodes[scope].tag == "article" else path[0]], scope
         while here < nodes[scope].end:
             dense = self.density[here] >= threshold and not self.dropped[here]
-            if dense and nodes[here].tag in BLOCKS:
+            if dense and nodes[here].tag in BLOCKS and self._continues(self.densest[here], path[0]):
                 selected.append(self.densest[here])
             here = here + 1 if dense else nodes[here].end
         return range(self._with_headings(min(selected), scope), max(nodes[here].end for here in selected))

@@ -56,6 +56,7 @@ class Node:
     end: int = 0
     in_link: bool = False
     furniture: bool = False
+    classes: str = ""
     text: str = ""
     block: int = 0
 
@@ -88,7 +89,8 @@ class _Builder(HTMLParser):
         if hidden and self.unseen_from is None:
             self.unseen_from = here
         in_link = self.nodes[parent].in_link or (tag == "a" and "href" in named)
-        self.nodes.append(Node(tag, parent, in_link=in_link, furniture=self._is_furniture(tag, named)))
+        furniture = self._is_furniture(tag, named)
+        self.nodes.append(Node(tag, parent, in_link=in_link, furniture=furniture, classes=named.get("class", "")))
         self.open.append(here)
         self.open_tags[tag] += 1
         if tag in BLOCKS:
