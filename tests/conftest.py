@@ -4,10 +4,18 @@ import pytest
 
 from shelfmatch.session import get_session
 
+# One JVM serves the whole suite, so its cores and its heap are fixed and do not follow the machine.
+TEST_SETTINGS = {
+    "spark.master": "local[4]",
+    "spark.driver.memory": "4g",
+    "spark.sql.shuffle.partitions": "4",
+    "spark.ui.showConsoleProgress": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
-    session = get_session({"spark.master": "local[*]", "spark.sql.shuffle.partitions": "8"})
+    session = get_session(TEST_SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -15,6 +23,8 @@ def spark():
 @pytest.fixture(scope="session")
 def data_dir():
     """The folder that holds ``sf0.001``, ``sf0.01`` and ``sf0.1``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return os.environ["TEST_DATA_DIR"]
 
 
