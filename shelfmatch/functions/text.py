@@ -58,6 +58,16 @@ def null_to_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
+def upper_case(text: Column | str) -> Column:
+    """Upper case under any JVM locale. A Turkish one would put a dot on the capital of ``i``."""
+    return F.upper(F.replace(text, F.lit("i"), F.lit("I")))
+
+
+def lower_case(text: Column | str) -> Column:
+    """Lower case that a Turkish JVM locale, with its own rules for ``I`` and ``İ``, does not change."""
+    return F.lower(F.replace(F.replace(text, F.lit("I"), F.lit("i")), F.lit("İ"), F.lit("İ".lower())))
+
+
 def strip(text: Column | str) -> Column:
     """Drop ASCII white space at both edges."""
     return F.btrim(text, F.lit(ASCII_SPACE))
@@ -114,5 +124,5 @@ def remove_terms(
 
 def same_text(left: Column | str, right: Column | str) -> Column:
     """Whether two texts are equal apart from case and edge white space; false if either is null."""
-    left_key, right_key = (F.lower(F.btrim(side, F.lit(UNICODE_SPACE))) for side in (left, right))
+    left_key, right_key = (lower_case(F.btrim(side, F.lit(UNICODE_SPACE))) for side in (left, right))
     return F.coalesce(left_key == right_key, F.lit(False))

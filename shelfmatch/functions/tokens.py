@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from shelfmatch.functions.text import lower_case, null_to_empty
+
 # Unicode word boundaries (UAX #29) for alphabetic scripts. All loops are possessive, which keeps
 # the JVM's matcher from recursing, so a token can have any length.
 _LETTERS = r"\p{L}[\p{L}\p{M}]*+"
@@ -23,7 +25,7 @@ def tokenize(text: Column | str) -> Column:
     ``Pé-Palito 1,80m d'água`` gives ``pé``, ``palito``, ``1,80m`` and ``d'água``. Nothing is
     stemmed, folded or left out.
     """
-    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(TOKEN_PATTERN), 0)
+    return F.regexp_extract_all(lower_case(null_to_empty(text)), F.lit(TOKEN_PATTERN), 0)
 
 
 def distinct_tokens(text: Column | str) -> Column:

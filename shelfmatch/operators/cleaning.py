@@ -6,7 +6,6 @@ Each is a single projection, however many columns it touches.
 from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from shelfmatch.functions import prices, text
@@ -24,7 +23,7 @@ def string_columns(frame: DataFrame) -> list[str]:
 
 def upper_strings(frame: DataFrame) -> DataFrame:
     """Upper-case every string column and leave other types alone."""
-    return map_columns(frame, string_columns(frame), F.upper)
+    return map_columns(frame, string_columns(frame), text.upper_case)
 
 
 def fold_accents(frame: DataFrame, columns: Iterable[str]) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfmatch.columns import NAME_FIELDS, SLOTS
 from shelfmatch.functions.prices import parse_price, round_price
-from shelfmatch.functions.text import clean_text, fold_accents, remove_terms, trim_cell
+from shelfmatch.functions.text import clean_text, fold_accents, remove_terms, trim_cell, upper_case
 from shelfmatch.operators.cleaning import map_columns, string_columns
 from shelfmatch.operators.ranking import first_per_key
 
@@ -25,20 +25,20 @@ PLACEHOLDERS = ("NAO INFORMADO", "NAO SE APLICA", "N/D")
 
 def upper_id(raw_id: Column | str) -> Column:
     """An offer id or sku as attribute mode spells it."""
-    return F.upper(trim_cell(raw_id))
+    return upper_case(trim_cell(raw_id))
 
 
 def catalog_description(text: Column) -> Column:
-    return F.upper(clean_text(fold_accents(text)))
+    return upper_case(clean_text(fold_accents(text)))
 
 
 def symmetric_description(text: Column) -> Column:
     """One rule for both sides, under which ``Cômoda 1,80m`` and ``COMODA 1,80M`` are the same."""
-    return F.upper(clean_text(remove_terms(fold_accents(text))))
+    return upper_case(clean_text(remove_terms(fold_accents(text))))
 
 
 def _plain_capitals(text: Column) -> Column:
-    return F.upper(fold_accents(text))
+    return upper_case(fold_accents(text))
 
 
 def _plain_name(text: Column) -> Column:
@@ -129,7 +129,8 @@ def prepare_text_catalog(rows: DataFrame, description: Rule = catalog_descriptio
 
 def prepare_attribute_catalog(rows: DataFrame) -> DataFrame:
     """One query per catalog row. Unlike offers, it keeps noise words and an unrounded price."""
-    return _as_queries(rows, {"sku": F.upper, "desc_product": _plain_name, "preco_medio": parse_price, **_DETAIL_RULES})
+    rules = {"sku": upper_case, "desc_product": _plain_name, "preco_medio": parse_price, **_DETAIL_RULES}
+    return _as_queries(rows, rules)
 
 
 def first_row_per_sku(catalog: DataFrame) -> DataFrame:

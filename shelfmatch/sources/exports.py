@@ -12,7 +12,7 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmatch.functions.text import empty_to_null, null_to_empty, strip
+from shelfmatch.functions.text import empty_to_null, lower_case, null_to_empty, strip
 from shelfmatch.operators.arrays import unnest
 from shelfmatch.sources.layouts import LAYOUTS, Layout
 
@@ -52,7 +52,7 @@ def _inspect(files: DataFrame) -> DataFrame:
         return F.size(F.filter("header", lambda found: found == name))
 
     required = _by_layout(lambda layout: F.lit([header.lower() for header in layout.headers.values()]))
-    header = F.transform(_split(F.get("lines", 0)), lambda field: F.lower(strip(null_to_empty(_value(field)))))
+    header = F.transform(_split(F.get("lines", 0)), lambda field: lower_case(strip(null_to_empty(_value(field)))))
     missing = F.when(F.col("header").isNotNull(), F.array_size(F.filter(required, lambda name: mentions(name) != 1)))
     status = (
         F.when(required.isNull(), "unknown_layout")

@@ -9,7 +9,16 @@ from pyspark.sql import functions as F
 
 from shelfmatch.functions.bm25 import Bm25, to_points
 from shelfmatch.functions.prices import parse_price, round_price
-from shelfmatch.functions.text import FOLDS, clean_text, fold_accents, remove_terms, same_text, trim_cell
+from shelfmatch.functions.text import (
+    FOLDS,
+    clean_text,
+    fold_accents,
+    lower_case,
+    remove_terms,
+    same_text,
+    trim_cell,
+    upper_case,
+)
 from shelfmatch.functions.tokens import count_terms, has_token, stored_length, tokenize
 from tests import brute_force
 from tests.frames import evaluate
@@ -153,3 +162,14 @@ def test_points_add_up_alike_however_a_weight_is_split(spark):
 def test_impossible_bm25_settings_are_refused():
     with pytest.raises(ValueError, match="b from 0 to 1"):
         Bm25(b=1.5)
+
+
+def test_case_changes_do_not_follow_a_turkish_locale(spark):
+    locale = spark._jvm.java.util.Locale
+    usual = locale.getDefault()
+    locale.setDefault(locale.forLanguageTag("tr"))
+    try:
+        assert evaluate(spark, upper_case, ["sofá cinza ß"]) == {"sofá cinza ß": "SOFÁ CINZA SS"}
+        assert evaluate(spark, lower_case, ["SOFÁ CINZA"]) == {"SOFÁ CINZA": "sofá cinza"}
+    finally:
+        locale.setDefault(usual)
