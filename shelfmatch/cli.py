@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shelfmatch.learning.match_model import MatchModel
 from shelfmatch.operators.matching import DEFAULT_MAX_HITS, answer_requests
 from shelfmatch.operators.spec import WEIGHT_PROFILES, CategoryFilter
-from shelfmatch.plans.deliveries import match_delivery, report_delivery
+from shelfmatch.plans.deliveries import load_delivery, match_delivery, report_delivery
 from shelfmatch.plans.load import load_corpus, merge_corpus
 from shelfmatch.plans.match import match_catalog_file, read_catalog
 from shelfmatch.plans.modes import ATTRIBUTES, MODES, mode_of
@@ -22,6 +22,7 @@ from shelfmatch.plans.train import train_profile
 from shelfmatch.queries import attribute_matching, cleaning, corpus, deliveries, learning, market, text_matching
 from shelfmatch.session import get_session
 from shelfmatch.sources.archive import MatchArchive
+from shelfmatch.sources.csv_input import CsvOptions
 from shelfmatch.sources.exports import read_folder, validate_files
 from shelfmatch.sources.index_store import IndexStore
 from shelfmatch.sources.label_map import read_label_entries
@@ -39,14 +40,24 @@ def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     }
 
 
+def _csv_options(args: Namespace) -> CsvOptions:
+    return CsvOptions(multi_line=not args.single_line, order_column=args.order_column, infer_types=args.infer_types)
+
+
 def _load(spark: SparkSession, args: Namespace) -> None:
-    """Load a CSV of offers as the whole content of an index."""
-    load_corpus(spark, args.corpus, args.index, MODES[args.mode], multi_line=not args.single_line)
+    """Load a CSV of offers: create the index, or upsert into it and keep the other offers."""
+    load_corpus(spark, args.corpus, args.index, MODES[args.mode], _csv_options(args), replace=args.replace)
+
+
+def _load_files(spark: SparkSession, args: Namespace) -> None:
+    """Load a folder of untrusted offer files in the same way, setting bad files and records aside."""
+    mode = MODES[args.mode]
+    load_delivery(read_folder(spark, args.files, mode.corpus_layout), args.index, mode)
 
 
 def _merge(spark: SparkSession, args: Namespace) -> None:
-    """Upsert a later CSV of offers into an index."""
-    merge_corpus(spark, args.corpus, args.index, multi_line=not args.single_line)
+    """Upsert a later CSV of offers into an index that must exist."""
+    merge_corpus(spark, args.corpus, args.index, _csv_options(args))
 
 
 def _follow(spark: SparkSession, args: Namespace) -> None:
@@ -71,20 +82,22 @@ def _match(spark: SparkSession, args: Namespace) -> None:
     """Match a catalog CSV against an index and save the run."""
     weights = args.weights and (WEIGHT_PROFILES.get(args.weights) or MatchModel.load(spark, args.weights).weights)
     settings = {"k": args.k, "weights": weights, "category_filter": args.category_filter, "min_fields": args.min_fields}
-    match_catalog_file(spark, args.catalog, args.index, args.output, stamp=args.stamp, **settings)
+    files = {"stamp": args.stamp, "separator": args.delimiter, "options": _csv_options(args)}
+    match_catalog_file(spark, args.catalog, args.index, args.output, **settings, **files)
 
 
 def _match_batches(spark: SparkSession, args: Namespace) -> None:
     """Match a large catalog CSV in batches; run it again to continue after a stop."""
     mode = mode_of(IndexStore(spark, args.index).open().fields)
-    catalog = read_catalog(spark, args.catalog, mode)
+    catalog = read_catalog(spark, args.catalog, mode, _csv_options(args))
     match_in_batches(catalog, args.index, args.output, mode.search, args.batches, args.stop_after)
 
 
 def _report(spark: SparkSession, args: Namespace) -> None:
     """Write the side-by-side report of a saved attribute run."""
     matches = MatchArchive(spark, args.matches).run(args.stamp, args.k).read_ranked()
-    deliver_report(matches, read_catalog(spark, args.catalog, ATTRIBUTES), args.labels, args.output, args.stamp)
+    catalog = read_catalog(spark, args.catalog, ATTRIBUTES, _csv_options(args))
+    deliver_report(matches, catalog, args.labels, args.output, args.stamp)
 
 
 def _check(spark: SparkSession, args: Namespace) -> None:
@@ -108,9 +121,8 @@ def _deliver(spark: SparkSession, args: Namespace) -> None:
 
 def _train(spark: SparkSession, args: Namespace) -> None:
     """Learn a weight profile for match --weights from a Parquet table of verdicts."""
-    train_profile(
-        spark.read.parquet(args.verdicts), read_catalog(spark, args.catalog, ATTRIBUTES), args.index, args.output
-    )
+    catalog = read_catalog(spark, args.catalog, ATTRIBUTES, _csv_options(args))
+    train_profile(spark.read.parquet(args.verdicts), catalog, args.index, args.output)
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
@@ -131,10 +143,16 @@ def _parser() -> argparse.ArgumentParser:
         options.set_defaults(run=run)
         for option in required:
             options.add_argument(f"--{option}", required=True, choices=list(MODES) if option == "mode" else None)
+        if "corpus" in required or "catalog" in required:
+            options.add_argument("--single-line", action="store_true", help="no value has a line break: split files")
+            options.add_argument("--order-column", help="a column of distinct numbers that orders the records")
+            options.add_argument("--infer-types", action="store_true", help="read numbers as numbers: 007 becomes 7")
         return options
 
-    for loader in (command("load", _load, "mode", "corpus", "index"), command("merge", _merge, "corpus", "index")):
-        loader.add_argument("--single-line", action="store_true", help="no value has a line break: split large files")
+    load = command("load", _load, "mode", "corpus", "index")
+    load.add_argument("--replace", action="store_true", help="drop the stored offers that the file does not have")
+    command("load-files", _load_files, "mode", "files", "index")
+    command("merge", _merge, "corpus", "index")
     follow = command("follow", _follow, "updates", "index", "checkpoint")
     follow.add_argument("--interval", help='keep running, e.g. "1 minute"; by default stop when caught up')
     command("compact", _compact, "index")
@@ -145,6 +163,7 @@ def _parser() -> argparse.ArgumentParser:
     match.add_argument("--weights", help=f"{' or '.join(WEIGHT_PROFILES)}, or the folder of a learned profile")
     match.add_argument("--category-filter", type=CategoryFilter, choices=list(CategoryFilter))
     match.add_argument("--min-fields", type=int, help="in how many fields a hit must match")
+    match.add_argument("--delimiter", default=",", help="between the values of the saved CSV")
     match.add_argument("--stamp", help="yyyyMMdd_HHmm; by default the current minute")
 
     batches = command("match-batches", _match_batches, "catalog", "index", "output")

@@ -1,27 +1,30 @@
-"""The search index: three ordinary tables.
+"""The search index: three ordinary tables and a few totals.
 
-``entries``      one row per document: its stored columns and ``terms``, its own postings
-``term_stats``   ``field, term, df, total_tf``
-``field_stats``  ``field, n_docs, total_tokens``
+``entries``     one row per document: its stored columns and its counted ``terms``
+``term_stats``  ``field, term, df, total_tf``
+``postings``    one row per document and hashed ``term``, with all that a search needs of the document
 
-Postings travel inside their document. Unnesting them costs no shuffle, and replacing a document
-replaces its postings. Both statistics are plain sums, so an update can adjust them by difference.
+No table holds a score, and all statistics are plain sums. So an update can adjust them by difference
+and leaves the rows of other documents as they are.
 """
 
-from collections.abc import Collection
-from dataclasses import dataclass
+from collections import Counter
+from collections.abc import Collection, Mapping
+from dataclasses import dataclass, replace
+from typing import Any, Protocol
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmatch.columns import TEXT_FIELDS
-from shelfmatch.functions import bm25
+from shelfmatch.functions import bloom, bm25
+from shelfmatch.functions.lookup import lookup
 from shelfmatch.functions.prices import price_key
+from shelfmatch.functions.text import null_to_empty
 from shelfmatch.functions.tokens import count_terms, stored_length, tokenize
 from shelfmatch.sources.scratch import materialize, materialize_measured
 
-TERM_STATS_SCHEMA = "field string, term string, df long, total_tf long"
-FIELD_STATS_SCHEMA = "field string, n_docs long, total_tokens long"
+FILTER_COLUMNS = [f"filter_{word}" for word in range(bloom.WORDS)]
 
 
 @dataclass(frozen=True)
@@ -42,11 +45,14 @@ class IndexFields:
     def searchable(self) -> tuple[str, ...]:
         return (*self.text, *self.prices)
 
-    def terms(self, names: Collection[str]) -> Column:
-        """The counted terms of the named fields of a document or a query."""
+    def check(self, names: Collection[str]) -> None:
         unknown = [name for name in names if name not in self.searchable]
         if unknown:
             raise ValueError(f"{', '.join(unknown)} is not indexed; the index has {', '.join(self.searchable)}")
+
+    def terms(self, names: Collection[str]) -> Column:
+        """The counted terms of the named fields of a document or a query."""
+        self.check(names)
         text, prices = ([name for name in kind if name in names] for kind in (self.text, self.prices))
         words = F.transform(F.array(*text).cast("array<string>"), tokenize)
         amounts = F.array(*(F.array_compact(F.array(price_key(F.col(name)).cast("string"))) for name in prices))
@@ -66,25 +72,127 @@ def count_term_stats(entries: DataFrame) -> DataFrame:
     return postings.groupBy("field", "term").agg(F.count("*").alias("df"), F.sum("tf").alias("total_tf"))
 
 
-def count_field_stats(entries: DataFrame) -> DataFrame:
-    """A document's terms are listed field by field, so the first of each field stands for it."""
-    listed = entries.select(F.col("terms.field").alias("fields"), F.col("terms.token_count").alias("lengths"))
-    postings = listed.select("fields", "lengths", F.posexplode("fields").alias("at", "field"))
-    firsts = postings.where(~F.col("field").eqNullSafe(F.get("fields", F.col("at") - 1)))
-    return firsts.groupBy("field").agg(
-        F.count("*").alias("n_docs"), F.sum(F.get("lengths", "at")).alias("total_tokens")
+def term_hash(field: Column | str = "field", term: Column | str = "term") -> Column:
+    """Searches compare terms by this 64-bit hash, which keeps joined and shuffled rows narrow."""
+    return F.xxhash64(field, term)
+
+
+def impacts(scoring: bm25.Bm25, mean_lengths: Mapping[str, float]) -> Column:
+    """The document's half of the score of each of its ``terms``."""
+    return F.transform(
+        "terms", lambda term: scoring.impact(term["tf"], term["token_count"], lookup(mean_lengths, term["field"]))
     )
 
 
+def invert(entries: DataFrame, fields: IndexFields, mean_lengths: Mapping[str, float], *carried: str) -> DataFrame:
+    """The postings of some entries, without a shuffle: ``term, tf, token_count, doc, category``.
+
+    Each also bounds what the rest of its document can score: it has a Bloom filter of the document's
+    terms, and their ``peak`` impact under the default scoring and the given ``mean_lengths``.
+    """
+    hashed = entries.withColumn("hashes", F.transform("terms", lambda term: F.hash(term_hash(term.field, term.term))))
+    documents = hashed.select(
+        F.col(fields.key).alias("doc"),
+        null_to_empty(fields.category or F.lit("")).alias("category"),
+        F.array_max(impacts(bm25.Bm25(), mean_lengths)).alias("peak"),
+        *(bloom.bloom_word(F.col("hashes"), word).alias(name) for word, name in enumerate(FILTER_COLUMNS)),
+        *carried,
+        "terms",
+    )
+    return documents.select("*", F.inline("terms")).withColumn("term", term_hash()).drop("terms", "field")
+
+
 @dataclass(frozen=True)
-class SearchIndex:
-    """The three tables of an index, what they cover, and ``size``, the number of documents."""
+class Totals:
+    """The number of documents, and by field the number of those that have tokens in it and of their tokens."""
+
+    size: int
+    n_docs: Mapping[str, int]
+    tokens: Mapping[str, int]
+
+    @staticmethod
+    def aggregates(fields: IndexFields, counted: Column | bool = True) -> dict[str, Column]:
+        """What to observe of entries while they are written, for ``from_observed``."""
+        places = (F.array_position("terms.field", name).cast("int") - 1 for name in fields.searchable)
+        lengths = [F.when(F.lit(counted), F.get("terms", place)["token_count"]) for place in places]
+        return {
+            "size": F.count_if(F.lit(counted)),
+            "n_docs": F.array(*map(F.count, lengths)),
+            "tokens": F.array(*map(F.sum, lengths)),
+        }
+
+    @classmethod
+    def from_observed(cls, fields: IndexFields, observed: Mapping[str, Any]) -> "Totals":
+        def by_field(name: str) -> dict[str, int]:
+            return {field: count for field, count in zip(fields.searchable, observed[name]) if count}
+
+        return cls(observed["size"], by_field("n_docs"), by_field("tokens"))
+
+    @property
+    def mean_lengths(self) -> dict[str, float]:
+        return {field: self.tokens[field] / count for field, count in self.n_docs.items()}
+
+    def adjusted(self, added: "Totals", removed: "Totals") -> "Totals":
+        return Totals(
+            self.size + added.size - removed.size,
+            dict(Counter(self.n_docs) + Counter(added.n_docs) - Counter(removed.n_docs)),
+            dict(Counter(self.tokens) + Counter(added.tokens) - Counter(removed.tokens)),
+        )
+
+
+class IndexTables(Protocol):
+    """Where an index lies. Both methods take a table of one column, and may leave out rows of other values."""
 
-    fields: IndexFields
     entries: DataFrame
     term_stats: DataFrame
-    field_stats: DataFrame
-    size: int
+    postings: DataFrame
+
+    def for_terms(self, hashes: DataFrame) -> "IndexTables": ...
+
+    def for_keys(self, keys: DataFrame) -> "IndexTables": ...
+
+
+@dataclass(frozen=True)
+class _ScratchTables:
+    """The tables of a short-lived index. They have no partitions to leave out."""
+
+    entries: DataFrame
+    term_stats: DataFrame
+    postings: DataFrame
+
+    def for_terms(self, hashes: DataFrame) -> IndexTables:
+        return self
+
+    def for_keys(self, keys: DataFrame) -> IndexTables:
+        return self
+
+
+@dataclass(frozen=True)
+class SearchIndex:
+    fields: IndexFields
+    totals: Totals
+    tables: IndexTables
+
+    @property
+    def size(self) -> int:
+        return self.totals.size
+
+    @property
+    def entries(self) -> DataFrame:
+        return self.tables.entries
+
+    @property
+    def term_stats(self) -> DataFrame:
+        return self.tables.term_stats
+
+    def for_queries(self, queries: DataFrame, names: Collection[str]) -> "SearchIndex":
+        """The index with only those partitions of its terms that the named fields of these queries need."""
+        hashes = queries.select(F.inline(self.fields.terms(names))).select(term_hash())
+        return replace(self, tables=self.tables.for_terms(hashes))
+
+    def for_keys(self, rows: DataFrame, key: str | None = None) -> "SearchIndex":
+        """The index with only those partitions of its entries that hold the keys of these rows."""
+        return replace(self, tables=self.tables.for_keys(rows.select(key or self.fields.key)))
 
     @property
     def documents(self) -> DataFrame:
@@ -98,30 +206,26 @@ class SearchIndex:
 
     def with_statistics(self, terms: DataFrame) -> DataFrame:
         """Add ``df``, ``idf`` and ``avgdl`` to rows with a ``field`` and a ``term``. Unknown terms are dropped."""
-        known = self._with_field_stats(terms).join(self.term_stats, ["field", "term"])
-        idf = F.when(self._is_text, bm25.idf(F.col("df"), F.col("n_docs"))).otherwise(1.0)
-        avgdl = F.col("total_tokens") / F.col("n_docs")
-        return known.select(*terms.columns, "df", idf.alias("idf"), avgdl.alias("avgdl"))
-
-    def mean_lengths(self) -> dict[str, float]:
-        """``avgdl`` by field. The table behind it has at most one row per declared field."""
-        return {row.field: row.total_tokens / row.n_docs for row in self.field_stats.collect()}
+        idf = F.when(self._is_text, self._idf).otherwise(1.0).alias("idf")
+        avgdl = lookup(self.totals.mean_lengths, "field").alias("avgdl")
+        return terms.join(self.term_stats, ["field", "term"]).select(*terms.columns, "df", idf, avgdl)
 
     def term_statistics(self) -> DataFrame:
         """Every term of the text fields with its counts and its rarity weight."""
-        terms = self._with_field_stats(self.term_stats.where(self._is_text))
-        return terms.select(*self.term_stats.columns, bm25.idf(F.col("df"), F.col("n_docs")).alias("idf"))
+        return self.term_stats.where(self._is_text).withColumn("idf", self._idf)
 
     def field_statistics(self) -> DataFrame:
         """One row per text field, also for a field that no document fills."""
-        declared = self.entries.sparkSession.range(1).select(F.explode(F.lit(list(self.fields.text))).alias("field"))
+        declared = self.term_stats.sparkSession.range(1).select(F.explode(F.lit(list(self.fields.text))).alias("field"))
         sizes = self.term_stats.groupBy("field").agg(F.count("*").alias("distinct_terms"))
-        counts = declared.join(self.field_stats, "field", "left").join(sizes, "field", "left").fillna(0)
+        totals = {"n_docs": self.totals.n_docs, "total_tokens": self.totals.tokens}
+        counts = declared.withColumns({name: lookup(values, "field").cast("long") for name, values in totals.items()})
         avgdl = F.try_divide("total_tokens", "n_docs").alias("avgdl")
-        return counts.select("field", "n_docs", "total_tokens", avgdl, "distinct_terms")
+        return counts.join(sizes, "field", "left").fillna(0).select(*counts.columns, avgdl, "distinct_terms")
 
-    def _with_field_stats(self, rows: DataFrame) -> DataFrame:
-        return rows.join(F.broadcast(self.field_stats), "field")  # At most one row per declared field.
+    @property
+    def _idf(self) -> Column:
+        return bm25.idf(F.col("df"), lookup(self.totals.n_docs, "field"))
 
     @property
     def _is_text(self) -> Column:
@@ -130,24 +234,20 @@ class SearchIndex:
 
 def build_index(documents: DataFrame, fields: IndexFields) -> SearchIndex:
     """Index documents with distinct keys for this application. ``IndexStore`` keeps one for later jobs."""
-    entries, totals = materialize_measured(with_terms(documents, fields), "entries", size=F.count("*"))
+    entries, observed = materialize_measured(with_terms(documents, fields), "entries", **Totals.aggregates(fields))
+    totals = Totals.from_observed(fields, observed)
     term_stats = materialize(count_term_stats(entries), "term-stats")
-    field_stats = materialize(count_field_stats(entries), "field-stats")
-    return SearchIndex(fields, entries, term_stats, field_stats, totals["size"])
+    postings = invert(entries, fields, totals.mean_lengths)
+    return SearchIndex(fields, totals, _ScratchTables(entries, term_stats, postings))
 
 
-def _adjust(stats: DataFrame, added: DataFrame, removed: DataFrame, documents: str, tokens: str) -> DataFrame:
-    negated = removed.withColumns({count: -F.col(count) for count in (documents, tokens)})
-    changes = stats.unionByName(added).unionByName(negated).groupBy(*stats.drop(documents, tokens).columns)
-    return changes.agg(F.sum(documents).alias(documents), F.sum(tokens).alias(tokens)).where(F.col(documents) > 0)
+def sum_term_stats(changes: DataFrame) -> DataFrame:
+    """Add up counts and differences of counts. Terms for which they cancel out leave the table."""
+    sums = changes.groupBy("field", "term").agg(F.sum("df").alias("df"), F.sum("total_tf").alias("total_tf"))
+    return sums.where((F.col("df") != 0) | (F.col("total_tf") != 0))
 
 
-def adjusted_stats(index: SearchIndex, added: DataFrame, removed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The term and field statistics after some entries are added and others removed.
-
-    Only those entries are counted. Terms that no document holds any more leave the table.
-    """
-    return (
-        _adjust(index.term_stats, count_term_stats(added), count_term_stats(removed), "df", "total_tf"),
-        _adjust(index.field_stats, count_field_stats(added), count_field_stats(removed), "n_docs", "total_tokens"),
-    )
+def term_stat_changes(added: DataFrame, removed: DataFrame) -> DataFrame:
+    """How the term statistics move when some entries are added and others removed."""
+    negated = count_term_stats(removed).withColumns({count: -F.col(count) for count in ("df", "total_tf")})
+    return sum_term_stats(count_term_stats(added).union(negated))

@@ -20,6 +20,9 @@ INPUT_ROWS_PER_TASK = 2_000_000
 
 MAX_TASKS = 200_000
 
+# The longs in the bitmap of ``prefilter``, and so the most rows that it broadcasts.
+BITMAP_WORDS = 2**20
+
 
 def task_count(spark: SparkSession, loads: float) -> int:
     """How many tasks to use for work that would fill ``loads`` of them: at least one per core."""
@@ -44,6 +47,19 @@ def broadcast_or_shuffle(frame: DataFrame, size: int) -> DataFrame:
     return F.broadcast(frame) if fits_broadcast(size) else frame.hint("merge")
 
 
+def prefilter(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The ``rows`` whose ``key`` is in ``wanted``, and a few more, without shuffling them.
+
+    The wanted keys are hashed into a bitmap of fixed size. However many they are, it can be
+    broadcast; it only lets more of the other rows through.
+    """
+    word = F.pmod(F.shiftright(F.xxhash64(key), 6), F.lit(BITMAP_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.xxhash64(key).bitwiseAND(63).cast("int"))
+    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
+
+
 def _place(rows: DataFrame, spread_by: str, own: str, other: str) -> DataFrame:
     """Send each row to one band along its own side of the grid, and to every tile of that band."""
     return (

@@ -36,16 +36,17 @@ def match_catalog(catalog: DataFrame, index: SearchIndex, spec: SearchSpec, scal
     """One row per hit, with the catalog row's sku and description and the offer's stored fields.
 
     Columns are ``query_id, hit_rank, sku, catalog_desc, id_product, similar_desc, score,
-    normalized_score``, then the details that the index stores, and ``matched_fields`` if the search
-    asks for several. Empty text comes out as null. Texts are joined last, to the hits only.
+    normalized_score``, then the details that the index stores, and ``matched_fields``. Empty text
+    comes out as null. Texts are joined last, to the hits only.
     """
     best = F.max("score").over(Window.partitionBy("query_id"))
-    hits = search(catalog, index, spec).withColumn("best", best)
+    hits = search(catalog, index, spec)
     items = catalog.select("query_id", "sku", F.col("desc_product").alias("catalog_desc"))
-    offers = index.documents.withColumnRenamed("desc_product", "similar_desc")
+    offers = index.for_keys(hits).documents.withColumnRenamed("desc_product", "similar_desc")
     normalized = normalized_score(F.col("score"), F.col("best"), same_text("catalog_desc", "similar_desc"), scale)
     matches = (
-        hits.join(items, "query_id")
+        hits.withColumn("best", best)
+        .join(items, "query_id")
         .join(offers, "id_product")
         .select(
             "query_id",
@@ -57,7 +58,7 @@ def match_catalog(catalog: DataFrame, index: SearchIndex, spec: SearchSpec, scal
             "score",
             normalized.alias("normalized_score"),
             *(name for name in DETAIL_FIELDS if name in offers.columns),
-            *(["matched_fields"] if spec.min_fields > 1 else []),
+            "matched_fields",
         )
     )
     return map_columns(matches, string_columns(matches.drop("query_id", "id_product")), empty_to_null)
@@ -95,8 +96,9 @@ def answer_requests(requests: DataFrame, index: SearchIndex) -> DataFrame:
     texts = materialize(
         asked.groupBy("desc_product").agg(F.min("request_id").alias("query_id"), F.max("wanted").alias("most")), "texts"
     )
-    offers = index.documents.select("id_product", F.col("desc_product").alias("similar_desc"))
-    hits = search(texts, index, replace(TEXT_SEARCH, k="most")).join(offers, "id_product")
+    hits = search(texts, index, replace(TEXT_SEARCH, k="most"))
+    offers = index.for_keys(hits).documents.select("id_product", F.col("desc_product").alias("similar_desc"))
+    hits = hits.join(offers, "id_product")
     answers = asked.join(texts, "desc_product").join(hits, "query_id").where(F.col("hit_rank") <= F.col("wanted"))
     return answers.select("request_id", "hit_rank", "id_product", "similar_desc", "score")
 

@@ -10,32 +10,43 @@ times k of them:
    left cannot, even all together (Turtle and Flood, 1995).
 3. Inside that join, keep a pair only if an upper bound of its score reaches the bar. The bound
    comes from a Bloom filter of the document's terms, which can only overestimate.
-4. Score the remaining pairs exactly.
+4. Add up the joined terms of each remaining pair, and test the bound again. For a long query, whose
+   terms are too many for step 3, this is the only test.
+5. Score the survivors exactly, with their common terms.
 
-Step 1 reads a sample, which is harmless: a poor bar costs time, never hits. Terms are compared by
-their 64-bit hashes and documents by their place in key order, which keeps shuffled rows narrow.
+Step 1 reads a sample, which is harmless: a poor bar costs time, never hits. An approximate search takes
+its bar from an earlier hit than the k-th and ignores ties with it. Everything above that bar is still
+found, so the hits up to that rank are certain to be as good as the exact ones.
+
+Only the postings of probed terms and the entries of surviving documents are shuffled.
 """
 
+import logging
 import operator
-from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmatch.functions import bloom
-from shelfmatch.functions.bm25 import POINTS_PER_SCORE, TOTAL_STEP, rounding_margin, to_points
-from shelfmatch.functions.lookup import lookup
-from shelfmatch.operators.joins import fits_broadcast, table_bytes, tiled_join
+from shelfmatch.functions.bm25 import POINTS_PER_SCORE, TOTAL_STEP, Bm25, rounding_margin, to_points
+from shelfmatch.operators.index import FILTER_COLUMNS, SearchIndex, impacts, term_hash
+from shelfmatch.operators.joins import ROW_OVERHEAD_BYTES, fits_broadcast, prefilter, tiled_join
 from shelfmatch.operators.ranking import top_k
-from shelfmatch.operators.scoring import best_pairs, sum_pairs
+from shelfmatch.operators.scoring import best_pairs, sum_pairs, term_score
 from shelfmatch.operators.spec import SearchSpec
 from shelfmatch.sources.scratch import materialize, materialize_measured
 
+log = logging.getLogger(__name__)
+
 # Query terms that are tested against a document's filter. Any further ones are assumed to be present.
 TESTED_TERMS = 12
 
+# A query of more terms is long. It joins on terms until the others can give only this share of its bar.
+LONG_QUERY_TERMS = 2 * TESTED_TERMS
+UNJOINED_SHARE = 0.45
+
 # Step 1 reads about SEED_FACTOR * sqrt((k + SEED_PADDING) * reachable postings) postings per query.
 # More would raise the bar a little, at the price of sorting them; the square root balances the two
 # costs. The padding is for small k, where the bar hangs on very few documents.
@@ -53,7 +64,6 @@ _DOUBLE_ERROR = 1e-14
 _NO_BAR = -2 * TOTAL_STEP
 
 _BYTES_PER_TERM = 16
-_FILTER_COLUMNS = [f"filter_{word}" for word in range(bloom.WORDS)]
 
 
 def _or_zero(number: Column | str) -> Column:
@@ -61,36 +71,15 @@ def _or_zero(number: Column | str) -> Column:
     return F.coalesce(number, F.lit(0))
 
 
-def _vectors(documents: DataFrame, mean_lengths: Mapping[str, float], spec: SearchSpec, most_hits: int) -> DataFrame:
-    """Each document as hashed ``terms`` and their ``impacts``, with its ``peak`` impact and its filter.
-
-    Of documents that look the same to this search, only the ``most_hits`` lowest keys can be hits.
-    """
-
-    def impact(term: Column) -> Column:
-        return spec.scoring.impact(term["tf"], term["token_count"], lookup(mean_lengths, term["field"]))
-
-    weighted = documents.withColumn("terms", F.filter("terms", lambda term: term["field"].isin(*spec.weights)))
-    vectors = weighted.select(
-        F.col("doc").alias("key"),
-        "category",
-        F.transform("terms", lambda term: F.xxhash64(term["field"], term["term"])).alias("terms"),
-        F.transform("terms", impact).alias("impacts"),
-    ).withColumn("digest", F.xxhash64("terms"))
-    eligible = top_k(vectors, ["digest", "category", "terms", "impacts"], ["key"], most_hits, "copy")
-    in_key_order = eligible.drop("digest", "copy").repartitionByRange("key").sortWithinPartitions("key")
-    hashes = F.transform("terms", lambda term: F.hash(term))
-    filters = {name: bloom.bloom_word(hashes, word) for word, name in enumerate(_FILTER_COLUMNS)}
-    return in_key_order.withColumns({"doc": F.monotonically_increasing_id(), "peak": F.array_max("impacts"), **filters})
-
-
-def _postings(vectors: DataFrame) -> DataFrame:
-    return vectors.select("*", F.posexplode("terms").alias("at", "term")).select(
-        "term",
-        "category",
-        _or_zero(F.get("impacts", "at")).alias("impact"),
-        *(_or_zero(name).alias(name) for name in ("doc", "peak", *_FILTER_COLUMNS)),
-        (F.pmod(F.hash("key"), F.lit(2**30)) / 2**30).alias("draw"),
+def _lists(lookups: DataFrame, postings: DataFrame, scoring: Bm25) -> DataFrame:
+    """The ``size`` and ``top_impact`` of the postings of each asked term in each category."""
+    by_count = prefilter(postings, lookups, "term").groupBy("term", "category", "tf")
+    shortest = by_count.agg(F.count("*").alias("size"), F.min("token_count").alias("token_count"))
+    impact = scoring.impact(F.col("tf"), F.col("token_count"), F.col("avgdl"))
+    return (
+        shortest.join(lookups.select("term", "avgdl").distinct(), "term")
+        .groupBy("term", "category")
+        .agg(F.sum("size").alias("size"), F.max(impact).alias("top_impact"))
     )
 
 
@@ -102,10 +91,9 @@ def _plans(lookups: DataFrame, lists: DataFrame, min_fields: int) -> DataFrame:
     """
     query = ["query_id", "scope", "hits_wanted"]
     terms = (
-        lookups.withColumn("term", F.xxhash64("field", "term"))
-        .join(lists, ["term", "category"])
+        lookups.join(lists, ["term", "category"])
         .repartition("query_id")
-        .groupBy(*query, "term", "boost", "idf", "field_bit")
+        .groupBy(*query, "term", "boost", "idf", "avgdl", "field_bit")
         .agg(F.sum("size").alias("size"), F.max("top_impact").alias("top_impact"))
         .withColumn("top", to_points(F.col("idf") * F.col("top_impact"), F.col("boost")))
     )
@@ -125,6 +113,7 @@ def _plans(lookups: DataFrame, lists: DataFrame, min_fields: int) -> DataFrame:
         "term",
         "boost",
         "idf",
+        "avgdl",
         "field_bit",
         "top",
         (F.col("boost") * F.col("idf") * POINTS_PER_SCORE).alias("rate"),
@@ -140,15 +129,14 @@ def _plans(lookups: DataFrame, lists: DataFrame, min_fields: int) -> DataFrame:
             F.bit_or("step.field_bit").alias("fields"),
         )
     )
-    return plans.where(F.bit_count("fields") >= min_fields).drop("fields")
+    is_long = F.size(F.filter("steps", lambda step: step["top"] > 0)) > LONG_QUERY_TERMS
+    return plans.where(F.bit_count("fields") >= min_fields).drop("fields").withColumn("is_long", is_long)
 
 
 @dataclass(frozen=True)
 class _PrunedSearch:
-    """``lists`` has the ``size`` and ``top_impact`` of each term's postings in each category."""
-
-    vectors: DataFrame
-    vector_bytes: int
+    index: SearchIndex
+    postings: DataFrame
     lists: DataFrame
     plans: DataFrame
     admitted: DataFrame
@@ -157,39 +145,41 @@ class _PrunedSearch:
 
     @cached_property
     def later_steps(self) -> dict[str, Column]:
-        """The steps that follow a probed one, as flat columns. A ``rate`` is points per unit of impact."""
+        """The steps after the first ``settled`` ones, as flat columns. A ``rate`` is points per unit of impact."""
         columns = {
-            "untested": _or_zero(F.get("steps", F.col("position") + TESTED_TERMS)["ceiling"].cast("double")),
+            "untested": _or_zero(F.get("steps", F.col("settled") + TESTED_TERMS)["ceiling"].cast("double")),
             "margin": _or_zero(rounding_margin(F.col("top_boost"))),
         }
         for slot in range(TESTED_TERMS):
-            step = F.get("steps", F.col("position") + slot)
+            step = F.get("steps", F.col("settled") + slot)
             columns[f"hash_{slot}"] = F.hash(step["term"])
             columns[f"top_{slot}"] = _or_zero(step["top"].cast("double"))
             columns[f"rate_{slot}"] = _or_zero(step["rate"])
         return columns
 
     @cached_property
-    def tested_bound(self) -> Column:
-        """The most points that a pair can get from the probed step and the tested ones after it.
-
-        Earlier steps can be ignored: a document that holds one is also found through that, with a higher bound.
-        """
-        words = [F.col(name) for name in _FILTER_COLUMNS]
+    def later_points(self) -> Column:
+        """The most points that a pair can get from the ``later_steps`` that are tested."""
+        words = [F.col(name) for name in FILTER_COLUMNS]
 
         def gain(slot: int) -> Column:
             at_peak = F.col(f"rate_{slot}") * F.col("peak") + F.col("margin")
             return F.when(bloom.may_hold(words, F.col(f"hash_{slot}")), F.least(f"top_{slot}", at_peak)).otherwise(0)
 
-        own = to_points(F.col("idf") * F.col("impact"), F.col("boost"))
-        return reduce(operator.add, map(gain, range(TESTED_TERMS)), own)
+        return reduce(operator.add, map(gain, range(TESTED_TERMS)))
+
+    @cached_property
+    def own_points(self) -> Column:
+        return to_points(term_score(self.spec.scoring), F.col("boost"))
 
-    def probe(self, plans: DataFrame, wanted: Column, pairs_per_task: int) -> DataFrame:
-        """Join the ``wanted`` steps of ``plans`` to the postings of their terms."""
-        steps = plans.select("*", F.inline("steps")).where(wanted)
+    def probe(self, plans: DataFrame, pairs_per_task: int) -> DataFrame:
+        """Join the first ``probed`` steps of ``plans`` to the postings of their terms."""
+        steps = plans.select("*", F.inline(F.slice("steps", 1, F.col("probed")))).withColumn(
+            "settled", F.when(F.col("is_long"), F.col("probed")).otherwise(F.col("position"))
+        )
         return tiled_join(
             steps.withColumns(self.later_steps).drop("steps").join(self.admitted, "scope"),
-            _postings(self.vectors),
+            self.postings,
             ["term", "category"],
             left_id="query_id",
             right_id="doc",
@@ -198,59 +188,99 @@ class _PrunedSearch:
         )
 
     def verify(self, pairs: DataFrame, plans: DataFrame) -> DataFrame:
-        """Score distinct ``(query_id, doc)`` pairs exactly, and rank those that reach the ``bar`` in ``plans``."""
-        impacts = self.vectors.select("doc", F.col("terms").alias("held"), "impacts")
+        """Score distinct ``(query_id, doc)`` pairs exactly, and rank those that reach the ``floor`` in ``plans``."""
+        pairs, counted = materialize_measured(pairs, "pairs", pairs=F.count("*"))
+        log.debug("scoring %d pairs", counted["pairs"])
+        totals = self.index.totals
+        entries = self.index.for_keys(pairs, "doc").entries.select(F.col(self.index.fields.key).alias("doc"), "terms")
+        vectors = prefilter(entries, pairs, "doc").select(
+            "doc",
+            F.transform("terms", lambda term: term_hash(term.field, term.term)).alias("held"),
+            impacts(self.spec.scoring, totals.mean_lengths).alias("impacts"),
+        )
         # What is joined first travels with every pair through the second join, unless that is a broadcast.
-        if fits_broadcast(self.vector_bytes):
-            both = pairs.join(plans, "query_id").join(F.broadcast(impacts), "doc")
+        if fits_broadcast(ROW_OVERHEAD_BYTES * totals.size + _BYTES_PER_TERM * sum(totals.tokens.values())):
+            both = pairs.hint("merge").join(plans, "query_id").join(F.broadcast(vectors), "doc")
         else:
-            both = pairs.join(impacts, "doc").join(plans, "query_id")
+            both = pairs.hint("merge").join(vectors, "doc").join(plans, "query_id")
         shared = both.select("*", F.inline("steps")).where(F.array_contains("held", F.col("term")))
         impact = F.get("impacts", F.array_position("held", F.col("term")).cast("int") - 1)
-        scored = sum_pairs(shared, F.col("idf") * impact, "bar").where(F.col("points") >= F.col("bar"))
-        return best_pairs(scored.drop("bar"), self.spec.min_fields, self.most_hits)
+        scored = sum_pairs(shared, F.col("idf") * impact, "floor").where(F.col("points") >= F.col("floor"))
+        return best_pairs(scored.drop("floor"), self.spec.min_fields, self.most_hits)
 
     def seed_hits(self) -> DataFrame:
         """Step 1: the best hits among a sample of the documents that hold each query's first steps."""
-        sampled = self.probe(self.plans, F.col("share") > 0, SEED_PAIRS_PER_TASK).where(F.col("draw") < F.col("share"))
-        bounded = sampled.select("query_id", "position", "doc", self.tested_bound.alias("bound"))
-        promising, count = [F.desc("bound"), "doc"], self.most_hits * 3 // 2 + 4
-        per_step = top_k(bounded, ["query_id", "position"], promising, count, "place")
-        found = per_step.repartition("query_id").groupBy("query_id", "doc").agg(F.max("bound").alias("bound"))
-        seeds = top_k(found, ["query_id"], promising, count, "place").select("query_id", "doc")
-        return self.verify(seeds, self.plans.withColumn("bar", F.lit(_NO_BAR)))
+        plans = self.plans.withColumn("probed", F.size(F.filter("steps", lambda step: step["share"] > 0)))
+        sampled = self.probe(plans, SEED_PAIRS_PER_TASK).where(F.col("draw") < F.col("share"))
+        own, later = F.col("own"), F.col("later")
+        bounded = sampled.select(
+            "query_id",
+            "position",
+            "doc",
+            F.when(F.col("is_long"), F.col("doc")).alias("uncut"),  # One term says too little about a long query.
+            self.own_points.alias("own"),
+            self.later_points.alias("later"),
+        )
+        count = self.most_hits * 3 // 2 + 4
+        per_step = top_k(bounded, ["query_id", "position", "uncut"], [F.desc(own + later), "doc"], count, "place")
+        promise = F.greatest(F.max(own + later), F.sum(own) + F.min(later)).alias("promise")
+        found = per_step.repartition("query_id").groupBy("query_id", "doc").agg(promise)
+        seeds = top_k(found, ["query_id"], [F.desc("promise"), "doc"], count, "place").select("query_id", "doc")
+        return self.verify(seeds, self.plans.withColumn("floor", F.lit(_NO_BAR)))
 
     def with_bars(self, seed_hits: DataFrame) -> DataFrame:
-        """The plans with ``bar``, the fewest points that tie with the last seed hit, and that hit's ``bar_doc``."""
-        last = seed_hits.where(F.col("hit_rank") == F.col("hits_wanted"))
-        bars = last.select("query_id", (F.col("points") - TOTAL_STEP // 2).alias("bar"), F.col("doc").alias("bar_doc"))
-        return self.plans.join(bars, "query_id", "left").fillna({"bar": _NO_BAR, "bar_doc": 0})
+        """The plans with ``floor`` and ``bar``: the fewest points that tie with two of their seed hits.
+
+        The floor is that of the last hit, and the bar that of the last one that must be certain.
+        A tie with the bar is enough for a document whose key comes before ``bar_doc``.
+        """
+        rank, wanted, tying = F.col("hit_rank"), F.col("hits_wanted"), F.col("points") - TOTAL_STEP // 2
+        bars = seed_hits.groupBy("query_id").agg(
+            F.max(F.when(rank == wanted, tying)).alias("floor"),
+            F.max(F.when(rank == F.ceil(wanted * self.spec.recall), tying)).alias("bar"),
+            F.max(F.when((rank == wanted) & F.lit(self.spec.recall == 1), F.col("doc"))).alias("bar_doc"),
+        )
+        filled = self.plans.join(bars.where(F.col("floor").isNotNull()), "query_id", "left")
+        return filled.fillna({"floor": _NO_BAR, "bar": _NO_BAR})
 
     def challengers(self, plans: DataFrame) -> DataFrame:
-        """Steps 2 and 3: the pairs that may beat their query's last seed hit."""
-        needed = F.col("bar") * (1 - _DOUBLE_ERROR)
-        reached = self.probe(plans, F.col("ceiling") >= needed * self.spec.slack, FILTERED_PAIRS_PER_TASK)
-        # A tie is enough only for a document whose key comes before that of the last seed hit.
+        """Steps 2 to 4: the pairs that may beat their query's bar.
+
+        Step 3 can ignore the steps before a probed one: a document that holds one of them is also found
+        through that, with a higher bound. So a pair's rows that pass are its first ones, and step 4 misses none.
+        """
+        bar = F.col("bar") * (1 - _DOUBLE_ERROR)
+        unjoined = F.when(F.col("is_long"), bar * UNJOINED_SHARE).otherwise(bar)
+        plans = plans.withColumn("probed", F.size(F.filter("steps", lambda step: step["ceiling"] >= unjoined)))
         handicap = F.when(F.col("doc") < F.col("bar_doc"), 0).otherwise(TOTAL_STEP)
-        return reached.where(self.tested_bound + F.col("untested") >= needed + handicap).select("query_id", "doc")
+        lacking = bar + handicap - self.later_points - F.col("untested")
+        return (
+            self.probe(plans, FILTERED_PAIRS_PER_TASK)
+            .where(F.col("is_long") | (self.own_points >= lacking))
+            .groupBy("query_id", "doc")
+            .agg((F.sum(self.own_points) >= F.max(lacking)).alias("survives"))
+            .where("survives")
+            .drop("survives")
+        )
 
 
 def pruned_search(
-    lookups: DataFrame, documents: DataFrame, mean_lengths: Mapping[str, float], spec: SearchSpec, most_hits: int
+    lookups: DataFrame, postings: DataFrame, index: SearchIndex, spec: SearchSpec, most_hits: int
 ) -> DataFrame:
-    """Rank ``documents`` (``doc, category, terms``) for the query terms in ``lookups``."""
-    vectors, measured = materialize_measured(
-        _vectors(documents, mean_lengths, spec, most_hits),
-        "vectors",
-        bytes=table_bytes() + _BYTES_PER_TERM * _or_zero(F.sum(F.size("terms"))),
+    """Rank the documents of ``index`` for the query terms in ``lookups``, through its ``postings``."""
+    usual_scoring = replace(spec.scoring, exact_lengths=False) == Bm25()
+    postings = postings.withColumns(
+        {
+            **{name: _or_zero(name) for name in ("tf", "token_count", *FILTER_COLUMNS)},
+            "peak": _or_zero("peak") if usual_scoring else F.lit(spec.scoring.k1 + 1),
+            "draw": F.pmod(F.hash("doc"), F.lit(2**30)) / 2**30,
+        }
     )
-    by_term = _postings(vectors).groupBy("term", "category")
-    lists = materialize(by_term.agg(F.count("*").alias("size"), F.max("impact").alias("top_impact")), "lists")
+    lists = materialize(_lists(lookups, postings, spec.scoring), "lists")
     plans = materialize(_plans(lookups, lists, spec.min_fields), "plans")
     admitted = materialize(lookups.select("scope", "category").distinct(), "admitted")
-    search = _PrunedSearch(vectors, measured["bytes"], lists, plans, admitted, spec, most_hits)
+    search = _PrunedSearch(index, postings, lists, plans, admitted, spec, most_hits)
 
     seed_hits = materialize(search.seed_hits(), "seeds")
     barred = materialize(search.with_bars(seed_hits), "bars")
-    hits = search.verify(search.challengers(barred).union(seed_hits.select("query_id", "doc")).distinct(), barred)
-    return hits.join(vectors.select("doc", "key"), "doc").drop("doc").withColumnRenamed("key", "doc")
+    return search.verify(search.challengers(barred).union(seed_hits.select("query_id", "doc")).distinct(), barred)

@@ -2,6 +2,7 @@
 
 A filter on ``row_number`` against a literal lets Spark cut every group down before the shuffle,
 so a key with a third of all rows reaches its task as at most ``k`` rows per input partition.
+Spark does that only up to ``EARLY_CUT_LIMIT``. Beyond it, each group is first cut in hashed portions.
 """
 
 from collections.abc import Sequence
@@ -9,9 +10,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+EARLY_CUT_LIMIT = 1000
+PORTIONS = 256
+
 
 def top_k(frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int, rank: str) -> DataFrame:
     """The first ``k`` rows of each group, numbered from 1 in the column ``rank``."""
+    if k > EARLY_CUT_LIMIT:
+        in_portion = Window.partitionBy(*keys, F.pmod(F.xxhash64("*"), F.lit(PORTIONS))).orderBy(*order)
+        frame = frame.withColumn("_place", F.row_number().over(in_portion)).where(F.col("_place") <= k).drop("_place")
     position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return frame.withColumn(rank, position).where(F.col(rank) <= k)
 

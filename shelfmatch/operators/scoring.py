@@ -44,7 +44,7 @@ def shared_terms(pairs: DataFrame, queries: DataFrame, index: SearchIndex, weigh
     The document is part of the join key, so a common term costs no more than a rare one.
     """
     key = index.fields.key
-    postings = index.entries.join(pairs.select(key).distinct(), key).select(key, F.inline("terms"))
+    postings = index.for_keys(pairs).entries.join(pairs.select(key).distinct(), key).select(key, F.inline("terms"))
     return pairs.join(query_terms(queries, index, weights), "query_id").join(postings, [key, "field", "term"])
 
 

@@ -4,18 +4,23 @@ Matching by description is the one-field case of matching by weighted attributes
 single search. It has two plans that return the same rows. The direct plan joins query terms to
 postings and adds them up. Its work is the number of postings that the queries reach, which grows
 with catalog times corpus. Beyond a budget, or when the query terms are too many to broadcast,
-``pruning`` takes over and scores only the documents that can still be hits.
+``pruning`` takes over and scores only the documents that can still be hits. An approximate search
+is always pruned, so its hits depend neither on the size of the work nor on that of the cluster.
 """
 
+from dataclasses import replace
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmatch.functions.bm25 import to_score
 from shelfmatch.functions.text import null_to_empty
 from shelfmatch.operators.categories import admitted_categories
-from shelfmatch.operators.index import SearchIndex
+from shelfmatch.operators.index import SearchIndex, term_hash
 from shelfmatch.operators.joins import broadcast_or_shuffle, fits_broadcast, table_bytes, task_count
 from shelfmatch.operators.pruning import pruned_search
+from shelfmatch.operators.ranking import EARLY_CUT_LIMIT
 from shelfmatch.operators.scoring import best_pairs, query_terms, sum_pairs, term_score
 from shelfmatch.operators.spec import CategoryFilter, SearchSpec
 from shelfmatch.sources.scratch import materialize_measured, scratch_folder, scratch_scope, write_table
@@ -26,8 +31,15 @@ DIRECT_POSTINGS_PER_CORE = 6_000_000
 # Joined postings whose sums fit comfortably into the memory of a task.
 DIRECT_POSTINGS_PER_TASK = 2_000_000
 
-# Documents with more tokens than this on average fill up their Bloom filters, and pruning stops paying.
-LONG_DOCUMENT = 100
+
+def _searched_columns(index: SearchIndex, spec: SearchSpec) -> list[str]:
+    """The columns of a query that decide its hits. Raises if the index cannot serve the search."""
+    index.fields.check(spec.weights)
+    if spec.category_filter == CategoryFilter.NONE:
+        return list(spec.weights)
+    if index.fields.category is None:
+        raise ValueError("this index has no category to filter on")
+    return list(dict.fromkeys([*spec.weights, index.fields.category]))
 
 
 def _lookups(queries: DataFrame, index: SearchIndex, spec: SearchSpec) -> DataFrame:
@@ -38,36 +50,33 @@ def _lookups(queries: DataFrame, index: SearchIndex, spec: SearchSpec) -> DataFr
     """
     asking = queries.withColumn("hits_wanted", spec.hits_wanted()).where(F.col("hits_wanted") > 0)
     if spec.category_filter == CategoryFilter.NONE:
-        terms = query_terms(asking, index, spec.weights, "hits_wanted")
+        terms = query_terms(asking, index, spec.weights, "hits_wanted").withColumn("term", term_hash())
         return terms.withColumns({"scope": F.lit(""), "category": F.lit(""), "reach": F.col("df").cast("double")})
 
     column = index.fields.category
-    if column is None:
-        raise ValueError("this index has no category to filter on")
     admitted = admitted_categories(asking, index.entries, spec.category_filter, column).select(
         F.col("catalog_categoria").alias("scope"), F.col("offer_categoria").alias("category"), "offers"
     )
     terms = query_terms(asking.withColumn("scope", null_to_empty(column)), index, spec.weights, "hits_wanted", "scope")
     reach = F.col("df") * (F.col("offers") / max(index.size, 1))
-    return terms.join(admitted, "scope").withColumn("reach", reach).drop("offers")
+    return terms.join(admitted, "scope").withColumns({"term": term_hash(), "reach": reach}).drop("offers")
 
 
-def _documents(index: SearchIndex, spec: SearchSpec) -> DataFrame:
-    filtered = spec.category_filter != CategoryFilter.NONE
-    category = null_to_empty(index.fields.category) if filtered else F.lit("")
-    return index.entries.select(F.col(index.fields.key).alias("doc"), category.alias("category"), "terms")
+def _postings(index: SearchIndex, spec: SearchSpec) -> DataFrame:
+    postings = index.tables.postings
+    return postings.withColumn("category", F.lit("")) if spec.category_filter == CategoryFilter.NONE else postings
 
 
 def _direct_search(
-    lookups: DataFrame, documents: DataFrame, spec: SearchSpec, most_hits: int, reach: float
+    lookups: DataFrame, postings: DataFrame, spec: SearchSpec, most_hits: int, reach: float
 ) -> DataFrame:
     """Score every document that shares a term.
 
     The postings that some query asks for are partitioned by document, so a common term is spread
     evenly and all the terms of a pair meet in one task. Pairs are never shuffled, only each task's best hits.
     """
-    keys = ["field", "term", "category"]
-    postings = documents.select("doc", "category", F.inline("terms")).join(lookups, keys, "left_semi")
+    keys = ["term", "category"]
+    postings = postings.join(lookups, keys, "left_semi")
     tasks = task_count(lookups.sparkSession, reach / DIRECT_POSTINGS_PER_TASK)
     shared = postings.repartition(tasks, "doc").join(lookups, keys)
     return best_pairs(sum_pairs(shared, term_score(spec.scoring)), spec.min_fields, most_hits)
@@ -75,22 +84,21 @@ def _direct_search(
 
 def plan_search(queries: DataFrame, index: SearchIndex, spec: SearchSpec) -> DataFrame:
     """Measure the work, pick a plan for it, and return the hits of ``search`` not yet computed."""
+    index = index.for_queries(queries, spec.weights)
     lookups, work = materialize_measured(
-        _lookups(queries, index, spec),
+        _lookups(queries, index, spec).drop("field", "df"),
         "lookups",
         reach=F.coalesce(F.sum("reach"), F.lit(0.0)),
-        bytes=table_bytes("term", "category"),
+        bytes=table_bytes("category"),
         most_hits=F.coalesce(F.max("hits_wanted"), F.lit(1)),
-        avgdl=F.coalesce(F.max("avgdl"), F.lit(0.0)),
     )
-    documents = _documents(index, spec)
     cheap = work["reach"] <= DIRECT_POSTINGS_PER_CORE * queries.sparkSession.sparkContext.defaultParallelism
-    direct = fits_broadcast(work["bytes"]) and (cheap or work["avgdl"] > LONG_DOCUMENT)
-    if spec.prune or (spec.prune is None and not direct):
-        hits = pruned_search(lookups, documents, index.mean_lengths(), spec, work["most_hits"])
+    prune = not (cheap and fits_broadcast(work["bytes"])) if spec.prune is None else spec.prune
+    if prune or spec.recall < 1:
+        hits = pruned_search(lookups, _postings(index, spec), index, spec, work["most_hits"])
     else:
         lookups = broadcast_or_shuffle(lookups, work["bytes"])
-        hits = _direct_search(lookups, documents, spec, work["most_hits"], work["reach"])
+        hits = _direct_search(lookups, _postings(index, spec), spec, work["most_hits"], work["reach"])
     score = to_score(F.col("points")).alias("score")
     return hits.select("query_id", F.col("doc").alias(index.fields.key), "hit_rank", score, "matched_fields")
 
@@ -103,12 +111,28 @@ def search(queries: DataFrame, index: SearchIndex, spec: SearchSpec) -> DataFram
     weighted sum of its field scores, with statistics over the whole index. Equal scores go to the
     lower key. A query without hits gives no rows.
 
-    The search runs at once and its hits are written down. Their size is then known, so that
-    fetching the documents of a few hits does not shuffle the corpus.
+    Equal queries are searched once. Those that want very many hits are searched apart, so that the others
+    keep their early cut. The search runs at once and its hits are written down. Their size is then
+    known, so that fetching the documents of a few hits does not shuffle the corpus.
     """
+    wording = F.struct(*_searched_columns(index, spec), spec.hits_wanted().alias("hits_wanted")).alias("wording")
+    worded, deep = queries.select("query_id", wording), F.col("wording.hits_wanted") > EARLY_CUT_LIMIT
     path = f"{scratch_folder(queries.sparkSession, 'hits')}/rows"
     with scratch_scope():
-        return write_table(plan_search(queries, index, spec), path)
+        distinct, found = materialize_measured(
+            worded.groupBy("wording").agg(F.min("query_id").alias("query_id"), F.count("*").alias("copies")),
+            "queries",
+            repeated=F.count_if(F.col("copies") > 1),
+            depths=F.collect_set(deep),
+        )
+        batches = [distinct.where(~deep), distinct.where(deep)] if len(found["depths"]) > 1 else [distinct]
+        by_wording = replace(spec, k="hits_wanted")
+        plans = (plan_search(batch.select("query_id", "wording.*"), index, by_wording) for batch in batches)
+        hits = reduce(DataFrame.union, plans)
+        if found["repeated"]:
+            copies = worded.toDF("copy_id", "wording").join(distinct, "wording").select("query_id", "copy_id")
+            hits = hits.join(copies, "query_id").withColumn("query_id", F.col("copy_id")).drop("copy_id")
+        return write_table(hits, path)
 
 
 def queries_with_hits(queries: DataFrame, index: SearchIndex, spec: SearchSpec) -> DataFrame:
@@ -120,5 +144,5 @@ def queries_with_hits(queries: DataFrame, index: SearchIndex, spec: SearchSpec)
     if spec.min_fields > 1:
         return search(queries, index, spec).select("query_id").distinct()
     lookups = _lookups(queries, index, spec)
-    held = _documents(index, spec).select("category", F.inline("terms")).select("field", "term", "category").distinct()
+    held = _postings(index, spec).select("term", "category").distinct()
     return lookups.join(held, held.columns, "left_semi").select("query_id").distinct()

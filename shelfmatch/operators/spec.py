@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from enum import StrEnum
 
 from pyspark.sql import Column
@@ -38,9 +38,6 @@ SAME_PRODUCT_WEIGHTS = {
 }
 WEIGHT_PROFILES = {"competitor": COMPETITOR_WEIGHTS, "same_product": SAME_PRODUCT_WEIGHTS}
 
-# The ``slack`` of an approximate search.
-APPROXIMATE_SLACK = 1.3
-
 # Matching fields are tracked as the bits of one long.
 MAX_FIELDS = 63
 
@@ -59,9 +56,9 @@ class SearchSpec:
 
     ``k``           hits per query: a number, or the name of a query column that holds one
     ``min_fields``  in how many of the weighted fields a hit must match
-    ``slack``       1 is exact; more lets a large search skip the offers that would beat the last hit
-                    by less than this factor
-    ``prune``       forces the pruned plan on or off; by default the size of the work decides
+    ``recall``      1 is exact. Below it, this share of each query's hits, the best ones, is sure to have
+                    the scores of the exact hits. The other hits are true matches that may be weaker
+    ``prune``       forces the pruned plan of an exact search on or off, which never changes the hits
     """
 
     weights: Mapping[str, float]
@@ -69,7 +66,7 @@ class SearchSpec:
     category_filter: CategoryFilter = CategoryFilter.NONE
     min_fields: int = 1
     scoring: Bm25 = Bm25()
-    slack: float = 1.0
+    recall: float = 1.0
     prune: bool | None = None
 
     def __post_init__(self) -> None:
@@ -79,8 +76,10 @@ class SearchSpec:
             raise ValueError(f"weights must be finite and not negative: {dict(self.weights)}")
         if isinstance(self.k, int) and self.k < 1:
             raise ValueError(f"k must be at least 1, got {self.k}")
-        if self.min_fields < 1 or self.slack < 1:
-            raise ValueError("min_fields and slack must be at least 1")
+        if self.min_fields < 1:
+            raise ValueError(f"min_fields must be at least 1, got {self.min_fields}")
+        if not 0 < self.recall <= 1:
+            raise ValueError(f"recall must be above 0 and at most 1, got {self.recall}")
 
     def hits_wanted(self) -> Column:
         return (F.col(self.k) if isinstance(self.k, str) else F.lit(self.k)).cast("int")
@@ -89,3 +88,8 @@ class SearchSpec:
 TEXT_SEARCH = SearchSpec(DESCRIPTION_WEIGHTS, k=100)
 COMPETITOR_SEARCH = SearchSpec(COMPETITOR_WEIGHTS, k=20, category_filter=CategoryFilter.TOKEN)
 SAME_PRODUCT_SEARCH = SearchSpec(SAME_PRODUCT_WEIGHTS, k=20, category_filter=CategoryFilter.TOKEN)
+
+APPROXIMATE_TEXT_SEARCH = replace(TEXT_SEARCH, recall=0.9)
+APPROXIMATE_COMPETITOR_SEARCH = replace(
+    COMPETITOR_SEARCH, weights={name: weight for name, weight in COMPETITOR_WEIGHTS.items() if weight}, recall=0.95
+)

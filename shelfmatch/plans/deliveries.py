@@ -1,7 +1,8 @@
 """From a delivery of raw CSV files to saved matches and the report, in one job.
 
 ``files`` has one row per file, as ``sources.exports.read_folder`` gives it. Under ``output`` the
-job leaves ``rejected``, ``index``, ``matches`` and, in attribute mode, ``report``.
+job leaves ``rejected``, ``index``, ``matches`` and, in attribute mode, ``report``. The index keeps the
+offers of earlier deliveries.
 """
 
 from dataclasses import dataclass
@@ -9,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmatch.plans.load import load_rows
+from shelfmatch.plans.load import LoadResult, upsert_rows
 from shelfmatch.plans.match import MatchResult, run_match
 from shelfmatch.plans.modes import ATTRIBUTES, Mode
 from shelfmatch.plans.report import ReportResult, write_report
@@ -31,6 +32,14 @@ class DeliveryResult:
     run: MatchResult
 
 
+@dataclass(frozen=True)
+class OfferDelivery:
+    """``rejected`` is as in ``DeliveryResult``."""
+
+    rejected: DataFrame
+    load: LoadResult
+
+
 def _set_aside(files: DataFrame, records: DataFrame, folder: str) -> DataFrame:
     checked = materialize(validate_files(files).select("file_id", "layout", "status"), "statuses")
     bad_files = checked.where(F.col("status") != "ok").withColumnRenamed("status", "reason")
@@ -46,17 +55,35 @@ def _usable_rows(records: DataFrame, layout: Layout) -> DataFrame:
     return usable.select(F.struct("file_id", "record_no").alias("row_id"), *layout.headers)
 
 
+def _sift(files: DataFrame, folder: str, *layouts: Layout) -> tuple[DataFrame, DataFrame]:
+    """The records of some layouts, and what is set aside in ``folder``. Files of other known layouts are ignored."""
+    files = files.where(~F.col("layout").isin([layout.name for layout in LAYOUTS if layout not in layouts]))
+    records = materialize(read_records(files, layouts), "records")
+    return records, _set_aside(files, records, folder)
+
+
+def _upsert_records(records: DataFrame, index_path: str, mode: Mode) -> LoadResult:
+    return upsert_rows(_usable_rows(records, mode.corpus_layout), index_path, mode, F.col("row_id.file_id"))
+
+
+def load_delivery(files: DataFrame, index_path: str, mode: Mode) -> OfferDelivery:
+    """Load a mode's delivered offer files: create the index if it is absent, otherwise upsert into it.
+
+    Each offer is stored with the ``file_id`` of its last record. Unusable files and ragged records are
+    set aside with the reason, in a new revision of the folder ``rejected`` inside the index.
+    """
+    records, rejected = _sift(files, f"{index_path}/rejected", mode.corpus_layout)
+    return OfferDelivery(rejected, _upsert_records(records, index_path, mode))
+
+
 def match_delivery(files: DataFrame, output: str, mode: Mode, stamp: str | None = None) -> DeliveryResult:
-    """Index the delivered offers of a mode and match its delivered catalog against them.
+    """Add the delivered offers of a mode to the index and match its delivered catalog against that.
 
     Unusable files and ragged records are set aside with the reason. Files of the other mode are ignored.
     """
     stamp = run_stamp(stamp)
-    layouts = (mode.corpus_layout, mode.catalog_layout)
-    files = files.where(~F.col("layout").isin([layout.name for layout in LAYOUTS if layout not in layouts]))
-    records = materialize(read_records(files, layouts), "records")
-    rejected = _set_aside(files, records, f"{output}/rejected/run_stamp={stamp}")
-    load_rows(_usable_rows(records, mode.corpus_layout), f"{output}/index", mode)
+    records, rejected = _sift(files, f"{output}/rejected/run_stamp={stamp}", mode.corpus_layout, mode.catalog_layout)
+    _upsert_records(records, f"{output}/index", mode)
     catalog = mode.prepare_catalog(_usable_rows(records, mode.catalog_layout))
     return DeliveryResult(rejected, run_match(catalog, f"{output}/index", f"{output}/matches", mode.search, stamp))
 

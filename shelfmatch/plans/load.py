@@ -4,13 +4,13 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmatch.operators.index import SearchIndex
 from shelfmatch.operators.prepare import OfferRules
 from shelfmatch.plans.modes import Mode, mode_of
-from shelfmatch.sources.csv_input import read_rows
+from shelfmatch.sources.csv_input import CsvOptions, layout_text, read_rows
 from shelfmatch.sources.index_store import IndexStore
 
 log = logging.getLogger(__name__)
@@ -23,16 +23,20 @@ class LoadResult:
     rows_without_id: int
 
 
-def _store(rows: DataFrame, rules: OfferRules, order: str, write: Callable[[DataFrame], SearchIndex]) -> LoadResult:
+def _store(rows: DataFrame, rules: OfferRules, write: Callable[[DataFrame], SearchIndex], *noted: Column) -> LoadResult:
     """Write the last row of each id, counting the rows in the same pass."""
+    order = "row_id" if "row_id" in rows.columns else "update_id"
     counted = Observation()
     no_id = F.col("id_product").isNull()
     latest = rules.latest(rows, order).observe(
         counted, F.sum("versions").alias("read"), F.sum(F.when(no_id, F.col("versions"))).alias("without_id")
     )
-    kept = ["id_product", *(["update_id"] if order == "update_id" else []), *rules.fields]
+    kept = ["id_product", *(["update_id"] if order == "update_id" else []), *noted, *rules.fields]
     index = write(rules.clean_fields(latest.where(~no_id).select(*kept)))
-    result = LoadResult(index, counted.get["read"] or 0, counted.get["without_id"] or 0)
+    if index.size:
+        result = LoadResult(index, counted.get["read"] or 0, counted.get["without_id"] or 0)
+    else:  # No row had an id. Spark drops an observation together with a stage that turns out empty.
+        result = LoadResult(index, read := rows.count(), read)
     log.info(
         "read %d rows, %d without an id; the index holds %d offers",
         result.rows_read,
@@ -45,7 +49,7 @@ def _store(rows: DataFrame, rules: OfferRules, order: str, write: Callable[[Data
 def load_rows(rows: DataFrame, index_path: str, mode: Mode) -> LoadResult:
     """Make raw offers the whole content of an index. Of rows sharing an id, the highest ``row_id`` is stored."""
     store = IndexStore(rows.sparkSession, index_path)
-    return _store(rows, mode.offer_rules, "row_id", lambda documents: store.replace(documents, mode.index_fields))
+    return _store(rows, mode.offer_rules, lambda documents: store.replace(documents, mode.index_fields))
 
 
 def merge_rows(rows: DataFrame, index_path: str) -> LoadResult:
@@ -55,18 +59,38 @@ def merge_rows(rows: DataFrame, index_path: str) -> LoadResult:
     feed have an ``update_id`` instead, and never replace a later update.
     """
     store = IndexStore(rows.sparkSession, index_path)
-    order = "row_id" if "row_id" in rows.columns else "update_id"
-    return _store(rows, mode_of(store.open().fields).offer_rules, order, store.merge)
+    return _store(rows, mode_of(store.open().fields).offer_rules, store.merge)
+
+
+def upsert_rows(rows: DataFrame, index_path: str, mode: Mode, *noted: Column) -> LoadResult:
+    """``load_rows`` if there is no index yet, otherwise ``merge_rows``.
+
+    ``noted`` are expressions of ``row_id`` to store with each offer, such as the file that it came from.
+    """
+    store = IndexStore(rows.sparkSession, index_path)
+    if not store.exists():
+        return _store(rows, mode.offer_rules, lambda documents: store.replace(documents, mode.index_fields), *noted)
+    stored_mode = mode_of(store.open().fields)
+    if stored_mode is not mode:
+        raise ValueError(f"the index at {index_path} was loaded in the mode {stored_mode.name}, not {mode.name}")
+    return _store(rows, mode.offer_rules, store.merge, *noted)
 
 
 def load_corpus(
-    spark: SparkSession, corpus_path: str, index_path: str, mode: Mode, multi_line: bool = True
+    spark: SparkSession,
+    corpus_path: str,
+    index_path: str,
+    mode: Mode,
+    options: CsvOptions = CsvOptions(),
+    replace: bool = False,
 ) -> LoadResult:
-    """``load_rows`` from a CSV file or folder."""
-    return load_rows(read_rows(spark, corpus_path, mode.corpus_layout, multi_line=multi_line), index_path, mode)
+    """``upsert_rows`` from a CSV file or folder. With ``replace``, the offers that it does not mention go."""
+    rows = layout_text(read_rows(spark, corpus_path, mode.corpus_layout, options), mode.corpus_layout)
+    return (load_rows if replace else upsert_rows)(rows, index_path, mode)
 
 
-def merge_corpus(spark: SparkSession, corpus_path: str, index_path: str, multi_line: bool = True) -> LoadResult:
-    """``merge_rows`` from a CSV file or folder in the layout that the index was loaded from."""
-    layout = mode_of(IndexStore(spark, index_path).open().fields).corpus_layout
-    return merge_rows(read_rows(spark, corpus_path, layout, multi_line=multi_line), index_path)
+def merge_corpus(
+    spark: SparkSession, corpus_path: str, index_path: str, options: CsvOptions = CsvOptions()
+) -> LoadResult:
+    """``load_corpus`` into an index that must exist, in the mode that it was loaded in."""
+    return load_corpus(spark, corpus_path, index_path, mode_of(IndexStore(spark, index_path).open().fields), options)

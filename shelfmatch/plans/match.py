@@ -14,9 +14,9 @@ from shelfmatch.operators.spec import CategoryFilter, SearchSpec
 from shelfmatch.plans.load import merge_rows
 from shelfmatch.plans.modes import Mode, mode_of
 from shelfmatch.sources.archive import MatchArchive, SavedRun
-from shelfmatch.sources.csv_input import read_numbered_rows
+from shelfmatch.sources.csv_input import CsvOptions, layout_text, read_numbered_rows
 from shelfmatch.sources.index_store import IndexStore
-from shelfmatch.sources.scratch import materialize_measured
+from shelfmatch.sources.scratch import materialize, materialize_measured
 
 log = logging.getLogger(__name__)
 
@@ -34,13 +34,14 @@ class MatchResult:
         return self.saved.read_ranked()
 
 
-def read_catalog(spark: SparkSession, catalog_path: str, mode: Mode) -> DataFrame:
+def read_catalog(spark: SparkSession, catalog_path: str, mode: Mode, options: CsvOptions = CsvOptions()) -> DataFrame:
     """A catalog CSV as prepared queries."""
-    return mode.prepare_catalog(read_numbered_rows(spark, catalog_path, mode.catalog_layout))
+    rows = read_numbered_rows(spark, catalog_path, mode.catalog_layout, options)
+    return mode.prepare_catalog(layout_text(rows, mode.catalog_layout))
 
 
 def run_match(
-    catalog: DataFrame, index_path: str, output: str, spec: SearchSpec, stamp: str | None = None
+    catalog: DataFrame, index_path: str, output: str, spec: SearchSpec, stamp: str | None = None, separator: str = ","
 ) -> MatchResult:
     """Match a prepared catalog and save the run in the archive at ``output``, under its stamp and k."""
     spark = catalog.sparkSession
@@ -51,8 +52,9 @@ def run_match(
     if counts["unfiltered"]:
         log.warning("%d catalog rows have no category and are searched without the filter", counts["unfiltered"])
 
-    matches = match_catalog(catalog, index, spec)
-    saved = MatchArchive(spark, output).save(matches, spec.k, stamp, matches.drop("query_id", "hit_rank").columns)
+    matches = match_catalog(catalog, index, spec).drop("matched_fields")
+    shown = matches.drop("query_id", "hit_rank").columns
+    saved = MatchArchive(spark, output).save(matches, spec.k, stamp, shown, separator)
     log.info("saved the matches at %s", saved.csv_path)
     return MatchResult(saved, catalog, catalog.where(escapes).select("query_id", "sku", "desc_product"))
 
@@ -68,18 +70,17 @@ def match_catalog_file(
     category_filter: CategoryFilter | None = None,
     min_fields: int | None = None,
     stamp: str | None = None,
+    separator: str = ",",
+    options: CsvOptions = CsvOptions(),
 ) -> MatchResult:
-    """``run_match`` from a catalog CSV, reading the saved CSV back as a check.
+    """``run_match`` from a catalog CSV that is read with ``options``. ``separator`` is that of the saved CSV.
 
     The index decides the mode, and with it every setting that is left out.
     """
     mode = mode_of(IndexStore(spark, index_path).open().fields)
     chosen = {"k": k, "weights": weights, "category_filter": category_filter, "min_fields": min_fields}
     spec = replace(mode.search, **{name: value for name, value in chosen.items() if value is not None})
-    result = run_match(read_catalog(spark, catalog_path, mode), index_path, output, spec, stamp)
-    if not result.saved.csv_is_intact():
-        log.warning("%s does not read back with the same values; use the run's Parquet table", result.saved.csv_path)
-    return result
+    return run_match(read_catalog(spark, catalog_path, mode, options), index_path, output, spec, stamp, separator)
 
 
 def rematch(
@@ -96,6 +97,6 @@ def rematch(
     The whole catalog is matched again: a delivery moves the statistics, and with them the scores
     of offers that it does not mention.
     """
-    old = MatchArchive(catalog.sparkSession, output).run(old_stamp, spec.k).read_ranked()
+    old = materialize(MatchArchive(catalog.sparkSession, output).run(old_stamp, spec.k).read_ranked(), "old-run")
     merge_rows(delivery, index_path)
     return rank_changes(old, run_match(catalog, index_path, output, spec, new_stamp).matches)

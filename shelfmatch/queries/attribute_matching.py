@@ -11,7 +11,12 @@ from shelfmatch.operators import matching
 from shelfmatch.operators.index import ATTRIBUTE_INDEX, SearchIndex, build_index
 from shelfmatch.operators.matching import RANKING_COLUMNS
 from shelfmatch.operators.prepare import drop_placeholders
-from shelfmatch.operators.spec import APPROXIMATE_SLACK, COMPETITOR_SEARCH, SAME_PRODUCT_SEARCH, CategoryFilter
+from shelfmatch.operators.spec import (
+    APPROXIMATE_COMPETITOR_SEARCH,
+    COMPETITOR_SEARCH,
+    SAME_PRODUCT_SEARCH,
+    CategoryFilter,
+)
 from shelfmatch.plans.match import rematch, run_match
 from shelfmatch.plans.modes import ATTRIBUTES, TEXT, Mode
 from shelfmatch.queries.inputs import Inputs
@@ -23,7 +28,7 @@ OLD_RUN, NEW_RUN = "20260302_0900", "20260427_0900"
 
 def match_attributes(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 closest competitor offers of every catalog row, with the offers' fields."""
-    return Inputs(spark, folder).attribute_matches()
+    return Inputs(spark, folder).attribute_matches().drop("matched_fields")
 
 
 def match_same_product(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,7 +45,7 @@ def match_exact_category(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def match_min_clauses(spark: SparkSession, folder: str, min_fields: int = 3) -> DataFrame:
-    """Competitor offers that agree with the item in at least ``min_fields`` fields, which is 2 or more."""
+    """Competitor offers that agree with the item in at least ``min_fields`` fields."""
     spec = replace(COMPETITOR_SEARCH, min_fields=min_fields)
     return Inputs(spark, folder).attribute_matches(spec).select(*RANKING_COLUMNS, "matched_fields")
 
@@ -54,11 +59,9 @@ def match_without_placeholders(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_attribute_matches(spark: SparkSession, folder: str) -> DataFrame:
-    """Competitor offers with a positive score, at lower cost: scores are true, but a few weak hits may be missed."""
+    """Competitor offers with a positive score, from fewer scored pairs: the best 19 of 20 hits are certain."""
     inputs = Inputs(spark, folder)
-    scoring_fields = {name: weight for name, weight in COMPETITOR_SEARCH.weights.items() if weight > 0}
-    spec = replace(COMPETITOR_SEARCH, weights=scoring_fields, slack=APPROXIMATE_SLACK)
-    return matching.with_skus(inputs.attribute_hits(spec), inputs.attribute_catalog)
+    return matching.with_skus(inputs.attribute_hits(APPROXIMATE_COMPETITOR_SEARCH), inputs.attribute_catalog)
 
 
 def similar_catalog_items(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,12 +1,14 @@
 """The raw CSV files in ``csv_exports``: checked, read and matched."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shelfmatch.plans.deliveries import match_delivery, report_delivery
-from shelfmatch.plans.modes import TEXT
+from shelfmatch.plans.deliveries import load_delivery, match_delivery, report_delivery
+from shelfmatch.plans.modes import ATTRIBUTES, TEXT, Mode
+from shelfmatch.sources.column_types import describe_types
 from shelfmatch.sources.exports import read_records, validate_files
-from shelfmatch.sources.layouts import CATALOG_LAYOUTS, OFFER_LAYOUTS
-from shelfmatch.sources.scratch import scratch_folder
+from shelfmatch.sources.layouts import CATALOG_LAYOUTS, LAYOUTS, OFFER_LAYOUTS
+from shelfmatch.sources.scratch import materialize, scratch_folder
 from shelfmatch.sources.tables import read_table, spread
 
 
@@ -14,6 +16,21 @@ def _files(spark: SparkSession, folder: str) -> DataFrame:
     return spread(read_table(spark, folder, "csv_exports"))
 
 
+def _usable(files: DataFrame) -> DataFrame:
+    statuses = materialize(validate_files(files).select("file_id", "layout", "status"), "statuses")
+    return statuses.where(F.col("status") == "ok")
+
+
+def _loaded_in_two_runs(files: DataFrame, mode: Mode) -> DataFrame:
+    layout = mode.corpus_layout.name
+    files, index_path = files.where(F.col("layout") == layout), scratch_folder(files.sparkSession, "index")
+    first, last = _usable(files).agg(F.min("file_id"), F.max("file_id")).fillna(0).first()
+    early = F.col("file_id") <= (first + last) // 2
+    load_delivery(files.where(early), index_path, mode)
+    offers = load_delivery(files.where(~early), index_path, mode).load.index.documents
+    return offers.select(F.lit(layout).alias("layout"), "id_product", "file_id", *mode.offer_rules.fields)
+
+
 def validate_export_files(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each delivered file fits its layout, and how many records it has."""
     return validate_files(_files(spark, folder))
@@ -29,6 +46,18 @@ def read_catalog_exports(spark: SparkSession, folder: str) -> DataFrame:
     return read_records(_files(spark, folder), CATALOG_LAYOUTS)
 
 
+def infer_export_types(spark: SparkSession, folder: str) -> DataFrame:
+    """The type that each required column of each usable file would get, and how many values that would alter."""
+    files = _files(spark, folder)
+    return describe_types(_usable(files), read_records(files, LAYOUTS))
+
+
+def load_offer_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Both indexes after the earlier offer files have been loaded in one run and the later ones in another."""
+    by_text, by_attributes = (_loaded_in_two_runs(_files(spark, folder), mode) for mode in (TEXT, ATTRIBUTES))
+    return by_attributes.unionByName(by_text, allowMissingColumns=True)
+
+
 def match_text_from_exports(spark: SparkSession, folder: str) -> DataFrame:
     """The 100 best delivered offers by description for each delivered catalog record."""
     matches = match_delivery(_files(spark, folder), scratch_folder(spark, "delivery"), TEXT).run.matches

@@ -2,6 +2,7 @@
 
 from shelfmatch.queries import shared_sql as sql
 
+_FIELDS = ["desc_product", "preco_medio", "categoria", "marca", "cor", *sql.SLOTS]
 _DETAIL_HEADERS = ["categoria", "marca", "cor", *(f"atributo {number}" for number in range(3, 9))]
 
 # ``cells`` has every field of every record, ``files`` the status of every file. Record 0 is the header.
@@ -55,7 +56,7 @@ records AS MATERIALIZED (
 
 
 def _records(side: str, key: str) -> str:
-    names = [key, "desc_product", "preco_medio", "categoria", "marca", "cor", *sql.SLOTS]
+    names = [key, *_FIELDS]
     columns = ", ".join(f"picked[{place}] AS {name}" for place, name in enumerate(names, start=1))
     return f"(SELECT file_id, record_no, layout, {columns}, ragged FROM records WHERE layout LIKE '%{side}')"
 
@@ -78,6 +79,42 @@ READ_OFFER_EXPORTS = f"{_WITH_FILES} SELECT * FROM {_records('corpus', 'id_produ
 
 READ_CATALOG_EXPORTS = f"{_WITH_FILES} SELECT * FROM {_records('catalog', 'sku')}"
 
+INFER_EXPORT_TYPES = rf"""{_WITH_FILES},
+columns AS (
+    SELECT file_id, layout, generate_subscripts(required, 1) AS place,
+           [if(layout LIKE '%corpus', 'id_product', 'sku')] || {_FIELDS} AS names
+    FROM files WHERE status = 'ok'
+),
+found AS (
+    SELECT file_id, columns.layout, names[place] AS column_name, picked[place] AS value,
+           if(regexp_full_match(value, '[+-]?[0-9]+'), try_cast(value AS BIGINT), NULL) AS number
+    FROM columns LEFT JOIN records USING (file_id)
+)
+SELECT file_id, layout, column_name,
+       CASE count(value)
+           WHEN 0 THEN 'string'
+           WHEN count(try_cast(number AS INT)) THEN 'int'
+           WHEN count(number) THEN 'bigint'
+           WHEN count_if(regexp_full_match(value, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')) THEN 'double'
+           WHEN count_if(lower(value) IN ('true', 'false')) THEN 'boolean'
+           ELSE 'string' END AS inferred_type,
+       count(value) AS filled,
+       if(inferred_type LIKE '%int', count(*) FILTER (value <> number::VARCHAR), NULL) AS altered
+FROM found GROUP BY file_id, layout, column_name"""
+
+LOAD_OFFER_DELIVERIES = f"""{_WITH_FILES},
+offers AS (
+    SELECT 'attribute_corpus' AS layout, *
+    FROM {sql.last_per_id(sql.attribute_offer_rows(_usable("attribute_corpus", "id_product")))}
+    UNION ALL BY NAME
+    SELECT 'text_corpus' AS layout, * FROM {sql.last_per_id(sql.text_offer_rows(_usable("text_corpus", "id_product")))}
+),
+origins AS (
+    SELECT layout, if(layout = 'text_corpus', id, upper(id)) AS id_product, max(file_id) AS file_id
+    FROM (SELECT *, {sql.strip("picked[1]")} AS id FROM records WHERE NOT ragged) GROUP BY ALL
+)
+SELECT * FROM origins JOIN offers USING (layout, id_product)"""
+
 MATCH_TEXT_FROM_EXPORTS = f"""{_WITH_FILES},
 items AS MATERIALIZED {sql.text_queries(_usable("text_catalog", "sku"))},
 offers AS MATERIALIZED {sql.last_per_id(sql.text_offer_rows(_usable("text_corpus", "id_product")))}

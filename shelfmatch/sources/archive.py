@@ -2,7 +2,8 @@
 
 A run lies in ``<folder>/run_stamp=20260427_0900/k=100/revision=1``. It has the matches as CSV
 under ``csv`` and, for later jobs, with their query ids and ranks as Parquet under ``ranked``.
-Saving a run again replaces it and leaves the other runs alone.
+Saving a run again replaces it and leaves the other runs alone. The earlier copy is moved out of
+readers' sight, not deleted.
 """
 
 import re
@@ -35,6 +36,10 @@ def _checksum(rows: DataFrame) -> Column:
     return F.sum(F.xxhash64(*rows.columns).cast("decimal(20, 0)")).cast("string").alias("checksum")
 
 
+def _has_checksum(rows: DataFrame, checksum: str | None) -> bool:
+    return rows.agg(_checksum(rows)).first().checksum == checksum
+
+
 @dataclass(frozen=True)
 class SavedRun:
     revision: Revision
@@ -43,16 +48,18 @@ class SavedRun:
     def csv_path(self) -> str:
         return f"{self.revision.path}/csv"
 
-    def csv_schema(self) -> StructType:
-        return StructType.fromJson(self.revision.record()["csv_schema"])
+    def csv_format(self) -> tuple[StructType, str]:
+        """The columns of the CSV and its separator."""
+        record = self.revision.record()
+        return StructType.fromJson(record["csv_schema"]), record["separator"]
 
     def read_csv(self) -> DataFrame:
-        return read_csv(self.revision.spark, self.csv_path, self.csv_schema())
+        schema, separator = self.csv_format()
+        return read_csv(self.revision.spark, self.csv_path, schema, separator=separator)
 
     def csv_is_intact(self) -> bool:
-        """Whether the CSV reads back with exactly the values that were written."""
-        rows = self.read_csv()
-        return rows.agg(_checksum(rows)).first().checksum == self.revision.record()["checksum"]
+        """Whether the CSV still reads back with exactly the values that were written."""
+        return _has_checksum(self.read_csv(), self.revision.record()["checksum"])
 
     def read_ranked(self) -> DataFrame:
         return self.revision.spark.read.parquet(f"{self.revision.path}/ranked")
@@ -64,15 +71,27 @@ class MatchArchive:
     folder: str
 
     def save(
-        self, matches: DataFrame, k: int, stamp: str | None = None, csv_columns: Sequence[str] | None = None
+        self,
+        matches: DataFrame,
+        k: int,
+        stamp: str | None = None,
+        csv_columns: Sequence[str] | None = None,
+        separator: str = ",",
     ) -> SavedRun:
-        """Save a run. The CSV has the ``csv_columns``, by default all."""
+        """Save a run. The CSV has the ``csv_columns``, by default all.
+
+        The CSV is read back first. If a value differs, this fails and an earlier copy of the run stays in force.
+        """
         revision = new_revision(self.spark, self._run_folder(run_stamp(stamp), k))
         ranked = write_table(matches, f"{revision.path}/ranked")
         shown = ranked.select(*(csv_columns or ranked.columns))
         run, written = SavedRun(revision), Observation()
-        write_csv(shown.observe(written, _checksum(shown)), run.csv_path)
-        revision.commit(csv_schema=shown.schema.jsonValue(), **written.get)
+        write_csv(shown.observe(written, _checksum(shown)), run.csv_path, separator=separator)
+        checksum = written.get["checksum"]
+        if not _has_checksum(read_csv(self.spark, run.csv_path, shown.schema, separator=separator), checksum):
+            raise OSError(f"{run.csv_path} does not read back with the values that were written")
+        revision.commit(csv_schema=shown.schema.jsonValue(), separator=separator, checksum=checksum)
+        revision.hide_earlier()
         return run
 
     def run(self, stamp: str, k: int) -> SavedRun:
@@ -88,11 +107,11 @@ class MatchArchive:
         runs = [SavedRun(revision) for revision in revisions if revision is not None]
         if not runs:
             raise FileNotFoundError(f"no run has been saved at {self.folder}")
-        schema = runs[0].csv_schema()
-        if any(run.csv_schema() != schema for run in runs[1:]):
-            raise ValueError(f"the runs at {self.folder} do not all have the same columns")
+        schema, separator = runs[0].csv_format()
+        if any(run.csv_format() != (schema, separator) for run in runs[1:]):
+            raise ValueError(f"the runs at {self.folder} do not all have the same columns and separator")
         with_run = StructType(list(schema)).add("run_stamp", "string").add("k", "integer").add("revision", "integer")
-        rows = read_csv(self.spark, [run.csv_path for run in runs], with_run, basePath=self.folder)
+        rows = read_csv(self.spark, [run.csv_path for run in runs], with_run, separator=separator, basePath=self.folder)
         return rows.select("run_stamp", "k", *schema.names)
 
     def _run_folder(self, stamp: str, k: int | str) -> str:

@@ -3,11 +3,14 @@
 For deliveries whose files differ or may be broken, see ``exports``.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmatch.functions.lookup import named_column
 from shelfmatch.operators.sequences import running_total
+from shelfmatch.sources.column_types import with_inferred_types
 from shelfmatch.sources.layouts import Layout
 
 # Records end at LF. The CR of a CRLF goes with the trailing white space, so both may be mixed.
@@ -26,37 +29,66 @@ class MissingColumnsError(ValueError):
     """A file lacks a header that its layout requires, or has it twice."""
 
 
-def read_rows(spark: SparkSession, path: str, layout: Layout, *, multi_line: bool = True) -> DataFrame:
-    """The records as strings under canonical names, with any extra columns and a sortable ``row_id``.
+@dataclass(frozen=True)
+class CsvOptions:
+    """How to read a file.
+
+    ``multi_line``    values may hold line breaks, so each file is read by one task; without it large files are split
+    ``order_column``  a header whose distinct whole numbers order the records, in place of their order in the files
+    ``infer_types``   give each column the type that fits all its values, at which ids lose their leading zeros
+    """
+
+    multi_line: bool = True
+    order_column: str | None = None
+    infer_types: bool = False
+
 
-    Nothing is inferred, so ids keep their leading zeros. ``row_id`` is the file's own column of
-    that name if it has one; otherwise it orders records by file name and place in the file.
-    A file with ``multi_line`` values is read by one task. Turn that off to let Spark split large files.
+def _check_order(rows: DataFrame, path: str, column: str) -> None:
+    counts = rows.groupBy("row_id").count()
+    wrong = counts.where(F.col("row_id").isNull() | (F.col("count") > 1)).first()
+    if wrong:
+        value = "no whole number" if wrong.row_id is None else wrong.row_id
+        raise ValueError(f"{column} cannot order {path}: {wrong['count']} records have {value} there")
+
+
+def read_rows(spark: SparkSession, path: str, layout: Layout, options: CsvOptions = CsvOptions()) -> DataFrame:
+    """The records under canonical names, with any extra columns and a sortable ``row_id``.
+
+    By default all values are strings, and ``row_id`` orders records by file name and place in the file.
+    An extra column with a canonical name, or with the name ``row_id``, is left out.
     """
-    raw = spark.read.options(**INPUT_DIALECT, sep=layout.separator, multiLine=multi_line).csv(path)
+    raw = spark.read.options(**INPUT_DIALECT, sep=layout.separator, multiLine=options.multi_line).csv(path)
     found = {name.strip().lower(): name for name in raw.columns}
-    missing = [header for header in layout.headers.values() if header.lower() not in found]
+    needed = [*layout.headers.values(), *filter(None, [options.order_column])]
+    missing = [header for header in needed if header.lower() not in found]
     if missing:
         raise MissingColumnsError(
             f"{path} does not fit the layout {layout.name}: it lacks {', '.join(missing)} "
             f"(found {raw.columns} with separator {layout.separator!r})"
         )
 
-    if "row_id" in found:
-        row_id = named_column(found.pop("row_id")).cast("long")
+    if options.order_column:
+        row_id = named_column(found[options.order_column.lower()]).try_cast("long")
     else:
         place = F.monotonically_increasing_id().alias("record")
         row_id = F.struct("_metadata.file_path", "_metadata.file_block_start", place)
     required = [named_column(found.pop(header.lower())).alias(name) for name, header in layout.headers.items()]
-    extra = [named_column(name) for lowered, name in found.items() if lowered not in layout.headers]
-    return raw.select(row_id.alias("row_id"), *required, *extra)
+    extra = [named_column(name) for lowered, name in found.items() if lowered not in ("row_id", *layout.headers)]
+    rows = raw.select(row_id.alias("row_id"), *required, *extra)
+    if options.order_column:
+        _check_order(rows, path, options.order_column)
+    return with_inferred_types(rows, rows.columns[1:]) if options.infer_types else rows
 
 
-def read_numbered_rows(spark: SparkSession, path: str, layout: Layout, *, multi_line: bool = True) -> DataFrame:
-    """``read_rows`` with ``row_id`` as a number. Records count from 1, the same way on every read."""
-    rows = read_rows(spark, path, layout, multi_line=multi_line)
-    if dict(rows.dtypes)["row_id"] == "bigint":
+def read_numbered_rows(spark: SparkSession, path: str, layout: Layout, options: CsvOptions = CsvOptions()) -> DataFrame:
+    """``read_rows`` with ``row_id`` as a number. Without an order column, records count from 1."""
+    rows = read_rows(spark, path, layout, options)
+    if options.order_column:
         return rows
-    placed = rows.withColumnRenamed("row_id", "_place").withColumn("_source", F.lit(path))
-    numbered = running_total(placed, ["_source"], ["_place"], F.lit(1), "row_id")
-    return numbered.select(*map(named_column, rows.columns))
+    placed = rows.select(F.col("row_id").alias("place"), F.struct("*").dropFields("row_id").alias("record"))
+    return running_total(placed, [], ["place"], F.lit(1), "row_id").select("row_id", "record.*")
+
+
+def layout_text(rows: DataFrame, layout: Layout) -> DataFrame:
+    """``row_id`` and the layout's own columns as text, which is all that jobs work on."""
+    return rows.select("row_id", *(F.col(name).cast("string") for name in layout.headers))

@@ -31,6 +31,14 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def move(spark: SparkSession, path: str, folder: str) -> None:
+    """Move a file or a folder into another folder, which is made if need be."""
+    system, source = _locate(spark, path)
+    _, target = _locate(spark, f"{folder}/{source.getName()}")
+    if system.exists(target) or not (system.mkdirs(target.getParent()) and system.rename(source, target)):
+        raise OSError(f"cannot move {path} into {folder}")
+
+
 def read_record(spark: SparkSession, path: str) -> Any:
     system, location = _locate(spark, path)
     stream = system.open(location)

@@ -1,32 +1,162 @@
 """A search index kept in a folder, for later jobs to search and update.
 
-Every revision holds complete statistics, but a merge writes the entries of the delivered documents
-only. The commit record lists the revisions whose entries make up the index, and a document is read
-from the latest one that has it. So an update writes as much as it changes, not the whole corpus.
+The index is a stack of *layers*. A load writes the first, and a merge adds one with the delivered
+documents, their postings, and the difference that they make to the term statistics. A document is read
+from the latest layer that has it. Entries are partitioned by a hash of their key and the other tables by
+a hash of the term, so a small merge or search reads only the partitions that it touches.
+
+Layers of the same level are folded into one of the next. A document is thus rewritten a logarithmic
+number of times, and the first layer only by ``compact``.
 """
 
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+import math
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass, replace
+from functools import cached_property
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfmatch.operators.index import (
-    FIELD_STATS_SCHEMA,
-    TERM_STATS_SCHEMA,
     IndexFields,
     SearchIndex,
-    adjusted_stats,
-    count_field_stats,
+    Totals,
     count_term_stats,
+    invert,
+    sum_term_stats,
+    term_hash,
+    term_stat_changes,
     with_terms,
 )
-from shelfmatch.sources.revisions import Revision, current_revision, new_revision
-from shelfmatch.sources.scratch import materialize, scratch_scope, write_table
+from shelfmatch.sources import filesystem
+from shelfmatch.sources.revisions import Revision, current_revision, find_revision, new_revision
+from shelfmatch.sources.scratch import materialize_measured, scratch_scope
+from shelfmatch.sources.tables import source_bytes
+
+# So many layers of one level are folded into one.
+FOLDED_LAYERS = 8
+
+# A layer of n documents has about sqrt(n / SINGLE_PART_SIZE) partitions, so that both their number and
+# their size grow slowly. The number is a power of two up to MAX_PARTS.
+SINGLE_PART_SIZE = 1024
+MAX_PARTS = 4096
+DOCUMENT_BYTES = 200
+
+
+def _part_count(documents: float) -> int:
+    return min(2 ** math.ceil(math.log2(max(documents / SINGLE_PART_SIZE, 1)) / 2), MAX_PARTS)
+
+
+def _part(value: Column | str, parts: int) -> Column:
+    return F.pmod(F.xxhash64(value), F.lit(parts))
+
+
+def _by_part(rows: DataFrame, value: Column | str, parts: int) -> DataFrame:
+    """Rows ready to be written by partition. A partition with a hot value is split among several tasks."""
+    return rows.withColumn("part", _part(value, parts)).hint("rebalance", "part").sortWithinPartitions("part", value)
+
+
+@dataclass(frozen=True)
+class _Layer:
+    """``mean_lengths`` are those under which the peak impacts in the layer's postings were computed."""
+
+    revision: int
+    level: int
+    parts: int
+    mean_lengths: Mapping[str, float]
+
+
+@dataclass(frozen=True)
+class _StoredTables:
+    """Some layers as ``IndexTables``. The two sets name the wanted partitions out of ``MAX_PARTS``; None is all."""
+
+    store: "IndexStore"
+    key: str
+    schemas: Mapping[str, dict]
+    layers: Sequence[_Layer]
+    key_parts: frozenset[int] | None = None
+    term_parts: frozenset[int] | None = None
+
+    @cached_property
+    def entries(self) -> DataFrame:
+        return self._live(self._read("entries", self.layers, self.key_parts), self.key, self.key_parts)
+
+    @cached_property
+    def term_stats(self) -> DataFrame:
+        counts = self._read("term_stats", self.layers, self.term_parts)
+        return counts if len(self.layers) == 1 else sum_term_stats(counts)
+
+    @cached_property
+    def postings(self) -> DataFrame:
+        """No impact grows faster than its field's mean length, so scaled peaks remain upper bounds."""
+        now = self.layers[-1].mean_lengths
+        growths = (now.get(name, 0) / then for layer in self.layers for name, then in layer.mean_lengths.items())
+        postings = self._live(self._read("postings", self.layers, self.term_parts), "doc", None)
+        return postings.withColumn("peak", F.col("peak") * max(growths, default=1.0)).drop("stored_in")
 
-# With this many layers, the next merge first folds them into one.
-MAX_LAYERS = 32
+    def for_terms(self, hashes: DataFrame) -> "_StoredTables":
+        return replace(self, term_parts=self._parts_of(hashes))
+
+    def for_keys(self, keys: DataFrame) -> "_StoredTables":
+        return replace(self, key_parts=self._parts_of(keys))
+
+    def _parts_of(self, values: DataFrame) -> frozenset[int] | None:
+        if all(layer.parts == 1 for layer in self.layers):
+            return None
+        return frozenset(values.agg(F.collect_set(_part(values[0], MAX_PARTS))).first()[0])
+
+    def _read(self, table: str, layers: Sequence[_Layer], parts: frozenset[int] | None) -> DataFrame:
+        spark, paths = self.store.spark, []
+        for layer in layers:
+            folder = f"{Revision(spark, self.store.path, layer.revision).path}/{table}"
+            wanted = {f"part={part % layer.parts}" for part in (range(layer.parts) if parts is None else parts)}
+            paths += [f"{folder}/{name}" for name in filesystem.list_names(spark, folder) if name in wanted]
+        return spark.read.schema(StructType.fromJson(self.schemas[table])).parquet(*paths, recursiveFileLookup=True)
+
+    def _live(self, rows: DataFrame, key: str, key_parts: frozenset[int] | None) -> DataFrame:
+        if len(self.layers) == 1:
+            return rows
+        newer = self._read("entries", self.layers[1:], key_parts).select(self.key, "stored_in")
+        superseded = (F.col(key) == F.col("newer_key")) & (F.col("stored_in") < F.col("newer_in"))
+        return rows.join(newer.toDF("newer_key", "newer_in"), superseded, "left_anti")
+
+
+@dataclass(frozen=True)
+class _Draft:
+    """A layer that is being written."""
+
+    revision: Revision
+    fields: IndexFields
+    parts: int
+
+    def write_entries(self, rows: DataFrame) -> tuple[DataFrame, Totals]:
+        """Write new documents, or the entries of other layers. New terms are counted after the shuffle."""
+        entries, observed = _by_part(rows, self.fields.key, self.parts), Observation()
+        if "terms" not in rows.columns:
+            stamped = _with_update_id(entries).withColumn("stored_in", F.lit(self.revision.number))
+            entries = with_terms(stamped, self.fields)
+        totals = (total.alias(name) for name, total in Totals.aggregates(self.fields).items())
+        path = f"{self.revision.path}/entries"
+        entries.observe(observed, *totals).write.partitionBy("part").parquet(path)
+        written = rows.sparkSession.read.schema(entries.drop("part").schema).parquet(path, recursiveFileLookup=True)
+        return written, Totals.from_observed(self.fields, observed.get)
+
+    def commit(
+        self, entries: DataFrame, term_stats: DataFrame, totals: Totals, below: Sequence[_Layer] = (), level: int = 0
+    ) -> None:
+        """Write the other two tables and put the layer on top of those ``below``. ``totals`` cover them all."""
+        postings = invert(entries, self.fields, totals.mean_lengths, "stored_in")
+        tables = {"entries": entries, "term_stats": term_stats, "postings": postings}
+        for name, term in {"term_stats": term_hash(), "postings": "term"}.items():
+            _by_part(tables[name], term, self.parts).write.partitionBy("part").parquet(f"{self.revision.path}/{name}")
+        layer = _Layer(self.revision.number, level, self.parts, totals.mean_lengths)
+        self.revision.commit(
+            fields=asdict(self.fields),
+            totals=asdict(totals),
+            layers=[asdict(each) for each in (*below, layer)],
+            schemas={name: table.schema.jsonValue() for name, table in tables.items()},
+        )
 
 
 @dataclass(frozen=True)
@@ -37,90 +167,77 @@ class IndexStore:
     spark: SparkSession
     path: str
 
+    def exists(self) -> bool:
+        return find_revision(self.spark, self.path) is not None
+
     def revision(self) -> int:
         return current_revision(self.spark, self.path).number
 
     def open(self) -> SearchIndex:
         """The index as it is now. Later loads and merges do not change what is returned."""
-        revision = current_revision(self.spark, self.path)
-        record = revision.record()
+        record = current_revision(self.spark, self.path).record()
         declared = record["fields"]
         fields = IndexFields(declared["key"], tuple(declared["text"]), tuple(declared["prices"]), declared["category"])
-        return SearchIndex(
-            fields,
-            self._entries(record["layers"], StructType.fromJson(record["schema"]), fields.key),
-            self.spark.read.schema(TERM_STATS_SCHEMA).parquet(f"{revision.path}/term_stats"),
-            self.spark.read.schema(FIELD_STATS_SCHEMA).parquet(f"{revision.path}/field_stats"),
-            record["size"],
-        )
+        tables = _StoredTables(self, fields.key, record["schemas"], [_Layer(**layer) for layer in record["layers"]])
+        return SearchIndex(fields, Totals(**record["totals"]), tables)
 
     def replace(self, documents: DataFrame, fields: IndexFields) -> SearchIndex:
         """Make ``documents``, which have distinct keys, the whole content of the index."""
-        revision = new_revision(self.spark, self.path)
-        counted = Observation()
-        entries = self._write_entries(documents.observe(counted, F.count("*").alias("size")), fields, revision)
-        index = SearchIndex(fields, entries, count_term_stats(entries), count_field_stats(entries), counted.get["size"])
-        return self._commit(revision, index, [revision.number])
+        draft = self._draft(fields, source_bytes(documents) / DOCUMENT_BYTES)
+        entries, totals = draft.write_entries(documents)
+        draft.commit(entries, count_term_stats(entries), totals)
+        return self.open()
 
     @scratch_scope()
     def merge(self, documents: DataFrame) -> SearchIndex:
         """Upsert whole ``documents``, which have distinct keys. Documents they do not mention stay.
 
         Where both versions have an ``update_id``, only a higher one replaces the stored document.
-        That makes late, repeated and replayed updates harmless.
+        That makes late, repeated and replayed updates harmless. A stored column that the documents
+        lack is null for them, and one that the index lacks is left out.
         """
-        if len(self._layers()) >= MAX_LAYERS:
-            self.compact()
-        before, layers = self.open(), self._layers()
-        key = before.fields.key
-        # With the delivery's size known, a small one is found in the corpus by one scan and no shuffle.
-        delivered = materialize(_with_update_id(documents), "delivery")
-        touched = materialize(before.entries.join(delivered, key, "left_semi"), "touched")
-
-        stored = touched.select(key, F.col("update_id").alias("stored_update"), "stored_in")
-        outdated = F.coalesce(F.col("update_id") <= F.col("stored_update"), F.lit(False))
-        counted = Observation()
-        accepted = (
-            delivered.join(stored, key, "left")
-            .where(~outdated)
-            .observe(counted, F.count_if(F.col("stored_in").isNull()).alias("added"))
-            .select(*before.documents.columns)
+        before = self.open()
+        fields, key = before.fields, before.fields.key
+        stored = StructType.fromJson(before.tables.schemas["entries"])
+        shaped = documents.to(StructType([column for column in stored if column.name != "terms"]))
+        delivered, delivery = materialize_measured(shaped, "delivery", size=F.count("*"))
+
+        offered = delivered.select(key, F.col("update_id").alias("offered_update"))
+        outdated = F.coalesce(F.col("offered_update") <= F.col("update_id"), F.lit(False))
+        touched, replaced = materialize_measured(
+            before.for_keys(delivered).entries.select(key, "update_id", "terms").join(offered, key),
+            "touched",
+            **Totals.aggregates(fields, ~outdated),
         )
-        revision = new_revision(self.spark, self.path)
-        entries = self._write_entries(accepted, before.fields, revision)
-        term_stats, field_stats = adjusted_stats(before, entries, touched.join(entries, key, "left_semi"))
-        changes = SearchIndex(before.fields, entries, term_stats, field_stats, before.size + counted.get["added"])
-        return self._commit(revision, changes, [*layers, revision.number])
+        draft = self._draft(fields, delivery["size"])
+        accepted = delivered.join(touched.where(outdated), key, "left_anti").select(*delivered.columns)
+        entries, added = draft.write_entries(accepted)
+        totals = before.totals.adjusted(added, Totals.from_observed(fields, replaced))
+        draft.commit(entries, term_stat_changes(entries, touched.where(~outdated)), totals, before.tables.layers)
+        return self._fold_top_layers()
 
     def compact(self) -> SearchIndex:
         """Rewrite the index as one layer, after which no earlier revision is needed."""
-        index = self.open()
-        revision = new_revision(self.spark, self.path)
-        index.entries.write.parquet(f"{revision.path}/entries")
-        return self._commit(revision, index, [revision.number])
-
-    def _layers(self) -> list[int]:
-        return current_revision(self.spark, self.path).record()["layers"]
-
-    def _entries(self, layers: Sequence[int], schema: StructType, key: str) -> DataFrame:
-        paths = [f"{Revision(self.spark, self.path, number).path}/entries" for number in layers]
-        entries = self.spark.read.schema(schema).parquet(*paths)
-        if len(paths) == 1:
-            return entries
-        merged = self.spark.read.schema(schema).parquet(*paths[1:])
-        newer = merged.select(F.col(key).alias("newer_key"), F.col("stored_in").alias("newer_in"))
-        superseded = (F.col(key) == F.col("newer_key")) & (F.col("stored_in") < F.col("newer_in"))
-        return entries.join(newer, superseded, "left_anti")
+        return self._fold(self.open(), first=0)
 
-    def _write_entries(self, documents: DataFrame, fields: IndexFields, revision: Revision) -> DataFrame:
-        stamped = _with_update_id(documents).withColumn("stored_in", F.lit(revision.number))
-        return write_table(with_terms(stamped, fields), f"{revision.path}/entries")
+    def _draft(self, fields: IndexFields, documents: float) -> _Draft:
+        return _Draft(new_revision(self.spark, self.path), fields, _part_count(documents))
+
+    def _fold_top_layers(self) -> SearchIndex:
+        index = self.open()
+        while True:
+            top = index.tables.layers[1:][-FOLDED_LAYERS:]
+            if len(top) < FOLDED_LAYERS or top[0].level > top[-1].level:
+                return index
+            index = self._fold(index, first=-FOLDED_LAYERS)
 
-    def _commit(self, revision: Revision, index: SearchIndex, layers: Sequence[int]) -> SearchIndex:
-        index.term_stats.write.parquet(f"{revision.path}/term_stats")
-        index.field_stats.write.parquet(f"{revision.path}/field_stats")
-        schema = index.entries.schema.jsonValue()
-        revision.commit(fields=asdict(index.fields), layers=list(layers), size=index.size, schema=schema)
+    def _fold(self, index: SearchIndex, first: int) -> SearchIndex:
+        """Replace the layers from position ``first`` on by one."""
+        layers = index.tables.layers
+        folded = replace(index.tables, layers=layers[first:])
+        draft = self._draft(index.fields, folded.entries.count())
+        entries, _ = draft.write_entries(folded.entries)
+        draft.commit(entries, folded.term_stats, index.totals, layers[:first], layers[-1].level + 1)
         return self.open()
 
 

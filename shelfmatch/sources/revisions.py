@@ -7,7 +7,7 @@ left to whoever owns the storage.
 """
 
 import re
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -16,6 +16,9 @@ from shelfmatch.sources import filesystem
 
 COMMIT_FILE = "_commit.json"
 
+# Spark, Hive and tools like them pass over a folder whose name starts with an underscore.
+SUPERSEDED_FOLDER = "_superseded"
+
 
 def partition_values(spark: SparkSession, folder: str, key: str) -> list[str]:
     """The values of the ``key=value`` folders inside ``folder``."""
@@ -39,6 +42,12 @@ class Revision:
     def commit(self, **record: Any) -> None:
         filesystem.write_record(self.spark, f"{self.path}/{COMMIT_FILE}", record)
 
+    def hide_earlier(self) -> None:
+        """Move the earlier revisions aside, so that a tool which reads the whole folder sees only this one."""
+        for number in _numbers(self.spark, self.folder):
+            if number < self.number:
+                filesystem.move(self.spark, replace(self, number=number).path, f"{self.folder}/{SUPERSEDED_FOLDER}")
+
     def record(self) -> dict[str, Any]:
         return filesystem.read_record(self.spark, f"{self.path}/{COMMIT_FILE}")
 

@@ -7,9 +7,10 @@ cannot do while the join reuses the aggregate's partitioning.
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from itertools import count
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -55,6 +56,26 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
+@contextmanager
+def scratch_passes() -> Iterator[Callable[[], int]]:
+    """A ``scratch_scope`` for a loop in which each pass needs only the tables of the pass before it.
+
+    Call the function at the start of each pass. It removes the older tables and returns the pass's number.
+    """
+    numbers, outdated = count(1), 0
+
+    def next_pass() -> int:
+        nonlocal outdated
+        for _ in range(outdated):
+            folders.pop(0).remove()
+        outdated = len(folders)
+        return next(numbers)
+
+    with scratch_scope():
+        folders = _scoped_folders.get()
+        yield next_pass
+
+
 def write_table(frame: DataFrame, path: str) -> DataFrame:
     """Write a new Parquet table and return it as read from there."""
     frame.write.parquet(path)

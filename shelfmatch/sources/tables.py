@@ -15,6 +15,8 @@ CANONICAL_NAMES = {
     **{f"atributo_{number}": slot for slot, number in SOURCE_SLOT_NUMBERS.items()},
 }
 
+_UNKNOWN_SIZE = 2**63 - 1
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -30,6 +32,13 @@ def read_products(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return conform(read_table(spark, folder, name))
 
 
+def source_bytes(frame: DataFrame) -> int:
+    """The size of the files and tables that ``frame`` reads, as far as Spark knows it without running a job."""
+    leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (int(str(leaves.apply(number).stats().sizeInBytes())) for number in range(leaves.size()))
+    return sum(size for size in sizes if size < _UNKNOWN_SIZE)
+
+
 def spread(frame: DataFrame) -> DataFrame:
     """Share rows that come from only a few files among all cores, ahead of heavy work per row."""
     cores = frame.sparkSession.sparkContext.defaultParallelism

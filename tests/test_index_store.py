@@ -1,14 +1,23 @@
 """Loading and updating a stored index."""
 
+import re
+from collections import defaultdict
+from dataclasses import replace
+
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from shelfmatch.analytics.corpus import offer_status
 from shelfmatch.operators.index import DESCRIPTION_INDEX, SearchIndex, build_index
-from shelfmatch.plans.load import load_rows, merge_rows
-from shelfmatch.plans.modes import TEXT
+from shelfmatch.operators.search import search
+from shelfmatch.operators.spec import TEXT_SEARCH
+from shelfmatch.plans.load import load_rows, merge_rows, upsert_rows
+from shelfmatch.plans.modes import ATTRIBUTES, TEXT
 from shelfmatch.sources import index_store
 from shelfmatch.sources.index_store import IndexStore, export_postings
 from shelfmatch.sources.revisions import Revision
+from tests import brute_force
 from tests.compare import assert_same_rows, physical_plan
 from tests.frames import frame
 
@@ -26,7 +35,8 @@ def assert_like_a_fresh_load(index: SearchIndex, documents: list[tuple]) -> None
     fresh = build_index(frame(spark, "id_product string, desc_product string", documents), DESCRIPTION_INDEX)
     assert_same_rows(index.entries.select(*fresh.entries.columns), fresh.entries)
     assert_same_rows(index.term_stats, fresh.term_stats)
-    assert_same_rows(index.field_stats, fresh.field_stats)
+    assert_same_rows(index.tables.postings.drop("peak"), fresh.tables.postings.drop("peak"))
+    assert index.totals == fresh.totals
     assert index.size == len(documents)
 
 
@@ -47,13 +57,76 @@ def test_a_merge_replaces_adds_and_keeps(spark, path):
 
 
 def test_late_updates_never_win_also_after_compaction(spark, path, monkeypatch):
-    monkeypatch.setattr(index_store, "MAX_LAYERS", 3)
+    monkeypatch.setattr(index_store, "FOLDED_LAYERS", 2)
     for updates in (
         [(7, "a", "sete"), (5, "d", "cinco")], [(6, "a", "seis"), (8, "d", "oito")], [(7, "d", "x"), (9, "c", "nove")]
     ):
         index = merge_rows(rows(spark, updates, "update_id"), path).index
-    assert_like_a_fresh_load(index, [("a", "sete"), ("b", "sofa azul"), ("c", "nove"), ("d", "oito")])
-    assert not any("revision=1/" in file for file in index.entries.inputFiles())
+    compacted = IndexStore(spark, path).compact()
+    for state in (index, compacted):
+        assert_like_a_fresh_load(state, [("a", "sete"), ("b", "sofa azul"), ("c", "nove"), ("d", "oito")])
+    assert [(layer.revision, layer.level) for layer in index.tables.layers] == [(1, 0), (4, 1), (5, 0)]
+    assert not any("revision=1/" in file for file in compacted.entries.inputFiles())
+
+
+def test_one_entry_point_creates_an_index_and_then_upserts_into_it(spark, tmp_path):
+    upsert_rows(rows(spark, FIRST_LOAD[:2]), str(tmp_path), TEXT)
+    index = upsert_rows(rows(spark, FIRST_LOAD[2:]), str(tmp_path), TEXT).index
+    assert_like_a_fresh_load(index, [("a", "mesa mesa azul"), ("b", "sofa azul"), ("c", "rack")])
+    with pytest.raises(ValueError, match="mode text"):
+        upsert_rows(rows(spark, []), str(tmp_path), ATTRIBUTES)
+
+
+@pytest.fixture
+def partitioned(spark, tmp_path, monkeypatch):
+    """A store of 400 offers whose first layer has 16 partitions."""
+    with monkeypatch.context() as patch:
+        patch.setattr(index_store, "_part_count", lambda _documents: 16)
+        offers = [(number, f"o{number}", f"mesa m{number} w{number % 40}") for number in range(400)]
+        load_rows(rows(spark, offers), str(tmp_path), TEXT)
+    return IndexStore(spark, str(tmp_path))
+
+
+@pytest.fixture
+def activity(monkeypatch):
+    """The partitions of first layers that feed any written table, and the number of rows of each such table."""
+    read, written, write = defaultdict(set), [], DataFrameWriter.parquet
+
+    def watched_write(writer, path, **options):
+        for table, part in re.findall(r"revision=1/(\w+)/part=(\d+)", " ".join(writer._df.inputFiles())):
+            read[table].add(part)
+        write(writer, path, **options)
+        written.append(writer._spark.read.schema("none int").parquet(path).count())
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched_write)
+    return read, written
+
+
+@pytest.mark.parametrize("prune", [False, True], ids=["direct", "pruned"])
+def test_a_small_search_reads_only_its_partitions_and_rewrites_nothing(spark, partitioned, activity, prune):
+    query = frame(spark, "query_id long, desc_product string", [(1, "m7")])
+    hits = search(query, partitioned.open(), replace(TEXT_SEARCH, prune=prune))
+    assert_same_rows(hits.select("id_product"), [("o7",)])
+    read, written = activity
+    assert len(read["postings"]) == len(read["term_stats"]) == 1 >= len(read["entries"])
+    assert max(written) == 1
+
+
+def test_a_small_merge_costs_what_it_changes(spark, partitioned, activity):
+    merge_rows(rows(spark, [(1, "o7", "pufe w7")]), partitioned.path)
+    read, written = activity
+    assert {table: len(parts) for table, parts in read.items()} == {"entries": 1}
+    assert max(written) == 3  # The terms pufe, mesa and m7 have other counts now.
+
+
+def test_stored_bounds_still_hold_after_a_merge_has_changed_the_mean_length(spark, partitioned):
+    long = [(number, f"o{number}", f"w{number % 40} " + "x " * 200) for number in range(0, 400, 7)]
+    index = merge_rows(rows(spark, long), partitioned.path).index
+    queries = frame(spark, "query_id long, desc_product string", [(n, f"mesa w{n} w{n + 1} m{n}") for n in range(30)])
+    spec = replace(TEXT_SEARCH, k=12, prune=True)
+    sides = (side.withColumn("categoria", F.lit("")).collect() for side in (queries, index.documents))
+    expected = brute_force.search(*sides, spec.weights, spec.k, spec.category_filter, spec.min_fields)
+    assert_same_rows(search(queries, index, spec), expected)
 
 
 def test_a_merge_that_stops_midway_loses_nothing_and_can_be_rerun(spark, path, monkeypatch):

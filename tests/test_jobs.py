@@ -7,11 +7,13 @@ from dataclasses import replace
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfmatch.cli import main
 from shelfmatch.operators.matching import match_catalog
 from shelfmatch.operators.report import REPORT_COLUMNS
 from shelfmatch.operators.spec import TEXT_SEARCH
+from shelfmatch.plans.deliveries import load_delivery
 from shelfmatch.plans.load import load_corpus
 from shelfmatch.plans.match import match_catalog_file
 from shelfmatch.plans.modes import TEXT
@@ -84,6 +86,31 @@ def test_a_merged_delivery_is_searchable(home, capsys):
     assert "Pufe redondo" in shown and "Mesa Azul" in shown and "Rack" not in shown
 
 
+def test_a_second_load_keeps_the_first_unless_it_is_to_replace_it(spark, home):
+    (home / "later.csv").write_text("id_product;DESC_PRODUCT\n03;Mesa\n", encoding="utf-8")
+    for corpus in ("in/text_corpus", "later.csv"):
+        run("load", mode="text", corpus=home / corpus, index=home / "index")
+    run("match", catalog=home / "in/text_catalog", index=home / "index", output=home, stamp=STAMP, delimiter="|")
+    saved = spark.read.csv(str(home / f"run_stamp={STAMP}/k=100/revision=1/csv"), sep="|", header=True)
+    assert_same_rows(saved.select("id_product"), [("01",), ("02",), ("03",)])
+
+    run("load", "--replace", "--infer-types", mode="text", corpus=home / "later.csv", index=home / "index")
+    assert_same_rows(IndexStore(spark, str(home / "index")).open().documents.select("id_product"), [("3",)])
+
+
+def test_delivered_offer_files_add_up_run_after_run(spark, tmp_path):
+    header = "id_product;DESC_PRODUCT\n"
+    first, second = [(1, header + "a;Mesa\nb;Rack\n")], [(2, header + "b;Pufe\nb;\n;Sofá\nc\n"), (3, "EAN\n")]
+    results = []
+    for files in (first, second, second, [(4, header)]):
+        delivered = frame(spark, "file_id long, csv_text string", files).withColumn("layout", F.lit("text_corpus"))
+        results.append(load_delivery(delivered, str(tmp_path), TEXT))
+    assert [(run.load.rows_read, run.load.rows_without_id) for run in results] == [(2, 0), (3, 1), (3, 1), (0, 0)]
+    assert_same_rows(results[1].rejected.drop("layout"), [(2, 4, "ragged"), (3, None, "missing_columns")])
+    stored = results[-1].load.index.documents.select("id_product", "file_id", "desc_product")
+    assert_same_rows(stored, [("a", 1, "Mesa"), ("b", 2, None)])
+
+
 def test_attribute_files_become_a_sorted_report(home, caplog):
     caplog.set_level(logging.INFO, "shelfmatch")
     catalog = home / "in/attribute_catalog"

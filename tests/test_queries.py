@@ -3,7 +3,6 @@
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import replace
 from importlib import import_module
 from statistics import mean
 from unittest.mock import patch
@@ -13,17 +12,7 @@ from pyspark.sql import DataFrameWriter
 
 from shelfmatch.analytics.prices import QUANTILES
 from shelfmatch.cli import ready_made_queries
-from shelfmatch.operators.search import search
-from shelfmatch.operators.spec import APPROXIMATE_SLACK, TEXT_SEARCH
-from shelfmatch.queries import (
-    attribute_matching,
-    attribute_matching_sql,
-    learning,
-    learning_sql,
-    market,
-    shared_sql,
-    text_matching,
-)
+from shelfmatch.queries import attribute_matching_sql, learning, learning_sql, market, shared_sql, text_matching
 from shelfmatch.queries.inputs import Inputs
 from tests import brute_force
 from tests.compare import assert_matches_sql, assert_same_rows, assert_stays_in_spark, run_sql
@@ -55,7 +44,7 @@ def started(request, spark, tables):
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if STATEMENTS[name]])
 def test_query_equals_its_statement(started, tables, name):
-    result = started[name].result()
+    result = started.pop(name).result()  # A result that stayed here would keep its broadcasts in memory.
     assert_stays_in_spark(result)
     assert_matches_sql(result, STATEMENTS[name], tables)
 
@@ -71,32 +60,6 @@ def test_offers_are_assigned_in_order_of_score(spark, tables):
     assert_same_rows(taken, brute_force.assign(candidates))
 
 
-def test_slack_misses_only_hits_close_to_the_last_one(spark, data_dir):
-    inputs = Inputs(spark, f"{data_dir}/sf0.1")
-    scores = []
-    for spec in (TEXT_SEARCH, replace(TEXT_SEARCH, slack=APPROXIMATE_SLACK, prune=True)):
-        scores.append(defaultdict(dict))
-        for hit in search(inputs.text_catalog, inputs.text_index, spec).collect():
-            scores[-1][hit.query_id][hit.id_product] = hit.score
-    exact, found = scores
-
-    assert found.keys() == exact.keys()
-    for query, hits in exact.items():
-        for offer, score in hits.items():
-            missed_fairly = offer not in found[query] and score <= APPROXIMATE_SLACK * min(found[query].values())
-            assert missed_fairly or found[query][offer] == score
-    good = sum(score >= min(exact[query].values()) for query, hits in found.items() for score in hits.values())
-    assert good >= 0.95 * sum(map(len, exact.values()))
-
-
-def test_small_approximate_searches_are_exact(spark, tables):
-    columns = "query_id, sku, id_product, hit_rank, score"
-    by_text = f"{shared_sql.WITH_TEXT_HITS} SELECT {columns} FROM hits"
-    assert_matches_sql(text_matching.approx_text_matches(spark, tables), by_text, tables)
-    by_attributes = f"{shared_sql.WITH_COMPETITOR_HITS} SELECT {columns} FROM hits WHERE score > 0"
-    assert_matches_sql(attribute_matching.approx_attribute_matches(spark, tables), by_attributes, tables)
-
-
 def test_hit_counts_are_within_five_percent(spark, data_dir):
     folder = f"{data_dir}/sf0.1"
     inputs = Inputs(spark, folder)

@@ -69,6 +69,25 @@ def test_each_query_may_want_its_own_number_of_hits(market, prune):
     assert_same_rows(search(asking, index, replace(TEXT_SEARCH, k="wanted", prune=prune)), expected)
 
 
+def test_long_queries_are_pruned_without_losing_a_hit(market, monkeypatch):
+    monkeypatch.setattr("shelfmatch.operators.pruning.LONG_QUERY_TERMS", 3)
+    monkeypatch.setattr("shelfmatch.operators.pruning.TESTED_TERMS", 2)
+    spec = replace(SAME_PRODUCT_SEARCH, k=3, prune=True)
+    assert_same_rows(search(*market, spec), every_pair(market, spec))
+
+
+def test_equal_queries_are_searched_once(market, monkeypatch):
+    searched = []
+
+    def counting(queries, *settings):
+        searched.append(queries.count())
+        return plan_search(queries, *settings)
+
+    monkeypatch.setattr("shelfmatch.operators.search.plan_search", counting)
+    search(*market, SPECS["text"])
+    assert searched == [market[0].select("desc_product").distinct().count()]
+
+
 def test_both_plans_give_identical_scores_on_realistic_products(spark, tables):
     inputs = Inputs(spark, tables)
     direct, pruned = (inputs.attribute_hits(replace(SAME_PRODUCT_SEARCH, prune=prune)) for prune in (False, True))
@@ -102,7 +121,7 @@ def test_the_direct_plan_shuffles_hits_but_no_pairs(market):
 @pytest.mark.parametrize("limit", ["joins.BROADCAST_BYTES", "search.DIRECT_POSTINGS_PER_CORE"])
 def test_work_beyond_a_limit_takes_the_pruned_plan(market, monkeypatch, limit):
     monkeypatch.setattr(f"shelfmatch.operators.{limit}", 100)
-    assert "left_band" in physical_plan(plan_search(*market, SPECS["text"]))
+    assert any("shelfmatch-pairs-" in file for file in plan_search(*market, SPECS["text"]).inputFiles())
 
 
 def test_impossible_searches_are_refused(market):

@@ -7,14 +7,18 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
+from shelfmatch.plans.load import load_corpus
+from shelfmatch.plans.match import match_catalog_file
+from shelfmatch.plans.modes import TEXT
 from shelfmatch.sources.archive import MatchArchive
 from shelfmatch.sources.batched_table import BatchedTable
-from shelfmatch.sources.csv_input import MissingColumnsError, read_numbered_rows, read_rows
+from shelfmatch.sources.column_types import describe_types
+from shelfmatch.sources.csv_input import CsvOptions, MissingColumnsError, read_numbered_rows, read_rows
 from shelfmatch.sources.csv_output import read_csv, write_csv
 from shelfmatch.sources.exports import read_folder, read_records, validate_files
 from shelfmatch.sources.label_map import LabelMapError, read_label_entries
 from shelfmatch.sources.layouts import LAYOUTS, OFFER_LAYOUTS, TEXT_CATALOG, TEXT_CORPUS
-from shelfmatch.sources.scratch import scratch_folder, scratch_scope
+from shelfmatch.sources.scratch import scratch_folder, scratch_passes, scratch_scope
 from shelfmatch.sources.tables import read_table
 from tests import brute_force
 from tests.compare import assert_same_rows
@@ -43,7 +47,7 @@ def test_csv_input_keeps_ids_quotes_and_line_breaks(spark, tmp_path):
 def test_records_are_numbered_by_file_name_and_place(spark, tmp_path, multi_line):
     for name, numbers in {"a.csv": range(1, 3), "b.csv": range(3, 400), "c.csv": range(400, 420)}.items():
         write(tmp_path / name, "EAN;Nome\n" + "".join(f"{number};x\n" for number in numbers))
-    rows = read_numbered_rows(spark, str(tmp_path), TEXT_CATALOG, multi_line=multi_line)
+    rows = read_numbered_rows(spark, str(tmp_path), TEXT_CATALOG, CsvOptions(multi_line=multi_line))
     assert_same_rows(rows.select("row_id", "sku"), [(number, str(number)) for number in range(1, 420)])
 
 
@@ -53,6 +57,51 @@ def test_a_missing_column_is_named(spark, tmp_path, text):
         read_rows(spark, write(tmp_path / "offers.csv", text), TEXT_CORPUS)
 
 
+def test_extra_columns_change_no_result_whatever_they_are_called(spark, tmp_path):
+    offers = "id_product;DESC_PRODUCT;row_id;versions\n1;Mesa;;\n2;Pufe;9;\n2;Rack;A1;\n"
+    index = load_corpus(spark, write(tmp_path / "offers.csv", offers), str(tmp_path / "index"), TEXT).index
+    assert_same_rows(index.documents.select("id_product", "desc_product"), [("1", "Mesa"), ("2", "Rack")])
+
+    for name in ("Mesa", "Rack"):
+        write(tmp_path / "catalog" / f"{name}.csv", f"EAN;Nome;row_id;query_id;score;place\n{name};{name};1;1;1;1\n")
+    result = match_catalog_file(spark, *(str(tmp_path / name) for name in ("catalog", "index", "runs")))
+    assert_same_rows(result.matches.select("query_id", "sku", "id_product"), [(1, "Mesa", "1"), (2, "Rack", "2")])
+
+
+def test_an_order_column_is_used_on_request_and_must_tell_all_records_apart(spark, tmp_path):
+    def read(second: str):
+        path = write(tmp_path / f"after-{second}.csv", f"EAN;Nome;Linha\na;x;7\nb;x;{second}\n")
+        return read_numbered_rows(spark, path, TEXT_CATALOG, CsvOptions(order_column="linha"))
+
+    assert_same_rows(read("3").select("row_id", "sku"), [(7, "a"), (3, "b")])
+    for second in ("7", "", "A1"):
+        with pytest.raises(ValueError, match="linha cannot order"):
+            read(second)
+
+
+def test_types_are_inferred_on_request_only(spark, tmp_path):
+    text = "EAN;Nome;a;b;c;d\n0000000000007;1,5;+3;1.299;TRUE;\n7891234567890;2;;1e3;false;\n"
+    path = write(tmp_path / "catalog.csv", text)
+    assert {kind for _, kind in read_rows(spark, path, TEXT_CATALOG).drop("row_id").dtypes} == {"string"}
+    typed = read_rows(spark, path, TEXT_CATALOG, CsvOptions(infer_types=True)).drop("row_id")
+    assert [kind for _, kind in typed.dtypes] == ["bigint", "string", "int", "double", "boolean", "string"]
+    assert_same_rows(typed, [(7, "1,5", 3, 1.299, True, None), (7891234567890, "2", None, 1000.0, False, None)])
+
+
+def test_each_file_is_typed_alone_and_respelled_numbers_are_counted(spark):
+    texts = ["EAN;Nome\n007;True\n+7;\n7\n-0;FALSE\n", 'EAN;Nome\n2147483648;" 1 "\n01;2\n', "EAN;Nome\n"]
+    files = frame(spark, FILES, [(number, "text_catalog", text) for number, text in enumerate(texts)])
+    expected = [
+        (0, "sku", "int", 4, 3),
+        (0, "desc_product", "boolean", 2, None),
+        (1, "sku", "bigint", 2, 1),
+        (1, "desc_product", "double", 2, None),
+        (2, "sku", "string", 0, None),
+        (2, "desc_product", "string", 0, None),
+    ]
+    assert_same_rows(describe_types(files, read_records(files, LAYOUTS)).drop("layout"), expected)
+
+
 def test_every_delivered_file_gets_a_status(spark):
     files = [
         (1, "text_corpus", f'{BOM}\n \r\n" Desc_Product ";ID_PRODUCT;OBS\r\na;1;\n\nb;2\nc;3;;\n  '),
@@ -166,6 +215,18 @@ def test_saving_a_run_again_replaces_that_run_only(spark, tmp_path):
         archive.run("../elsewhere", 5)
 
 
+def test_a_rerun_leaves_one_copy_for_other_tools_and_a_bad_csv_is_never_committed(spark, tmp_path):
+    archive, stamp = MatchArchive(spark, str(tmp_path)), "20260427_0900"
+    for sku in ("old", "a;b"):
+        archive.save(frame(spark, "sku string, score double", [(sku, 0.5)]), 5, stamp, separator=";")
+    everything = spark.read.text(str(tmp_path), recursiveFileLookup=True, pathGlobFilter="*.csv")
+    assert_same_rows(everything, [("sku;score",), ('"a;b";0.5',)])
+
+    with pytest.raises(OSError, match="does not read back"):  # CSV cannot tell empty text from null.
+        archive.save(frame(spark, "sku string, score double", [("", 0.5)]), 5, stamp)
+    assert_same_rows(archive.read_all(), [(stamp, 5, "a;b", 0.5)])
+
+
 def test_a_changed_csv_is_noticed(spark, tmp_path):
     run = MatchArchive(spark, str(tmp_path)).save(frame(spark, "sku string, score double", [("007", 0.1)]), k=1)
     assert run.csv_is_intact()
@@ -189,3 +250,13 @@ def test_a_scratch_scope_removes_its_own_folders_only(spark):
         scoped = Path(urlparse(scratch_folder(spark, "scoped")).path)
         assert scoped.exists()
     assert kept.exists() and not scoped.exists()
+
+
+def test_a_loop_keeps_the_tables_of_two_passes_only(spark):
+    folders = []
+    with scratch_passes() as next_pass:
+        for _ in range(4):
+            next_pass()
+            folders.append(Path(urlparse(scratch_folder(spark, "pass")).path))
+        assert [folder.exists() for folder in folders] == [False, False, True, True]
+    assert not any(folder.exists() for folder in folders)
