@@ -18,22 +18,22 @@ log = logging.getLogger(__name__)
 
 HELD_OUT_SHARE = 0.2
 
-# Every offer has this clue, so one with no other gets the most frequent category.
+# Every example has this clue, so its rule names the most frequent category. That is the default.
 _ANY_OFFER = "*"
 
 
-def _with_clues(offers: DataFrame) -> DataFrame:
-    slots = F.array_compact(F.array(F.lit(_ANY_OFFER), *(F.concat(F.lit(f"{slot}="), slot) for slot in SLOTS)))
+def _with_clues(offers: DataFrame, *shared: str) -> DataFrame:
+    slots = F.array_compact(F.array(*map(F.lit, shared), *(F.concat(F.lit(f"{slot}="), slot) for slot in SLOTS)))
     words = offers.withColumn("clues", tokenize("desc_product"))
     return words.withColumn("clues", F.concat(phrase_clues(F.col("clues")), slots))
 
 
 def predict_categories(offers: DataFrame, rules: DataFrame) -> DataFrame:
     """Add ``predicted_categoria`` to prepared offers, from their descriptions and slots."""
-    predictions = apply_rules(_with_clues(offers), rules, "id_product")
-    return offers.join(
-        predictions.select("id_product", F.col("value").alias("predicted_categoria")), "id_product", "left"
-    )
+    (default,) = rules.where(F.col("clue") == _ANY_OFFER).agg(F.max("value")).first()
+    fired = apply_rules(_with_clues(offers), rules, "id_product").select("id_product", "value")
+    predicted = offers.join(fired.withColumnRenamed("value", "predicted_categoria"), "id_product", "left")
+    return predicted.withColumn("predicted_categoria", F.coalesce("predicted_categoria", F.lit(default)))
 
 
 def load_category_rules(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,7 +55,7 @@ def learn_categories(offers: DataFrame, folder: str) -> CategoryResult:
     labelled = F.col("categoria").isNotNull()
     offers = offers.withColumn("held_out", labelled & held_out(offers.where(labelled), "id_product", HELD_OUT_SHARE))
 
-    training = _with_clues(offers.where(labelled & ~F.col("held_out")))
+    training = _with_clues(offers.where(labelled & ~F.col("held_out")), _ANY_OFFER)
     revision = new_revision(offers.sparkSession, folder)
     rules = learn_rules(training.withColumn("answers", F.create_map(F.lit("categoria"), "categoria")))
     rules = write_table(rules, revision.path)

@@ -1,16 +1,17 @@
 """One-to-one assignment of offers to catalog items."""
 
-from itertools import count
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmatch.operators.ranking import first_per_key
-from shelfmatch.sources.scratch import materialize_measured, scratch_folder, write_table
+from shelfmatch.operators.components import connected_components
+from shelfmatch.operators.ranking import first_per_key, top_k
+from shelfmatch.sources.scratch import materialize, materialize_measured, scratch_folder, scratch_passes, write_table
 
 PAIR = ["query_id", "id_product"]
 
-# When a pass settles fewer candidates than this, the next one also walks through this many in order.
+# Once a pass leaves more than this share of its candidates, every later one also walks in order through
+# so many candidates of each connected component.
+STALLED_SHARE = 0.75
 WALKED_CANDIDATES = 2048
 
 
@@ -25,17 +26,24 @@ def _best_at_both_ends(free: DataFrame) -> DataFrame:
 
 
 def _taken_from_the_top(free: DataFrame) -> DataFrame:
-    """The winners among the best few candidates, whose fate no other candidate can change."""
+    """The winners among each component's best few candidates, whose fate no other candidate can change."""
 
     def consider(taken: Column, pair: Column) -> Column:
         item_used, offer_used = (F.array_contains(taken[end], pair[end]) for end in PAIR)
         return F.when(item_used | offer_used, taken).otherwise(F.array_append(taken, pair))
 
-    top = free.select(F.struct(*_best_first()).alias("pair")).orderBy("pair").limit(WALKED_CANDIDATES)
-    in_order = top.agg(F.sort_array(F.collect_list("pair")).alias("pairs"))
+    top = top_k(free, ["component"], _best_first(), WALKED_CANDIDATES, "place")
+    in_order = top.groupBy("component").agg(F.sort_array(F.collect_list(F.struct(*_best_first()))).alias("pairs"))
     return in_order.select(F.inline(F.aggregate("pairs", F.slice("pairs", 1, 0), consider))).select(*PAIR)
 
 
+def _with_components(free: DataFrame) -> DataFrame:
+    """Candidates of different components never compete. A hash collision would only join two components."""
+    item, offer = (F.xxhash64(F.lit(end), end) for end in PAIR)
+    components = connected_components(free.select(item.alias("a"), offer.alias("b")))
+    return free.join(components, item == F.col("node"), "left").drop("node")
+
+
 def assign_greedily(candidates: DataFrame) -> DataFrame:
     """The candidates that are taken when going through them best first, skipping those with an end already taken.
 
@@ -45,15 +53,16 @@ def assign_greedily(candidates: DataFrame) -> DataFrame:
     """
     spark = candidates.sparkSession
     taken = scratch_folder(spark, "assigned")
-    free, left = materialize_measured(candidates, "candidates", pairs=F.count("*"))
-    stalled = False
-    for number in count():
-        winners = _best_at_both_ends(free).union(_taken_from_the_top(free)) if stalled else _best_at_both_ends(free)
-        winners = write_table(free.join(winners, PAIR, "left_semi"), f"{taken}/{number}")
-        untouched = free.join(winners, "query_id", "left_anti").join(winners, "id_product", "left_anti")
-        before = left["pairs"]
-        free, left = materialize_measured(untouched, "candidates", pairs=F.count("*"))
-        if left["pairs"] == 0:
-            break
-        stalled = before - left["pairs"] < WALKED_CANDIDATES
+    with scratch_passes() as next_pass:
+        free, left = materialize_measured(candidates, "candidates", pairs=F.count("*"))
+        stalled = False
+        while left["pairs"]:
+            number, before = next_pass(), left["pairs"]
+            if stalled and "component" not in free.columns:
+                free = materialize(_with_components(free), "candidates")
+            winners = _best_at_both_ends(free).union(_taken_from_the_top(free)) if stalled else _best_at_both_ends(free)
+            winners = write_table(free.join(winners, PAIR, "left_semi"), f"{taken}/{number}")
+            untouched = free.join(winners, "query_id", "left_anti").join(winners, "id_product", "left_anti")
+            free, left = materialize_measured(untouched, "candidates", pairs=F.count("*"))
+            stalled = "component" in free.columns or left["pairs"] > STALLED_SHARE * before
     return spark.read.schema(candidates.schema).parquet(taken, recursiveFileLookup=True)

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfmatch.functions.prices import positive_price
 from shelfmatch.functions.text import null_to_empty
 from shelfmatch.operators.index import SearchIndex
+from shelfmatch.operators.joins import tiled_join
 from shelfmatch.operators.matching import route_offers
 from shelfmatch.operators.prepare import ATTRIBUTE_OFFERS, TEXT_OFFERS
 from shelfmatch.operators.ranking import first_per_key
@@ -17,6 +18,8 @@ from shelfmatch.streaming.feeds import start_batches, stream_writer
 # An update is late when it is received more than this long after it was captured.
 LATE_AFTER = "24 hours"
 
+ALERT_PAIRS_PER_TASK = 10_000_000
+
 
 def start_upserts(updates: DataFrame, index_path: str, checkpoint: str, interval: str | None = None) -> StreamingQuery:
     """Merge each batch into a stored index, which stays searchable throughout.
@@ -62,24 +65,28 @@ def start_undercut_alerts(
 ) -> StreamingQuery:
     """Append an alert to ``read_alerts`` for each update that prices a watched offer below its item.
 
-    Every batch reads ``watched``, so pass a stored ``watch_list``. Repeats are removed after the
-    join, where there are far fewer rows to remember.
+    Every batch reads ``watched``, so pass a stored ``watch_list``. An often updated offer with many
+    watchers is joined in tiles, which spreads its pairs over many tasks.
     """
     own, offered = F.col("catalog_price"), F.col("offer_price")
     offers = ATTRIBUTE_OFFERS.only("preco_medio").prepare(updates, "update_id", "captured_at")
-    alerts = (
-        offers.withColumn("offer_price", positive_price(F.col("preco_medio")))
-        .join(watched, "id_product")
-        .where(offered < own)
-        .select("update_id", "query_id", "sku", "id_product", "captured_at", own, offered)
-        .dropDuplicates(["update_id", "query_id"])
-        .withColumn("undercut_pct", 100 * (own - offered) / own)
-    )
-    return stream_writer(alerts, f"{output}/checkpoint", interval).format("parquet").start(f"{output}/alerts")
+    priced = offers.withColumn("offer_price", positive_price(F.col("preco_medio")))
+    watchers = watched.groupBy("id_product").agg(F.count("*").alias("size"))
+    table = BatchedTable(updates.sparkSession, f"{output}/alerts")
+
+    def alert(rows: DataFrame, batch: int) -> None:
+        sides = {"left_id": "update_id", "right_id": "query_id", "right_sizes": watchers}
+        pairs = tiled_join(rows, watched, ["id_product"], **sides, pairs_per_task=ALERT_PAIRS_PER_TASK)
+        undercut = (100 * (own - offered) / own).alias("undercut_pct")
+        alerts = pairs.select("update_id", "query_id", "sku", "id_product", "captured_at", own, offered, undercut)
+        table.append(batch, alerts.where(offered < own))
+
+    fresh = priced.dropna(subset=["id_product", "offer_price"]).dropDuplicates(["update_id"])
+    return start_batches(fresh, alert, f"{output}/checkpoint", interval)
 
 
 def read_alerts(spark: SparkSession, output: str) -> DataFrame:
-    return spark.read.parquet(f"{output}/alerts")
+    return BatchedTable(spark, f"{output}/alerts").read()
 
 
 def daily_counts(updates: DataFrame) -> DataFrame:

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from shelfmatch.operators.assignment import assign_greedily
 from shelfmatch.operators.components import connected_components
+from shelfmatch.operators.joins import prefilter, tiled_join
 from shelfmatch.operators.sequences import previous_value, running_total
-from shelfmatch.operators.joins import tiled_join
 from tests import brute_force
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, physical_plan
 from tests.frames import frame
 
 
@@ -79,3 +79,18 @@ def test_assignment_gets_through_a_long_chain_of_dependent_decisions(spark):
     chain = [((step + 1) // 2, f"o{step // 2}", 5000.0 - step) for step in range(5000)]
     taken = assign_greedily(frame(spark, "query_id long, id_product string, score double", chain))
     assert_same_rows(taken, brute_force.assign(chain))
+
+
+def test_separate_chains_are_walked_side_by_side(spark, monkeypatch):
+    monkeypatch.setattr("shelfmatch.operators.assignment.WALKED_CANDIDATES", 40)
+    chains = [(100 * n + (step + 1) // 2, f"o{n}-{step // 2}", 40.0 - step) for n in range(50) for step in range(40)]
+    taken = assign_greedily(frame(spark, "query_id long, id_product string, score double", chains))
+    assert_same_rows(taken, brute_force.assign(chains))
+    assert len({file.rsplit("/", 1)[0] for file in taken.inputFiles()}) == 2  # Each pass writes one folder.
+
+
+def test_a_prefilter_keeps_every_wanted_row_without_a_shuffle(spark):
+    rows = spark.range(100_000).toDF("key")
+    kept = prefilter(rows, rows.where("key % 100 = 0"), "key")
+    assert kept.where("key % 100 = 0").count() == 1000 > kept.count() - 10
+    assert "hashpartitioning(key" not in physical_plan(kept)

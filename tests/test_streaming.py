@@ -93,7 +93,7 @@ def test_each_undercutting_update_alerts_once(spark, feed):
     def start(stream, folder):
         return offers.start_undercut_alerts(stream, watched, folder)
 
-    alerts = offers.read_alerts(spark, feed(feeds.OFFER_UPDATES, UPDATES, start, fail_once=False))
+    alerts = offers.read_alerts(spark, feed(feeds.OFFER_UPDATES, UPDATES, start))
     assert_same_rows(
         alerts.select("update_id", "sku", "undercut_pct"), [(5, "dear", 20.0), (2, "dear", 60.0), (2, "equal", 50.0)]
     )
