@@ -161,5 +161,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
             texts = [main_text(html.decode(errors="replace")) for html in batch["html"].to_pylist()]
             yield batch.drop_columns("html").append_column("text", pa.array(texts, pa.string()))
 
-    raw = pages.drop("text").withColumn("html", utf8("html"))
-    return raw.mapInArrow(extract, raw.drop("html").schema.toNullable().add("text", "string"))
+    others = F.struct("*").withField("html", F.lit("")).alias("row")
+    raw = pages.drop("text").select(others, utf8("html").alias("html"))
+    texts = raw.mapInArrow(extract, raw.drop("html").schema.toNullable().add("text", "string"))
+    return texts.select("row.*", "text").drop("html")

@@ -24,6 +24,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from shelfmatch.llm.arrays import SPLITMIX, binary_cells, flat_bytes, offsets_of, ranges, run_edges, scramble
 from shelfmatch.llm.rows import utf8
@@ -293,9 +294,9 @@ def remove_repeats(
     verdicts = passages.groupBy("address").applyInArrow(lambda shard: _judge_passages(shard, layout), _ANSWERS)
     answers = census.withColumn("of_census", F.lit(True)).union(verdicts.withColumn("of_census", F.lit(False)))
     spans = F.lit(None).cast("array<struct<start: long, end: long>>")
+    schema = rows.select("row", F.col("text").alias("kept"), spans.alias("removed")).schema.toNullable()
     cut = blocks.cogroup(answers.groupBy("block")).applyInArrow(
-        lambda block, replies: _cut_documents(block, replies, layout),
-        rows.select("row", F.col("text").alias("kept"), spans.alias("removed")).schema.toNullable(),
+        lambda block, replies: _cut_documents(block, replies, layout).cast(to_arrow_schema(schema)), schema
     )
     return cut.select("row.*", "kept", "removed")
 
