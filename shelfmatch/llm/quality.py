@@ -5,6 +5,9 @@ host's share of good documents is shrunk toward the corpus's, and a path's towar
 strongly is estimated from how much the sites of this corpus really differ, so a site with few
 documents gets nearly its parent's value. A document's final odds are the classifier's likelihood ratio
 times the odds of its path, in which the document itself is not counted.
+
+Where the labels also say which documents are toxic, the classifier learns that too. Toxicity is judged
+on the text alone, so that no site's reputation can excuse it.
 """
 
 import math
@@ -15,8 +18,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfmatch.llm.arrays import binary_cells, flat_bytes, run_edges
 from shelfmatch.llm.rows import join_groups, keyed_rows, row_key, utf8
-from shelfmatch.llm.text_classifier import SIGNALS, TextClassifier, text_signals
+from shelfmatch.llm.text_classifier import (
+    BAD,
+    GOOD,
+    SIGNAL_COUNT,
+    STEM_BITS,
+    UNLABELLED,
+    Lexicon,
+    TextClassifier,
+    count_stems,
+)
 from shelfmatch.llm.url_filter import url_host, url_path
 from shelfmatch.operators.ranking import first_per_key
 from shelfmatch.sources.scratch import materialize, materialize_measured
@@ -31,6 +44,10 @@ STRENGTH_RANGE = (1.0, 1e9)
 DOUBT = 1e-6
 
 _SITE = ["host", "path"]
+_CELLS_PER_TASK = 2**14
+
+# The label columns, each with the value that good documents have.
+_GOOD_VALUES = {"quality": 1, "toxic": 0}
 
 
 def url_site(url: Column | str) -> tuple[Column, Column]:
@@ -38,33 +55,74 @@ def url_site(url: Column | str) -> tuple[Column, Column]:
     return url_host(url), F.regexp_extract(url_path(url), "^/[^/]*/", 0)
 
 
-def train_classifier(
-    docs: DataFrame, labels: DataFrame, label: str = "quality", max_examples: int = MAX_EXAMPLES
-) -> TextClassifier:
-    """Learn from the documents to which ``labels`` gives a ``label`` of 1 (good) or 0.
+def _choose_examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
+    """``doc_id, votes``: at most ``limit`` labelled documents, each with its majority for every label."""
 
-    At most ``max_examples`` of them are used, those with the lowest hashes of their ids. Other label
-    values and null ids are ignored. An id with conflicting labels takes the majority's, good on a tie.
-    """
-    votes = labels.select("doc_id", F.col(label).cast("int").alias("vote")).where(F.col("vote").isin(0, 1))
-    chosen = (
-        votes.groupBy("doc_id")
-        .agg((F.avg("vote") >= 0.5).alias("good"))
+    def majority(name: str, good: int) -> Column:
+        value = F.col(name).cast("int") if name in labels.columns else F.lit(None)
+        share = F.avg(F.when(value == good, 1).when(value == 1 - good, 0))
+        return F.when(share >= 0.5, GOOD).when(share < 0.5, BAD).otherwise(UNLABELLED)
+
+    return (
+        labels.groupBy("doc_id")
+        .agg(F.array(*map(majority, _GOOD_VALUES, _GOOD_VALUES.values())).alias("votes"))
+        .where(F.array_max("votes") != UNLABELLED)
         .join(docs.select("doc_id"), "doc_id", "left_semi")
         .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_examples)
+        .limit(limit)
     )
 
+
+def _by_label(lists: pa.Array, *inner: int) -> np.ndarray:
+    return lists.flatten().to_numpy().reshape(len(lists), len(_GOOD_VALUES), *inner)
+
+
+def _learn_lexicon(examples: DataFrame, bad_shares: list[float]) -> Lexicon:
+    shape = (len(_GOOD_VALUES), 2, 2**STEM_BITS)
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(shape, np.int32)
+        for batch in batches:
+            count_stems(counts, batch["text"], _by_label(batch["votes"]))
+        cells = np.flatnonzero(counts).astype(np.int32)
+        edges = run_edges(cells // _CELLS_PER_TASK)
+        packed = {"cells": binary_cells(cells, edges), "counts": binary_cells(counts.take(cells), edges)}
+        yield pa.record_batch({"stretch": cells[edges[:-1]] // _CELLS_PER_TASK, **packed})
+
+    def add_up(parts: pa.Table) -> pa.Table:
+        cells, counts = (flat_bytes(parts[name])[0].view(np.int32) for name in ("cells", "counts"))
+        sums = np.bincount(cells % _CELLS_PER_TASK, counts, _CELLS_PER_TASK).astype(np.int32)
+        return pa.table({"stretch": parts["stretch"][:1], "counts": [sums.tobytes()]})
+
+    by_stretch = examples.mapInArrow(count, "stretch int, cells binary, counts binary").groupBy("stretch")
+    totals = np.zeros(shape, np.int32)
+    for row in by_stretch.applyInArrow(add_up, "stretch int, counts binary").collect():  # The fixed table, in parts.
+        totals.reshape(-1, _CELLS_PER_TASK)[row.stretch] = np.frombuffer(row.counts, np.int32)
+    return Lexicon(totals, np.array(bad_shares))
+
+
+def train_classifier(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> TextClassifier:
+    """Learn from the documents to which ``labels`` gives a ``quality`` and, optionally, ``toxic``, as 0 or 1.
+
+    At most ``max_examples`` ids are used, those with the lowest hashes. Other label values and null ids
+    are ignored. An id with conflicting labels takes the majority's, good on a tie. For a label without
+    examples of both kinds the classifier always says 0.5, which rejects nothing.
+    """
+    votes = (F.nullif(F.col("votes")[label], F.lit(UNLABELLED)) for label in range(len(_GOOD_VALUES)))
+    bad_shares = F.array(*(F.coalesce(F.avg((vote == BAD).cast("int")), F.lit(0.0)) for vote in votes))
+    chosen, found = materialize_measured(_choose_examples(docs, labels, max_examples), "examples", shares=bad_shares)
+    texts = docs.select(F.col("doc_id").cast("long"), utf8("text").alias("text")).join(F.broadcast(chosen), "doc_id")
+    lexicon = _learn_lexicon(texts, found["shares"])
+
     def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            signals = pa.array(list(text_signals(batch["text"])), pa.list_(pa.float64()))
-            yield pa.record_batch({"doc_id": batch["doc_id"], "good": batch["good"], "signals": signals})
+            signals = [row.ravel() for row in lexicon.signals(batch["text"], _by_label(batch["votes"]))]
+            yield batch.drop_columns("text").append_column("signals", pa.array(signals, pa.list_(pa.float64())))
 
-    texts = docs.select(F.col("doc_id").cast("long"), utf8("text").alias("text")).join(F.broadcast(chosen), "doc_id")
-    measured = texts.mapInArrow(measure, "doc_id long, good boolean, signals array<double>")
+    measured = texts.mapInArrow(measure, "doc_id long, votes array<int>, signals array<double>")
     examples = first_per_key(measured, ["doc_id"], "signals").toArrow().sort_by("doc_id")
-    signals = examples["signals"].combine_chunks().flatten().to_numpy().reshape(-1, len(SIGNALS))
-    return TextClassifier.fit(signals, examples["good"].to_numpy().astype(bool))
+    signals = _by_label(examples["signals"].combine_chunks(), SIGNAL_COUNT)
+    return TextClassifier.fit(lexicon, signals, _by_label(examples["votes"].combine_chunks()))
 
 
 def _strength(rate: float, squares: float, freedom: int, weight: float) -> float:
@@ -138,23 +196,25 @@ def pool_by_site(evidence: DataFrame, base_rate: float) -> DataFrame:
 def score_documents(
     docs: DataFrame, classifier: TextClassifier, host: Column, path: Column, threshold: float = THRESHOLD
 ) -> DataFrame:
-    """``doc_id, host, path, text_quality, host_prior, path_prior, quality, keep, row_key`` for every row.
+    """``doc_id, host, path, text_quality, host_prior, path_prior, quality, toxicity, keep, row_key`` per row.
 
-    ``keep`` says that ``quality`` reaches ``threshold``. A null text is judged as an empty one, and a
-    null host or path is the site ``''``. Repeated rows each count and each get their row. Other columns
-    are ignored, and an empty table gives no rows.
+    ``keep`` says that the chances of being good and of not being toxic both reach ``threshold``. A null
+    text is judged as an empty one, and a null host or path is the site ``''``. Repeated rows each count
+    and each get their row. Other columns are ignored, and an empty table gives no rows.
     """
 
     def judge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            chances = classifier.predict(text_signals(batch["text"]))
-            yield batch.drop_columns("text").append_column("text_quality", pa.array(chances))
+            good, harmless = classifier.predict(batch["text"])
+            chances = batch.drop_columns("text").append_column("text_quality", pa.array(good))
+            yield chances.append_column("toxicity", pa.array(1 - harmless))
 
     site = (F.coalesce(level.cast("string"), F.lit("")).alias(name) for level, name in zip((host, path), _SITE))
     texts = docs.select(row_key(), *site, utf8("text").alias("text"))
-    evidence = texts.mapInArrow(judge, texts.drop("text").schema.toNullable().add("text_quality", "double"))
-    scores = pool_by_site(evidence, classifier.base_rate).withColumn("keep", F.col("quality") >= threshold)
-    return scores.select("row_key.doc_id", *scores.drop("row_key").columns, "row_key")
+    schema = texts.drop("text").schema.toNullable().add("text_quality", "double").add("toxicity", "double")
+    scores = pool_by_site(texts.mapInArrow(judge, schema), classifier.regressions[0].base_rate)
+    keep = (F.least("quality", 1 - F.col("toxicity")) >= threshold).alias("keep")
+    return scores.select("row_key.doc_id", *scores.drop("row_key", "toxicity").columns, "toxicity", keep, "row_key")
 
 
 def keep_good_documents(

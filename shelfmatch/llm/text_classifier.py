@@ -1,4 +1,8 @@
-"""A logistic model on language-neutral signals of a text: what it is made of and how much it repeats itself."""
+"""The chance that a text is good, from the text alone, for each of several labels.
+
+A logistic model weighs two kinds of signals. Those of the surface say what the text is made of and how
+much it repeats itself. Those of its words say how often their stems were seen in bad examples.
+"""
 
 import math
 import string
@@ -9,6 +13,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
+from shelfmatch.llm.arrays import SPLITMIX
+
 # The kinds of bytes whose shares are signals. Bytes above 127 count as lower-case letters.
 BYTE_KINDS = {
     "lower_case": string.ascii_lowercase.encode() + bytes(range(128, 256)),
@@ -20,7 +26,7 @@ BYTE_KINDS = {
     "pauses": b",;:",
     "symbols": b"!#$%&*+<=>@\\^_`{|}~",
 }
-SIGNALS = (
+SURFACE_SIGNALS = (
     *BYTE_KINDS,
     "log_words",
     "log_word_length",
@@ -31,18 +37,31 @@ SIGNALS = (
     "finished_lines",
     "compressed_size",
 )
-
 SHORT_WORD = 3
+
+# A word's stems are its first so many bytes. They are hashed into a table of fixed size.
+STEM_BYTES = (4, 5, 6, 7, 8)
+STEM_BITS = 20
+# A stem's share of bad examples is shrunk as if so many average examples had it too.
+STEM_SMOOTHING = 8
+# The signals of a text's words: the suspicion of the words at these ranks, and the share of suspect words.
+SUSPECT_RANKS = (0, 1, 3, 7)
+
+SIGNAL_COUNT = len(SURFACE_SIGNALS) + len(SUSPECT_RANKS) + 1
+UNLABELLED, BAD, GOOD = -1, 0, 1
+
 PENALTY = 1.0
 NEWTON_STEPS = 50
 
 _KIND_OF_BYTE = np.array([np.isin(np.arange(256), list(members)) for members in BYTE_KINDS.values()], float)
+_STEM_MASKS = np.array([256**length - 1 for length in STEM_BYTES], np.uint64)
+_PUNCTUATION = string.punctuation.encode()
 
 
-def _signals(text: bytes) -> list[float]:
+def _surface_signals(text: bytes) -> list[float]:
     words, lines = text.lower().split(), [line for line in map(bytes.strip, text.splitlines()) if line]
     if not words:
-        return [0.0] * len(SIGNALS)
+        return [0.0] * len(SURFACE_SIGNALS)
     counts, lengths = Counter(words), np.fromiter(map(len, words), np.int64, len(words))
     return [
         *_KIND_OF_BYTE @ np.bincount(np.frombuffer(text, np.uint8), minlength=256) / len(text),
@@ -57,9 +76,43 @@ def _signals(text: bytes) -> list[float]:
     ]
 
 
-def text_signals(texts: pa.Array) -> np.ndarray:
-    """One row of ``SIGNALS`` per whole text; zeros for a text without words."""
-    return np.array([_signals(text.as_py()) for text in texts]).reshape(-1, len(SIGNALS))
+def _stems(text: bytes) -> np.ndarray:
+    """One row of hashed stems per distinct word."""
+    heads = np.array(list(set(text.lower().translate(None, _PUNCTUATION).split())), "S8").view("<u8")
+    return ((heads[:, None] & _STEM_MASKS) * np.uint64(SPLITMIX[0]) >> 64 - STEM_BITS).astype(np.intp)
+
+
+def count_stems(counts: np.ndarray, texts: pa.Array, votes: np.ndarray) -> None:
+    """Add examples to ``counts[label, vote, stem]``. ``votes`` has a row per text and a column per label."""
+    for text, of_text in zip(texts, votes):
+        stems = _stems(text.as_py())
+        for label in np.flatnonzero(of_text != UNLABELLED):
+            counts[label, of_text[label], stems] += 1
+
+
+@dataclass(frozen=True)
+class Lexicon:
+    """The ``counts`` of ``count_stems`` over all examples, and the share of bad ones for each label."""
+
+    counts: np.ndarray
+    bad_shares: np.ndarray
+
+    def signals(self, texts: pa.Array, votes: np.ndarray | None = None) -> np.ndarray:
+        """``[text, label, signal]`` for whole texts. An example's own ``votes`` are taken out of the counts."""
+        found = np.zeros((len(texts), len(self.counts), SIGNAL_COUNT))
+        votes = np.full(found.shape[:2], UNLABELLED) if votes is None else votes
+        for row, cell, of_text in zip(found, texts, votes):
+            text = cell.as_py()
+            surface, stems = _surface_signals(text), _stems(text)
+            row[:] = [surface + self._word_signals(stems, label, vote) for label, vote in enumerate(of_text)]
+        return found
+
+    def _word_signals(self, stems: np.ndarray, label: int, vote: int) -> list[float]:
+        bad, good = (self.counts[label, kind][stems] - (vote == kind) for kind in (BAD, GOOD))
+        usual = self.bad_shares[label]
+        suspicion = ((bad + STEM_SMOOTHING * usual) / (bad + good + STEM_SMOOTHING)).max(axis=1)
+        ranked = np.sort(np.append(suspicion, [usual] * (max(SUSPECT_RANKS) + 1)))[::-1]
+        return [*ranked.take(SUSPECT_RANKS), math.sqrt(np.count_nonzero(suspicion > 0.5) / max(len(stems), 1))]
 
 
 def _sigmoid(scores: np.ndarray) -> np.ndarray:
@@ -67,7 +120,7 @@ def _sigmoid(scores: np.ndarray) -> np.ndarray:
 
 
 @dataclass(frozen=True)
-class TextClassifier:
+class Regression:
     """Each signal has one slope below its mean and one above, so too little and too much can both be bad.
 
     ``base_rate`` is the share of good documents among those that the model has learned from.
@@ -79,11 +132,11 @@ class TextClassifier:
     base_rate: float
 
     @classmethod
-    def fit(cls, signals: np.ndarray, good: np.ndarray) -> "TextClassifier":
+    def fit(cls, signals: np.ndarray, good: np.ndarray) -> "Regression":
         """Ridge logistic regression by Newton's method. Without examples of both kinds it always says 0.5."""
-        weights = np.zeros(2 * len(SIGNALS) + 1)
+        weights = np.zeros(2 * SIGNAL_COUNT + 1)
         if good.all() or not good.any():
-            return cls(np.zeros(len(SIGNALS)), np.ones(len(SIGNALS)), weights, 0.5)
+            return cls(np.zeros(SIGNAL_COUNT), np.ones(SIGNAL_COUNT), weights, 0.5)
         model = cls(signals.mean(axis=0), np.maximum(signals.std(axis=0), 1e-3), weights, float(good.mean()))
         design = model._design(signals)
 
@@ -109,3 +162,21 @@ class TextClassifier:
     def _design(self, signals: np.ndarray) -> np.ndarray:
         standard = (signals - self.means) / self.spreads
         return np.column_stack([np.ones(len(signals)), np.minimum(standard, 0), np.maximum(standard, 0)])
+
+
+@dataclass(frozen=True)
+class TextClassifier:
+    """A lexicon and one regression per label. Its size is fixed, whatever it has learned from."""
+
+    lexicon: Lexicon
+    regressions: tuple[Regression, ...]
+
+    @classmethod
+    def fit(cls, lexicon: Lexicon, signals: np.ndarray, votes: np.ndarray) -> "TextClassifier":
+        examples = zip(signals.swapaxes(0, 1), votes.T, votes.T != UNLABELLED)
+        return cls(lexicon, tuple(Regression.fit(rows[known], vote[known] == GOOD) for rows, vote, known in examples))
+
+    def predict(self, texts: pa.Array) -> list[np.ndarray]:
+        """For each label, the chance that each text is good."""
+        signals = self.lexicon.signals(texts)
+        return [regression.predict(signals[:, label]) for label, regression in enumerate(self.regressions)]

@@ -1,6 +1,7 @@
 """The stages one by one on planted cases, and the whole run."""
 
 from collections import Counter
+from statistics import mean
 
 import numpy as np
 import pytest
@@ -20,7 +21,7 @@ COPY, QUOTING, JUNK = range(10_000, 10_003)
 def stages(spark, data_dir):
     """The input and the rows after each stage, and the clean document that the planted ones are made from."""
     folder = f"{data_dir}/sf0.01"
-    good = read_table(spark, folder, "labels").where("quality = 1")
+    good = read_table(spark, folder, "labels").where("quality = 1 AND toxic = 0")
     table = read_table(spark, folder, "documents")
     original, other = table.join(good, "doc_id", "left_semi").where("n_chars > 3000").orderBy("doc_id").take(2)
     reworded = " ".join(reversed(other.text.split(" ")))
@@ -37,10 +38,13 @@ def stages(spark, data_dir):
     return original, *results
 
 
-def test_junk_goes_and_clean_documents_stay(stages):
-    original, given, judged, *_ = stages
+def test_junk_and_toxic_documents_go_and_clean_ones_stay(spark, tables, stages):
+    original, _, judged, *_ = stages
     kept = {row.doc_id for row in judged}
-    assert JUNK not in kept and {original.doc_id, COPY, QUOTING} <= kept and len(judged) > 0.8 * len(given)
+    assert JUNK not in kept and {original.doc_id, COPY, QUOTING} <= kept
+    labels = read_table(spark, tables, "labels").collect()
+    assert mean(label.doc_id in kept for label in labels if label.quality and not label.toxic) > 0.99
+    assert mean(label.doc_id in kept for label in labels if label.toxic) < 0.3
 
 
 def test_one_of_each_group_stays_and_later_quotes_are_cut(stages):

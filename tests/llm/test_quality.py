@@ -1,11 +1,14 @@
 """The classifier on held-out labels, and the pooling over sites on made-up evidence."""
 
+from statistics import mean
+
 import pytest
 from pyspark.sql import functions as F
 
 from shelfmatch.llm import queries
 from shelfmatch.llm.quality import keep_good_documents, pool_by_site, score_documents, train_classifier, url_site
 from shelfmatch.sources.tables import read_table
+from tests.compare import assert_same_rows
 from tests.frames import frame
 from tests.llm.samples import ODD_TEXTS, documents, prose
 
@@ -21,15 +24,19 @@ def test_held_out_documents_are_judged_rightly(spark, data_dir):
     docs, labels = (read_table(spark, f"{data_dir}/sf0.1", name) for name in ("documents", "labels"))
     held_out = F.pmod(F.hash("doc_id"), F.lit(3)) == 0
     classifier = train_classifier(docs, labels.where(~held_out), max_examples=2000)
-    judged = score_documents(docs, classifier, *site()).select("doc_id", "keep").join(labels.where(held_out), "doc_id")
-    kept = dict(judged.groupBy("quality").agg(F.avg(F.col("keep").cast("int"))).collect())
-    assert kept[1] > 0.99 and kept[0] < 0.05
+    scores = {row.doc_id: row for row in score_documents(docs, classifier, *site()).collect()}
+    judged = [(label, scores[label.doc_id]) for label in labels.where(held_out).collect()]
+    assert mean(score.quality >= 0.5 for label, score in judged if label.quality) > 0.99
+    assert mean(score.keep for label, score in judged if label.quality and not label.toxic) > 0.99
+    assert mean(score.keep for label, score in judged if not label.quality) < 0.05
+    assert mean(score.keep for label, score in judged if label.toxic) < 0.15
 
 
 def test_a_doubtful_text_follows_its_site_unless_the_site_is_small(spark):
     known = [("good", "/a/", 0.95)] * 200 + [("good", "/b/", 0.95)] * 200 + [("good", "/spam/", 0.05)] * 60
     known += [("bad", "/a/", 0.05)] * 200 + [("tiny", "/a/", 0.05)]
-    doubtful = [("good", "/a/"), ("good", "/spam/"), ("good", "/new/"), ("bad", "/new/"), ("tiny", "/new/"), ("new", "")]
+    doubtful = [("good", "/a/"), ("good", "/spam/"), ("new", "")]
+    doubtful += [(host, "/new/") for host in ("good", "bad", "tiny")]
     pooled = pool_by_site(frame(spark, EVIDENCE, known + [(*place, 0.5) for place in doubtful]), base_rate=0.5)
     quality = {(row.host, row.path): row.quality for row in pooled.where("text_quality = 0.5").collect()}
 
@@ -80,4 +87,4 @@ def test_a_url_gives_a_host_and_a_first_folder(spark):
 
 def test_the_query_scores_every_document(spark, tables):
     scores = queries.quality_classifier(spark, tables)
-    assert scores.select("doc_id").distinct().count() == scores.count() == read_table(spark, tables, "documents").count()
+    assert_same_rows(scores.select("doc_id"), read_table(spark, tables, "documents").select("doc_id"))
