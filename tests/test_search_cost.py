@@ -65,7 +65,7 @@ def decoys(spark):
     """Two common words together beat the rare one by only an eighth, which misleads any search by rare words."""
     number = F.col("id")
     words = F.when(number < 3500, "carvalho x m").when(number < 18_500, "mesa azul m").otherwise("y z m")
-    offers = spark.range(100_000).select(number.cast("string").alias("id_product"), F.concat(words, number).alias("cor"))
+    offers = spark.range(100_000).select(number.cast("string"), F.concat(words, number)).toDF("id_product", "cor")
     described = offers.withColumn("desc_product", F.col("cor"))
     return build_index(described.unionByName(offers_frame(spark, []), allowMissingColumns=True), ATTRIBUTE_INDEX)
 

@@ -130,7 +130,8 @@ EXPECTED = {
     "slot_value_profile": [
         ("MESAS", 1, True, "LUGARES", 3, 3, 2, "4", 2),
         *(("MESAS", slot, True, UNLISTED, 3, 0, 0, None, 0) for slot in range(2, 7)),
-        *((name, slot, False, UNLISTED, 1, 0, 0, None, 0) for name in ("MESAS DE BAR", "RACKS") for slot in range(1, 7)),
+        *(("MESAS DE BAR", slot, False, UNLISTED, 1, 0, 0, None, 0) for slot in range(1, 7)),
+        *(("RACKS", slot, False, UNLISTED, 1, 0, 0, None, 0) for slot in range(1, 7)),
     ],
     "explain_match_scores": [
         *((row, offer, "desc_product", 1, MESA, 0.0, 0.0) for row in (1, 2) for offer in ("O1", "O2", "O3")),
