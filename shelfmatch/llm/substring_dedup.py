@@ -44,6 +44,7 @@ HOT_PASSAGES = 4096
 
 # Bytes that are hashed at once, few enough to stay in the processor's cache.
 _HASHED_BYTES = 2**15
+_LONGEST_CHARACTER = 4
 _NO_OWNER = np.iinfo(np.int64).max
 _LOAD_TYPE = np.dtype(np.int16)
 _UNIQUE, _SHARED, _HOT = range(3)
@@ -60,6 +61,7 @@ class _Layout:
     buckets: int
     shards: int
     hot_passages: int
+    whole_characters: bool
 
 
 def _address(hashes: np.ndarray, count: int) -> np.ndarray:
@@ -246,6 +248,10 @@ def _cut_documents(rows: pa.Table, answers: pa.Table, layout: _Layout) -> pa.Tab
     opens[1:-1] = np.diff(windows) > layout.min_length
     opens[np.searchsorted(windows, block.offsets)] = True
     starts, ends = windows[opens[:-1]], windows[opens[1:]] + layout.min_length
+    if layout.whole_characters:
+        inside_character = np.append(block.text >> 6 == 0b10, False)
+        for _ in range(_LONGEST_CHARACTER - 1):
+            starts, ends = starts + inside_character[starts], ends - inside_character[ends]
     first_spans = np.searchsorted(starts, block.offsets)
     base = np.repeat(block.offsets[:-1], np.diff(first_spans))
     spans = pa.StructArray.from_arrays([starts - base, ends - base], ["start", "end"])
@@ -262,7 +268,11 @@ def _cut_documents(rows: pa.Table, answers: pa.Table, layout: _Layout) -> pa.Tab
 
 
 def remove_repeats(
-    docs: DataFrame, min_length: int = MIN_LENGTH, scale: float = 1.0, hot_passages: int = HOT_PASSAGES
+    docs: DataFrame,
+    min_length: int = MIN_LENGTH,
+    scale: float = 1.0,
+    hot_passages: int = HOT_PASSAGES,
+    whole_characters: bool = False,
 ) -> DataFrame:
     """Remove each byte of ``text`` that lies in ``min_length`` bytes which a smaller ``doc_id`` also has.
 
@@ -270,7 +280,7 @@ def remove_repeats(
     runs as ``start`` and exclusive ``end``. Other columns stay, unless they have one of these names.
     Matches are judged on the input and never cross documents. Repeats within one document stay, and
     so do those between rows of the same id. A null text is empty, a null id comes after all others,
-    and an empty table gives no rows.
+    and an empty table gives no rows. With ``whole_characters``, a character that is covered in part stays.
 
     ``scale`` multiplies what a task holds at once. Neither it nor ``hot_passages`` changes the result.
     """
@@ -278,7 +288,7 @@ def remove_repeats(
         raise ValueError(f"min_length must be at least {SHORTEST_WINDOW}, got {min_length}")
     size = docs.agg(F.sum(F.octet_length(utf8("text")).cast("long") + ROW_BYTES)).first()[0] or 0
     blocks, buckets, shards = (int(size / scale / unit) + 1 for unit in (BLOCK_BYTES, BUCKET_BYTES, SHARD_BYTES))
-    layout = _Layout(min_length, buckets, shards, hot_passages)
+    layout = _Layout(min_length, buckets, shards, hot_passages, whole_characters)
     rows = docs.drop("kept", "removed").select(
         F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).alias("block"),
         F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_OWNER)).alias("owner"),
@@ -302,11 +312,7 @@ def remove_repeats(
 
 
 def drop_repeated_passages(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
-    """The documents with the ``text`` that ``remove_repeats`` leaves. One that loses all its text goes.
-
-    A cut can fall inside a character. Such a text loses the rest of that character, and with it any U+FFFD.
-    """
-    text = F.col("kept").cast("string")
-    valid = F.coalesce(F.try_validate_utf8(text), F.replace(F.make_valid_utf8(text), F.lit("\ufffd")))
-    cut = remove_repeats(docs, min_length).where((F.octet_length("kept") > 0) | (F.size("removed") == 0))
-    return cut.withColumn("text", valid).drop("kept", "removed")
+    """The documents with the whole characters that ``remove_repeats`` leaves. One that loses all its text goes."""
+    cut = remove_repeats(docs, min_length, whole_characters=True)
+    remaining = cut.where((F.octet_length("kept") > 0) | (F.size("removed") == 0))
+    return remaining.withColumn("text", F.col("kept").cast("string")).drop("kept", "removed")

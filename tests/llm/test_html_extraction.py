@@ -19,6 +19,7 @@ BLOCKS = ["A title", *(" ".join(prose(words, words).split()) for words in (60, 2
 TITLE, BODY = f"<h1>{BLOCKS[0]}</h1>", "".join(f"<p>{block}</p>" for block in BLOCKS[1:])
 PARTS = ["".join(f"<p>{block}</p>" for block in blocks) for blocks in (BLOCKS[1:4], BLOCKS[4:])]
 LINKS = "<ul>" + "".join(f'<li><a href="/{number}">Section {number}</a>' for number in range(8)) + "</ul>"
+SCRAPS = "<p>|</p>|<div>|</div>|<a href>|</b>|<li>|<td>|<tr>|<svg>|<![x|<!--|<|&#|x| ".split("|")
 NOISE = prose(9, 400)
 
 LAYOUTS = {
@@ -54,7 +55,7 @@ def test_references_white_space_and_inline_markup():
     assert main_text(page) == "A&B <i> café unbroken link on\n\nopen\n\n&lt;"
 
 
-@given(st.lists(st.sampled_from("<p>|</p>|<div>|</div>|<a href>|</b>|<li>|<td>|<tr>|<svg>|<![x|<!--|<|&#|x| ".split("|"))))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_broken_markup_never_fails(parts):
     assert "  " not in main_text("".join(parts))
 

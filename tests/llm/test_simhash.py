@@ -90,4 +90,5 @@ def test_an_empty_table_has_no_groups(spark):
 
 def test_the_query_equals_comparing_every_pair(spark, tables):
     expected = every_pair(read_table(spark, tables, "documents").collect())
-    assert_same_rows(queries.simhash_dedup(spark, tables), [(doc, f"{value:016x}", name) for doc, value, name in expected])
+    in_hex = [(doc_id, f"{value:016x}", name) for doc_id, value, name in expected]
+    assert_same_rows(queries.simhash_dedup(spark, tables), in_hex)

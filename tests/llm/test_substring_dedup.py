@@ -68,14 +68,16 @@ def test_removal_equals_looking_up_every_window(spark, length, scale, hot_passag
     rows += [(1, prose(3, 30_000) + pool), (2, "q" * (length - 1)), (4, "q" * (length - 1)), (5, "q" * length)]
     rows += [(7, prose(4, 40) * 2), (7, prose(4, 40)), (None, pool[:400]), rows[10]]
     found = remove_repeats(documents(spark, rows), length, scale, hot_passages).collect()
-    assert_same_rows([(row.doc_id, row.kept, list(map(tuple, row.removed))) for row in found], every_window(rows, length))
+    cuts = [(row.doc_id, row.kept, list(map(tuple, row.removed))) for row in found]
+    assert_same_rows(cuts, every_window(rows, length))
     assert {(row.block, row["odd.name"]) for row in found} == {("extra", "extra")}
 
 
 def test_cut_documents_stay_valid_text_and_emptied_ones_go(spark):
     shared = "x" * 30 + "y" * 30
     docs = documents(spark, [(1, f"á{shared}é"), (2, f"<š{shared}è>"), (3, shared), (4, None)])
-    assert_same_rows(drop_repeated_passages(docs).select("doc_id", "text"), [(1, f"á{shared}é"), (2, "<>"), (4, "")])
+    expected = [(1, f"á{shared}é"), (2, "<šè>"), (4, "")]  # The two pairs of letters each have one byte in common.
+    assert_same_rows(drop_repeated_passages(docs).select("doc_id", "text"), expected)
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None)], [(1, prose(1, 50))]], ids=["no row", "no text", "no repeat"])
