@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 WORDS = 4
 
+# A filter of more terms than this holds a sixth of all others by accident.
+CAPACITY = 64
+
 
 def _bit_position(term_hash: Column, word: int) -> Column:
     """A shift of a long uses only the low six bits of this number."""

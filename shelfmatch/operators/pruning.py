@@ -10,7 +10,7 @@ times k of them:
    left cannot, even all together (Turtle and Flood, 1995).
 3. Inside that join, keep a pair only if an upper bound of its score reaches the bar. The bound
    comes from a Bloom filter of the document's terms, which can only overestimate.
-4. Add up the joined terms of each remaining pair, and test the bound again. For a long query, whose
+4. Add up the joined terms of each remaining pair, and test the bound again. Between long texts, whose
    terms are too many for step 3, this is the only test.
 5. Score the survivors exactly, with their common terms.
 
@@ -43,9 +43,10 @@ log = logging.getLogger(__name__)
 # Query terms that are tested against a document's filter. Any further ones are assumed to be present.
 TESTED_TERMS = 12
 
-# A query of more terms is long. It joins on terms until the others can give only this share of its bar.
+# A query is long if it has more terms than this, or searches a field that overfills the filters. It joins
+# on terms until the others can give only this share of its bar.
 LONG_QUERY_TERMS = 2 * TESTED_TERMS
-UNJOINED_SHARE = 0.45
+UNJOINED_SHARE = 0.6
 
 # Step 1 reads about SEED_FACTOR * sqrt((k + SEED_PADDING) * reachable postings) postings per query.
 # More would raise the bar a little, at the price of sorting them; the square root balances the two
@@ -129,7 +130,8 @@ def _plans(lookups: DataFrame, lists: DataFrame, min_fields: int) -> DataFrame:
             F.bit_or("step.field_bit").alias("fields"),
         )
     )
-    is_long = F.size(F.filter("steps", lambda step: step["top"] > 0)) > LONG_QUERY_TERMS
+    scoring_terms = F.size(F.filter("steps", lambda step: step["top"] > 0))
+    is_long = (scoring_terms > LONG_QUERY_TERMS) | (F.array_max("steps.avgdl") > bloom.CAPACITY)
     return plans.where(F.bit_count("fields") >= min_fields).drop("fields").withColumn("is_long", is_long)
 
 
