@@ -69,3 +69,16 @@ def small_batches(batches: Iterable[pa.RecordBatch], column: str, limit: int) ->
     for batch in batches:
         for rows in portions(np.diff(flat_bytes(batch[column])[1]), limit):
             yield batch[rows]
+
+
+def gathered(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[list[pa.RecordBatch]]:
+    """Consecutive batches in lists, each of which ends as soon as it has ``limit`` bytes."""
+    some, size = [], 0
+    for batch in batches:
+        some.append(batch)
+        size += batch.nbytes
+        if size >= limit:
+            yield some
+            some, size = [], 0
+    if some:
+        yield some

@@ -2,9 +2,11 @@
 
 Most words of a corpus are repeats. So texts are cut where no token can reach across, each distinct
 fragment of a window of text is encoded once, and the ids are put together again with NumPy.
+A fragment that is one plain word goes straight to the tokenizer's model, which is three times as fast.
 """
 
 import os
+import re
 import string
 from collections.abc import Iterable, Iterator
 from itertools import chain
@@ -14,22 +16,25 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from shelfmatch.llm.arrays import binary_cells, flat_bytes, offsets_of, portions, ranges, small_batches
+from shelfmatch.llm.arrays import binary_cells, flat_bytes, gathered, offsets_of, portions, ranges, small_batches
 
 # In a DataFrame, the ids of a document or a sequence are one binary cell of this type's values.
 ID_TYPE = np.dtype("<u4")
 
-# Text that shares one table of fragments, and text that is worked on at once.
+# Text that shares one table of fragments, text that is cut at once, and fragments encoded at once.
 WINDOW_BYTES = 40 * 2**20
 SLICE_BYTES = 2**18
-CALL_BYTES = 2**13
+FRAGMENT_BYTES = 2**13
 
 _LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
 _MARK = np.isin(np.arange(256), list(b"!#$%&)*,.:;?"))
 # First bytes of characters that cannot be white space. Unicode's own spaces start with C2, E1, E2 or E3.
 _VISIBLE = np.isin(np.arange(256), [*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)])
 
-_PROBE = "It's a  test, isn't it?!\n\nÉté: 12,50 (or so)... \t déjà vu  x.y\n"
+# Latin, Greek and Cyrillic letters end here.
+_LAST_PLAIN_LETTER = 0x52F
+
+_PROBE = "It's a  test, isn't it?!\n\nÉté: 12,50 (or so)... \t déjà\xa0 vu x.y McDonald YouTube ΟΔΟΣ Straße\n"
 
 
 def _fragments(texts: pa.Array, cut_words: bool) -> pa.Array:
@@ -50,24 +55,27 @@ def _fragments(texts: pa.Array, cut_words: bool) -> pa.Array:
     return binary_cells(content, np.insert(bounds, np.searchsorted(bounds, offsets[1:]), offsets[1:]))
 
 
-def _windows(batches: Iterable[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:
-    window, size = [], 0
-    for batch in small_batches(batches, "text", SLICE_BYTES):
-        window.append(batch)
-        size += batch.nbytes
-        if size >= WINDOW_BYTES:
-            yield window
-            window, size = [], 0
-    if window:
-        yield window
+def _spellings(tokenizer: Tokenizer) -> dict[int, str]:
+    """What a space before a word, and each letter that splits no word, has become when it reaches the model."""
+
+    def prepared(text: str) -> list[str]:
+        normal = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return [word for word, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal)] if tokenizer.pre_tokenizer else []
+
+    ordinary_added = any(not token.special for token in tokenizer.get_added_tokens_decoder().values())
+    if ordinary_added or len(prepared(" aa")) != 1:
+        return {}
+    letters = {code: prepared(f"a{chr(code)}a") for code in range(_LAST_PLAIN_LETTER + 1) if chr(code).isalpha()}
+    unsplit = {code: words[0][1:-1] for code, words in letters.items() if len(words) == 1}
+    return {ord(" "): prepared(" a")[0][:-1], **unsplit}
 
 
 class Encoder:
     """Turns a text into its token ids followed by ``end_id``.
 
     No other special token is added, and the spelling of one inside a text is ordinary text. The
-    vocabulary is read where the job starts and travels with the tasks. One whose tokens reach across
-    words, which a probe text reveals, is given whole texts.
+    vocabulary is read where the job starts and travels with the tasks. If the shortcuts would change the
+    ids of a probe text, the tokenizer is given whole texts.
     """
 
     def __init__(self, vocabulary: str | os.PathLike, end_id: int) -> None:
@@ -77,15 +85,18 @@ class Encoder:
         self.end_id = end_id
         tokenizer = self._load()
         self.largest_id = max(end_id, *tokenizer.get_vocab().values())
-        whole, cut = (self._encode(tokenizer, _fragments(pa.array([_PROBE]), flag))[0] for flag in (False, True))
-        self.cuts_words = np.array_equal(whole, cut)
+        self._spellings = _spellings(tokenizer)
+        by_fragments = self._encode(tokenizer, _fragments(pa.array([_PROBE]), cut_words=True))[0]
+        self.cuts_words = by_fragments[:-1].tolist() == tokenizer.encode(_PROBE, add_special_tokens=False).ids
+        if not self.cuts_words:
+            self._spellings = {}
 
     def encode_batches(
         self, batches: Iterable[pa.RecordBatch]
     ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
         """Inside a task: the rows in small batches, each with the ids of its ``text`` column and their offsets."""
         tokenizer = None
-        for window in _windows(batches):
+        for window in gathered(small_batches(batches, "text", SLICE_BYTES), WINDOW_BYTES):
             tokenizer = tokenizer or self._load()
             coded = pa.chunked_array(_fragments(batch["text"], self.cuts_words) for batch in window).dictionary_encode()
             distinct = coded.chunk(0).dictionary
@@ -107,11 +118,18 @@ class Encoder:
 
     def _encode(self, tokenizer: Tokenizer, fragments: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all fragments and their offsets. The empty fragment stands for ``end_id``."""
+        spellings, tokenize = self._spellings, tokenizer.model.tokenize
+        letters = "".join(filter(str.isalpha, map(chr, spellings)))
+        is_plain_word = re.compile(f" [{letters}]+" if letters else "(?!)").fullmatch
+
+        def ids_of(text: str) -> list[int]:
+            if is_plain_word(text):
+                return [token.id for token in tokenize(text.translate(spellings))]
+            return tokenizer.encode(text, add_special_tokens=False).ids if text else [self.end_id]
+
         ids, lengths = [], []
-        for call in portions(np.diff(flat_bytes(fragments)[1]), CALL_BYTES):
-            texts = [cell.decode(errors="replace") for cell in fragments[call].to_numpy(zero_copy_only=False)]
-            encoded = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            lists = [encoding.ids if text else [self.end_id] for text, encoding in zip(texts, encoded)]
+        for some in portions(np.diff(flat_bytes(fragments)[1]), FRAGMENT_BYTES):
+            lists = [ids_of(cell.decode(errors="replace")) for cell in fragments[some].to_numpy(zero_copy_only=False)]
             ids.append(np.fromiter(chain.from_iterable(lists), ID_TYPE))
             lengths.append(np.fromiter(map(len, lists), np.int64))
         return np.concatenate(ids), offsets_of(np.concatenate(lengths))
