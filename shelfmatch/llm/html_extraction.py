@@ -25,12 +25,13 @@ from shelfmatch.llm.rows import utf8
 MENU_LINKS = 3
 MENU_LINK_SHARE = 0.8
 
-# Density sums count this many times inside the elements with which a page declares its content.
+# Density sums count this many times inside the elements with which a page declares its content, and
+# inside the container of its title.
 DECLARED_WEIGHT = 4.0
 DECLARING_TAGS = ("article", "main")
 HEADINGS = ("h1", "h2", "h3")
 
-# Further content continues the article if it is built alike, stands beside it, or has this share of its sum.
+# An unnamed container of paragraphs continues the article only if it has this share of its density sum.
 RIVAL_SHARE = 0.5
 
 _BATCH_BYTES = 2**21
@@ -69,6 +70,7 @@ class _Page:
             composite_density(size, count - 1, link_size, link_count, share)
             for size, count, link_size, link_count in zip(chars, tags, link_chars, link_tags)
         ]
+        self.paragraph_holders = {node.parent for node in nodes if node.tag == "p"}
         self.sums = self._density_sums()
         self.densest = self._find_densest()
 
@@ -78,10 +80,12 @@ class _Page:
         links = _subtree_sums(nodes, (node.tag == "a" and node.in_link for node in nodes))
         plain = _subtree_sums(nodes, (0 if node.in_link else size for node, size in zip(nodes, own)))
         mains, titles = (_subtree_sums(nodes, (node.tag == tag for node in nodes)) for tag in ("main", "h1"))
+        pieces = _subtree_sums(nodes, (node.furniture for node in nodes))
         dropped = [False] * len(nodes)
         for here, node in enumerate(nodes[1:], start=1):
             most = plain[here] > plain[0] / 2
-            named = node.furniture and not (mains[here] or (titles[here] and most))
+            everything = plain[here] == plain[0] and pieces[here] > 1 and node.tag in ("div", "form")
+            named = node.furniture and not (mains[here] or (titles[here] and most) or everything)
             menu = links[here] >= MENU_LINKS and plain[here] <= (1 - MENU_LINK_SHARE) * chars[here] and not most
             dropped[here] = dropped[node.parent] or named or (menu and node.tag in CONTAINERS)
         return dropped
@@ -89,8 +93,9 @@ class _Page:
     def _density_sums(self) -> list[float]:
         nodes = self.nodes
         sums, weights = [0.0] * len(nodes), [1.0] * len(nodes)
+        titled = {node.parent for node in nodes if node.tag == "h1"}
         for here, node in enumerate(nodes[1:], start=1):
-            weights[here] = DECLARED_WEIGHT if node.tag in DECLARING_TAGS else weights[node.parent]
+            weights[here] = DECLARED_WEIGHT if node.tag in DECLARING_TAGS or here in titled else weights[node.parent]
             if nodes[node.parent].tag in CONTAINERS:
                 sums[node.parent] += weights[node.parent] * self.density[here]
         return sums
@@ -110,10 +115,14 @@ class _Page:
             here = self.nodes[here].parent
 
     def _continues(self, here: int, best: int) -> bool:
+        """Whether a node is a paragraph beside the best container, or another container of its kind."""
         node, main = self.nodes[here], self.nodes[best]
-        alike = (node.tag, node.classes) == (main.tag, main.classes) and (node.classes != "" or node.tag == "section")
-        beside = node.tag in PARAGRAPHS and node.parent == main.parent != 0
-        return alike or beside or self.sums[here] >= RIVAL_SHARE * self.sums[best]
+        if node.tag in PARAGRAPHS:
+            return node.parent == main.parent != 0
+        if (node.tag, node.classes) != (main.tag, main.classes):
+            return False
+        rival = here in self.paragraph_holders and self.sums[here] >= RIVAL_SHARE * self.sums[best]
+        return node.classes != "" or node.tag == "section" or rival
 
     def content(self) -> range:
         """The nodes from the first selected subtree to the last. An ``article`` is selected as a whole."""

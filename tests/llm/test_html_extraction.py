@@ -20,6 +20,7 @@ TITLE, BODY = f"<h1>{BLOCKS[0]}</h1>", "".join(f"<p>{block}</p>" for block in BL
 PARTS = ["".join(f"<p>{block}</p>" for block in blocks) for blocks in (BLOCKS[1:4], BLOCKS[4:])]
 LINKS = "<ul>" + "".join(f'<li><a href="/{number}">Section {number}</a>' for number in range(8)) + "</ul>"
 SCRAPS = "<p>|</p>|<div>|</div>|<a href>|</b>|<li>|<td>|<tr>|<svg>|<![x|<!--|<|&#|x| ".split("|")
+COMMENT = f'<div><a href="/user">A reader</a><p>{prose(7, 50)}</p></div>'
 NOISE = prose(9, 400)
 
 LAYOUTS = {
@@ -30,6 +31,7 @@ LAYOUTS = {
     "in parts": f'{LINKS}<div class="part">{TITLE}{PARTS[0]}</div>{LINKS}<div class="part">{PARTS[1]}</div><p>Imprint',
     "line breaks": f"{LINKS}<div>{'<br><br>'.join(BLOCKS)}</div><div>Imprint</div>",
     "long comments": f'<div>{TITLE}{BODY}</div><div id="readerComments"><p>{NOISE}<p>{NOISE}</div>',
+    "unnamed comments": f"{LINKS}<div>{TITLE}{BODY}</div><div>{COMMENT * 8}</div><div>{prose(8, 25)}</div>",
     "article header": f"<main><article><header>{TITLE}</header><div>{BODY}</div><footer>Tags</footer></article></main>",
     "wrapping form": f'<form><div class="layout-sidebar">{LINKS}<div>{TITLE}{BODY}</div></div></form>',
     "interrupted": (
@@ -66,6 +68,7 @@ def test_odd_pages(spark):
         "": "",
         "just text": "just text",
         f"<nav>{LINKS}</nav><footer>Imprint</footer>": "",
+        '<div id="page-sidebar"><h2>Small title</h2><p>Text</p><footer>Imprint</footer></div>': "Small title\n\nText",
         "<div>" * 20_000 + "deep": "deep",
         f"<p>&#{'9' * 5000};": "\ufffd",
         BODY * 2000: "\n\n".join(BLOCKS[1:] * 2000),
