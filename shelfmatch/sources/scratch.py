@@ -30,7 +30,7 @@ def _shared_folder(spark: SparkSession) -> str:
     if not context.getCheckpointDir():
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="shelfmatch-"))
+        context.setCheckpointDir(TemporaryFolder(spark, tempfile.gettempdir(), "shelfmatch").path)
     return context.getCheckpointDir()
 
 
