@@ -14,21 +14,26 @@ windows are dealt into shards by their content, and each shard gets a suffix arr
 5. The answers return to the blocks, which cut their documents.
 
 Hashes decide only where bytes are compared, so a collision costs time and never changes the result.
-What one block has for one bucket or shard travels as a single row of packed arrays.
+What one block has for one bucket or shard travels as a single row of packed arrays. A bucket or shard
+reads its rows twice as a stream, to learn and to answer, and holds only what is distinct in them. So a
+passage that every block sends takes no more memory than any other.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from shelfmatch.llm.arrays import SPLITMIX, binary_cells, flat_bytes, offsets_of, ranges, run_edges, scramble
+from shelfmatch.llm.arrays import SPLITMIX, binary_cells, flat_bytes, gathered, offsets_of, ranges, run_edges, scramble
 from shelfmatch.llm.rows import utf8
 from shelfmatch.llm.suffix_array import WORD, adjacent_common_prefixes, suffix_array, words_at
+from shelfmatch.operators.joins import task_count
 
 MIN_LENGTH = 50
 SHORTEST_WINDOW = 16
@@ -39,6 +44,10 @@ BUCKET_BYTES = 2**23
 SHARD_BYTES = 2**21
 ROW_BYTES = 64
 
+# Buckets or shards per task, and the bytes of their messages that are read at once.
+ADDRESSES_PER_TASK = 4
+MESSAGE_BYTES = 2**23
+
 # An anchor is hot when the corpus has more than about this many passages of it.
 HOT_PASSAGES = 4096
 
@@ -186,13 +195,22 @@ def _announce_anchors(rows: pa.Table, layout: _Layout) -> pa.Table:
     return block.messages(buckets[edges[:-1]], marks=marks, loads=binary_cells(loads, edges))
 
 
-def _take_census(messages: pa.Table, layout: _Layout) -> pa.Table:
-    marks, offsets = _unpack(messages, "marks", np.uint32)
-    loads = _unpack(messages, "loads", _LOAD_TYPE)[0]
-    _, anchor, blocks = np.unique(marks, return_inverse=True, return_counts=True)
-    status = np.where(np.bincount(anchor, np.abs(loads)) > layout.hot_passages, _HOT, _SHARED).astype(np.uint8)
-    status[(blocks == 1) & (np.bincount(anchor, loads) > 0)] = _UNIQUE
-    return _reply(messages, status[anchor], offsets)
+class _Bucket:
+    """The census of some anchors."""
+
+    def __init__(self, received: Iterable[pa.Table], layout: _Layout) -> None:
+        self.marks, holders, total = np.empty(0, np.uint32), np.empty(0), np.empty(0)
+        for messages in received:
+            marks, loads = _unpack(messages, "marks", np.uint32)[0], _unpack(messages, "loads", _LOAD_TYPE)[0]
+            self.marks, anchor = np.unique(np.append(self.marks, marks), return_inverse=True)
+            holders = np.bincount(anchor, np.append(holders, 1 + (loads < 0)))
+            total = np.bincount(anchor, np.append(total, np.abs(loads)))
+        self.status = np.select([holders == 1, total > layout.hot_passages], [_UNIQUE, _HOT], _SHARED).astype(np.uint8)
+
+    def answer(self, messages: pa.Table) -> pa.Table:
+        marks, offsets = _unpack(messages, "marks", np.uint32)
+        asked, anchor = np.unique(marks, return_inverse=True)
+        return _reply(messages, self.status[np.searchsorted(self.marks, asked)][anchor], offsets)
 
 
 def _send_passages(rows: pa.Table, census: pa.Table, layout: _Layout) -> pa.Table:
@@ -222,17 +240,53 @@ def first_holders(text: np.ndarray, offsets: np.ndarray, owners: np.ndarray, min
     return holders
 
 
-def _judge_passages(messages: pa.Table, layout: _Layout) -> pa.Table:
-    """Tell for every window received whether a smaller document than its sender's has it."""
-    lengths, offsets = _unpack(messages, "lengths", np.int32)
-    owners = _unpack(messages, "owners", np.int64)[0]
-    passages = binary_cells(flat_bytes(messages["text"])[0], offsets_of(lengths))
-    codes, examples, first_owners = _distinct(passages, owners)
-    text, starts = flat_bytes(passages.take(examples))
-    holders = first_holders(text, starts, first_owners, layout.min_length)
-    windows = lengths - layout.min_length + 1
-    repeated = holders[ranges(starts[codes], windows)] < np.repeat(owners, windows)
-    return _reply(messages, repeated, offsets_of(windows)[offsets])
+class _Shard:
+    """The distinct passages of some anchors, and the first holder of each of their windows."""
+
+    def __init__(self, received: Iterable[pa.Table], layout: _Layout) -> None:
+        self.min_length, self.passages, owners = layout.min_length, pa.array([], pa.binary()), np.empty(0, np.int64)
+        for messages in received:
+            passages = pa.concat_arrays([self.passages, self._passages_in(messages)])
+            _, examples, owners = _distinct(passages, np.append(owners, _unpack(messages, "owners", np.int64)[0]))
+            self.passages = passages.take(examples)
+        text, self.starts = flat_bytes(self.passages)
+        self.holders = first_holders(text, self.starts, owners, self.min_length)
+
+    def answer(self, messages: pa.Table) -> pa.Table:
+        """Tell for every window received whether a smaller document than its sender's has it."""
+        lengths, offsets = _unpack(messages, "lengths", np.int32)
+        windows = lengths - self.min_length + 1
+        starts = self.starts[pc.index_in(self._passages_in(messages), self.passages).to_numpy()]
+        repeated = self.holders[ranges(starts, windows)] < np.repeat(_unpack(messages, "owners", np.int64)[0], windows)
+        return _reply(messages, repeated, offsets_of(windows)[offsets])
+
+    @staticmethod
+    def _passages_in(messages: pa.Table) -> pa.Array:
+        return binary_cells(flat_bytes(messages["text"])[0], offsets_of(_unpack(messages, "lengths", np.int32)[0]))
+
+
+def _answers(messages: DataFrame, addresses: int, receiver: type[_Bucket | _Shard], layout: _Layout) -> DataFrame:
+    """Bring messages to their addresses. There a ``receiver`` is built from all of them and then answers each."""
+
+    def runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from (batch[first:last] for first, last in pairwise(run_edges(batch["turn"].to_numpy())))
+
+    def serve(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for turn, parts in groupby(runs(batches), lambda part: part["turn"][0].as_py()):
+            received = map(pa.Table.from_batches, gathered(parts, MESSAGE_BYTES))
+            if turn % 2 == 0:
+                informed = receiver(received, layout)
+            else:
+                for table in received:
+                    yield from informed.answer(table).combine_chunks().to_batches()
+
+    return (
+        messages.repartition(task_count(messages.sparkSession, addresses / ADDRESSES_PER_TASK), "address")
+        .withColumn("turn", F.explode(F.sequence(2 * F.col("address"), 2 * F.col("address") + 1)))
+        .sortWithinPartitions("turn")
+        .mapInArrow(serve, _ANSWERS)
+    )
 
 
 def _cut_documents(rows: pa.Table, answers: pa.Table, layout: _Layout) -> pa.Table:
@@ -297,11 +351,11 @@ def remove_repeats(
     )
     blocks = rows.groupBy("block")
     anchors = blocks.applyInArrow(lambda block: _announce_anchors(block, layout), _ANCHORS)
-    census = anchors.groupBy("address").applyInArrow(lambda bucket: _take_census(bucket, layout), _ANSWERS)
+    census = _answers(anchors, buckets, _Bucket, layout)
     passages = blocks.cogroup(census.groupBy("block")).applyInArrow(
         lambda block, replies: _send_passages(block, replies, layout), _PASSAGES
     )
-    verdicts = passages.groupBy("address").applyInArrow(lambda shard: _judge_passages(shard, layout), _ANSWERS)
+    verdicts = _answers(passages, shards, _Shard, layout)
     answers = census.withColumn("of_census", F.lit(True)).union(verdicts.withColumn("of_census", F.lit(False)))
     spans = F.lit(None).cast("array<struct<start: long, end: long>>")
     schema = rows.select("row", F.col("text").alias("kept"), spans.alias("removed")).schema.toNullable()

@@ -56,7 +56,8 @@ def test_a_limited_depth_sorts_that_many_bytes(text):
 
 
 @pytest.mark.parametrize(("length", "scale", "hot_passages"), [(50, 1.0, 4096), (50, 0.005, 3), (17, 0.01, 20)])
-def test_removal_equals_looking_up_every_window(spark, length, scale, hot_passages):
+def test_removal_equals_looking_up_every_window(spark, monkeypatch, length, scale, hot_passages):
+    monkeypatch.setattr("shelfmatch.llm.substring_dedup.MESSAGE_BYTES", 4000)
     rng = random.Random(length)
     pool, footer = prose(1, 2000), prose(2, 12)
 
