@@ -9,7 +9,7 @@ and leaves the rows of other documents as they are.
 """
 
 from collections import Counter
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, replace
 from typing import Any, Protocol
 
@@ -77,25 +77,28 @@ def term_hash(field: Column | str = "field", term: Column | str = "term") -> Col
     return F.xxhash64(field, term)
 
 
-def impacts(scoring: bm25.Bm25, mean_lengths: Mapping[str, float]) -> Column:
-    """The document's half of the score of each of its ``terms``."""
-    return F.transform(
-        "terms", lambda term: scoring.impact(term["tf"], term["token_count"], lookup(mean_lengths, term["field"]))
-    )
-
-
 def invert(entries: DataFrame, fields: IndexFields, mean_lengths: Mapping[str, float], *carried: str) -> DataFrame:
     """The postings of some entries, without a shuffle: ``term, tf, token_count, doc, category``.
 
     Each also bounds what the rest of its document can score: it has a Bloom filter of the document's
-    terms, and their ``peak`` impact under the default scoring and the given ``mean_lengths``.
+    terms, and their ``peak`` impact under the default scoring and the given ``mean_lengths``. A document
+    that would overfill its filter is taken to hold every term, and its peak is bounded by its extremes.
     """
-    hashed = entries.withColumn("hashes", F.transform("terms", lambda term: F.hash(term_hash(term.field, term.term))))
+    scoring = bm25.Bm25()
+
+    def of_each_term(value: Callable[[Column], Column]) -> Column:
+        return F.when(F.size("terms") <= 2 * bloom.CAPACITY, F.transform("terms", value))
+
+    impacts = of_each_term(lambda term: scoring.impact(term.tf, term.token_count, lookup(mean_lengths, term.field)))
+    longest_mean = F.lit(max(mean_lengths.values(), default=1.0))
+    extreme = scoring.impact(F.array_max("terms.tf"), F.array_min("terms.token_count"), longest_mean)
+    hashed = entries.withColumn("hashes", of_each_term(lambda term: F.hash(term_hash(term.field, term.term))))
+    words = (F.coalesce(bloom.bloom_word(F.col("hashes"), word), F.lit(-1)) for word in range(bloom.WORDS))
     documents = hashed.select(
         F.col(fields.key).alias("doc"),
         null_to_empty(fields.category or F.lit("")).alias("category"),
-        F.array_max(impacts(bm25.Bm25(), mean_lengths)).alias("peak"),
-        *(bloom.bloom_word(F.col("hashes"), word).alias(name) for word, name in enumerate(FILTER_COLUMNS)),
+        F.coalesce(F.array_max(impacts), extreme).alias("peak"),
+        *(word.alias(name) for word, name in zip(words, FILTER_COLUMNS)),
         *carried,
         "terms",
     )

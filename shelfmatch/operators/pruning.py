@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from shelfmatch.functions import bloom
 from shelfmatch.functions.bm25 import POINTS_PER_SCORE, TOTAL_STEP, Bm25, rounding_margin, to_points
-from shelfmatch.operators.index import FILTER_COLUMNS, SearchIndex, impacts, term_hash
+from shelfmatch.operators.index import FILTER_COLUMNS, SearchIndex, term_hash
 from shelfmatch.operators.joins import ROW_OVERHEAD_BYTES, fits_broadcast, prefilter, tiled_join
 from shelfmatch.operators.ranking import top_k
 from shelfmatch.operators.scoring import best_pairs, sum_pairs, term_score
@@ -198,7 +198,8 @@ class _PrunedSearch:
         vectors = prefilter(entries, pairs, "doc").select(
             "doc",
             F.transform("terms", lambda term: term_hash(term.field, term.term)).alias("held"),
-            impacts(self.spec.scoring, totals.mean_lengths).alias("impacts"),
+            "terms.tf",
+            "terms.token_count",
         )
         # What is joined first travels with every pair through the second join, unless that is a broadcast.
         if fits_broadcast(ROW_OVERHEAD_BYTES * totals.size + _BYTES_PER_TERM * sum(totals.tokens.values())):
@@ -206,8 +207,9 @@ class _PrunedSearch:
         else:
             both = pairs.hint("merge").join(vectors, "doc").join(plans, "query_id")
         shared = both.select("*", F.inline("steps")).where(F.array_contains("held", F.col("term")))
-        impact = F.get("impacts", F.array_position("held", F.col("term")).cast("int") - 1)
-        scored = sum_pairs(shared, F.col("idf") * impact, "floor").where(F.col("points") >= F.col("floor"))
+        placed = shared.withColumn("at", F.array_position("held", F.col("term")).cast("int") - 1)
+        counts = placed.withColumns({name: F.get(name, "at") for name in ("tf", "token_count")})
+        scored = sum_pairs(counts, term_score(self.spec.scoring), "floor").where(F.col("points") >= F.col("floor"))
         return best_pairs(scored.drop("floor"), self.spec.min_fields, self.most_hits)
 
     def seed_hits(self) -> DataFrame:
