@@ -164,12 +164,13 @@ class VectorIndex:
         sizes = np.zeros(len(tree.centers), np.int64)
         sizes[counted["leaf"].to_numpy()] = counted["count"].to_numpy()
         starts = offsets_of(sizes)[:-1]
-        first, last = starts // settings.shard_size, (starts + sizes - 1) // settings.shard_size
+        shard_size = totals["rows"] // (totals["rows"] // settings.shard_size + 1) + 1  # All shards are equally full.
+        first, last = starts // shard_size, (starts + sizes - 1) // shard_size
         self._router = _Router(tree, first, np.where(sizes > 0, last - first + 1, 0))
         places = vectors.sparkSession.createDataFrame(
             pa.table({"leaf": np.arange(len(sizes), dtype=np.int32), "start": starts, "size": sizes})
         )
-        shard = F.floor((F.col("start") + F.pmod(F.xxhash64("vec_id"), "size")) / settings.shard_size)
+        shard = F.floor((F.col("start") + F.pmod(F.xxhash64("vec_id"), "size")) / shard_size)
         self.stored = filed.join(F.broadcast(places), "leaf").select(*filed.columns, shard.alias("shard"))
 
     def search(
@@ -223,7 +224,9 @@ class VectorIndex:
 
         The probes of a shard are cut into tiles of bounded size, and the shard is copied to each.
         """
-        routed = queries.select("vec_id", F.col("embedding").cast("array<double>")).mapInArrow(
+        walkers = task_count(queries.sparkSession, queries.count() / QUERIES_PER_TILE)
+        spread = queries.repartition(walkers, "vec_id").select("vec_id", F.col("embedding").cast("array<double>"))
+        routed = spread.mapInArrow(
             partial(self._router.route, visits=min(visits, self.tree.leaf_count)),
             "vec_id long, embedding array<double>, shard long, leaves array<int>",
         )
