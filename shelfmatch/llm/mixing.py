@@ -122,11 +122,13 @@ def _shard_counts(sources: DataFrame, total: int, settings: MixSettings) -> Data
     return tickets.withColumn("shard", shard).groupBy("shard", "stream", "source_size", "quota", "blocks").count()
 
 
-def _plan_slots(counts: DataFrame, settings: MixSettings) -> DataFrame:
+def _plan_slots(counts: DataFrame, total: int, settings: MixSettings) -> DataFrame:
     """A source's short last block ends each of its epochs, and its last draw stops at the quota."""
     drawn, length = F.col("drawn"), settings.block_words
-    draws = running_total(counts, ["stream"], ["shard"], F.col("count"), "drawn").withColumn(
-        "draw", F.explode(F.sequence(drawn - F.col("count"), drawn - 1))
+    draws = (
+        running_total(counts, ["stream"], ["shard"], F.col("count"), "drawn")
+        .repartition(task_count(counts.sparkSession, total / DRAWS_PER_TASK), "shard")
+        .withColumn("draw", F.explode(F.sequence(drawn - F.col("count"), drawn - 1)))
     )
     turns = draws.withColumns(
         {"epoch": _div(F.col("draw"), F.col("blocks")), "turn": F.col("draw") % F.col("blocks")}
@@ -243,4 +245,5 @@ def plan_mix(docs: DataFrame, weight: Column, settings: MixSettings = MixSetting
     documents = materialize(running_total(sized, ["stream"], ["row_key"], F.col("size"), "end"), "streams")
     sources, draws = _plan_sources(sized, weight, settings)
     counts = materialize(_shard_counts(sources, draws, settings), "counts")
-    return Mix(docs, settings, totals["rows"], documents, sources, materialize(_plan_slots(counts, settings), "slots"))
+    slots = materialize(_plan_slots(counts, draws, settings), "slots")
+    return Mix(docs, settings, totals["rows"], documents, sources, slots)
