@@ -18,7 +18,8 @@ def utf8(text: Column | str) -> Column:
 
 def row_key() -> Column:
     """What a decision about a document refers to. It tells rows apart even if ids repeat or are null."""
-    return F.struct(F.col("doc_id").alias("doc_id"), F.xxhash64("text").alias("text_hash")).alias("row_key")
+    # With the type that it has after a trip through Parquet, a join needs no cast and its shuffle can be reused.
+    return F.struct("doc_id", F.xxhash64("text")).cast("struct<doc_id: long, text_hash: long>").alias("row_key")
 
 
 def keyed_rows(docs: DataFrame) -> DataFrame:
