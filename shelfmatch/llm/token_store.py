@@ -33,6 +33,7 @@ from shelfmatch.operators.ranking import first_per_key
 from shelfmatch.operators.sequences import running_total
 from shelfmatch.sources.filesystem import list_names, qualified, read_record, write_record
 from shelfmatch.sources.scratch import materialize, materialize_measured, scratch_scope
+from shelfmatch.sources.tables import source_bytes
 
 # ``offset`` counts the ids before a document in its shard, ``start`` those before it in the whole store.
 RECORD = np.dtype([("fingerprint", "<u8"), ("shard", "<i8"), ("offset", "<i8"), ("start", "<i8"), ("n_tokens", "<i8")])
@@ -44,6 +45,9 @@ SHARD_TOKENS = 2**28
 KEYS_PER_PART = 2**18
 READ_TOKENS = 2**20
 
+# Compressed input that about fills one window of the encoder. Smaller tasks would encode more words twice.
+SOURCE_BYTES_PER_TASK = 20 * 2**20
+
 _PLACE = RECORD.names[1:]
 
 
@@ -212,7 +216,8 @@ def write_token_store(
         raise FileExistsError(f"{path} is not empty")
     files = TokenFiles(qualified(spark, path), "<u2" if encoder.largest_id < 2**16 else "<u4")
     texts = docs.select(F.col("doc_id").cast("long"), utf8("text").alias("text")).where(F.col("doc_id").isNotNull())
-    in_order = first_per_key(texts.repartitionByRange("doc_id"), ["doc_id"], "text").sortWithinPartitions("doc_id")
+    in_ranges = texts.repartitionByRange(task_count(spark, source_bytes(docs) / SOURCE_BYTES_PER_TASK), "doc_id")
+    in_order = first_per_key(in_ranges, ["doc_id"], "text").sortWithinPartitions("doc_id")
     with scratch_scope():
         places, totals = materialize_measured(
             in_order.mapInArrow(
