@@ -22,6 +22,7 @@ from shelfmatch.llm.bk_tree import Forest, grow_trees
 from shelfmatch.llm.rows import join_groups, keyed_rows, one_row_per_key, row_key, utf8
 from shelfmatch.operators.components import connected_components
 from shelfmatch.operators.joins import table_bytes, task_count
+from shelfmatch.operators.ranking import first_per_key
 from shelfmatch.sources.scratch import materialize, materialize_measured
 
 SHINGLE_WORDS = 3
@@ -154,11 +155,12 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int, tree_size: int
 def near_duplicate_groups(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """``doc_id, fingerprint, component_id, row_key`` for every row with a ``doc_id`` and a ``text``.
+    """``doc_id, fingerprint, component_id, component, row_key`` for every row with a ``doc_id`` and a ``text``.
 
     Fingerprints link when they differ in at most ``max_distance`` bits, and ``component_id`` is the
     smallest id that links lead to. A null text or one without words has fingerprint 0 and links like any
     other. Repeated rows each get their row. A null id names a component only if that has no other.
+    ``component`` is one of the group's fingerprints, which tells groups apart even if ids repeat or are null.
     Other columns are ignored, and an empty table gives no rows.
     """
     if shingle_words < 1:
@@ -190,14 +192,22 @@ def near_duplicate_groups(
     names = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"), F.count("*").alias("members"))
     named = materialize(join_groups(grouped, names, ["component"], "members", members["rows"]), "components")
     return join_groups(rows, named, ["fingerprint"], "copies", totals["rows"]).select(
-        "row_key.doc_id", "fingerprint", F.coalesce("component_id", "row_key.doc_id").alias("component_id"), "row_key"
+        "row_key.doc_id",
+        "fingerprint",
+        F.coalesce("component_id", "row_key.doc_id").alias("component_id"),
+        F.coalesce("component", "fingerprint").alias("component"),
+        "row_key",
     )
 
 
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """The document with the smallest id of each group, with all its columns. A repeated row stays once."""
+    """Exactly one document of each group, with all its columns: that with the smallest id.
+
+    Where that id is repeated or null, the text with the lowest hash stays. A repeated row stays once.
+    """
     groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    firsts = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("row_key")
+    smallest = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
+    firsts = first_per_key(smallest, ["component"], "row_key").select("row_key")
     return one_row_per_key(keyed_rows(docs).join(firsts, "row_key", "left_semi"), "row_key").select("row.*")

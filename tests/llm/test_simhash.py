@@ -84,6 +84,13 @@ def test_odd_rows_are_grouped_and_one_of_each_group_stays(spark):
     assert_same_rows(kept.select("doc_id"), zip([0, 3, 4, 5, 6, 19, 21, None, 23, 24, 30]))
 
 
+def test_near_copies_that_share_an_id_or_have_none_still_leave_one_document(spark):
+    rows = [(1, "red fox"), (1, "RED  fox"), (1, "blue whale"), (None, "old oak"), (None, "Old oak"), (None, "new elm")]
+    kept = [(row.doc_id, row.text.lower().split()) for row in drop_near_duplicates(documents(spark, rows)).collect()]
+    expected = [(1, ["red", "fox"]), (1, ["blue", "whale"]), (None, ["old", "oak"]), (None, ["new", "elm"])]
+    assert_same_rows(kept, expected)
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert near_duplicate_groups(documents(spark, [])).count() == 0
 
