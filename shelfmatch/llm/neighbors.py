@@ -16,14 +16,16 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmatch.llm.arrays import offsets_of, ranges, run_edges
 from shelfmatch.llm.kmeans_tree import KMeansTree
 from shelfmatch.llm.rows import join_groups
+from shelfmatch.llm.saved_models import commit_model, read_model
 from shelfmatch.operators.joins import task_count
 from shelfmatch.operators.ranking import first_per_key, top_k
+from shelfmatch.sources.revisions import current_revision, new_revision
 from shelfmatch.sources.scratch import materialize, materialize_measured
 
 RECALL = 0.95
@@ -40,6 +42,8 @@ QUERIES_AT_ONCE = 128
 # Far more than the relative rounding error of an inner product.
 _ROUNDING = 1e-12
 
+_MODEL_KIND = "vector index"
+
 
 @dataclass(frozen=True)
 class TreeSettings:
@@ -136,6 +140,7 @@ def _score_tile(stored: pa.Table, probes: pa.Table, width: int, k: int) -> pa.Ta
     return pa.concat_tables(found)
 
 
+@dataclass(frozen=True)
 class VectorIndex:
     """Every usable row of a table with ``vec_id`` and ``embedding``, filed under the leaves of a tree.
 
@@ -144,16 +149,29 @@ class VectorIndex:
     vector is filled up with zeros. Other columns are ignored, and an empty table finds nothing.
     """
 
-    def __init__(self, vectors: DataFrame, settings: TreeSettings = TreeSettings()) -> None:
+    stored: DataFrame
+    _router: _Router
+
+    @property
+    def tree(self) -> KMeansTree:
+        return self._router.tree
+
+    @property
+    def width(self) -> int:
+        return self.tree.centers.shape[1]
+
+    @classmethod
+    def build(cls, vectors: DataFrame, settings: TreeSettings = TreeSettings()) -> "VectorIndex":
+        """Index vectors for this application. ``save`` keeps the index for later jobs."""
         rows, totals = materialize_measured(
             _usable(vectors), "vectors", rows=F.count("*"), width=F.max(F.size("embedding"))
         )
-        self.width = width = totals["width"] or 1
+        width = totals["width"] or 1
         limit = max(min(settings.sample_size, SAMPLE_COMPONENTS // width), 1)
         draw = F.pmod(F.xxhash64("vec_id", F.lit(settings.seed)), F.lit(max(totals["rows"], 1)))
         sample = rows.where(draw < limit).orderBy(draw, "vec_id").limit(limit).toArrow()
         points = _matrix(sample["embedding"], width) if len(sample) else np.zeros((1, width))
-        self.tree = tree = KMeansTree.fit(points, settings.branching, settings.leaf_size, settings.seed)
+        tree = KMeansTree.fit(points, settings.branching, settings.leaf_size, settings.seed)
 
         def file(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -166,12 +184,28 @@ class VectorIndex:
         starts = offsets_of(sizes)[:-1]
         shard_size = totals["rows"] // (totals["rows"] // settings.shard_size + 1) + 1  # All shards are equally full.
         first, last = starts // shard_size, (starts + sizes - 1) // shard_size
-        self._router = _Router(tree, first, np.where(sizes > 0, last - first + 1, 0))
+        router = _Router(tree, first, np.where(sizes > 0, last - first + 1, 0))
         places = vectors.sparkSession.createDataFrame(
             pa.table({"leaf": np.arange(len(sizes), dtype=np.int32), "start": starts, "size": sizes})
         )
         shard = F.floor((F.col("start") + F.pmod(F.xxhash64("vec_id"), "size")) / shard_size)
-        self.stored = filed.join(F.broadcast(places), "leaf").select(*filed.columns, shard.alias("shard"))
+        return cls(filed.join(F.broadcast(places), "leaf").select(*filed.columns, shard.alias("shard")), router)
+
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "VectorIndex":
+        """The index that was last saved at ``path``. Nothing is fitted or filed again."""
+        revision = current_revision(spark, path)
+        model = read_model(revision, _MODEL_KIND)
+        tree = KMeansTree(model["centers"], model["spreads"], model["children"].tolist())
+        router = _Router(tree, model["first_shards"], model["shard_counts"])
+        return cls(spark.read.parquet(f"{revision.path}/vectors"), router)
+
+    def save(self, path: str) -> None:
+        """Keep the index for later jobs. It takes the place of one that was saved there before."""
+        revision = new_revision(self.stored.sparkSession, path)
+        self.stored.write.parquet(f"{revision.path}/vectors")
+        shards = {"first_shards": self._router.first_shards, "shard_counts": self._router.shard_counts}
+        commit_model(revision, _MODEL_KIND, **vars(self.tree), **shards)
 
     def search(
         self, queries: DataFrame, k: int, recall: float = RECALL, calibration_queries: int = CALIBRATION_QUERIES

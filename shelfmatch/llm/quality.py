@@ -15,11 +15,12 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmatch.llm.arrays import binary_cells, flat_bytes, run_edges
 from shelfmatch.llm.rows import join_groups, keyed_rows, row_key, utf8
+from shelfmatch.llm.saved_models import commit_model, read_model
 from shelfmatch.llm.text_classifier import (
     BAD,
     GOOD,
@@ -32,6 +33,7 @@ from shelfmatch.llm.text_classifier import (
 )
 from shelfmatch.llm.url_filter import url_host, url_path
 from shelfmatch.operators.ranking import first_per_key
+from shelfmatch.sources.revisions import current_revision, new_revision
 from shelfmatch.sources.scratch import materialize, materialize_measured
 
 MAX_EXAMPLES = 50_000
@@ -43,6 +45,7 @@ STRENGTH_RANGE = (1.0, 1e9)
 # No single source of evidence is believed beyond this chance of being wrong.
 DOUBT = 1e-6
 
+_MODEL_KIND = "quality classifier"
 _SITE = ["host", "path"]
 _CELLS_PER_TASK = 2**14
 
@@ -125,6 +128,15 @@ def train_classifier(docs: DataFrame, labels: DataFrame, max_examples: int = MAX
     return TextClassifier.fit(lexicon, signals, _by_label(examples["votes"].combine_chunks()))
 
 
+def save_classifier(spark: SparkSession, classifier: TextClassifier, path: str) -> None:
+    """Keep a classifier for later jobs. It takes the place of one that was saved there before."""
+    commit_model(new_revision(spark, path), _MODEL_KIND, **classifier.as_arrays())
+
+
+def load_classifier(spark: SparkSession, path: str) -> TextClassifier:
+    return TextClassifier.from_arrays(read_model(current_revision(spark, path), _MODEL_KIND))
+
+
 def _strength(rate: float, squares: float, freedom: int, weight: float) -> float:
     """How many documents a beta prior counts as, by the method of moments.
 

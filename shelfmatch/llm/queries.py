@@ -110,4 +110,4 @@ def source_mixing(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_neighbors(spark: SparkSession, folder: str) -> DataFrame:
     """The nearest other embeddings of those whose id is a multiple of ``QUERY_ID_STEP``."""
     vectors = read_table(spark, folder, "embeddings")
-    return VectorIndex(vectors).search(vectors.where(F.col("vec_id") % QUERY_ID_STEP == 0), NEIGHBORS)
+    return VectorIndex.build(vectors).search(vectors.where(F.col("vec_id") % QUERY_ID_STEP == 0), NEIGHBORS)

@@ -8,7 +8,7 @@ import math
 import string
 import zlib
 from collections import Counter
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
 import numpy as np
 import pyarrow as pa
@@ -176,6 +176,15 @@ class TextClassifier:
         examples = zip(signals.swapaxes(0, 1), votes.T, votes.T != UNLABELLED)
         return cls(lexicon, tuple(Regression.fit(rows[known], vote[known] == GOOD) for rows, vote, known in examples))
 
+    @classmethod
+    def from_arrays(cls, arrays: dict[str, np.ndarray]) -> "TextClassifier":
+        regressions = map(Regression, *(arrays[field.name] for field in fields(Regression)))
+        return cls(Lexicon(arrays["counts"], arrays["bad_shares"]), tuple(regressions))
+
+    def as_arrays(self) -> dict[str, np.ndarray]:
+        names = (field.name for field in fields(Regression))
+        return vars(self.lexicon) | {name: np.array([vars(each)[name] for each in self.regressions]) for name in names}
+
     def predict(self, texts: pa.Array) -> list[np.ndarray]:
         """For each label, the chance that each text is good."""
         signals = self.lexicon.signals(texts)

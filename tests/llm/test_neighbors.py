@@ -48,7 +48,7 @@ def test_clustered_vectors_need_few_leaves_also_when_a_third_are_copies(spark, m
     points[::3] = points[0]
     vectors = dict(enumerate((points * rng.uniform(0.5, 2, (4500, 1)) ** (np.arange(4500)[:, None] % 3)).astype("f4")))
     table = frame(spark, VECTORS, vectors.items())
-    index = VectorIndex(table, TreeSettings(sample_size=2000, branching=8, leaf_size=16, shard_size=400))
+    index = VectorIndex.build(table, TreeSettings(sample_size=2000, branching=8, leaf_size=16, shard_size=400))
     asking = table.where(F.col("vec_id") % 10 == 0)
     assert index.calibrate(asking, 10, 0.95, 100) < index.tree.leaf_count / 4
     assert index.stored.groupBy("shard").count().agg(F.max("count")).first()[0] < 500
@@ -61,14 +61,22 @@ def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     odd = [(10, None), (11, []), (12, [0.0, -0.0]), (13, [1.0, None]), (14, [math.nan, 1.0]), (15, [1.0, -math.inf])]
     rows = [*list(usable.items())[:4], (4, [2.0]), *odd, (None, [9.0, 9.0]), (5, [2.0, 1.0]), (5, [7.0, 7.0])]
     table = with_clashing_columns(frame(spark, VECTORS, rows))
-    found = VectorIndex(table, TreeSettings(leaf_size=1)).search(table, 20)
+    found = VectorIndex.build(table, TreeSettings(leaf_size=1)).search(table, 20)
     assert_same_rows(found, every_pair(usable, list(usable), 20), tolerance=0)
 
 
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])]], ids=["no vector", "one vector"])
 def test_without_candidates_nothing_is_found(spark, rows):
     table = frame(spark, VECTORS, rows)
-    assert VectorIndex(table).search(table, 3).count() == 0
+    assert VectorIndex.build(table).search(table, 3).count() == 0
+
+
+def test_a_saved_index_finds_the_same_and_replaces_the_one_before(spark, tmp_path):
+    table = frame(spark, VECTORS, enumerate(np.random.default_rng(2).normal(size=(300, 4)).astype("f4")))
+    built = VectorIndex.build(table, TreeSettings(branching=4, leaf_size=10, shard_size=50))
+    for index in (VectorIndex.build(table.limit(0)), built):
+        index.save(str(tmp_path))
+    assert_same_rows(VectorIndex.open(spark, str(tmp_path)).probe(table, 3, 2), built.probe(table, 3, 2), tolerance=0)
 
 
 def test_the_query_finds_nine_in_ten_true_neighbors(spark, data_dir):

@@ -2,11 +2,22 @@
 
 from statistics import mean
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from shelfmatch.llm import queries
-from shelfmatch.llm.quality import keep_good_documents, pool_by_site, score_documents, train_classifier, url_site
+from shelfmatch.llm.neighbors import VectorIndex
+from shelfmatch.llm.quality import (
+    keep_good_documents,
+    load_classifier,
+    pool_by_site,
+    save_classifier,
+    score_documents,
+    train_classifier,
+    url_site,
+)
 from shelfmatch.sources.tables import read_table
 from tests.compare import assert_same_rows
 from tests.frames import frame
@@ -76,6 +87,15 @@ def test_without_labels_everything_stays_and_without_documents_nothing_is_scored
     assert score_documents(documents(spark, []), classifier, *site()).count() == 0
 
 
+def test_a_saved_classifier_judges_alike_and_is_not_taken_for_another_model(spark, tables, tmp_path):
+    trained = train_classifier(*(read_table(spark, tables, name) for name in ("documents", "labels")))
+    save_classifier(spark, trained, str(tmp_path))
+    texts = pa.array([*ODD_TEXTS[1:], prose(1, 200)], pa.binary())
+    assert np.array_equal(load_classifier(spark, str(tmp_path)).predict(texts), trained.predict(texts))
+    with pytest.raises(ValueError, match="holds no vector index"):
+        VectorIndex.open(spark, str(tmp_path))
+
+
 def test_a_url_gives_a_host_and_a_first_folder(spark):
     urls = frame(spark, "url string", [("https://Blog.Example.org/en/a/b?x=/",), ("http://example.org/page",), (None,)])
     assert list(map(tuple, urls.select(*url_site("url")).collect())) == [
