@@ -2,13 +2,15 @@
 
 Each paragraph, a line that is not empty, is hashed to a wide vector, and a fingerprint is the sum of
 these vectors modulo 2^16. So the order of paragraphs does not matter while their number does, and
-inserting or deleting one is an addition or a subtraction that needs none of the other text.
+inserting or deleting one is an addition or a subtraction that needs none of the other text. The
+fingerprints of documents add up in the same way to that of a source or a shard, however its rows are ordered.
 
 The first lanes are uniform over all their bits and decide equality. The others are +1 or -1, so that
 their sums are a random projection of the multiset (Alon, Matias and Szegedy, 1996), from which the
 overlap of two documents can be read. The width guards against accidents, not against an adversary.
 """
 
+from collections.abc import Iterable, Iterator
 from hashlib import shake_128
 
 import numpy as np
@@ -17,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DoubleType
 
-from shelfmatch.llm.arrays import binary_cells, flat_bytes
+from shelfmatch.llm.arrays import binary_cells, flat_bytes, run_edges
 
 LANE_TYPE = np.dtype("<u2")
 UNIFORM_LANES = 64
@@ -94,3 +96,38 @@ def compare_versions(docs: DataFrame, **versions: str) -> DataFrame:
         | {f"{name}_fingerprint": fingerprint(column) for name, column in versions.items()}
     )
     return printed.withColumns({f"near_{name}": likeness("fingerprint", f"{name}_fingerprint") for name in versions})
+
+
+def _add_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One sum per run of equal keys. Only the sum of the unfinished run is held from batch to batch."""
+    unfinished = []
+    for batch in filter(len, batches):
+        rows = pa.concat_batches([*unfinished, batch])
+        firsts = run_edges(rows["key"].dictionary_encode("encode").indices.to_numpy())[:-1]
+        sums = np.add.reduceat(_matrix(rows["fingerprint"]), firsts, dtype=LANE_TYPE)
+        runs = pa.record_batch([rows["key"].take(firsts), _cells(sums)], schema=rows.schema)
+        yield runs[:-1]
+        unfinished = [runs[-1:]]
+    yield from unfinished
+
+
+def group_fingerprints(
+    docs: DataFrame, by: str, known: DataFrame | None = None, deleted: DataFrame | None = None
+) -> DataFrame:
+    """``by, fingerprint``: the fingerprint of all the texts of each group, such as a source or a shard.
+
+    Given the ``known`` result for a corpus, it is that of the corpus with ``docs`` inserted and the documents
+    ``deleted`` taken out, and the corpus itself is not read. Each task sends one sum per group, so a group
+    may have any size. Null is a group like any other, a null text is empty and repeated rows count each
+    time. A group that loses all its text has zeros. Other columns are ignored, and no rows give no groups.
+    """
+    nothing = F.lit(None).cast("binary")
+    terms = docs.select(F.col(by).alias("key"), fingerprint("text").alias("fingerprint"))
+    if deleted is not None:
+        terms = terms.union(deleted.select(by, revise(nothing, nothing, "text")))
+    if known is not None:
+        terms = terms.union(known.select(by, "fingerprint"))
+    schema = terms.schema.toNullable()
+    partial_sums = terms.sortWithinPartitions("key").mapInArrow(_add_runs, schema)
+    sums = partial_sums.repartition("key").sortWithinPartitions("key").mapInArrow(_add_runs, schema)
+    return sums.toDF(by, "fingerprint")
