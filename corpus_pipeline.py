@@ -3,8 +3,13 @@
 Each stage takes the session, the documents that the stage before it kept, and the folder of the input
 tables. All but the last return the columns of the documents. A stage treats nulls, repeated rows and
 empty tables as its operator does, and leaves out any further columns.
+
+As a job, ``spark-submit corpus_pipeline.py --tables FOLDER --output FOLDER`` keeps the result of every
+stage, and continues after the last finished one when it is started again.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +18,9 @@ from shelfmatch.llm.quality import keep_good_documents, train_classifier
 from shelfmatch.llm.queries import SEQUENCE_LENGTH, SITE_COLUMNS, training_mix, training_pieces
 from shelfmatch.llm.simhash import drop_near_duplicates
 from shelfmatch.llm.substring_dedup import drop_repeated_passages
+from shelfmatch.session import get_session
+from shelfmatch.sources.filesystem import qualified
+from shelfmatch.sources.revisions import find_revision, new_revision
 from shelfmatch.sources.scratch import scratch_folder, scratch_scope, write_table
 from shelfmatch.sources.tables import read_table
 
@@ -59,11 +67,31 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents``. Each result is written as Parquet and read back."""
-    docs = read_table(spark, sf_dir, "documents")
-    results = scratch_folder(spark, "pipeline")
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to the table ``documents``. Each result is written as Parquet and read back.
+
+    The results go to ``output``, by default a scratch folder. A stage that has been finished there from the
+    same input folder is not run again, so tables that have changed in place need a new ``output``.
+    """
+    docs, origin = read_table(spark, sf_dir, "documents"), qualified(spark, sf_dir)
+    output = output or scratch_folder(spark, "pipeline")
     for name, stage in STAGES:
-        with scratch_scope():
-            docs = write_table(stage(spark, docs, sf_dir), f"{results}/{name}")
+        result = find_revision(spark, f"{output}/{name}")
+        if result and result.record()["input"] == origin:
+            docs = spark.read.parquet(result.path)
+        else:
+            result = new_revision(spark, f"{output}/{name}")
+            with scratch_scope():
+                docs = write_table(stage(spark, docs, sf_dir), result.path)
+            result.commit(input=origin)
+            result.hide_earlier()
+        origin = f"{name}/{result.number}"
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="From raw documents to packed training sequences.")
+    parser.add_argument("--tables", required=True, help="the folder of documents.parquet and labels.parquet")
+    parser.add_argument("--output", required=True, help="gets one folder per stage")
+    args = parser.parse_args()
+    run(get_session(), args.tables, args.output)
