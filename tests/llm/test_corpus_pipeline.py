@@ -71,3 +71,21 @@ def test_a_run_over_empty_tables_gives_no_pieces(spark, tmp_path):
     frame(spark, "doc_id long, quality int", []).write.parquet(str(tmp_path / "labels.parquet"))
     pieces = corpus_pipeline.run(spark, str(tmp_path))
     assert tuple(pieces.columns) == corpus_pipeline.PIECE_COLUMNS and pieces.count() == 0
+
+
+def test_a_stopped_run_continues_and_other_tables_start_anew(spark, data_dir, tmp_path, monkeypatch):
+    calls = []
+
+    def copying(name: str):
+        return name, lambda spark, docs, folder: calls.append(name) or docs
+
+    def run(scale: str, *stages) -> int:
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        return corpus_pipeline.run(spark, f"{data_dir}/{scale}", str(tmp_path)).count()
+
+    failing = ("second", lambda spark, docs, folder: docs.where("assert_true(doc_id < 100, 'stopped') IS NULL"))
+    with pytest.raises(Exception, match="stopped"):
+        run("sf0.001", copying("first"), failing)
+    both = copying("first"), copying("second")
+    assert run("sf0.001", *both) == run("sf0.001", *both) < run("sf0.01", *both)
+    assert calls == ["first", "second"] * 2
