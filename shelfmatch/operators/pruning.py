@@ -12,7 +12,7 @@ times k of them:
    comes from a Bloom filter of the document's terms, which can only overestimate.
 4. Add up the joined terms of each remaining pair, and test the bound again. Between long texts, whose
    terms are too many for step 3, this is the only test.
-5. Score the survivors exactly, with their common terms.
+5. Score the survivors exactly, with their common terms. No pair is scored twice.
 
 Step 1 reads a sample, which is harmless: a poor bar costs time, never hits. An approximate search takes
 its bar from an earlier hit than the k-th and ignores ties with it. Everything above that bar is still
@@ -22,6 +22,7 @@ Only the postings of probed terms and the entries of surviving documents are shu
 """
 
 import logging
+import math
 import operator
 from dataclasses import dataclass, replace
 from functools import cached_property, reduce
@@ -36,6 +37,7 @@ from shelfmatch.operators.joins import ROW_OVERHEAD_BYTES, fits_broadcast, prefi
 from shelfmatch.operators.ranking import top_k
 from shelfmatch.operators.scoring import best_pairs, sum_pairs, term_score
 from shelfmatch.operators.spec import SearchSpec
+from shelfmatch.session import run_together
 from shelfmatch.sources.scratch import materialize, materialize_measured
 
 log = logging.getLogger(__name__)
@@ -135,6 +137,12 @@ def _plans(lookups: DataFrame, lists: DataFrame, min_fields: int) -> DataFrame:
     return plans.where(F.bit_count("fields") >= min_fields).drop("fields").withColumn("is_long", is_long)
 
 
+def _written_pairs(pairs: DataFrame) -> DataFrame:
+    written, counted = materialize_measured(pairs, "pairs", pairs=F.count("*"))
+    log.debug("scoring %d pairs", counted["pairs"])
+    return written
+
+
 @dataclass(frozen=True)
 class _PrunedSearch:
     index: SearchIndex
@@ -189,10 +197,8 @@ class _PrunedSearch:
             pairs_per_task=pairs_per_task,
         )
 
-    def verify(self, pairs: DataFrame, plans: DataFrame) -> DataFrame:
-        """Score distinct ``(query_id, doc)`` pairs exactly, and rank those that reach the ``floor`` in ``plans``."""
-        pairs, counted = materialize_measured(pairs, "pairs", pairs=F.count("*"))
-        log.debug("scoring %d pairs", counted["pairs"])
+    def score(self, pairs: DataFrame, plans: DataFrame) -> DataFrame:
+        """Score distinct ``(query_id, doc)`` pairs exactly, and keep those that reach the ``floor`` in ``plans``."""
         totals = self.index.totals
         entries = self.index.for_keys(pairs, "doc").entries.select(F.col(self.index.fields.key).alias("doc"), "terms")
         vectors = prefilter(entries, pairs, "doc").select(
@@ -210,10 +216,10 @@ class _PrunedSearch:
         placed = shared.withColumn("at", F.array_position("held", F.col("term")).cast("int") - 1)
         counts = placed.withColumns({name: F.get(name, "at") for name in ("tf", "token_count")})
         scored = sum_pairs(counts, term_score(self.spec.scoring), "floor").where(F.col("points") >= F.col("floor"))
-        return best_pairs(scored.drop("floor"), self.spec.min_fields, self.most_hits)
+        return scored.drop("floor")
 
-    def seed_hits(self) -> DataFrame:
-        """Step 1: the best hits among a sample of the documents that hold each query's first steps."""
+    def seeds(self) -> DataFrame:
+        """Step 1: the most promising pairs among a sample of the documents that hold each query's first steps."""
         plans = self.plans.withColumn("probed", F.size(F.filter("steps", lambda step: step["share"] > 0)))
         sampled = self.probe(plans, SEED_PAIRS_PER_TASK).where(F.col("draw") < F.col("share"))
         own, later = F.col("own"), F.col("later")
@@ -225,12 +231,11 @@ class _PrunedSearch:
             self.own_points.alias("own"),
             self.later_points.alias("later"),
         )
-        count = self.most_hits * 3 // 2 + 4
+        count = max(math.ceil(self.most_hits * self.spec.recall) * 3 // 2, self.most_hits) + 4
         per_step = top_k(bounded, ["query_id", "position", "uncut"], [F.desc(own + later), "doc"], count, "place")
         promise = F.greatest(F.max(own + later), F.sum(own) + F.min(later)).alias("promise")
         found = per_step.repartition("query_id").groupBy("query_id", "doc").agg(promise)
-        seeds = top_k(found, ["query_id"], [F.desc("promise"), "doc"], count, "place").select("query_id", "doc")
-        return self.verify(seeds, self.plans.withColumn("floor", F.lit(_NO_BAR)))
+        return top_k(found, ["query_id"], [F.desc("promise"), "doc"], count, "place").select("query_id", "doc")
 
     def with_bars(self, seed_hits: DataFrame) -> DataFrame:
         """The plans with ``floor`` and ``bar``: the fewest points that tie with two of their seed hits.
@@ -280,11 +285,18 @@ def pruned_search(
             "draw": F.pmod(F.hash("doc"), F.lit(2**30)) / 2**30,
         }
     )
-    lists = materialize(_lists(lookups, postings, spec.scoring), "lists")
+    lists, admitted = run_together(
+        lookups.sparkSession,
+        lambda: materialize(_lists(lookups, postings, spec.scoring), "lists"),
+        lambda: materialize(lookups.select("scope", "category").distinct(), "admitted"),
+    )
     plans = materialize(_plans(lookups, lists, spec.min_fields), "plans")
-    admitted = materialize(lookups.select("scope", "category").distinct(), "admitted")
     search = _PrunedSearch(index, postings, lists, plans, admitted, spec, most_hits)
 
-    seed_hits = materialize(search.seed_hits(), "seeds")
+    seeds = _written_pairs(search.seeds())
+    seed_scores = search.score(seeds, plans.withColumn("floor", F.lit(_NO_BAR)))
+    seed_hits = materialize(best_pairs(seed_scores, spec.min_fields, most_hits), "seeds")
     barred = materialize(search.with_bars(seed_hits), "bars")
-    return search.verify(search.challengers(barred).union(seed_hits.select("query_id", "doc")).distinct(), barred)
+    # A seed that lost to other seeds cannot be a hit, and one that won keeps its score.
+    challengers = _written_pairs(search.challengers(barred).join(seeds, ["query_id", "doc"], "left_anti"))
+    return best_pairs(search.score(challengers, barred).union(seed_hits.drop("hit_rank")), spec.min_fields, most_hits)

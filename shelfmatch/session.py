@@ -1,7 +1,11 @@
 """A Spark session set up for this library. Any other session works too."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -28,3 +32,13 @@ SETTINGS = {
 def get_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
     """The master, memory and ``spark.checkpoint.dir`` come from ``spark-submit`` or from ``overrides``."""
     return SparkSession.builder.appName("shelfmatch").config(map={**SETTINGS, **(overrides or {})}).getOrCreate()
+
+
+def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
+    """Run independent Spark jobs at once, so that each fills the cores that the others leave idle.
+
+    They keep the caller's job group and scratch scope. An error is raised only after all have ended.
+    """
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        started = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]
+    return [job.result() for job in started]

@@ -57,7 +57,7 @@ def test_an_approximate_search_keeps_its_promise_with_fewer_pairs(spark, data_di
     market = getattr(inputs, f"{mode}_catalog"), getattr(inputs, f"{mode}_index")
     exact, exact_pairs = by_query(search(*market, replace(spec, recall=1, prune=True))), scored_pairs()
     assert_within_error(by_query(search(*market, spec)), exact, spec.recall)
-    assert 0 < scored_pairs() < exact_pairs
+    assert 0 < scored_pairs() < 0.95 * exact_pairs
 
 
 @pytest.fixture(scope="module")
