@@ -71,6 +71,12 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
     IndexStore(spark, args.index).compact()
 
 
+def _unused(spark: SparkSession, args: Namespace) -> None:
+    """List the folders that an index no longer needs, one per line. Nothing is removed."""
+    for folder in IndexStore(spark, args.index).unused_folders():
+        print(folder)
+
+
 def _search(spark: SparkSession, args: Namespace) -> None:
     """Show the offers whose descriptions fit a text best."""
     request = spark.range(1).select("id", F.lit(args.text), F.lit(args.k)).toDF("request_id", "query_text", "max_hits")
@@ -156,6 +162,7 @@ def _parser() -> argparse.ArgumentParser:
     follow = command("follow", _follow, "updates", "index", "checkpoint")
     follow.add_argument("--interval", help='keep running, e.g. "1 minute"; by default stop when caught up')
     command("compact", _compact, "index")
+    command("unused", _unused, "index")
     command("search", _search, "index", "text").add_argument("--k", type=int, default=DEFAULT_MAX_HITS)
 
     match = command("match", _match, "catalog", "index", "output")

@@ -29,6 +29,7 @@ from shelfmatch.operators.index import (
     term_stat_changes,
     with_terms,
 )
+from shelfmatch.session import run_together
 from shelfmatch.sources import filesystem
 from shelfmatch.sources.revisions import Revision, current_revision, find_revision, new_revision
 from shelfmatch.sources.scratch import materialize_measured, scratch_scope
@@ -43,6 +44,9 @@ SINGLE_PART_SIZE = 1024
 MAX_PARTS = 4096
 DOCUMENT_BYTES = 200
 
+# Partitions are hashed into so many times their number of shuffle slots, so that few have to share a task.
+SLOTS_PER_PART = 8
+
 
 def _part_count(documents: float) -> int:
     return min(2 ** math.ceil(math.log2(max(documents / SINGLE_PART_SIZE, 1)) / 2), MAX_PARTS)
@@ -54,7 +58,8 @@ def _part(value: Column | str, parts: int) -> Column:
 
 def _by_part(rows: DataFrame, value: Column | str, parts: int) -> DataFrame:
     """Rows ready to be written by partition. A partition with a hot value is split among several tasks."""
-    return rows.withColumn("part", _part(value, parts)).hint("rebalance", "part").sortWithinPartitions("part", value)
+    placed = rows.withColumn("part", _part(value, parts))
+    return placed.hint("rebalance", SLOTS_PER_PART * parts, "part").sortWithinPartitions("part", value)
 
 
 @dataclass(frozen=True)
@@ -148,8 +153,11 @@ class _Draft:
         """Write the other two tables and put the layer on top of those ``below``. ``totals`` cover them all."""
         postings = invert(entries, self.fields, totals.mean_lengths, "stored_in")
         tables = {"entries": entries, "term_stats": term_stats, "postings": postings}
-        for name, term in {"term_stats": term_hash(), "postings": "term"}.items():
+
+        def write(name: str, term: Column | str) -> None:
             _by_part(tables[name], term, self.parts).write.partitionBy("part").parquet(f"{self.revision.path}/{name}")
+
+        run_together(self.revision.spark, lambda: write("postings", "term"), lambda: write("term_stats", term_hash()))
         layer = _Layer(self.revision.number, level, self.parts, totals.mean_lengths)
         self.revision.commit(
             fields=asdict(self.fields),
@@ -220,6 +228,12 @@ class IndexStore:
         """Rewrite the index as one layer, after which no earlier revision is needed."""
         return self._fold(self.open(), first=0)
 
+    def unused_folders(self) -> list[str]:
+        """Folded, replaced and abandoned layers. Their owner may remove them once earlier readers have ended."""
+        current = current_revision(self.spark, self.path)
+        needed = {layer["revision"] for layer in current.record()["layers"]}
+        return [revision.path for revision in current.earlier() if revision.number not in needed]
+
     def _draft(self, fields: IndexFields, documents: float) -> _Draft:
         return _Draft(new_revision(self.spark, self.path), fields, _part_count(documents))
 

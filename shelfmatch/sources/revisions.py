@@ -42,11 +42,14 @@ class Revision:
     def commit(self, **record: Any) -> None:
         filesystem.write_record(self.spark, f"{self.path}/{COMMIT_FILE}", record)
 
+    def earlier(self) -> list["Revision"]:
+        """The revisions before this one, the latest first, whether or not they were committed."""
+        return [replace(self, number=number) for number in _numbers(self.spark, self.folder) if number < self.number]
+
     def hide_earlier(self) -> None:
         """Move the earlier revisions aside, so that a tool which reads the whole folder sees only this one."""
-        for number in _numbers(self.spark, self.folder):
-            if number < self.number:
-                filesystem.move(self.spark, replace(self, number=number).path, f"{self.folder}/{SUPERSEDED_FOLDER}")
+        for revision in self.earlier():
+            filesystem.move(self.spark, revision.path, f"{self.folder}/{SUPERSEDED_FOLDER}")
 
     def record(self) -> dict[str, Any]:
         return filesystem.read_record(self.spark, f"{self.path}/{COMMIT_FILE}")

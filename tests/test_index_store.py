@@ -62,7 +62,9 @@ def test_late_updates_never_win_also_after_compaction(spark, path, monkeypatch):
         [(7, "a", "sete"), (5, "d", "cinco")], [(6, "a", "seis"), (8, "d", "oito")], [(7, "d", "x"), (9, "c", "nove")]
     ):
         index = merge_rows(rows(spark, updates, "update_id"), path).index
+    assert IndexStore(spark, path).unused_folders() == [f"{path}/revision={number}" for number in (3, 2)]
     compacted = IndexStore(spark, path).compact()
+    assert IndexStore(spark, path).unused_folders() == [f"{path}/revision={number}" for number in range(5, 0, -1)]
     for state in (index, compacted):
         assert_like_a_fresh_load(state, [("a", "sete"), ("b", "sofa azul"), ("c", "nove"), ("d", "oito")])
     assert [(layer.revision, layer.level) for layer in index.tables.layers] == [(1, 0), (4, 1), (5, 0)]
