@@ -11,6 +11,7 @@ from shelfmatch.functions.text import null_to_empty
 from shelfmatch.functions.tokens import distinct_tokens, has_token
 from shelfmatch.operators.categories import admitted_categories
 from shelfmatch.operators.index import ATTRIBUTE_INDEX, IndexFields, SearchIndex
+from shelfmatch.operators.joins import prefilter
 from shelfmatch.operators.search import queries_with_hits
 from shelfmatch.operators.spec import WEIGHT_PROFILES, CategoryFilter, SearchSpec
 from shelfmatch.sources.scratch import materialize
@@ -87,12 +88,12 @@ def estimate_reach(catalog: DataFrame, offers: DataFrame) -> DataFrame:
     """For each catalog row: its distinct ``terms``, their ``postings`` and, estimated, the offers it reaches.
 
     The offers of each term are summarized in a HyperLogLog sketch, and a row's sketches are united,
-    so the work is linear in both tables. Counts that are known exactly bound the estimate.
+    so the work is linear in both tables and no posting is shuffled. Exactly known counts bound the estimate.
     """
     asked = catalog.select("query_id", "sku", F.explode_outer(distinct_tokens("desc_product")).alias("term"))
     postings = offers.select("id_product", F.explode(distinct_tokens("desc_product")).alias("term"))
     sketches = (
-        postings.join(asked.select("term").distinct(), "term", "left_semi")
+        prefilter(postings, asked, "term")
         .groupBy("term")
         .agg(F.count("*").alias("df"), F.hll_sketch_agg("id_product", SKETCH_BITS).alias("sketch"))
     )
