@@ -34,6 +34,7 @@ from shelfmatch.llm.arrays import SPLITMIX, binary_cells, flat_bytes, gathered,
 from shelfmatch.llm.rows import utf8
 from shelfmatch.llm.suffix_array import WORD, adjacent_common_prefixes, suffix_array, words_at
 from shelfmatch.operators.joins import task_count
+from shelfmatch.sources.scratch import materialize
 
 MIN_LENGTH = 50
 SHORTEST_WINDOW = 16
@@ -321,6 +322,26 @@ def _cut_documents(rows: pa.Table, answers: pa.Table, layout: _Layout) -> pa.Tab
     )
 
 
+def deal_into_blocks(docs: DataFrame, block_bytes: float) -> tuple[DataFrame, int]:
+    """``block, owner, text, row`` for every row, in blocks of about ``block_bytes``, and the size of them all.
+
+    A row must reach the same block every time it is read, so the block is a hash of its id and text. No hash
+    tells the repeats of one row apart. Where they would overfill a block, the rows are numbered and written down.
+    """
+    rows = docs.select(
+        F.xxhash64("doc_id", "text").alias("block"),
+        F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_OWNER)).alias("owner"),
+        utf8("text").alias("text"),
+        F.struct("*").dropFields("text").alias("row"),
+    )
+    load = F.octet_length("text").cast("long") + ROW_BYTES
+    alike = rows.groupBy("block").agg(F.sum(load).alias("size"), (F.sum(load) - F.max(load)).alias("repeats"))
+    size, repeats = alike.agg(F.zeroifnull(F.sum("size")), F.zeroifnull(F.max("repeats"))).first()
+    if repeats > block_bytes:
+        rows = materialize(rows.withColumn("block", F.xxhash64(F.monotonically_increasing_id())), "numbered")
+    return rows.withColumn("block", F.pmod("block", F.lit(int(size / block_bytes) + 1))), size
+
+
 def remove_repeats(
     docs: DataFrame,
     min_length: int = MIN_LENGTH,
@@ -340,15 +361,9 @@ def remove_repeats(
     """
     if min_length < SHORTEST_WINDOW:
         raise ValueError(f"min_length must be at least {SHORTEST_WINDOW}, got {min_length}")
-    size = docs.agg(F.sum(F.octet_length(utf8("text")).cast("long") + ROW_BYTES)).first()[0] or 0
-    blocks, buckets, shards = (int(size / scale / unit) + 1 for unit in (BLOCK_BYTES, BUCKET_BYTES, SHARD_BYTES))
+    rows, size = deal_into_blocks(docs.drop("kept", "removed"), scale * BLOCK_BYTES)
+    buckets, shards = (int(size / scale / unit) + 1 for unit in (BUCKET_BYTES, SHARD_BYTES))
     layout = _Layout(min_length, buckets, shards, hot_passages, whole_characters)
-    rows = docs.drop("kept", "removed").select(
-        F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).alias("block"),
-        F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_OWNER)).alias("owner"),
-        utf8("text").alias("text"),
-        F.struct("*").dropFields("text").alias("row"),
-    )
     blocks = rows.groupBy("block")
     anchors = blocks.applyInArrow(lambda block: _announce_anchors(block, layout), _ANCHORS)
     census = _answers(anchors, buckets, _Bucket, layout)

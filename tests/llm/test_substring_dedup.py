@@ -13,7 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from shelfmatch.llm import queries
-from shelfmatch.llm.substring_dedup import drop_repeated_passages, remove_repeats
+from shelfmatch.llm.substring_dedup import deal_into_blocks, drop_repeated_passages, remove_repeats
 from shelfmatch.llm.suffix_array import adjacent_common_prefixes, suffix_array
 from shelfmatch.sources.tables import read_table
 from tests.compare import assert_same_rows
@@ -74,6 +74,18 @@ def test_removal_equals_looking_up_every_window(spark, monkeypatch, length, scal
     assert {(row.block, row["odd.name"]) for row in found} == {("extra", "extra")}
 
 
+def test_the_repeats_of_one_row_spread_over_blocks_and_are_cut_alike(spark):
+    quoted, own = prose(1, 30), prose(2, 30)
+    rows = [(1, quoted), (9, own)] + [(5, quoted + own)] * 1000 + [(None, own + prose(3, 30))] * 1000
+    docs, block_bytes = documents(spark, rows), 20_000
+    dealt, _ = deal_into_blocks(docs, block_bytes)
+    loads = dealt.selectExpr("block", "octet_length(text) AS size").groupBy("block").sum("size").collect()
+    assert max(size for _, size in loads) < 2 * block_bytes
+
+    found = remove_repeats(docs, scale=0.01).collect()
+    assert_same_rows([(row.doc_id, row.kept, list(map(tuple, row.removed))) for row in found], every_window(rows, 50))
+
+
 def test_cut_documents_stay_valid_text_and_emptied_ones_go(spark):
     shared = "x" * 30 + "y" * 30
     docs = documents(spark, [(1, f"á{shared}é"), (2, f"<š{shared}è>"), (3, shared), (4, None)])
