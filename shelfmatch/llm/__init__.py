@@ -4,12 +4,15 @@
 ``html_extraction``  the main text of web pages
 ``quality``          a quality classifier that also weighs a document's site
 ``simhash``          groups of near duplicates
+``chosen_path``      groups of documents whose shingle sets are similar
+``periodic_runs``    stretches of words that repeat back to back
 ``substring_dedup``  removal of passages that an earlier document has
 ``fingerprints``     order-independent, updatable document fingerprints
 ``mixing``           a mix of sources by target weights
 ``packing``          documents packed into sequences of a fixed length
 ``token_store``      token ids in binary shards, with keyed access
 ``neighbors``        approximate nearest neighbors of embeddings
+``lexical_search``   the documents that fit a text best, by BM25
 """
 
 import sys

@@ -82,3 +82,16 @@ def gathered(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[list[pa.
             some, size = [], 0
     if some:
         yield some
+
+
+def spanning_links(left: np.ndarray, right: np.ndarray) -> pa.RecordBatch:
+    """At most one link per fingerprint that together connect whatever the given pairs connect."""
+    nodes, ends = np.unique(np.stack([left, right]), return_inverse=True)
+    leaders = np.arange(len(nodes))
+    while (ends := ends[:, ends[0] != ends[1]]).size:
+        np.minimum.at(leaders, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(leaders, leaders[leaders]):
+            leaders = leaders[leaders]
+        ends = leaders[ends]
+    led = leaders != np.arange(len(nodes))
+    return pa.record_batch({"a": nodes[led], "b": nodes[leaders[led]]})

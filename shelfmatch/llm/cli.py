@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 
 from shelfmatch.functions.lookup import lookup
 from shelfmatch.llm import fingerprints, mixing, neighbors, packing, quality, simhash, substring_dedup, url_filter
+from shelfmatch.llm.chosen_path import JoinSettings, drop_similar_documents
 from shelfmatch.llm.html_extraction import extract_main_text
+from shelfmatch.llm.lexical_search import HITS, rank_documents
+from shelfmatch.llm.periodic_runs import MIN_REPEATS, MIN_WORDS, find_runs
 from shelfmatch.llm.queries import NEIGHBORS, SEQUENCE_LENGTH, SITE_COLUMNS
 from shelfmatch.llm.token_store import write_token_store
 from shelfmatch.llm.tokenizing import Encoder
@@ -52,6 +55,21 @@ def _dedup(docs: DataFrame, args: Namespace) -> DataFrame:
     return simhash.drop_near_duplicates(docs, args.shingle_words, args.max_distance)
 
 
+def _dedup_similar(docs: DataFrame, args: Namespace) -> DataFrame:
+    """Keep one document of each group whose shingle sets overlap by at least a percentage."""
+    return drop_similar_documents(docs, JoinSettings(args.shingle_words, args.min_percent, args.recall))
+
+
+def _find_runs(docs: DataFrame, args: Namespace) -> DataFrame:
+    """List the stretches of words that repeat back to back, and give each text without the repeats."""
+    return find_runs(docs, args.min_words, args.min_repeats)
+
+
+def _search(docs: DataFrame, args: Namespace) -> DataFrame:
+    """Find the documents that fit the text of each item best."""
+    return rank_documents(docs, docs.sparkSession.read.parquet(args.items), args.k)
+
+
 def _cut_repeats(docs: DataFrame, args: Namespace) -> DataFrame:
     """Cut the passages that a document with a smaller id has."""
     return substring_dedup.drop_repeated_passages(docs, args.min_length)
@@ -112,6 +130,10 @@ def _parser() -> argparse.ArgumentParser:
     command("train-quality", _train_quality, "labels", max_examples=quality.MAX_EXAMPLES)
     command("filter-quality", _filter_quality, "model", threshold=quality.THRESHOLD)
     command("dedup", _dedup, shingle_words=simhash.SHINGLE_WORDS, max_distance=simhash.MAX_DISTANCE)
+    join = {name: getattr(JoinSettings, name) for name in ("shingle_words", "min_percent", "recall")}
+    command("dedup-similar", _dedup_similar, **join)
+    command("find-runs", _find_runs, min_words=MIN_WORDS, min_repeats=MIN_REPEATS)
+    command("search", _search, "items", k=HITS)
     command("cut-repeats", _cut_repeats, min_length=substring_dedup.MIN_LENGTH)
     command("fingerprint", _fingerprint, by="doc_id")
     mix = command("mix", _mix, budget=1.0, max_epochs=1.0, seed=0)

@@ -5,7 +5,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfmatch.llm.chosen_path import JoinSettings, similar_groups
 from shelfmatch.llm.html_extraction import extract_main_text
+from shelfmatch.llm.lexical_search import rank_documents
 from shelfmatch.llm.mixing import Mix, MixSettings, plan_mix, repeating_weights
 from shelfmatch.llm.neighbors import VectorIndex
 from shelfmatch.llm.packing import cut_pieces, pack_pieces
@@ -39,6 +41,8 @@ URL_RULES = (
 NEIGHBORS = 20
 QUERY_ID_STEP = 20
 
+NEAR_COPIES = JoinSettings(shingle_words=3, min_percent=85)
+
 
 def _encoder(vocabulary: str, end_id: int) -> Encoder:
     return Encoder(os.path.join(os.environ["TOKENIZER_DIR"], vocabulary), end_id)
@@ -111,3 +115,15 @@ def nearest_neighbors(spark: SparkSession, folder: str) -> DataFrame:
     """The nearest other embeddings of those whose id is a multiple of ``QUERY_ID_STEP``."""
     vectors = read_table(spark, folder, "embeddings")
     return VectorIndex.build(vectors).search(vectors.where(F.col("vec_id") % QUERY_ID_STEP == 0), NEIGHBORS)
+
+
+def minhash_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the smallest id among those of similar shingles, and whether it is that one."""
+    groups = similar_groups(read_table(spark, folder, "documents"), NEAR_COPIES)
+    kept = F.col("doc_id").eqNullSafe(F.col("component_id"))
+    return groups.select("doc_id", "n_shingles", "component_id", kept.alias("kept"))
+
+
+def lexical_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that fit each benchmark item best."""
+    return rank_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))

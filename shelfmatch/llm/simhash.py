@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from shelfmatch.llm.arrays import offsets_of, portions
+from shelfmatch.llm.arrays import offsets_of, portions, spanning_links
 from shelfmatch.llm.bk_tree import Forest, grow_trees
 from shelfmatch.llm.rows import join_groups, keyed_rows, one_row_per_key, row_key, utf8
 from shelfmatch.operators.components import connected_components
@@ -105,26 +105,13 @@ def _grow(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.append_column("edges", pa.ListArray.from_arrays(offsets, grow_trees(nodes, offsets)))
 
 
-def _spanning_links(left: np.ndarray, right: np.ndarray) -> pa.RecordBatch:
-    """At most one link per fingerprint that together connect whatever the given pairs connect."""
-    nodes, ends = np.unique(np.stack([left, right]), return_inverse=True)
-    leaders = np.arange(len(nodes))
-    while (ends := ends[:, ends[0] != ends[1]]).size:
-        np.minimum.at(leaders, ends.max(axis=0), ends.min(axis=0))
-        while not np.array_equal(leaders, leaders[leaders]):
-            leaders = leaders[leaders]
-        ends = leaders[ends]
-    led = leaders != np.arange(len(nodes))
-    return pa.record_batch({"a": nodes[led], "b": nodes[leaders[led]]})
-
-
 def _search(batches: Iterable[pa.RecordBatch], radius: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         (nodes, offsets), (probes, probe_offsets) = _flat(batch["nodes"]), _flat(batch["probes"])
         forest = Forest(nodes, _flat(batch["edges"])[0], offsets)
         tree = np.repeat(np.arange(len(batch)), np.diff(probe_offsets))
         for some in portions(np.diff(offsets)[tree], VISITS_AT_ONCE):
-            yield _spanning_links(*forest.within(probes[some], offsets[tree[some]], radius))
+            yield spanning_links(*forest.within(probes[some], offsets[tree[some]], radius))
 
 
 def fingerprint_links(fingerprints: DataFrame, max_distance: int, tree_size: int = TREE_SIZE) -> DataFrame:
