@@ -13,24 +13,28 @@ def _distinct_edges(edges: DataFrame) -> DataFrame:
     return ordered.where(F.col("a") != F.col("b")).distinct()
 
 
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, the one with the lowest hash among itself and its neighbors."""
-    first = F.least(*(F.struct(F.xxhash64(end, F.lit(seed)).alias("draw"), F.col(end).alias("id")) for end in "ab"))
+def _leaders(edges: DataFrame, seed: int | None) -> DataFrame:
+    """For each node, the one with the lowest hash among itself and its neighbors; without a seed, the smallest."""
+    draws = {end: F.col(end) if seed is None else F.xxhash64(end, F.lit(seed)) for end in "ab"}
+    first = F.least(*(F.struct(draw.alias("draw"), F.col(end).alias("id")) for end, draw in draws.items()))
     ends = edges.select(F.explode(F.array("a", "b")).alias("node"), first.alias("first"))
     return ends.groupBy("node").agg(F.min_by("first.id", "first.draw").alias("component"))
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, ordered_passes: int = 0) -> DataFrame:
     """``node, component`` for every node that an edge ``(a, b)`` joins to another.
 
     A component is named after one of its nodes. Each pass merges every node into its leader, which
     shrinks any graph by a constant factor on average, so even a long chain takes O(log n) passes.
     The neighbors of a hub are only ever aggregated, never gathered.
+
+    In the first ``ordered_passes``, the leader is the smallest node. Where edges are stars around their
+    smallest nodes, one such pass does the work of many random ones.
     """
     edges = materialize(_distinct_edges(edges), "edges")
     levels = []
     for seed in count():
-        leaders = materialize(_leaders(edges, seed), "leaders")
+        leaders = materialize(_leaders(edges, None if seed < ordered_passes else seed), "leaders")
         levels.append(leaders)
         for end in "ab":
             edges = edges.join(leaders.toDF(end, "leader"), end).drop(end).withColumnRenamed("leader", end)
