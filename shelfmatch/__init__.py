@@ -10,4 +10,4 @@
 ``queries``    ready-made questions over a folder of Parquet tables
 """
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"

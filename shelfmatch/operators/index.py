@@ -143,8 +143,19 @@ class Totals:
         )
 
 
+@dataclass(frozen=True)
+class Supplement:
+    """Tables that were derived from an index and stored with it.
+
+    ``newer`` has the entries that were stored after them. It is None while the index has not changed at all.
+    """
+
+    tables: dict[str, DataFrame]
+    newer: DataFrame | None
+
+
 class IndexTables(Protocol):
-    """Where an index lies. Both methods take a table of one column, and may leave out rows of other values."""
+    """Where an index lies. The ``for`` methods take a table of one column, and may leave out rows of other values."""
 
     entries: DataFrame
     term_stats: DataFrame
@@ -154,6 +165,8 @@ class IndexTables(Protocol):
 
     def for_keys(self, keys: DataFrame) -> "IndexTables": ...
 
+    def supplement(self, name: str) -> Supplement | None: ...
+
 
 @dataclass(frozen=True)
 class _ScratchTables:
@@ -169,6 +182,9 @@ class _ScratchTables:
     def for_keys(self, keys: DataFrame) -> IndexTables:
         return self
 
+    def supplement(self, name: str) -> None:
+        return None
+
 
 @dataclass(frozen=True)
 class SearchIndex:
@@ -197,6 +213,11 @@ class SearchIndex:
         """The index with only those partitions of its entries that hold the keys of these rows."""
         return replace(self, tables=self.tables.for_keys(rows.select(key or self.fields.key)))
 
+    def over(self, entries: DataFrame) -> "SearchIndex":
+        """An index of other entries, which score by the statistics of this one."""
+        postings = invert(entries, self.fields, self.totals.mean_lengths)
+        return replace(self, tables=_ScratchTables(entries, self.term_stats, postings))
+
     @property
     def documents(self) -> DataFrame:
         return self.entries.drop("terms")

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmatch.analytics.corpus import account_for_rows, frequency_changes, offer_status, profile_slots
-from shelfmatch.columns import SLOTS
+from shelfmatch.columns import PRODUCT_FIELDS, SLOTS
 from shelfmatch.operators.index import SearchIndex
 from shelfmatch.operators.labels import label_slots
 from shelfmatch.plans.load import merge_rows
 from shelfmatch.plans.modes import ATTRIBUTES, TEXT, Mode
+from shelfmatch.plans.retire import retire_offers, retired_offers, with_last_seen
 from shelfmatch.queries.inputs import Inputs
 from shelfmatch.sources.index_store import IndexStore, export_postings
 from shelfmatch.sources.scratch import scratch_folder
@@ -52,6 +53,20 @@ def reload_attribute_corpus(spark: SparkSession, folder: str) -> DataFrame:
     return _reloaded_offers(Inputs(spark, folder), ATTRIBUTES)
 
 
+def retire_stale_offers(spark: SparkSession, folder: str) -> DataFrame:
+    """Every offer of the updated attribute index, and whether it was retired for four weeks without an update."""
+    inputs = Inputs(spark, folder)
+    updates, index_path = inputs.products("offer_updates"), inputs.store_index(ATTRIBUTES)
+    aside_path = scratch_folder(spark, "retired")
+    merge_rows(updates, index_path)
+    staying = with_last_seen(retire_offers(updates, index_path, aside_path).documents, updates, ATTRIBUTES.offer_rules)
+
+    def listed(offers: DataFrame, retired: bool) -> DataFrame:
+        return offers.select("id_product", "last_seen", F.lit(retired).alias("retired"), *PRODUCT_FIELDS)
+
+    return listed(staying, False).union(listed(retired_offers(spark, index_path, aside_path), True))
+
+
 def refresh_term_statistics(spark: SparkSession, folder: str) -> DataFrame:
     """The description terms whose stored document frequency the offer updates change."""
     return frequency_changes(*_before_and_after_updates(Inputs(spark, folder), TEXT)).drop("field")

@@ -20,6 +20,15 @@ RELOAD_TEXT_CORPUS = f"SELECT * FROM {sql.upserted(sql.TEXT_OFFERS, sql.TEXT_UPD
 
 RELOAD_ATTRIBUTE_CORPUS = f"SELECT * FROM {sql.upserted(sql.ATTRIBUTE_OFFERS, sql.ATTRIBUTE_UPDATES)}"
 
+RETIRE_STALE_OFFERS = f"""
+WITH seen AS (
+    SELECT {sql.upper(sql.cell("id_product"))} AS id_product, max(received_at) AS latest FROM offer_updates GROUP BY 1
+),
+span AS (SELECT min(received_at) AS earliest, max(received_at) - INTERVAL 28 DAYS AS cutoff FROM offer_updates)
+SELECT id_product, coalesce(latest, earliest) AS last_seen, coalesce(last_seen < cutoff, false) AS retired,
+       offers.* EXCLUDE (id_product, status)
+FROM ({RELOAD_ATTRIBUTE_CORPUS}) offers LEFT JOIN seen USING (id_product), span"""
+
 REFRESH_TERM_STATISTICS = f"""
 SELECT term, count(*) FILTER (NOT later) AS df_before, count(*) FILTER (later) AS df_after
 FROM (

@@ -16,6 +16,10 @@ class BatchedTable:
     def has(self, batch: int) -> bool:
         return find_revision(self.spark, self._folder(batch)) is not None
 
+    def next_batch(self) -> int:
+        """A number that no batch has yet, whether complete or not."""
+        return max(map(int, partition_values(self.spark, self.path, "batch")), default=-1) + 1
+
     def append(self, batch: int, rows: DataFrame) -> DataFrame:
         """Store the rows of a batch unless it is already complete, and return what is stored for it."""
         stored = find_revision(self.spark, self._folder(batch))

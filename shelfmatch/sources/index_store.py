@@ -1,16 +1,17 @@
 """A search index kept in a folder, for later jobs to search and update.
 
 The index is a stack of *layers*. A load writes the first, and a merge adds one with the delivered
-documents, their postings, and the difference that they make to the term statistics. A document is read
-from the latest layer that has it. Entries are partitioned by a hash of their key and the other tables by
-a hash of the term, so a small merge or search reads only the partitions that it touches.
+documents, their postings, the difference that they make to the term statistics, and a bitmap of the
+earlier documents that they replace. A removal is a layer with only the last two. Entries are partitioned
+by a hash of their key and the other tables by a hash of the term, so a small merge or search reads only
+the partitions that it touches, and the bitmaps.
 
 Layers of the same level are folded into one of the next. A document is thus rewritten a logarithmic
 number of times, and the first layer only by ``compact``.
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import cached_property
 
@@ -21,6 +22,7 @@ from pyspark.sql.types import StructType
 from shelfmatch.operators.index import (
     IndexFields,
     SearchIndex,
+    Supplement,
     Totals,
     count_term_stats,
     invert,
@@ -30,11 +32,14 @@ from shelfmatch.operators.index import (
     with_terms,
 )
 from shelfmatch.session import run_together
-from shelfmatch.sources import filesystem
+from shelfmatch.sources import deletions, filesystem
 from shelfmatch.sources.revisions import Revision, current_revision, find_revision, new_revision
-from shelfmatch.sources.scratch import materialize_measured, scratch_scope
+from shelfmatch.sources.scratch import materialize_measured, scratch_scope, write_table
 from shelfmatch.sources.tables import source_bytes
 
+# An index in another format has to be loaded again.
+FORMAT = 3
+
 # So many layers of one level are folded into one.
 FOLDED_LAYERS = 8
 
@@ -64,12 +69,16 @@ def _by_part(rows: DataFrame, value: Column | str, parts: int) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Layer:
-    """``mean_lengths`` are those under which the peak impacts in the layer's postings were computed."""
+    """``mean_lengths`` are those under which the peak impacts in the layer's postings were computed.
+
+    ``deleted_words`` is the size of its bitmaps of the layers below.
+    """
 
     revision: int
     level: int
     parts: int
     mean_lengths: Mapping[str, float]
+    deleted_words: int
 
 
 @dataclass(frozen=True)
@@ -77,19 +86,27 @@ class _StoredTables:
     """Some layers as ``IndexTables``. The two sets name the wanted partitions out of ``MAX_PARTS``; None is all."""
 
     store: "IndexStore"
-    key: str
     schemas: Mapping[str, dict]
     layers: Sequence[_Layer]
     key_parts: frozenset[int] | None = None
     term_parts: frozenset[int] | None = None
 
+    @cached_property
+    def addressed_entries(self) -> DataFrame:
+        return self._live(self._read("entries", self.key_parts))
+
     @cached_property
     def entries(self) -> DataFrame:
-        return self._live(self._read("entries", self.layers, self.key_parts), self.key, self.key_parts)
+        return self.addressed_entries.drop(*deletions.ADDRESS)
+
+    @cached_property
+    def bitmaps(self) -> DataFrame:
+        paths = [f"{self._folder(layer)}/deletions" for layer in self.layers if layer.deleted_words]
+        return self.store.spark.read.schema(deletions.SCHEMA).parquet(*paths)
 
     @cached_property
     def term_stats(self) -> DataFrame:
-        counts = self._read("term_stats", self.layers, self.term_parts)
+        counts = self._read("term_stats", self.term_parts)
         return counts if len(self.layers) == 1 else sum_term_stats(counts)
 
     @cached_property
@@ -97,8 +114,8 @@ class _StoredTables:
         """No impact grows faster than its field's mean length, so scaled peaks remain upper bounds."""
         now = self.layers[-1].mean_lengths
         growths = (now.get(name, 0) / then for layer in self.layers for name, then in layer.mean_lengths.items())
-        postings = self._live(self._read("postings", self.layers, self.term_parts), "doc", None)
-        return postings.withColumn("peak", F.col("peak") * max(growths, default=1.0)).drop("stored_in")
+        postings = self._live(self._read("postings", self.term_parts))
+        return postings.withColumn("peak", F.col("peak") * max(growths, default=1.0)).drop(*deletions.ADDRESS)
 
     def for_terms(self, hashes: DataFrame) -> "_StoredTables":
         return replace(self, term_parts=self._parts_of(hashes))
@@ -106,25 +123,34 @@ class _StoredTables:
     def for_keys(self, keys: DataFrame) -> "_StoredTables":
         return replace(self, key_parts=self._parts_of(keys))
 
+    def supplement(self, name: str) -> Supplement | None:
+        spark, now = self.store.spark, self.layers[-1].revision
+        saved = find_revision(spark, f"{self.store.path}/{name}")
+        if saved is None or (record := saved.record())["of_revision"] > now:
+            return None
+        tables = {table: spark.read.parquet(f"{saved.path}/{table}") for table in record["tables"]}
+        then = record["of_revision"]
+        return Supplement(tables, None if then == now else self.entries.where(F.col("stored_in") > then))
+
     def _parts_of(self, values: DataFrame) -> frozenset[int] | None:
         if all(layer.parts == 1 for layer in self.layers):
             return None
         return frozenset(values.agg(F.collect_set(_part(values[0], MAX_PARTS))).first()[0])
 
-    def _read(self, table: str, layers: Sequence[_Layer], parts: frozenset[int] | None) -> DataFrame:
+    def _folder(self, layer: _Layer) -> str:
+        return Revision(self.store.spark, self.store.path, layer.revision).path
+
+    def _read(self, table: str, parts: frozenset[int] | None) -> DataFrame:
         spark, paths = self.store.spark, []
-        for layer in layers:
-            folder = f"{Revision(spark, self.store.path, layer.revision).path}/{table}"
+        for layer in self.layers:
+            folder = f"{self._folder(layer)}/{table}"
             wanted = {f"part={part % layer.parts}" for part in (range(layer.parts) if parts is None else parts)}
             paths += [f"{folder}/{name}" for name in filesystem.list_names(spark, folder) if name in wanted]
         return spark.read.schema(StructType.fromJson(self.schemas[table])).parquet(*paths, recursiveFileLookup=True)
 
-    def _live(self, rows: DataFrame, key: str, key_parts: frozenset[int] | None) -> DataFrame:
-        if len(self.layers) == 1:
-            return rows
-        newer = self._read("entries", self.layers[1:], key_parts).select(self.key, "stored_in")
-        superseded = (F.col(key) == F.col("newer_key")) & (F.col("stored_in") < F.col("newer_in"))
-        return rows.join(newer.toDF("newer_key", "newer_in"), superseded, "left_anti")
+    def _live(self, rows: DataFrame) -> DataFrame:
+        words = sum(layer.deleted_words for layer in self.layers)
+        return deletions.unmarked(rows, self.bitmaps, words) if words else rows
 
 
 @dataclass(frozen=True)
@@ -141,6 +167,7 @@ class _Draft:
         if "terms" not in rows.columns:
             stamped = _with_update_id(entries).withColumn("stored_in", F.lit(self.revision.number))
             entries = with_terms(stamped, self.fields)
+        entries = entries.withColumns({"layer": F.lit(self.revision.number), "number": F.monotonically_increasing_id()})
         totals = (total.alias(name) for name, total in Totals.aggregates(self.fields).items())
         path = f"{self.revision.path}/entries"
         entries.observe(observed, *totals).write.partitionBy("part").parquet(path)
@@ -148,18 +175,33 @@ class _Draft:
         return written, Totals.from_observed(self.fields, observed.get)
 
     def commit(
-        self, entries: DataFrame, term_stats: DataFrame, totals: Totals, below: Sequence[_Layer] = (), level: int = 0
+        self,
+        entries: DataFrame,
+        term_stats: DataFrame,
+        totals: Totals,
+        below: Sequence[_Layer] = (),
+        deleted: DataFrame | None = None,
+        level: int = 0,
     ) -> None:
-        """Write the other two tables and put the layer on top of those ``below``. ``totals`` cover them all."""
-        postings = invert(entries, self.fields, totals.mean_lengths, "stored_in")
+        """Write the other tables and put the layer on top of those ``below``. ``totals`` cover them all."""
+        postings = invert(entries, self.fields, totals.mean_lengths, *deletions.ADDRESS)
         tables = {"entries": entries, "term_stats": term_stats, "postings": postings}
 
         def write(name: str, term: Column | str) -> None:
             _by_part(tables[name], term, self.parts).write.partitionBy("part").parquet(f"{self.revision.path}/{name}")
 
-        run_together(self.revision.spark, lambda: write("postings", "term"), lambda: write("term_stats", term_hash()))
-        layer = _Layer(self.revision.number, level, self.parts, totals.mean_lengths)
+        def write_bitmaps() -> int:
+            return write_table(deleted, f"{self.revision.path}/deletions").count() if below else 0
+
+        words, *_ = run_together(
+            self.revision.spark,
+            write_bitmaps,
+            lambda: write("postings", "term"),
+            lambda: write("term_stats", term_hash()),
+        )
+        layer = _Layer(self.revision.number, level, self.parts, totals.mean_lengths, words)
         self.revision.commit(
+            format=FORMAT,
             fields=asdict(self.fields),
             totals=asdict(totals),
             layers=[asdict(each) for each in (*below, layer)],
@@ -184,9 +226,11 @@ class IndexStore:
     def open(self) -> SearchIndex:
         """The index as it is now. Later loads and merges do not change what is returned."""
         record = current_revision(self.spark, self.path).record()
+        if record.get("format") != FORMAT:
+            raise ValueError(f"the index at {self.path} is in another version's format; load it again to replace it")
         declared = record["fields"]
         fields = IndexFields(declared["key"], tuple(declared["text"]), tuple(declared["prices"]), declared["category"])
-        tables = _StoredTables(self, fields.key, record["schemas"], [_Layer(**layer) for layer in record["layers"]])
+        tables = _StoredTables(self, record["schemas"], [_Layer(**layer) for layer in record["layers"]])
         return SearchIndex(fields, Totals(**record["totals"]), tables)
 
     def replace(self, documents: DataFrame, fields: IndexFields) -> SearchIndex:
@@ -207,22 +251,42 @@ class IndexStore:
         before = self.open()
         fields, key = before.fields, before.fields.key
         stored = StructType.fromJson(before.tables.schemas["entries"])
-        shaped = documents.to(StructType([column for column in stored if column.name != "terms"]))
+        derived = ("terms", *deletions.ADDRESS)
+        shaped = documents.to(StructType([column for column in stored if column.name not in derived]))
         delivered, delivery = materialize_measured(shaped, "delivery", size=F.count("*"))
 
         offered = delivered.select(key, F.col("update_id").alias("offered_update"))
         outdated = F.coalesce(F.col("offered_update") <= F.col("update_id"), F.lit(False))
         touched, replaced = materialize_measured(
-            before.for_keys(delivered).entries.select(key, "update_id", "terms").join(offered, key),
+            before.for_keys(delivered).tables.addressed_entries.select(key, "update_id", *derived).join(offered, key),
             "touched",
             **Totals.aggregates(fields, ~outdated),
         )
         draft = self._draft(fields, delivery["size"])
         accepted = delivered.join(touched.where(outdated), key, "left_anti").select(*delivered.columns)
-        entries, added = draft.write_entries(accepted)
-        totals = before.totals.adjusted(added, Totals.from_observed(fields, replaced))
-        draft.commit(entries, term_stat_changes(entries, touched.where(~outdated)), totals, before.tables.layers)
-        return self._fold_top_layers()
+        removed = touched.where(~outdated), Totals.from_observed(fields, replaced)
+        return self._stack(before, draft, *draft.write_entries(accepted), *removed)
+
+    @scratch_scope()
+    def remove(self, rows: DataFrame) -> SearchIndex:
+        """Take out the documents with the keys of these rows. Unknown and repeated keys do no harm."""
+        before = self.open()
+        fields, stored = before.fields, before.for_keys(rows).tables.addressed_entries
+        found = stored.join(rows, fields.key, "left_semi").select("terms", *deletions.ADDRESS)
+        gone, removed = materialize_measured(found, "removed", **Totals.aggregates(fields))
+        if not removed["size"]:
+            return before
+        draft, nothing = self._draft(fields, removed["size"]), Totals(0, {}, {})
+        return self._stack(before, draft, stored.limit(0), nothing, gone, Totals.from_observed(fields, removed))
+
+    @scratch_scope()
+    def supplement(self, name: str, derive: Callable[[SearchIndex], Mapping[str, DataFrame]]) -> None:
+        """Store the tables that ``derive`` makes of the index, in place of earlier ones of that ``name``."""
+        index, revision = self.open(), new_revision(self.spark, f"{self.path}/{name}")
+        tables = derive(index)
+        for table, rows in tables.items():
+            rows.write.parquet(f"{revision.path}/{table}")
+        revision.commit(of_revision=index.tables.layers[-1].revision, tables=list(tables))
 
     def compact(self) -> SearchIndex:
         """Rewrite the index as one layer, after which no earlier revision is needed."""
@@ -237,6 +301,14 @@ class IndexStore:
     def _draft(self, fields: IndexFields, documents: float) -> _Draft:
         return _Draft(new_revision(self.spark, self.path), fields, _part_count(documents))
 
+    def _stack(
+        self, before: SearchIndex, draft: _Draft, new: DataFrame, added: Totals, gone: DataFrame, removed: Totals
+    ) -> SearchIndex:
+        """Commit a layer with the ``new`` entries that hides those that are ``gone``."""
+        totals = before.totals.adjusted(added, removed)
+        draft.commit(new, term_stat_changes(new, gone), totals, before.tables.layers, deletions.mark(gone))
+        return self._fold_top_layers()
+
     def _fold_top_layers(self) -> SearchIndex:
         index = self.open()
         while True:
@@ -251,7 +323,8 @@ class IndexStore:
         folded = replace(index.tables, layers=layers[first:])
         draft = self._draft(index.fields, folded.entries.count())
         entries, _ = draft.write_entries(folded.entries)
-        draft.commit(entries, folded.term_stats, index.totals, layers[:first], layers[-1].level + 1)
+        deleted = deletions.combine(folded.bitmaps.where(F.col("of_layer") < layers[first].revision))
+        draft.commit(entries, folded.term_stats, index.totals, layers[:first], deleted, layers[-1].level + 1)
         return self.open()
 
 

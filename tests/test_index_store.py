@@ -9,8 +9,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from shelfmatch.analytics.corpus import offer_status
-from shelfmatch.operators.index import DESCRIPTION_INDEX, SearchIndex, build_index
-from shelfmatch.operators.search import search
+from shelfmatch.operators.search import plan_search, search
 from shelfmatch.operators.spec import TEXT_SEARCH
 from shelfmatch.plans.load import load_rows, merge_rows, upsert_rows
 from shelfmatch.plans.modes import ATTRIBUTES, TEXT
@@ -20,6 +19,7 @@ from shelfmatch.sources.revisions import Revision
 from tests import brute_force
 from tests.compare import assert_same_rows, physical_plan
 from tests.frames import frame
+from tests.markets import assert_like_a_fresh_load
 
 FIRST_LOAD = [
     (1, "a", "mesa velha"), (2, "b", "sofa azul"), (3, "a", "mesa mesa azul"), (4, None, "x"), (5, "c", "rack")
@@ -30,16 +30,6 @@ def rows(spark, values, order="row_id"):
     return frame(spark, f"{order} long, id_product string, desc_product string", values)
 
 
-def assert_like_a_fresh_load(index: SearchIndex, documents: list[tuple]) -> None:
-    spark = index.entries.sparkSession
-    fresh = build_index(frame(spark, "id_product string, desc_product string", documents), DESCRIPTION_INDEX)
-    assert_same_rows(index.entries.select(*fresh.entries.columns), fresh.entries)
-    assert_same_rows(index.term_stats, fresh.term_stats)
-    assert_same_rows(index.tables.postings.drop("peak"), fresh.tables.postings.drop("peak"))
-    assert index.totals == fresh.totals
-    assert index.size == len(documents)
-
-
 @pytest.fixture
 def path(spark, tmp_path):
     result = load_rows(rows(spark, FIRST_LOAD), str(tmp_path), TEXT)
@@ -121,6 +111,27 @@ def test_a_small_merge_costs_what_it_changes(spark, partitioned, activity):
     assert max(written) == 3  # The terms pufe, mesa and m7 have other counts now.
 
 
+def test_after_forty_merges_a_small_search_reads_no_keys_and_equals_a_rebuild(spark, partitioned):
+    offers = dict(partitioned.open().documents.select("id_product", "desc_product").collect())
+    for merge in range(40):
+        delivery = {f"o{number}": f"rack v{merge} w{number % 40}" for number in (7, 11 * merge, 400 + merge // 3)}
+        index = partitioned.merge(frame(spark, "id_product string, desc_product string", delivery.items()))
+        offers |= delivery
+    assert_like_a_fresh_load(index, list(offers.items()))
+
+    hits = plan_search(frame(spark, "query_id long, desc_product string", [(1, "w7")]), index, TEXT_SEARCH)
+    assert_same_rows(hits.select("id_product"), [(key,) for key, text in offers.items() if text.endswith(" w7")])
+    assert not any("/entries/" in file for file in hits.inputFiles())
+    assert "SortMergeJoin" not in physical_plan(index.tables.postings)
+
+
+def test_bitmaps_too_large_to_broadcast_hide_the_same_offers(spark, path, monkeypatch):
+    monkeypatch.setattr("shelfmatch.operators.joins.BROADCAST_BYTES", 100)
+    index = IndexStore(spark, path).remove(rows(spark, [(1, "a"), (2, "a"), (3, "unknown"), (4, None)]))
+    assert_like_a_fresh_load(index, [("b", "sofa azul"), ("c", "rack")])
+    assert "SortMergeJoin" in physical_plan(index.tables.postings)
+
+
 def test_stored_bounds_still_hold_after_a_merge_has_changed_the_mean_length(spark, partitioned):
     long = [(number, f"o{number}", f"w{number % 40} " + "x " * 200) for number in range(0, 400, 7)]
     index = merge_rows(rows(spark, long), partitioned.path).index
