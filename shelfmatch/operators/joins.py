@@ -110,3 +110,16 @@ def tiled_join(
     left_tiles = _place(left.join(grid, list(keys)), left_id, "left", "right").repartition(tasks, *tile)
     right_tiles = _place(right.join(grid, list(keys)), right_id, "right", "left").repartition(tasks, *tile)
     return left_tiles.hint("merge").join(right_tiles, tile).drop("left_band", "right_band")
+
+
+def fan_out_join(
+    asking: DataFrame, size: int, held: DataFrame, keys: Sequence[str], *, right_sizes: DataFrame, pairs_per_task: int
+) -> DataFrame:
+    """Join rows with a ``query_id``, of measured ``table_bytes``, to rows with a ``doc`` that lie in no order of keys.
+
+    The first are broadcast if they fit, which leaves a hot key spread as it is. Otherwise it is a ``tiled_join``.
+    """
+    if fits_broadcast(size):
+        return held.join(F.broadcast(asking), list(keys))
+    tiling = {"right_sizes": right_sizes, "pairs_per_task": pairs_per_task}
+    return tiled_join(asking, prefilter(held, asking, keys[0]), keys, left_id="query_id", right_id="doc", **tiling)

@@ -19,6 +19,10 @@ its bar from an earlier hit than the k-th and ignores ties with it. Everything a
 found, so the hits up to that rank are certain to be as good as the exact ones.
 
 Only the postings of probed terms and the entries of surviving documents are shuffled.
+
+Long documents have too many terms to be looked through for every pair, and most of their joined rows reach step 4.
+So their postings of the asked terms are set apart once and partitioned by document, if the queries fit a broadcast.
+A pair's terms then add up in one task, and step 5 joins on document and term.
 """
 
 import logging
@@ -32,10 +36,10 @@ from pyspark.sql import functions as F
 
 from shelfmatch.functions import bloom
 from shelfmatch.functions.bm25 import POINTS_PER_SCORE, TOTAL_STEP, Bm25, rounding_margin, to_points
-from shelfmatch.operators.index import FILTER_COLUMNS, SearchIndex, term_hash
-from shelfmatch.operators.joins import ROW_OVERHEAD_BYTES, fits_broadcast, prefilter, tiled_join
+from shelfmatch.operators.index import FILTER_COLUMNS, SearchIndex
+from shelfmatch.operators.joins import fits_broadcast, prefilter, task_count, tiled_join
 from shelfmatch.operators.ranking import top_k
-from shelfmatch.operators.scoring import best_pairs, sum_pairs, term_score
+from shelfmatch.operators.scoring import Lookups, best_pairs, score_pairs, sum_pairs, term_score
 from shelfmatch.operators.spec import SearchSpec
 from shelfmatch.session import run_together
 from shelfmatch.sources.scratch import materialize, materialize_measured
@@ -59,6 +63,7 @@ SEED_PADDING = 8
 # Joined pairs per task: step 1 sorts them all, step 3 discards nearly all at once.
 SEED_PAIRS_PER_TASK = 5_000_000
 FILTERED_PAIRS_PER_TASK = 100_000_000
+SUMMED_POSTINGS_PER_TASK = 4_000_000
 
 # Bounds are added up as doubles, whose relative error stays below this.
 _DOUBLE_ERROR = 1e-14
@@ -66,7 +71,8 @@ _DOUBLE_ERROR = 1e-14
 # The bar of a query that has fewer seed hits than it wants. Every pair clears it.
 _NO_BAR = -2 * TOTAL_STEP
 
-_BYTES_PER_TERM = 16
+# A query term with its ``later_steps`` takes so many times the memory of one without.
+_STEP_GROWTH = 4
 
 
 def _or_zero(number: Column | str) -> Column:
@@ -145,6 +151,8 @@ def _written_pairs(pairs: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class _PrunedSearch:
+    """With ``document_tasks``, the postings are partitioned by document into so many tasks; otherwise into tiles."""
+
     index: SearchIndex
     postings: DataFrame
     lists: DataFrame
@@ -152,6 +160,7 @@ class _PrunedSearch:
     admitted: DataFrame
     spec: SearchSpec
     most_hits: int
+    document_tasks: int | None
 
     @cached_property
     def later_steps(self) -> dict[str, Column]:
@@ -187,8 +196,11 @@ class _PrunedSearch:
         steps = plans.select("*", F.inline(F.slice("steps", 1, F.col("probed")))).withColumn(
             "settled", F.when(F.col("is_long"), F.col("probed")).otherwise(F.col("position"))
         )
+        probes = steps.withColumns(self.later_steps).drop("steps").join(self.admitted, "scope")
+        if self.document_tasks:
+            return self.postings.repartition(self.document_tasks, "doc").join(F.broadcast(probes), ["term", "category"])
         return tiled_join(
-            steps.withColumns(self.later_steps).drop("steps").join(self.admitted, "scope"),
+            probes,
             self.postings,
             ["term", "category"],
             left_id="query_id",
@@ -199,24 +211,13 @@ class _PrunedSearch:
 
     def score(self, pairs: DataFrame, plans: DataFrame) -> DataFrame:
         """Score distinct ``(query_id, doc)`` pairs exactly, and keep those that reach the ``floor`` in ``plans``."""
-        totals = self.index.totals
-        entries = self.index.for_keys(pairs, "doc").entries.select(F.col(self.index.fields.key).alias("doc"), "terms")
-        vectors = prefilter(entries, pairs, "doc").select(
-            "doc",
-            F.transform("terms", lambda term: term_hash(term.field, term.term)).alias("held"),
-            "terms.tf",
-            "terms.token_count",
-        )
-        # What is joined first travels with every pair through the second join, unless that is a broadcast.
-        if fits_broadcast(ROW_OVERHEAD_BYTES * totals.size + _BYTES_PER_TERM * sum(totals.tokens.values())):
-            both = pairs.hint("merge").join(plans, "query_id").join(F.broadcast(vectors), "doc")
+        if self.document_tasks:
+            asked = pairs.join(F.broadcast(plans), "query_id").select("*", F.inline("steps")).drop("steps")
+            held = self.postings.select("doc", "term", "tf", "token_count")
+            scored = sum_pairs(asked.hint("merge").join(held, ["doc", "term"]), term_score(self.spec.scoring), "floor")
         else:
-            both = pairs.hint("merge").join(vectors, "doc").join(plans, "query_id")
-        shared = both.select("*", F.inline("steps")).where(F.array_contains("held", F.col("term")))
-        placed = shared.withColumn("at", F.array_position("held", F.col("term")).cast("int") - 1)
-        counts = placed.withColumns({name: F.get(name, "at") for name in ("tf", "token_count")})
-        scored = sum_pairs(counts, term_score(self.spec.scoring), "floor").where(F.col("points") >= F.col("floor"))
-        return scored.drop("floor")
+            scored = score_pairs(pairs, plans, self.index, self.spec.scoring, "floor")
+        return scored.where(F.col("points") >= F.col("floor")).drop("floor")
 
     def seeds(self) -> DataFrame:
         """Step 1: the most promising pairs among a sample of the documents that hold each query's first steps."""
@@ -273,10 +274,13 @@ class _PrunedSearch:
         )
 
 
-def pruned_search(
-    lookups: DataFrame, postings: DataFrame, index: SearchIndex, spec: SearchSpec, most_hits: int
-) -> DataFrame:
-    """Rank the documents of ``index`` for the query terms in ``lookups``, through its ``postings``."""
+def pruned_search(asked: Lookups, postings: DataFrame, index: SearchIndex, spec: SearchSpec) -> DataFrame:
+    """Rank the documents of ``index`` for the ``asked`` query terms, through its ``postings``."""
+    lookups, most_hits, document_tasks = asked.rows, asked.most_hits, None
+    long_documents = any(index.totals.mean_lengths.get(name, 0) > bloom.CAPACITY for name in spec.weights)
+    if long_documents and fits_broadcast(_STEP_GROWTH * asked.bytes):
+        postings = materialize(postings.join(F.broadcast(lookups), ["term", "category"], "left_semi"), "postings")
+        document_tasks = task_count(lookups.sparkSession, asked.reach / SUMMED_POSTINGS_PER_TASK)
     usual_scoring = replace(spec.scoring, exact_lengths=False) == Bm25()
     postings = postings.withColumns(
         {
@@ -291,7 +295,7 @@ def pruned_search(
         lambda: materialize(lookups.select("scope", "category").distinct(), "admitted"),
     )
     plans = materialize(_plans(lookups, lists, spec.min_fields), "plans")
-    search = _PrunedSearch(index, postings, lists, plans, admitted, spec, most_hits)
+    search = _PrunedSearch(index, postings, lists, plans, admitted, spec, most_hits, document_tasks)
 
     seeds = _written_pairs(search.seeds())
     seed_scores = search.score(seeds, plans.withColumn("floor", F.lit(_NO_BAR)))

@@ -1,14 +1,23 @@
 """Scores of query and document pairs."""
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmatch.functions.bm25 import Bm25, to_points, to_score, total_points
 from shelfmatch.functions.lookup import lookup
-from shelfmatch.operators.index import SearchIndex
+from shelfmatch.operators.index import SearchIndex, term_hash
+from shelfmatch.operators.joins import ROW_OVERHEAD_BYTES, fits_broadcast, prefilter, table_bytes
 from shelfmatch.operators.ranking import top_k
+from shelfmatch.sources.scratch import materialize_measured
+
+_BYTES_PER_TERM = 16
+
+
+def field_bits(weights: Mapping[str, float]) -> dict[str, int]:
+    return {name: 2**position for position, name in enumerate(weights)}
 
 
 def query_terms(queries: DataFrame, index: SearchIndex, weights: Mapping[str, float], *carried: str) -> DataFrame:
@@ -18,7 +27,6 @@ def query_terms(queries: DataFrame, index: SearchIndex, weights: Mapping[str, fl
     ``carried`` columns. Statistics are attached here because this is the small side.
     """
     terms = queries.select("query_id", *carried, F.inline(index.fields.terms(weights)))
-    bits = {name: 2**position for position, name in enumerate(weights)}
     return index.with_statistics(terms).select(
         "query_id",
         *carried,
@@ -26,13 +34,45 @@ def query_terms(queries: DataFrame, index: SearchIndex, weights: Mapping[str, fl
         "term",
         F.col("tf").alias("repeats"),
         (lookup(weights, "field") * F.col("tf")).alias("boost"),
-        lookup(bits, "field").cast("long").alias("field_bit"),
+        lookup(field_bits(weights), "field").cast("long").alias("field_bit"),
         "df",
         "idf",
         "avgdl",
     )
 
 
+@dataclass(frozen=True)
+class Lookups:
+    """The hashed terms of a search's queries, written down, and the size of the work that they ask for.
+
+    ``reach`` estimates the postings that they find, and ``scoring_reach`` those in fields with weight.
+    """
+
+    rows: DataFrame
+    reach: float
+    scoring_reach: float
+    bytes: int
+    most_hits: int
+
+    @classmethod
+    def measure(cls, rows: DataFrame) -> "Lookups":
+        written, work = materialize_measured(
+            rows,
+            "lookups",
+            reach=F.coalesce(F.sum("reach"), F.lit(0.0)),
+            scoring_reach=F.coalesce(F.sum(F.when(F.col("boost") > 0, F.col("reach"))), F.lit(0.0)),
+            bytes=table_bytes("category"),
+            most_hits=F.coalesce(F.max("hits_wanted"), F.lit(1)),
+        )
+        return cls(written, **work)
+
+    def by_query(self) -> DataFrame:
+        """One row per query with its terms as ``steps``, those of the greatest ``weight`` first."""
+        step = F.struct((F.col("boost") * F.col("idf")).alias("weight"), "term", "boost", "idf", "avgdl", "field_bit")
+        steps = F.sort_array(F.collect_set(step), asc=False)  # No more than the words of one catalog row.
+        return self.rows.groupBy("query_id", "hits_wanted").agg(steps.alias("steps"))
+
+
 def term_score(scoring: Bm25) -> Column:
     """The unweighted score of a row that joins a query term to a posting."""
     return F.col("idf") * scoring.impact(F.col("tf"), F.col("token_count"), F.col("avgdl"))
@@ -75,6 +115,26 @@ def sum_pairs(term_rows: DataFrame, score: Column, *carried: str) -> DataFrame:
     )
 
 
+def score_pairs(pairs: DataFrame, plans: DataFrame, index: SearchIndex, scoring: Bm25, *carried: str) -> DataFrame:
+    """``sum_pairs`` for distinct ``(query_id, doc)`` pairs, from their entries and the ``steps`` of their ``plans``."""
+    entries = index.for_keys(pairs, "doc").entries.select(F.col(index.fields.key).alias("doc"), "terms")
+    vectors = prefilter(entries, pairs, "doc").select(
+        "doc",
+        F.transform("terms", lambda term: term_hash(term.field, term.term)).alias("held"),
+        "terms.tf",
+        "terms.token_count",
+    )
+    # What is joined first travels with every pair through the second join, unless that is a broadcast.
+    if fits_broadcast(ROW_OVERHEAD_BYTES * index.size + _BYTES_PER_TERM * sum(index.totals.tokens.values())):
+        both = pairs.hint("merge").join(plans, "query_id").join(F.broadcast(vectors), "doc")
+    else:
+        both = pairs.hint("merge").join(vectors, "doc").join(plans, "query_id")
+    shared = both.select("*", F.inline("steps")).where(F.array_contains("held", F.col("term")))
+    placed = shared.withColumn("at", F.array_position("held", F.col("term")).cast("int") - 1)
+    counts = placed.withColumns({name: F.get(name, "at") for name in ("tf", "token_count")})
+    return sum_pairs(counts, term_score(scoring), *carried)
+
+
 def best_pairs(pairs: DataFrame, min_fields: int, most_hits: int) -> DataFrame:
     """The ``hits_wanted`` best pairs of each query, at most ``most_hits``. Equal points go to the lower ``doc``."""
     eligible = pairs.where(F.col("matched_fields") >= min_fields)

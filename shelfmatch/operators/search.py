@@ -1,11 +1,14 @@
 """The top-k similarity join: every query gets its best documents.
 
 Matching by description is the one-field case of matching by weighted attributes, so there is a
-single search. It has two plans that return the same rows. The direct plan joins query terms to
+single search. It has three plans that return the same rows. The direct plan joins query terms to
 postings and adds them up. Its work is the number of postings that the queries reach, which grows
 with catalog times corpus. Beyond a budget, or when the query terms are too many to broadcast,
-``pruning`` takes over and scores only the documents that can still be hits. An approximate search
-is always pruned, so its hits depend neither on the size of the work nor on that of the cluster.
+``pruning`` takes over and scores only the documents that can still be hits. Where many documents
+have the same attributes, ``classes`` first puts one in the place of them all.
+
+An approximate search is always pruned or always goes through ``bands``, so its hits depend neither on the
+size of the work nor on that of the cluster.
 """
 
 from dataclasses import replace
@@ -16,12 +19,14 @@ from pyspark.sql import functions as F
 
 from shelfmatch.functions.bm25 import to_score
 from shelfmatch.functions.text import null_to_empty
+from shelfmatch.operators.bands import band_search
 from shelfmatch.operators.categories import admitted_categories
+from shelfmatch.operators.classes import class_search, classes_pay_off
 from shelfmatch.operators.index import SearchIndex, term_hash
-from shelfmatch.operators.joins import broadcast_or_shuffle, fits_broadcast, table_bytes, task_count
+from shelfmatch.operators.joins import broadcast_or_shuffle, fits_broadcast, task_count
 from shelfmatch.operators.pruning import pruned_search
 from shelfmatch.operators.ranking import EARLY_CUT_LIMIT
-from shelfmatch.operators.scoring import best_pairs, query_terms, sum_pairs, term_score
+from shelfmatch.operators.scoring import Lookups, best_pairs, query_terms, sum_pairs, term_score
 from shelfmatch.operators.spec import CategoryFilter, SearchSpec
 from shelfmatch.sources.scratch import materialize_measured, scratch_folder, scratch_scope, write_table
 
@@ -67,38 +72,47 @@ def _postings(index: SearchIndex, spec: SearchSpec) -> DataFrame:
     return postings.withColumn("category", F.lit("")) if spec.category_filter == CategoryFilter.NONE else postings
 
 
-def _direct_search(
-    lookups: DataFrame, postings: DataFrame, spec: SearchSpec, most_hits: int, reach: float
-) -> DataFrame:
+def _direct_search(lookups: Lookups, postings: DataFrame, spec: SearchSpec) -> DataFrame:
     """Score every document that shares a term.
 
     The postings that some query asks for are partitioned by document, so a common term is spread
     evenly and all the terms of a pair meet in one task. Pairs are never shuffled, only each task's best hits.
     """
-    keys = ["term", "category"]
-    postings = postings.join(lookups, keys, "left_semi")
-    tasks = task_count(lookups.sparkSession, reach / DIRECT_POSTINGS_PER_TASK)
-    shared = postings.repartition(tasks, "doc").join(lookups, keys)
-    return best_pairs(sum_pairs(shared, term_score(spec.scoring)), spec.min_fields, most_hits)
+    keys, asked = ["term", "category"], broadcast_or_shuffle(lookups.rows, lookups.bytes)
+    postings = postings.join(asked, keys, "left_semi")
+    tasks = task_count(asked.sparkSession, lookups.reach / DIRECT_POSTINGS_PER_TASK)
+    shared = postings.repartition(tasks, "doc").join(asked, keys)
+    return best_pairs(sum_pairs(shared, term_score(spec.scoring)), spec.min_fields, lookups.most_hits)
+
+
+def _is_large(lookups: Lookups) -> bool:
+    budget = DIRECT_POSTINGS_PER_CORE * lookups.rows.sparkSession.sparkContext.defaultParallelism
+    return lookups.reach > budget or not fits_broadcast(lookups.bytes)
+
+
+def _posting_search(lookups: Lookups, index: SearchIndex, spec: SearchSpec) -> DataFrame:
+    prune = _is_large(lookups) if spec.prune is None else spec.prune
+    if prune or spec.recall < 1:
+        return pruned_search(lookups, _postings(index, spec), index, spec)
+    return _direct_search(lookups, _postings(index, spec), spec)
+
+
+def _goes_by_class(lookups: Lookups, index: SearchIndex, spec: SearchSpec) -> bool:
+    if spec.by_class is not None:
+        return spec.by_class
+    return spec.recall == 1 and _is_large(lookups) and classes_pay_off(index, spec)
 
 
 def plan_search(queries: DataFrame, index: SearchIndex, spec: SearchSpec) -> DataFrame:
     """Measure the work, pick a plan for it, and return the hits of ``search`` not yet computed."""
-    index = index.for_queries(queries, spec.weights)
-    lookups, work = materialize_measured(
-        _lookups(queries, index, spec).drop("field", "df"),
-        "lookups",
-        reach=F.coalesce(F.sum("reach"), F.lit(0.0)),
-        bytes=table_bytes("category"),
-        most_hits=F.coalesce(F.max("hits_wanted"), F.lit(1)),
-    )
-    cheap = work["reach"] <= DIRECT_POSTINGS_PER_CORE * queries.sparkSession.sparkContext.defaultParallelism
-    prune = not (cheap and fits_broadcast(work["bytes"])) if spec.prune is None else spec.prune
-    if prune or spec.recall < 1:
-        hits = pruned_search(lookups, _postings(index, spec), index, spec, work["most_hits"])
+    asked = index.for_queries(queries, spec.weights)
+    lookups = Lookups.measure(_lookups(queries, asked, spec).drop("field", "df"))
+    if spec.banded:
+        hits = band_search(lookups, index, spec)
+    elif _goes_by_class(lookups, index, spec):
+        hits = class_search(lookups, asked, spec, _posting_search)
     else:
-        lookups = broadcast_or_shuffle(lookups, work["bytes"])
-        hits = _direct_search(lookups, _postings(index, spec), spec, work["most_hits"], work["reach"])
+        hits = _posting_search(lookups, asked, spec)
     score = to_score(F.col("points")).alias("score")
     return hits.select("query_id", F.col("doc").alias(index.fields.key), "hit_rank", score, "matched_fields")
 

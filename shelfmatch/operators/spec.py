@@ -59,6 +59,8 @@ class SearchSpec:
     ``recall``      1 is exact. Below it, this share of each query's hits, the best ones, is sure to have
                     the scores of the exact hits. The other hits are true matches that may be weaker
     ``prune``       forces the pruned plan of an exact search on or off, which never changes the hits
+    ``by_class``    the same for the plan that scores classes of equal attributes; see ``classes``
+    ``banded``      a far cheaper approximate search of one text field, without a promise per query; see ``bands``
     """
 
     weights: Mapping[str, float]
@@ -68,6 +70,8 @@ class SearchSpec:
     scoring: Bm25 = Bm25()
     recall: float = 1.0
     prune: bool | None = None
+    by_class: bool | None = None
+    banded: bool = False
 
     def __post_init__(self) -> None:
         if not 0 < len(self.weights) <= MAX_FIELDS:
@@ -80,6 +84,8 @@ class SearchSpec:
             raise ValueError(f"min_fields must be at least 1, got {self.min_fields}")
         if not 0 < self.recall <= 1:
             raise ValueError(f"recall must be above 0 and at most 1, got {self.recall}")
+        if self.banded and (len(self.weights), self.category_filter, self.min_fields) != (1, CategoryFilter.NONE, 1):
+            raise ValueError("a banded search takes one field and no category filter")
 
     def hits_wanted(self) -> Column:
         return (F.col(self.k) if isinstance(self.k, str) else F.lit(self.k)).cast("int")
@@ -89,7 +95,9 @@ TEXT_SEARCH = SearchSpec(DESCRIPTION_WEIGHTS, k=100)
 COMPETITOR_SEARCH = SearchSpec(COMPETITOR_WEIGHTS, k=20, category_filter=CategoryFilter.TOKEN)
 SAME_PRODUCT_SEARCH = SearchSpec(SAME_PRODUCT_WEIGHTS, k=20, category_filter=CategoryFilter.TOKEN)
 
-APPROXIMATE_TEXT_SEARCH = replace(TEXT_SEARCH, recall=0.9)
-APPROXIMATE_COMPETITOR_SEARCH = replace(
-    COMPETITOR_SEARCH, weights={name: weight for name, weight in COMPETITOR_WEIGHTS.items() if weight}, recall=0.95
+APPROXIMATE_TEXT_SEARCH = replace(TEXT_SEARCH, banded=True)
+
+# The competitor hits that have a score. Descriptions and brands play no part in them.
+SCORING_COMPETITOR_SEARCH = replace(
+    COMPETITOR_SEARCH, weights={name: weight for name, weight in COMPETITOR_WEIGHTS.items() if weight}, by_class=True
 )

@@ -8,15 +8,12 @@ from pyspark.sql import functions as F
 from shelfmatch.analytics.catalog import compatible_categories, list_clauses, unmatched_items
 from shelfmatch.analytics.matches import explain_hits
 from shelfmatch.operators import matching
+from shelfmatch.operators.classes import CLASS_FIELDS, class_tables
 from shelfmatch.operators.index import ATTRIBUTE_INDEX, SearchIndex, build_index
 from shelfmatch.operators.matching import RANKING_COLUMNS
 from shelfmatch.operators.prepare import drop_placeholders
-from shelfmatch.operators.spec import (
-    APPROXIMATE_COMPETITOR_SEARCH,
-    COMPETITOR_SEARCH,
-    SAME_PRODUCT_SEARCH,
-    CategoryFilter,
-)
+from shelfmatch.operators.search import search
+from shelfmatch.operators.spec import COMPETITOR_SEARCH, SAME_PRODUCT_SEARCH, SCORING_COMPETITOR_SEARCH, CategoryFilter
 from shelfmatch.plans.match import rematch, run_match
 from shelfmatch.plans.modes import ATTRIBUTES, TEXT, Mode
 from shelfmatch.queries.inputs import Inputs
@@ -59,9 +56,16 @@ def match_without_placeholders(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_attribute_matches(spark: SparkSession, folder: str) -> DataFrame:
-    """Competitor offers with a positive score, from fewer scored pairs: the best 19 of 20 hits are certain."""
+    """Competitor offers with a positive score, found by scoring classes of equal attributes. None is missed."""
     inputs = Inputs(spark, folder)
-    return matching.with_skus(inputs.attribute_hits(APPROXIMATE_COMPETITOR_SEARCH), inputs.attribute_catalog)
+    hits = search(inputs.attribute_catalog, inputs.class_index, SCORING_COMPETITOR_SEARCH)
+    return matching.with_skus(hits, inputs.attribute_catalog)
+
+
+def attribute_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """The market's distinct combinations of category, color and slots, each with its offers and the first of them."""
+    classes = class_tables(Inputs(spark, folder).class_index)["classes"]
+    return classes.select(*CLASS_FIELDS, F.col("size").alias("offers"), F.col("id_product").alias("first_offer"))
 
 
 def similar_catalog_items(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,6 +15,14 @@ SELECT {sql.RANKING} FROM {sql.matches("items", "offers", sql.COMPETITOR, 20, "a
 MATCH_MIN_CLAUSES = f"""{sql.WITH_ATTRIBUTES}
 SELECT {sql.RANKING}, matched_fields FROM {sql.matches("items", "offers", sql.COMPETITOR, 20, sql.SHARED_WORD, 3)}"""
 
+_SCORING_HITS = sql.best(sql.pair_scores("items", "offers", sql.COMPETITOR, sql.SHARED_WORD), 20, "score > 0")
+APPROX_ATTRIBUTE_MATCHES = f"""{sql.WITH_ATTRIBUTES}
+SELECT query_id, sku, id_product, hit_rank, score FROM {_SCORING_HITS} JOIN items USING (query_id)"""
+
+_CLASS_VALUES = ", ".join(f"coalesce({name}, '') AS {name}" for name in ("categoria", "cor", *sql.SLOTS))
+ATTRIBUTE_CLASSES = f"""
+SELECT {_CLASS_VALUES}, count(*) AS offers, min(id_product) AS first_offer FROM {sql.ATTRIBUTE_OFFERS} GROUP BY ALL"""
+
 _KNOWN_SLOTS = ", ".join(
     f"if({slot} IN ('NAO INFORMADO', 'NAO SE APLICA', 'N/D'), NULL, {slot}) AS {slot}" for slot in sql.SLOTS
 )

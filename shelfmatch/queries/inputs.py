@@ -6,6 +6,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfmatch.learning.features import settled_verdicts
+from shelfmatch.operators.classes import CLASS_FIELDS, CLASS_INDEX, PRICE
 from shelfmatch.operators.index import ATTRIBUTE_INDEX, DESCRIPTION_INDEX, SearchIndex, build_index
 from shelfmatch.operators.labels import label_map
 from shelfmatch.operators.matching import match_catalog
@@ -60,6 +61,11 @@ class Inputs:
     def attribute_index(self) -> SearchIndex:
         return build_index(self.attribute_offers, ATTRIBUTE_INDEX)
 
+    @cached_property
+    def class_index(self) -> SearchIndex:
+        """The attribute offers without their descriptions and brands."""
+        return build_index(self.attribute_offer_fields(PRICE, *CLASS_FIELDS), CLASS_INDEX)
+
     @cached_property
     def labels(self) -> DataFrame:
         return label_map(self.table("category_labels"))

@@ -1,6 +1,5 @@
 """Both search plans against scoring every pair."""
 
-import random
 from dataclasses import replace
 
 import pytest
@@ -10,9 +9,9 @@ from shelfmatch.operators.index import ATTRIBUTE_INDEX, DESCRIPTION_INDEX, build
 from shelfmatch.operators.search import plan_search, queries_with_hits, search
 from shelfmatch.operators.spec import COMPETITOR_SEARCH, SAME_PRODUCT_SEARCH, TEXT_SEARCH, CategoryFilter, SearchSpec
 from shelfmatch.queries.inputs import Inputs
-from tests import brute_force
 from tests.compare import assert_same_rows, physical_plan
-from tests.frames import catalog_frame, offers_frame
+from tests.frames import offers_frame
+from tests.markets import every_pair, random_market
 
 SPECS = {
     "text": replace(TEXT_SEARCH, k=7),
@@ -22,36 +21,9 @@ SPECS = {
 }
 
 
-def random_product(rng: random.Random) -> tuple:
-    """Few values and skewed words make ties and shared terms the rule; some texts are long, some fields missing."""
-
-    def pick(*values):
-        return rng.choice([*values, *values, None, ""])
-
-    words = [f"w{int(rng.paretovariate(0.5))}" for _ in range(rng.choice([0, 1, 2, 4, 4, 6, 6, 9, 70]))]
-    category = pick("MESAS DE CENTRO", "MESAS", "CADEIRAS DE BALANCO", "PUFES", "??")
-    if rng.random() < 0.15:
-        return " ".join(words), None, category
-    slots = [pick("1", "2"), pick("MDF", "MDF/MDP", "ACO"), pick("SIM", "NAO")]
-    slots.append(f"{rng.randrange(9)} X {rng.randrange(9)}")
-    price = rng.choice([None, 0.0, 99.9, 1299.9, 1299.89])
-    return " ".join(words) or None, price, category, pick("ALFA", "BETA"), pick("AZUL", "AZUL CLARO", "PRETO"), *slots
-
-
 @pytest.fixture(scope="module")
 def market(spark):
-    """A catalog and an index in which one product makes up a third of both sides."""
-    rng = random.Random(7)
-    hot = ("w1 w2 w2 w3", 99.9, "MESAS", "ALFA", "AZUL", "1", "MDF", "SIM", "1 X 1")
-    offers = [(f"{rng.random():.9f}", *(hot if number % 3 == 0 else random_product(rng))) for number in range(900)]
-    items = [(f"s{number % 50}", *(hot if number % 3 == 0 else random_product(rng))) for number in range(90)]
-    return catalog_frame(spark, items), build_index(offers_frame(spark, offers), ATTRIBUTE_INDEX)
-
-
-def every_pair(market, spec: SearchSpec) -> list[tuple]:
-    catalog, index = market
-    settings = (spec.weights, spec.k, spec.category_filter, spec.min_fields)
-    return brute_force.search(catalog.collect(), index.documents.collect(), *settings)
+    return random_market(spark)
 
 
 @pytest.mark.parametrize("prune", [False, True], ids=["direct", "pruned"])
@@ -76,6 +48,12 @@ def test_long_queries_are_pruned_without_losing_a_hit(market, monkeypatch):
     assert_same_rows(search(*market, spec), every_pair(market, spec))
 
 
+def test_long_documents_are_pruned_by_document_without_losing_a_hit(market, monkeypatch):
+    monkeypatch.setattr("shelfmatch.functions.bloom.CAPACITY", 2)
+    spec = replace(COMPETITOR_SEARCH, k=3, prune=True)
+    assert_same_rows(search(*market, spec), every_pair(market, spec))
+
+
 def test_equal_queries_are_searched_once(market, monkeypatch):
     searched = []
 

@@ -1,21 +1,23 @@
 """How many pairs a search scores, and what an approximate one promises in return."""
 
 import logging
-from collections import defaultdict
 from dataclasses import replace
 
 import pytest
-from pyspark.sql import functions as F
 
 from shelfmatch.operators.index import ATTRIBUTE_INDEX, build_index
 from shelfmatch.operators.search import search
-from shelfmatch.operators.spec import APPROXIMATE_COMPETITOR_SEARCH, APPROXIMATE_TEXT_SEARCH, COMPETITOR_SEARCH
+from shelfmatch.operators.spec import COMPETITOR_SEARCH, SCORING_COMPETITOR_SEARCH, TEXT_SEARCH
 from shelfmatch.queries import text_matching, text_matching_sql
 from shelfmatch.queries.inputs import Inputs
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.frames import catalog_frame, offers_frame
+from tests.markets import by_query, decoy_index
 
-APPROXIMATE = {"text": APPROXIMATE_TEXT_SEARCH, "attribute": APPROXIMATE_COMPETITOR_SEARCH}
+APPROXIMATE = {
+    "text": replace(TEXT_SEARCH, recall=0.9),
+    "attribute": replace(SCORING_COMPETITOR_SEARCH, recall=0.95, by_class=None),
+}
 
 
 @pytest.fixture
@@ -31,15 +33,6 @@ def scored_pairs(caplog):
     return count
 
 
-def by_query(hits) -> dict[int, dict[str, float]]:
-    """Each query's offers and scores, after checking that their ranks follow from them."""
-    ranked = defaultdict(dict)
-    for hit in sorted(hits.collect(), key=lambda hit: (-hit.score, hit.id_product)):
-        ranked[hit.query_id][hit.id_product] = hit.score
-        assert hit.hit_rank == len(ranked[hit.query_id])
-    return ranked
-
-
 def assert_within_error(found: dict, exact: dict, recall: float) -> None:
     """The promise holds for every single query, and so for all of them together."""
     assert found.keys() == exact.keys()
@@ -62,12 +55,7 @@ def test_an_approximate_search_keeps_its_promise_with_fewer_pairs(spark, data_di
 
 @pytest.fixture(scope="module")
 def decoys(spark):
-    """Two common words together beat the rare one by only an eighth, which misleads any search by rare words."""
-    number = F.col("id")
-    words = F.when(number < 3500, "carvalho x m").when(number < 18_500, "mesa azul m").otherwise("y z m")
-    offers = spark.range(100_000).select(number.cast("string"), F.concat(words, number)).toDF("id_product", "cor")
-    described = offers.withColumn("desc_product", F.col("cor"))
-    return build_index(described.unionByName(offers_frame(spark, []), allowMissingColumns=True), ATTRIBUTE_INDEX)
+    return decoy_index(spark)
 
 
 @pytest.mark.parametrize("mode", APPROXIMATE)
