@@ -7,10 +7,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from shelfmatch.operators import bands, classes
 from shelfmatch.operators.index import SearchIndex
 from shelfmatch.operators.prepare import OfferRules
 from shelfmatch.plans.modes import Mode, mode_of
-from shelfmatch.sources.csv_input import CsvOptions, layout_text, read_rows
+from shelfmatch.sources.csv_input import CsvOptions, read_layout_text
 from shelfmatch.sources.index_store import IndexStore
 
 log = logging.getLogger(__name__)
@@ -85,7 +86,7 @@ def load_corpus(
     replace: bool = False,
 ) -> LoadResult:
     """``upsert_rows`` from a CSV file or folder. With ``replace``, the offers that it does not mention go."""
-    rows = layout_text(read_rows(spark, corpus_path, mode.corpus_layout, options), mode.corpus_layout)
+    rows = read_layout_text(spark, corpus_path, mode.corpus_layout, options)
     return (load_rows if replace else upsert_rows)(rows, index_path, mode)
 
 
@@ -94,3 +95,18 @@ def merge_corpus(
 ) -> LoadResult:
     """``load_corpus`` into an index that must exist, in the mode that it was loaded in."""
     return load_corpus(spark, corpus_path, index_path, mode_of(IndexStore(spark, index_path).open().fields), options)
+
+
+def store_supplement(spark: SparkSession, index_path: str) -> None:
+    """Store with an index what large searches would otherwise derive anew: its classes or, in text mode, its bands.
+
+    After a merge, the bands stay in use and only those of the new offers are derived. The classes must be stored again.
+    """
+    store = IndexStore(spark, index_path)
+    fields = store.open().fields
+    if fields.category:
+        store.supplement(classes.SUPPLEMENT, classes.class_tables)
+    else:
+        field = fields.text[0]
+        name = bands.supplement_name(field)
+        store.supplement(name, lambda index: {"postings": bands.band_postings(index.entries, index, field)})

@@ -14,7 +14,7 @@ from shelfmatch.operators.spec import CategoryFilter, SearchSpec
 from shelfmatch.plans.load import merge_rows
 from shelfmatch.plans.modes import Mode, mode_of
 from shelfmatch.sources.archive import MatchArchive, SavedRun
-from shelfmatch.sources.csv_input import CsvOptions, layout_text, read_numbered_rows
+from shelfmatch.sources.csv_input import CsvOptions, read_layout_text
 from shelfmatch.sources.index_store import IndexStore
 from shelfmatch.sources.scratch import materialize, materialize_measured
 
@@ -36,12 +36,17 @@ class MatchResult:
 
 def read_catalog(spark: SparkSession, catalog_path: str, mode: Mode, options: CsvOptions = CsvOptions()) -> DataFrame:
     """A catalog CSV as prepared queries."""
-    rows = read_numbered_rows(spark, catalog_path, mode.catalog_layout, options)
-    return mode.prepare_catalog(layout_text(rows, mode.catalog_layout))
+    return mode.prepare_catalog(read_layout_text(spark, catalog_path, mode.catalog_layout, options, numbered=True))
 
 
 def run_match(
-    catalog: DataFrame, index_path: str, output: str, spec: SearchSpec, stamp: str | None = None, separator: str = ","
+    catalog: DataFrame,
+    index_path: str,
+    output: str,
+    spec: SearchSpec,
+    stamp: str | None = None,
+    separator: str = ",",
+    scale: float = 100.0,
 ) -> MatchResult:
     """Match a prepared catalog and save the run in the archive at ``output``, under its stamp and k."""
     spark = catalog.sparkSession
@@ -52,7 +57,7 @@ def run_match(
     if counts["unfiltered"]:
         log.warning("%d catalog rows have no category and are searched without the filter", counts["unfiltered"])
 
-    matches = match_catalog(catalog, index, spec).drop("matched_fields")
+    matches = match_catalog(catalog, index, spec, scale).drop("matched_fields")
     shown = matches.drop("query_id", "hit_rank").columns
     saved = MatchArchive(spark, output).save(matches, spec.k, stamp, shown, separator)
     log.info("saved the matches at %s", saved.csv_path)
@@ -69,18 +74,22 @@ def match_catalog_file(
     weights: Mapping[str, float] | None = None,
     category_filter: CategoryFilter | None = None,
     min_fields: int | None = None,
+    approximate: bool = False,
+    scale: float = 100.0,
     stamp: str | None = None,
     separator: str = ",",
     options: CsvOptions = CsvOptions(),
 ) -> MatchResult:
     """``run_match`` from a catalog CSV that is read with ``options``. ``separator`` is that of the saved CSV.
 
-    The index decides the mode, and with it every setting that is left out.
+    The index decides the mode, and with it every setting that is left out. ``scale`` is the normalized score of an
+    item's best hit. An ``approximate`` match of descriptions finds its candidates through bands.
     """
     mode = mode_of(IndexStore(spark, index_path).open().fields)
     chosen = {"k": k, "weights": weights, "category_filter": category_filter, "min_fields": min_fields}
     spec = replace(mode.search, **{name: value for name, value in chosen.items() if value is not None})
-    return run_match(read_catalog(spark, catalog_path, mode, options), index_path, output, spec, stamp, separator)
+    catalog = read_catalog(spark, catalog_path, mode, options)
+    return run_match(catalog, index_path, output, replace(spec, banded=approximate), stamp, separator, scale)
 
 
 def rematch(

@@ -1,28 +1,24 @@
-"""Read a trusted CSV file, or a folder of files with one header, through Spark's own reader.
+"""Read a trusted CSV file, or a folder of files with one header, through Spark's own parser.
 
+Spark reads a file whose values may span lines in one task, so large ones go through ``csv_ranges``.
 For deliveries whose files differ or may be broken, see ``exports``.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmatch.functions.lookup import named_column
 from shelfmatch.operators.sequences import running_total
-from shelfmatch.sources.column_types import with_inferred_types
+from shelfmatch.sources.column_types import inferred_type, with_inferred_types
+from shelfmatch.sources.csv_ranges import range_bytes, read_by_ranges
 from shelfmatch.sources.layouts import Layout
+from shelfmatch.sources.tables import source_bytes
 
 # Records end at LF. The CR of a CRLF goes with the trailing white space, so both may be mixed.
-INPUT_DIALECT = {
-    "header": True,
-    "quote": '"',
-    "escape": "\\",
-    "lineSep": "\n",
-    "ignoreLeadingWhiteSpace": True,
-    "ignoreTrailingWhiteSpace": True,
-    "enforceSchema": False,
-}
+VALUE_DIALECT = {"quote": '"', "escape": "\\", "ignoreLeadingWhiteSpace": "true", "ignoreTrailingWhiteSpace": "true"}
+INPUT_DIALECT = {**VALUE_DIALECT, "header": True, "lineSep": "\n", "enforceSchema": False}
 
 
 class MissingColumnsError(ValueError):
@@ -33,14 +29,16 @@ class MissingColumnsError(ValueError):
 class CsvOptions:
     """How to read a file.
 
-    ``multi_line``    values may hold line breaks, so each file is read by one task; without it large files are split
+    ``multi_line``    values may hold line breaks; without it, splitting a large file needs no shuffle
     ``order_column``  a header whose distinct whole numbers order the records, in place of their order in the files
     ``infer_types``   give each column the type that fits all its values, at which ids lose their leading zeros
+    ``by_ranges``     forces the splitting of multi-line files on or off, which is otherwise done if one is large
     """
 
     multi_line: bool = True
     order_column: str | None = None
     infer_types: bool = False
+    by_ranges: bool | None = None
 
 
 def _check_order(rows: DataFrame, path: str, column: str) -> None:
@@ -51,6 +49,15 @@ def _check_order(rows: DataFrame, path: str, column: str) -> None:
         raise ValueError(f"{column} cannot order {path}: {wrong['count']} records have {value} there")
 
 
+def _needs_ranges(raw: DataFrame, path: str, options: CsvOptions) -> bool:
+    if not options.multi_line or options.by_ranges is not None:
+        return options.multi_line and options.by_ranges
+    spark, limit = raw.sparkSession, range_bytes(raw.sparkSession)
+    if source_bytes(raw) <= limit:
+        return False
+    return not spark.read.format("binaryFile").load(path).where(F.col("length") > limit).isEmpty()
+
+
 def read_rows(spark: SparkSession, path: str, layout: Layout, options: CsvOptions = CsvOptions()) -> DataFrame:
     """The records under canonical names, with any extra columns and a sortable ``row_id``.
 
@@ -67,13 +74,18 @@ def read_rows(spark: SparkSession, path: str, layout: Layout, options: CsvOption
             f"(found {raw.columns} with separator {layout.separator!r})"
         )
 
-    if options.order_column:
-        row_id = named_column(found[options.order_column.lower()]).try_cast("long")
+    if _needs_ranges(raw, path, options):
+        cells = {name: F.col(f"cells.cell_{position}") for position, name in enumerate(raw.columns)}
+        checked, dialect = [found[header.lower()] for header in needed], {**VALUE_DIALECT, "sep": layout.separator}
+        raw, row_id = read_by_ranges(spark, path, raw.columns, checked, dialect), F.col("place")
     else:
+        cells = {name: named_column(name) for name in raw.columns}
         place = F.monotonically_increasing_id().alias("record")
         row_id = F.struct("_metadata.file_path", "_metadata.file_block_start", place)
-    required = [named_column(found.pop(header.lower())).alias(name) for name, header in layout.headers.items()]
-    extra = [named_column(name) for lowered, name in found.items() if lowered not in ("row_id", *layout.headers)]
+    if options.order_column:
+        row_id = cells[found[options.order_column.lower()]].try_cast("long")
+    required = [cells[found.pop(header.lower())].alias(name) for name, header in layout.headers.items()]
+    extra = [cells[name].alias(name) for lowered, name in found.items() if lowered not in ("row_id", *layout.headers)]
     rows = raw.select(row_id.alias("row_id"), *required, *extra)
     if options.order_column:
         _check_order(rows, path, options.order_column)
@@ -89,6 +101,17 @@ def read_numbered_rows(spark: SparkSession, path: str, layout: Layout, options:
     return running_total(placed, [], ["place"], F.lit(1), "row_id").select("row_id", "record.*")
 
 
-def layout_text(rows: DataFrame, layout: Layout) -> DataFrame:
-    """``row_id`` and the layout's own columns as text, which is all that jobs work on."""
-    return rows.select("row_id", *(F.col(name).cast("string") for name in layout.headers))
+def read_layout_text(
+    spark: SparkSession, path: str, layout: Layout, options: CsvOptions = CsvOptions(), numbered: bool = False
+) -> DataFrame:
+    """``row_id`` and the layout's own columns as text, which is all that jobs work on.
+
+    Here ``infer_types`` only respells the ids, the layout's first column, if all are whole numbers. Every other
+    value keeps its text: as a number, the price ``1.300`` would be 1.3 and the slot ``2`` might be 2.0.
+    """
+    read = read_numbered_rows if numbered else read_rows
+    rows = read(spark, path, layout, replace(options, infer_types=False)).select("row_id", *layout.headers)
+    key = rows.columns[1]
+    if options.infer_types and rows.agg(inferred_type(F.col(key))).first()[0] in ("int", "bigint"):
+        return rows.withColumn(key, F.col(key).cast("bigint").cast("string"))
+    return rows

@@ -8,8 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfmatch.plans.load import load_corpus
-from shelfmatch.plans.match import match_catalog_file
-from shelfmatch.plans.modes import TEXT
+from shelfmatch.plans.match import match_catalog_file, read_catalog
+from shelfmatch.plans.modes import ATTRIBUTES, TEXT
 from shelfmatch.sources.archive import MatchArchive
 from shelfmatch.sources.batched_table import BatchedTable
 from shelfmatch.sources.column_types import describe_types
@@ -88,6 +88,18 @@ def test_types_are_inferred_on_request_only(spark, tmp_path):
     assert_same_rows(typed, [(7, "1,5", 3, 1.299, True, None), (7891234567890, "2", None, 1000.0, False, None)])
 
 
+def test_inference_changes_no_price_and_no_slot(spark, tmp_path):
+    def delivered(layout) -> str:
+        records = [layout.headers.values(), ("01", "x", "1.300", *"abc", "2"), ("02", "y", "900", *"abc", "2.5")]
+        return write(tmp_path / f"{layout.name}.csv", "\n".join(map(layout.separator.join, records)))
+
+    typed, expected = CsvOptions(infer_types=True), [("1", 1300.0, "2"), ("2", 900.0, "2.5")]
+    index = load_corpus(spark, delivered(ATTRIBUTES.corpus_layout), str(tmp_path / "index"), ATTRIBUTES, typed).index
+    assert_same_rows(index.documents.select("id_product", "preco_medio", "atributo_1"), expected)
+    catalog = read_catalog(spark, delivered(ATTRIBUTES.catalog_layout), ATTRIBUTES, typed)
+    assert_same_rows(catalog.select("sku", "preco_medio", "atributo_1"), expected)
+
+
 def test_each_file_is_typed_alone_and_respelled_numbers_are_counted(spark):
     texts = ["EAN;Nome\n007;True\n+7;\n7\n-0;FALSE\n", 'EAN;Nome\n2147483648;" 1 "\n01;2\n', "EAN;Nome\n"]
     files = frame(spark, FILES, [(number, "text_catalog", text) for number, text in enumerate(texts)])
