@@ -9,15 +9,18 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfmatch.learning.features import settled_verdicts
 from shelfmatch.learning.match_model import MatchModel
 from shelfmatch.operators.matching import DEFAULT_MAX_HITS, answer_requests
 from shelfmatch.operators.spec import WEIGHT_PROFILES, CategoryFilter
 from shelfmatch.plans.deliveries import load_delivery, match_delivery, report_delivery
-from shelfmatch.plans.load import load_corpus, merge_corpus
+from shelfmatch.plans.group import save_groups
+from shelfmatch.plans.load import load_corpus, merge_corpus, store_supplement
 from shelfmatch.plans.match import match_catalog_file, read_catalog
 from shelfmatch.plans.modes import ATTRIBUTES, MODES, mode_of
 from shelfmatch.plans.report import deliver_report
 from shelfmatch.plans.resume import match_in_batches
+from shelfmatch.plans.retire import STALE_DAYS, retire_offers
 from shelfmatch.plans.train import train_profile
 from shelfmatch.queries import attribute_matching, cleaning, corpus, deliveries, learning, market, text_matching
 from shelfmatch.session import get_session
@@ -66,6 +69,27 @@ def _follow(spark: SparkSession, args: Namespace) -> None:
     start_upserts(updates, args.index, args.checkpoint, args.interval).awaitTermination()
 
 
+def _retire(spark: SparkSession, args: Namespace) -> None:
+    """Move the offers that a Parquet table of updates has not brought for some days out of an index."""
+    retire_offers(spark.read.parquet(args.updates), args.index, args.aside, args.days)
+
+
+def _supplement(spark: SparkSession, args: Namespace) -> None:
+    """Store an index's attribute classes or description bands, so that large searches need not derive them."""
+    store_supplement(spark, args.index)
+
+
+def _group(spark: SparkSession, args: Namespace) -> None:
+    """Group the offers of an attribute index into products; with verdicts and their catalog, judge the groups."""
+    if bool(args.verdicts) != bool(args.catalog):
+        raise SystemExit("--verdicts and --catalog go together")
+    offers, verdicts = IndexStore(spark, args.index).open().documents, None
+    if args.verdicts:
+        catalog = read_catalog(spark, args.catalog, ATTRIBUTES)
+        verdicts = settled_verdicts(spark.read.parquet(args.verdicts), catalog, offers)
+    save_groups(offers, args.output, verdicts)
+
+
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Rewrite an index so that it no longer needs its earlier revisions."""
     IndexStore(spark, args.index).compact()
@@ -89,6 +113,7 @@ def _match(spark: SparkSession, args: Namespace) -> None:
     weights = args.weights and (WEIGHT_PROFILES.get(args.weights) or MatchModel.load(spark, args.weights).weights)
     settings = {"k": args.k, "weights": weights, "category_filter": args.category_filter, "min_fields": args.min_fields}
     files = {"stamp": args.stamp, "separator": args.delimiter, "options": _csv_options(args)}
+    settings |= {"approximate": args.approximate, "scale": args.scale}
     match_catalog_file(spark, args.catalog, args.index, args.output, **settings, **files)
 
 
@@ -150,9 +175,9 @@ def _parser() -> argparse.ArgumentParser:
         for option in required:
             options.add_argument(f"--{option}", required=True, choices=list(MODES) if option == "mode" else None)
         if "corpus" in required or "catalog" in required:
-            options.add_argument("--single-line", action="store_true", help="no value has a line break: split files")
+            options.add_argument("--single-line", action="store_true", help="no value has a line break")
             options.add_argument("--order-column", help="a column of distinct numbers that orders the records")
-            options.add_argument("--infer-types", action="store_true", help="read numbers as numbers: 007 becomes 7")
+            options.add_argument("--infer-types", action="store_true", help="read numeric ids as numbers: 007 is 7")
         return options
 
     load = command("load", _load, "mode", "corpus", "index")
@@ -161,6 +186,12 @@ def _parser() -> argparse.ArgumentParser:
     command("merge", _merge, "corpus", "index")
     follow = command("follow", _follow, "updates", "index", "checkpoint")
     follow.add_argument("--interval", help='keep running, e.g. "1 minute"; by default stop when caught up')
+    retire = command("retire", _retire, "updates", "index", "aside")
+    retire.add_argument("--days", type=int, default=STALE_DAYS, help="how long an offer may go without an update")
+    command("supplement", _supplement, "index")
+    group = command("group", _group, "index", "output")
+    group.add_argument("--verdicts", help="a Parquet table of verdicts")
+    group.add_argument("--catalog", help="the catalog CSV whose skus the verdicts name")
     command("compact", _compact, "index")
     command("unused", _unused, "index")
     command("search", _search, "index", "text").add_argument("--k", type=int, default=DEFAULT_MAX_HITS)
@@ -170,6 +201,8 @@ def _parser() -> argparse.ArgumentParser:
     match.add_argument("--weights", help=f"{' or '.join(WEIGHT_PROFILES)}, or the folder of a learned profile")
     match.add_argument("--category-filter", type=CategoryFilter, choices=list(CategoryFilter))
     match.add_argument("--min-fields", type=int, help="in how many fields a hit must match")
+    match.add_argument("--approximate", action="store_true", help="by text: far less work, a few weak hits missed")
+    match.add_argument("--scale", type=float, default=100.0, help="the normalized score of an item's best hit")
     match.add_argument("--delimiter", default=",", help="between the values of the saved CSV")
     match.add_argument("--stamp", help="yyyyMMdd_HHmm; by default the current minute")
 

@@ -140,3 +140,28 @@ def tune_bm25(
     winner = F.array_position(merits, F.array_max(merits)).alias("winner")
     listed = settings.select(winner, F.posexplode("settings").alias("at", "setting"))
     return listed.select("setting.*", (F.col("at") + 1 == F.col("winner")).alias("best"))
+
+
+def judge_groups(groups: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """One row: how well the ``group_id`` of offers agrees with the verdicts, counted without listing any pair.
+
+    A *couple* is two offers reviewed for one item, at least one of them accepted. It is *true* if both are, and
+    *joined* if they share a group. ``precision`` and ``recall`` are null where there is no such couple.
+    """
+
+    def couples(offers: Column) -> Column:
+        return F.shiftright(offers * (offers - 1), 1)
+
+    accepted, rejected = F.col("accepted"), F.col("rejected")
+    in_groups = verdicts.join(groups, "id_product").groupBy("sku", "group_id")
+    counts = in_groups.agg(F.count_if("is_match").alias("accepted"), F.count_if(~F.col("is_match")).alias("rejected"))
+    by_item = counts.groupBy("sku").agg(
+        couples(F.sum(accepted)).alias("true_couples"),
+        F.sum(couples(accepted) + accepted * rejected).alias("joined_couples"),
+        F.sum(couples(accepted)).alias("right"),
+    )
+    return by_item.agg(
+        *(F.zeroifnull(F.sum(name)).alias(name) for name in ("true_couples", "joined_couples")),
+        F.try_divide(F.sum("right"), F.sum("joined_couples")).alias("precision"),
+        F.try_divide(F.sum("right"), F.sum("true_couples")).alias("recall"),
+    )

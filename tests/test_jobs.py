@@ -76,6 +76,15 @@ def test_text_matches_are_saved_and_read_back_alike(spark, home):
     assert_same_rows(result.saved.read_csv(), result.matches.drop("query_id", "hit_rank"), tolerance=0)
 
 
+def test_an_approximate_match_on_another_scale(home):
+    run("load", mode="text", corpus=home / "in/text_corpus", index=home / "index")
+    run("supplement", index=home / "index")
+    catalog = home / "in/text_catalog"
+    run("match", "--approximate", catalog=catalog, index=home / "index", output=home, stamp=STAMP, scale=10)
+    rows = read_parts(home / f"run_stamp={STAMP}/k=100/revision=1/csv")
+    assert {(row["id_product"], row["normalized_score"]) for row in rows} == {("01", "10.0"), ("02", "10.0")}
+
+
 def test_a_merged_delivery_is_searchable(home, capsys):
     (home / "later.csv").write_text("id_product;DESC_PRODUCT\n02;Pufe redondo\n", encoding="utf-8")
     run("load", mode="text", corpus=home / "in/text_corpus", index=home / "index")
