@@ -24,22 +24,30 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from shelfmatch.llm.arrays import binary_cells, flat_bytes, portions, ranges, small_batches, spanning_links
+from shelfmatch.llm.arrays import binary_cells, flat_bytes, gathered, portions, ranges, small_batches, spanning_links
 from shelfmatch.llm.minhash import SIGNATURE_LENGTH, TOKEN_TYPE, overlaps, shingle_sets, signatures
 from shelfmatch.llm.rows import join_groups, keyed_rows, one_row_per_key, row_key, utf8
 from shelfmatch.llm.words import BATCH_BYTES
 from shelfmatch.operators.components import connected_components
 from shelfmatch.operators.joins import prefilter, task_count
 from shelfmatch.operators.ranking import first_per_key
+from shelfmatch.session import run_together
 from shelfmatch.sources.scratch import materialize, materialize_measured
 
 # The levels that crowded nodes descend before their sets are counted again.
-LEVELS_PER_PASS = (1, 2, 5)
+LEVELS_PER_PASS = (2, 6)
 
 # A set takes up the room of at least this many shingles in a shard, which bounds both the sets and their shingles.
 SET_LOAD = 1024
 SHARDS_PER_TASK = 4
 
+# Up to so many shards, comparing all their pairs at once is cheaper than two rounds that leave most of them out.
+FEW_SHARDS = 8
+
+# Links come as stars around their smallest sets, and nearly all are joined up after so many passes.
+STAR_PASSES = 6
+
+_LINK_BYTES_AT_ONCE = 2**24
 _PAIRS_AT_ONCE = 2**16
 _DRAWS = 2**20
 
@@ -147,12 +155,19 @@ def _compare_leaves(batches: Iterable[pa.RecordBatch], min_percent: int, agreeme
             yield spanning_links(ids[left[close]], ids[right[close]])
 
 
+def _thin_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for links in map(pa.concat_batches, gathered(batches, _LINK_BYTES_AT_ONCE)):
+        yield spanning_links(links["a"].to_numpy(), links["b"].to_numpy())
+
+
 def _candidate_links(nodes: DataFrame, sets: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Every tree links a set anew, so its links are brought together and reduced to one."""
     small = F.col("members") <= settings.leaf_size
     leaf = F.sort_array(F.collect_list(F.struct("n_shingles", "set_id", "sketch")))
     leaves = nodes.where(small).join(sets, "set_id").groupBy("node").agg(leaf.alias("leaf")).select("leaf")
     compare = partial(_compare_leaves, min_percent=settings.min_percent, agreement=settings.min_agreement)
-    return leaves.mapInArrow(compare, "a long, b long").union(nodes.where(~small).select("set_id", "first_member"))
+    links = leaves.mapInArrow(compare, "a long, b long").union(nodes.where(~small).select("set_id", "first_member"))
+    return links.repartition("a").mapInArrow(_thin_out, "a long, b long")
 
 
 def _full_sets(texts: DataFrame, candidates: DataFrame, shingle_words: int) -> DataFrame:
@@ -181,14 +196,17 @@ class _Scopes:
 
     members: DataFrame
     rows: int
+    load: float
     most_shards: int
 
     @classmethod
     def measure(cls, members: DataFrame) -> "_Scopes":
+        loads = members.groupBy("scope").agg(F.count("*").alias("sets"), F.sum("load").alias("scope_load"))
         sizes, totals = materialize_measured(
-            members.groupBy("scope").agg(F.count("*").alias("sets"), F.ceil(F.sum("load")).alias("shards")),
+            loads.withColumn("shards", F.ceil("scope_load")),
             "scopes",
             rows=F.zeroifnull(F.sum("sets")),
+            load=F.zeroifnull(F.sum(F.col("scope_load") * F.least("shards", F.lit(FEW_SHARDS)))),
             most_shards=F.zeroifnull(F.max("shards")),
         )
         sized = join_groups(members.select("scope", "set_id", "load"), sizes, ["scope"], "sets", totals["rows"])
@@ -200,15 +218,16 @@ class _Scopes:
         parts = self.members.where(vast).join(nodes, "set_id").withColumn("scope", F.xxhash64("scope", "node"))
         return self.measure(self.members.where(~vast).union(parts.select(*self.members.columns)))
 
-    def chained_tiles(self) -> DataFrame:
-        """Each shard with the next. That is all pairs of two shards, and connects any number of close copies."""
-        shard = _shard(F.col("shards"))
-        first, last = F.greatest(shard - 1, F.lit(0)), F.least(shard, F.greatest(F.col("shards") - 2, F.lit(0)))
-        return self.members.select("scope", "set_id", "load", F.sequence(first, last).alias("tiles"))
+    def first_tiles(self) -> tuple[DataFrame, float]:
+        """All pairs of a few shards. Of many, each with the next, which connects any number of close copies."""
+        shards, own = F.col("shards"), _shard(F.col("shards"))
+        chained = F.sequence(F.greatest(own - 1, F.lit(0)), F.least(own, shards - 2))
+        tiles = F.when(shards == 1, F.array(own)).when(shards <= FEW_SHARDS, _tiles(own, shards)).otherwise(chained)
+        return self.members.select("scope", "set_id", tiles.alias("tiles")), self.load
 
-    def remaining_tiles(self, components: DataFrame) -> DataFrame:
+    def remaining_tiles(self, components: DataFrame) -> tuple[DataFrame, float]:
         """The pairs that can still add a link: the sets outside a scope's largest component with all of its sets."""
-        members = self.members.where(F.col("shards") > 2).join(components, "set_id", "left")
+        members = self.members.where(F.col("shards") > FEW_SHARDS).join(components, "set_id", "left")
         members = materialize(members.withColumn("component", F.coalesce("component", "set_id")), "large-scopes")
         parts = members.groupBy("scope", "component").agg(F.sum("load").alias("load"), F.count("*").alias("size"))
         splits = parts.groupBy("scope").agg(
@@ -220,40 +239,50 @@ class _Scopes:
         strays, core = F.ceil(F.col("total") - F.col("core.load")), F.ceil("core.load")
         inside = F.col("component") == F.col("core.component")
         own = F.when(inside, strays + _shard(core)).otherwise(_shard(strays))
-        others = F.array_remove(F.sequence(F.lit(0), F.when(inside, strays).otherwise(strays + core) - 1), own)
-        tiles = F.transform(others, lambda other: F.greatest(own, other) * strays + F.least(own, other))
+        tiles = _tiles(own, F.when(inside, strays).otherwise(strays + core)).alias("tiles")
         rows = join_groups(members, open_scopes, ["scope"], "size", self.rows).where(F.col("size").isNotNull())
-        return rows.select("scope", "set_id", "load", tiles.alias("tiles"))
+        tiled, totals = materialize_measured(
+            rows.select("scope", "set_id", "load", tiles), "tiles", load=F.sum(F.col("load") * F.size("tiles"))
+        )
+        return tiled, totals["load"] or 0
 
 
 def _shard(shards: Column) -> Column:
     return F.pmod(F.xxhash64("set_id", "scope"), shards)
 
 
-def _confirmed_links(tiled: DataFrame, full_sets: DataFrame, min_percent: int) -> DataFrame:
-    tiled, totals = materialize_measured(tiled, "tiles", load=F.zeroifnull(F.sum(F.col("load") * F.size("tiles"))))
+def _tiles(own: Column, partners: Column) -> Column:
+    """The numbers of the tiles in which a shard meets each other one of the first ``partners`` shards."""
+    others = F.array_remove(F.sequence(F.lit(0), partners - 1), own)
+    return F.transform(others, lambda other: F.shiftleft(F.greatest(own, other), 32) + F.least(own, other))
+
+
+def _confirmed_links(tiled: DataFrame, load: float, full_sets: DataFrame, min_percent: int) -> DataFrame:
     copies = tiled.join(full_sets, "set_id").select("scope", F.explode("tiles").alias("tile"), "set_id", "shingles")
-    spread = copies.repartition(task_count(tiled.sparkSession, totals["load"] / SHARDS_PER_TASK), "scope", "tile")
+    spread = copies.repartition(task_count(tiled.sparkSession, load / SHARDS_PER_TASK), "scope", "tile")
     return spread.groupBy("scope", "tile").applyInArrow(lambda tile: _confirm(tile, min_percent), "a long, b long")
 
 
 def _set_components(sets: DataFrame, texts: DataFrame, settings: JoinSettings) -> DataFrame:
     """``set_id, component`` for every set with a confirmed link."""
     nodes = _grow_trees(sets, settings)
-    neighborhoods = connected_components(_candidate_links(nodes, sets, settings)).toDF("set_id", "scope")
+    neighborhoods = connected_components(_candidate_links(nodes, sets, settings), STAR_PASSES).toDF("set_id", "scope")
     load = F.least(F.greatest("n_shingles", F.lit(SET_LOAD)) / (SET_LOAD * settings.leaf_size), F.lit(1.0))
     candidates = materialize(
         neighborhoods.join(sets, "set_id").select("scope", "set_id", "row_key", load.alias("load")), "candidates"
     )
-    full_sets, scopes = _full_sets(texts, candidates, settings.shingle_words), _Scopes.measure(candidates)
+    full_sets, scopes = run_together(
+        sets.sparkSession,
+        lambda: _full_sets(texts, candidates, settings.shingle_words),
+        lambda: _Scopes.measure(candidates),
+    )
     if scopes.most_shards > settings.trees:  # Tiles would copy a set more often than the trees do.
         scopes = scopes.split_by(nodes, settings.trees)
-    components = connected_components(_confirmed_links(scopes.chained_tiles(), full_sets, settings.min_percent))
-    if scopes.most_shards > 2:
-        known = materialize(components.toDF("set_id", "component"), "first-components")
-        links = _confirmed_links(scopes.remaining_tiles(known), full_sets, settings.min_percent)
-        components = connected_components(links.union(known))
-    return components.toDF("set_id", "component")
+    links = _confirmed_links(*scopes.first_tiles(), full_sets, settings.min_percent)
+    if scopes.most_shards > FEW_SHARDS:
+        known = materialize(connected_components(links, STAR_PASSES).toDF("set_id", "component"), "first-components")
+        links = _confirmed_links(*scopes.remaining_tiles(known), full_sets, settings.min_percent).union(known)
+    return connected_components(links, STAR_PASSES).toDF("set_id", "component")
 
 
 def similar_groups(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:

@@ -64,7 +64,7 @@ def test_a_link_needs_the_threshold_exactly(spark):
     assert_same_rows(groups_of(spark, rows), [(1, 100, 1), (2, 85, 1), (3, 1000, 3), (4, 849, 4)])
 
 
-@pytest.mark.parametrize("leaf_size", [3, 24], ids=["by tree nodes", "by neighborhoods"])
+@pytest.mark.parametrize("leaf_size", [3, 8, 24], ids=["by tree nodes", "in two rounds", "all tiles at once"])
 def test_no_link_is_lost_in_groups_far_larger_than_a_leaf(spark, leaf_size):
     rng, chain = random.Random(1), [prose(2, 120)]
     for _ in range(30):
@@ -91,7 +91,7 @@ def test_close_copies_are_confirmed_with_two_copies_of_each_set(spark, monkeypat
 
 def test_more_trees_find_more_of_the_links_at_the_threshold(spark, monkeypatch):
     assert replace(NEAR_COPIES, recall=0.5).trees < replace(NEAR_COPIES, recall=0.99).trees < NEAR_COPIES.trees
-    rows = [(2 * pair + cut, " ".join(f"{pair}.{n}" for n in range(42 - 6 * cut))) for pair in range(300) for cut in (0, 1)]
+    rows = list(enumerate(" ".join(f"{pair}.{n}" for n in range(size)) for pair in range(300) for size in (42, 36)))
     assert groups_of(spark, rows).where("doc_id != component_id").count() == 300
     monkeypatch.setattr(JoinSettings, "trees", 1)
     assert 220 < groups_of(spark, rows, replace(NEAR_COPIES)).where("doc_id != component_id").count() < 300
