@@ -6,30 +6,50 @@ density on the path from it to the body is the threshold for further content: ea
 as all its ancestors do, contributes the container with the largest sum below it, if that continues
 the article. A line of small print passes the threshold on a page full of links, but continues nothing.
 
-Text in what the page itself calls furniture counts as link text, and is never returned.
+Text in what the markup declares to be furniture counts as link text. A class name or an id only lowers the density
+of a block: it never rules out the container with the largest sum, and never touches the text within a paragraph.
 """
 
 import math
+from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from itertools import groupby
+from itertools import groupby, pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmatch.llm.arrays import small_batches
-from shelfmatch.llm.html_tree import BLOCKS, CONTAINERS, PARAGRAPHS, TEXT, Node, parse_page
+from shelfmatch.llm.html_tree import (
+    BLOCKS,
+    CONTAINERS,
+    DECLARED,
+    HEADINGS,
+    MENTIONED,
+    NAMED,
+    PARAGRAPHS,
+    TEXT,
+    Node,
+    parse_page,
+)
 from shelfmatch.llm.rows import utf8
 
-# A container with this many links, which hold this share of its text, is a menu.
-MENU_LINKS = 3
-MENU_LINK_SHARE = 0.8
+# What a character counts below a block that may be furniture.
+CHARACTER_WEIGHTS = {MENTIONED: 0.5, NAMED: 0.125}
+
+# Within the content, a block whose name mentions furniture stays if it has this share of the threshold.
+MENTIONED_SHARE = 0.125
+
+# Containers that only divide a page, and those that stand in running text as a paragraph does.
+DIVISIONS = ("article", "body", "center", "div", "main", "section")
+LISTS = ("dl", "ol", "ul")
+RUNNING_TEXT = PARAGRAPHS | {*LISTS, "blockquote", "details", "figure", "table", "tbody", "tfoot", "thead"}
 
 # Density sums count this many times inside the elements with which a page declares its content, and
 # inside the container of its title.
 DECLARED_WEIGHT = 4.0
 DECLARING_TAGS = ("article", "main")
-HEADINGS = ("h1", "h2", "h3")
 
 # An unnamed container of paragraphs continues the article only if it has this share of its density sum.
 RIVAL_SHARE = 0.5
@@ -53,49 +73,76 @@ def composite_density(chars: int, tags: int, link_chars: int, link_tags: int, pa
     return chars / tags * math.log(chars / max(link_chars, 1) * tags / max(link_tags, 1), base)
 
 
-class _Page:
-    """A page's nodes with their densities. ``dropped`` marks furniture and menus with all below them."""
+class Page:
+    """A page's nodes with their densities, its ``best`` container, and the ``threshold`` on the ``path`` up from it."""
 
     def __init__(self, html: str) -> None:
         self.nodes = nodes = parse_page(html)
-        own = [len(node.text.strip()) for node in nodes]
+        self.places: dict[str, list[int]] = defaultdict(list)
+        for here, node in enumerate(nodes):
+            if node.tag != TEXT or node.text.strip():
+                self.places[node.tag].append(here)
+        self.paragraph_holders, self.titled = ({nodes[here].parent for here in self.places[tag]} for tag in ("p", "h1"))
+        self.paragraph_ends = {nodes[here].end for here in self.places["p"]}
+        self.marks = [node.furniture and self._in_context(here) for here, node in enumerate(nodes)]
+        self._mark_comment_lists()
+        self.density = self._densities()
+        self.sums = self._density_sums()
+        self.densest = self._find_densest()
+        self.best = self.densest[0]
+        self.path = dict.fromkeys(self._ancestry(self.best))
+        self.threshold = min(self.density[here] for here in self.path)
+
+    def _ends(self, here: int, tag: str) -> tuple[Node, ...]:
+        """The first and the last node of a kind in a subtree; nothing if it has none."""
+        places = self.places[tag]
+        first, last = bisect_left(places, here), bisect_left(places, self.nodes[here].end)
+        return (self.nodes[places[first]], self.nodes[places[last - 1]]) if first < last else ()
+
+    def _holds(self, here: int, *tags: str) -> bool:
+        return any(self._ends(here, tag) for tag in tags)
+
+    def _in_context(self, here: int) -> int:
+        """The mark of a node, now that what is in it and around it is known."""
+        node = self.nodes[here]
+        if node.furniture == DECLARED:
+            heads_text = node.tag == "header" and node.parent != 0 and node.parent in self.paragraph_holders
+            wraps = self._holds(here, "main") or (self._holds(here, "article") and self._holds(here, "h1"))
+            return MENTIONED if heads_text or wraps else DECLARED
+        if node.furniture == MENTIONED:
+            return MENTIONED if self._holds(here, *PARAGRAPHS) else NAMED
+        single_paragraph = len({text.block for text in self._ends(here, TEXT)}) < 2
+        return DECLARED if single_paragraph and not (node.in_content or self._holds(here, *DECLARING_TAGS)) else NAMED
+
+    def _mark_comment_lists(self) -> None:
+        """The container of nested articles goes with them, and so does its heading, unless it has paragraphs."""
+        for parent in (self.nodes[here].parent for here in self.places["article"] if self.marks[here] == NAMED):
+            if self.nodes[parent].tag in ("div", "section") and parent not in self.paragraph_holders:
+                self.marks[parent] = max(self.marks[parent], NAMED)
+
+    def _densities(self) -> list[float]:
+        nodes, weights, declared = self.nodes, [1.0], [False]
+        for node, mark in zip(nodes[1:], self.marks[1:]):
+            weights.append(weights[node.parent] * CHARACTER_WEIGHTS.get(mark, 1.0))
+            declared.append(declared[node.parent] or mark == DECLARED)
+        own = [math.ceil(len(node.text.strip()) * weight) for node, weight in zip(nodes, weights)]
+        linked = [node.in_link or furniture for node, furniture in zip(nodes, declared)]
         chars = _subtree_sums(nodes, own)
-        self.dropped = self._find_furniture(own, chars)
-        linked = [node.in_link or dropped for node, dropped in zip(nodes, self.dropped)]
         link_chars = _subtree_sums(nodes, (size * link for size, link in zip(own, linked)))
         tags = _subtree_sums(nodes, (node.tag != TEXT for node in nodes))
         link_tags = _subtree_sums(nodes, (link and node.tag != TEXT for node, link in zip(nodes, linked)))
         share = max(link_chars[0], 1) / max(chars[0], 1)
-        self.density = [
+        return [
             composite_density(size, count - 1, link_size, link_count, share)
             for size, count, link_size, link_count in zip(chars, tags, link_chars, link_tags)
         ]
-        self.paragraph_holders = {node.parent for node in nodes if node.tag == "p"}
-        self.sums = self._density_sums()
-        self.densest = self._find_densest()
-
-    def _find_furniture(self, own: list[int], chars: list[int]) -> list[bool]:
-        """A wrapper around the whole content is no furniture, whatever it is called."""
-        nodes = self.nodes
-        links = _subtree_sums(nodes, (node.tag == "a" and node.in_link for node in nodes))
-        plain = _subtree_sums(nodes, (0 if node.in_link else size for node, size in zip(nodes, own)))
-        mains, titles = (_subtree_sums(nodes, (node.tag == tag for node in nodes)) for tag in ("main", "h1"))
-        pieces = _subtree_sums(nodes, (node.furniture for node in nodes))
-        dropped = [False] * len(nodes)
-        for here, node in enumerate(nodes[1:], start=1):
-            most = plain[here] > plain[0] / 2
-            everything = plain[here] == plain[0] and pieces[here] > 1 and node.tag in ("div", "form")
-            named = node.furniture and not (mains[here] or (titles[here] and most) or everything)
-            menu = links[here] >= MENU_LINKS and plain[here] <= (1 - MENU_LINK_SHARE) * chars[here] and not most
-            dropped[here] = dropped[node.parent] or named or (menu and node.tag in CONTAINERS)
-        return dropped
 
     def _density_sums(self) -> list[float]:
         nodes = self.nodes
         sums, weights = [0.0] * len(nodes), [1.0] * len(nodes)
-        titled = {node.parent for node in nodes if node.tag == "h1"}
         for here, node in enumerate(nodes[1:], start=1):
-            weights[here] = DECLARED_WEIGHT if node.tag in DECLARING_TAGS or here in titled else weights[node.parent]
+            declared = node.tag in DECLARING_TAGS or here in self.titled
+            weights[here] = DECLARED_WEIGHT if declared else weights[node.parent]
             if nodes[node.parent].tag in CONTAINERS:
                 sums[node.parent] += weights[node.parent] * self.density[here]
         return sums
@@ -124,35 +171,97 @@ class _Page:
         rival = here in self.paragraph_holders and self.sums[here] >= RIVAL_SHARE * self.sums[best]
         return node.classes != "" or node.tag == "section" or rival
 
-    def content(self) -> range:
-        """The nodes from the first selected subtree to the last. An ``article`` is selected as a whole."""
-        nodes, path = self.nodes, list(self._ancestry(self.densest[0]))
-        threshold = min(self.density[here] for here in path)
-        scope = next((here for here in path if nodes[here].tag in DECLARING_TAGS), 0)
-        selected, here = [scope if nodes[scope].tag == "article" else path[0]], scope
+    def selected(self) -> list[int]:
+        """The subtrees of content in page order. An ``article`` around the best container takes its place."""
+        nodes = self.nodes
+        scope = next((here for here in self.path if nodes[here].tag in DECLARING_TAGS), 0)
+        found, here = {scope if nodes[scope].tag == "article" else self.best}, scope
         while here < nodes[scope].end:
-            dense = self.density[here] >= threshold and not self.dropped[here]
-            if dense and nodes[here].tag in BLOCKS and self._continues(self.densest[here], path[0]):
-                selected.append(self.densest[here])
+            dense = self.density[here] >= self.threshold and not self._is_furniture(here)
+            if dense and nodes[here].tag in BLOCKS and self._continues(self.densest[here], self.best):
+                found.add(self.densest[here])
             here = here + 1 if dense else nodes[here].end
-        return range(self._with_headings(min(selected), scope), max(nodes[here].end for here in selected))
+        return self._with_short_blocks(found.union(self._surrounding_text()), scope)
+
+    def _surrounding_text(self) -> Iterator[int]:
+        """The running text beside the best container, if that is a list or a quotation or stands under the title."""
+        nodes = self.nodes
+        for inner, outer in pairwise(self.path):
+            if nodes[inner].tag in DECLARING_TAGS or self._holds(inner, "h1"):
+                return
+            under_title = outer != 0 and (outer in self.titled or nodes[outer].in_content)
+            if not (under_title or nodes[inner].tag in RUNNING_TEXT):
+                return
+            here = outer + 1
+            while here < nodes[outer].end:
+                signed = any(text.in_link for text in self._ends(here, TEXT)[:1])  # A comment starts with its author.
+                if nodes[here].tag in RUNNING_TEXT or (here in self.paragraph_holders and not signed):
+                    yield here
+                here = nodes[here].end
+
+    def _with_short_blocks(self, found: set[int], scope: int) -> list[int]:
+        """Add what is too short to be dense: headings right before a found subtree, and paragraphs between two."""
+        nodes, subtrees, waiting, here = self.nodes, [], [], scope
+        while here < nodes[scope].end:
+            node, whole = nodes[here], True
+            between = subtrees and node.tag == "p" and node.parent == nodes[self.best].parent and self.density[here]
+            if self._is_furniture(here):
+                pass
+            elif here in found:
+                subtrees += [*waiting, here]
+                waiting = []
+            elif node.tag in HEADINGS or between:
+                waiting.append(here)
+            else:
+                waiting, whole = [] if node.text.strip() and not node.in_link else waiting, False
+            here = node.end if whole else here + 1
+        return subtrees
+
+    def _holds_title(self, here: int) -> bool:
+        """A title is an ``h1``, or an ``h2`` at the very start of its block's parent."""
+        if self._holds(here, "h2") and self._ends(here, TEXT)[:1] == self._ends(self.nodes[here].parent, TEXT)[:1]:
+            return True
+        return self._holds(here, "h1")
+
+    def _is_furniture(self, here: int, doubted: int = NAMED) -> bool:
+        """Whether a block goes with all below it. Marks from ``doubted`` on need no low density to back them."""
+        node, mark = self.nodes[here], self.marks[here]
+        if here in self.path or (node.tag not in BLOCKS and mark != DECLARED):
+            return False
+        if mark >= doubted:
+            return True
+        if self._holds_title(here):
+            return False
+        if mark == MENTIONED:
+            return self.density[here] <= MENTIONED_SHARE * self.threshold
+        if self.density[here] or self.nodes[node.parent].tag not in DIVISIONS or not self._holds(here, "a"):
+            return False
+        # Nothing but links. That is an advert or a menu, unless it is a list which belongs to the text around it.
+        introduced = here in self.paragraph_ends or here - 1 in self.paragraph_ends
+        return node.tag in DIVISIONS or (node.tag in LISTS and not (node.in_content or introduced))
 
-    def _with_headings(self, first: int, scope: int) -> int:
-        """Headings are too short to be dense, so those right before the content are added to it."""
-        heading, start = 0, None
-        for here in range(scope, first):
-            node = self.nodes[here]
-            if node.tag in HEADINGS and not self.dropped[here]:
-                heading, start = node.end, start or here
-            elif here >= heading and node.text.strip() and not self.dropped[here]:
-                start = None
-        return start or first
+    def content(self) -> list[Node]:
+        """The text nodes of the selected subtrees. Named blocks stay where only headings would be left without them."""
+        subtrees = self.selected()
+        for doubted in (NAMED, DECLARED):
+            texts, has_body = [], False
+            for here in subtrees:
+                end, heading_end = self.nodes[here].end, 0
+                while here < end:
+                    node = self.nodes[here]
+                    heading_end = node.end if node.tag in HEADINGS else heading_end
+                    if node.text:
+                        texts.append(node)
+                        has_body = has_body or (here >= heading_end and not node.text.isspace())
+                    here = node.end if self._is_furniture(here, doubted) else here + 1
+            if has_body:
+                break
+        return texts
 
 
 def main_text(html: str) -> str:
     """The blocks of a page's content in page order, each with single spaces and trimmed, joined by blank lines."""
-    page = _Page(html)
-    texts = (page.nodes[here] for here in page.content() if page.nodes[here].text and not page.dropped[here])
+    texts = Page(html).content()
     blocks = ("".join(node.text for node in block).split() for _, block in groupby(texts, lambda node: node.block))
     return "\n\n".join(" ".join(words) for words in blocks if words)
 

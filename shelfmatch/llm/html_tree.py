@@ -6,7 +6,8 @@ from dataclasses import dataclass
 from html.parser import HTMLParser
 
 # Kinds of HTML elements.
-PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6 pre li dt dd th caption figcaption address summary".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+PARAGRAPHS = HEADINGS | frozenset("p pre li dt dd th caption figcaption address summary".split())
 CONTAINERS = frozenset(
     "article aside blockquote body center details dialog div dl fieldset figure footer form header hgroup "
     "main menu nav ol section table tbody td tfoot thead tr ul".split()
@@ -28,37 +29,56 @@ ENDED_BY = {
 }
 
 # What pages call their furniture: elements, ARIA roles, and words in class names and ids.
-FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
+FURNITURE_TAGS = frozenset("aside dialog footer header menu nav".split())
 FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
 FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments consent cookie "
     "cookies footer gdpr header masthead menu modal nav navbar navigation newsletter notice pagination popup promo "
     "related replies reply share sidebar social sponsor sponsored subscribe widget".split()
 )
+# Words in such names that say where or what shape something is, and not what it is.
+LAYOUT_WORDS = frozenset(
+    "area articles bar block body bottom box button buttons container content form icons inner item items left link "
+    "links list main panel posts right section signup slot stories text top unit widget wrap wrapper".split()
+)
 # Class names that describe a state or a topic, or the head of the article itself.
 _NOT_FURNITURE = re.compile(r"(has|with|no|tag|category)[-_].*|(article|entry|post|story)[-_]*header", re.IGNORECASE)
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_OVERLONG_REFERENCE = re.compile(r"&#0*(\d{8})\d+")
+# Eight digits after the leading zeros are already out of range, whatever follows them.
+_DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 TEXT = "#text"
 
+# How surely a node is furniture: a name only mentions some, a name ends in some, or the markup declares it.
+UNMARKED, MENTIONED, NAMED, DECLARED = range(4)
+
 
 @dataclass(slots=True)
 class Node:
     """Nodes are listed in page order, so a node's subtree is the nodes from itself up to ``end``.
 
-    Text nodes of the same ``block`` belong to one paragraph.
+    Text nodes of the same ``block`` belong to one paragraph. An element is ``in_content`` within an ``article`` or
+    a ``main``.
     """
 
     tag: str
     parent: int
     end: int = 0
     in_link: bool = False
-    furniture: bool = False
+    furniture: int = UNMARKED
     classes: str = ""
     text: str = ""
     block: int = 0
+    in_content: bool = False
+
+
+def _judge_name(name: str, harmless: set[str]) -> int:
+    """``reader-comments-list`` names furniture, while ``social-history`` only mentions some."""
+    words = [] if _NOT_FURNITURE.fullmatch(name) else [word.lower() for word in _NAME_WORD.findall(name)]
+    found = FURNITURE_WORDS.intersection(words) - harmless
+    last = next((word for word in reversed(words) if word not in LAYOUT_WORDS), None)
+    return NAMED if last in found else MENTIONED if found else UNMARKED
 
 
 class _Builder(HTMLParser):
@@ -89,10 +109,11 @@ class _Builder(HTMLParser):
         if hidden and self.unseen_from is None:
             self.unseen_from = here
         in_link = self.nodes[parent].in_link or (tag == "a" and "href" in named)
-        furniture = self._is_furniture(tag, named)
-        self.nodes.append(Node(tag, parent, in_link=in_link, furniture=furniture, classes=named.get("class", "")))
+        node = Node(tag, parent, in_link=in_link, furniture=self._furniture(tag, named), classes=named.get("class", ""))
+        self.nodes.append(node)
         self.open.append(here)
         self.open_tags[tag] += 1
+        node.in_content = self.open_tags["article"] + self.open_tags["main"] > 0
         if tag in BLOCKS:
             self.open_blocks.append(here)
             self.block += self.unseen_from is None
@@ -119,14 +140,17 @@ class _Builder(HTMLParser):
             self.unseen_from = None
         return node.tag
 
-    def _is_furniture(self, tag: str, named: dict[str, str]) -> bool:
-        labels = {tag} & FURNITURE_TAGS
-        for name in f"{named.get('class', '')} {named.get('id', '') if tag not in PARAGRAPHS else ''}".split():
-            if not _NOT_FURNITURE.fullmatch(name) and not self.open_tags["pre"]:
-                labels |= FURNITURE_WORDS.intersection(word.lower() for word in _NAME_WORD.findall(name))
-        if self.open_tags["article"]:
-            labels.discard("header")
-        return bool(labels) or named.get("role") in FURNITURE_ROLES
+    def _furniture(self, tag: str, named: dict[str, str]) -> int:
+        """A form may wrap a whole page, and an article within another is usually a comment on it."""
+        own_head = {"header"} if any(self.open_tags[holder] for holder in ("article", "main", "section")) else set()
+        if tag in FURNITURE_TAGS - own_head or named.get("role") in FURNITURE_ROLES:
+            return DECLARED
+        if tag == "form" or (tag == "article" and self.open_tags[tag]):
+            return NAMED
+        if tag not in BLOCKS or tag in HEADINGS or self.open_tags["pre"]:
+            return UNMARKED
+        names = f"{named.get('class', '')} {named.get('id', '') if tag in CONTAINERS else ''}".split()
+        return max((_judge_name(name, own_head) for name in names), default=UNMARKED)
 
     def finish(self) -> list[Node]:
         self.close()
@@ -139,5 +163,5 @@ def parse_page(html: str) -> list[Node]:
     """The nodes of a page under one ``body``. Missing end tags are implied and stray ones ignored."""
     builder = _Builder()
     # The standard parser raises on unknown marked sections and on numeric references of thousands of digits.
-    builder.feed(_OVERLONG_REFERENCE.sub(r"&#\1", html.replace("<![", "<!-[")))
+    builder.feed(_DECIMAL_REFERENCE.sub(r"&#\1", html.replace("<![", "<!-[")))
     return builder.finish()

@@ -2,14 +2,15 @@
 
 import html
 import math
+import random
 import re
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from shelfmatch.llm import queries
-from shelfmatch.llm.html_extraction import composite_density, extract_main_text, main_text
+from shelfmatch.llm import html_extraction, queries
+from shelfmatch.llm.html_extraction import Page, composite_density, extract_main_text, main_text
 from shelfmatch.sources.tables import read_table
 from tests.compare import assert_same_rows
 from tests.frames import frame
@@ -22,6 +23,11 @@ LINKS = "<ul>" + "".join(f'<li><a href="/{number}">Section {number}</a>' for num
 SCRAPS = "<p>|</p>|<div>|</div>|<a href>|</b>|<li>|<td>|<tr>|<svg>|<![x|<!--|<|&#|x| ".split("|")
 COMMENT = f'<div><a href="/user">A reader</a><p>{prose(7, 50)}</p></div>'
 NOISE = prose(9, 400)
+INNER = "".join(f"<p>{block}</p>" for block in BLOCKS[1:5])
+NESTED = f"<article>{COMMENT}</article>"
+SUBTITLE = TITLE.replace("h1", "h2")
+ADVERT = '<div><a href="/buy">Buy two and get one free</a></div>'
+TEASER = '<p><a href="/other">Another story that you may like</a> today</p>'
 
 LAYOUTS = {
     "elements": f"<header>Site{LINKS}</header><article>{TITLE}{BODY}</article><aside>{NOISE}</aside><footer>c</footer>",
@@ -34,6 +40,20 @@ LAYOUTS = {
     "unnamed comments": f"{LINKS}<div>{TITLE}{BODY}</div><div>{COMMENT * 8}</div><div>{prose(8, 25)}</div>",
     "article header": f"<main><article><header>{TITLE}</header><div>{BODY}</div><footer>Tags</footer></article></main>",
     "wrapping form": f'<form><div class="layout-sidebar">{LINKS}<div>{TITLE}{BODY}</div></div></form>',
+    "state in a name": f'<nav>{LINKS}</nav><article class="post comments-open">{SUBTITLE}{BODY}</article><footer>c',
+    "named wrapper": f'<header><h1>Site</h1></header><div class="sidebar-right"><div>{SUBTITLE}{BODY}</div></div>',
+    "named body": f'<main>{TITLE}<div class="text-widget">{BODY}</div></main>',
+    "topic in an id": f'<article>{TITLE}{PARTS[0]}<section id="social-history">{PARTS[1]}</section></article>',
+    "header in main": f"{LINKS}<main><header>{TITLE}</header>{BODY}</main>",
+    "header in a division": f"{LINKS}<div><header>{TITLE}</header>{BODY}</div>",
+    "nested comments": f"<article>{TITLE}{BODY}<section><h2>Replies</h2>{NESTED * 9}</section>",
+    "named inside": f'<article>{TITLE}{BODY}<div class="share-this">Share</div><div id="comments">{COMMENT * 9}</div>',
+    "advert inside": f"<article>{TITLE}{PARTS[0]}{ADVERT}{PARTS[1]}</article>",
+    "advert between": f"{LINKS}<section>{TITLE}{PARTS[0]}</section>{ADVERT}<section>{PARTS[1]}</section>",
+    "short ends": f"{LINKS}<main>{TITLE}<section>{INNER}</section><p>{BLOCKS[5]}</p><div>{COMMENT * 2}</div></main>",
+    "long quotation": f"{LINKS}<div>{SUBTITLE}<blockquote>{INNER}</blockquote><p>{BLOCKS[5]}</p></div><div>Imprint",
+    "linked title": f'{LINKS}<article><div><h2><a href="/">{BLOCKS[0]}</a></h2></div>{BODY}</article>',
+    "many teasers": f"<div>{TEASER * 60}</div><div>{SUBTITLE}{BODY}</div>",
     "interrupted": (
         f'<div class="cookie-notice">{NOISE}</div><div>{TITLE}<div class="ad">Buy</div>{LINKS}<script>"</p>"</script>'
         f"<form>Sign up<button>Go</button></form><p hidden>No</p><style>p {{}}</style><!-- <p>No -->{BODY}</div>"
@@ -46,12 +66,76 @@ def test_the_article_is_found_whole(layout):
     assert main_text(f"<html><head><title>Site</title></head><body>{LAYOUTS[layout]}") == "\n\n".join(BLOCKS)
 
 
+def test_it_is_the_density_that_tells_the_article_from_teasers(monkeypatch):
+    monkeypatch.setattr(html_extraction, "composite_density", lambda *_counts: 1.0)
+    assert BLOCKS[1] not in main_text(LAYOUTS["many teasers"])
+
+
+def random_tree(rng: random.Random, depth: int) -> tuple:
+    """``(tag, children)``, where a child is a tree or a text."""
+    if depth == 0 or rng.random() < 0.3:
+        text = prose(rng.randrange(999), rng.choice([1, 4, 30])).strip()
+        return "p", rng.choice([[text], [("a", [text])], [text, ("a", ["more"])]])
+    return "div", [random_tree(rng, depth - 1) for _ in range(rng.randint(1, 5))]
+
+
+def markup(tree: tuple | str) -> str:
+    return tree if isinstance(tree, str) else f"<{tree[0]} href>{''.join(map(markup, tree[1]))}</{tree[0]}>"
+
+
+def counts(tree: tuple | str, linked: bool = False) -> list[int]:
+    """Characters, tags, link characters and link tags."""
+    if isinstance(tree, str):
+        return [len(tree), 0, len(tree) * linked, 0]
+    below = (counts(child, tree[0] == "a") for child in tree[1])
+    return [sum(column) for column in zip([0, 1, 0, tree[0] == "a"], *below)]
+
+
+def plain_selection(tree: tuple, share: float, least: float = math.inf) -> tuple[float, float]:
+    """The largest density sum in a tree, and the least density on the path to its container."""
+
+    def density(node: tuple | str) -> float:
+        chars, tags, link_chars, link_tags = counts(node)
+        return composite_density(chars, tags - 1, link_chars, link_tags, share)
+
+    least = min(least, density(tree))
+    below = [plain_selection(child, share, least) for child in tree[1] if child[0] == "div"]
+    return max([(sum(map(density, tree[1])), least), *below], key=lambda found: found[0])
+
+
+def test_the_selection_equals_a_recursive_one_on_random_layouts():
+    for rng in map(random.Random, range(200)):
+        body = ("body", [random_tree(rng, 3) for _ in range(3)])
+        page, (chars, _, link_chars, _) = Page(markup(body)), counts(body)
+        expected = plain_selection(body, max(link_chars, 1) / chars)
+        assert (page.sums[page.best], page.threshold) == pytest.approx(expected)
+        assert any(here <= page.best < page.nodes[here].end for here in page.selected())
+
+
+def test_links_that_belong_to_the_text_stay():
+    sources = "<ul>" + "".join(f'<li><a href="/{name}">{name}</a></li>' for name in "abc") + "</ul>"
+    note = '<p>See the <a class="related-link" href="/">report</a> for <span class="ad">more</span>.</p>'
+    expected = "\n\n".join([*BLOCKS, "See the report for more.", *"abc"])
+    for tag in ("article", "div"):
+        assert main_text(f"{LINKS}<{tag}>{TITLE}{BODY}{note}\n{sources}</{tag}>") == expected
+
+
+def test_a_named_block_stays_if_it_is_all_the_text_there_is():
+    page = '<main><h1>A rather long title for this</h1><div class="notice">Closed</div></main>'
+    assert main_text(page) == "A rather long title for this\n\nClosed"
+    assert main_text('<div class="ad">Buy it</div><article></article>') == ""
+
+
 def test_the_density_is_the_published_formula():
     base = math.log(100 / 80 * 20 + 0.25 * 100 + math.e)
     assert composite_density(100, 4, 20, 2, 0.25) == pytest.approx(100 / 4 * math.log(100 / 20 * 4 / 2, base))
     assert composite_density(30, 3, 30, 3, 0.25) == composite_density(0, 0, 0, 0, 0.25) == 0
 
 
+def test_leading_zeros_do_not_change_a_reference():
+    assert main_text(f"<p>&#000000065;&#{'0' * 5000}66;&#x000000043;&#000;") == "ABC\ufffd"
+
+
 def test_references_white_space_and_inline_markup():
     page = "<p> A&amp;B &lt;i&gt;\n\t caf&#233; un<b>bro</b>ken <a href=/>link</a><br>on <p><b>open<br><p>&amp;lt;</p>"
     assert main_text(page) == "A&B <i> café unbroken link on\n\nopen\n\n&lt;"
