@@ -1,13 +1,14 @@
 """Document fingerprints by a homomorphic multiset hash (Bellare and Micciancio, 1997).
 
 Each paragraph, a line that is not empty, is hashed to a wide vector, and a fingerprint is the sum of
-these vectors modulo 2^16. So the order of paragraphs does not matter while their number does, and
+these vectors modulo 2^64. So the order of paragraphs does not matter while their number does, and
 inserting or deleting one is an addition or a subtraction that needs none of the other text. The
 fingerprints of documents add up in the same way to that of a source or a shard, however its rows are ordered.
 
-The first lanes are uniform over all their bits and decide equality. The others are +1 or -1, so that
-their sums are a random projection of the multiset (Alon, Matias and Szegedy, 1996), from which the
-overlap of two documents can be read. The width guards against accidents, not against an adversary.
+The first lanes are uniform over all their bits and decide equality. Each of the others holds two numbers
+that are +1 or -1, so that their sums are a random projection of the multiset (Alon, Matias and Szegedy, 1996).
+The overlap of two texts can be read from it while no paragraph has a billion copies. The width guards against
+accidents, not against an adversary.
 """
 
 from collections.abc import Iterable, Iterator
@@ -21,13 +22,13 @@ from pyspark.sql.types import BinaryType, DoubleType
 
 from shelfmatch.llm.arrays import binary_cells, flat_bytes, run_edges
 
-LANE_TYPE = np.dtype("<u2")
-UNIFORM_LANES = 64
-SIGN_LANES = 192
-LANES = UNIFORM_LANES + SIGN_LANES
+LANE_TYPE = np.dtype("<u8")
+UNIFORM_LANES = 16
+SIGNS = 192
+LANES = UNIFORM_LANES + SIGNS // 2
 
 _UNIFORM_BYTES = UNIFORM_LANES * LANE_TYPE.itemsize
-_DIGEST_BYTES = _UNIFORM_BYTES + SIGN_LANES // 8
+_DIGEST_BYTES = _UNIFORM_BYTES + SIGNS // 8
 _PARAGRAPHS_AT_ONCE = 2**12
 
 
@@ -40,9 +41,10 @@ def _sums(texts: pa.Array) -> np.ndarray:
             some = filter(None, paragraphs[first : first + _PARAGRAPHS_AT_ONCE])
             digests = b"".join([shake_128(paragraph).digest(_DIGEST_BYTES) for paragraph in some])
             rows = np.frombuffer(digests, np.uint8).reshape(-1, _DIGEST_BYTES)
-            ones = np.unpackbits(rows[:, _UNIFORM_BYTES:], axis=1).sum(axis=0, dtype=LANE_TYPE)
+            ones = np.unpackbits(rows[:, _UNIFORM_BYTES:], axis=1).sum(axis=0, dtype=np.uint16)
+            signs = 2 * ones.astype(LANE_TYPE) - len(rows)
             total[:UNIFORM_LANES] += rows[:, :_UNIFORM_BYTES].view(LANE_TYPE).sum(axis=0, dtype=LANE_TYPE)
-            total[UNIFORM_LANES:] += 2 * ones - len(rows)
+            total[UNIFORM_LANES:] += signs[::2] + (signs[1::2] << 32)
     return sums
 
 
@@ -51,6 +53,13 @@ def _matrix(fingerprints: pa.Array) -> np.ndarray:
     return flat_bytes(filled)[0].view(LANE_TYPE).reshape(len(fingerprints), LANES)
 
 
+def _projections(matrix: np.ndarray) -> np.ndarray:
+    """The sums of signs. A negative one in the low half of a lane has borrowed from the high half."""
+    lanes = matrix[:, UNIFORM_LANES:].astype(np.int64)
+    low = lanes.astype(np.int32)
+    return np.hstack([low, (lanes - low) >> 32]).astype(float)
+
+
 def _cells(matrix: np.ndarray) -> pa.Array:
     return binary_cells(matrix.ravel(), np.arange(len(matrix) + 1) * LANES)
 
@@ -77,7 +86,7 @@ def likeness(left: pa.Array, right: pa.Array) -> pa.Array:
     It is 1 exactly when the fingerprints are equal. Null stands for an empty text.
     """
     first, second = _matrix(left), _matrix(right)
-    ours, theirs = (lanes[:, UNIFORM_LANES:].view("<i2").astype(np.int64) for lanes in (first, second))
+    ours, theirs = _projections(first), _projections(second)
     shared = np.einsum("ij,ij->i", ours, theirs).clip(0)
     ours -= theirs
     unshared = np.einsum("ij,ij->i", ours, ours).clip(1)

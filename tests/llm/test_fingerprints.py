@@ -1,20 +1,41 @@
 """The algebra of fingerprints, and their likeness against counting paragraphs."""
 
+from collections import Counter
+from hashlib import shake_128
+
 import pytest
 
 from shelfmatch.llm.fingerprints import LANES, compare_versions, fingerprint, revise
 from tests.frames import evaluate, frame
-from tests.llm.samples import ODD_TEXTS, with_clashing_columns
+from tests.llm.samples import ODD_TEXTS, prose, with_clashing_columns
 
 
 def lines(numbers) -> str:
     return "\n".join(f"Paragraph {number}." for number in numbers)
 
 
+def plain_fingerprint(text: str | None) -> bytes:
+    lanes = [0] * LANES
+    for paragraph, copies in Counter(filter(None, (text or "").encode().splitlines())).items():
+        digest = shake_128(paragraph).digest(152)
+        uniform = [int.from_bytes(digest[first : first + 8], "little") for first in range(0, 128, 8)]
+        signs = [2 * int(bit) - 1 for bit in f"{int.from_bytes(digest[128:]):0192b}"]
+        vector = uniform + [low + high * 2**32 for low, high in zip(signs[::2], signs[1::2])]
+        lanes = [lane + copies * value for lane, value in zip(lanes, vector)]
+    return b"".join((lane % 2**64).to_bytes(8, "little") for lane in lanes)
+
+
+def test_a_fingerprint_is_the_sum_of_its_paragraphs_however_many_copies_they_have(spark):
+    texts = [*ODD_TEXTS, prose(0, 3000), "x\n" * 2**16, "x\n" * 2**20]
+    found = evaluate(spark, fingerprint, texts)
+    assert [found[text] for text in texts] == [plain_fingerprint(text) for text in texts]
+    assert len({found[text] for text in ["", *texts[-2:]]}) == 3
+
+
 def test_order_does_not_count_but_content_and_repeats_do(spark):
     found = evaluate(spark, fingerprint, ["a\nb", "b\r\n\na\n", "a\nb\nb", "a\nB", "ab", "a\nb ", "", "\n\n", None])
     assert found["a\nb"] == found["b\r\n\na\n"]
-    assert found[""] == found["\n\n"] == found[None] == bytes(2 * LANES)
+    assert found[""] == found["\n\n"] == found[None] == bytes(8 * LANES)
     assert len(set(found.values())) == 6
 
 

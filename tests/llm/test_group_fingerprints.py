@@ -18,6 +18,11 @@ def test_a_group_may_span_batches_and_partitions(spark):
     assert_same_rows(group_fingerprints(docs, "source"), of_joined_texts(docs))
 
 
+def test_a_million_copies_of_a_paragraph_count(spark):
+    rows = [(None, "x\n" * 2**16, "en", "boilerplate")] * 16 + [(None, "x\n" * 2**16, "en", "one"), (None, "")]
+    assert len({row.fingerprint for row in group_fingerprints(documents(spark, rows), "source").collect()}) == 3
+
+
 def test_changes_are_applied_without_the_rest_of_the_corpus(spark):
     staying = [(number, prose(number, 40), "en", source) for number, source in enumerate(["a", "a", "b", None])]
     leaving, coming = [staying[0], (7, "gone", "en", None), (8, "all", "en", "emptied")], [(9, "new", "en", "c")]
