@@ -32,9 +32,6 @@ RECALL = 0.95
 CALIBRATION_QUERIES = 256
 WIDENING = 1.1
 
-# The sample also ends at this many components, so that wide vectors do not fill the memory.
-SAMPLE_COMPONENTS = 2**24
-
 # Queries that one task brings to a shard, and that it scores or routes at once.
 QUERIES_PER_TILE = 4096
 QUERIES_AT_ONCE = 128
@@ -47,7 +44,10 @@ _MODEL_KIND = "vector index"
 
 @dataclass(frozen=True)
 class TreeSettings:
-    """``sample_size`` bounds the vectors that the tree is fitted on; ``leaf_size`` counts vectors of that sample."""
+    """``sample_size`` bounds the vectors that the tree is fitted on; ``leaf_size`` counts vectors of that sample.
+
+    The sample is fitted in one process, with about 32 bytes per component: 130 MB by default at 64 dimensions.
+    """
 
     sample_size: int = 65_536
     branching: int = 32
@@ -166,8 +166,7 @@ class VectorIndex:
         rows, totals = materialize_measured(
             _usable(vectors), "vectors", rows=F.count("*"), width=F.max(F.size("embedding"))
         )
-        width = totals["width"] or 1
-        limit = max(min(settings.sample_size, SAMPLE_COMPONENTS // width), 1)
+        width, limit = totals["width"] or 1, settings.sample_size
         draw = F.pmod(F.xxhash64("vec_id", F.lit(settings.seed)), F.lit(max(totals["rows"], 1)))
         sample = rows.where(draw < limit).orderBy(draw, "vec_id").limit(limit).toArrow()
         points = _matrix(sample["embedding"], width) if len(sample) else np.zeros((1, width))
