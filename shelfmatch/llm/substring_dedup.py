@@ -4,6 +4,7 @@ A *window* is a string of ``min_length`` bytes. No task can hold a suffix array
 windows are dealt into shards by their content, and each shard gets a suffix array of its own:
 
 1. Documents are hashed into blocks of a few megabytes. This is the only shuffle of all the text.
+   A text that would overfill a block goes as overlapping segments, whose results are merged in the end.
 2. A window's *anchor* is the least hash among its shorter substrings, so equal windows have equal
    anchors and neighbors mostly share one. A census of the anchors shows which occur in several
    documents. Only their windows can be repeats.
@@ -31,6 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from shelfmatch.llm.arrays import SPLITMIX, binary_cells, flat_bytes, gathered, offsets_of, ranges, run_edges, scramble
+from shelfmatch.llm.long_texts import SPANS, remove_spans, segments
 from shelfmatch.llm.rows import utf8
 from shelfmatch.llm.suffix_array import WORD, adjacent_common_prefixes, suffix_array, words_at
 from shelfmatch.operators.joins import task_count
@@ -44,6 +46,7 @@ BLOCK_BYTES = 2**21
 BUCKET_BYTES = 2**23
 SHARD_BYTES = 2**21
 ROW_BYTES = 64
+SEGMENTS_PER_BLOCK = 4
 
 # Buckets or shards per task, and the bytes of their messages that are read at once.
 ADDRESSES_PER_TASK = 4
@@ -322,8 +325,8 @@ def _cut_documents(rows: pa.Table, answers: pa.Table, layout: _Layout) -> pa.Tab
     )
 
 
-def deal_into_blocks(docs: DataFrame, block_bytes: float) -> tuple[DataFrame, int]:
-    """``block, owner, text, row`` for every row, in blocks of about ``block_bytes``, and the size of them all.
+def deal_into_blocks(docs: DataFrame, block_bytes: float) -> tuple[DataFrame, int, int]:
+    """``block, owner, text, row`` in blocks of about ``block_bytes``, with the size of all rows and of the largest.
 
     A row must reach the same block every time it is read, so the block is a hash of its id and text. No hash
     tells the repeats of one row apart. Where they would overfill a block, the rows are numbered and written down.
@@ -335,11 +338,12 @@ def deal_into_blocks(docs: DataFrame, block_bytes: float) -> tuple[DataFrame, in
         F.struct("*").dropFields("text").alias("row"),
     )
     load = F.octet_length("text").cast("long") + ROW_BYTES
-    alike = rows.groupBy("block").agg(F.sum(load).alias("size"), (F.sum(load) - F.max(load)).alias("repeats"))
-    size, repeats = alike.agg(F.zeroifnull(F.sum("size")), F.zeroifnull(F.max("repeats"))).first()
+    alike = rows.groupBy("block").agg(F.sum(load).alias("size"), F.max(load).alias("largest"))
+    totals = (F.sum("size"), F.max("largest"), F.max(F.col("size") - F.col("largest")))
+    size, largest, repeats = alike.agg(*map(F.zeroifnull, totals)).first()
     if repeats > block_bytes:
         rows = materialize(rows.withColumn("block", F.xxhash64(F.monotonically_increasing_id())), "numbered")
-    return rows.withColumn("block", F.pmod("block", F.lit(int(size / block_bytes) + 1))), size
+    return rows.withColumn("block", F.pmod("block", F.lit(int(size / block_bytes) + 1))), size, largest
 
 
 def remove_repeats(
@@ -356,28 +360,46 @@ def remove_repeats(
     Matches are judged on the input and never cross documents. Repeats within one document stay, and
     so do those between rows of the same id. A null text is empty, a null id comes after all others,
     and an empty table gives no rows. With ``whole_characters``, a character that is covered in part stays.
+    A text of any length is searched whole, and needs only a few times its own size in one task.
 
     ``scale`` multiplies what a task holds at once. Neither it nor ``hot_passages`` changes the result.
     """
     if min_length < SHORTEST_WINDOW:
         raise ValueError(f"min_length must be at least {SHORTEST_WINDOW}, got {min_length}")
-    rows, size = deal_into_blocks(docs.drop("kept", "removed"), scale * BLOCK_BYTES)
+    docs, block_bytes = docs.drop("kept", "removed"), scale * BLOCK_BYTES
+    rows, size, largest = deal_into_blocks(docs, block_bytes)
     buckets, shards = (int(size / scale / unit) + 1 for unit in (BUCKET_BYTES, SHARD_BYTES))
     layout = _Layout(min_length, buckets, shards, hot_passages, whole_characters)
+    cut = _search_segments(docs, block_bytes, layout) if largest > block_bytes else _search_blocks(rows, layout)
+    return cut.select("row.*", "kept", "removed")
+
+
+def _search_blocks(rows: DataFrame, layout: _Layout) -> DataFrame:
     blocks = rows.groupBy("block")
     anchors = blocks.applyInArrow(lambda block: _announce_anchors(block, layout), _ANCHORS)
-    census = _answers(anchors, buckets, _Bucket, layout)
+    census = _answers(anchors, layout.buckets, _Bucket, layout)
     passages = blocks.cogroup(census.groupBy("block")).applyInArrow(
         lambda block, replies: _send_passages(block, replies, layout), _PASSAGES
     )
-    verdicts = _answers(passages, shards, _Shard, layout)
+    verdicts = _answers(passages, layout.shards, _Shard, layout)
     answers = census.withColumn("of_census", F.lit(True)).union(verdicts.withColumn("of_census", F.lit(False)))
-    spans = F.lit(None).cast("array<struct<start: long, end: long>>")
+    spans = F.lit(None).cast(SPANS)
     schema = rows.select("row", F.col("text").alias("kept"), spans.alias("removed")).schema.toNullable()
-    cut = blocks.cogroup(answers.groupBy("block")).applyInArrow(
+    return blocks.cogroup(answers.groupBy("block")).applyInArrow(
         lambda block, replies: _cut_documents(block, replies, layout).cast(to_arrow_schema(schema)), schema
     )
-    return cut.select("row.*", "kept", "removed")
+
+
+def _search_segments(docs: DataFrame, block_bytes: float, layout: _Layout) -> DataFrame:
+    """``_search_blocks`` with long texts in segments. Any two windows that touch lie together in one of them."""
+    rows = docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("row"))
+    is_long = F.octet_length(utf8("text")) > block_bytes
+    long = materialize(rows.where(is_long).withColumn("number", F.monotonically_increasing_id()), "long-texts")
+    pieces = segments(long.drop("row"), int(block_bytes / SEGMENTS_PER_BLOCK) + 1, 2 * layout.min_length)
+    short = rows.where(~is_long).unionByName(materialize(pieces, "segments"), allowMissingColumns=True)
+    cut = _search_blocks(deal_into_blocks(short, block_bytes)[0], layout).select("row.*", "kept", "removed")
+    cut, whole = materialize(cut, "cut-segments"), F.col("number").isNull()
+    return cut.where(whole).select("row", "kept", "removed").union(remove_spans(long, cut.where(~whole)))
 
 
 def drop_repeated_passages(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:

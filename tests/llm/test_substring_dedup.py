@@ -78,7 +78,7 @@ def test_the_repeats_of_one_row_spread_over_blocks_and_are_cut_alike(spark):
     quoted, own = prose(1, 30), prose(2, 30)
     rows = [(1, quoted), (9, own)] + [(5, quoted + own)] * 1000 + [(None, own + prose(3, 30))] * 1000
     docs, block_bytes = documents(spark, rows), 20_000
-    dealt, _ = deal_into_blocks(docs, block_bytes)
+    dealt, *_ = deal_into_blocks(docs, block_bytes)
     loads = dealt.selectExpr("block", "octet_length(text) AS size").groupBy("block").sum("size").collect()
     assert max(size for _, size in loads) < 2 * block_bytes
 
@@ -86,6 +86,20 @@ def test_the_repeats_of_one_row_spread_over_blocks_and_are_cut_alike(spark):
     assert_same_rows([(row.doc_id, row.kept, list(map(tuple, row.removed))) for row in found], every_window(rows, 50))
 
 
+@pytest.mark.parametrize("whole_characters", [False, True])
+def test_texts_far_longer_than_a_block_are_cut_as_if_they_were_whole(spark, whole_characters):
+    rng, pool, line = random.Random(0), "日本é" + prose(1, 3000), prose(2, 12)
+    quotes = (pool[(start := rng.randrange(len(pool))) : start + rng.randint(40, 70)] for _ in range(900))
+    rows = [(1, pool), (2, line * 3), (3, line * 900), (4, text := "".join(quotes)), (4, text), (None, prose(3, 4000))]
+    docs = documents(spark, rows)
+    found = remove_repeats(docs, scale=0.004, whole_characters=whole_characters)
+    cuts = [(row.doc_id, row.kept, list(map(tuple, row.removed))) for row in found.collect()]
+    if whole_characters:
+        assert_same_rows(found, remove_repeats(docs, whole_characters=True))
+    else:
+        assert_same_rows(cuts, every_window(rows, 50))
+
+
 def test_cut_documents_stay_valid_text_and_emptied_ones_go(spark):
     shared = "x" * 30 + "y" * 30
     docs = documents(spark, [(1, f"á{shared}é"), (2, f"<š{shared}è>"), (3, shared), (4, None)])
