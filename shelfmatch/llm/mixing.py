@@ -179,13 +179,19 @@ class Mix:
         )
 
     def usage(self) -> DataFrame:
-        """``doc_id, size, source_size, target, taken, source`` for every document. ``taken`` counts repeats."""
+        """``doc_id, size, source_size, target, taken, source, shards`` for every document.
+
+        ``taken`` counts repeats, and ``shards`` lists the output shards that hold any of those words.
+        """
         place = ["stream", "end", "size"]
-        taken = self.excerpts().groupBy(*place, "row_key").agg(F.sum("length").alias("taken"))
+        taken = self.excerpts().groupBy(*place, "row_key").agg(
+            F.sum("length").alias("taken"), F.sort_array(F.collect_set("shard")).alias("shards")
+        )
+        shards = F.coalesce("shards", F.array().cast("array<long>")).alias("shards")
         counted = self.documents.join(taken, [*place, "row_key"], "left").fillna({"taken": 0})
         targets = self.sources.select("stream", "source_size", "target", "members")
         return join_groups(counted, targets, ["stream"], "members", self.document_count).select(
-            "row_key.doc_id", "size", "source_size", "target", "taken", "source"
+            "row_key.doc_id", "size", "source_size", "target", "taken", "source", shards
         )
 
     def blocks(self) -> DataFrame:
@@ -200,7 +206,8 @@ class Mix:
     def as_documents(self) -> DataFrame:
         """The mix in the columns of ``docs``: each document once per epoch in which any of it is taken.
 
-        A document that is taken in part has only those words, each with the white space that followed it.
+        A document that is taken in part has one row for each unbroken stretch of its taken words, each word with the
+        white space that followed it. So no row holds a text that its document does not.
         """
 
         def use_of(part: Column) -> Column:
@@ -213,9 +220,13 @@ class Mix:
         whole = F.aggregate("parts.length", F.lit(0).cast("long"), lambda a, b: a + b) == F.col("parts")[0]["size"]
         # Passing the words through a one-element array splits the text once, however many parts there are.
         words = F.array(F.regexp_extract_all("row.text", F.lit(WORD + SPACE), 0))
-        taken = F.transform(words, lambda found: F.flatten(F.transform("parts", lambda part: _words_of(found, part))))
-        text = F.when(whole, F.col("row.text")).otherwise(F.array_join(taken[0], ""))
-        return parts.select(F.col("row").withField("text", text).alias("row")).select("row.*")
+
+        def cut(found: Column) -> Column:
+            return F.transform(_stretches(F.col("parts")), lambda stretch: F.array_join(_words_of(found, stretch), ""))
+
+        texts = F.when(whole, F.array("row.text")).otherwise(F.transform(words, cut)[0])
+        rows = parts.select("row", F.explode(texts).alias("text"))
+        return rows.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 
     def _with_rows(self, excerpt: Column) -> DataFrame:
         """Each taken document's ``row`` with its sorted ``excerpts``: one per block and epoch that it spans."""
@@ -225,6 +236,16 @@ class Mix:
         return one_row_per_key(rows, *keys).join(listed, keys)
 
 
+def _stretches(parts: Column) -> Column:
+    """The ``start`` and ``length`` of each sequence of adjacent parts. The parts are in order and do not overlap."""
+    starts, ends = parts["start"], F.transform(parts, lambda part: part["start"] + part["length"])
+    return F.zip_with(
+        F.array_except(starts, ends),
+        F.array_except(ends, starts),
+        lambda start, end: F.struct(start.alias("start"), (end - start).alias("length")),
+    )
+
+
 def _words_of(words: Column, excerpt: Column) -> Column:
     return F.slice(words, (excerpt["start"] + 1).cast("int"), excerpt["length"].cast("int"))
 
@@ -236,7 +257,7 @@ def plan_mix(docs: DataFrame, weight: Column, settings: MixSettings = MixSetting
     Each source gives its target, rounded to whole words. No word is taken more than ``max_epochs``
     times, rounded up. A null source is a source of its own, and a null or blank text has size 0 and is
     never taken. Rows with null or repeated ids are documents like any other. Other columns play no
-    part, and an empty table gives an empty mix.
+    part, and an empty table gives an empty mix. A text of any length spans as many blocks as it needs.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
     sized, totals = materialize_measured(

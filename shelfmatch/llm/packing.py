@@ -5,11 +5,12 @@ N(g)² becomes smallest. That keeps gaps of many different sizes at hand, so lat
 one that they close exactly.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import zip_longest
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmatch.llm.arrays import binary_cells, offsets_of, ranges
@@ -54,45 +55,60 @@ def cut_pieces(docs: DataFrame, encoder: Encoder, capacity: int) -> DataFrame:
     return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
-def place_by_sum_of_squares(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
+def place_by_sum_of_squares(
+    lengths: np.ndarray, capacity: int, kinds: Sequence[int | None] = ()
+) -> tuple[np.ndarray, np.ndarray]:
     """For pieces taken in this order: the piece that opened each one's sequence, and its offset there.
 
-    A new sequence is opened only when no open one has room. Equal sums go to the tighter gap.
+    A new sequence is opened only when no open one has room. Equal sums go to the tighter gap. With ``kinds``, a gap
+    is passed over if the sequence whose turn it is there already holds a piece of the same kind. None is no kind.
     """
     counts = np.zeros(capacity + 1, np.int64)
     with_gap: list[list[int]] = [[] for _ in counts]
     openers, offsets = np.arange(len(lengths)), np.zeros(len(lengths), np.int64)
-    for piece, length in enumerate(lengths.tolist()):
+    held: set[tuple[int, int]] = set()
+    for piece, (length, kind) in enumerate(zip_longest(lengths.tolist(), kinds)):
         # A sequence that goes from gap g to g - length adds 2 (N(g - length) - N(g)) + 2; a full one no longer counts.
         fitting = counts[length:]
         change = 2 * (counts[: len(fitting)] - fitting) + 2
         change[0] -= 1
         change[fitting == 0] = _NO_SEQUENCE
         gap = length + int(change.argmin())
-        if counts[gap]:
+        while change[gap - length] != _NO_SEQUENCE and (with_gap[gap][-1], kind) in held:
+            change[gap - length] = _NO_SEQUENCE
+            gap = length + int(change.argmin())
+        if change[gap - length] != _NO_SEQUENCE:
             counts[gap] -= 1
             openers[piece] = with_gap[gap].pop()
         else:
             gap = capacity
         offsets[piece] = capacity - gap
+        if kind is not None:
+            held.add((openers[piece], kind))
         if gap > length:
             counts[gap - length] += 1
             with_gap[gap - length].append(openers[piece])
     return openers, offsets
 
 
-def pack_pieces(pieces: DataFrame, capacity: int, pieces_per_pool: int = PIECES_PER_POOL) -> DataFrame:
+def pack_pieces(
+    pieces: DataFrame, capacity: int, pieces_per_pool: int = PIECES_PER_POOL, apart: Column | None = None
+) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to every row with a ``length`` from 1 to ``capacity``.
 
     A sequence's pieces lie without gaps from offset 0. A full piece is a sequence of its own and is
     not shuffled. The others are dealt into pools by hash, and each pool is packed longest first.
     Repeated rows are separate pieces. Other columns stay, unless they have one of the two new names.
     An empty table gives no rows, and a length out of range is refused.
+
+    ``apart`` is a whole number per piece. No sequence holds two pieces for which it is equal and not null.
     """
     length = F.col("row.length").cast("long")
     numbered, totals = materialize_measured(
         pieces.drop("sequence_id", "offset").select(
-            F.struct("*").alias("row"), F.monotonically_increasing_id().alias("number")
+            F.struct("*").alias("row"),
+            F.monotonically_increasing_id().alias("number"),
+            F.lit(apart).cast("long").alias("kind"),
         ),
         "pieces",
         short=F.count_if(length < capacity),
@@ -103,12 +119,12 @@ def pack_pieces(pieces: DataFrame, capacity: int, pieces_per_pool: int = PIECES_
 
     def pack(pool: pa.Table) -> pa.Table:
         pool = pool.sort_by([("length", "descending"), ("number", "ascending")])
-        openers, offsets = place_by_sum_of_squares(pool["length"].to_numpy(), capacity)
+        openers, offsets = place_by_sum_of_squares(pool["length"].to_numpy(), capacity, pool["kind"].to_pylist())
         return pa.table({"number": pool["number"], "sequence_id": pool["number"].take(openers), "offset": offsets})
 
     short = numbered.where(length < capacity)
     pool = F.pmod(F.xxhash64("number"), F.lit(totals["short"] // pieces_per_pool + 1))
-    pools = short.select("number", length.alias("length"), pool.alias("pool")).groupBy("pool")
+    pools = short.select("number", "kind", length.alias("length"), pool.alias("pool")).groupBy("pool")
     placed = short.join(pools.applyInArrow(pack, "number long, sequence_id long, offset long"), "number")
     full = numbered.where(length == capacity).withColumns({"sequence_id": F.col("number"), "offset": F.lit(0)})
     return placed.unionByName(full).select("row.*", "sequence_id", "offset")

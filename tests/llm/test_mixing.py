@@ -1,11 +1,14 @@
 """Mixing on hand-worked targets, with words that tell where they came from."""
 
 from collections import Counter, defaultdict
+from itertools import count, islice
+from struct import pack
 from unittest.mock import patch
 
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from shelfmatch.llm import queries, queries_sql
 from shelfmatch.llm.mixing import MixSettings, permute, plan_mix, repeating_weights
@@ -63,6 +66,46 @@ def test_shards_are_full_and_each_has_a_share_of_the_largest_source(mix):
     assert 3 < min(counts) < max(counts) < 19
 
 
+def plain_hash(*values: bytes) -> int:
+    state = 42
+    for value in values:
+        state = xxh64_intdigest(value, state)
+    return state - 2**64 * (state >= 2**63)
+
+
+def plain_permutation(here: int, size: int, key: bytes) -> int:
+    for step in (pack("<i", number) for number in range(1, 49)):
+        partner = (plain_hash(key, step) - here) % size
+        here = partner if plain_hash(key, step, pack("<q", max(here, partner))) < 0 else here
+    return here
+
+
+def test_the_slots_equal_drawing_them_one_by_one(mix):
+    seed, length, draws = pack("<i", SETTINGS.seed), SETTINGS.block_words, defaultdict(list)
+    for source, left in TARGETS.items():
+        stream, size = "1" if source is None else f"0{source}", sum(SIZES[source])
+        for epoch, turn in ((epoch, turn) for epoch in range(2) for turn in range(-(-size // length)) if left):
+            key, whole = pack("<q", plain_hash(seed, stream.encode(), pack("<q", epoch))), size // length
+            left -= (words := min(length, size - turn * length, left))
+            draws[stream].append((stream, epoch, plain_permutation(turn, whole, key) if turn < whole else turn, words))
+    total, tickets, expected = sum(map(len, draws.values())), count(), []
+    for drawn in draws.values():
+        places = sorted(plain_permutation(ticket, total, seed) for ticket in islice(tickets, len(drawn)))
+        expected += [(place // SETTINGS.shard_blocks, *draw) for place, draw in zip(places, drawn)]
+    assert_same_rows(mix.slots.drop("slot"), expected)
+
+
+def test_a_document_knows_its_shards_and_no_text_is_spliced(mix):
+    shards = defaultdict(set)
+    for block in mix.blocks().collect():
+        for word in block.words:
+            shards[int(word.split(":")[0])].add(block.shard)
+    assert all(row.shards == sorted(shards[row.doc_id]) for row in mix.usage().collect())
+    mixed = mix.as_documents().collect()
+    assert all(row.text in ROWS[row.doc_id][1] for row in mixed)
+    assert sum(row.doc_id == 2 for row in mixed) > 2  # The long text, of which the second epoch takes scattered blocks.
+
+
 def test_a_rerun_on_other_partitions_agrees(spark, mix):
     again = plan_mix(documents(spark, ROWS[::-1]).repartition(5), repeating_weights([3, 1, 2]), SETTINGS)
     assert_same_rows(again.blocks(), mix.blocks())
