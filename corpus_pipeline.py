@@ -19,7 +19,6 @@ from shelfmatch.llm.queries import SEQUENCE_LENGTH, SITE_COLUMNS, training_mix,
 from shelfmatch.llm.simhash import drop_near_duplicates
 from shelfmatch.llm.substring_dedup import drop_repeated_passages
 from shelfmatch.session import get_session
-from shelfmatch.sources.filesystem import qualified
 from shelfmatch.sources.revisions import find_revision, new_revision
 from shelfmatch.sources.scratch import scratch_folder, scratch_scope, write_table
 from shelfmatch.sources.tables import read_table
@@ -49,13 +48,17 @@ def dedup_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring the sources to their weights. A document appears once per epoch, with the words taken in it."""
+    """Bring the sources to their weights. A document appears once per epoch, or once per stretch taken in it."""
     return _recounted(training_mix(docs.select(*DOCUMENT_COLUMNS)).as_documents())
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token ids and its place in a sequence."""
-    return pack_pieces(training_pieces(docs), SEQUENCE_LENGTH).select(*PIECE_COLUMNS)
+    """One row per piece of a document, with its token ids and its place in a sequence.
+
+    The copies that several epochs make of a piece go to different sequences.
+    """
+    same_piece = F.xxhash64("doc_id", "ids_crc32")
+    return pack_pieces(training_pieces(docs), SEQUENCE_LENGTH, apart=same_piece).select(*PIECE_COLUMNS)
 
 
 STAGES = [
@@ -67,13 +70,20 @@ STAGES = [
 ]
 
 
+def _origin(spark: SparkSession, sf_dir: str) -> str:
+    """A digest of the names, sizes and times of the input files."""
+    tables = [f"{sf_dir}/{name}.parquet" for name in ("documents", "labels")]
+    files = spark.read.load(tables, "binaryFile", recursiveFileLookup=True)
+    return files.agg(F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))).first()[0]
+
+
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply all stages to the table ``documents``. Each result is written as Parquet and read back.
 
     The results go to ``output``, by default a scratch folder. A stage that has been finished there from the
-    same input folder is not run again, so tables that have changed in place need a new ``output``.
+    same input files is not run again. Other settings need a new ``output``.
     """
-    docs, origin = read_table(spark, sf_dir, "documents"), qualified(spark, sf_dir)
+    docs, origin = read_table(spark, sf_dir, "documents"), _origin(spark, sf_dir)
     output = output or scratch_folder(spark, "pipeline")
     for name, stage in STAGES:
         result = find_revision(spark, f"{output}/{name}")
