@@ -68,7 +68,7 @@ class JoinSettings:
 
     def __post_init__(self) -> None:
         if self.shingle_words < 1 or self.leaf_size < 2 or not (50 <= self.min_percent <= 100 and 0 < self.recall < 1):
-            raise ValueError(f"a join needs words from 1, leaves from 2, 50 to 100 percent and a recall below 1: {self}")
+            raise ValueError(f"a join needs words from 1, leaves from 2, 50 to 100 percent and recall below 1: {self}")
 
     @cached_property
     def min_agreement(self) -> int:

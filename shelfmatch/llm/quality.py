@@ -212,7 +212,8 @@ def score_documents(
 
     ``keep`` says that the chances of being good and of not being toxic both reach ``threshold``. A null
     text is judged as an empty one, and a null host or path is the site ``''``. Repeated rows each count
-    and each get their row. Other columns are ignored, and an empty table gives no rows.
+    and each get their row. Other columns are ignored, and an empty table gives no rows. A text of any
+    length is scored whole.
     """
 
     def judge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

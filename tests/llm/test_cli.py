@@ -61,3 +61,12 @@ def test_a_saved_index_answers_every_query(data_dir, run):
     vectors = f"{data_dir}/sf0.001/embeddings.parquet"
     found = rows(run("neighbors", vectors, "--index", run("index", vectors), "--k", "1"))
     assert sorted(row["query_id"] for row in found) == sorted(row["vec_id"] for row in rows(vectors))
+
+
+def test_similar_documents_go_and_the_rest_is_searched_and_inspected(spark, tmp_path, run):
+    texts = [prose(0, 200), prose(0, 200) + "and more", "click " * 9]
+    documents(spark, enumerate(texts)).write.parquet(docs := str(tmp_path / "docs"))
+    spark.range(1).selectExpr("id AS item_id", "'Click!' AS text").write.parquet(items := str(tmp_path / "items"))
+    distinct = run("dedup-similar", docs, "--min-percent", "90")
+    assert {row["doc_id"]: len(row["runs"]) for row in rows(run("find-runs", distinct))} == {0: 0, 2: 1}
+    assert [row["doc_id"] for row in rows(run("search", distinct, "--items", items))] == [2]

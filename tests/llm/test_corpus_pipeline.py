@@ -58,7 +58,12 @@ def test_the_mix_is_half_as_large_again_and_all_of_it_is_packed(stages):
     *_, cut, mixed, pieces = stages
     before, after = (sum(len(row.text.encode().split()) for row in rows) for rows in (cut, mixed))
     assert after == pytest.approx(1.5 * before, abs=20)
-    assert max(Counter(row.doc_id for row in mixed).values()) == 2
+    texts, taken = {row.doc_id: row.text for row in cut}, Counter()
+    for row in mixed:
+        assert row.text in texts[row.doc_id]
+        taken[row.doc_id] += len(row.text.encode().split())
+    assert max(words / len(texts[doc_id].encode().split()) for doc_id, words in taken.items()) == 2
+    assert max(Counter((piece.sequence_id, piece.doc_id, piece.ids_crc32) for piece in pieces).values()) == 1
 
     tokenizer = Tokenizer.from_file(vocabulary("byte_bpe_50k.json"))
     tokenizer.encode_special_tokens = True

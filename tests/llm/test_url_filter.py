@@ -1,5 +1,7 @@
 """URL rules on hand-worked cases. All URLs are made up."""
 
+from urllib.parse import urlsplit
+
 import pytest
 
 from shelfmatch.llm import queries, queries_sql
@@ -52,3 +54,17 @@ def test_no_pages_no_rules_and_bad_rules(spark):
 
 def test_the_query_equals_its_statement(spark, tables):
     assert_matches_sql(queries.url_filter(spark, tables), queries_sql.URL_FILTER, tables)
+
+
+def test_the_query_equals_trying_every_rule_on_every_page(spark, tables):
+    expected = []
+    for page in spark.read.parquet(f"{tables}/pages.parquet").select("page_id", "url").collect():
+        parts = urlsplit(page.url)
+        host, path = parts.netloc.lower(), parts.path
+        fitting = [
+            (site + prefix, verdict)
+            for verdict, site, prefix in queries.URL_RULES
+            if f".{host}".endswith(f".{site}") and path.startswith(prefix)
+        ]
+        expected.append((page.page_id, host, path, *max(fitting, key=lambda rule: len(rule[0]), default=(None, ALLOW))))
+    assert_same_rows(queries.url_filter(spark, tables), expected)
