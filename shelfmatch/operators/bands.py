@@ -5,14 +5,14 @@ hash, the shorter the rarer the term is, and the first ``SKETCH_TERMS`` stay. Tw
 ``mesa`` and ``azul`` each reach a fixed share of all documents, but their band reaches only those with both. Every
 term is also a band of its own, so whatever shares a word with a query can be found.
 
-A query has bands in the same way, and each *promises* a score: that of its terms, and a falling share of the lighter
-terms that its documents may hold too. The search is widened for each query on its own:
+A query has bands in the same way, and each *promises* a score: that of a document of mean length with its terms
+and, for a pair, with all of the query's lighter terms too. The search is widened for each query on its own:
 
 1. Probe the most promising bands until they hold a few times k documents, and score those exactly.
-2. Probe every other band that promises nearly the k-th best score so far, and score what is new.
+2. Probe every other band that promises the k-th best score so far, and score what is new.
 
-Scores are always the true ones, and the hits depend neither on the other queries nor on the cluster. A hit is
-missed only if it scores well above the promise of every band that it shares with the query.
+Scores are always the true ones, and the hits depend neither on the other queries nor on the cluster. A hit can
+be missed only if it owes its place to being short or repetitive, or if its two best terms are not in its sketch.
 """
 
 import logging
@@ -40,10 +40,6 @@ WEIGHED_TERMS = 2**17
 FIRST_DOCUMENTS = 4
 FIRST_PADDING = 16
 
-# Each further term counts this much less in a promise, and a short document may exceed one by this factor.
-DISCOUNT = 0.75
-HEADROOM = 1.2
-
 PAIRS_PER_TASK = 5_000_000
 
 
@@ -104,8 +100,8 @@ def _probes(plans: DataFrame, postings: DataFrame) -> DataFrame:
     ``last_resort`` is the promise of the query's best band that alone has enough documents.
     """
     own, partner = F.col("own"), F.col("partner")
-    lighter = F.reverse(F.slice("head.weight", F.col("place") + 2, PAIRED_QUERY_TERMS))
-    hoped = F.aggregate(lighter, F.lit(0.0), lambda later, weight: (later + weight) * DISCOUNT)
+    lighter = F.slice("head.weight", F.col("place") + 2, PAIRED_QUERY_TERMS)
+    hoped = F.aggregate(lighter, F.lit(0.0), lambda total, weight: total + weight)
     promise = own.weight + F.when(own.term == partner.term, 0.0).otherwise(partner.weight + F.col("hoped"))
     bands = (
         _each_with_partners(plans, "steps", PAIRED_QUERY_TERMS)
@@ -148,6 +144,6 @@ def band_search(lookups: Lookups, index: SearchIndex, spec: SearchSpec) -> DataF
 
     last = hits.where(F.col("hit_rank") == F.col("hits_wanted"))
     barred = probes.join(last.select("query_id", bm25.to_score(F.col("points")).alias("bar")), "query_id", "left")
-    wider = barred.where(~F.col("first") & (F.col("promise") * HEADROOM >= F.coalesce("bar", "last_resort")))
+    wider = barred.where(~F.col("first") & (F.col("promise") >= F.coalesce("bar", "last_resort")))
     scored = score_pairs(_candidates(wider, probed["bytes"], postings, first), plans, index, spec.scoring)
     return best_pairs(scored.union(hits.drop("hit_rank")), 1, lookups.most_hits)
