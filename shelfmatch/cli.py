@@ -113,7 +113,7 @@ def _match(spark: SparkSession, args: Namespace) -> None:
     weights = args.weights and (WEIGHT_PROFILES.get(args.weights) or MatchModel.load(spark, args.weights).weights)
     settings = {"k": args.k, "weights": weights, "category_filter": args.category_filter, "min_fields": args.min_fields}
     files = {"stamp": args.stamp, "separator": args.delimiter, "options": _csv_options(args)}
-    settings |= {"approximate": args.approximate, "scale": args.scale}
+    settings |= {"approximate": args.approximate, "scale": args.scale, "standings": args.standings}
     match_catalog_file(spark, args.catalog, args.index, args.output, **settings, **files)
 
 
@@ -202,6 +202,7 @@ def _parser() -> argparse.ArgumentParser:
     match.add_argument("--category-filter", type=CategoryFilter, choices=list(CategoryFilter))
     match.add_argument("--min-fields", type=int, help="in how many fields a hit must match")
     match.add_argument("--approximate", action="store_true", help="by text: far less work, a few weak hits missed")
+    match.add_argument("--standings", help="a folder through which later runs search only for what can have changed")
     match.add_argument("--scale", type=float, default=100.0, help="the normalized score of an item's best hit")
     match.add_argument("--delimiter", default=",", help="between the values of the saved CSV")
     match.add_argument("--stamp", help="yyyyMMdd_HHmm; by default the current minute")

@@ -55,7 +55,7 @@ def class_tables(index: SearchIndex) -> dict[str, DataFrame]:
     """The two tables of an index's classes, not yet computed. Null and empty values are one.
 
     ``classes``  ``group``, the fields that define it, its ``size``, its first member's key and its ``terms``
-    ``members``  ``group, category, doc``, and the ``term`` of the member's price if the index has one
+    ``members``  ``group, category, doc``, and the ``term`` of the member's price
     """
     fields, defining = index.fields, _defining_fields(index.fields)
     classes = index.entries.groupBy(_class_key(fields), *(null_to_empty(name).alias(name) for name in defining)).agg(
@@ -63,9 +63,10 @@ def class_tables(index: SearchIndex) -> dict[str, DataFrame]:
         F.min(fields.key).alias(fields.key),
         F.first(F.filter("terms", lambda term: term.field.isin(defining))).alias("terms"),
     )
-    price = (term_hash(F.lit(PRICE), price_key(F.col(PRICE)).cast("string")).alias("term"),) * (PRICE in fields.prices)
+    price = price_key(F.col(PRICE) if PRICE in fields.prices else F.lit(0))
+    term = term_hash(F.lit(PRICE), price.cast("string")).alias("term")
     category = null_to_empty(fields.category).alias("category")
-    members = index.entries.select(_class_key(fields), category, F.col(fields.key).alias("doc"), *price)
+    members = index.entries.select(_class_key(fields), category, F.col(fields.key).alias("doc"), term)
     return {"classes": classes, "members": members}
 
 
@@ -110,7 +111,8 @@ def _best_price_groups(lookups: Lookups, priced: DataFrame, index: SearchIndex,
         asked.select("query_id", *keys), lookups.bytes, firsts, keys, right_sizes=sizes, pairs_per_task=PAIRS_PER_TASK
     )
     pairs = materialize(pairs.drop(*keys), "pairs")
-    return best_pairs(score_pairs(pairs, lookups.by_query(), index, spec.scoring, "group", "size"), 1, lookups.most_hits)
+    scored = score_pairs(pairs, lookups.by_query(), index, spec.scoring, "group", "size")
+    return best_pairs(scored, 1, lookups.most_hits)
 
 
 def _scoring_hits(lookups: Lookups, index: SearchIndex, spec: SearchSpec, posting_search: PostingSearch) -> DataFrame:

@@ -33,6 +33,11 @@ def normalized_score(score: Column, best: Column, same_description: Column, scal
 
 
 def match_catalog(catalog: DataFrame, index: SearchIndex, spec: SearchSpec, scale: float = 100.0) -> DataFrame:
+    """Search for every catalog row, and ``describe_hits``."""
+    return describe_hits(search(catalog, index, spec), catalog, index, scale)
+
+
+def describe_hits(hits: DataFrame, catalog: DataFrame, index: SearchIndex, scale: float = 100.0) -> DataFrame:
     """One row per hit, with the catalog row's sku and description and the offer's stored fields.
 
     Columns are ``query_id, hit_rank, sku, catalog_desc, id_product, similar_desc, score,
@@ -40,7 +45,6 @@ def match_catalog(catalog: DataFrame, index: SearchIndex, spec: SearchSpec, scal
     comes out as null. Texts are joined last, to the hits only.
     """
     best = F.max("score").over(Window.partitionBy("query_id"))
-    hits = search(catalog, index, spec)
     items = catalog.select("query_id", "sku", F.col("desc_product").alias("catalog_desc"))
     offers = index.for_keys(hits).documents.withColumnRenamed("desc_product", "similar_desc")
     normalized = normalized_score(F.col("score"), F.col("best"), same_text("catalog_desc", "similar_desc"), scale)

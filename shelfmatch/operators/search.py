@@ -37,7 +37,7 @@ DIRECT_POSTINGS_PER_CORE = 6_000_000
 DIRECT_POSTINGS_PER_TASK = 2_000_000
 
 
-def _searched_columns(index: SearchIndex, spec: SearchSpec) -> list[str]:
+def searched_columns(index: SearchIndex, spec: SearchSpec) -> list[str]:
     """The columns of a query that decide its hits. Raises if the index cannot serve the search."""
     index.fields.check(spec.weights)
     if spec.category_filter == CategoryFilter.NONE:
@@ -129,7 +129,7 @@ def search(queries: DataFrame, index: SearchIndex, spec: SearchSpec) -> DataFram
     keep their early cut. The search runs at once and its hits are written down. Their size is then
     known, so that fetching the documents of a few hits does not shuffle the corpus.
     """
-    wording = F.struct(*_searched_columns(index, spec), spec.hits_wanted().alias("hits_wanted")).alias("wording")
+    wording = F.struct(*searched_columns(index, spec), spec.hits_wanted().alias("hits_wanted")).alias("wording")
     worded, deep = queries.select("query_id", wording), F.col("wording.hits_wanted") > EARLY_CUT_LIMIT
     path = f"{scratch_folder(queries.sparkSession, 'hits')}/rows"
     with scratch_scope():

@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from shelfmatch.analytics.matches import rank_changes
 from shelfmatch.functions.text import null_to_empty
-from shelfmatch.operators.matching import match_catalog
+from shelfmatch.operators.matching import describe_hits
+from shelfmatch.operators.search import search
 from shelfmatch.operators.spec import CategoryFilter, SearchSpec
 from shelfmatch.plans.load import merge_rows
 from shelfmatch.plans.modes import Mode, mode_of
+from shelfmatch.plans.upkeep import search_incrementally
 from shelfmatch.sources.archive import MatchArchive, SavedRun
 from shelfmatch.sources.csv_input import CsvOptions, read_layout_text
 from shelfmatch.sources.index_store import IndexStore
@@ -47,8 +49,12 @@ def run_match(
     stamp: str | None = None,
     separator: str = ",",
     scale: float = 100.0,
+    standings: str | None = None,
 ) -> MatchResult:
-    """Match a prepared catalog and save the run in the archive at ``output``, under its stamp and k."""
+    """Match a prepared catalog and save the run in the archive at ``output``, under its stamp and k.
+
+    Runs that share a folder of ``standings`` search only for what can have changed since the last of them.
+    """
     spark = catalog.sparkSession
     index = IndexStore(spark, index_path).open()
     filtered = spec.category_filter != CategoryFilter.NONE and index.fields.category is not None
@@ -57,7 +63,8 @@ def run_match(
     if counts["unfiltered"]:
         log.warning("%d catalog rows have no category and are searched without the filter", counts["unfiltered"])
 
-    matches = match_catalog(catalog, index, spec, scale).drop("matched_fields")
+    hits = search_incrementally(catalog, index, spec, standings) if standings else search(catalog, index, spec)
+    matches = describe_hits(hits, catalog, index, scale).drop("matched_fields")
     shown = matches.drop("query_id", "hit_rank").columns
     saved = MatchArchive(spark, output).save(matches, spec.k, stamp, shown, separator)
     log.info("saved the matches at %s", saved.csv_path)
@@ -76,6 +83,7 @@ def match_catalog_file(
     min_fields: int | None = None,
     approximate: bool = False,
     scale: float = 100.0,
+    standings: str | None = None,
     stamp: str | None = None,
     separator: str = ",",
     options: CsvOptions = CsvOptions(),
@@ -89,7 +97,7 @@ def match_catalog_file(
     chosen = {"k": k, "weights": weights, "category_filter": category_filter, "min_fields": min_fields}
     spec = replace(mode.search, **{name: value for name, value in chosen.items() if value is not None})
     catalog = read_catalog(spark, catalog_path, mode, options)
-    return run_match(catalog, index_path, output, replace(spec, banded=approximate), stamp, separator, scale)
+    return run_match(catalog, index_path, output, replace(spec, banded=approximate), stamp, separator, scale, standings)
 
 
 def rematch(
@@ -100,12 +108,13 @@ def rematch(
     spec: SearchSpec,
     old_stamp: str,
     new_stamp: str | None = None,
+    standings: str | None = None,
 ) -> DataFrame:
     """Merge a delivery of raw offers, save a new run beside an old one, and list what changed between them.
 
-    The whole catalog is matched again: a delivery moves the statistics, and with them the scores
-    of offers that it does not mention.
+    A delivery moves the statistics, and with them the scores of offers that it does not mention. Without the
+    ``standings`` of an earlier run, the whole catalog therefore searches the whole index again.
     """
     old = materialize(MatchArchive(catalog.sparkSession, output).run(old_stamp, spec.k).read_ranked(), "old-run")
     merge_rows(delivery, index_path)
-    return rank_changes(old, run_match(catalog, index_path, output, spec, new_stamp).matches)
+    return rank_changes(old, run_match(catalog, index_path, output, spec, new_stamp, standings=standings).matches)

@@ -28,7 +28,8 @@ def with_last_seen(offers: DataFrame, updates: DataFrame, rules: OfferRules, day
     times = rules.only().identify(updates, "received_at")
     received = F.col("received_at").cast("timestamp_ntz")
     # As text, the two times pass through Python without a time zone.
-    bounds = times.agg(F.min(received).cast("string"), (F.max(received) - F.make_dt_interval(F.lit(days))).cast("string"))
+    span = (F.min(received), F.max(received) - F.make_dt_interval(F.lit(days)))
+    bounds = times.agg(*(time.cast("string") for time in span))
     earliest, cutoff = (F.lit(bound).cast("timestamp_ntz") for bound in bounds.first())
     seen = offers.join(times.groupBy("id_product").agg(F.max(received).alias("last_seen")), "id_product", "left")
     seen = seen.withColumn("last_seen", F.coalesce("last_seen", earliest))

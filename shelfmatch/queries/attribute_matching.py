@@ -88,10 +88,10 @@ def explain_match_scores(spark: SparkSession, folder: str) -> DataFrame:
 def rematch_after_updates(spark: SparkSession, folder: str) -> DataFrame:
     """Which competitor hits entered, left, moved or stayed once the offer updates are merged."""
     inputs = Inputs(spark, folder)
-    catalog = inputs.attribute_catalog
-    index_path, output = inputs.store_index(ATTRIBUTES), scratch_folder(spark, "runs")
-    run_match(catalog, index_path, output, COMPETITOR_SEARCH, OLD_RUN)
-    return rematch(catalog, inputs.products("offer_updates"), index_path, output, COMPETITOR_SEARCH, OLD_RUN, NEW_RUN)
+    catalog, standings = inputs.attribute_catalog, scratch_folder(spark, "standings")
+    job = (inputs.store_index(ATTRIBUTES), scratch_folder(spark, "runs"), COMPETITOR_SEARCH, OLD_RUN)
+    run_match(catalog, *job, standings=standings)
+    return rematch(catalog, inputs.products("offer_updates"), *job, NEW_RUN, standings)
 
 
 def catalog_clauses(spark: SparkSession, folder: str) -> DataFrame:

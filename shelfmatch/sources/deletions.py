@@ -31,5 +31,6 @@ def mark(documents: DataFrame) -> DataFrame:
 
 def unmarked(rows: DataFrame, bitmaps: DataFrame, words: int) -> DataFrame:
     """The rows whose bit is not set. While the bitmaps' ``words`` fit a broadcast, that is one lookup in the scan."""
-    marked = (F.col("layer") == F.col("of_layer")) & (_word() == F.col("word")) & (F.col("bits").bitwiseAND(_bit()) != 0)
+    same_word = (F.col("layer") == F.col("of_layer")) & (_word() == F.col("word"))
+    marked = same_word & (F.col("bits").bitwiseAND(_bit()) != 0)
     return rows.join(broadcast_or_shuffle(bitmaps, words * ROW_OVERHEAD_BYTES), marked, "left_anti")

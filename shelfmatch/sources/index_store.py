@@ -11,6 +11,7 @@ number of times, and the first layer only by ``compact``.
 """
 
 import math
+import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import cached_property
@@ -202,6 +203,7 @@ class _Draft:
         layer = _Layer(self.revision.number, level, self.parts, totals.mean_lengths, words)
         self.revision.commit(
             format=FORMAT,
+            token=uuid.uuid4().hex,
             fields=asdict(self.fields),
             totals=asdict(totals),
             layers=[asdict(each) for each in (*below, layer)],
@@ -334,6 +336,21 @@ def _with_update_id(documents: DataFrame) -> DataFrame:
     return documents.withColumn("update_id", F.lit(None).cast("long"))
 
 
+def index_mark(index: SearchIndex) -> tuple[int, str]:
+    """What ``entries_since`` knows this state of a stored index by."""
+    store, number = index.tables.store, index.tables.layers[-1].revision
+    return number, Revision(store.spark, store.path, number).record()["token"]
+
+
+def entries_since(index: SearchIndex, mark: tuple[int, str]) -> DataFrame | None:
+    """The entries that a stored index has gained since a mark. None if it is not known to be one of its own."""
+    (number, token), store = mark, index.tables.store
+    then = Revision(store.spark, store.path, number)
+    if number > index.tables.layers[-1].revision or not then.is_committed() or then.record().get("token") != token:
+        return None
+    return index.entries.where(F.col("stored_in") > number)
+
+
 def export_postings(index: SearchIndex, folder: str) -> DataFrame:
     """Save the inverted index partitioned by field, so that one field can be read alone."""
     postings = index.text_postings()
