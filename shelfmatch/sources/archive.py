@@ -3,10 +3,11 @@
 A run lies in ``<folder>/run_stamp=20260427_0900/k=100/revision=1``. It has the matches as CSV
 under ``csv`` and, for later jobs, with their query ids and ranks as Parquet under ``ranked``.
 Saving a run again replaces it and leaves the other runs alone. The earlier copy is moved out of
-readers' sight, not deleted.
+readers' sight, not deleted. A manifest lists the copies in force.
 """
 
 import re
+import zlib
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfmatch.sources.csv_output import read_csv, write_csv
+from shelfmatch.sources.manifest import Manifest
 from shelfmatch.sources.revisions import Revision, current_revision, find_revision, new_revision, partition_values
 from shelfmatch.sources.scratch import write_table
 
@@ -91,6 +93,7 @@ class MatchArchive:
         if not _has_checksum(read_csv(self.spark, run.csv_path, shown.schema, separator=separator), checksum):
             raise OSError(f"{run.csv_path} does not read back with the values that were written")
         revision.commit(csv_schema=shown.schema.jsonValue(), separator=separator, checksum=checksum)
+        self._manifest.put(*self._listing(run))
         revision.hide_earlier()
         return run
 
@@ -99,20 +102,33 @@ class MatchArchive:
 
     def read_all(self) -> DataFrame:
         """The CSV rows of all runs as one table, led by ``run_stamp`` and ``k``."""
-        revisions = (
-            find_revision(self.spark, self._run_folder(stamp, k))
-            for stamp in partition_values(self.spark, self.folder, "run_stamp")
-            for k in partition_values(self.spark, f"{self.folder}/run_stamp={stamp}", "k")
-        )
-        runs = [SavedRun(revision) for revision in revisions if revision is not None]
-        if not runs:
+        listed = self._manifest.read()
+        if not listed:
             raise FileNotFoundError(f"no run has been saved at {self.folder}")
-        schema, separator = runs[0].csv_format()
-        if any(run.csv_format() != (schema, separator) for run in runs[1:]):
+        if len({entry["format"] for entry in listed.values()}) > 1:
             raise ValueError(f"the runs at {self.folder} do not all have the same columns and separator")
+        runs = [SavedRun(Revision(self.spark, self.folder + name, entry["revision"])) for name, entry in listed.items()]
+        schema, separator = runs[0].csv_format()
         with_run = StructType(list(schema)).add("run_stamp", "string").add("k", "integer").add("revision", "integer")
         rows = read_csv(self.spark, [run.csv_path for run in runs], with_run, separator=separator, basePath=self.folder)
         return rows.select("run_stamp", "k", *schema.names)
 
+    @property
+    def _manifest(self) -> Manifest:
+        return Manifest(self.spark, self.folder, self._discover)
+
+    def _listing(self, run: SavedRun) -> tuple[str, dict[str, int]]:
+        schema, separator = run.csv_format()
+        entry = {"revision": run.revision.number, "format": zlib.crc32(f"{schema.json()}{separator}".encode())}
+        return run.revision.folder.removeprefix(self.folder), entry
+
+    def _discover(self) -> dict[str, dict[str, int]]:
+        revisions = (
+            find_revision(self.spark, self._run_folder(stamp, k))
+            for stamp in partition_values(self.spark, self.folder, "run_stamp")
+            for k in partition_values(self.spark, f"{self.folder}/run_stamp={stamp}", "k")
+        )
+        return dict(self._listing(SavedRun(revision)) for revision in revisions if revision is not None)
+
     def _run_folder(self, stamp: str, k: int | str) -> str:
         return f"{self.folder}/run_stamp={stamp}/k={k}"

@@ -4,7 +4,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfmatch.sources.revisions import find_revision, new_revision, partition_values
+from shelfmatch.sources.manifest import Manifest
+from shelfmatch.sources.revisions import Revision, find_revision, new_revision, partition_values
 from shelfmatch.sources.scratch import write_table
 
 
@@ -27,17 +28,26 @@ class BatchedTable:
             return self.spark.read.parquet(stored.path)
         revision = new_revision(self.spark, self._folder(batch))
         written = write_table(rows, revision.path)
+        # Listed first: a batch that stops between these two steps is written again, and none that is done is missing.
+        self._manifest.put(str(batch), revision.number)
         revision.commit()
         return written
 
     def read(self) -> DataFrame:
         """The rows of all complete batches."""
-        batches = partition_values(self.spark, self.path, "batch")
-        revisions = (find_revision(self.spark, self._folder(batch)) for batch in batches)
-        paths = [revision.path for revision in revisions if revision is not None]
+        listed = self._manifest.read()
+        paths = [Revision(self.spark, self._folder(batch), number).path for batch, number in listed.items()]
         if not paths:
             raise FileNotFoundError(f"no complete batch at {self.path}")
         return self.spark.read.parquet(*paths)
 
+    @property
+    def _manifest(self) -> Manifest:
+        return Manifest(self.spark, self.path, self._discover)
+
+    def _discover(self) -> dict[str, int]:
+        batches = partition_values(self.spark, self.path, "batch")
+        return {batch: found.number for batch in batches if (found := find_revision(self.spark, self._folder(batch)))}
+
     def _folder(self, batch: int | str) -> str:
         return f"{self.path}/batch={batch}"

@@ -59,7 +59,9 @@ def write_record(spark: SparkSession, path: str, record: Any) -> None:
         stream.close()
     if system.exists(location) or not system.rename(draft, location):
         system.delete(draft, False)
-        raise FileExistsError(f"{path} has already been written")
+        if system.exists(location):
+            raise FileExistsError(f"{path} has already been written")
+        raise OSError(f"cannot write {path}")
 
 
 class TemporaryFolder:

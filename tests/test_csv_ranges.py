@@ -79,4 +79,4 @@ def test_the_last_record_of_an_id_wins_across_ranges(spark, tmp_path, range_byte
     (path := tmp_path / "offers.csv").write_text("id_product;DESC_PRODUCT\n" + records)
     range_bytes(8000)
     offers = load_corpus(spark, str(path), str(tmp_path / "index"), TEXT).index.documents
-    assert_same_rows(offers.select("id_product", "desc_product"), [(f"{n % 3}", f"Mesa {n}") for n in range(2997, 3000)])
+    assert_same_rows(offers.select("id_product", "desc_product"), [(str(n), f"Mesa {2997 + n}") for n in range(3)])

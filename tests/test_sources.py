@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shelfmatch.plans.load import load_corpus
 from shelfmatch.plans.match import match_catalog_file, read_catalog
 from shelfmatch.plans.modes import ATTRIBUTES, TEXT
+from shelfmatch.sources import filesystem
 from shelfmatch.sources.archive import MatchArchive
 from shelfmatch.sources.batched_table import BatchedTable
 from shelfmatch.sources.column_types import describe_types
@@ -18,6 +19,7 @@ from shelfmatch.sources.csv_output import read_csv, write_csv
 from shelfmatch.sources.exports import read_folder, read_records, validate_files
 from shelfmatch.sources.label_map import LabelMapError, read_label_entries
 from shelfmatch.sources.layouts import LAYOUTS, OFFER_LAYOUTS, TEXT_CATALOG, TEXT_CORPUS
+from shelfmatch.sources.manifest import CHECKPOINT_EVERY, Manifest
 from shelfmatch.sources.scratch import scratch_folder, scratch_passes, scratch_scope
 from shelfmatch.sources.tables import read_table
 from tests import brute_force
@@ -239,6 +241,29 @@ def test_a_rerun_leaves_one_copy_for_other_tools_and_a_bad_csv_is_never_committe
     assert_same_rows(archive.read_all(), [(stamp, 5, "a;b", 0.5)])
 
 
+def test_a_manifest_of_a_thousand_parts_is_read_from_a_few_files(spark, tmp_path, monkeypatch):
+    manifest, read, opened = Manifest(spark, str(tmp_path), lambda: {"found": 0}), filesystem.read_record, []
+    with monkeypatch.context() as patch:  # Plain files spare the filling some 100,000 calls into the JVM.
+        patch.setattr(filesystem, "exists", lambda _spark, path: Path(path).exists())
+        patch.setattr(filesystem, "read_record", lambda _spark, path: json.loads(Path(path).read_text()))
+        patch.setattr(filesystem, "write_record", lambda _spark, path, record: write(Path(path), json.dumps(record)))
+        for number in range(1040):
+            manifest.put(str(number % 1000), number)
+    monkeypatch.setattr(filesystem, "read_record", lambda *location: opened.append(location) or read(*location))
+    assert manifest.read() == {"found": 0} | {str(number % 1000): number for number in range(1040)}
+    assert len(opened) == CHECKPOINT_EVERY
+
+
+def test_runs_from_before_the_manifest_are_taken_into_it(spark, tmp_path, monkeypatch):
+    archive, matches = MatchArchive(spark, str(tmp_path)), frame(spark, "sku string", [("007",)])
+    with monkeypatch.context() as patch:
+        patch.setattr(Manifest, "put", lambda *_part: None)
+        archive.save(matches, 1, "20260427_0900")
+    archive.save(matches, 2, "20260428_0900")
+    monkeypatch.delattr(filesystem, "list_names")
+    assert_same_rows(archive.read_all(), [("20260427_0900", 1, "007"), ("20260428_0900", 2, "007")])
+
+
 def test_a_changed_csv_is_noticed(spark, tmp_path):
     run = MatchArchive(spark, str(tmp_path)).save(frame(spark, "sku string, score double", [("007", 0.1)]), k=1)
     assert run.csv_is_intact()
