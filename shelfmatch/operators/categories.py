@@ -1,4 +1,7 @@
-"""The category filter, decided once per pair of distinct categories and not per pair of products."""
+"""The category filter, decided once per pair of distinct categories and not per pair of products.
+
+Categories that are free text have too many pairs for that. They meet through the words that they share.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,11 +15,20 @@ _ANY = ""
 
 
 def _keys(category: Column, mode: CategoryFilter) -> Column:
-    if mode == CategoryFilter.TOKEN:
+    if mode in (CategoryFilter.TOKEN, CategoryFilter.FREE_TEXT):
         return distinct_tokens(category)
     return F.array(category if mode == CategoryFilter.EXACT else F.lit(_ANY))
 
 
+def asked_keys(category: Column, mode: CategoryFilter) -> Column:
+    """A query admits an offer if one of these is among the offer's ``offered_keys``. Categories must not be null."""
+    return F.when(category == "", F.array(F.lit(_ANY))).otherwise(_keys(category, mode))
+
+
+def offered_keys(category: Column, mode: CategoryFilter) -> Column:
+    return F.array_union(_keys(category, mode), F.array(F.lit(_ANY)))
+
+
 def admitted_categories(
     catalog: DataFrame, offers: DataFrame, mode: CategoryFilter = CategoryFilter.TOKEN, column: str = "categoria"
 ) -> DataFrame:
@@ -29,11 +41,11 @@ def admitted_categories(
     asking = (
         catalog.groupBy(null_to_empty(column).alias("catalog_categoria"))
         .agg(F.count("*").alias("catalog_rows"))
-        .withColumn("key", F.explode(F.when(asked == "", F.array(F.lit(_ANY))).otherwise(_keys(asked, mode))))
+        .withColumn("key", F.explode(asked_keys(asked, mode)))
     )
     answering = (
         offers.groupBy(null_to_empty(column).alias("offer_categoria"))
         .agg(F.count("*").alias("offers"))
-        .withColumn("key", F.explode(F.array_union(_keys(offered, mode), F.array(F.lit(_ANY)))))
+        .withColumn("key", F.explode(offered_keys(offered, mode)))
     )
     return asking.join(answering, "key").select(asked, offered, "catalog_rows", "offers").distinct()

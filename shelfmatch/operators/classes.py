@@ -24,7 +24,7 @@ from shelfmatch.operators.index import IndexFields, SearchIndex, term_hash
 from shelfmatch.operators.joins import fan_out_join, prefilter
 from shelfmatch.operators.ranking import top_k
 from shelfmatch.operators.scoring import Lookups, best_pairs, field_bits, score_pairs
-from shelfmatch.operators.spec import SearchSpec
+from shelfmatch.operators.spec import CategoryFilter, SearchSpec
 from shelfmatch.session import run_together
 from shelfmatch.sources.scratch import materialize
 
@@ -72,7 +72,8 @@ def class_tables(index: SearchIndex) -> dict[str, DataFrame]:
 
 def fits_classes(index: SearchIndex, spec: SearchSpec) -> bool:
     scoring = {name for name, weight in spec.weights.items() if weight} - {PRICE}
-    return spec.min_fields == 1 and index.fields.category is not None and set() < scoring <= set(CLASS_FIELDS)
+    few_categories = index.fields.category is not None and spec.category_filter != CategoryFilter.FREE_TEXT
+    return spec.min_fields == 1 and few_categories and set() < scoring <= set(CLASS_FIELDS)
 
 
 def _stored_tables(index: SearchIndex) -> dict[str, DataFrame] | None:
@@ -146,7 +147,8 @@ def _scoring_hits(lookups: Lookups, index: SearchIndex, spec: SearchSpec, postin
 def class_search(lookups: Lookups, index: SearchIndex, spec: SearchSpec, posting_search: PostingSearch) -> DataFrame:
     """The hits that ``posting_search`` finds among the offers of ``index``, from running it on their classes."""
     if not fits_classes(index, spec):
-        raise ValueError(f"a search by class needs min_fields=1, and weight only on {PRICE}, {', '.join(CLASS_FIELDS)}")
+        allowed = ", ".join([PRICE, *CLASS_FIELDS])
+        raise ValueError(f"a search by class needs min_fields=1, no free-text categories and weight only on {allowed}")
     hits = _scoring_hits(lookups, index, spec, posting_search)
     if all(spec.weights.values()):
         return hits

@@ -40,7 +40,7 @@ from shelfmatch.operators.index import FILTER_COLUMNS, SearchIndex
 from shelfmatch.operators.joins import fits_broadcast, prefilter, task_count, tiled_join
 from shelfmatch.operators.ranking import top_k
 from shelfmatch.operators.scoring import Lookups, best_pairs, score_pairs, sum_pairs, term_score
-from shelfmatch.operators.spec import SearchSpec
+from shelfmatch.operators.spec import CategoryFilter, SearchSpec
 from shelfmatch.session import run_together
 from shelfmatch.sources.scratch import materialize, materialize_measured
 
@@ -278,7 +278,8 @@ def pruned_search(asked: Lookups, postings: DataFrame, index: SearchIndex, spec:
     """Rank the documents of ``index`` for the ``asked`` query terms, through its ``postings``."""
     lookups, most_hits, document_tasks = asked.rows, asked.most_hits, None
     long_documents = any(index.totals.mean_lengths.get(name, 0) > bloom.CAPACITY for name in spec.weights)
-    if long_documents and fits_broadcast(_STEP_GROWTH * asked.bytes):
+    listed_once = spec.category_filter != CategoryFilter.FREE_TEXT
+    if long_documents and listed_once and fits_broadcast(_STEP_GROWTH * asked.bytes):
         postings = materialize(postings.join(F.broadcast(lookups), ["term", "category"], "left_semi"), "postings")
         document_tasks = task_count(lookups.sparkSession, asked.reach / SUMMED_POSTINGS_PER_TASK)
     usual_scoring = replace(spec.scoring, exact_lengths=False) == Bm25()

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from shelfmatch.functions.bm25 import to_score
 from shelfmatch.functions.text import null_to_empty
 from shelfmatch.operators.bands import band_search
-from shelfmatch.operators.categories import admitted_categories
+from shelfmatch.operators.categories import admitted_categories, asked_keys, offered_keys
 from shelfmatch.operators.classes import class_search, classes_pay_off
 from shelfmatch.operators.index import SearchIndex, term_hash
 from shelfmatch.operators.joins import broadcast_or_shuffle, fits_broadcast, task_count
@@ -51,24 +51,32 @@ def _lookups(queries: DataFrame, index: SearchIndex, spec: SearchSpec) -> DataFr
     """Each query term once per document ``category`` that its query's own category, ``scope``, admits.
 
     With the category in the join key, filtered documents are never met. ``reach`` estimates the
-    postings that a row will find.
+    postings that a row will find. Of free-text categories, both ``scope`` and ``category`` are one word.
     """
     asking = queries.withColumn("hits_wanted", spec.hits_wanted()).where(F.col("hits_wanted") > 0)
     if spec.category_filter == CategoryFilter.NONE:
         terms = query_terms(asking, index, spec.weights, "hits_wanted").withColumn("term", term_hash())
         return terms.withColumns({"scope": F.lit(""), "category": F.lit(""), "reach": F.col("df").cast("double")})
 
-    column = index.fields.category
-    admitted = admitted_categories(asking, index.entries, spec.category_filter, column).select(
-        F.col("catalog_categoria").alias("scope"), F.col("offer_categoria").alias("category"), "offers"
-    )
-    terms = query_terms(asking.withColumn("scope", null_to_empty(column)), index, spec.weights, "hits_wanted", "scope")
+    column, mode = index.fields.category, spec.category_filter
+    if mode == CategoryFilter.FREE_TEXT:
+        scope = F.explode(asked_keys(null_to_empty(column), mode))
+        words = index.entries.select(F.explode(offered_keys(null_to_empty(column), mode)).alias("scope"))
+        admitted = words.groupBy("scope", F.col("scope").alias("category")).agg(F.count("*").alias("offers"))
+    else:
+        scope = null_to_empty(column)
+        admitted = admitted_categories(asking, index.entries, mode, column).select(
+            F.col("catalog_categoria").alias("scope"), F.col("offer_categoria").alias("category"), "offers"
+        )
+    terms = query_terms(asking.withColumn("scope", scope), index, spec.weights, "hits_wanted", "scope")
     reach = F.col("df") * (F.col("offers") / max(index.size, 1))
     return terms.join(admitted, "scope").withColumns({"term": term_hash(), "reach": reach}).drop("offers")
 
 
 def _postings(index: SearchIndex, spec: SearchSpec) -> DataFrame:
     postings = index.tables.postings
+    if spec.category_filter == CategoryFilter.FREE_TEXT:
+        return postings.withColumn("category", F.explode(offered_keys(F.col("category"), spec.category_filter)))
     return postings.withColumn("category", F.lit("")) if spec.category_filter == CategoryFilter.NONE else postings
 
 
@@ -97,6 +105,13 @@ def _posting_search(lookups: Lookups, index: SearchIndex, spec: SearchSpec) -> D
     return _direct_search(lookups, _postings(index, spec), spec)
 
 
+def _search_by_category_word(lookups: Lookups, index: SearchIndex, spec: SearchSpec) -> DataFrame:
+    """Search once per word of a query's category. Its hits are among those, which may have some in common."""
+    split = replace(lookups, rows=lookups.rows.withColumn("query_id", F.struct("query_id", "scope")))
+    hits = _posting_search(split, index, spec).withColumn("query_id", F.col("query_id.query_id"))
+    return best_pairs(hits.drop("hit_rank").distinct(), spec.min_fields, lookups.most_hits)
+
+
 def _goes_by_class(lookups: Lookups, index: SearchIndex, spec: SearchSpec) -> bool:
     if spec.by_class is not None:
         return spec.by_class
@@ -111,6 +126,8 @@ def plan_search(queries: DataFrame, index: SearchIndex, spec: SearchSpec) -> Dat
         hits = band_search(lookups, index, spec)
     elif _goes_by_class(lookups, index, spec):
         hits = class_search(lookups, asked, spec, _posting_search)
+    elif spec.category_filter == CategoryFilter.FREE_TEXT:
+        hits = _search_by_category_word(lookups, asked, spec)
     else:
         hits = _posting_search(lookups, asked, spec)
     score = to_score(F.col("points")).alias("score")

@@ -47,6 +47,7 @@ class CategoryFilter(StrEnum):
 
     NONE = "none"
     TOKEN = "token"  # The categories share a word, even one like "de".
+    FREE_TEXT = "free-text"  # The same rule, for categories too many to list the pairs of.
     EXACT = "exact"
 
 

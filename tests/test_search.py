@@ -5,7 +5,8 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from shelfmatch.operators.index import ATTRIBUTE_INDEX, DESCRIPTION_INDEX, build_index
+from shelfmatch.operators.index import ATTRIBUTE_INDEX, DESCRIPTION_INDEX, IndexFields, build_index
+from shelfmatch.operators.matching import offers_for
 from shelfmatch.operators.search import plan_search, queries_with_hits, search
 from shelfmatch.operators.spec import COMPETITOR_SEARCH, SAME_PRODUCT_SEARCH, TEXT_SEARCH, CategoryFilter, SearchSpec
 from shelfmatch.queries.inputs import Inputs
@@ -17,6 +18,7 @@ SPECS = {
     "text": replace(TEXT_SEARCH, k=7),
     "competitor": replace(COMPETITOR_SEARCH, k=5),
     "same product, exact category": replace(SAME_PRODUCT_SEARCH, k=1, category_filter=CategoryFilter.EXACT),
+    "free-text categories": replace(COMPETITOR_SEARCH, k=5, category_filter=CategoryFilter.FREE_TEXT),
     "three fields": replace(COMPETITOR_SEARCH, k=4, min_fields=3),
 }
 
@@ -54,6 +56,21 @@ def test_long_documents_are_pruned_by_document_without_losing_a_hit(market, monk
     assert_same_rows(search(*market, spec), every_pair(market, spec))
 
 
+def test_a_hundred_thousand_categories_that_share_a_word_are_never_paired(spark, monkeypatch):
+    monkeypatch.delattr("shelfmatch.operators.search.admitted_categories")
+    category = F.concat(F.lit("C"), "id", F.when(F.col("id") != 1, " DE").otherwise(""))
+    offers = spark.range(100_000).select("id", category.alias("categoria"), F.expr("string(id div 2) AS cor"))
+    index = build_index(offers, IndexFields("id", ("cor",), category="categoria"))
+    hits = search(offers.withColumnRenamed("id", "query_id"), index, SearchSpec({"cor": 1.0}, 5, "free-text"))
+    assert hits.where("query_id div 2 = id div 2").count() == hits.count() == 2 * 100_000 - 2
+
+
+def test_many_hits_fetch_only_their_own_offers(market, monkeypatch):
+    monkeypatch.setattr("shelfmatch.operators.matching.FEW_HIT_BYTES", 0)
+    hits = search(*market, SPECS["text"])
+    assert_same_rows(offers_for(hits, market[1]).select("id_product"), hits.select("id_product").distinct())
+
+
 def test_equal_queries_are_searched_once(market, monkeypatch):
     searched = []
 
