@@ -1,6 +1,8 @@
 """Texts too long for one task's arrays, cut into overlapping segments and put together again."""
 
+import re
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -9,13 +11,28 @@ from pyspark.sql import functions as F
 
 SPANS = "array<struct<start: long, end: long>>"
 
+# The bytes of a character after its first.
+_CHARACTER_TAIL = re.compile(rb"[\x80-\xbf]{0,3}")
+
+
+def _single_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch[row : row + 1] for batch in batches for row in range(len(batch)))
+
 
 def segments(texts: DataFrame, step: int, overlap: int) -> DataFrame:
-    """Cut each ``text`` every ``step`` characters, with ``overlap`` more. ``offset`` is the bytes before a piece."""
-    first = F.col("first")
-    cut = texts.withColumn("first", F.explode(F.sequence(F.lit(0), F.length("text") - 1, F.lit(step))))
-    pieces = {"offset": F.octet_length(F.left("text", first)), "text": F.substring("text", first + 1, step + overlap)}
-    return cut.withColumns(pieces).drop("first")
+    """Cut each ``text`` between characters about every ``step`` bytes, with ``overlap`` more, at an ``offset``."""
+
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for one in _single_rows(batches):
+            text, others = one["text"][0].as_py(), one.drop_columns("text")
+            starts = [_CHARACTER_TAIL.match(text, place).end() for place in range(0, len(text), step)]
+            for start, following in pairwise([*starts, len(text)]):
+                piece = text[start : _CHARACTER_TAIL.match(text, following + overlap).end()]
+                yield others.append_column("text", pa.array([piece])).append_column("offset", pa.array([start]))
+
+    raw = texts.select(*texts.drop("text").columns, F.col("text").cast("binary"))
+    pieces = raw.mapInArrow(cut, raw.schema.toNullable().add("offset", "long"))
+    return pieces.withColumn("text", F.col("text").cast("string"))
 
 
 def _cut(text: bytes, spans: pa.StructArray) -> tuple[bytes, pa.StructArray]:
@@ -32,7 +49,7 @@ def remove_spans(texts: DataFrame, found: DataFrame) -> DataFrame:
     """``row, kept, removed`` for each ``number, row, text``, given what was ``removed`` from its segments."""
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for one in (batch[row : row + 1] for batch in batches for row in range(len(batch))):
+        for one in _single_rows(batches):
             kept, spans = _cut(one["text"][0].as_py(), one["spans"].flatten())
             removed = pa.ListArray.from_arrays([0, len(spans)], spans)
             yield pa.record_batch({"row": one["row"], "kept": pa.array([kept], pa.binary()), "removed": removed})

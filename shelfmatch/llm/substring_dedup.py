@@ -46,7 +46,7 @@ BLOCK_BYTES = 2**21
 BUCKET_BYTES = 2**23
 SHARD_BYTES = 2**21
 ROW_BYTES = 64
-SEGMENTS_PER_BLOCK = 4
+SEGMENTS_PER_BLOCK = 128
 
 # Buckets or shards per task, and the bytes of their messages that are read at once.
 ADDRESSES_PER_TASK = 4
