@@ -1,6 +1,7 @@
 """The category filter, decided once per pair of distinct categories and not per pair of products.
 
-Categories that are free text have too many pairs for that. They meet through the words that they share.
+Categories that are free text have too many pairs for that. They are joined on their words, and a query and an
+offer that share several count only at the first of them, so no pair is scored twice.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -29,6 +30,25 @@ def offered_keys(category: Column, mode: CategoryFilter) -> Column:
     return F.array_union(_keys(category, mode), F.array(F.lit(_ANY)))
 
 
+def asked_words(category: Column) -> Column:
+    """Each word of a free-text category as ``scope``, with the ``earlier_words`` that come before it."""
+    words = asked_keys(category, CategoryFilter.FREE_TEXT)
+    return F.inline(
+        F.transform(words, lambda word, at: F.struct(word.alias("scope"), F.slice(words, 1, at).alias("earlier_words")))
+    )
+
+
+def at_first_shared_word(joined: DataFrame, mode: CategoryFilter) -> DataFrame:
+    """Of query terms and postings that met at a word of their categories, those that share no earlier one.
+
+    The postings have their ``category_words``, and ``query_id`` is a struct with ``earlier_words``. Spark tests this
+    inside the join, so the other rows are never built. Under any other filter a pair meets only once anyway.
+    """
+    if mode != CategoryFilter.FREE_TEXT:
+        return joined
+    return joined.where(~F.arrays_overlap("query_id.earlier_words", "category_words"))
+
+
 def admitted_categories(
     catalog: DataFrame, offers: DataFrame, mode: CategoryFilter = CategoryFilter.TOKEN, column: str = "categoria"
 ) -> DataFrame:

@@ -36,6 +36,7 @@ from pyspark.sql import functions as F
 
 from shelfmatch.functions import bloom
 from shelfmatch.functions.bm25 import POINTS_PER_SCORE, TOTAL_STEP, Bm25, rounding_margin, to_points
+from shelfmatch.operators.categories import at_first_shared_word
 from shelfmatch.operators.index import FILTER_COLUMNS, SearchIndex
 from shelfmatch.operators.joins import fits_broadcast, prefilter, task_count, tiled_join
 from shelfmatch.operators.ranking import top_k
@@ -199,7 +200,7 @@ class _PrunedSearch:
         probes = steps.withColumns(self.later_steps).drop("steps").join(self.admitted, "scope")
         if self.document_tasks:
             return self.postings.repartition(self.document_tasks, "doc").join(F.broadcast(probes), ["term", "category"])
-        return tiled_join(
+        joined = tiled_join(
             probes,
             self.postings,
             ["term", "category"],
@@ -208,6 +209,7 @@ class _PrunedSearch:
             right_sizes=self.lists,
             pairs_per_task=pairs_per_task,
         )
+        return at_first_shared_word(joined, self.spec.category_filter)
 
     def score(self, pairs: DataFrame, plans: DataFrame) -> DataFrame:
         """Score distinct ``(query_id, doc)`` pairs exactly, and keep those that reach the ``floor`` in ``plans``."""

@@ -61,7 +61,7 @@ class Lookups:
             "lookups",
             reach=F.coalesce(F.sum("reach"), F.lit(0.0)),
             scoring_reach=F.coalesce(F.sum(F.when(F.col("boost") > 0, F.col("reach"))), F.lit(0.0)),
-            bytes=table_bytes("category"),
+            bytes=table_bytes(*(name for name in ("category", "earlier_words") if name in rows.columns)),
             most_hits=F.coalesce(F.max("hits_wanted"), F.lit(1)),
         )
         return cls(written, **work)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from shelfmatch.functions.bm25 import to_score
 from shelfmatch.functions.text import null_to_empty
 from shelfmatch.operators.bands import band_search
-from shelfmatch.operators.categories import admitted_categories, asked_keys, offered_keys
+from shelfmatch.operators.categories import admitted_categories, asked_words, at_first_shared_word, offered_keys
 from shelfmatch.operators.classes import class_search, classes_pay_off
 from shelfmatch.operators.index import SearchIndex, term_hash
 from shelfmatch.operators.joins import broadcast_or_shuffle, fits_broadcast, task_count
@@ -60,15 +60,15 @@ def _lookups(queries: DataFrame, index: SearchIndex, spec: SearchSpec) -> DataFr
 
     column, mode = index.fields.category, spec.category_filter
     if mode == CategoryFilter.FREE_TEXT:
-        scope = F.explode(asked_keys(null_to_empty(column), mode))
+        scope, carried = asked_words(null_to_empty(column)), ["scope", "earlier_words"]
         words = index.entries.select(F.explode(offered_keys(null_to_empty(column), mode)).alias("scope"))
         admitted = words.groupBy("scope", F.col("scope").alias("category")).agg(F.count("*").alias("offers"))
     else:
-        scope = null_to_empty(column)
+        scope, carried = null_to_empty(column).alias("scope"), ["scope"]
         admitted = admitted_categories(asking, index.entries, mode, column).select(
             F.col("catalog_categoria").alias("scope"), F.col("offer_categoria").alias("category"), "offers"
         )
-    terms = query_terms(asking.withColumn("scope", scope), index, spec.weights, "hits_wanted", "scope")
+    terms = query_terms(asking.drop(*carried).select("*", scope), index, spec.weights, "hits_wanted", *carried)
     reach = F.col("df") * (F.col("offers") / max(index.size, 1))
     return terms.join(admitted, "scope").withColumns({"term": term_hash(), "reach": reach}).drop("offers")
 
@@ -76,7 +76,8 @@ def _lookups(queries: DataFrame, index: SearchIndex, spec: SearchSpec) -> DataFr
 def _postings(index: SearchIndex, spec: SearchSpec) -> DataFrame:
     postings = index.tables.postings
     if spec.category_filter == CategoryFilter.FREE_TEXT:
-        return postings.withColumn("category", F.explode(offered_keys(F.col("category"), spec.category_filter)))
+        worded = postings.withColumn("category_words", offered_keys(F.col("category"), spec.category_filter))
+        return worded.withColumn("category", F.explode("category_words"))
     return postings.withColumn("category", F.lit("")) if spec.category_filter == CategoryFilter.NONE else postings
 
 
@@ -89,7 +90,7 @@ def _direct_search(lookups: Lookups, postings: DataFrame, spec: SearchSpec) -> D
     keys, asked = ["term", "category"], broadcast_or_shuffle(lookups.rows, lookups.bytes)
     postings = postings.join(asked, keys, "left_semi")
     tasks = task_count(asked.sparkSession, lookups.reach / DIRECT_POSTINGS_PER_TASK)
-    shared = postings.repartition(tasks, "doc").join(asked, keys)
+    shared = at_first_shared_word(postings.repartition(tasks, "doc").join(asked, keys), spec.category_filter)
     return best_pairs(sum_pairs(shared, term_score(spec.scoring)), spec.min_fields, lookups.most_hits)
 
 
@@ -106,10 +107,10 @@ def _posting_search(lookups: Lookups, index: SearchIndex, spec: SearchSpec) -> D
 
 
 def _search_by_category_word(lookups: Lookups, index: SearchIndex, spec: SearchSpec) -> DataFrame:
-    """Search once per word of a query's category. Its hits are among those, which may have some in common."""
-    split = replace(lookups, rows=lookups.rows.withColumn("query_id", F.struct("query_id", "scope")))
+    """Search once per word of a query's category, among the offers without an earlier one, and keep the best hits."""
+    split = replace(lookups, rows=lookups.rows.withColumn("query_id", F.struct("query_id", "earlier_words")))
     hits = _posting_search(split, index, spec).withColumn("query_id", F.col("query_id.query_id"))
-    return best_pairs(hits.drop("hit_rank").distinct(), spec.min_fields, lookups.most_hits)
+    return best_pairs(hits.drop("hit_rank"), spec.min_fields, lookups.most_hits)
 
 
 def _goes_by_class(lookups: Lookups, index: SearchIndex, spec: SearchSpec) -> bool:
