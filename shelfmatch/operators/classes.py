@@ -9,6 +9,9 @@ and the more so the larger it is.
 3. Ties go to the lower key, so every hit is among the first k members of the k best classes or of the k best
    price groups. Expand those, each only as far as better ones leave room.
 4. Fields without weight matter only to a query that is still short of hits, which searches the offers themselves.
+
+Classes that are stored with an index outlast its merges and removals: only those that gained or lost a member are
+counted again, from the narrow table of members.
 """
 
 from collections.abc import Callable, Collection
@@ -20,12 +23,13 @@ from pyspark.sql import functions as F
 from shelfmatch.columns import SLOTS
 from shelfmatch.functions.prices import price_key
 from shelfmatch.functions.text import null_to_empty
-from shelfmatch.operators.index import IndexFields, SearchIndex, term_hash
+from shelfmatch.operators.index import Changes, IndexFields, SearchIndex, Supplement, term_hash
 from shelfmatch.operators.joins import fan_out_join, prefilter
 from shelfmatch.operators.ranking import top_k
 from shelfmatch.operators.scoring import Lookups, best_pairs, field_bits, score_pairs
 from shelfmatch.operators.spec import CategoryFilter, SearchSpec
 from shelfmatch.session import run_together
+from shelfmatch.sources.deletions import ADDRESS
 from shelfmatch.sources.scratch import materialize
 
 SUPPLEMENT = "classes"
@@ -55,7 +59,7 @@ def class_tables(index: SearchIndex) -> dict[str, DataFrame]:
     """The two tables of an index's classes, not yet computed. Null and empty values are one.
 
     ``classes``  ``group``, the fields that define it, its ``size``, its first member's key and its ``terms``
-    ``members``  ``group, category, doc``, and the ``term`` of the member's price
+    ``members``  ``group, category, doc``, the ``term`` of the member's price, and its address if the entries have one
     """
     fields, defining = index.fields, _defining_fields(index.fields)
     classes = index.entries.groupBy(_class_key(fields), *(null_to_empty(name).alias(name) for name in defining)).agg(
@@ -66,7 +70,8 @@ def class_tables(index: SearchIndex) -> dict[str, DataFrame]:
     price = price_key(F.col(PRICE) if PRICE in fields.prices else F.lit(0))
     term = term_hash(F.lit(PRICE), price.cast("string")).alias("term")
     category = null_to_empty(fields.category).alias("category")
-    members = index.entries.select(_class_key(fields), category, F.col(fields.key).alias("doc"), term)
+    address = (name for name in ADDRESS if name in index.entries.columns)
+    members = index.entries.select(_class_key(fields), category, F.col(fields.key).alias("doc"), term, *address)
     return {"classes": classes, "members": members}
 
 
@@ -76,17 +81,45 @@ def fits_classes(index: SearchIndex, spec: SearchSpec) -> bool:
     return spec.min_fields == 1 and few_categories and set() < scoring <= set(CLASS_FIELDS)
 
 
-def _stored_tables(index: SearchIndex) -> dict[str, DataFrame] | None:
-    """An update changes which member of a class is first, so stored classes serve only the index they came from."""
+def _updated_tables(stored: dict[str, DataFrame], changes: Changes, index: SearchIndex) -> dict[str, DataFrame]:
+    """``class_tables`` of the index, from those of an earlier state. A class without members goes."""
+    key, added = index.fields.key, class_tables(index.over(changes.added))
+    kept, gone = changes.split(stored["members"])
+    members = kept.unionByName(added["members"])
+    touched = materialize(gone.unionByName(added["members"]).select("group").distinct(), "touched-classes")
+    counts = (
+        prefilter(members, touched, "group")
+        .groupBy("group")
+        .agg(F.count("*").alias("size"), F.min("doc").alias(key))
+        .join(touched, "group", "left_semi")
+    )
+    known = stored["classes"].join(touched, "group", "left_semi").unionByName(added["classes"])
+    recounted = known.drop("size", key).dropDuplicates(["group"]).join(counts, "group")
+    classes = stored["classes"].join(touched, "group", "left_anti").unionByName(recounted)
+    return {"classes": materialize(classes, "classes"), "members": members}
+
+
+def _usable_supplement(index: SearchIndex) -> Supplement | None:
     stored = index.tables.supplement(SUPPLEMENT)
-    return stored.tables if stored is not None and stored.newer is None else None
+    return stored if stored and (stored.newer is None or stored.changes) else None
+
+
+def _stored_tables(index: SearchIndex) -> dict[str, DataFrame] | None:
+    if (stored := _usable_supplement(index)) is None:
+        return None
+    return _updated_tables(stored.tables, stored.changes, index) if stored.changes else stored.tables
+
+
+def tables_to_store(index: SearchIndex) -> dict[str, DataFrame]:
+    """``class_tables`` of a stored index, with the addresses by which later jobs bring them up to date."""
+    return _stored_tables(index) or class_tables(index.over(index.tables.addressed_entries))
 
 
 def classes_pay_off(index: SearchIndex, spec: SearchSpec) -> bool:
     if not fits_classes(index, spec):
         return False
-    if stored := _stored_tables(index):
-        return stored["classes"].count() * MIN_MEAN_SIZE <= index.size
+    if stored := _usable_supplement(index):
+        return stored.tables["classes"].count() * MIN_MEAN_SIZE <= stored.tables["members"].count()
     return index.entries.agg(F.approx_count_distinct(_class_key(index.fields))).first()[0] * MIN_MEAN_SIZE <= index.size
 
 

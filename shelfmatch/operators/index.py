@@ -22,6 +22,7 @@ from shelfmatch.functions.lookup import lookup
 from shelfmatch.functions.prices import price_key
 from shelfmatch.functions.text import null_to_empty
 from shelfmatch.functions.tokens import count_terms, stored_length, tokenize
+from shelfmatch.operators.joins import join_wanted
 from shelfmatch.sources.scratch import materialize, materialize_measured
 
 FILTER_COLUMNS = [f"filter_{word}" for word in range(bloom.WORDS)]
@@ -143,15 +144,29 @@ class Totals:
         )
 
 
+@dataclass(frozen=True)
+class Changes:
+    """How a stored index differs from an earlier state, found without reading the entries that stayed.
+
+    ``added`` has the entries that were written since, with their addresses. ``split`` parts rows that carry
+    addresses of that state into those whose document is still there and those whose document is gone or has moved.
+    """
+
+    added: DataFrame
+    split: Callable[[DataFrame], tuple[DataFrame, DataFrame]]
+
+
 @dataclass(frozen=True)
 class Supplement:
     """Tables that were derived from an index and stored with it.
 
     ``newer`` has the entries that were stored after them. It is None while the index has not changed at all.
+    So are the ``changes``, and also once the whole index has been rewritten.
     """
 
     tables: dict[str, DataFrame]
-    newer: DataFrame | None
+    newer: DataFrame | None = None
+    changes: Changes | None = None
 
 
 class IndexTables(Protocol):
@@ -165,6 +180,8 @@ class IndexTables(Protocol):
 
     def for_keys(self, keys: DataFrame) -> "IndexTables": ...
 
+    def join_entries(self, rows: DataFrame, key: str) -> DataFrame: ...
+
     def supplement(self, name: str) -> Supplement | None: ...
 
 
@@ -182,6 +199,9 @@ class _ScratchTables:
     def for_keys(self, keys: DataFrame) -> IndexTables:
         return self
 
+    def join_entries(self, rows: DataFrame, key: str) -> DataFrame:
+        return join_wanted(rows, self.entries, key)
+
     def supplement(self, name: str) -> None:
         return None
 
@@ -222,6 +242,10 @@ class SearchIndex:
     def documents(self) -> DataFrame:
         return self.entries.drop("terms")
 
+    def with_documents(self, rows: DataFrame) -> DataFrame:
+        """Add to each row the stored columns of the document with its key. Rows with an unknown key are dropped."""
+        return self.tables.join_entries(rows, self.fields.key).drop("terms")
+
     def text_postings(self) -> DataFrame:
         """The inverted index of the text fields, one row per field, term and document."""
         postings = self.entries.select(self.fields.key, F.inline("terms"))

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmatch.sources.scratch import materialize_measured
+from shelfmatch.sources.tables import source_bytes
 
 # The most that is ever broadcast on purpose, and what a row costs in a hash table besides its text.
 BROADCAST_BYTES = 64 * 2**20
@@ -23,6 +24,9 @@ MAX_TASKS = 200_000
 # The longs in the bitmap of ``prefilter``, and so the most rows that it broadcasts.
 BITMAP_WORDS = 2**20
 
+# Files of up to this size are shuffled in less time than a ``prefilter`` takes to build.
+UNFILTERED_BYTES = 2**25
+
 
 def task_count(spark: SparkSession, loads: float) -> int:
     """How many tasks to use for work that would fill ``loads`` of them: at least one per core."""
@@ -60,6 +64,11 @@ def prefilter(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return rows.join(F.broadcast(bitmap), is_set, "left_semi")
 
 
+def join_wanted(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """Join ``rows`` to a ``stored`` table. If that is large, what no row wants of it is left out in the scan."""
+    return rows.join(stored if source_bytes(stored) <= UNFILTERED_BYTES else prefilter(stored, rows, key), key)
+
+
 def _place(rows: DataFrame, spread_by: str, own: str, other: str) -> DataFrame:
     """Send each row to one band along its own side of the grid, and to every tile of that band."""
     return (

@@ -10,14 +10,12 @@ from shelfmatch.functions.bm25 import to_score
 from shelfmatch.functions.text import empty_to_null, same_text
 from shelfmatch.operators.cleaning import map_columns, string_columns
 from shelfmatch.operators.index import ATTRIBUTE_INDEX, DESCRIPTION_INDEX, SearchIndex, build_index
-from shelfmatch.operators.joins import prefilter
 from shelfmatch.operators.prepare import first_row_per_sku
 from shelfmatch.operators.ranking import top_k
 from shelfmatch.operators.scoring import pair_points
 from shelfmatch.operators.search import search
 from shelfmatch.operators.spec import COMPETITOR_SEARCH, SAME_PRODUCT_SEARCH, TEXT_SEARCH, SearchSpec
 from shelfmatch.sources.scratch import materialize
-from shelfmatch.sources.tables import source_bytes
 
 # A match without the texts and fields of its two sides.
 RANKING_COLUMNS = ("query_id", "sku", "id_product", "hit_rank", "score", "normalized_score")
@@ -25,14 +23,10 @@ RANKING_COLUMNS = ("query_id", "sku", "id_product", "hit_rank", "score", "normal
 # Hits for a search request that does not say how many it wants.
 DEFAULT_MAX_HITS = 10
 
-# Spark broadcasts written hits of up to this size by itself.
-FEW_HIT_BYTES = 2**22
 
-
-def offers_for(hits: DataFrame, index: SearchIndex) -> DataFrame:
-    """The documents to join to some hits. For many hits, the others are left out in the scan and never shuffled."""
-    offers = index.for_keys(hits).documents.withColumnRenamed("desc_product", "similar_desc")
-    return offers if source_bytes(hits) <= FEW_HIT_BYTES else prefilter(offers, hits, index.fields.key)
+def with_offers(hits: DataFrame, index: SearchIndex) -> DataFrame:
+    """Add to each hit the stored fields of its offer, the description as ``similar_desc``."""
+    return index.with_documents(hits).withColumnRenamed("desc_product", "similar_desc")
 
 
 def normalized_score(score: Column, best: Column, same_description: Column, scale: float = 100.0) -> Column:
@@ -57,24 +51,19 @@ def describe_hits(hits: DataFrame, catalog: DataFrame, index: SearchIndex, scale
     """
     best = F.max("score").over(Window.partitionBy("query_id"))
     items = catalog.select("query_id", "sku", F.col("desc_product").alias("catalog_desc"))
-    offers = offers_for(hits, index)
+    fetched = with_offers(hits.withColumn("best", best).join(items, "query_id"), index)
     normalized = normalized_score(F.col("score"), F.col("best"), same_text("catalog_desc", "similar_desc"), scale)
-    matches = (
-        hits.withColumn("best", best)
-        .join(items, "query_id")
-        .join(offers, "id_product")
-        .select(
-            "query_id",
-            "hit_rank",
-            "sku",
-            "catalog_desc",
-            "id_product",
-            "similar_desc",
-            "score",
-            normalized.alias("normalized_score"),
-            *(name for name in DETAIL_FIELDS if name in offers.columns),
-            "matched_fields",
-        )
+    matches = fetched.select(
+        "query_id",
+        "hit_rank",
+        "sku",
+        "catalog_desc",
+        "id_product",
+        "similar_desc",
+        "score",
+        normalized.alias("normalized_score"),
+        *(name for name in DETAIL_FIELDS if name in fetched.columns),
+        "matched_fields",
     )
     return map_columns(matches, string_columns(matches.drop("query_id", "id_product")), empty_to_null)
 
@@ -88,8 +77,7 @@ def best_offers(catalog: DataFrame, index: SearchIndex, spec: SearchSpec = TEXT_
     """Every catalog row with its best offer, if any, and the score of the runner-up."""
     runner_up = F.lead("score").over(Window.partitionBy("query_id").orderBy("hit_rank"))
     hits = search(catalog, index, replace(spec, k=2)).withColumn("runner_up_score", runner_up)
-    offers = index.documents.select("id_product", F.col("desc_product").alias("similar_desc"))
-    winners = hits.where(F.col("hit_rank") == 1).join(offers, "id_product")
+    winners = with_offers(hits.where(F.col("hit_rank") == 1), index).select(*hits.columns, "similar_desc")
     return catalog.join(winners, "query_id", "left").select(
         "query_id",
         "sku",
@@ -112,7 +100,7 @@ def answer_requests(requests: DataFrame, index: SearchIndex) -> DataFrame:
         asked.groupBy("desc_product").agg(F.min("request_id").alias("query_id"), F.max("wanted").alias("most")), "texts"
     )
     hits = search(texts, index, replace(TEXT_SEARCH, k="most"))
-    hits = hits.join(offers_for(hits, index).select("id_product", "similar_desc"), "id_product")
+    hits = with_offers(hits, index).select(*hits.columns, "similar_desc")
     answers = asked.join(texts, "desc_product").join(hits, "query_id").where(F.col("hit_rank") <= F.col("wanted"))
     return answers.select("request_id", "hit_rank", "id_product", "similar_desc", "score")
 

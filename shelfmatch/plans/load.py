@@ -100,12 +100,12 @@ def merge_corpus(
 def store_supplement(spark: SparkSession, index_path: str) -> None:
     """Store with an index what large searches would otherwise derive anew: its classes or, in text mode, its bands.
 
-    After a merge, the bands stay in use and only those of the new offers are derived. The classes must be stored again.
+    Both stay in use after a merge, when only those of the new offers are derived. Compaction outdates the classes.
     """
     store = IndexStore(spark, index_path)
     fields = store.open().fields
     if fields.category:
-        store.supplement(classes.SUPPLEMENT, classes.class_tables)
+        store.supplement(classes.SUPPLEMENT, classes.tables_to_store)
     else:
         field = fields.text[0]
         name = bands.supplement_name(field)

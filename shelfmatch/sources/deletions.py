@@ -29,8 +29,16 @@ def mark(documents: DataFrame) -> DataFrame:
     return combine(documents.select(F.col("layer").alias("of_layer"), _word().alias("word"), _bit().alias("bits")))
 
 
+def _look_up(rows: DataFrame, bitmaps: DataFrame, words: int, how: str) -> DataFrame:
+    same_word = (F.col("layer") == F.col("of_layer")) & (_word() == F.col("word"))
+    is_set = same_word & (F.col("bits").bitwiseAND(_bit()) != 0)
+    return rows.join(broadcast_or_shuffle(bitmaps, words * ROW_OVERHEAD_BYTES), is_set, how)
+
+
 def unmarked(rows: DataFrame, bitmaps: DataFrame, words: int) -> DataFrame:
     """The rows whose bit is not set. While the bitmaps' ``words`` fit a broadcast, that is one lookup in the scan."""
-    same_word = (F.col("layer") == F.col("of_layer")) & (_word() == F.col("word"))
-    marked = same_word & (F.col("bits").bitwiseAND(_bit()) != 0)
-    return rows.join(broadcast_or_shuffle(bitmaps, words * ROW_OVERHEAD_BYTES), marked, "left_anti")
+    return _look_up(rows, bitmaps, words, "left_anti")
+
+
+def marked(rows: DataFrame, bitmaps: DataFrame, words: int) -> DataFrame:
+    return _look_up(rows, bitmaps, words, "left_semi")

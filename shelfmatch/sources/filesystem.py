@@ -23,6 +23,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toUri().toASCIIString()
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """``qualified`` without escapes, for Spark's catalog, which would look for a relative path in its warehouse."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
     system, location = _locate(spark, folder)

@@ -4,7 +4,8 @@ The index is a stack of *layers*. A load writes the first, and a merge adds one
 documents, their postings, the difference that they make to the term statistics, and a bitmap of the
 earlier documents that they replace. A removal is a layer with only the last two. Entries are partitioned
 by a hash of their key and the other tables by a hash of the term, so a small merge or search reads only
-the partitions that it touches, and the bitmaps.
+the partitions that it touches, and the bitmaps. A partition of entries is also a Spark bucket, so many hits
+are brought to their documents and not the documents to the hits.
 
 Layers of the same level are folded into one of the next. A document is thus rewritten a logarithmic
 number of times, and the first layer only by ``compact``.
@@ -12,15 +13,18 @@ number of times, and the first layer only by ``compact``.
 
 import math
 import uuid
+from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
-from functools import cached_property
+from functools import cached_property, partial, reduce
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfmatch.operators.cleaning import string_columns
 from shelfmatch.operators.index import (
+    Changes,
     IndexFields,
     SearchIndex,
     Supplement,
@@ -32,14 +36,16 @@ from shelfmatch.operators.index import (
     term_stat_changes,
     with_terms,
 )
+from shelfmatch.operators.joins import fits_broadcast, join_wanted, table_bytes
 from shelfmatch.session import run_together
 from shelfmatch.sources import deletions, filesystem
+from shelfmatch.sources.buckets import bucket_of, read_bucketed, write_bucketed
 from shelfmatch.sources.revisions import Revision, current_revision, find_revision, new_revision
 from shelfmatch.sources.scratch import materialize_measured, scratch_scope, write_table
 from shelfmatch.sources.tables import source_bytes
 
 # An index in another format has to be loaded again.
-FORMAT = 3
+FORMAT = 4
 
 # So many layers of one level are folded into one.
 FOLDED_LAYERS = 8
@@ -53,18 +59,18 @@ DOCUMENT_BYTES = 200
 # Partitions are hashed into so many times their number of shuffle slots, so that few have to share a task.
 SLOTS_PER_PART = 8
 
+# Of the rows that are joined to entries, a partition is hot if it has over so many bytes and so many times its share.
+HOT_PART_BYTES = 2**25
+HOT_PART_FACTOR = 4
+
 
 def _part_count(documents: float) -> int:
     return min(2 ** math.ceil(math.log2(max(documents / SINGLE_PART_SIZE, 1)) / 2), MAX_PARTS)
 
 
-def _part(value: Column | str, parts: int) -> Column:
-    return F.pmod(F.xxhash64(value), F.lit(parts))
-
-
 def _by_part(rows: DataFrame, value: Column | str, parts: int) -> DataFrame:
     """Rows ready to be written by partition. A partition with a hot value is split among several tasks."""
-    placed = rows.withColumn("part", _part(value, parts))
+    placed = rows.withColumn("part", bucket_of(value, parts))
     return placed.hint("rebalance", SLOTS_PER_PART * parts, "part").sortWithinPartitions("part", value)
 
 
@@ -81,6 +87,12 @@ class _Layer:
     mean_lengths: Mapping[str, float]
     deleted_words: int
 
+    def stays_in_place(self, loads: Mapping[int, int]) -> bool:
+        """Whether rows of these bytes per partition are the smaller side of a join, and need most of the layer."""
+        touched = {part % self.parts for part in loads}
+        most_bytes = self.parts**2 * SINGLE_PART_SIZE * DOCUMENT_BYTES
+        return 2 * len(touched) > self.parts and sum(loads.values()) <= most_bytes
+
 
 @dataclass(frozen=True)
 class _StoredTables:
@@ -124,6 +136,24 @@ class _StoredTables:
     def for_keys(self, keys: DataFrame) -> "_StoredTables":
         return replace(self, key_parts=self._parts_of(keys))
 
+    def join_entries(self, rows: DataFrame, key: str) -> DataFrame:
+        """Large layers are joined bucket by bucket. Of the others, only about the wanted entries are shuffled.
+
+        So are those of a hot partition: adaptive execution can split its rows, which a bucket's one task cannot.
+        """
+        part = bucket_of(key, MAX_PARTS)
+        loads = dict(rows.groupBy(part).agg(table_bytes(*string_columns(rows))).collect())  # At most MAX_PARTS rows.
+        limit = max(HOT_PART_BYTES, HOT_PART_FACTOR * sum(loads.values()) / MAX_PARTS)
+        hot = frozenset(number for number, load in loads.items() if load > limit)
+        light = {number: load for number, load in loads.items() if number not in hot}
+        staying = [layer for layer in self.layers if layer.stays_in_place(light)]
+        joins = [self._join_in_place(rows.where(~part.isin(*hot)), key, layer, light) for layer in staying]
+        if staying and hot:
+            joins.append(self._join_shuffled(rows.where(part.isin(*hot)), key, staying, hot))
+        if moving := [layer for layer in self.layers if layer not in staying]:
+            joins.append(self._join_shuffled(rows, key, moving, frozenset(loads)))
+        return reduce(DataFrame.union, joins).drop(*deletions.ADDRESS)
+
     def supplement(self, name: str) -> Supplement | None:
         spark, now = self.store.spark, self.layers[-1].revision
         saved = find_revision(spark, f"{self.store.path}/{name}")
@@ -131,12 +161,42 @@ class _StoredTables:
             return None
         tables = {table: spark.read.parquet(f"{saved.path}/{table}") for table in record["tables"]}
         then = record["of_revision"]
-        return Supplement(tables, None if then == now else self.entries.where(F.col("stored_in") > then))
+        if then == now:
+            return Supplement(tables)
+        return Supplement(tables, self.entries.where(F.col("stored_in") > then), self._changes_since(then))
+
+    def _changes_since(self, revision: int) -> Changes | None:
+        standing = [layer.revision for layer in self.layers if layer.revision <= revision]
+        if not standing:
+            return None
+        later = _StoredTables(self.store, self.schemas, self.layers[len(standing) :])
+        return Changes(later.addressed_entries, partial(self._split, standing))
+
+    def _split(self, standing: Sequence[int], rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        unfolded = F.col("layer").isin(*standing)
+        gone = rows.where(~unfolded)
+        if self._deleted_words:
+            gone = gone.union(deletions.marked(rows.where(unfolded), self.bitmaps, self._deleted_words))
+        return self._live(rows.where(unfolded)), gone
+
+    def _join_in_place(self, rows: DataFrame, key: str, layer: _Layer, loads: Mapping[int, int]) -> DataFrame:
+        """While each bucket's rows fit a hash table, its entries stream past them and are not even sorted."""
+        schema = StructType.fromJson(self.schemas["entries"])
+        entries = read_bucketed(self.store.spark, f"{self._folder(layer)}/entries", schema, key, layer.parts)
+        by_bucket = Counter()
+        for part, load in loads.items():
+            by_bucket[part % layer.parts] += load
+        strategy = "shuffle_hash" if fits_broadcast(max(by_bucket.values())) else "merge"
+        return rows.hint(strategy).join(self._live(entries), key)
+
+    def _join_shuffled(self, rows: DataFrame, key: str, layers: Sequence[_Layer], parts: frozenset[int]) -> DataFrame:
+        entries = replace(self, layers=layers)._read("entries", parts)
+        return join_wanted(rows, self._live(entries), key)
 
     def _parts_of(self, values: DataFrame) -> frozenset[int] | None:
         if all(layer.parts == 1 for layer in self.layers):
             return None
-        return frozenset(values.agg(F.collect_set(_part(values[0], MAX_PARTS))).first()[0])
+        return frozenset(values.agg(F.collect_set(bucket_of(values[0], MAX_PARTS))).first()[0])
 
     def _folder(self, layer: _Layer) -> str:
         return Revision(self.store.spark, self.store.path, layer.revision).path
@@ -149,9 +209,12 @@ class _StoredTables:
             paths += [f"{folder}/{name}" for name in filesystem.list_names(spark, folder) if name in wanted]
         return spark.read.schema(StructType.fromJson(self.schemas[table])).parquet(*paths, recursiveFileLookup=True)
 
+    @property
+    def _deleted_words(self) -> int:
+        return sum(layer.deleted_words for layer in self.layers)
+
     def _live(self, rows: DataFrame) -> DataFrame:
-        words = sum(layer.deleted_words for layer in self.layers)
-        return deletions.unmarked(rows, self.bitmaps, words) if words else rows
+        return deletions.unmarked(rows, self.bitmaps, self._deleted_words) if self._deleted_words else rows
 
 
 @dataclass(frozen=True)
@@ -171,7 +234,7 @@ class _Draft:
         entries = entries.withColumns({"layer": F.lit(self.revision.number), "number": F.monotonically_increasing_id()})
         totals = (total.alias(name) for name, total in Totals.aggregates(self.fields).items())
         path = f"{self.revision.path}/entries"
-        entries.observe(observed, *totals).write.partitionBy("part").parquet(path)
+        write_bucketed(entries.observe(observed, *totals), path, self.fields.key, self.parts, "part")
         written = rows.sparkSession.read.schema(entries.drop("part").schema).parquet(path, recursiveFileLookup=True)
         return written, Totals.from_observed(self.fields, observed.get)
 

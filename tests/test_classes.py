@@ -55,17 +55,44 @@ def test_ten_times_the_offers_in_the_same_classes_add_no_scored_pairs(market, mo
     assert not classes.classes_pay_off(tenfold, SAME_PRODUCT_SEARCH)
 
 
-def test_a_large_search_uses_the_stored_classes_until_the_index_changes(spark, tmp_path, monkeypatch):
+def test_a_large_search_derives_only_the_classes_of_offers_that_came_after_the_stored_ones(
+    spark, tmp_path, monkeypatch
+):
     offers = [(f"o{n:02}", "MESA", float(n % 7), "MESAS", None, ("AZUL", "AZUL CLARO")[n % 2]) for n in range(40)]
     store, derived, derive = IndexStore(spark, str(tmp_path)), [], classes.class_tables
     store.replace(offers_frame(spark, offers), ATTRIBUTE_INDEX)
     store_supplement(spark, store.path)
-    monkeypatch.setattr(classes, "class_tables", lambda index: derived.append(index.size) or derive(index))
+    monkeypatch.setattr(classes, "class_tables", lambda index: derived.append(index.entries.count()) or derive(index))
     monkeypatch.setattr("shelfmatch.operators.search.DIRECT_POSTINGS_PER_CORE", 5)
     catalog, spec = catalog_frame(spark, [("s", "MESA", 3.0, "MESAS", None, "AZUL")]), replace(COMPETITOR_SEARCH, k=8)
-    for index in (store.open(), store.remove(offers_frame(spark, offers[:4]))):
+    delivery = offers_frame(spark, [("a", *offers[0][1:]), ("o04", "MESA", 3.0, "MESAS", None, "PRETO")])
+    for index in (store.open(), store.remove(offers_frame(spark, offers[:4])), store.merge(delivery)):
         assert_same_rows(search(catalog, index, spec), every_pair((catalog, index), spec))
-    assert derived == [36]
+    assert derived == [0, 2]
+
+
+def test_stored_classes_equal_new_ones_after_merges_folds_and_compaction(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("shelfmatch.sources.index_store.FOLDED_LAYERS", 2)
+
+    def offers(**colors):
+        return offers_frame(spark, [(key, "MESA", 5.0, "MESAS", None, color) for key, color in colors.items()])
+
+    def assert_up_to_date(index):
+        kept = classes.tables_to_store(index)
+        for name, table in classes.class_tables(index).items():
+            assert_same_rows(kept[name].select(*table.columns), table)
+        return kept
+
+    store = IndexStore(spark, str(tmp_path))
+    store.replace(offers(b="AZUL", c="AZUL", d="PRETO", e="VERDE", f=None), ATTRIBUTE_INDEX)
+    store.merge(offers(g="AZUL", h="ROSA"))
+    store_supplement(spark, store.path)
+    # One class loses its first member, one gains a new first, one empties and one is new. The layer of g and h folds.
+    kept = assert_up_to_date(store.merge(offers(b="PRETO", e="CINZA", h="", a="PRETO")))
+    assert not any("revision=1/entries" in file for file in kept["members"].inputFiles())
+    store_supplement(spark, store.path)
+    assert_up_to_date(store.remove(offers(a=None, c=None)))
+    assert_up_to_date(store.compact())
 
 
 def test_an_empty_index_gives_no_hits_and_weight_on_descriptions_is_refused(spark, market):

@@ -6,12 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfmatch.operators.index import ATTRIBUTE_INDEX, DESCRIPTION_INDEX, IndexFields, build_index
-from shelfmatch.operators.matching import offers_for
+from shelfmatch.operators.joins import prefilter
+from shelfmatch.operators.matching import with_offers
+from shelfmatch.operators.scoring import sum_pairs
 from shelfmatch.operators.search import plan_search, queries_with_hits, search
 from shelfmatch.operators.spec import COMPETITOR_SEARCH, SAME_PRODUCT_SEARCH, TEXT_SEARCH, CategoryFilter, SearchSpec
 from shelfmatch.queries.inputs import Inputs
 from tests.compare import assert_same_rows, physical_plan
-from tests.frames import offers_frame
+from tests.frames import catalog_frame, offers_frame
 from tests.markets import every_pair, random_market
 
 SPECS = {
@@ -65,10 +67,36 @@ def test_a_hundred_thousand_categories_that_share_a_word_are_never_paired(spark,
     assert hits.where("query_id div 2 = id div 2").count() == hits.count() == 2 * 100_000 - 2
 
 
+@pytest.mark.parametrize("prune", [False, True], ids=["direct", "pruned"])
+def test_a_pair_that_shares_several_category_words_is_scored_once(spark, monkeypatch, prune):
+    categories = ["MESA DE CENTRO", "CENTRO DE MESA", "DE DE MESA", "CENTRO", "PUFE", "??", "", None]
+    products = [(f"p{number}", None, None, category, None, "AZUL") for number, category in enumerate(categories)]
+    market = catalog_frame(spark, products), build_index(offers_frame(spark, products), ATTRIBUTE_INDEX)
+    spec, scored = SearchSpec({"cor": 1.0}, len(products), "free-text", prune=prune), []
+
+    def noting(*arguments):
+        pairs = sum_pairs(*arguments)
+        scored.extend(map(tuple, pairs.select("query_id.query_id", "doc").collect()))
+        return pairs
+
+    for module in ("search", "scoring"):
+        monkeypatch.setattr(f"shelfmatch.operators.{module}.sum_pairs", noting)
+    expected = every_pair(market, spec)
+    assert_same_rows(search(*market, spec), expected)
+    assert sorted(scored) == sorted(hit[:2] for hit in expected)
+
+
 def test_many_hits_fetch_only_their_own_offers(market, monkeypatch):
-    monkeypatch.setattr("shelfmatch.operators.matching.FEW_HIT_BYTES", 0)
-    hits = search(*market, SPECS["text"])
-    assert_same_rows(offers_for(hits, market[1]).select("id_product"), hits.select("id_product").distinct())
+    hits, fetched = search(*market, SPECS["text"]), []
+
+    def noting(*arguments):
+        fetched.append(prefilter(*arguments))
+        return fetched[-1]
+
+    monkeypatch.setattr("shelfmatch.operators.joins.UNFILTERED_BYTES", 0)
+    monkeypatch.setattr("shelfmatch.operators.joins.prefilter", noting)
+    assert_same_rows(with_offers(hits, market[1]).select(*hits.columns), hits)
+    assert_same_rows(fetched[0].select("id_product"), hits.select("id_product").distinct())
 
 
 def test_equal_queries_are_searched_once(market, monkeypatch):
