@@ -17,22 +17,25 @@ windows are dealt into shards by their content, and each shard gets a suffix arr
 Hashes decide only where bytes are compared, so a collision costs time and never changes the result.
 What one block has for one bucket or shard travels as a single row of packed arrays. A bucket or shard
 reads its rows twice as a stream, to learn and to answer, and holds only what is distinct in them. So a
-passage that every block sends takes no more memory than any other.
+passage that every block sends takes no more memory than any other. Beyond some thousands of buckets or
+shards the rows go through ``relays``, which keeps them few and full.
 """
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from shelfmatch.llm.arrays import SPLITMIX, binary_cells, flat_bytes, gathered, offsets_of, ranges, run_edges, scramble
 from shelfmatch.llm.long_texts import SPANS, remove_spans, segments
+from shelfmatch.llm.relays import DOOR_TYPE, relay_width, relayed
 from shelfmatch.llm.rows import utf8
 from shelfmatch.llm.suffix_array import WORD, adjacent_common_prefixes, suffix_array, words_at
 from shelfmatch.operators.joins import task_count
@@ -48,7 +51,8 @@ SHARD_BYTES = 2**21
 ROW_BYTES = 64
 SEGMENTS_PER_BLOCK = 128
 
-# Buckets or shards per task, and the bytes of their messages that are read at once.
+# Blocks per task, buckets or shards per task, and the bytes of their messages that are read at once.
+BLOCKS_PER_TASK = 16
 ADDRESSES_PER_TASK = 4
 MESSAGE_BYTES = 2**23
 
@@ -63,19 +67,25 @@ _LOAD_TYPE = np.dtype(np.int16)
 _UNIQUE, _SHARED, _HOT = range(3)
 
 # The messages between a block and a bucket or a shard.
-_ANCHORS = "block long, address long, marks binary, loads binary"
-_PASSAGES = "block long, address long, text binary, lengths binary, owners binary"
+_ANCHORS = "block long, address long, doors binary, marks binary, loads binary"
+_PASSAGES = "block long, address long, doors binary, text binary, lengths binary, owners binary"
 _ANSWERS = "block long, address long, answers binary"
 
 
 @dataclass(frozen=True)
 class _Layout:
     min_length: int
+    blocks: int
     buckets: int
     shards: int
     hot_passages: int
     whole_characters: bool
 
+    @classmethod
+    def for_corpus(cls, size: float, min_length: int, hot_passages: int, whole_characters: bool) -> "_Layout":
+        counts = (int(size / unit) + 1 for unit in (BLOCK_BYTES, BUCKET_BYTES, SHARD_BYTES))
+        return cls(min_length, *counts, hot_passages, whole_characters)
+
 
 def _address(hashes: np.ndarray, count: int) -> np.ndarray:
     """One of ``count`` destinations for each hash. Sorted hashes get sorted addresses."""
@@ -158,9 +168,12 @@ class _Block:
         self.owners = self.rows["owner"].to_numpy()[row[inside]]
         self.anchors, self.anchor_of = np.unique(scramble(anchors[inside]), return_inverse=True)
 
-    def messages(self, addresses: np.ndarray, **cells: pa.Array) -> pa.Table:
-        block = np.full(len(addresses), self.rows["block"][0].as_py())
-        return pa.table({"block": block, "address": addresses, **cells})
+    def envelopes(self, addresses: np.ndarray, count: int) -> tuple[dict, np.ndarray]:
+        """The first columns of the messages for items with sorted addresses out of ``count``, and their first items."""
+        districts, doors = np.divmod(addresses, relay_width(count))
+        edges = run_edges(districts)
+        block, doors = np.full(len(edges) - 1, self.rows["block"][0].as_py()), doors.astype(DOOR_TYPE)
+        return {"block": block, "address": districts[edges[:-1]], "doors": binary_cells(doors, edges)}, edges
 
 
 class _Passages:
@@ -193,10 +206,9 @@ def _announce_anchors(rows: pa.Table, layout: _Layout) -> pa.Table:
     some_owner = np.zeros(count, np.int64)
     some_owner[block.anchor_of] = block.owners
     loads[block.anchor_of[block.owners != some_owner[block.anchor_of]]] *= -1
-    buckets = _address(block.anchors, layout.buckets)
-    edges = run_edges(buckets)
+    envelopes, edges = block.envelopes(_address(block.anchors, layout.buckets), layout.buckets)
     marks = binary_cells(block.anchors.astype(np.uint32), edges)
-    return block.messages(buckets[edges[:-1]], marks=marks, loads=binary_cells(loads, edges))
+    return pa.table({**envelopes, "marks": marks, "loads": binary_cells(loads, edges)})
 
 
 class _Bucket:
@@ -216,18 +228,24 @@ class _Bucket:
         asked, anchor = np.unique(marks, return_inverse=True)
         return _reply(messages, self.status[np.searchsorted(self.marks, asked)][anchor], offsets)
 
+    @staticmethod
+    def item_sizes(messages: pa.Table, column: str, layout: _Layout) -> int:
+        return np.dtype({"marks": np.uint32, "loads": _LOAD_TYPE, "answers": np.uint8}[column]).itemsize
+
 
 def _send_passages(rows: pa.Table, census: pa.Table, layout: _Layout) -> pa.Table:
     block = _Block(rows, layout)
     passages = _Passages(block, census)
     lengths = passages.windows[passages.sent] + layout.min_length - 1
     text, offsets = flat_bytes(_views(block.text, passages.starts[passages.sent], lengths))
-    edges = run_edges(passages.shards)
-    return block.messages(
-        passages.shards[edges[:-1]],
-        text=binary_cells(text, offsets[edges]),
-        lengths=binary_cells(lengths.astype(np.int32), edges),
-        owners=binary_cells(passages.sent_owners, edges),
+    envelopes, edges = block.envelopes(passages.shards, layout.shards)
+    return pa.table(
+        {
+            **envelopes,
+            "text": binary_cells(text, offsets[edges]),
+            "lengths": binary_cells(lengths.astype(np.int32), edges),
+            "owners": binary_cells(passages.sent_owners, edges),
+        }
     )
 
 
@@ -264,6 +282,12 @@ class _Shard:
         repeated = self.holders[ranges(starts, windows)] < np.repeat(_unpack(messages, "owners", np.int64)[0], windows)
         return _reply(messages, repeated, offsets_of(windows)[offsets])
 
+    @staticmethod
+    def item_sizes(messages: pa.Table, column: str, layout: _Layout) -> np.ndarray | int:
+        lengths = _unpack(messages, "lengths", np.int32)[0]
+        fixed = {"lengths": lengths.itemsize, "owners": np.dtype(np.int64).itemsize}
+        return {**fixed, "text": lengths, "answers": lengths - layout.min_length + 1}[column]
+
     @staticmethod
     def _passages_in(messages: pa.Table) -> pa.Array:
         return binary_cells(flat_bytes(messages["text"])[0], offsets_of(_unpack(messages, "lengths", np.int32)[0]))
@@ -285,12 +309,15 @@ def _answers(messages: DataFrame, addresses: int, receiver: type[_Bucket | _Shar
                 for table in received:
                     yield from informed.answer(table).combine_chunks().to_batches()
 
-    return (
-        messages.repartition(task_count(messages.sparkSession, addresses / ADDRESSES_PER_TASK), "address")
-        .withColumn("turn", F.explode(F.sequence(2 * F.col("address"), 2 * F.col("address") + 1)))
-        .sortWithinPartitions("turn")
-        .mapInArrow(serve, _ANSWERS)
-    )
+    def ask(addressed: DataFrame) -> DataFrame:
+        return (
+            addressed.repartition(task_count(messages.sparkSession, addresses / ADDRESSES_PER_TASK), "address")
+            .withColumn("turn", F.explode(F.sequence(2 * F.col("address"), 2 * F.col("address") + 1)))
+            .sortWithinPartitions("turn")
+            .mapInArrow(serve, _ANSWERS)
+        )
+
+    return relayed(messages, layout.blocks, relay_width(addresses), partial(receiver.item_sizes, layout=layout), ask)
 
 
 def _cut_documents(rows: pa.Table, answers: pa.Table, layout: _Layout) -> pa.Table:
@@ -368,24 +395,27 @@ def remove_repeats(
         raise ValueError(f"min_length must be at least {SHORTEST_WINDOW}, got {min_length}")
     docs, block_bytes = docs.drop("kept", "removed"), scale * BLOCK_BYTES
     rows, size, largest = deal_into_blocks(docs, block_bytes)
-    buckets, shards = (int(size / scale / unit) + 1 for unit in (BUCKET_BYTES, SHARD_BYTES))
-    layout = _Layout(min_length, buckets, shards, hot_passages, whole_characters)
+    layout = _Layout.for_corpus(size / scale, min_length, hot_passages, whole_characters)
     cut = _search_segments(docs, block_bytes, layout) if largest > block_bytes else _search_blocks(rows, layout)
     return cut.select("row.*", "kept", "removed")
 
 
 def _search_blocks(rows: DataFrame, layout: _Layout) -> DataFrame:
-    blocks = rows.groupBy("block")
+    def by_block(some: DataFrame) -> GroupedData:
+        tasks = task_count(rows.sparkSession, layout.blocks / BLOCKS_PER_TASK)
+        return some.repartition(tasks, "block").groupBy("block")
+
+    blocks = by_block(rows)
     anchors = blocks.applyInArrow(lambda block: _announce_anchors(block, layout), _ANCHORS)
     census = _answers(anchors, layout.buckets, _Bucket, layout)
-    passages = blocks.cogroup(census.groupBy("block")).applyInArrow(
+    passages = blocks.cogroup(by_block(census)).applyInArrow(
         lambda block, replies: _send_passages(block, replies, layout), _PASSAGES
     )
     verdicts = _answers(passages, layout.shards, _Shard, layout)
     answers = census.withColumn("of_census", F.lit(True)).union(verdicts.withColumn("of_census", F.lit(False)))
     spans = F.lit(None).cast(SPANS)
     schema = rows.select("row", F.col("text").alias("kept"), spans.alias("removed")).schema.toNullable()
-    return blocks.cogroup(answers.groupBy("block")).applyInArrow(
+    return blocks.cogroup(by_block(answers)).applyInArrow(
         lambda block, replies: _cut_documents(block, replies, layout).cast(to_arrow_schema(schema)), schema
     )
 

@@ -8,11 +8,12 @@ import re
 from itertools import groupby
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from shelfmatch.llm import queries
+from shelfmatch.llm import queries, relays, substring_dedup
 from shelfmatch.llm.substring_dedup import deal_into_blocks, drop_repeated_passages, remove_repeats
 from shelfmatch.llm.suffix_array import adjacent_common_prefixes, suffix_array
 from shelfmatch.sources.tables import read_table
@@ -55,8 +56,22 @@ def test_a_limited_depth_sorts_that_many_bytes(text):
     assert heads == sorted(heads) and len(heads) == len(text)
 
 
-@pytest.mark.parametrize(("length", "scale", "hot_passages"), [(50, 1.0, 4096), (50, 0.005, 3), (17, 0.01, 20)])
-def test_removal_equals_looking_up_every_window(spark, monkeypatch, length, scale, hot_passages):
+@pytest.mark.parametrize("corpus_bytes", [10**9, 30 * 10**9, 10**12, 10**14])
+def test_a_block_sends_a_bounded_number_of_rows_up_to_a_hundred_terabytes(corpus_bytes):
+    layout = substring_dedup._Layout.for_corpus(corpus_bytes, 50, 4096, False)
+    block = pa.table({"block": [0], "owner": [0], "text": [random.Random(0).randbytes(substring_dedup.BLOCK_BYTES)]})
+    census = substring_dedup._announce_anchors(block, layout)
+    all_shared = substring_dedup._Bucket([census, census], layout).answer(census)
+    assert 0 < len(census) <= relays.FAN_OUT
+    assert 0 < len(substring_dedup._send_passages(block, all_shared, layout)) <= relays.FAN_OUT
+
+
+@pytest.mark.parametrize(
+    ("length", "scale", "hot_passages", "fan_out"),
+    [(50, 1.0, 4096, 8192), (50, 0.005, 3, 8192), (17, 0.01, 20, 8192), (50, 0.003, 10, 2)],
+)
+def test_removal_equals_looking_up_every_window(spark, monkeypatch, length, scale, hot_passages, fan_out):
+    monkeypatch.setattr(relays, "FAN_OUT", fan_out)
     monkeypatch.setattr("shelfmatch.llm.substring_dedup.MESSAGE_BYTES", 4000)
     rng = random.Random(length)
     pool, footer = prose(1, 2000), prose(2, 12)
