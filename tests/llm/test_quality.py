@@ -1,6 +1,7 @@
 """The classifier on held-out labels, and the pooling over sites on made-up evidence."""
 
-from statistics import mean
+from collections import defaultdict
+from statistics import fmean, mean
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,56 @@ def site():
     return F.col("source"), F.col("lang")
 
 
+def plain_posteriors(evidence: list[tuple], base_rate: float) -> list[tuple]:
+    """Each row of ``host, path, text_quality`` with its two priors and its quality, worked out group by group."""
+    groups = defaultdict(list)
+    for *place, chance in evidence:
+        for depth in range(3):
+            groups[tuple(place[:depth])].append(chance)
+    rate = fmean(groups[()])
+
+    def strength(depth: int) -> float:
+        nested = [(own, groups[key[:-1]]) for key, own in groups.items() if len(key) == depth]
+        freedom = len(nested) - sum(len(key) == depth - 1 for key in groups)
+        scatter = sum(len(own) * (fmean(own) - fmean(parent)) ** 2 for own, parent in nested) / (rate * (1 - rate))
+        weight = sum(len(own) * (1 - len(own) / len(parent)) for own, parent in nested)
+        return min(max((weight - freedom) / (scatter - freedom) - 1, 1), 1e9) if scatter > freedom > 0 else 1e9
+
+    def odds(chance: float) -> float:
+        bounded = min(max(chance, 1e-6), 1 - 1e-6)
+        return bounded / (1 - bounded)
+
+    strengths, rows = {depth: strength(depth) for depth in (1, 2)}, []
+    for *place, chance in evidence:
+        priors = [rate]
+        for depth, weight in strengths.items():
+            own = groups[tuple(place[:depth])]
+            priors.append((weight * priors[-1] + sum(own) - chance) / (weight + len(own) - 1))
+        combined = odds(chance) / odds(base_rate) * odds(priors[-1])
+        rows.append((*place, chance, *priors[1:], combined / (1 + combined)))
+    return rows
+
+
+def test_pooling_equals_a_plain_version_on_sites_that_differ(spark):
+    rng, evidence = np.random.default_rng(4), []
+    for host in range(25):
+        host_rate = rng.beta(4, 2)
+        for path in range(rng.integers(1, 6)):
+            good = rng.random(600 if host == path == 0 else rng.integers(1, 30)) < rng.beta(6 * host_rate, 2)
+            evidence += [(f"h{host}", f"/{path}/", round(0.8 * verdict + rng.uniform(0, 0.2), 4)) for verdict in good]
+    pooled = pool_by_site(frame(spark, EVIDENCE, evidence), 0.7)
+    assert_same_rows(pooled, plain_posteriors(evidence, 0.7), tolerance=1e-9)
+    assert np.std([row.path_prior - row.host_prior for row in pooled.collect()]) > 0.01
+
+
+def test_the_query_pools_its_own_evidence_like_the_plain_version(spark, tables):
+    classifier = train_classifier(*(read_table(spark, tables, name) for name in ("documents", "labels")))
+    columns = ["host", "path", "text_quality", "host_prior", "path_prior", "quality"]
+    found = queries.quality_classifier(spark, tables).select(*columns).collect()
+    expected = plain_posteriors([row[:3] for row in found], classifier.regressions[0].base_rate)
+    assert np.allclose([row[3:] for row in found], [row[3:] for row in expected], rtol=0, atol=1e-6)
+
+
 def test_held_out_documents_are_judged_rightly(spark, data_dir):
     docs, labels = (read_table(spark, f"{data_dir}/sf0.1", name) for name in ("documents", "labels"))
     held_out = F.pmod(F.hash("doc_id"), F.lit(3)) == 0
