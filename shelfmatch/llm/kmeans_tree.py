@@ -2,10 +2,11 @@
 
 import heapq
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 
 from shelfmatch.llm.arrays import run_edges
 
@@ -15,6 +16,37 @@ LLOYD_STEPS = 10
 OPTIMISM = 2.0
 
 
+@dataclass(frozen=True)
+class TreeSettings:
+    """``sample_size`` bounds the vectors that the tree's top is fitted on; ``leaf_size`` counts sampled vectors.
+
+    The sample is fitted in one process, with about 32 bytes per component: 130 MB by default at 64 dimensions.
+    A leaf that then gets over ``leaf_limit`` distinct vectors is split further, by about ``graft_sample_size`` of them.
+    """
+
+    sample_size: int = 65_536
+    branching: int = 32
+    leaf_size: int = 48
+    shard_size: int = 8192
+    seed: int = 0
+    leaf_limit: int = 512
+    graft_sample_size: int = 8192
+
+    def __post_init__(self) -> None:
+        sizes = self.sample_size, self.leaf_size, self.shard_size, self.leaf_limit, self.graft_sample_size
+        if min(sizes) < 1 or self.branching < 2:
+            raise ValueError(f"a tree needs sizes from 1 and at least 2 branches: {self}")
+
+
+def as_matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    """The vectors as rows of doubles, filled up with zeros or cut to ``width``."""
+    lists = lists.combine_chunks() if isinstance(lists, pa.ChunkedArray) else lists
+    lengths = lists.value_lengths().to_numpy()
+    matrix = np.zeros((len(lists), max(width, lengths.max(initial=0))))
+    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = lists.flatten().to_numpy()
+    return matrix[:, :width]
+
+
 def _nearest(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
     return (points @ centers.T - (centers**2).sum(axis=1) / 2).argmax(axis=1)
 
@@ -63,6 +95,10 @@ class KMeansTree:
             children.append(len(centers) + len(waiting))
         return cls(np.array(centers), np.array(spreads), children)
 
+    @classmethod
+    def from_arrays(cls, arrays: Mapping[str, np.ndarray]) -> "KMeansTree":
+        return cls(arrays["centers"], arrays["spreads"], arrays["children"].tolist())
+
     @property
     def leaf_count(self) -> int:
         return int(np.count_nonzero(np.diff(self.children) == 0))
@@ -79,6 +115,10 @@ class KMeansTree:
                 waiting.extend(_groups(members, first + _nearest(vectors[members], self.centers[first:last])))
         return leaves
 
+    def promises(self, query: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        """What ``best_bins`` ranks these nodes by."""
+        return self.centers[nodes] @ query + OPTIMISM * np.linalg.norm(query) * self.spreads[nodes]
+
     def best_bins(self, query: np.ndarray) -> Iterator[int]:
         """All leaves, the most promising first. Branches not yet taken wait in one priority queue."""
         allowance = OPTIMISM * np.linalg.norm(query)

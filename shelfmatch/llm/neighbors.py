@@ -1,7 +1,8 @@
 """Approximate nearest neighbors by inner product, through a hierarchical k-means tree.
 
-The tree is fitted on a bounded sample, and every vector is then filed under one of its leaves. Leaves
-are laid end to end and cut into shards of bounded size, so a crowded leaf spans several. A query walks
+The tree is fitted on a bounded sample, and every vector is then filed under one of its leaves. Leaves that
+overfill are split on the executors (``grafts``), so the tree grows with the table. Leaves are laid end
+to end and cut into shards of bounded size, so one with very many copies spans several. A query walks
 the tree best bin first and goes to the shards of the leaves it visits, where their vectors are scored.
 
 How many leaves a query visits is calibrated. Some of the queries are answered exactly, by visiting all
@@ -20,7 +21,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmatch.llm.arrays import offsets_of, ranges, run_edges
-from shelfmatch.llm.kmeans_tree import KMeansTree
+from shelfmatch.llm.grafts import Grafts
+from shelfmatch.llm.kmeans_tree import KMeansTree, TreeSettings, as_matrix
 from shelfmatch.llm.rows import join_groups
 from shelfmatch.llm.saved_models import commit_model, read_model
 from shelfmatch.operators.joins import task_count
@@ -32,6 +34,9 @@ RECALL = 0.95
 CALIBRATION_QUERIES = 256
 WIDENING = 1.1
 
+# The leaves that calibration first walks to in a tree with grafts.
+FIRST_WALK = 64
+
 # Queries that one task brings to a shard, and that it scores or routes at once.
 QUERIES_PER_TILE = 4096
 QUERIES_AT_ONCE = 128
@@ -42,24 +47,6 @@ _ROUNDING = 1e-12
 _MODEL_KIND = "vector index"
 
 
-@dataclass(frozen=True)
-class TreeSettings:
-    """``sample_size`` bounds the vectors that the tree is fitted on; ``leaf_size`` counts vectors of that sample.
-
-    The sample is fitted in one process, with about 32 bytes per component: 130 MB by default at 64 dimensions.
-    """
-
-    sample_size: int = 65_536
-    branching: int = 32
-    leaf_size: int = 48
-    shard_size: int = 8192
-    seed: int = 0
-
-    def __post_init__(self) -> None:
-        if min(self.sample_size, self.leaf_size, self.shard_size) < 1 or self.branching < 2:
-            raise ValueError(f"a tree needs sizes from 1 and at least 2 branches: {self}")
-
-
 def _usable(vectors: DataFrame) -> DataFrame:
     def is_finite(component: Column) -> Column:
         return F.coalesce(F.abs(component) < math.inf, F.lit(False))
@@ -72,15 +59,6 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return first_per_key(rows, ["vec_id"], "embedding")
 
 
-def _matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
-    """The vectors as rows of doubles, filled up with zeros or cut to ``width``."""
-    lists = lists.combine_chunks() if isinstance(lists, pa.ChunkedArray) else lists
-    lengths = lists.value_lengths().to_numpy()
-    matrix = np.zeros((len(lists), max(width, lengths.max(initial=0))))
-    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = lists.flatten().to_numpy()
-    return matrix[:, :width]
-
-
 @dataclass(frozen=True)
 class _Router:
     """The tree, and for each node its first shard and its number of shards. The sample's size bounds all three."""
@@ -96,7 +74,7 @@ class _Router:
                 yield self._route(batch[first : first + QUERIES_AT_ONCE], visits)
 
     def _route(self, queries: pa.RecordBatch, visits: int) -> pa.RecordBatch:
-        vectors = _matrix(queries["embedding"], self.tree.centers.shape[1])
+        vectors = as_matrix(queries["embedding"], self.tree.centers.shape[1])
         leaves = np.concatenate([np.fromiter(islice(self.tree.best_bins(row), visits), np.int32) for row in vectors])
         spans = self.shard_counts[leaves]
         rows = np.repeat(np.arange(len(leaves)) // visits, spans)
@@ -112,11 +90,11 @@ def _score_tile(stored: pa.Table, probes: pa.Table, width: int, k: int) -> pa.Ta
     """The best ``k`` vectors of a shard for each probe, among those in its leaves."""
     stored = stored.sort_by("leaf")
     ids, leaves = stored["vec_id"].to_numpy(), stored["leaf"].to_numpy()
-    vectors = _matrix(stored["embedding"], width)
+    vectors = as_matrix(stored["embedding"], width)
     components, longest = vectors.T.copy(), np.linalg.norm(vectors, axis=1).max(initial=0)
     found = [pa.table({"query_id": ids[:0], "vec_id": ids[:0], "score": np.empty(0)})]
     for batch in probes.to_batches(QUERIES_AT_ONCE) if len(ids) else []:
-        query_ids, queries = batch["vec_id"].to_numpy(), _matrix(batch["embedding"], width)
+        query_ids, queries = batch["vec_id"].to_numpy(), as_matrix(batch["embedding"], width)
         visited = batch["leaves"].flatten().to_numpy()
         order = np.argsort(visited, kind="stable")
         visitors = np.repeat(np.arange(len(batch)), batch["leaves"].value_lengths().to_numpy())[order]
@@ -140,6 +118,17 @@ def _score_tile(stored: pa.Table, probes: pa.Table, width: int, k: int) -> pa.Ta
     return pa.concat_tables(found)
 
 
+def _enough_visits(needed: list[np.ndarray], recall: float, limit: int) -> int:
+    """The visits, up to ``limit``, that reach ``recall``. ``needed`` has each query's turns of its true neighbors."""
+    visits = 1
+    while needed and visits < limit:
+        recalls = np.array([np.mean(turns <= visits) for turns in needed])
+        if recalls.mean() - 2 * recalls.std() / math.sqrt(len(recalls)) >= recall:
+            return visits
+        visits = math.ceil(visits * WIDENING)
+    return limit
+
+
 @dataclass(frozen=True)
 class VectorIndex:
     """Every usable row of a table with ``vec_id`` and ``embedding``, filed under the leaves of a tree.
@@ -151,11 +140,16 @@ class VectorIndex:
 
     stored: DataFrame
     _router: _Router
+    grafts: Grafts | None = None
 
     @property
     def tree(self) -> KMeansTree:
         return self._router.tree
 
+    @property
+    def leaf_count(self) -> int:
+        return (self.grafts or self.tree).leaf_count
+
     @property
     def width(self) -> int:
         return self.tree.centers.shape[1]
@@ -169,12 +163,12 @@ class VectorIndex:
         width, limit = totals["width"] or 1, settings.sample_size
         draw = F.pmod(F.xxhash64("vec_id", F.lit(settings.seed)), F.lit(max(totals["rows"], 1)))
         sample = rows.where(draw < limit).orderBy(draw, "vec_id").limit(limit).toArrow()
-        points = _matrix(sample["embedding"], width) if len(sample) else np.zeros((1, width))
+        points = as_matrix(sample["embedding"], width) if len(sample) else np.zeros((1, width))
         tree = KMeansTree.fit(points, settings.branching, settings.leaf_size, settings.seed)
 
         def file(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                yield batch.append_column("leaf", pa.array(tree.leaves_of(_matrix(batch["embedding"], width))))
+                yield batch.append_column("leaf", pa.array(tree.leaves_of(as_matrix(batch["embedding"], width))))
 
         filed = materialize(rows.mapInArrow(file, rows.schema.toNullable().add("leaf", "integer")), "leaves")
         counted = filed.groupBy("leaf").count().toArrow()  # At most one row per vector of the sample.
@@ -184,6 +178,9 @@ class VectorIndex:
         shard_size = totals["rows"] // (totals["rows"] // settings.shard_size + 1) + 1  # All shards are equally full.
         first, last = starts // shard_size, (starts + sizes - 1) // shard_size
         router = _Router(tree, first, np.where(sizes > 0, last - first + 1, 0))
+        if sizes.max() > settings.leaf_limit and (grown := Grafts.grow(filed, tree, settings)):
+            grafts, stored = grown
+            return cls(stored, router, grafts)
         places = vectors.sparkSession.createDataFrame(
             pa.table({"leaf": np.arange(len(sizes), dtype=np.int32), "start": starts, "size": sizes})
         )
@@ -195,16 +192,22 @@ class VectorIndex:
         """The index that was last saved at ``path``. Nothing is fitted or filed again."""
         revision = current_revision(spark, path)
         model = read_model(revision, _MODEL_KIND)
-        tree = KMeansTree(model["centers"], model["spreads"], model["children"].tolist())
-        router = _Router(tree, model["first_shards"], model["shard_counts"])
-        return cls(spark.read.parquet(f"{revision.path}/vectors"), router)
+        router, grafts = _Router(KMeansTree.from_arrays(model), model["first_shards"], model["shard_counts"]), None
+        if "grafts" in model:
+            trees, shards = (spark.read.parquet(f"{revision.path}/{name}") for name in ("grafts", "shards"))
+            grafts = Grafts(trees, shards, *model["grafts"].tolist())
+        return cls(spark.read.parquet(f"{revision.path}/vectors"), router, grafts)
 
     def save(self, path: str) -> None:
         """Keep the index for later jobs. It takes the place of one that was saved there before."""
         revision = new_revision(self.stored.sparkSession, path)
         self.stored.write.parquet(f"{revision.path}/vectors")
-        shards = {"first_shards": self._router.first_shards, "shard_counts": self._router.shard_counts}
-        commit_model(revision, _MODEL_KIND, **vars(self.tree), **shards)
+        layout = {"first_shards": self._router.first_shards, "shard_counts": self._router.shard_counts}
+        if self.grafts:
+            self.grafts.trees.write.parquet(f"{revision.path}/grafts")
+            self.grafts.shards.write.parquet(f"{revision.path}/shards")
+            layout["grafts"] = np.array([self.grafts.tiers, self.grafts.leaf_count])
+        commit_model(revision, _MODEL_KIND, **vars(self.tree), **layout)
 
     def search(
         self, queries: DataFrame, k: int, recall: float = RECALL, calibration_queries: int = CALIBRATION_QUERIES
@@ -220,7 +223,7 @@ class VectorIndex:
         visits, answers = self.calibrate(waiting, k, recall, calibration_queries), None
         while True:
             hits = materialize(self.probe(waiting, k, visits), "neighbors")
-            exhausted = visits == self.tree.leaf_count
+            exhausted = visits == self.leaf_count
             served = hits.where(F.col("rank") == (1 if exhausted else k)).select("query_id")
             waiting, left = materialize_measured(
                 waiting.join(served.toDF("vec_id"), "vec_id", "left_anti"), "queries", rows=F.count("*")
@@ -229,28 +232,35 @@ class VectorIndex:
             answers = complete if answers is None else answers.union(complete)
             if exhausted or not left["rows"]:
                 return answers
-            visits = min(4 * visits, self.tree.leaf_count)
+            visits = min(4 * visits, self.leaf_count)
 
     def calibrate(self, queries: DataFrame, k: int, recall: float, sample_size: int = CALIBRATION_QUERIES) -> int:
         """The leaf visits at which a sample of usable queries reaches ``recall``, less two standard errors."""
-        leaf_count = self.tree.leaf_count
         if recall == 1:
-            return leaf_count
+            return self.leaf_count
         sample = materialize(queries.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample_size), "calibration")
-        exact = F.broadcast(self.probe(sample, k, leaf_count))  # At most k rows per sampled query.
-        truth = self.stored.join(exact, "vec_id").groupBy("query_id").agg(F.collect_list("leaf").alias("leaves"))
-        known = sample.join(truth.withColumnRenamed("query_id", "vec_id"), "vec_id").toArrow().sort_by("vec_id")
+        exact = F.broadcast(self.probe(sample, k, self.leaf_count))  # At most k rows per sampled query.
+        truth = self.stored.join(exact, "vec_id").select(F.col("query_id").alias("vec_id"), "leaf")
+        if self.grafts:
+            return self._calibrate_grafts(sample, materialize(truth, "truth"), recall)
+        truth = truth.groupBy("vec_id").agg(F.collect_list("leaf").alias("leaves"))
+        known = sample.join(truth, "vec_id").toArrow().sort_by("vec_id")
         needed = []
-        for query, leaves in zip(_matrix(known["embedding"], self.width), known["leaves"].to_pylist()):
+        for query, leaves in zip(as_matrix(known["embedding"], self.width), known["leaves"].to_pylist()):
             turns = {leaf: turn for turn, leaf in enumerate(self.tree.best_bins(query), start=1)}
             needed.append(np.array([turns[leaf] for leaf in leaves]))
-        visits = 1
-        while needed and visits < leaf_count:
-            recalls = np.array([np.mean(turns <= visits) for turns in needed])
-            if recalls.mean() - 2 * recalls.std() / math.sqrt(len(recalls)) >= recall:
+        return _enough_visits(needed, recall, self.leaf_count)
+
+    def _calibrate_grafts(self, sample: DataFrame, truth: DataFrame, recall: float) -> int:
+        """Walk the sample ever farther, until fewer visits than were made would have reached the recall."""
+        walk = min(FIRST_WALK, self.leaf_count)
+        while True:
+            reached = truth.join(self.grafts.best_leaves(sample, self.tree, walk), ["vec_id", "leaf"], "left")
+            turns = reached.fillna({"turn": walk + 1}).groupBy("vec_id").agg(F.collect_list("turn")).collect()
+            visits = _enough_visits([np.array(needed) for _, needed in sorted(turns)], recall, walk)
+            if visits < walk or walk == self.leaf_count or not turns:
                 return visits
-            visits = math.ceil(visits * WIDENING)
-        return leaf_count
+            walk = min(4 * walk, self.leaf_count)
 
     def probe(self, queries: DataFrame, k: int, visits: int) -> DataFrame:
         """The best ``k`` vectors in the first ``visits`` leaves of each usable query.
@@ -259,10 +269,13 @@ class VectorIndex:
         """
         walkers = task_count(queries.sparkSession, queries.count() / QUERIES_PER_TILE)
         spread = queries.repartition(walkers, "vec_id").select("vec_id", F.col("embedding").cast("array<double>"))
-        routed = spread.mapInArrow(
-            partial(self._router.route, visits=min(visits, self.tree.leaf_count)),
-            "vec_id long, embedding array<double>, shard long, leaves array<int>",
-        )
+        if self.grafts:
+            routed = self.grafts.route(spread, self.tree, visits)
+        else:
+            routed = spread.mapInArrow(
+                partial(self._router.route, visits=min(visits, self.leaf_count)),
+                "vec_id long, embedding array<double>, shard long, leaves array<int>",
+            )
         probes, sent = materialize_measured(routed, "probes", rows=F.count("*"))
         demand, needed = materialize_measured(
             probes.groupBy("shard").count().withColumn("tiles", F.ceil(F.col("count") / QUERIES_PER_TILE)),

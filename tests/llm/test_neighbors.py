@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfmatch.llm import neighbors, queries
+from shelfmatch.llm.grafts import Grafts
 from shelfmatch.llm.kmeans_tree import KMeansTree
 from shelfmatch.llm.neighbors import TreeSettings, VectorIndex
 from shelfmatch.sources.tables import read_table
@@ -56,6 +57,54 @@ def test_clustered_vectors_need_few_leaves_also_when_a_third_are_copies(spark, m
     assert recall(found, every_pair(vectors, list(range(0, 4500, 10)), 10)) >= 0.9
 
 
+GROWING = TreeSettings(sample_size=64, branching=8, leaf_size=16, shard_size=500, leaf_limit=64, graft_sample_size=1024)
+
+
+def small_clusters(count: int) -> dict[int, np.ndarray]:
+    """Unit vectors in clusters of about twenty, which lie in larger clusters of two levels."""
+    rng = np.random.default_rng(count)
+    points = np.zeros((1, 24))
+    for size, spread in ((4, 1.0), (count // 400, 0.4), (count // 20, 0.15), (count, 0.03)):
+        points = points[np.arange(size) % len(points)] + spread * rng.normal(size=(size, 24))
+    return dict(enumerate((points / np.linalg.norm(points, axis=1)[:, None]).astype("f4")))
+
+
+def test_the_tree_grows_so_that_ten_times_the_vectors_give_far_fewer_than_ten_times_the_candidates(spark, monkeypatch):
+    candidates, visited, route = [], [], Grafts.route
+
+    def noting(grafts, asked, *walk):
+        probes = route(grafts, asked, *walk)
+        if walk[-1] < grafts.leaf_count:  # Only the calibration visits all leaves.
+            visited.extend(leaf for probe in probes.collect() for leaf in probe.leaves)
+        return probes
+
+    monkeypatch.setattr(Grafts, "route", noting)
+    for count in (2000, 20_000):
+        vectors, query_ids = small_clusters(count), list(range(0, count, count // 100 + 1))
+        table = frame(spark, VECTORS, vectors.items())
+        index, asking = VectorIndex.build(table, GROWING), table.where(F.col("vec_id").isin(query_ids))
+        sizes = dict(index.stored.groupBy("leaf").count().collect())
+        assert sum(sizes.values()) == count and max(sizes.values()) <= GROWING.leaf_limit
+        found = index.search(asking, 10, calibration_queries=50).collect()
+        assert recall(found, every_pair(vectors, query_ids, 10)) >= 0.9
+        candidates.append(sum(sizes.get(leaf, 0) for leaf in visited) / len(query_ids))
+        visited.clear()
+    assert candidates[1] < 4 * candidates[0]
+
+
+def test_a_saved_tree_with_grafts_loses_no_vector_also_when_a_third_are_copies(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("shelfmatch.llm.grafts.ROWS_PER_TILE", 200)
+    vectors = small_clusters(2400)
+    vectors |= dict.fromkeys(range(0, 2400, 3), vectors[0])
+    table = with_clashing_columns(frame(spark, VECTORS, [*vectors.items(), (-1, None), (None, vectors[1])]))
+    VectorIndex.build(table, GROWING).save(str(tmp_path))
+    index = VectorIndex.open(spark, str(tmp_path))
+    assert index.leaf_count > index.tree.leaf_count
+    assert index.stored.groupBy("shard").count().agg(F.max("count")).first()[0] < 1.2 * GROWING.shard_size
+    found = index.search(table.where(F.col("vec_id") < 20), 30, recall=1)
+    assert_same_rows(found, every_pair(vectors, list(range(20)), 30), tolerance=0)
+
+
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     usable = {0: [1.0, 0.0], 5: [2.0, 1.0], 3: [2.0, -1.0], 9: [-1.0, 0.0], 4: [2.0, 0.0]}
     odd = [(10, None), (11, []), (12, [0.0, -0.0]), (13, [1.0, None]), (14, [math.nan, 1.0]), (15, [1.0, -math.inf])]
