@@ -115,6 +115,18 @@ def tables_to_store(index: SearchIndex) -> dict[str, DataFrame]:
     return _stored_tables(index) or class_tables(index.over(index.tables.addressed_entries))
 
 
+def class_changes(before: DataFrame, after: DataFrame, fields: IndexFields) -> DataFrame:
+    """The classes that differ between two ``classes`` tables, with their offers and the first of them in both."""
+    defining = _defining_fields(fields)
+    old, new = (
+        side.select(*defining, F.col("size").alias(f"offers_{when}"), F.col(fields.key).alias(f"first_{when}"))
+        for side, when in ((before, "before"), (after, "after"))
+    )
+    both = old.join(new, defining, "full").fillna(0)
+    same = (F.col("offers_before") == F.col("offers_after")) & F.col("first_before").eqNullSafe(F.col("first_after"))
+    return both.where(~same)
+
+
 def classes_pay_off(index: SearchIndex, spec: SearchSpec) -> bool:
     if not fits_classes(index, spec):
         return False

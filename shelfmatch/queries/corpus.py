@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from shelfmatch.analytics.corpus import account_for_rows, frequency_changes, offer_status, profile_slots
 from shelfmatch.columns import PRODUCT_FIELDS, SLOTS
+from shelfmatch.operators.classes import class_changes, tables_to_store
 from shelfmatch.operators.index import SearchIndex
 from shelfmatch.operators.labels import label_slots
-from shelfmatch.plans.load import merge_rows
+from shelfmatch.plans.load import merge_rows, store_supplement
 from shelfmatch.plans.modes import ATTRIBUTES, TEXT, Mode
 from shelfmatch.plans.retire import retire_offers, retired_offers, with_last_seen
 from shelfmatch.queries.inputs import Inputs
@@ -53,6 +54,15 @@ def reload_attribute_corpus(spark: SparkSession, folder: str) -> DataFrame:
     return _reloaded_offers(Inputs(spark, folder), ATTRIBUTES)
 
 
+def refresh_attribute_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored combinations of category, color and slots that the offer updates create, empty or change."""
+    inputs = Inputs(spark, folder)
+    path = inputs.store_index(ATTRIBUTES)
+    store_supplement(spark, path)
+    states = IndexStore(spark, path).open(), merge_rows(inputs.products("offer_updates"), path).index
+    return class_changes(*(tables_to_store(index)["classes"] for index in states), ATTRIBUTES.index_fields)
+
+
 def retire_stale_offers(spark: SparkSession, folder: str) -> DataFrame:
     """Every offer of the updated attribute index, and whether it was retired for four weeks without an update."""
     inputs = Inputs(spark, folder)

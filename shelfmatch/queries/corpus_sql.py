@@ -20,6 +20,17 @@ RELOAD_TEXT_CORPUS = f"SELECT * FROM {sql.upserted(sql.TEXT_OFFERS, sql.TEXT_UPD
 
 RELOAD_ATTRIBUTE_CORPUS = f"SELECT * FROM {sql.upserted(sql.ATTRIBUTE_OFFERS, sql.ATTRIBUTE_UPDATES)}"
 
+_CLASS_VALUES = ", ".join(f"coalesce({name}, '') AS {name}" for name in ("categoria", "cor", *sql.SLOTS))
+REFRESH_ATTRIBUTE_CLASSES = f"""
+SELECT * EXCLUDE (id_product, later),
+       count(*) FILTER (NOT later) AS offers_before, min(id_product) FILTER (NOT later) AS first_before,
+       count(*) FILTER (later) AS offers_after, min(id_product) FILTER (later) AS first_after
+FROM (
+    SELECT {_CLASS_VALUES}, id_product, false AS later FROM {sql.ATTRIBUTE_OFFERS}
+    UNION ALL SELECT {_CLASS_VALUES}, id_product, true FROM ({RELOAD_ATTRIBUTE_CORPUS})
+)
+GROUP BY ALL HAVING offers_before <> offers_after OR first_before <> first_after"""
+
 RETIRE_STALE_OFFERS = f"""
 WITH seen AS (
     SELECT {sql.upper(sql.cell("id_product"))} AS id_product, max(received_at) AS latest FROM offer_updates GROUP BY 1
