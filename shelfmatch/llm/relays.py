@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from shelfmatch.llm.arrays import binary_cells, flat_bytes, offsets_of, ranges, run_edges
 from shelfmatch.operators.joins import task_count
 
-# A block writes to at most so many addresses itself. Two hops keep that bound up to its square.
-FAN_OUT = 8192
+# A block writes to at most so many addresses itself. About there, the overhead of its rows outweighs their content,
+# and so the price of a second hop. Two hops keep that bound up to its square.
+FAN_OUT = 32_768
 RELAYS_PER_TASK = 8
 
 # An item's address within its district.

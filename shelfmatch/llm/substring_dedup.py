@@ -17,8 +17,8 @@ windows are dealt into shards by their content, and each shard gets a suffix arr
 Hashes decide only where bytes are compared, so a collision costs time and never changes the result.
 What one block has for one bucket or shard travels as a single row of packed arrays. A bucket or shard
 reads its rows twice as a stream, to learn and to answer, and holds only what is distinct in them. So a
-passage that every block sends takes no more memory than any other. Beyond some thousands of buckets or
-shards the rows go through ``relays``, which keeps them few and full.
+passage that every block sends takes no more memory than any other. Beyond tens of thousands of buckets
+or shards the rows go through ``relays``, which keeps them few and full.
 """
 
 from collections.abc import Callable, Iterable, Iterator

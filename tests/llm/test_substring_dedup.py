@@ -56,14 +56,16 @@ def test_a_limited_depth_sorts_that_many_bytes(text):
     assert heads == sorted(heads) and len(heads) == len(text)
 
 
-@pytest.mark.parametrize("corpus_bytes", [10**9, 30 * 10**9, 10**12, 10**14])
-def test_a_block_sends_a_bounded_number_of_rows_up_to_a_hundred_terabytes(corpus_bytes):
+@pytest.mark.parametrize(
+    ("corpus_bytes", "most_rows"), [(10**9, 512), (68 * 10**9, relays.FAN_OUT), (10**12, 1024), (10**14, 8192)]
+)
+def test_a_block_sends_a_bounded_number_of_rows_up_to_a_hundred_terabytes(corpus_bytes, most_rows):
     layout = substring_dedup._Layout.for_corpus(corpus_bytes, 50, 4096, False)
     block = pa.table({"block": [0], "owner": [0], "text": [random.Random(0).randbytes(substring_dedup.BLOCK_BYTES)]})
     census = substring_dedup._announce_anchors(block, layout)
     all_shared = substring_dedup._Bucket([census, census], layout).answer(census)
-    assert 0 < len(census) <= relays.FAN_OUT
-    assert 0 < len(substring_dedup._send_passages(block, all_shared, layout)) <= relays.FAN_OUT
+    assert 0 < len(census) <= most_rows
+    assert 0 < len(substring_dedup._send_passages(block, all_shared, layout)) <= most_rows
 
 
 @pytest.mark.parametrize(
