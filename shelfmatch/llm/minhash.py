@@ -8,7 +8,7 @@ import pyarrow as pa
 from xxhash import xxh3_64_intdigest
 
 from shelfmatch.llm.arrays import offsets_of, ranges, run_edges, scramble
-from shelfmatch.llm.words import split_words
+from shelfmatch.llm.words import is_one_long_text, split_words, word_pieces
 
 SIGNATURE_LENGTH = 128
 TOKEN_TYPE = np.dtype("<u4")
@@ -17,20 +17,47 @@ TOKEN_TYPE = np.dtype("<u4")
 _FEW_HOLDERS = 16
 _COLUMNS_AT_ONCE = 2048
 
+_SHINGLES_AT_ONCE = 2**22
 
-def shingle_sets(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
-    """Each text's distinct shingles as sorted 64-bit hashes. Fewer words are one shingle, and no words are none."""
-    words, offsets = split_words(texts, lower=True)
+
+def _word_hashes(words: pa.Array) -> np.ndarray:
     coded = words.dictionary_encode()
-    hashes = np.fromiter(map(xxh3_64_intdigest, coded.dictionary.to_pylist()), np.uint64)[coded.indices.to_numpy()]
-    counts = np.diff(offsets)
-    sizes = np.maximum(counts - shingle_words + 1, counts > 0)
+    return np.fromiter(map(xxh3_64_intdigest, coded.dictionary.to_pylist()), np.uint64)[coded.indices.to_numpy()]
+
+
+def _distinct(shingles: np.ndarray) -> np.ndarray:
+    shingles.sort()
+    firsts = np.ones(len(shingles), bool)
+    firsts[1:] = shingles[1:] != shingles[:-1]
+    return shingles[firsts]
+
+
+def _sets(hashes: np.ndarray, counts: np.ndarray, shingle_words: int) -> list[np.ndarray]:
+    sizes, offsets = np.maximum(counts - shingle_words + 1, counts > 0), offsets_of(counts)
     starts, ends = ranges(offsets[:-1], sizes), np.repeat(offsets[1:], sizes)
     shingles = np.zeros(len(starts), np.uint64)
     for step in range(shingle_words):
         shingles = scramble(shingles + hashes.take(starts + step, mode="clip") * (starts + step < ends))
-    in_order = (np.sort(shingles[first:last]) for first, last in pairwise(offsets_of(sizes).tolist()))
-    return [found[run_edges(found)[:-1]] for found in in_order]
+    return [_distinct(shingles[first:last]) for first, last in pairwise(offsets_of(sizes).tolist())]
+
+
+def _piece_sets(text: pa.Array, shingle_words: int) -> list[np.ndarray]:
+    """The sets of a long text's pieces. Each piece begins with the last words of those before it."""
+    hashes, sets = np.empty(0, np.uint64), []
+    for words in word_pieces(text, lower=True):
+        hashes = np.concatenate([hashes, _word_hashes(words)])
+        if len(hashes) >= shingle_words:
+            sets += _sets(hashes, np.array([len(hashes)]), shingle_words)
+            hashes = hashes[len(hashes) - shingle_words + 1 :]
+    return sets or _sets(hashes, np.array([len(hashes)]), shingle_words)
+
+
+def shingle_sets(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
+    """Each text's distinct shingles as sorted 64-bit hashes. Fewer words are one shingle, and no words are none."""
+    if is_one_long_text(texts):
+        return [_distinct(np.concatenate(_piece_sets(texts, shingle_words)))]
+    words, offsets = split_words(texts, lower=True)
+    return _sets(_word_hashes(words), np.diff(offsets), shingle_words)
 
 
 def signatures(sets: Sequence[np.ndarray], seed: int) -> np.ndarray:
@@ -43,8 +70,7 @@ def signatures(sets: Sequence[np.ndarray], seed: int) -> np.ndarray:
     return tokens
 
 
-def overlaps(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """For sets laid end to end, the size of each pair's intersection above the diagonal, and zeros elsewhere."""
+def _count_shared(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     order = np.argsort(shingles, kind="stable")
     holder = np.repeat(np.arange(len(sizes)), sizes)[order]
     counts = np.diff(run_edges(shingles[order]))
@@ -65,3 +91,16 @@ def overlaps(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         held[holder[offsets[first] : offsets[first + len(some)]], np.repeat(np.arange(len(some)), some)] = 1
         shared += (held @ held.T).astype(np.int32)
     return np.triu(shared, 1)
+
+
+def overlaps(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """For sorted sets laid end to end, the size of each pair's intersection above the diagonal, and zeros elsewhere.
+
+    Very large sets are compared one range of hashes at a time.
+    """
+    parts = len(shingles) // _SHINGLES_AT_ONCE + 1
+    if parts == 1:
+        return _count_shared(shingles, sizes)
+    bounds = np.arange(1, parts, dtype=np.uint64) * (2**64 // parts)
+    cut = [np.split(one, np.searchsorted(one, bounds)) for one in np.split(shingles, offsets_of(sizes)[1:-1])]
+    return sum(_count_shared(np.concatenate(part), np.array([len(one) for one in part])) for part in zip(*cut))

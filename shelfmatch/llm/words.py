@@ -1,5 +1,8 @@
 """The words of a batch of texts, without a Python object per word."""
 
+import re
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -8,7 +11,7 @@ from shelfmatch.llm.arrays import binary_cells, flat_bytes, offsets_of
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 NOT_ALPHANUMERIC = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 
-# Text that is split at once. A longer text is a batch of its own.
+# Text that is split at once. A longer text is a batch of its own, and is split in pieces of this size.
 BATCH_BYTES = 2**20
 
 
@@ -23,3 +26,16 @@ def split_words(texts: pa.Array, separators: bytes = WHITE_SPACE, lower: bool =
     starts, ends = np.flatnonzero(breaks[:-1] & inside), np.flatnonzero(breaks[1:] & inside) + 1
     letters = raw.translate(bytes(range(256)).lower() if lower else None, separators)
     return binary_cells(np.frombuffer(letters, np.uint8), offsets_of(ends - starts)), np.searchsorted(starts, offsets)
+
+
+def is_one_long_text(texts: pa.Array) -> bool:
+    return len(texts) == 1 and len(flat_bytes(texts)[0]) > BATCH_BYTES
+
+
+def word_pieces(text: pa.Array, separators: bytes = WHITE_SPACE, lower: bool = False) -> Iterator[pa.Array]:
+    """The words of a column's only text, about ``BATCH_BYTES`` at a time. No word is cut."""
+    content, gap, start = flat_bytes(text)[0], re.compile(rb"[%b]|\Z" % re.escape(separators)), 0
+    while start < len(content):
+        end = gap.search(content.data, start + BATCH_BYTES).end()
+        yield split_words(binary_cells(content[start:end], np.array([0, end - start])), separators, lower)[0]
+        start = end
