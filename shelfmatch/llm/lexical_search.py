@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from shelfmatch.llm.arrays import offsets_of, portions, ranges, small_batches
 from shelfmatch.llm.rows import utf8
-from shelfmatch.llm.words import BATCH_BYTES, NOT_ALPHANUMERIC, split_words
+from shelfmatch.llm.words import BATCH_BYTES, NOT_ALPHANUMERIC, is_one_long_text, split_words, word_pieces
 from shelfmatch.operators.joins import task_count
 from shelfmatch.operators.ranking import top_k
 from shelfmatch.operators.sequences import running_total
@@ -81,16 +81,28 @@ class _Block:
         by_term = _count_pairs(coded.indices.to_numpy(), item, len(coded.dictionary))
         return cls(items["number"].to_numpy(), coded.dictionary, *by_term)
 
+    def _terms(self, words: pa.Array) -> np.ndarray:
+        """Each word's place in the vocabulary, or -1."""
+        return pc.index_in(words, self.vocabulary).fill_null(-1).to_numpy()
+
+    def _count(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The length of each text and where its bag starts, then the terms and the counts of all bags."""
+        if is_one_long_text(texts):
+            pieces = word_pieces(texts, NOT_ALPHANUMERIC, lower=True)
+            counts = sum(np.bincount(self._terms(words) + 1, minlength=len(self.vocabulary) + 1) for words in pieces)
+            terms = np.flatnonzero(counts[1:]).astype(np.int32)
+            return counts.sum(keepdims=True), np.array([0, len(terms)]), terms, counts[terms + 1]
+        words, offsets = split_words(texts, NOT_ALPHANUMERIC, lower=True)
+        term, row = self._terms(words), np.repeat(np.arange(len(texts)), np.diff(offsets))
+        return np.diff(offsets), *_count_pairs(row[term >= 0], term[term >= 0], len(texts))
+
     def bags(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text", BATCH_BYTES):
-            words, offsets = split_words(batch["text"], NOT_ALPHANUMERIC, lower=True)
-            term = pc.index_in(words, self.vocabulary).fill_null(-1).to_numpy()
-            row = np.repeat(np.arange(len(batch)), np.diff(offsets))
-            bounds, terms, counts = _count_pairs(row[term >= 0], term[term >= 0], len(batch))
+            lengths, bounds, terms, counts = self._count(batch["text"])
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
-                    "length": np.diff(offsets),
+                    "length": lengths,
                     "terms": pa.ListArray.from_arrays(bounds, terms),
                     "counts": pa.ListArray.from_arrays(bounds, counts.astype(np.int32)),
                 }
