@@ -5,6 +5,7 @@ themselves up to its end and no further in either direction. So the runs are exa
 match is long enough for their distance, and nothing has to be extended once a pair is found.
 
 Runs lie within one document, so this is a scan without a shuffle. The documents of a batch share one suffix array.
+A very long document has one per window; see ``run_windows``.
 """
 
 from collections.abc import Iterable, Iterator
@@ -18,7 +19,8 @@ from pyspark.sql import functions as F
 from shelfmatch.llm.arrays import offsets_of, small_batches
 from shelfmatch.llm.maximal_pairs import overlapping_pairs
 from shelfmatch.llm.rows import utf8
-from shelfmatch.llm.words import BATCH_BYTES, split_words
+from shelfmatch.llm.run_windows import windowed_runs
+from shelfmatch.llm.words import BATCH_BYTES, is_one_long_text, split_words, word_pieces
 
 MIN_WORDS = 6
 MIN_REPEATS = 4
@@ -27,12 +29,12 @@ _RUN_FIELDS = ("start", "length", "period")
 _FOUND = "n_words long, runs array<struct<start: long, length: long, period: long>>, collapsed binary"
 
 
-def _runs(words: pa.Array, offsets: np.ndarray, min_words: int, min_repeats: int) -> np.ndarray:
-    """The starts, lengths and periods of the runs of all texts, by start and period. Words count across texts."""
-    coded, texts = words.dictionary_encode(), np.arange(len(offsets) - 1)
+def _runs(codes: np.ndarray, offsets: np.ndarray, min_words: int, min_repeats: int) -> np.ndarray:
+    """The starts, lengths and periods of the runs of texts whose words are ``codes``. Words count across texts."""
+    texts = np.arange(len(offsets) - 1)
     # Each text gets an alphabet and an end mark of its own, so no match leaves it.
-    marks = texts * (len(coded.dictionary) + 1)
-    symbols = np.insert(np.repeat(marks + 1, np.diff(offsets)) + coded.indices.to_numpy(), offsets[1:], marks)
+    marks = texts * (int(codes.max(initial=0)) + 2)
+    symbols = np.insert(np.repeat(marks + 1, np.diff(offsets)) + codes, offsets[1:], marks)
     periods: dict[tuple[int, int], int] = {}
     min_match = max(min_words - min_words // min_repeats, min_repeats - 1)
     for start, distance, match in overlapping_pairs(symbols, min_match, min_repeats - 1):
@@ -41,16 +43,34 @@ def _runs(words: pa.Array, offsets: np.ndarray, min_words: int, min_repeats: int
             periods.setdefault((start, distance + match), distance)
     runs = np.array([(*stretch, period) for stretch, period in periods.items()], np.int64).reshape(-1, 3).T
     runs[0] -= np.searchsorted(offsets[1:] + texts, runs[0])
-    return runs[:, np.lexsort((runs[2], runs[0]))]
+    return runs
+
+
+def _words_and_runs(texts: pa.Array, *limits: int) -> tuple[pa.ChunkedArray, np.ndarray, np.ndarray]:
+    """All words, where each text's words start, and their ``_runs``."""
+    if not is_one_long_text(texts):
+        words, offsets = split_words(texts)
+        return pa.chunked_array([words]), offsets, _runs(words.dictionary_encode().indices.to_numpy(), offsets, *limits)
+    words = pa.chunked_array(word_pieces(texts))
+    codes = pa.chunked_array([piece.indices for piece in words.dictionary_encode().chunks], pa.int32()).to_numpy()
+    runs = windowed_runs(codes, lambda window: _runs(window, np.array([0, len(window)]), *limits), *limits)
+    return words, np.array([0, len(words)]), runs
+
+
+def _outside(starts: np.ndarray, ends: np.ndarray, total: int) -> np.ndarray:
+    """Which of ``total`` places lie in none of these stretches, which may overlap."""
+    edges = np.concatenate([[0], starts, ends])
+    order = np.argsort(edges, kind="stable")
+    depths = np.cumsum(np.repeat([0, 1, -1], [1, len(starts), len(ends)])[order])
+    return np.repeat(depths == 0, np.diff(edges[order], append=total))
 
 
 def _inspect(batch: pa.RecordBatch, min_words: int, min_repeats: int) -> pa.RecordBatch:
-    words, offsets = split_words(batch["text"])
-    starts, lengths, periods = _runs(words, offsets, min_words, min_repeats)
-    repeated_until = np.zeros(len(words), np.int64)
-    np.maximum.at(repeated_until, starts + periods, starts + lengths)
-    kept = np.maximum.accumulate(repeated_until) <= np.arange(len(words))
-    kept_words = pa.ListArray.from_arrays(offsets_of(kept)[offsets], words.filter(kept))
+    words, offsets, found = _words_and_runs(batch["text"], min_words, min_repeats)
+    starts, lengths, periods = found[:, np.lexsort((found[2], found[0]))]
+    kept = _outside(starts + periods, starts + lengths, len(words))
+    kept_counts = [np.count_nonzero(own) for own in np.split(kept, offsets[1:-1])]
+    kept_words = pa.ListArray.from_arrays(offsets_of(kept_counts), words.filter(kept).combine_chunks())
     first_runs = np.searchsorted(starts, offsets)
     own_starts = starts - np.repeat(offsets[:-1], np.diff(first_runs))
     runs = pa.StructArray.from_arrays([own_starts, lengths, periods], _RUN_FIELDS)
@@ -72,9 +92,9 @@ def find_runs(docs: DataFrame, min_words: int = MIN_WORDS, min_repeats: int = MI
     and then period; runs may overlap and nest. ``collapsed`` joins with single spaces the words that no run holds
     after its first period.
 
-    A null text has no words. A text of any length is searched whole, with about 100 bytes of memory per word.
-    Repeated rows stay repeated, other columns stay unless they have one of the new names, and an empty table
-    gives no rows.
+    A null text has no words. A text of any length is searched whole and for every period. Only a window of it is
+    sorted at a time, unless ``min_repeats`` is 2, which takes about 100 bytes of memory per word. Repeated rows stay
+    repeated, other columns stay unless they have one of the new names, and an empty table gives no rows.
     """
     if min_words < 2 or min_repeats < 2:
         raise ValueError(f"a run needs at least 2 words and 2 periods, got {min_words} and {min_repeats}")
