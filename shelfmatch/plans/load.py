@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmatch.operators import bands, classes
-from shelfmatch.operators.index import SearchIndex
+from shelfmatch.operators.index import IndexFields, SearchIndex
 from shelfmatch.operators.prepare import OfferRules
 from shelfmatch.plans.modes import Mode, mode_of
 from shelfmatch.sources.csv_input import CsvOptions, read_layout_text
@@ -97,16 +97,31 @@ def merge_corpus(
     return load_corpus(spark, corpus_path, index_path, mode_of(IndexStore(spark, index_path).open().fields), options)
 
 
+def _supplement_of(fields: IndexFields) -> tuple[str, Callable[[SearchIndex], dict[str, DataFrame]]]:
+    """The name of an index's supplement, and what derives its tables."""
+    if fields.category:
+        return classes.SUPPLEMENT, classes.tables_to_store
+    field = fields.text[0]
+    return bands.supplement_name(field), lambda index: {"postings": bands.band_postings(index.entries, index, field)}
+
+
 def store_supplement(spark: SparkSession, index_path: str) -> None:
     """Store with an index what large searches would otherwise derive anew: its classes or, in text mode, its bands.
 
-    Both stay in use after a merge, when only those of the new offers are derived. Compaction outdates the classes.
+    Both stay in use after a merge, when only those of the new offers are derived.
     """
     store = IndexStore(spark, index_path)
-    fields = store.open().fields
-    if fields.category:
-        store.supplement(classes.SUPPLEMENT, classes.tables_to_store)
-    else:
-        field = fields.text[0]
-        name = bands.supplement_name(field)
-        store.supplement(name, lambda index: {"postings": bands.band_postings(index.entries, index, field)})
+    store.supplement(*_supplement_of(store.open().fields))
+
+
+def compact_index(spark: SparkSession, index_path: str) -> SearchIndex:
+    """Rewrite an index as one layer, and with it its classes or bands if it has stored any.
+
+    If the job stops between the two, searches stay right and derive what they lack.
+    """
+    store = IndexStore(spark, index_path)
+    index = store.compact()
+    name, derive = _supplement_of(index.fields)
+    if index.tables.supplement(name):
+        store.supplement(name, derive)
+    return index

@@ -2,12 +2,15 @@
 
 A stored document is known by its ``layer`` and its ``number`` there, and so is each of its postings. A bitmap is
 kept as its words of 64 bits that are not zero, one row each, so a few deletions in a large layer take a few rows.
+
+Bitmaps that are too large to broadcast are folded into a *screen* of fixed size. A row whose bit is clear there
+is known to be live where it lies, and only the others are shuffled to the true bitmaps.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmatch.operators.joins import ROW_OVERHEAD_BYTES, broadcast_or_shuffle
+from shelfmatch.operators.joins import BITMAP_WORDS, ROW_OVERHEAD_BYTES, broadcast_or_shuffle, fits_broadcast
 
 ADDRESS = ("layer", "number")
 SCHEMA = "of_layer int, word long, bits long"
@@ -29,16 +32,36 @@ def mark(documents: DataFrame) -> DataFrame:
     return combine(documents.select(F.col("layer").alias("of_layer"), _word().alias("word"), _bit().alias("bits")))
 
 
+def _is_set() -> Column:
+    return F.col("bits").bitwiseAND(_bit()) != 0
+
+
 def _look_up(rows: DataFrame, bitmaps: DataFrame, words: int, how: str) -> DataFrame:
     same_word = (F.col("layer") == F.col("of_layer")) & (_word() == F.col("word"))
-    is_set = same_word & (F.col("bits").bitwiseAND(_bit()) != 0)
-    return rows.join(broadcast_or_shuffle(bitmaps, words * ROW_OVERHEAD_BYTES), is_set, how)
+    return rows.join(broadcast_or_shuffle(bitmaps, words * ROW_OVERHEAD_BYTES), same_word & _is_set(), how)
+
+
+def _screen(rows: DataFrame, bitmaps: DataFrame, how: str) -> DataFrame:
+    def slot(layer: str, word: Column | str) -> Column:
+        return F.pmod(F.xxhash64(F.col(layer).cast("int"), word), F.lit(BITMAP_WORDS))
+
+    folded = bitmaps.groupBy(slot("of_layer", "word").alias("word")).agg(F.bit_or("bits").alias("bits"))
+    return rows.join(F.broadcast(folded), (slot("layer", _word()) == F.col("word")) & _is_set(), how)
+
+
+def unmarked_after_joins(rows: DataFrame, bitmaps: DataFrame, words: int) -> DataFrame:
+    """``unmarked`` for rows that joins have made few. Catalyst would move an anti join below those, but not this."""
+    return _look_up(rows, bitmaps, words, "left").where(F.col("bits").isNull()).drop(*bitmaps.columns)
 
 
 def unmarked(rows: DataFrame, bitmaps: DataFrame, words: int) -> DataFrame:
     """The rows whose bit is not set. While the bitmaps' ``words`` fit a broadcast, that is one lookup in the scan."""
-    return _look_up(rows, bitmaps, words, "left_anti")
+    if fits_broadcast(words * ROW_OVERHEAD_BYTES):
+        return _look_up(rows, bitmaps, words, "left_anti")
+    suspects = _screen(rows, bitmaps, "left_semi")
+    return _screen(rows, bitmaps, "left_anti").union(unmarked_after_joins(suspects, bitmaps, words))
 
 
 def marked(rows: DataFrame, bitmaps: DataFrame, words: int) -> DataFrame:
-    return _look_up(rows, bitmaps, words, "left_semi")
+    suspects = rows if fits_broadcast(words * ROW_OVERHEAD_BYTES) else _screen(rows, bitmaps, "left_semi")
+    return _look_up(suspects, bitmaps, words, "left_semi")

@@ -187,7 +187,8 @@ class _StoredTables:
         for part, load in loads.items():
             by_bucket[part % layer.parts] += load
         strategy = "shuffle_hash" if fits_broadcast(max(by_bucket.values())) else "merge"
-        return rows.hint(strategy).join(self._live(entries), key)
+        joined, words = rows.hint(strategy).join(entries, key), self._deleted_words
+        return deletions.unmarked_after_joins(joined, self.bitmaps, words) if words else joined
 
     def _join_shuffled(self, rows: DataFrame, key: str, layers: Sequence[_Layer], parts: frozenset[int]) -> DataFrame:
         entries = replace(self, layers=layers)._read("entries", parts)
