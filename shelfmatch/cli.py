@@ -15,7 +15,7 @@ from shelfmatch.operators.matching import DEFAULT_MAX_HITS, answer_requests
 from shelfmatch.operators.spec import WEIGHT_PROFILES, CategoryFilter
 from shelfmatch.plans.deliveries import load_delivery, match_delivery, report_delivery
 from shelfmatch.plans.group import save_groups
-from shelfmatch.plans.load import load_corpus, merge_corpus, store_supplement
+from shelfmatch.plans.load import compact_index, load_corpus, merge_corpus, store_supplement
 from shelfmatch.plans.match import match_catalog_file, read_catalog
 from shelfmatch.plans.modes import ATTRIBUTES, MODES, mode_of
 from shelfmatch.plans.report import deliver_report
@@ -91,8 +91,8 @@ def _group(spark: SparkSession, args: Namespace) -> None:
 
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
-    """Rewrite an index so that it no longer needs its earlier revisions."""
-    IndexStore(spark, args.index).compact()
+    """Rewrite an index, with any stored classes or bands, so that it no longer needs its earlier revisions."""
+    compact_index(spark, args.index)
 
 
 def _unused(spark: SparkSession, args: Namespace) -> None:
@@ -134,7 +134,7 @@ def _report(spark: SparkSession, args: Namespace) -> None:
 def _check(spark: SparkSession, args: Namespace) -> None:
     """Count a delivery's CSV files by status and show some that cannot be used."""
     files = read_folder(spark, args.files)
-    checked = validate_files(files).join(files.select("file_id", "file_name"), "file_id")
+    checked = validate_files(files).join(files.select("file_id", "file_name").distinct(), "file_id")
     checked.groupBy("status").count().show()
     checked.where(F.col("status") != "ok").select("file_name", "layout", "status").show(truncate=False)
 

@@ -1,6 +1,6 @@
 """From a delivery of raw CSV files to saved matches and the report, in one job.
 
-``files`` has one row per file, as ``sources.exports.read_folder`` gives it. Under ``output`` the
+``files`` has one row per file or piece, as ``sources.exports.read_folder`` gives it. Under ``output`` the
 job leaves ``rejected``, ``index``, ``matches`` and, in attribute mode, ``report``. The index keeps the
 offers of earlier deliveries.
 """

@@ -17,7 +17,10 @@ from pyspark.sql import functions as F
 from shelfmatch.sources.scratch import materialize
 
 _RANGE = ["file", "start"]
-_FILLED = r"[^\x00-\x20]"
+_UNESCAPED_QUOTE = r'(?s)\A(?:[^"\\]++|\\.)*+"'
+
+# The characters that Spark's CSV parser takes for white space.
+PARSER_BLANKS = r"\x00-\x20"
 
 
 def range_bytes(spark: SparkSession) -> int:
@@ -25,9 +28,9 @@ def range_bytes(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
 
 
-def _ends_inside(line: Column, separator: str) -> Column:
+def _ends_inside(line: Column, separator: str, blanks: str) -> Column:
     """A quote opens a value only at its start, and inside it a backslash escapes the next character."""
-    padding, quoted, mark = r"[\x00-\x20]*+", r'"(?:[^"\\]++|\\.?+)*+', re.escape(separator)
+    padding, quoted, mark = f"[{blanks}]*+", r'"(?:[^"\\]++|\\.?+)*+', re.escape(separator)
     return line.rlike(rf'(?s)\A(?:{padding}(?:{quoted}"|(?!"))[^{mark}]*+{mark})*+{padding}{quoted}\z')
 
 
@@ -68,22 +71,39 @@ def _range_states(lines: DataFrame, in_range: WindowSpec) -> DataFrame:
     )
 
 
-def read_record_texts(spark: SparkSession, path: str, separator: str) -> DataFrame:
-    """``file, record, is_header, text`` for every record that is not blank. ``record`` rises within a file."""
+def _close_last_quotes(lines: DataFrame) -> DataFrame:
+    """Let the line of each file's last quote end outside quotes. No later line can then open any."""
+    place = F.struct("start", F.col("line").alias("last_quote"))
+    last = lines.where(F.col("value").rlike(_UNESCAPED_QUOTE)).groupBy("file").agg(F.max(place).alias("place"))
+    marked = lines.join(materialize(last.select("file", "place.*"), "last-quotes"), _RANGE, "left")
+    other = ~F.col("line").eqNullSafe(F.col("last_quote"))
+    return marked.withColumns({name: F.col(name) & other for name in ("opens", "stays")}).drop("last_quote")
+
+
+def read_record_texts(
+    scan: DataFrame, separator: str, blanks: str = PARSER_BLANKS, stray_quotes: bool = False
+) -> DataFrame:
+    """``file, record, is_header, text`` for every record that is not blank. ``record`` rises within a file.
+
+    ``scan`` reads text files by lines that end at LF. A quote that is never closed takes in the rest of its
+    file, unless ``stray_quotes`` makes it an ordinary character.
+    """
     value = F.col("value")
     # Where a file is cut depends on the cores at hand, so the lines are written down with their ranges.
     lines = materialize(
-        spark.read.text(path, lineSep="\n").select(
+        scan.select(
             F.col("_metadata.file_path").alias("file"),
             F.col("_metadata.file_block_start").alias("start"),
             F.monotonically_increasing_id().alias("line"),
-            value.rlike(_FILLED).alias("filled"),
-            (value.contains('"') & _ends_inside(value, separator)).alias("opens"),
-            (~value.contains('"') | _ends_inside(F.concat(F.lit('"'), value), separator)).alias("stays"),
+            value.rlike(f"[^{blanks}]").alias("filled"),
+            (value.contains('"') & _ends_inside(value, separator, blanks)).alias("opens"),
+            (~value.contains('"') | _ends_inside(F.concat(F.lit('"'), value), separator, blanks)).alias("stays"),
             value,
         ),
         "lines",
     )
+    if stray_quotes:
+        lines = _close_last_quotes(lines)
     in_range = Window.partitionBy(*_RANGE).orderBy("line")
     unfinished, continued = F.col("unfinished"), F.col("continued")
     ended = F.count_if(~unfinished).over(_so_far(in_range)) - (~unfinished).cast("int")
@@ -108,7 +128,7 @@ def read_by_ranges(
     Reading fails at a file whose header does not have each ``required`` name in its position.
     """
     schema = ", ".join(f"cell_{position} string" for position in range(len(names)))
-    records = read_record_texts(spark, path, dialect["sep"])
+    records = read_record_texts(spark.read.text(path, lineSep="\n"), dialect["sep"])
     cells = F.from_csv("text", schema, dict(dialect))
     found = F.array(*(F.lower(F.trim(cells[f"cell_{names.index(name)}"])) for name in required))
     complaint = F.raise_error(F.concat("file", F.lit(f" does not have the header of the other files: {list(names)}")))

@@ -4,9 +4,13 @@ The input has one row per file: ``file_id, layout, csv_text``. Each file is matc
 header, so files may differ in column order, case and extra columns, and a bad file never stops
 the others. Spark's CSV reader cannot do that, as it takes one schema for all files. Files are
 split by regular expressions instead, in parallel and without a shuffle.
+
+A file of any size can instead come as several rows, its *pieces*. Each has the file's header and some
+whole records, and the further column ``records_before`` says how many the earlier pieces have.
 """
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,7 +18,17 @@ from pyspark.sql import functions as F
 
 from shelfmatch.functions.text import empty_to_null, lower_case, null_to_empty, strip
 from shelfmatch.operators.arrays import unnest
+from shelfmatch.operators.sequences import running_total
+from shelfmatch.sources.csv_ranges import read_record_texts
 from shelfmatch.sources.layouts import LAYOUTS, Layout
+from shelfmatch.sources.scratch import materialize
+from shelfmatch.sources.tables import source_bytes
+
+# A larger file is read in byte ranges, and passed on in pieces of at most so many records.
+WHOLE_FILE_BYTES = 2**24
+PIECE_RECORDS = 128
+
+_CSV_FILES = {"recursiveFileLookup": True, "pathGlobFilter": "*.[cC][sS][vV]"}
 
 
 def _field_pattern(separator: str) -> str:
@@ -76,14 +90,11 @@ def validate_files(files: DataFrame) -> DataFrame:
     when it has more or fewer fields than the header.
     """
     ragged = F.filter("records", lambda record: F.size(_split(record)) != F.size("header"))
-    return _inspect(files).select(
-        "file_id",
-        "layout",
-        "status",
-        "missing_columns",
-        F.array_size("records").cast("long").alias("records"),
-        F.array_size(ragged).cast("long").alias("ragged_records"),
-    )
+    counts = {"records": F.array_size("records"), "ragged_records": F.array_size(ragged)}
+    verdict = ["file_id", "layout", "status", "missing_columns"]
+    if "records_before" in files.columns:
+        return _inspect(files).groupBy(*verdict).agg(*(F.sum(count).alias(name) for name, count in counts.items()))
+    return _inspect(files).select(*verdict, *(count.cast("long").alias(name) for name, count in counts.items()))
 
 
 def read_records(files: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
@@ -95,28 +106,68 @@ def read_records(files: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
     columns = list(dict.fromkeys(name for layout in layouts for name in layout.headers))
     wanted = _by_layout(lambda layout: F.lit([layout.headers.get(name, "").lower() for name in columns]))
     places = F.transform(wanted, lambda name: F.when(name != "", F.array_position("header", name).cast("int") - 1))
+    before = F.col("records_before") if "records_before" in files.columns else F.lit(0)
     records = _inspect(files.where(F.col("layout").isin([layout.name for layout in layouts]))).select(
-        "file_id", "layout", places.alias("places"), F.size("header").alias("width"), "records"
+        "file_id", "layout", before.alias("before"), places.alias("places"), F.size("header").alias("width"), "records"
     )
     split = unnest(records, "records", "record", position="at").withColumn("cells", _split(F.col("record")))
     picked = split.withColumn("values", F.transform("places", lambda place: _value(F.get("cells", place))))
     return picked.select(
         "file_id",
-        (F.col("at") + 1).alias("record_no"),
+        (F.col("before") + F.col("at") + 1).alias("record_no"),
         "layout",
         *(F.get("values", position).alias(name) for position, name in enumerate(columns)),
         (F.size("cells") != F.col("width")).alias("ragged"),
     )
 
 
+def _location(uri: str) -> Column:
+    return F.regexp_replace(uri, r"^[\w+.-]+:/+", "").alias("location")
+
+
+def _large_records(spark: SparkSession, folder: str, layout: Layout | None) -> list[DataFrame]:
+    """The record texts of the large files of known layouts, one table for each separator that they have."""
+    scan = spark.read.text(folder, lineSep="\n", **_CSV_FILES).where(F.col("_metadata.file_size") > WHOLE_FILE_BYTES)
+    name = F.lit(layout.name) if layout else F.regexp_extract("_metadata.file_path", "([^/]*)/[^/]*$", 1)
+    scans = {
+        separator: scan.where(name.isin([each.name for each in LAYOUTS if each.separator == separator]))
+        for separator in sorted({each.separator for each in LAYOUTS})
+    }
+    return [
+        read_record_texts(lines, separator, blanks=r"\s", stray_quotes=True)
+        for separator, lines in scans.items()
+        if not lines.isEmpty()
+    ]
+
+
+def _pieces(records: DataFrame, listing: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``location`` and header of each file that has ``records``, and all its pieces with data records."""
+    piece = F.when(~F.col("is_header"), F.floor(F.col("record") / PIECE_RECORDS)).alias("piece")
+    text = F.array_join(F.sort_array(F.collect_list(F.struct("record", "text")))["text"], "\n")
+    grouped = records.groupBy("file", piece).agg(F.count("*").alias("size"), text.alias("text"))
+    pieces = materialize(grouped.select(_location("file"), "piece", "size", "text"), "pieces")
+    headers = pieces.where(F.col("piece").isNull()).select("location", F.col("text").alias("header"))
+    sizes = pieces.where(F.col("piece").isNotNull()).drop("text")
+    # Files are joined to the sizes alone, so that the texts of one file never meet in one task.
+    placed = running_total(sizes, ["location"], ["piece"], F.col("size"), "end")
+    described = placed.join(headers.join(listing, "location"), "location")
+    return headers, pieces.drop("size").join(described.hint("shuffle_hash"), ["location", "piece"]).select(
+        "file_id",
+        "file_name",
+        "layout",
+        F.concat_ws("\n", "header", "text").alias("csv_text"),
+        (F.col("end") - F.col("size")).alias("records_before"),
+    )
+
+
 def read_folder(spark: SparkSession, folder: str, layout: Layout | None = None) -> DataFrame:
-    """The ``*.csv`` files under a folder as ``file_id, file_name, layout, csv_text``.
+    """The ``*.csv`` files under a folder as ``file_id, file_name, layout, csv_text, records_before``.
 
     Unless ``layout`` is given, a file's layout is the name of the folder it lies in. Files count
-    from 1 in the order of their names, which is taken as the order of delivery. Each must fit into
-    the memory of a task.
+    from 1 in the order of their names, which is taken as the order of delivery. A file of over
+    ``WHOLE_FILE_BYTES`` is read by many tasks and comes in pieces, or without its text if its layout is unknown.
     """
-    texts = spark.read.text(folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.[cC][sS][vV]")
+    texts = spark.read.text(folder, wholetext=True, **_CSV_FILES)
     # The listing that Spark has already made also knows the empty files, which give no row when read.
     uris = sorted(texts.inputFiles(), key=lambda uri: (uri.rsplit("/", 1)[1], uri))
     listing = spark.createDataFrame(
@@ -125,11 +176,12 @@ def read_folder(spark: SparkSession, folder: str, layout: Layout | None = None)
             for number, uri in enumerate(uris, start=1)
         ],
         "file_id long, file_name string, layout string, uri string",
-    )
-
-    def location(uri: str) -> Column:
-        return F.regexp_replace(uri, r"^[\w+.-]+:/+", "").alias("location")
-
-    contents = texts.select(location("_metadata.file_path"), "value")
-    files = listing.select("*", location("uri")).join(contents, "location", "left")
-    return files.select("file_id", "file_name", "layout", null_to_empty("value").alias("csv_text"))
+    ).withColumn("location", _location("uri"))
+    whole = texts.where(F.col("_metadata.file_size") <= WHOLE_FILE_BYTES)
+    beginnings, rest = whole.select(_location("_metadata.file_path"), "value"), []
+    if source_bytes(texts) > WHOLE_FILE_BYTES and (records := _large_records(spark, folder, layout)):
+        headers, pieces = _pieces(reduce(DataFrame.union, records), listing)
+        beginnings, rest = beginnings.union(headers), [pieces]
+    files = listing.join(beginnings, "location", "left").withColumn("records_before", F.lit(0).cast("long"))
+    firsts = files.select("file_id", "file_name", "layout", null_to_empty("value").alias("csv_text"), "records_before")
+    return reduce(DataFrame.union, rest, firsts)

@@ -183,7 +183,7 @@ def test_a_folder_of_files_is_numbered_by_name_and_includes_empty_ones(spark, tm
         (2, "2 março.csv", "text_corpus", "id_product;DESC_PRODUCT\n1;Sofá"),
         (3, "3.CSV", "text_corpus", ""),
     ]
-    assert_same_rows(read_folder(spark, str(tmp_path)), expected)
+    assert_same_rows(read_folder(spark, str(tmp_path)), [(*file, 0) for file in expected])
 
 
 def test_the_label_map_is_read_in_order(spark, tmp_path):
