@@ -18,13 +18,15 @@ from pyspark.sql import functions as F
 
 from shelfmatch.functions.text import empty_to_null, lower_case, null_to_empty, strip
 from shelfmatch.operators.arrays import unnest
+from shelfmatch.operators.joins import broadcast_or_shuffle, table_bytes
 from shelfmatch.operators.sequences import running_total
 from shelfmatch.sources.csv_ranges import read_record_texts
 from shelfmatch.sources.layouts import LAYOUTS, Layout
-from shelfmatch.sources.scratch import materialize
+from shelfmatch.sources.scratch import materialize, materialize_measured
 from shelfmatch.sources.tables import source_bytes
 
 # A larger file is read in byte ranges, and passed on in pieces of at most so many records.
+# Pieces are small because Spark reads thousands of them in one batch.
 WHOLE_FILE_BYTES = 2**24
 PIECE_RECORDS = 128
 
@@ -150,8 +152,13 @@ def _pieces(records: DataFrame, listing: DataFrame) -> tuple[DataFrame, DataFram
     sizes = pieces.where(F.col("piece").isNotNull()).drop("text")
     # Files are joined to the sizes alone, so that the texts of one file never meet in one task.
     placed = running_total(sizes, ["location"], ["piece"], F.col("size"), "end")
-    described = placed.join(headers.join(listing, "location"), "location")
-    return headers, pieces.drop("size").join(described.hint("shuffle_hash"), ["location", "piece"]).select(
+    described, found = materialize_measured(
+        placed.join(headers.join(listing.drop("uri"), "location"), "location"),
+        "piece-places",
+        bytes=table_bytes("location", "header", "file_name"),
+    )
+    texts = pieces.drop("size").join(broadcast_or_shuffle(described, found["bytes"]), ["location", "piece"])
+    return headers, texts.select(
         "file_id",
         "file_name",
         "layout",
