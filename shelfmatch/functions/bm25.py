@@ -56,10 +56,14 @@ def rounding_margin(boost: Column) -> Column:
     return boost * WEIGHT_SCALE + 1
 
 
+def round_total(points: Column) -> Column:
+    shifted = points + TOTAL_STEP // 2
+    return shifted - shifted % TOTAL_STEP
+
+
 def total_points(term_score: Column, boost: Column) -> Column:
     """The aggregate that ranks a pair: the sum of its terms' points, to the nearest ``TOTAL_STEP``."""
-    shifted = F.sum(to_points(term_score, boost)) + TOTAL_STEP // 2
-    return shifted - shifted % TOTAL_STEP
+    return round_total(F.sum(to_points(term_score, boost)))
 
 
 def to_score(points: Column) -> Column:

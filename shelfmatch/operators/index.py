@@ -136,6 +136,9 @@ class Totals:
     def mean_lengths(self) -> dict[str, float]:
         return {field: self.tokens[field] / count for field, count in self.n_docs.items()}
 
+    def tokens_in(self, names: Collection[str]) -> int:
+        return sum(self.tokens.get(name, 0) for name in names)
+
     def adjusted(self, added: "Totals", removed: "Totals") -> "Totals":
         return Totals(
             self.size + added.size - removed.size,

@@ -1,11 +1,12 @@
 """The top-k similarity join: every query gets its best documents.
 
 Matching by description is the one-field case of matching by weighted attributes, so there is a
-single search. It has three plans that return the same rows. The direct plan joins query terms to
+single search. It has four plans that return the same rows. The direct plan joins query terms to
 postings and adds them up. Its work is the number of postings that the queries reach, which grows
 with catalog times corpus. Beyond a budget, or when the query terms are too many to broadcast,
 ``pruning`` takes over and scores only the documents that can still be hits. Where many documents
-have the same attributes, ``classes`` first puts one in the place of them all.
+have the same attributes, ``classes`` first puts one in the place of them all. Both shuffle their candidate
+pairs, so a catalog that reaches the whole corpus several times over goes through ``shards``, which shuffles none.
 
 An approximate search is always pruned or always goes through ``bands``, so its hits depend neither on the
 size of the work nor on that of the cluster.
@@ -27,6 +28,7 @@ from shelfmatch.operators.joins import broadcast_or_shuffle, fits_broadcast, tas
 from shelfmatch.operators.pruning import pruned_search
 from shelfmatch.operators.ranking import EARLY_CUT_LIMIT
 from shelfmatch.operators.scoring import Lookups, best_pairs, query_terms, sum_pairs, term_score
+from shelfmatch.operators.shards import shard_search
 from shelfmatch.operators.spec import CategoryFilter, SearchSpec
 from shelfmatch.sources.scratch import materialize_measured, scratch_folder, scratch_scope, write_table
 
@@ -36,6 +38,9 @@ DIRECT_POSTINGS_PER_CORE = 6_000_000
 # Joined postings whose sums fit comfortably into the memory of a task.
 DIRECT_POSTINGS_PER_TASK = 2_000_000
 
+# Queries that reach more postings than this, and more than the index has, are worth moving every document once.
+SHARDED_POSTINGS = 20_000_000
+
 
 def searched_columns(index: SearchIndex, spec: SearchSpec) -> list[str]:
     """The columns of a query that decide its hits. Raises if the index cannot serve the search."""
@@ -99,7 +104,19 @@ def _is_large(lookups: Lookups) -> bool:
     return lookups.reach > budget or not fits_broadcast(lookups.bytes)
 
 
+def _outreaches_index(lookups: Lookups, index: SearchIndex, spec: SearchSpec) -> bool:
+    return lookups.reach > max(SHARDED_POSTINGS, index.totals.tokens_in(spec.weights))
+
+
+def _goes_by_shard(lookups: Lookups, index: SearchIndex, spec: SearchSpec) -> bool:
+    if spec.prune is not None or spec.recall < 1 or spec.category_filter == CategoryFilter.FREE_TEXT:
+        return False
+    return _is_large(lookups) and _outreaches_index(lookups, index, spec)
+
+
 def _posting_search(lookups: Lookups, index: SearchIndex, spec: SearchSpec) -> DataFrame:
+    if _goes_by_shard(lookups, index, spec):
+        return shard_search(lookups, index, spec)
     prune = _is_large(lookups) if spec.prune is None else spec.prune
     if prune or spec.recall < 1:
         return pruned_search(lookups, _postings(index, spec), index, spec)
@@ -116,6 +133,8 @@ def _search_by_category_word(lookups: Lookups, index: SearchIndex, spec: SearchS
 def _goes_by_class(lookups: Lookups, index: SearchIndex, spec: SearchSpec) -> bool:
     if spec.by_class is not None:
         return spec.by_class
+    if _goes_by_shard(lookups, index, spec):
+        return False
     return spec.recall == 1 and _is_large(lookups) and classes_pay_off(index, spec)
 
 
