@@ -78,14 +78,37 @@ def term_score(scoring: Bm25) -> Column:
     return F.col("idf") * scoring.impact(F.col("tf"), F.col("token_count"), F.col("avgdl"))
 
 
+def _shared_steps(pairs: DataFrame, plans: DataFrame, index: SearchIndex, key: str, step_hash: Column) -> DataFrame:
+    """Each pair once per step of its query's plan that its document holds, with that term's ``tf, token_count``.
+
+    A pair travels as one row. Its terms become rows only after both joins, in the task that adds them up.
+    """
+    entries = index.for_keys(pairs, key).entries.select(F.col(index.fields.key).alias(key), "terms")
+    vectors = prefilter(entries, pairs, key).select(
+        key,
+        F.transform("terms", lambda term: term_hash(term.field, term.term)).alias("held"),
+        "terms.tf",
+        "terms.token_count",
+    )
+    # What is joined first travels with every pair through the second join, unless that is a broadcast.
+    if fits_broadcast(ROW_OVERHEAD_BYTES * index.size + _BYTES_PER_TERM * sum(index.totals.tokens.values())):
+        both = pairs.hint("merge").join(plans, "query_id").join(F.broadcast(vectors), key)
+    else:
+        both = pairs.hint("merge").join(vectors, key).join(plans, "query_id")
+    shared = both.select("*", F.inline("steps")).where(F.array_contains("held", step_hash))
+    placed = shared.withColumn("at", F.array_position("held", step_hash).cast("int") - 1)
+    return placed.withColumns({name: F.get(name, "at") for name in ("tf", "token_count")}).drop("steps", "held", "at")
+
+
 def shared_terms(pairs: DataFrame, queries: DataFrame, index: SearchIndex, weights: Mapping[str, float]) -> DataFrame:
     """One row per term that a given ``(query_id, key)`` pair shares. Other columns of ``pairs`` stay.
 
-    The document is part of the join key, so a common term costs no more than a rare one.
+    Terms are compared within the pair, so a common term costs no more than a rare one.
     """
-    key = index.fields.key
-    postings = index.for_keys(pairs).entries.join(pairs.select(key).distinct(), key).select(key, F.inline("terms"))
-    return pairs.join(query_terms(queries, index, weights), "query_id").join(postings, [key, "field", "term"])
+    terms = query_terms(queries, index, weights).repartition("query_id")
+    steps = F.collect_list(F.struct(*terms.drop("query_id").columns))  # No more than the words of one catalog row.
+    plans = terms.groupBy("query_id").agg(steps.alias("steps")).hint("merge")
+    return _shared_steps(pairs, plans, index, index.fields.key, term_hash())
 
 
 def field_scores(
@@ -117,22 +140,7 @@ def sum_pairs(term_rows: DataFrame, score: Column, *carried: str) -> DataFrame:
 
 def score_pairs(pairs: DataFrame, plans: DataFrame, index: SearchIndex, scoring: Bm25, *carried: str) -> DataFrame:
     """``sum_pairs`` for distinct ``(query_id, doc)`` pairs, from their entries and the ``steps`` of their ``plans``."""
-    entries = index.for_keys(pairs, "doc").entries.select(F.col(index.fields.key).alias("doc"), "terms")
-    vectors = prefilter(entries, pairs, "doc").select(
-        "doc",
-        F.transform("terms", lambda term: term_hash(term.field, term.term)).alias("held"),
-        "terms.tf",
-        "terms.token_count",
-    )
-    # What is joined first travels with every pair through the second join, unless that is a broadcast.
-    if fits_broadcast(ROW_OVERHEAD_BYTES * index.size + _BYTES_PER_TERM * sum(index.totals.tokens.values())):
-        both = pairs.hint("merge").join(plans, "query_id").join(F.broadcast(vectors), "doc")
-    else:
-        both = pairs.hint("merge").join(vectors, "doc").join(plans, "query_id")
-    shared = both.select("*", F.inline("steps")).where(F.array_contains("held", F.col("term")))
-    placed = shared.withColumn("at", F.array_position("held", F.col("term")).cast("int") - 1)
-    counts = placed.withColumns({name: F.get(name, "at") for name in ("tf", "token_count")})
-    return sum_pairs(counts, term_score(scoring), *carried)
+    return sum_pairs(_shared_steps(pairs, plans, index, "doc", F.col("term")), term_score(scoring), *carried)
 
 
 def best_pairs(pairs: DataFrame, min_fields: int, most_hits: int) -> DataFrame:
