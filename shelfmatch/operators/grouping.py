@@ -13,7 +13,7 @@ Sellers leave fields out, spell them differently and get some wrong, so no singl
 import operator
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmatch.columns import NAME_FIELDS, PRODUCT_FIELDS, SLOTS
@@ -37,6 +37,9 @@ SORT_ORDERS = (
 )
 NEIGHBORS = 6
 
+# An order is cut into stretches of so many profiles, which overlap by ``NEIGHBORS``.
+STRETCH = 4096
+
 # Evidence counts in agreeing fields. Words count by their Jaccard similarity, and prices by their log ratio.
 MIN_EVIDENCE = 4.5
 CONFLICT = -2.0
@@ -55,6 +58,8 @@ _WIDTH = r"\b0?(\d{2,3}) ?(?:CM\b|X ?\d)"
 _WRAPPER = r"\AITEMS"
 _WORD = r"[A-Z]{3,}+|\d{2,}+"
 
+_WORD_LISTS = ("words", "color_words")
+
 
 def _digest() -> Column:
     """The same for offers that are equal in all fields. One without a word in its description has its own."""
@@ -90,19 +95,51 @@ def _profiles(distinct: DataFrame) -> DataFrame:
     return profiles.withColumn("completeness", DECISIVE_WEIGHT * decisive + fallible)
 
 
+def _packed() -> Column:
+    """The values and words of a profile as one short text. They hold only letters and digits, and none is empty."""
+    words = (F.array_join(name, " ") for name in _WORD_LISTS)
+    return F.concat_ws("|", *map(null_to_empty, (*DECISIVE, *FALLIBLE)), *words).alias("packed")
+
+
+def _unpacked(cells: Column) -> list[Column]:
+    names = (*DECISIVE, *FALLIBLE)
+    return [
+        *(empty_to_null(cells[place]).alias(name) for place, name in enumerate(names)),
+        *(F.array_remove(F.split(cells[at], " "), "").alias(name) for at, name in enumerate(_WORD_LISTS, len(names))),
+    ]
+
+
 def _neighbors(profiles: DataFrame) -> DataFrame:
-    """``ours, theirs``: the profiles that stand close together in some order. ``theirs`` is the more complete."""
+    """``ours, theirs``: the profiles that stand close together, once per order. ``theirs`` is the more complete.
+
+    A profile goes to its place in each order and meets its neighbors there, so no pair is shuffled.
+    """
     keys = F.array(*(F.concat_ws(" ", *map(null_to_empty, order)) for order in SORT_ORDERS))
-    standing = F.struct("completeness", "digest").alias("standing")
-    listed = profiles.select(standing, "log_price", F.posexplode(keys).alias("order", "key"))
-    ranked = running_total(listed, ["order"], ["key", "log_price", "standing.digest"], F.lit(1), "rank")
-    ranked = materialize(ranked.select("order", "rank", "standing"), "sorted-offers")
-    ahead = ranked.withColumn("rank", F.explode(F.sequence(F.col("rank") + 1, F.col("rank") + NEIGHBORS)))
-    pairs = ahead.join(ranked.withColumnRenamed("standing", "other"), ["order", "rank"]).select(
-        F.least("standing", "other")["digest"].alias("a"), F.greatest("standing", "other")["digest"].alias("b")
+    listed = profiles.select("digest", "log_price", F.posexplode(keys).alias("order", "key"))
+    ranked = running_total(listed, ["order"], ["key", "log_price", "digest"], F.lit(1), "rank")
+    whole = profiles.select("digest", "completeness", "log_price", _packed())
+    own, earlier = (F.floor((F.col("rank") - back) / STRETCH) for back in (0, NEIGHBORS))
+    profile = F.struct(F.struct("completeness", "digest").alias("standing"), "log_price", *_unpacked(F.col("cells")))
+    placed = (
+        ranked.select("order", "rank", "digest")
+        .join(whole.hint("merge"), "digest")
+        .withColumn("stretch", F.explode(F.sequence(earlier, own)))
+        .repartition("order", "stretch")
+        .withColumn("cells", F.split("packed", r"\|"))
+        .select("order", "stretch", "rank", profile.alias("one"))
     )
-    whole = profiles.drop("first_id", "copies").select("digest", F.struct("*"))
-    return pairs.distinct().join(whole.toDF("b", "theirs"), "b").join(whole.toDF("a", "ours"), "a")
+    in_order = Window.partitionBy("order", "stretch").orderBy("rank")
+    ahead = placed.withColumn("ahead", F.array(*(F.lead("one", step + 1).over(in_order) for step in range(NEIGHBORS))))
+    pairs = ahead.where(F.col("stretch") == own).select("one", F.explode("ahead").alias("other"))
+    one, other = F.col("one"), F.col("other")
+    is_ours = one["standing"] < other["standing"]
+    sides = F.when(is_ours, one).otherwise(other).alias("ours"), F.when(is_ours, other).otherwise(one).alias("theirs")
+    digests = {"a": F.col("ours.standing.digest"), "b": F.col("theirs.standing.digest")}
+    return pairs.where(other.isNotNull() & ~_differ_decisively(one, other)).select(*sides).withColumns(digests)
+
+
+def _differ_decisively(one: Column, other: Column) -> Column:
+    return F.coalesce(reduce(operator.or_, (one[name] != other[name] for name in DECISIVE)), F.lit(False))
 
 
 def _evidence(ours: Column, theirs: Column) -> Column:

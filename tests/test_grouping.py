@@ -4,14 +4,17 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfmatch.cli import main
 from shelfmatch.learning.evaluation import judge_groups
+from shelfmatch.operators import grouping
 from shelfmatch.operators.grouping import group_offers
 from shelfmatch.operators.index import ATTRIBUTE_INDEX
 from shelfmatch.queries import learning_sql, market, shared_sql
 from shelfmatch.sources.index_store import IndexStore
-from tests.compare import assert_same_rows, run_sql
+from shelfmatch.sources.scratch import materialize
+from tests.compare import assert_same_rows, physical_plan, run_sql
 from tests.frames import frame, offers_frame
 
 PRODUCTS = {
@@ -61,3 +64,15 @@ def test_the_groups_agree_with_the_verdicts(spark, data_dir):
         for offer in filter(lambda offer: offer[column], offers):
             names[group_of[offer[0]]][offer[column]] += 1
         assert sum(max(found.values()) for found in names.values()) >= 0.95 * sum(map(Counter.total, names.values()))
+
+
+def test_neighbors_meet_across_stretches_and_no_pair_is_shuffled(spark, monkeypatch):
+    monkeypatch.setattr(grouping, "STRETCH", 4)
+    offers = offers_frame(spark, [(f"{n:02}", "MESA LUNA", 100.0 + n, "MESAS", "ALFA") for n in range(20)])
+    distinct = offers.withColumns({"digest": F.col("id_product"), "first_id": F.col("id_product"), "copies": F.lit(1)})
+    pairs = grouping._neighbors(materialize(grouping._profiles(distinct), "profiles"))
+    assert "Exchange" not in physical_plan(pairs).partition("Window")[0]
+    close = [(f"{a:02}", f"{b:02}") for a, b in combinations(range(20), 2) if b - a <= grouping.NEIGHBORS]
+    assert_same_rows(pairs.select("a", "b"), close * len(grouping.SORT_ORDERS))
+    ours = pairs.first().ours
+    assert (ours.marca, ours.cor, ours.words, ours.color_words) == ("ALFA", None, ["MESA", "LUNA", "ALFA"], [])
