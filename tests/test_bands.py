@@ -105,3 +105,12 @@ def test_an_empty_index_gives_no_hits_and_several_fields_are_refused(spark, mark
     assert search(market[0], empty, APPROXIMATE_TEXT_SEARCH).collect() == []
     with pytest.raises(ValueError, match="one field"):
         replace(COMPETITOR_SEARCH, banded=True)
+
+
+def test_a_query_with_crowded_bands_lists_no_candidates_and_gets_its_exact_hits(spark, caplog):
+    caplog.set_level(logging.DEBUG, bands.__name__)
+    offers = [(f"{n:04}", "pufe verde" if n < 5 else "mesa azul" + " clara" * (n % 7)) for n in range(2000)]
+    catalog = catalog_frame(spark, [("s", "mesa azul"), ("s", "pufe verde")])
+    index, spec = build_index(offers_frame(spark, offers), DESCRIPTION_INDEX), replace(APPROXIMATE_TEXT_SEARCH, k=3)
+    assert_same_rows(search(catalog, index, spec), every_pair((catalog, index), spec))
+    assert 0 < sum(record.args[0] for record in caplog.records if record.name == bands.__name__) <= 15
