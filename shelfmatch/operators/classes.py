@@ -5,7 +5,8 @@ members of a class score alike, except for those at the query's price. The marke
 and the more so the larger it is.
 
 1. Search the classes, each under the key of its first member and with the statistics of the offers.
-2. The members of a class at a query's price are a group of their own. Score its first member.
+2. The members of a class at a query's price are a group of their own. Score its first member. Where popular
+   prices would make more such pairs than there are offers, search the groups' first members by ``shards`` instead.
 3. Ties go to the lower key, so every hit is among the first k members of the k best classes or of the k best
    price groups. Expand those, each only as far as better ones leave room.
 4. Fields without weight matter only to a query that is still short of hits, which searches the offers themselves.
@@ -27,6 +28,7 @@ from shelfmatch.operators.index import Changes, IndexFields, SearchIndex, Supple
 from shelfmatch.operators.joins import fan_out_join, prefilter
 from shelfmatch.operators.ranking import top_k
 from shelfmatch.operators.scoring import Lookups, best_pairs, field_bits, score_pairs
+from shelfmatch.operators.shards import shard_search
 from shelfmatch.operators.spec import CategoryFilter, SearchSpec
 from shelfmatch.session import run_together
 from shelfmatch.sources.deletions import ADDRESS
@@ -44,6 +46,9 @@ MIN_MEAN_SIZE = 2
 
 PAIRS_PER_TASK = 5_000_000
 
+# So many pairs of a query and a price group are always listed, however few the offers are.
+LISTED_PRICE_PAIRS = 1_000_000
+
 PostingSearch = Callable[[Lookups, SearchIndex, SearchSpec], DataFrame]
 
 
@@ -151,8 +156,14 @@ def _with_room(best: DataFrame) -> DataFrame:
 def _best_price_groups(lookups: Lookups, priced: DataFrame, index: SearchIndex, spec: SearchSpec) -> DataFrame:
     asked, keys = _in_fields(lookups, spec, [PRICE]), ["term", "category"]
     groups = prefilter(priced, asked, "term").groupBy("group", *keys)
-    firsts = groups.agg(F.min("doc").alias("doc"), F.count("*").alias("size"))
+    firsts = materialize(groups.agg(F.min("doc").alias("doc"), F.count("*").alias("size")), "price-groups")
     sizes = firsts.groupBy(*keys).agg(F.count("*").alias("size"))
+    if (asked.join(sizes, keys).agg(F.sum("size")).first()[0] or 0) > max(LISTED_PRICE_PAIRS, index.size):
+        # A group at another price scores as its class does. That is its true score, so it can displace no hit.
+        key, scoring = index.fields.key, replace(lookups, rows=_in_fields(lookups, spec, spec.weights))
+        entries = index.tables.join_entries(firsts.select(F.col("doc").alias(key)), key)
+        entries = materialize(entries.select(key, index.fields.category, "terms"), "first-members")
+        return shard_search(scoring, index.over(entries), spec).join(firsts.drop(*keys), "doc")
     pairs = fan_out_join(
         asked.select("query_id", *keys), lookups.bytes, firsts, keys, right_sizes=sizes, pairs_per_task=PAIRS_PER_TASK
     )

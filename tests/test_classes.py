@@ -100,3 +100,12 @@ def test_an_empty_index_gives_no_hits_and_weight_on_descriptions_is_refused(spar
     assert search(market[0], empty, SPECS["fields without weight"]).collect() == []
     with pytest.raises(ValueError, match="weight only on"):
         search(*market, replace(SAME_PRODUCT_SEARCH, by_class=True))
+
+
+def test_a_popular_price_is_not_paired_with_every_class_that_has_it(spark, monkeypatch):
+    monkeypatch.setattr(classes, "LISTED_PRICE_PAIRS", 0)
+    monkeypatch.delattr(classes, "score_pairs")
+    prices, colors = (99.9, 99.9, 5.0, None), ("AZUL", "AZUL CLARO", None)
+    products = [(f"p{n:03}", None, prices[n % 4], "MESAS", None, colors[n % 3], str(n % 11)) for n in range(300)]
+    market = catalog_frame(spark, products[:40]), build_index(offers_frame(spark, products), ATTRIBUTE_INDEX)
+    assert_same_rows(search(*market, SCORING_COMPETITOR_SEARCH), every_pair(market, SCORING_COMPETITOR_SEARCH))
