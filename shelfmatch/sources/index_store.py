@@ -61,6 +61,9 @@ DOCUMENT_BYTES = 200
 # taken to hold every term, which changes no hit. Large searches of such a layer read its entries, by ``shards``.
 FILTERED_DOCUMENTS = 2**16
 
+# Such a layer's postings are not shuffled either. A task sorts and writes those of about so many tokens.
+TOKENS_PER_TASK = 8_000_000
+
 # Partitions are hashed into so many times their number of shuffle slots, so that few have to share a task.
 SLOTS_PER_PART = 8
 
@@ -245,6 +248,26 @@ class _Draft:
         written = rows.sparkSession.read.schema(entries.drop("part").schema).parquet(path, recursiveFileLookup=True)
         return written, Totals.from_observed(self.fields, observed.get)
 
+    def write_postings_in_place(self, schema: StructType, totals: Totals) -> None:
+        """Each task deals the postings of its own entries to the partitions, in files of its own.
+
+        Spark shares a scan among all cores, so scanning the entries in several lots keeps a task's sort small.
+        """
+        spark, folder = self.revision.spark, f"{self.revision.path}/entries"
+        paths = [f"{folder}/{name}" for name in filesystem.list_names(spark, folder) if name.startswith("part=")]
+        if not paths:
+            return
+        read = partial(spark.read.schema(schema).parquet, recursiveFileLookup=True)
+        tokens = read(*paths).count() * sum(totals.tokens.values()) / max(totals.size, 1)
+        lots = min(int(tokens / TOKENS_PER_TASK / spark.sparkContext.defaultParallelism) + 1, len(paths))
+        entries = reduce(DataFrame.union, (read(*paths[lot::lots]) for lot in range(lots)))
+        full_filters = dict.fromkeys(FILTER_COLUMNS, F.lit(-1).cast("long"))
+        constants = {"layer": F.lit(self.revision.number), **full_filters}
+        postings = invert(entries, self.fields, totals.mean_lengths, *deletions.ADDRESS).drop(*constants)
+        placed = postings.withColumn("part", bucket_of("term", self.parts)).sortWithinPartitions("part")
+        writer = placed.withColumns(constants).write.partitionBy("part")
+        writer.parquet(f"{self.revision.path}/postings", compression="zstd")
+
     def commit(
         self,
         entries: DataFrame,
@@ -257,19 +280,24 @@ class _Draft:
         """Write the other tables and put the layer on top of those ``below``. ``totals`` cover them all."""
         postings = invert(entries, self.fields, totals.mean_lengths, *deletions.ADDRESS)
         tables = {"entries": entries, "term_stats": term_stats, "postings": postings}
-        full_filters = {} if self.keeps_filters else dict.fromkeys(FILTER_COLUMNS, F.lit(-1).cast("long"))
 
         def write(name: str, term: Column | str, **constants: Column) -> None:
             rows = _by_part(tables[name].drop(*constants), term, self.parts).withColumns(constants)
             rows.write.partitionBy("part").parquet(f"{self.revision.path}/{name}")
 
+        def write_postings() -> None:
+            if self.keeps_filters:
+                write("postings", "term", layer=F.lit(self.revision.number))
+            else:
+                self.write_postings_in_place(entries.schema, totals)
+
         def write_bitmaps() -> int:
             return write_table(deleted, f"{self.revision.path}/deletions").count() if below else 0
 
         words, *_ = run_together(
             self.revision.spark,
             write_bitmaps,
-            lambda: write("postings", "term", layer=F.lit(self.revision.number), **full_filters),
+            write_postings,
             lambda: write("term_stats", term_hash()),
         )
         layer = _Layer(self.revision.number, level, self.parts, totals.mean_lengths, words)

@@ -2,11 +2,13 @@
 
 from dataclasses import replace
 
-from shelfmatch.operators.index import ATTRIBUTE_INDEX, FILTER_COLUMNS
+from pyspark.sql import DataFrameWriter
+
+from shelfmatch.operators.index import ATTRIBUTE_INDEX, DESCRIPTION_INDEX, FILTER_COLUMNS, build_index
 from shelfmatch.operators.search import search
 from shelfmatch.operators.spec import SAME_PRODUCT_SEARCH
 from shelfmatch.sources.index_store import IndexStore
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, physical_plan
 from tests.markets import every_pair, random_market
 
 
@@ -17,3 +19,27 @@ def test_a_large_layer_stores_no_filter_per_posting_and_loses_no_hit(spark, tmp_
     assert_same_rows(stored.tables.postings.select(*FILTER_COLUMNS).distinct(), [(-1,) * len(FILTER_COLUMNS)])
     spec = replace(SAME_PRODUCT_SEARCH, k=3, prune=True)
     assert_same_rows(search(catalog, stored, spec), every_pair(market, spec))
+
+
+def test_large_layers_write_all_their_postings_without_a_shuffle(spark, tmp_path, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def watched_write(writer, path, **options):
+        if path.endswith("/postings"):
+            plans.append(physical_plan(writer._df))
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched_write)
+    monkeypatch.setattr("shelfmatch.sources.index_store.FILTERED_DOCUMENTS", 0)
+    monkeypatch.setattr("shelfmatch.sources.index_store._part_count", lambda documents: 4)
+    offers = spark.range(300).selectExpr("string(id) AS id_product", "concat('mesa w', id % 50) AS desc_product")
+    store = IndexStore(spark, str(tmp_path))
+    store.replace(offers.where("id_product < '5'"), DESCRIPTION_INDEX)
+    assert len(plans) == 1 and "Exchange" not in plans[0]
+
+    monkeypatch.setattr("shelfmatch.sources.index_store.TOKENS_PER_TASK", 10)
+    store.merge(offers.where("id_product >= '4'"))
+    assert "Union" in plans[1] and "Exchange" not in plans[1]
+    stored = store.remove(offers.where("id_product < '2'"))
+    fresh = build_index(offers.where("id_product >= '2'"), DESCRIPTION_INDEX)
+    assert_same_rows(*(index.tables.postings.drop("peak", *FILTER_COLUMNS) for index in (stored, fresh)))
