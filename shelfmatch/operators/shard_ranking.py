@@ -1,7 +1,8 @@
 """What one task of ``shards`` does: rank the documents of its shard for each query that visits it.
 
-A query first adds up coarse scores of 16 bits for all documents, which takes one vector addition per common term.
-These lie above the true scores by at most one unit per term, so only documents near the k-th best are scored exactly.
+Similar documents are seated side by side in *blocks*, and each block knows its greatest impact for every term. A query
+adds those up, and looks only into the blocks that can hold a hit. There it adds up coarse scores, which lie above the
+true ones by at most one unit per term. Only documents near the k-th best are scored exactly, for many queries at once.
 """
 
 import math
@@ -10,29 +11,48 @@ from collections import deque
 from collections.abc import Iterator
 from dataclasses import replace
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 
 from shelfmatch import functions
-from shelfmatch.functions.bm25 import POINTS_PER_SCORE, TERM_SCALE, TOTAL_STEP, WEIGHT_SCALE, Bm25, round_total
+from shelfmatch.functions.bm25 import (
+    POINTS_PER_SCORE,
+    TERM_SCALE,
+    TOTAL_STEP,
+    WEIGHT_SCALE,
+    Bm25,
+    round_total,
+    rounding_margin,
+)
 
 # Tasks carry this code with them, so that the library need not be installed on the executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 cloudpickle.register_pickle_by_value(functions)
 
-# A term is common if one in so many documents holds it. So many bytes of their vectors are kept for later queries.
-COMMON_ONE_IN = 20
-VECTOR_BYTES = 2**26
+# Documents in a block, and the terms that decide which documents sit together.
+BLOCK = 16
+SEATING_TERMS = 256
 
-# The coarse scores of a query add up to at most this, plus one for each of its terms.
-COARSE_UNITS = 2**15
+# A coarse impact is rounded up to one of so many levels, the last being the term's greatest impact in the shard.
+LEVELS = 255
 
-# Candidates that are scored exactly at a time.
+# The most common terms have a level for every document, in a table of at most so many bytes.
+TABLE_BYTES = 2**27
+
+# Levels that are added up at a time, and candidates that are scored exactly at a time.
+ADDED_AT_ONCE = 2**17
 SCORED_AT_ONCE = 2048
 
+# The bounds of a query's terms add up to at most this, plus one for each term. So many bytes of them are kept.
+BOUND_UNITS = 2**15
+BOUND_BYTES = 2**25
+
+# The unit of a term without weight, so that every match has a positive coarse score.
+_LEAST_UNIT = 2.0**-40
+
 
 def _ranges(starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """``range(start, start + length)`` for every pair, end to end, and where each begins among them."""
@@ -41,159 +61,275 @@ def _ranges(starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.nda
     return places + np.arange(len(places)), begins
 
 
-def _kth_largest(values: np.ndarray, k: int) -> int:
-    return int(np.partition(values, -k)[-k]) if k <= len(values) else 0
-
-
-def _near_the_best(coarse: np.ndarray, wanted: int, slack: int) -> np.ndarray:
-    """The places of the positive scores that lie at most ``slack`` below the ``wanted``-th best."""
-    width = max(1024, 8 * wanted)
-    rows = len(coarse) // width
-    some_best = coarse[: rows * width].reshape(rows, width).max(axis=0) if rows > 1 else coarse
-    places = (coarse >= max(_kth_largest(some_best, wanted) - slack, 1)).nonzero()[0]
-    found = coarse[places]
-    return places[found >= max(_kth_largest(found, wanted) - slack, 1)]
+def _kth_largest(values: np.ndarray, k: int) -> float:
+    return float(np.partition(values, -k)[-k]) if k <= len(values) else 0.0
 
 
 class _Shard:
-    """Documents by term and terms by document. A document is known by its place, which follows its key."""
+    """Documents by term and terms by document. A document's *place* follows its key, and its *seat* its terms."""
 
-    def __init__(self, documents: pa.Table, scoring: Bm25, min_fields: int) -> None:
+    def __init__(self, documents: pa.Table, first_steps: pa.StructArray, scoring: Bm25) -> None:
         def flat(name: str) -> pa.ChunkedArray:
             return pa.chunked_array([chunk.flatten() for chunk in documents[name].chunks])
 
-        self.scoring, self.min_fields, self.size = replace(scoring, exact_lengths=True), min_fields, len(documents)
+        self.scoring, self.blocks = replace(scoring, exact_lengths=True), -(-len(documents) // BLOCK)
         self.keys = documents["doc"].combine_chunks()
         self.tf, self.length = flat("tf").to_numpy(), flat("length").to_numpy()
         self.counts = np.concatenate([chunk.value_lengths() for chunk in documents["held"].chunks]).astype(np.int64)
         self.starts = np.cumsum(self.counts) - self.counts
-        self.owner = np.repeat(np.arange(self.size, dtype=np.int32), self.counts)
         terms = flat("held").dictionary_encode().combine_chunks()
         self.term, self.hashes = terms.indices.to_numpy(), terms.dictionary.to_numpy()
         self.by_hash = np.argsort(self.hashes)
-        self.by_term = np.argsort(self.term, kind="stable").astype(np.int32)
-        self.edges = np.concatenate([[0], np.cumsum(np.bincount(self.term))])
-        self.step_of = np.full(len(self.hashes), -1)
+        self.by_term = np.argsort(self.term).astype(np.int32)
+        self.df = np.bincount(self.term)
+        self.edges = np.concatenate([[0], np.cumsum(self.df)])
         self.categories = documents["category"].combine_chunks().dictionary_encode()
-        self.vector = lru_cache(min(VECTOR_BYTES // (2 * self.size), 2**14))(self._vector)
-        self.rare = lru_cache(2**14)(self._postings)
         self.admitted = lru_cache(64)(self._admitted)
 
-    def numbers(self, hashes: np.ndarray) -> np.ndarray:
-        """The shard's own number of each term, or -1 if no document holds it."""
+        owner = np.repeat(np.arange(len(documents), dtype=np.int32), self.counts)
+        self.seated = self._seating(owner, first_steps)
+        self.seats = np.argsort(self.seated).take(owner.take(self.by_term))
+        self.block_seats = np.arange(self.blocks * BLOCK).reshape(-1, BLOCK)
+
+        common = np.argsort(-self.df)[: TABLE_BYTES // (self.blocks * BLOCK)]
+        self.row_of = np.full(len(self.df), -1)
+        self.row_of[common] = np.arange(len(common))
+        # These are filled as queries ask for terms, because only they know the mean length of a term's field.
+        self.top_impact = np.zeros(len(self.df))
+        self.levels = np.zeros(len(self.term), np.uint8)
+        self.table = np.zeros((len(common) * self.blocks, BLOCK), np.uint8)
+        self.peaks = np.zeros((len(common), self.blocks), np.uint8)
+        # These are zero between uses.
+        self.rare_scores = np.zeros((self.blocks, BLOCK), np.float32)
+        self.rare_fields = np.zeros(self.blocks * BLOCK, np.int64)
+        self.column_of = np.zeros(len(self.df), np.int32)
+
+    def numbers(self, steps: pa.StructArray) -> np.ndarray:
+        """The shard's own number of each step's term, or -1 if no document holds it."""
+        hashes = steps.field("term").to_numpy()
         found = self.by_hash[np.searchsorted(self.hashes, hashes, sorter=self.by_hash) % len(self.hashes)]
         return np.where(self.hashes[found] == hashes, found, -1)
 
-    def _admitted(self, categories: frozenset[str]) -> np.ndarray | None:
-        """1 for the documents of these categories and 0 for the others; None if there are no others."""
-        admitted = np.array([name in categories for name in self.categories.dictionary.to_pylist()], np.uint16)
-        return None if admitted.all() else admitted[self.categories.indices.to_numpy()]
-
-    def _points(self, postings: np.ndarray, boost: np.ndarray, idf: np.ndarray, avgdl: np.ndarray) -> np.ndarray:
+    def _seating(self, owner: np.ndarray, steps: pa.StructArray) -> np.ndarray:
+        """The places by category, then by the terms that move scores the most. Any order gives the same hits."""
+        terms, weight = self.numbers(steps), np.zeros(len(self.df))
+        np.add.at(weight, terms[terms >= 0], (steps.field("boost").to_numpy() * steps.field("idf"))[terms >= 0])
+        weight /= np.maximum(np.bincount(terms[terms >= 0], minlength=len(weight)), 1)
+        telling = np.argsort(-(weight**2) * self.df * (len(self.keys) - self.df))[:SEATING_TERMS]
+        words = [self.categories.indices.to_numpy()]
+        for first in range(0, len(telling), 64):
+            some, bits = telling[first : first + 64], np.zeros(len(weight), np.uint64)
+            bits[some[::-1]] = np.uint64(1) << np.arange(len(some), dtype=np.uint64)
+            words.append(np.zeros(len(self.keys), np.uint64))
+            np.add.at(words[-1], owner, bits.take(self.term))
+        return np.lexsort(words[::-1])
+
+    def _admitted(self, categories: tuple[str, ...]) -> tuple[np.ndarray, np.ndarray] | None:
+        """Which seats have documents of these categories, and which blocks have any; None if there are no others."""
+        wanted = set(categories)
+        admitted = np.array([name in wanted for name in self.categories.dictionary.to_pylist()])
+        if admitted.all():
+            return None
+        seats = np.zeros((self.blocks, BLOCK), bool)
+        seats.ravel()[: len(self.keys)] = admitted[self.categories.indices.to_numpy()[self.seated]]
+        return seats, seats.any(axis=1)
+
+    def scaled_peaks(self, row: int, scale: float) -> np.ndarray:
+        return np.ceil(self.peaks[row] * scale).astype(np.uint16)
+
+    def grade(self, terms: np.ndarray, avgdl: np.ndarray) -> None:
+        """Find the levels and peaks of those terms that no query has asked for yet."""
+        unseen = self.top_impact[terms] == 0
+        terms, firsts = np.unique(terms[unseen], return_index=True)
+        if not len(terms):
+            return
+        cuts = np.flatnonzero(np.diff(np.cumsum(self.df[terms]) // ADDED_AT_ONCE)) + 1
+        for some, means in zip(np.split(terms, cuts), np.split(avgdl[unseen][firsts], cuts)):
+            df = self.df[some]
+            at, begins = _ranges(self.edges[some], df)
+            postings = self.by_term[at]
+            impacts = self.scoring.impact(self.tf.take(postings), self.length.take(postings), means.repeat(df))
+            self.top_impact[some] = np.maximum.reduceat(impacts, begins)
+            self.levels[at] = np.ceil(impacts / self.top_impact[some].repeat(df) * LEVELS)
+            rows = self.row_of[some].repeat(df)
+            at, rows = at[rows >= 0], rows[rows >= 0]
+            cells = rows * (self.blocks * BLOCK) + self.seats[at]
+            self.table.ravel()[cells] = self.levels[at]
+            np.maximum.at(self.peaks.ravel(), cells // BLOCK, self.levels[at])
+
+
+class _Visits:
+    """A batch of visits to a shard. The arrays of steps have only those terms that the shard holds."""
+
+    def __init__(self, shard: _Shard, batch: pa.RecordBatch, min_fields: int) -> None:
+        steps = batch["steps"].flatten()
+        terms, visit = shard.numbers(steps), np.arange(len(batch)).repeat(batch["steps"].value_lengths())
+        known = np.flatnonzero(terms >= 0)
+        # A visit's steps lie between four edges: common terms with weight, those without, and rare terms.
+        kinds = np.where(shard.row_of[terms[known]] < 0, 2, steps.field("boost").to_numpy()[known] == 0)
+        thirds = 3 * visit[known] + kinds
+        known = known[thirds.argsort(kind="stable")]
+        self.edges = [0, *np.cumsum(np.bincount(thirds, minlength=3 * len(batch))).tolist()]
+        self.shard, self.min_fields, self.terms, self.visit = shard, min_fields, terms[known], visit[known]
+        self.boost, self.idf, self.avgdl, self.bits = (
+            steps.field(name).to_numpy()[known] for name in ("boost", "idf", "avgdl", "field_bit")
+        )
+        self.quotas, self.categories = batch["quota"].to_numpy(), list(map(tuple, batch["categories"].to_pylist()))
+        self.floors = batch["floor"].to_numpy()
+
+        shard.grade(self.terms, self.avgdl)
+        self.rows, top_impact = shard.row_of[self.terms], shard.top_impact[self.terms]
+        units = np.maximum(self.boost * self.idf * top_impact * (POINTS_PER_SCORE / LEVELS), _LEAST_UNIT)
+        self.units = units.astype(np.float32)
+        self.ceilings = self._sums(self._points(slice(None), top_impact))
+        # Rounding and single precision move a sum by less than its error. The slack adds that of the levels.
+        most, counts = LEVELS * self._sums(units), self._sums(np.ones_like(units))
+        self.errors = self._sums(rounding_margin(self.boost)) + most * (counts + 4) * 2.0**-23
+        self.slacks = (self._sums(units) + 2 * self.errors + TOTAL_STEP).tolist()
+        self.bound_unit = max(float(most.max()) / BOUND_UNITS, 1.0)
+        self.bound_type = np.uint16 if counts.max() < BOUND_UNITS // 2 else np.uint32
+        self.scaled_rows = list(zip(self.rows.tolist(), (units / self.bound_unit).tolist()))
+        self.term_bounds = lru_cache(min(BOUND_BYTES // (2 * shard.blocks), 2**14))(shard.scaled_peaks)
+
+    def _sums(self, of_steps: np.ndarray) -> np.ndarray:
+        sums = np.zeros(len(self.quotas), of_steps.dtype)
+        np.add.at(sums, self.visit, of_steps)
+        return sums
+
+    def _points(self, steps: np.ndarray | slice, impacts: np.ndarray) -> np.ndarray:
         """``bm25.to_points`` with the same operations in the same order, so that it gives the same bits."""
-        score = idf * self.scoring.impact(self.tf.take(postings), self.length.take(postings), avgdl)
-        return np.rint(np.rint(score * TERM_SCALE) * (boost * WEIGHT_SCALE)).astype(np.int64)
-
-    def _postings(self, term: int, shift: int, *weights: float) -> tuple[np.ndarray, np.ndarray, int]:
-        """The documents that hold a term, their coarse scores for it, and the most points that it gives one."""
-        postings = self.by_term[self.edges[term] : self.edges[term + 1]]
-        points = self._points(postings, *weights)
-        return self.owner.take(postings), ((points >> shift) + 1).astype(np.uint16), int(points.max())
-
-    def _vector(self, *step: float) -> tuple[np.ndarray, int]:
-        places, units, top = self._postings(*step)
-        vector = np.zeros(self.size, np.uint16)
-        vector[places] = units
-        return vector, top
-
-    def _coarse(self, terms: np.ndarray, weights: np.ndarray, bits: np.ndarray) -> tuple[np.ndarray, int]:
-        """Every document's coarse score, 0 if it matches too few fields, and the points that none exceeds."""
-        most = float(weights[:, 0] @ weights[:, 1]) * (self.scoring.k1 + 1) * POINTS_PER_SCORE
-        # A unit is a power of 16, so that most queries have the same one and can share vectors.
-        shift = 4 * math.ceil(math.log2(max(most / COARSE_UNITS, TOTAL_STEP)) / 4)
-        kind = np.uint16 if len(terms) < COARSE_UNITS // 2 else np.uint32
-        common = (self.edges[terms + 1] - self.edges[terms]) * COMMON_ONE_IN >= self.size
-
-        def add_up(steps: np.ndarray | slice) -> tuple[np.ndarray, int]:
-            total, ceiling = np.zeros(self.size, kind), 0
-            for term, is_common, weight in zip(terms[steps].tolist(), common[steps].tolist(), weights[steps].tolist()):
-                if is_common:
-                    vector, top = self.vector(term, shift, *weight)
-                    total += vector
-                else:
-                    places, units, top = self.rare(term, shift, *weight)
-                    np.add.at(total, places, units)
-                ceiling += top
-            return total, ceiling
-
+        score = self.idf[steps] * impacts
+        return np.rint(np.rint(score * TERM_SCALE) * (self.boost[steps] * WEIGHT_SCALE)).astype(np.int64)
+
+    def _coarse(self, visit: int, added: slice, blocks: np.ndarray, bar: float) -> tuple[np.ndarray, np.ndarray]:
+        """The eligible seats in these blocks whose scores for the rare and the ``added`` terms reach the ``bar``."""
+        shard, units = self.shard, self.units[added]
+        rows, scores = self.rows[added, None] * shard.blocks, shard.rare_scores.take(blocks, axis=0).ravel()
+        width = ADDED_AT_ONCE // (BLOCK * len(units) + 1) + 1
+        for first in range(0, len(blocks) if len(units) else 0, width):
+            levels = shard.table.take(rows + blocks[first : first + width], axis=0).reshape(len(units), -1)
+            scores[first * BLOCK : (first + width) * BLOCK] += units.dot(levels.astype(np.float32))
+        if admitted := shard.admitted(self.categories[visit]):
+            scores *= admitted[0].take(blocks, axis=0).ravel()
+        found = (scores >= bar).nonzero()[0]
+        seats, scores = shard.block_seats.take(blocks, axis=0).take(found), scores.take(found)
         if self.min_fields == 1:
-            return add_up(slice(None))
-        coarse, matched, ceiling = np.zeros(self.size, kind), np.zeros(self.size, np.uint8), 0
-        for in_field, top in (add_up(bits == bit) for bit in set(bits.tolist())):
-            coarse += in_field
-            matched += (in_field > 0).view(np.uint8)
-            ceiling += top
-        return coarse * (matched >= self.min_fields), ceiling
-
-    def _exact(self, places: np.ndarray, terms: np.ndarray, weights: np.ndarray, bits: np.ndarray) -> np.ndarray:
-        """Three rows: the places, which must each share a term with the query, their points and matched fields."""
-        postings, begins = _ranges(self.starts[places], self.counts[places])
-        self.step_of[terms] = np.arange(len(terms))
-        steps = self.step_of.take(self.term[postings])
-        self.step_of[terms] = -1
+            return seats, scores
+        fields, common = shard.rare_fields.take(seats), slice(added.start, self.edges[3 * visit + 2])
+        rows, width = self.rows[common, None] * (shard.blocks * BLOCK), ADDED_AT_ONCE // (len(seats) + 1) + 1
+        for first in range(0, len(rows), width):
+            held = shard.table.take(rows[first : first + width] + seats) > 0
+            fields |= np.bitwise_or.reduce(held * self.bits[common, None][first : first + width], axis=0)
+        enough = np.bitwise_count(fields) >= self.min_fields
+        return seats[enough], scores[enough]
+
+    def _above_the_bar(self, visit: int, added: slice, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+        """``_coarse`` of the blocks that can hold a hit, and the bar. ``bounds`` come with those of the rare terms."""
+        for scaled_row in self.scaled_rows[added]:
+            bounds += self.term_bounds(*scaled_row)
+        if admitted := self.shard.admitted(self.categories[visit]):
+            bounds *= admitted[1]
+        wanted, slack = int(self.quotas[visit]), self.slacks[visit]
+        bar, tried = max(int(self.floors[visit]) - slack, _LEAST_UNIT), 3 * wanted + 16
+        passing = bounds >= math.ceil(bar / self.bound_unit)
+        if np.count_nonzero(passing) > 4 * tried + 64:
+            # The most promising blocks set the bar for the others.
+            high = int(_kth_largest(bounds[::4].astype(np.int32), tried // 4))
+            promising = (bounds >= max(high, 1)).nonzero()[0][: 4 * tried]
+            bar = max(bar, _kth_largest(self._coarse(visit, added, promising, bar)[1], wanted) - slack)
+            passing = bounds >= math.ceil(bar / self.bound_unit)
+        seats, scores = self._coarse(visit, added, passing.nonzero()[0], bar)
+        return seats, scores, max(bar, _kth_largest(scores, wanted) - slack)
+
+    def _near_the_best(self, visit: int) -> tuple[np.ndarray, np.ndarray]:
+        """The places and coarse scores of the documents that can be among a visit's hits."""
+        shard, (first, weightless, rare, last) = self.shard, self.edges[3 * visit : 3 * visit + 4]
+        bounds, marked = np.zeros(shard.blocks, self.bound_type), []
+        for step, term in enumerate(self.terms[rare:last].tolist(), rare):
+            own = slice(*shard.edges[term : term + 2].tolist())
+            marked.append(seats := shard.seats[own])
+            shard.rare_scores.ravel()[seats] += shard.levels[own] * self.units[step]
+            # This adds once per block, however many of its seats are listed.
+            bounds[seats // BLOCK] += math.ceil(LEVELS * self.scaled_rows[step][1])
+            if self.min_fields > 1:
+                shard.rare_fields[seats] |= self.bits[step]
+        seats, scores, bar = self._above_the_bar(visit, slice(first, weightless), bounds.copy())
+        if bar < 1 and weightless < rare:  # Only a visit that is short of scoring hits needs the terms without weight.
+            seats, scores, bar = self._above_the_bar(visit, slice(first, rare), bounds)
+        for holders in marked:
+            shard.rare_scores.ravel()[holders] = 0
+            if self.min_fields > 1:
+                shard.rare_fields[holders] = 0
+        near = (scores >= bar).nonzero()[0]
+        return shard.seated.take(seats.take(near)), scores.take(near)
+
+    def _best(self, visits: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """Each visit's quota of these pairs, best first, as four rows: visit, place, points and matched fields.
+
+        The pairs come in the order of their visits, and each shares a term.
+        """
+        shard, first, count = self.shard, visits[0], visits[-1] - visits[0] + 1
+        steps = np.arange(self.edges[3 * first], self.edges[3 * (first + count)])
+        terms, width = self.terms[steps], len(steps) + 1
+        postings, begins = _ranges(shard.starts[places], shard.counts[places])
+        shard.column_of[terms] = np.arange(1, width)
+        step_of = np.full(count * width, -1)
+        step_of[(self.visit[steps] - first) * width + shard.column_of[terms]] = steps
+        rows = ((visits - first) * width).repeat(shard.counts[places])
+        steps = step_of.take(rows + shard.column_of.take(shard.term.take(postings)))
+        shard.column_of[terms] = 0
+
         shared = (steps >= 0).nonzero()[0]
-        steps, begins = steps[shared], shared.searchsorted(begins)
-        points = np.add.reduceat(self._points(postings[shared], *weights.take(steps, axis=0).T), begins)
-        fields = np.bitwise_count(np.bitwise_or.reduceat(bits[steps], begins))
-        return np.array([places, round_total(points), fields])
-
-    def best(
-        self, terms: np.ndarray, weights: np.ndarray, bits: np.ndarray, categories: frozenset[str], wanted: int
-    ) -> np.ndarray:
-        """``_exact`` of a query's hits, best first. ``weights`` has a row ``boost, idf, avgdl`` for each term."""
-        hits = np.empty((3, 0), np.int64)
-        if len(terms) < self.min_fields:
-            return hits
-        coarse, ceiling = self._coarse(terms, weights, bits)
-        if (admitted := self.admitted(categories)) is not None:
-            coarse *= admitted
-        candidates = _near_the_best(coarse, wanted, len(terms) + 1)
-        for first in range(0, len(candidates), SCORED_AT_ONCE):
-            scored = self._exact(candidates[first : first + SCORED_AT_ONCE], terms, weights, bits)
-            hits = np.concatenate([hits, scored], axis=1)
-            hits = hits.take((-hits[1]).argsort(kind="stable")[:wanted], axis=1)
-            if hits.shape[1] == wanted and hits[1, -1] >= round_total(ceiling):
-                break  # The others can only tie, and have higher keys.
-        return hits
-
-
-def _answer(shard: _Shard, visits: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    steps = visits["steps"].flatten()
-    terms = shard.numbers(steps.field("term").to_numpy())
-    known = np.flatnonzero(terms >= 0)
-    terms, bits = terms[known], steps.field("field_bit").to_numpy()[known]
-    weights = np.column_stack([steps.field(name).to_numpy()[known] for name in ("boost", "idf", "avgdl")])
-    edges = [0, *known.searchsorted(np.cumsum(visits["steps"].value_lengths().to_numpy())).tolist()]
-    quotas, found, rows = visits["quota"].to_numpy(), [], 0
-    for visit, (categories, quota) in enumerate(zip(visits["categories"].to_pylist(), quotas.tolist())):
-        own = slice(edges[visit], edges[visit + 1])
-        found.append(shard.best(terms[own], weights[own], bits[own], frozenset(categories), quota))
-        rows += found[-1].shape[1]
-        if rows >= 2**16 or visit + 1 == len(visits):
-            counts, askers = np.array([hits.shape[1] for hits in found]), np.arange(visit + 1 - len(found), visit + 1)
-            asker, (places, points, fields) = np.repeat(askers, counts), np.concatenate(found, axis=1)
-            fills_quota = np.zeros(rows, bool)
-            fills_quota[np.cumsum(counts)[counts == quotas[askers]] - 1] = True
-            yield pa.record_batch(
-                {
-                    **{name: visits[name].take(asker) for name in ("query_id", "hits_wanted")},
-                    "doc": shard.keys.take(places),
-                    "points": points,
-                    "matched_fields": fields.astype(np.int32),
-                    "fills_quota": fills_quota,
-                }
-            )
-            found, rows = [], 0
+        steps, postings, begins = steps[shared], postings[shared], shared.searchsorted(begins)
+        impacts = shard.scoring.impact(shard.tf.take(postings), shard.length.take(postings), self.avgdl[steps])
+        points = round_total(np.add.reduceat(self._points(steps, impacts), begins))
+        fields = np.bitwise_count(np.bitwise_or.reduceat(self.bits[steps], begins))
+        ranked = np.array([visits, places, points, fields]).take(np.lexsort((places, -points, visits)), axis=1)
+        better = np.arange(len(visits)) - visits.searchsorted(visits)
+        return ranked[:, (better < self.quotas[visits]) & (ranked[2] >= self.floors[visits])]
+
+    def _candidates(self, visit: int) -> np.ndarray:
+        """``_near_the_best``, with a crowd of them cut down to the hits a portion at a time."""
+        places, scores = self._near_the_best(visit)
+        if len(places) <= SCORED_AT_ONCE // 8:
+            return places
+        by_key, best, portion = places.argsort(), places[:0], SCORED_AT_ONCE // 8
+        limits = (scores[by_key].astype(np.float64) + self.errors[visit]).astype(np.int64)
+        places, limits = places[by_key], round_total(np.minimum(limits, self.ceilings[visit]))
+        while len(places):
+            best, places, limits = np.concatenate([best, places[:portion]]), places[portion:], limits[portion:]
+            _, best, points, _ = self._best(np.full(len(best), visit), best)
+            if len(best) == self.quotas[visit]:
+                rivals = limits > points[-1]  # The others can only tie, and have higher keys.
+                places, limits = places[rivals], limits[rivals]
+            portion = max(SCORED_AT_ONCE, len(best))
+        return best
+
+    def hits(self) -> Iterator[np.ndarray]:
+        """``_best`` of all visits, in portions of bounded size."""
+        first, waiting, pairs = 0, [], 0
+        for end in range(1, len(self.quotas) + 1):
+            waiting.append(self._candidates(end - 1))
+            pairs += len(waiting[-1])
+            cells = len(waiting) * (self.edges[3 * end] - self.edges[3 * first])
+            if pairs >= SCORED_AT_ONCE or cells >= ADDED_AT_ONCE or end == len(self.quotas):
+                if pairs:
+                    yield self._best(np.arange(first, end).repeat(list(map(len, waiting))), np.concatenate(waiting))
+                first, waiting, pairs = end, [], 0
+
+
+def _answer(shard: _Shard, batch: pa.RecordBatch, min_fields: int) -> Iterator[pa.RecordBatch]:
+    visits = _Visits(shard, batch, min_fields)
+    for asker, places, points, fields in visits.hits():
+        yield pa.record_batch(
+            {
+                **{name: batch[name].take(asker) for name in ("query_id", "hits_wanted")},
+                "doc": shard.keys.take(places),
+                "points": points,
+                "matched_fields": fields.astype(np.int32),
+                "fills_quota": np.arange(1, len(asker) + 1) - asker.searchsorted(asker) == visits.quotas[asker],
+            }
+        )
 
 
 def rank_in_shard(batches: Iterator[pa.RecordBatch], scoring: Bm25, min_fields: int) -> Iterator[pa.RecordBatch]:
@@ -204,13 +340,14 @@ def rank_in_shard(batches: Iterator[pa.RecordBatch], scoring: Bm25, min_fields:
         if len(batch["held"].flatten()):
             documents.append(batch.slice(0, count))
         if count < len(batch):
-            visits = batch.slice(count)
+            visits = [batch.slice(count), *islice(batches, 1)]
             break
     if visits is None or not documents:
         deque(batches, maxlen=0)  # Spark expects a task to read all its input.
         return
-    shard = _Shard(pa.Table.from_batches(documents), scoring, min_fields)
+    first_steps = pa.concat_arrays([batch["steps"].flatten() for batch in visits])
+    shard = _Shard(pa.Table.from_batches(documents), first_steps, scoring)
     documents.clear()
-    for batch in chain([visits], batches):
-        yield from _answer(shard, batch)
-    vars(shard).clear()  # Its caches refer back to it, and the worker lives on for other tasks.
+    for batch in chain(visits, batches):
+        yield from _answer(shard, batch, min_fields)
+    vars(shard).clear()  # Its cache refers back to it, and the worker lives on for other tasks.

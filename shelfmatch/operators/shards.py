@@ -45,10 +45,11 @@ _ARRAYS = ("held", "tf", "length", "steps", "categories")
 def _documents(index: SearchIndex, spec: SearchSpec) -> DataFrame:
     """``doc, category`` and the parallel arrays ``held, tf, length`` of the terms in the searched fields."""
     filtered = spec.category_filter != CategoryFilter.NONE
+    searched = F.filter("terms", lambda term: term.field.isin(*spec.weights))
     entries = index.entries.select(
         F.col(index.fields.key).alias("doc"),
         (null_to_empty(index.fields.category) if filtered else F.lit("")).alias("category"),
-        F.filter("terms", lambda term: term.field.isin(*spec.weights)).alias("terms"),
+        "terms" if set(spec.weights) == set(index.fields.searchable) else searched.alias("terms"),
     )
     counts = F.col("terms.token_count")
     shortened = F.when(F.array_max(counts) > EXACT_LENGTH_LIMIT, F.transform(counts, stored_length)).otherwise(counts)
@@ -145,7 +146,7 @@ def shard_search(lookups: Lookups, index: SearchIndex, spec: SearchSpec) -> Data
         count = cores * math.ceil(count / cores)
     shards = _Shards(documents, admitted, spans, count, math.ceil(size / count), spec, lookups.most_hits)
 
-    queries = materialize(_queries(lookups, admitted), "plans")
+    queries = materialize(_queries(lookups, admitted), "plans").withColumn("floor", F.lit(0).cast("long"))
     cut_short = F.col("fills_quota") & (F.col("hit_rank") < F.col("hits_wanted"))
     hits, found = materialize_measured(shards.rank(queries, False), "shard-hits", cut_short=F.count_if(cut_short))
     if found["cut_short"]:
