@@ -7,13 +7,15 @@ in proportion to catalog times corpus. This one moves documents and queries inst
    its documents to them by the hash of their keys.
 2. A query visits the shards of the categories that it admits, and each returns its best documents. As they were
    dealt by hash, a *quota* somewhat above the shard's share of k nearly always holds all of its hits.
-3. A query whose ranking may go on beyond some shard's quota visits again, with a quota of k. So no hit is lost.
+3. Queries that visit many shards first search a sample, which gives each a *floor* that its hits nearly always reach.
+   No shard returns anything below it, so the rows that a query gets back do not grow with the corpus.
+4. A query whose ranking may go on beyond a quota or below its floor visits again, without either. So no hit is lost.
 
-The arithmetic inside the tasks still grows with catalog times corpus; see ``shard_ranking``.
+The number of visits still grows with catalog times corpus, though each reads little; see ``shard_ranking``.
 """
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -39,9 +41,19 @@ MERGED_HITS = 1_000_000
 QUOTA_DEVIATIONS = 5
 QUOTA_PADDING = 6
 
+# Floors come from one in so many documents. They are worth it where queries visit so many shards on average.
+SAMPLE_ONE_IN = 16
+FLOORED_VISITS = 16
+
 _ARRAYS = ("held", "tf", "length", "steps", "categories")
 
 
+def _quota(share: Column | float) -> Column:
+    """How many of a query's hits a random ``share`` of the documents holds at most, nearly always."""
+    expected = F.col("hits_wanted") * share
+    return F.least("hits_wanted", F.ceil(expected + QUOTA_DEVIATIONS * F.sqrt(expected) + QUOTA_PADDING)).cast("int")
+
+
 def _documents(index: SearchIndex, spec: SearchSpec) -> DataFrame:
     """``doc, category`` and the parallel arrays ``held, tf, length`` of the terms in the searched fields."""
     filtered = spec.category_filter != CategoryFilter.NONE
@@ -95,9 +107,7 @@ class _Shards:
             .groupBy("scope", "shard")
             .agg(F.collect_list("category").alias("categories"), F.max(share).alias("share"))
         )
-        expected = F.col("hits_wanted") * F.col("share")
-        likely = F.ceil(expected + QUOTA_DEVIATIONS * F.sqrt(expected) + QUOTA_PADDING)
-        quota = F.col("hits_wanted") if in_full else F.least("hits_wanted", likely).cast("int")
+        quota = F.col("hits_wanted") if in_full else _quota(F.col("share"))
         return queries.join(routes, "scope").withColumn("quota", quota).drop("share")
 
     def rank(self, queries: DataFrame, in_full: bool) -> DataFrame:
@@ -130,6 +140,19 @@ class _Shards:
             found = found.repartition(task_count(spark, (hits or 0) / MERGED_HITS), "query_id")
         return best_pairs(found, self.spec.min_fields, self.most_hits)
 
+    def are_many_for(self, queries: DataFrame) -> bool:
+        return self.count >= FLOORED_VISITS and self.visits(queries, False).count() >= FLOORED_VISITS * queries.count()
+
+    def with_floors(self, queries: DataFrame) -> DataFrame:
+        """Raise each ``floor`` to the points of the last document in the sample's quota, if the sample fills it."""
+        drawn = self.documents.where(F.pmod(F.hash("doc", F.lit("sample")), F.lit(SAMPLE_ONE_IN)) == 0)
+        count = math.ceil(self.count / SAMPLE_ONE_IN)
+        sample = replace(self, documents=drawn, count=count, width=self.width * SAMPLE_ONE_IN)
+        hits = sample.rank(queries.withColumn("hits_wanted", _quota(1 / SAMPLE_ONE_IN)), False)
+        lasts = hits.where(F.col("hit_rank") == F.col("hits_wanted")).select("query_id", "points")
+        floored = queries.join(lasts, "query_id", "left").withColumn("floor", F.coalesce("points", "floor"))
+        return materialize(floored.drop("points"), "floors")
+
 
 def shard_search(lookups: Lookups, index: SearchIndex, spec: SearchSpec) -> DataFrame:
     """Rank the documents of ``index`` for the query terms in ``lookups``, shard by shard."""
@@ -147,10 +170,15 @@ def shard_search(lookups: Lookups, index: SearchIndex, spec: SearchSpec) -> Data
     shards = _Shards(documents, admitted, spans, count, math.ceil(size / count), spec, lookups.most_hits)
 
     queries = materialize(_queries(lookups, admitted), "plans").withColumn("floor", F.lit(0).cast("long"))
+    floored = shards.with_floors(queries) if shards.are_many_for(queries) else queries
     cut_short = F.col("fills_quota") & (F.col("hit_rank") < F.col("hits_wanted"))
-    hits, found = materialize_measured(shards.rank(queries, False), "shard-hits", cut_short=F.count_if(cut_short))
-    if found["cut_short"]:
-        unsure = hits.where(cut_short).select("query_id")
+    hits, found = materialize_measured(shards.rank(floored, False), "shard-hits", unsure=F.count_if(cut_short))
+    unsure = hits.where(cut_short).select("query_id")
+    if floored is not queries:
+        served = hits.where(F.col("hit_rank") == F.col("hits_wanted"))
+        short = floored.where(F.col("floor") > 0).select("query_id").join(served, "query_id", "left_anti")
+        unsure, found = materialize_measured(unsure.union(short), "unsure", unsure=F.count("*"))
+    if found["unsure"]:
         again = shards.rank(queries.join(unsure, "query_id", "left_semi"), True)
         hits = hits.join(unsure, "query_id", "left_anti").unionByName(again)
     return hits.select("query_id", "doc", "hits_wanted", "points", "matched_fields", "hit_rank")
