@@ -181,6 +181,9 @@ class _Visits:
         )
         self.quotas, self.categories = batch["quota"].to_numpy(), list(map(tuple, batch["categories"].to_pylist()))
         self.floors = batch["floor"].to_numpy()
+        fields = np.zeros(len(batch), np.int64)
+        np.bitwise_or.at(fields, self.visit, self.bits)
+        self.can_match = (np.bitwise_count(fields) >= min_fields).tolist()
 
         shard.grade(self.terms, self.avgdl)
         self.rows, top_impact = shard.row_of[self.terms], shard.top_impact[self.terms]
@@ -295,6 +298,8 @@ class _Visits:
 
     def _candidates(self, visit: int) -> np.ndarray:
         """``_near_the_best``, with a crowd of them cut down to the hits a portion at a time."""
+        if not self.can_match[visit]:  # No hit would ever raise its bar, so it would open every block.
+            return self.shard.seated[:0]
         places, scores = self._near_the_best(visit)
         if len(places) <= SCORED_AT_ONCE // 8:
             return places

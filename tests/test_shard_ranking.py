@@ -79,3 +79,18 @@ def test_a_query_adds_up_scores_for_a_small_share_of_a_large_shard(monkeypatch):
     held, asking = list(documents(rng, 60_000)), list(visits(rng, 50, (1.0,) * len(VALUES), (5,)))
     assert len(ranked(held, asking)) == 5 * len(asking)
     assert sum(opened) < len(held) * len(asking) / 10
+
+
+def test_a_query_with_too_few_fields_for_a_hit_opens_no_block(monkeypatch):
+    searching, coarse = set(), shard_ranking._Visits._coarse
+
+    def watched(self, visit, *others):
+        searching.add(visit)
+        return coarse(self, visit, *others)
+
+    monkeypatch.setattr(shard_ranking._Visits, "_coarse", watched)
+    rng = random.Random(7)
+    held, asking = list(documents(rng, 500)), list(visits(rng, 2, (1.0,) * len(VALUES), (5,)))
+    asking[0]["steps"] = asking[0]["steps"][:2]
+    assert ranked(held, asking, 3) == every_document(held, asking[1], 3)
+    assert searching == {1}
