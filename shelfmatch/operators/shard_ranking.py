@@ -70,6 +70,16 @@ def _kth_largest(values: np.ndarray, k: int) -> float:
     return float(np.partition(values, -k)[-k]) if k <= len(values) else 0.0
 
 
+def _highest(bounds: np.ndarray, count: int) -> np.ndarray:
+    """Where the ``count`` highest of at least twice as many bounds lie, with little more than a pass over them."""
+    width = min(max(2 * count, 256), len(bounds))
+    maxima = bounds[: len(bounds) // width * width].reshape(-1, width).max(axis=0)
+    places = (bounds >= max(int(_kth_largest(maxima.astype(np.int32), count)), 1)).nonzero()[0]
+    if len(places) <= 2 * count:  # A few more cost less to open than to weed out.
+        return places
+    return places[bounds[places].argsort(kind="stable")[-2 * count :]]
+
+
 class _Shard:
     """Documents by term and terms by document. A document's *place* follows its key, and its *seat* its terms."""
 
@@ -242,8 +252,7 @@ class _Visits:
         passing = bounds >= math.ceil(bar / self.bound_unit)
         if np.count_nonzero(passing) > 4 * tried + 64:
             # The most promising blocks set the bar for the others.
-            high = int(_kth_largest(bounds[::4].astype(np.int32), tried // 4))
-            promising = (bounds >= max(high, 1)).nonzero()[0][: 4 * tried]
+            promising = _highest(bounds, tried)
             bar = max(bar, _kth_largest(self._coarse(visit, added, promising, bar)[1], wanted) - slack)
             passing = bounds >= math.ceil(bar / self.bound_unit)
         seats, scores = self._coarse(visit, added, passing.nonzero()[0], bar)

@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -94,3 +95,11 @@ def test_a_query_with_too_few_fields_for_a_hit_opens_no_block(monkeypatch):
     asking[0]["steps"] = asking[0]["steps"][:2]
     assert ranked(held, asking, 3) == every_document(held, asking[1], 3)
     assert searching == {1}
+
+
+@pytest.mark.parametrize("blocks", [200, 10_001])
+def test_the_highest_blocks_set_the_bar_even_behind_many_ties(blocks):
+    bounds, best = np.full(blocks, 7, np.uint16), [blocks - 6, blocks - 2, blocks - 1]
+    bounds[best] = 9
+    chosen = shard_ranking._highest(bounds, 19).tolist()
+    assert set(best) <= set(chosen) and 19 <= len(set(chosen)) == len(chosen) <= 38
