@@ -93,12 +93,14 @@ def invert(entries: DataFrame, fields: IndexFields, mean_lengths: Mapping[str, f
     impacts = of_each_term(lambda term: scoring.impact(term.tf, term.token_count, lookup(mean_lengths, term.field)))
     longest_mean = F.lit(max(mean_lengths.values(), default=1.0))
     extreme = scoring.impact(F.array_max("terms.tf"), F.array_min("terms.token_count"), longest_mean)
+    # The terms of a single field all have the same length, so the extremes are those of one term.
+    peak = extreme if len(fields.searchable) == 1 else F.coalesce(F.array_max(impacts), extreme)
     hashed = entries.withColumn("hashes", of_each_term(lambda term: F.hash(term_hash(term.field, term.term))))
     words = (F.coalesce(bloom.bloom_word(F.col("hashes"), word), F.lit(-1)) for word in range(bloom.WORDS))
     documents = hashed.select(
         F.col(fields.key).alias("doc"),
         null_to_empty(fields.category or F.lit("")).alias("category"),
-        F.coalesce(F.array_max(impacts), extreme).alias("peak"),
+        peak.alias("peak"),
         *(word.alias(name) for word, name in zip(words, FILTER_COLUMNS)),
         *carried,
         "terms",

@@ -3,7 +3,9 @@
 from dataclasses import replace
 
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
+from shelfmatch.functions.bm25 import Bm25
 from shelfmatch.operators.index import ATTRIBUTE_INDEX, DESCRIPTION_INDEX, FILTER_COLUMNS, build_index
 from shelfmatch.operators.search import search
 from shelfmatch.operators.spec import SAME_PRODUCT_SEARCH
@@ -43,3 +45,13 @@ def test_large_layers_write_all_their_postings_without_a_shuffle(spark, tmp_path
     stored = store.remove(offers.where("id_product < '2'"))
     fresh = build_index(offers.where("id_product >= '2'"), DESCRIPTION_INDEX)
     assert_same_rows(*(index.tables.postings.drop("peak", *FILTER_COLUMNS) for index in (stored, fresh)))
+
+
+def test_the_peaks_of_a_single_field_are_exact_without_a_pass_over_the_terms(spark):
+    words = "concat(repeat('mesa ', int(id % 7)), repeat('azul ', int(id)), 'w', id) AS desc_product"
+    index = build_index(spark.range(60).selectExpr("string(id) AS id_product", words), DESCRIPTION_INDEX)
+    postings = index.tables.postings.drop(*FILTER_COLUMNS)
+    impact = Bm25().impact(F.col("tf"), F.col("token_count"), F.lit(index.totals.mean_lengths["desc_product"]))
+    highest = postings.groupBy("doc").agg(F.max(impact).alias("peak"))
+    assert_same_rows(postings.select("doc", "peak").distinct(), highest)
+    assert "lambda" not in physical_plan(postings)
