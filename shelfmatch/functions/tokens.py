@@ -11,7 +11,9 @@ _LETTERS = r"\p{L}[\p{L}\p{M}]*+"
 _DIGITS = r"\p{Nd}++"
 _WORD = rf"{_LETTERS}(?:[.:'’]{_LETTERS})*+"
 _NUMBER = rf"{_DIGITS}(?:[.,;'’]{_DIGITS})*+"
-TOKEN_PATTERN = rf"(?<!_)_*+(?:(?:{_WORD}|{_NUMBER})_*+)++"
+# Most tokens are of this form, which is much cheaper to match and ends where the full rule would.
+_PLAIN = r"[a-z0-9]++(?![^ ])"
+TOKEN_PATTERN = rf"(?<!_)(?:{_PLAIN}|(?! )_*+(?:(?:{_WORD}|{_NUMBER})_*+)++)"
 
 # Lengths are exact up to 40. Longer ones are 24 plus the four leading bits of the rest.
 EXACT_LENGTH_LIMIT = 40
@@ -51,22 +53,19 @@ def count_terms(field_names: Column, token_lists: Column) -> Column:
     tokens, so building postings takes no shuffle and stays O(n log n) on very long texts.
     """
 
-    def with_run_edges(tokens: Column, field: Column) -> Column:
+    def counted(tokens: Column, field: Column) -> Column:
+        def term(token: Column, tf: Column) -> Column:
+            name, length = F.get(field_names, field), F.size(tokens)
+            return F.struct(name.alias("field"), token.alias("term"), tf.alias("tf"), length.alias("token_count"))
+
+        def runs(edges: Column) -> Column:
+            starts = F.array_remove(edges, F.size(tokens))
+            return F.transform(starts, lambda start, run: term(F.get(tokens, start), F.get(edges, run + 1) - start))
+
         positions = F.sequence(F.lit(0), F.size(tokens))
         edges = F.filter(positions, lambda at: ~F.get(tokens, at).eqNullSafe(F.get(tokens, at - 1)))
-        return F.struct(F.get(field_names, field).alias("name"), tokens.alias("tokens"), edges.alias("edges"))
-
-    def runs(field: Column) -> Column:
-        tokens, edges = field["tokens"], field["edges"]
-        return F.transform(
-            F.array_remove(edges, F.size(tokens)),
-            lambda start, run: F.struct(
-                field["name"].alias("field"),
-                F.get(tokens, start).alias("term"),
-                (F.get(edges, run + 1) - start).alias("tf"),
-                F.size(tokens).alias("token_count"),
-            ),
-        )
-
-    in_order = F.transform(token_lists, lambda tokens: F.sort_array(tokens))
-    return F.flatten(F.transform(F.transform(in_order, with_run_edges), runs))
+        unrepeated = (F.size(tokens) < 2) | (F.size(F.array_distinct(tokens)) == F.size(tokens))
+        once_each = F.transform(tokens, lambda token: term(token, F.lit(1)))
+        return F.when(unrepeated, once_each).otherwise(F.flatten(F.transform(F.array(edges), runs)))
+
+    return F.flatten(F.transform(F.transform(token_lists, lambda tokens: F.sort_array(tokens)), counted))

@@ -152,6 +152,19 @@ def test_terms_are_counted_within_the_row(spark):
         assert found[text] == [("name", term, tf, len(tokens)) for term, tf in sorted(Counter(tokens).items())]
 
 
+def test_plain_words_and_unrepeated_fields_are_counted_like_all_others(spark):
+    texts = ["mesa 4 a1", "mesa_x _a a_ b", "1,80m 2.5 a.b d'agua", "sofa\u0301 sofá sofa", "a\tb a\nb\n", " _ __ a  b "]
+    fields = F.lit(["once", "twice"])
+
+    def counted(cell):
+        return count_terms(fields, F.array(tokenize(cell), tokenize(F.concat_ws(" ", cell, cell))))
+
+    for text, found in evaluate(spark, counted, texts).items():
+        lists = {"once": brute_force.tokenize(text), "twice": brute_force.tokenize(text) * 2}
+        counts = {name: sorted(Counter(tokens).items()) for name, tokens in lists.items()}
+        assert found == [(name, term, tf, len(lists[name])) for name in lists for term, tf in counts[name]]
+
+
 def test_points_add_up_alike_however_a_weight_is_split(spark):
     def difference(score):
         return to_points(score, F.lit(0.7)) + to_points(score, F.lit(0.3)) - to_points(score, F.lit(1.0))
