@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from shelfmatch.sources.filesystem import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _scoped_folders: ContextVar[list[TemporaryFolder] | None] = ContextVar("scoped_folders", default=None)
 
@@ -76,9 +77,26 @@ def scratch_passes() -> Iterator[Callable[[], int]]:
         yield next_pass
 
 
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop the shuffle files of a job as soon as it ends, unless the session has made its own choice.
+
+    Left alone they stay until the driver happens to collect garbage, so a run needs the disk of all its steps at once.
+    """
+    if spark.conf.get(SHUFFLE_CLEANUP_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, True)
+    try:
+        yield
+    finally:
+        spark.conf.unset(SHUFFLE_CLEANUP_SETTING)
+
+
 def write_table(frame: DataFrame, path: str) -> DataFrame:
-    """Write a new Parquet table and return it as read from there."""
-    frame.write.parquet(path)
+    """Write a new Parquet table and return it as read from there. The shuffles that led to it are given back."""
+    with _releasing_shuffles(frame.sparkSession):
+        frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
