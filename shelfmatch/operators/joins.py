@@ -51,17 +51,26 @@ def broadcast_or_shuffle(frame: DataFrame, size: int) -> DataFrame:
     return F.broadcast(frame) if fits_broadcast(size) else frame.hint("merge")
 
 
+def _screen(rows: DataFrame, wanted: DataFrame, key: str, how: str) -> DataFrame:
+    word = F.pmod(F.shiftright(F.xxhash64(key), 6), F.lit(BITMAP_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.xxhash64(key).bitwiseAND(63).cast("int"))
+    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    return rows.join(F.broadcast(bitmap), is_set, how)
+
+
 def prefilter(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """The ``rows`` whose ``key`` is in ``wanted``, and a few more, without shuffling them.
 
     The wanted keys are hashed into a bitmap of fixed size. However many they are, it can be
     broadcast; it only lets more of the other rows through.
     """
-    word = F.pmod(F.shiftright(F.xxhash64(key), 6), F.lit(BITMAP_WORDS))
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.xxhash64(key).bitwiseAND(63).cast("int"))
-    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
-    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
+    return _screen(rows, wanted, key, "left_semi")
+
+
+def sift(rows: DataFrame, wanted: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``prefilter``, and all the others. Rows with equal keys, null included, are on the same side."""
+    return prefilter(rows, wanted, key), _screen(rows, wanted, key, "left_anti")
 
 
 def join_wanted(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:

@@ -15,13 +15,18 @@ from shelfmatch.columns import NAME_FIELDS, SLOTS
 from shelfmatch.functions.prices import parse_price, round_price
 from shelfmatch.functions.text import clean_text, fold_accents, remove_terms, trim_cell, upper_case
 from shelfmatch.operators.cleaning import map_columns, string_columns
+from shelfmatch.operators.joins import sift
 from shelfmatch.operators.ranking import first_per_key
+from shelfmatch.sources.tables import source_bytes
 
 Rule = Callable[[Column], Column]
 
 # Prepared slot values that mean "unknown".
 PLACEHOLDERS = ("NAO INFORMADO", "NAO SE APLICA", "N/D")
 
+# In Parquet files of over this size, looking for the repeated ids first costs less than shuffling every offer.
+SIFTED_BYTES = 2**24
+
 
 def upper_id(raw_id: Column | str) -> Column:
     """An offer id or sku as attribute mode spells it."""
@@ -65,6 +70,14 @@ def _clean_cells(rows: DataFrame, rules: Mapping[str, Rule]) -> DataFrame:
     return rows.withColumns(arrays).withColumns(cells).drop(*arrays)
 
 
+def _is_worth_sifting(rows: DataFrame) -> bool:
+    """Whether the rows are many, their ids can be read alone, and their files keep most cores busy as they are."""
+    if source_bytes(rows) <= SIFTED_BYTES:
+        return False
+    files, cores = rows.inputFiles(), rows.sparkSession.sparkContext.defaultParallelism
+    return 2 * len(files) >= cores and all(file.endswith(".parquet") for file in files)
+
+
 @dataclass(frozen=True)
 class OfferRules:
     """How raw offers become documents: a rule for the id, and one for each stored field."""
@@ -91,9 +104,21 @@ class OfferRules:
         """Per id the row that is last by ``order``, not yet cleaned, and the number of its ``versions``.
 
         Rows without an id are one group. Groups are reduced before the shuffle, so hot ids are harmless.
+        Of a large table, only about those rows are shuffled whose id repeats.
         """
+        offers = self.identify(rows, order)
+        if not _is_worth_sifting(rows):
+            return self._last_versions(offers, order)
+        repeated = offers.groupBy("id_product").count().where(F.col("count") > 1)
+        contested, single = sift(offers, repeated, "id_product")
+        # As in ``max_by``, a row without an order supplies no values.
+        values = {name: F.when(F.col(order).isNotNull(), F.col(name)) for name in self.fields}
+        single = single.withColumns({**values, "versions": F.lit(1).cast("long")})
+        return single.unionByName(self._last_versions(contested, order))
+
+    def _last_versions(self, offers: DataFrame, order: str) -> DataFrame:
         last = F.max_by(F.struct(order, *self.fields), order).alias("last")
-        grouped = self.identify(rows, order).groupBy("id_product").agg(last, F.count("*").alias("versions"))
+        grouped = offers.groupBy("id_product").agg(last, F.count("*").alias("versions"))
         return grouped.select("id_product", "last.*", "versions")
 
     def documents(self, rows: DataFrame, order: str = "row_id") -> DataFrame:

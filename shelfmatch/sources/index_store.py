@@ -337,7 +337,7 @@ class IndexStore:
 
     def replace(self, documents: DataFrame, fields: IndexFields) -> SearchIndex:
         """Make ``documents``, which have distinct keys, the whole content of the index."""
-        draft = self._draft(fields, source_bytes(documents) / DOCUMENT_BYTES)
+        draft = self._draft(fields, source_bytes(documents, once_each=True) / DOCUMENT_BYTES)
         entries, totals = draft.write_entries(documents)
         draft.commit(entries, count_term_stats(entries), totals)
         return self.open()

@@ -32,10 +32,16 @@ def read_products(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return conform(read_table(spark, folder, name))
 
 
-def source_bytes(frame: DataFrame) -> int:
-    """The size of the files and tables that ``frame`` reads, as far as Spark knows it without running a job."""
+def source_bytes(frame: DataFrame, *, once_each: bool = False) -> int:
+    """The size of the files and tables that ``frame`` reads, as far as Spark knows it without running a job.
+
+    A table counts as often as it is scanned, or ``once_each``.
+    """
     leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = (int(str(leaves.apply(number).stats().sizeInBytes())) for number in range(leaves.size()))
+    scans = [leaves.apply(number) for number in range(leaves.size())]
+    if once_each:
+        scans = {scan.semanticHash(): scan for scan in scans}.values()
+    sizes = (int(str(scan.stats().sizeInBytes())) for scan in scans)
     return sum(size for size in sizes if size < _UNKNOWN_SIZE)
 
 
