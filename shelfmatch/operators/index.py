@@ -27,6 +27,9 @@ from shelfmatch.sources.scratch import materialize, materialize_measured
 
 FILTER_COLUMNS = [f"filter_{word}" for word in range(bloom.WORDS)]
 
+# Entries are the largest table of an index, and stay on disk through every step that uses it.
+ENTRY_COMPRESSION = "zstd"
+
 
 @dataclass(frozen=True)
 class IndexFields:
@@ -287,7 +290,9 @@ class SearchIndex:
 
 def build_index(documents: DataFrame, fields: IndexFields) -> SearchIndex:
     """Index documents with distinct keys for this application. ``IndexStore`` keeps one for later jobs."""
-    entries, observed = materialize_measured(with_terms(documents, fields), "entries", **Totals.aggregates(fields))
+    entries, observed = materialize_measured(
+        with_terms(documents, fields), "entries", ENTRY_COMPRESSION, **Totals.aggregates(fields)
+    )
     totals = Totals.from_observed(fields, observed)
     term_stats = materialize(count_term_stats(entries), "term-stats")
     postings = invert(entries, fields, totals.mean_lengths)

@@ -93,20 +93,22 @@ def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.unset(SHUFFLE_CLEANUP_SETTING)
 
 
-def write_table(frame: DataFrame, path: str) -> DataFrame:
+def write_table(frame: DataFrame, path: str, compression: str | None = None) -> DataFrame:
     """Write a new Parquet table and return it as read from there. The shuffles that led to it are given back."""
     with _releasing_shuffles(frame.sparkSession):
-        frame.write.parquet(path)
+        frame.write.parquet(path, compression=compression)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-def materialize(frame: DataFrame, name: str) -> DataFrame:
-    """Compute ``frame`` once and cut its lineage."""
-    return write_table(frame, f"{scratch_folder(frame.sparkSession, name)}/rows")
+def materialize(frame: DataFrame, name: str, compression: str | None = None) -> DataFrame:
+    """Compute ``frame`` once and cut its lineage. The ``compression`` is by default the session's."""
+    return write_table(frame, f"{scratch_folder(frame.sparkSession, name)}/rows", compression)
 
 
-def materialize_measured(frame: DataFrame, name: str, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:
+def materialize_measured(
+    frame: DataFrame, name: str, compression: str | None = None, **totals: Column
+) -> tuple[DataFrame, dict[str, Any]]:
     """``materialize``, and take a few whole-table aggregates during the write."""
     observation = Observation()
     observed = frame.observe(observation, *(total.alias(label) for label, total in totals.items()))
-    return materialize(observed, name), observation.get
+    return materialize(observed, name, compression), observation.get

@@ -5,7 +5,10 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
+from shelfmatch.operators.index import DESCRIPTION_INDEX, build_index
 from shelfmatch.sources.scratch import SHUFFLE_CLEANUP_SETTING, materialize
+from shelfmatch.sources.tables import source_bytes
+from tests.costs import NOISE
 
 
 def shuffle_files(spark) -> set[Path]:
@@ -31,3 +34,9 @@ def test_a_session_that_keeps_its_shuffle_files_is_not_overruled(spark):
     session.conf.set(SHUFFLE_CLEANUP_SETTING, False)
     materialize(session.range(10).repartition(2), "rows")
     assert session.conf.get(SHUFFLE_CLEANUP_SETTING, None) == "false"
+
+
+def test_the_entries_of_an_index_take_less_disk_than_a_plain_table_of_them(spark):
+    offers = spark.range(2000).selectExpr("string(id) AS id_product", f"{NOISE} AS desc_product")
+    entries = build_index(offers, DESCRIPTION_INDEX).entries
+    assert source_bytes(entries) < 0.75 * source_bytes(materialize(entries, "plain"))
