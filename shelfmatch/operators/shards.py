@@ -18,7 +18,7 @@ import math
 from dataclasses import dataclass, replace
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -110,13 +110,22 @@ class _Shards:
         quota = F.col("hits_wanted") if in_full else _quota(F.col("share"))
         return queries.join(routes, "scope").withColumn("quota", quota).drop("share")
 
+    def load(self, queries: DataFrame, in_full: bool) -> Row:
+        """The ``visits`` of these queries, the ``terms`` that they bring and the most ``hits`` that they take back.
+
+        Queries of one scope and depth visit alike, so only their counts are routed.
+        """
+        counts = F.count("*").alias("visits"), F.sum(F.size("steps")).alias("terms")
+        routed = self.visits(queries.groupBy("scope", "hits_wanted").agg(*counts), in_full)
+        loads = routed.withColumn("hits", F.col("visits") * F.least("quota", F.lit(self.width)))
+        return loads.agg(*(F.sum(name).alias(name) for name in ("visits", "terms", "hits"))).fillna(0).first()
+
     def rank(self, queries: DataFrame, in_full: bool) -> DataFrame:
         """The best of what the shards return. ``fills_quota`` marks the last row that a shard had room for."""
-        spark, visits = queries.sparkSession, self.visits(queries, in_full)
-        terms, hits = visits.agg(F.sum(F.size("steps")), F.sum(F.least("quota", F.lit(self.width)))).first()
+        spark, load = queries.sparkSession, self.load(queries, in_full)
         # A shard with many visitors is copied, and each copy takes a block of them.
         idle = spark.sparkContext.defaultParallelism // self.count
-        blocks = max(idle, math.ceil((terms or 1) / self.count / VISITING_TERMS))
+        blocks = max(idle, math.ceil((load.terms or 1) / self.count / VISITING_TERMS))
         place = F.col("start") + F.pmod(F.xxhash64("doc"), F.col("size"))
         placed = self.documents.join(self.spans, "category").withColumn("shard", self.shard_at(place))
         held = pack(placed.drop("start", "size"), "shard")
@@ -136,11 +145,11 @@ class _Shards:
         rank = partial(rank_parcels, scoring=self.spec.scoring, min_fields=self.spec.min_fields)
         found = rows.drop("scope").mapInArrow(rank, schema)
         if self.most_hits <= EARLY_CUT_LIMIT:
-            found = found.repartition(task_count(spark, (hits or 0) / MERGED_HITS), "query_id")
+            found = found.repartition(task_count(spark, load.hits / MERGED_HITS), "query_id")
         return best_pairs(found, self.spec.min_fields, self.most_hits)
 
     def are_many_for(self, queries: DataFrame) -> bool:
-        return self.count >= FLOORED_VISITS and self.visits(queries, False).count() >= FLOORED_VISITS * queries.count()
+        return self.count >= FLOORED_VISITS and self.load(queries, False).visits >= FLOORED_VISITS * queries.count()
 
     def with_floors(self, queries: DataFrame) -> DataFrame:
         """Raise each ``floor`` to the points of the last document in the sample's quota, if the sample fills it."""
