@@ -359,10 +359,9 @@ class IndexStore:
 
         offered = delivered.select(key, F.col("update_id").alias("offered_update"))
         outdated = F.coalesce(F.col("offered_update") <= F.col("update_id"), F.lit(False))
+        entries = before.for_keys(delivered).tables.addressed_entries.select(key, "update_id", *derived)
         touched, replaced = materialize_measured(
-            before.for_keys(delivered).tables.addressed_entries.select(key, "update_id", *derived).join(offered, key),
-            "touched",
-            **Totals.aggregates(fields, ~outdated),
+            join_wanted(offered, entries, key), "touched", **Totals.aggregates(fields, ~outdated)
         )
         draft = self._draft(fields, delivery["size"])
         accepted = delivered.join(touched.where(outdated), key, "left_anti").select(*delivered.columns)
