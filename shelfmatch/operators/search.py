@@ -24,7 +24,7 @@ from shelfmatch.operators.bands import band_search
 from shelfmatch.operators.categories import admitted_categories, asked_words, at_first_shared_word, offered_keys
 from shelfmatch.operators.classes import class_search, classes_pay_off
 from shelfmatch.operators.index import SearchIndex, term_hash
-from shelfmatch.operators.joins import broadcast_or_shuffle, fits_broadcast, task_count
+from shelfmatch.operators.joins import broadcast_or_shuffle, fits_broadcast, join_wanted, task_count
 from shelfmatch.operators.pruning import pruned_search
 from shelfmatch.operators.ranking import EARLY_CUT_LIMIT
 from shelfmatch.operators.scoring import Lookups, best_pairs, query_terms, sum_pairs, term_score
@@ -181,8 +181,9 @@ def search(queries: DataFrame, index: SearchIndex, spec: SearchSpec) -> DataFram
         plans = (plan_search(batch.select("query_id", "wording.*"), index, by_wording) for batch in batches)
         hits = reduce(DataFrame.union, plans)
         if found["repeated"]:
-            copies = worded.toDF("copy_id", "wording").join(distinct, "wording").select("query_id", "copy_id")
-            hits = hits.join(copies, "query_id").withColumn("query_id", F.col("copy_id")).drop("copy_id")
+            copies = join_wanted(distinct.where(F.col("copies") > 1), worded.toDF("copy_id", "wording"), "wording")
+            hits = hits.join(copies.select("query_id", "copy_id"), "query_id", "left")
+            hits = hits.withColumn("query_id", F.coalesce("copy_id", "query_id")).drop("copy_id")
         return write_table(hits, path)
 
 

@@ -3,7 +3,11 @@
 from dataclasses import replace
 
 from shelfmatch.operators import shards
+from shelfmatch.operators.index import DESCRIPTION_INDEX, build_index
+from shelfmatch.operators.search import search
 from shelfmatch.operators.spec import TEXT_SEARCH
+from shelfmatch.sources.scratch import materialize
+from tests.compare import assert_same_rows
 from tests.costs import NOISE, shuffled_bytes
 from tests.frames import frame
 
@@ -18,3 +22,19 @@ def test_the_work_of_many_visitors_is_sized_without_shuffling_them(spark):
     assert shuffled_bytes(session, lambda: three.load(queries, False)) < 5000
     assert three.load(queries, False) == (3 * 5000, 3 * 5000 * 8, 3 * 7500)
     assert three.load(queries.where("hits_wanted > 2"), True) == (0, 0, 0)
+
+
+def test_a_few_equal_queries_share_their_hits_without_a_second_shuffle_of_all_texts(spark, monkeypatch):
+    def own_hit(queries, *_):
+        return queries.selectExpr("query_id", "string(query_id) AS id_product")
+
+    monkeypatch.setattr("shelfmatch.operators.search.plan_search", own_hit)
+    monkeypatch.setattr("shelfmatch.operators.joins.UNFILTERED_BYTES", 0)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    text = f"CASE WHEN id < 3 THEN 'mesa' WHEN id >= 5 THEN {NOISE} END AS desc_product"
+    queries = materialize(session.range(2000).selectExpr("id AS query_id", text), "queries")
+    index = build_index(frame(session, "id_product string, desc_product string", []), DESCRIPTION_INDEX)
+    once = shuffled_bytes(session, queries.groupBy("desc_product").count().collect)
+    assert shuffled_bytes(session, lambda: search(queries, index, TEXT_SEARCH)) < 1.5 * once
+    assert_same_rows(search(queries, index, TEXT_SEARCH), list(enumerate(map(str, [0, 0, 0, 3, 3, *range(5, 2000)]))))
