@@ -25,7 +25,7 @@ from shelfmatch.columns import SLOTS
 from shelfmatch.functions.prices import price_key
 from shelfmatch.functions.text import null_to_empty
 from shelfmatch.operators.index import Changes, IndexFields, SearchIndex, Supplement, term_hash
-from shelfmatch.operators.joins import fan_out_join, prefilter
+from shelfmatch.operators.joins import fan_out_join, prefilter, sift
 from shelfmatch.operators.ranking import top_k
 from shelfmatch.operators.scoring import Lookups, best_pairs, field_bits, score_pairs
 from shelfmatch.operators.shards import shard_search
@@ -92,15 +92,12 @@ def _updated_tables(stored: dict[str, DataFrame], changes: Changes, index: Searc
     kept, gone = changes.split(stored["members"])
     members = kept.unionByName(added["members"])
     touched = materialize(gone.unionByName(added["members"]).select("group").distinct(), "touched-classes")
-    counts = (
-        prefilter(members, touched, "group")
-        .groupBy("group")
-        .agg(F.count("*").alias("size"), F.min("doc").alias(key))
-        .join(touched, "group", "left_semi")
-    )
-    known = stored["classes"].join(touched, "group", "left_semi").unionByName(added["classes"])
-    recounted = known.drop("size", key).dropDuplicates(["group"]).join(counts, "group")
-    classes = stored["classes"].join(touched, "group", "left_anti").unionByName(recounted)
+    # A class that passes the screen by chance does so with all its members, and is recounted to what it was.
+    by_class = prefilter(members, touched, "group").groupBy("group")
+    counts = by_class.agg(F.count("*").alias("size"), F.min("doc").alias(key))
+    doubtful, untouched = sift(stored["classes"], touched, "group")
+    known = doubtful.unionByName(added["classes"]).drop("size", key).dropDuplicates(["group"])
+    classes = untouched.unionByName(known.join(counts, "group"))
     return {"classes": materialize(classes, "classes"), "members": members}
 
 

@@ -2,9 +2,11 @@
 
 import pytest
 
-from shelfmatch.operators.index import DESCRIPTION_INDEX
+from shelfmatch.operators.classes import SUPPLEMENT, class_tables, tables_to_store
+from shelfmatch.operators.index import DESCRIPTION_INDEX, IndexFields
 from shelfmatch.sources.index_store import IndexStore
 from shelfmatch.sources.tables import source_bytes
+from tests.compare import assert_same_rows
 from tests.costs import NOISE, shuffled_bytes
 from tests.markets import assert_like_a_fresh_load
 
@@ -24,3 +26,14 @@ def test_a_merge_shuffles_only_about_the_entries_that_it_replaces(store, monkeyp
     stored = store.replace(offers, DESCRIPTION_INDEX)
     assert shuffled_bytes(store.spark, lambda: store.merge(delivery)) < source_bytes(stored.entries) / 5
     assert_like_a_fresh_load(store.open(), offers.where("int(id_product) < 995").union(delivery).collect())
+
+
+def test_classes_that_a_delivery_does_not_touch_are_not_shuffled(store, monkeypatch):
+    monkeypatch.setattr("shelfmatch.operators.joins.BITMAP_WORDS", 4)  # Some other classes pass the screen too.
+    columns = "string(id) AS id_product", "'MESAS' AS categoria"
+    offers = store.spark.range(1000).selectExpr(*columns, f"{NOISE} AS cor")
+    store.replace(offers, IndexFields("id_product", ("cor",), category="categoria"))
+    store.supplement(SUPPLEMENT, tables_to_store)
+    index = store.merge(store.spark.range(995, 1005).selectExpr(*columns, "'AZUL' AS cor"))
+    assert shuffled_bytes(store.spark, lambda: tables_to_store(index)) < source_bytes(index.entries) / 5
+    assert_same_rows(tables_to_store(index)["classes"], class_tables(index)["classes"])
