@@ -29,11 +29,11 @@ def _table_name(spark: SparkSession) -> Iterator[str]:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
-def write_bucketed(rows: DataFrame, path: str, key: str, buckets: int, *partitions: str) -> None:
+def write_bucketed(rows: DataFrame, path: str, key: str, buckets: int, *partitions: str, **options: str) -> None:
     """Write a new folder. Every task writes a file for each bucket that it has rows of, so bring those together."""
     writer = rows.write.partitionBy(*partitions).bucketBy(buckets, key).sortBy(key)
     with _table_name(rows.sparkSession) as name:
-        writer.saveAsTable(name, "parquet", path=absolute(rows.sparkSession, path))
+        writer.saveAsTable(name, "parquet", path=absolute(rows.sparkSession, path), **options)
 
 
 def read_bucketed(spark: SparkSession, path: str, schema: StructType, key: str, buckets: int) -> DataFrame:

@@ -24,6 +24,7 @@ from pyspark.sql.types import StructType
 
 from shelfmatch.operators.cleaning import string_columns
 from shelfmatch.operators.index import (
+    ENTRY_COMPRESSION,
     FILTER_COLUMNS,
     Changes,
     IndexFields,
@@ -243,8 +244,8 @@ class _Draft:
             entries = with_terms(stamped, self.fields)
         entries = entries.withColumns({"layer": F.lit(self.revision.number), "number": F.monotonically_increasing_id()})
         totals = (total.alias(name) for name, total in Totals.aggregates(self.fields).items())
-        path = f"{self.revision.path}/entries"
-        write_bucketed(entries.observe(observed, *totals), path, self.fields.key, self.parts, "part")
+        path, counted = f"{self.revision.path}/entries", entries.observe(observed, *totals)
+        write_bucketed(counted, path, self.fields.key, self.parts, "part", compression=ENTRY_COMPRESSION)
         written = rows.sparkSession.read.schema(entries.drop("part").schema).parquet(path, recursiveFileLookup=True)
         return written, Totals.from_observed(self.fields, observed.get)
 

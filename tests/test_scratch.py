@@ -6,6 +6,7 @@ from pathlib import Path
 from pyspark.sql import functions as F
 
 from shelfmatch.operators.index import DESCRIPTION_INDEX, build_index
+from shelfmatch.sources.index_store import IndexStore
 from shelfmatch.sources.scratch import SHUFFLE_CLEANUP_SETTING, materialize
 from shelfmatch.sources.tables import source_bytes
 from tests.costs import NOISE
@@ -40,3 +41,9 @@ def test_the_entries_of_an_index_take_less_disk_than_a_plain_table_of_them(spark
     offers = spark.range(2000).selectExpr("string(id) AS id_product", f"{NOISE} AS desc_product")
     entries = build_index(offers, DESCRIPTION_INDEX).entries
     assert source_bytes(entries) < 0.75 * source_bytes(materialize(entries, "plain"))
+
+
+def test_stored_entries_take_less_disk_than_a_plain_table_of_them(spark, tmp_path):
+    offers = spark.range(2000).selectExpr("string(id) AS id_product", f"{NOISE} AS desc_product")
+    entries = IndexStore(spark, str(tmp_path)).replace(offers, DESCRIPTION_INDEX).entries
+    assert source_bytes(entries) < 0.75 * source_bytes(materialize(entries, "plain"))
